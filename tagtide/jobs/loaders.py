@@ -16,10 +16,11 @@ UPSERT_REPORT = (
 
 
 def _as_loads(rows: DataFrame, batch: Batch) -> DataFrame:
-    """Count lines as they are; the records of a topic form one load per batch."""
-    if "line" in rows.columns:
+    """Recorded loads as they are; of a topic's records or of text, each batch is one load."""
+    if "load_id" in rows.columns:
         return rows
-    return rows.selectExpr("record_id AS line_id", f"{batch.number}L AS load_id", "payload AS line")
+    line_id, line = ("record_id", "payload") if "payload" in rows.columns else ("NULL", "line")
+    return rows.selectExpr(f"{line_id} AS line_id", f"{batch.number}L AS load_id", f"{line} AS line")
 
 
 def append_lines(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:

@@ -17,7 +17,7 @@ from tagtide.functions.windows import TRENDING_WINDOWS, Windows
 from tagtide.jobs.totals import totals_stage
 from tagtide.operators.leaderboards import board_lines, rank_counts
 from tagtide.operators.parsing import IS_OK
-from tagtide.operators.tweets import without_total_marker
+from tagtide.operators.tweets import occurrences, without_total_marker
 from tagtide.sources.topics import Topic
 from tagtide.streaming import timers
 from tagtide.streaming.aggregates import window_counts
@@ -110,10 +110,10 @@ def on_time_counts(
     A tweet misses exactly those of its windows that ended by the latest tweet of earlier batches.
     """
     job = LiveJob(feed.sparkSession, state_dir)
-    tweets = parse_feed(feed).where(IS_OK)
-    # A tweet without entities leaves a null row, which moves the watermark like any other.
-    tallies = tweets.selectExpr("ts", "explode_outer(entities) AS entity", "1 AS cnt")
-    counts = window_counts(job.watermarked("windows", tallies, "ts", 0), windows)
+    tweets = parse_feed(feed).where(IS_OK).select("ts", "entities")
+    # The watermark is set on tweets, so that those without entities move it too.
+    tallies = occurrences(job.watermarked("windows", tweets, "ts", 0)).withColumn("cnt", F.lit(1))
+    counts = window_counts(tallies, windows)
     # Spark judges lateness by the watermark of the batch before, so that stateful operators can be
     # chained. There is only one here.
     strict = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}

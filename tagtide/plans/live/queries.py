@@ -163,7 +163,8 @@ def stream_latest_top(spark: SparkSession, folder: str) -> DataFrame:
     table = StoredTable(spark, scratch_folder(spark, "board"), dashboard.BOARD_LAYOUT)
     pushes = Event(spark, folder).stream("top_pushes")
     dashboard.keep_current_board(pushes, table, _new_state(spark)).catch_up()
-    return boards.board_entries(table.read())
+    entries = boards.board_entries(table.read())
+    return entries.select("push_id", "board_time", "rank", "entity", "cnt")
 
 
 def feed_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:

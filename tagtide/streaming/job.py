@@ -31,6 +31,11 @@ _END_OF_TIME = "timestamp'9000-01-01 00:00:00Z'"
 _POLL_SECONDS = 1
 
 
+def _blank(data_type: str) -> str:
+    """SQL for a value that is not null, since a join's null checks would drop its row."""
+    return f"cast({'array()' if data_type.startswith('array') else 0} AS {data_type})"
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch's number and a tag that is the same whenever the batch is replayed."""
@@ -93,8 +98,7 @@ class LiveJob:
         """
         self._watermarked.add(stage)
         ends = self.log(f"drain/{stage}").stream(self.spark, "id bigint")
-        # Placeholders are not null, or a join's null checks would remove the row too early.
-        values = [_END_OF_TIME if name == time else f"cast(0 AS {kind})" for name, kind in rows.dtypes]
+        values = [_END_OF_TIME if name == time else _blank(kind) for name, kind in rows.dtypes]
         return (
             rows.union(ends.selectExpr(*values))
             .withWatermark(time, f"{_LONGEST_WAIT if wait is None else wait} seconds")
