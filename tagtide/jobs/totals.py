@@ -44,9 +44,8 @@ def delayed_totals(feed: DataFrame, output: Topic, state_dir: str, delay: int =
         lines = updates.select(count_line("fired_at"), F.col("fired_at").alias("sent_at"))
         output.publish(lines, batch.tag)
 
-    ticked = timers.with_clock_ticks(take_in(job, feed, timers.arrivals, timers.ARRIVALS))
-    updates = timers.total_updates(job.watermarked("timers", ticked, "tick", 0), delay)
-    return job.then(Stage("timers", updates, publish))
+    arrivals = take_in(job, feed, timers.arrivals, timers.ARRIVALS)
+    return job.then(Stage(timers.STAGE, timers.total_updates(job, arrivals, delay), publish))
 
 
 def _uses(tweets: DataFrame) -> DataFrame:

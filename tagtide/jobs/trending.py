@@ -26,6 +26,8 @@ from tagtide.streaming.job import Batch, LiveJob, Stage
 
 Handler = Callable[[DataFrame, Batch], None]
 
+MAX_BUNDLE = 20
+
 
 def _count_publisher(output: Topic) -> Handler:
     def publish(counts: DataFrame, batch: Batch) -> None:
@@ -34,12 +36,22 @@ def _count_publisher(output: Topic) -> Handler:
     return publish
 
 
+def _bundle_size(windows: Windows, lateness: int | None) -> int:
+    """Bundle windows as far as it adds at most a tenth to the time that they wait anyway."""
+    if lateness is None:
+        affordable = MAX_BUNDLE
+    else:
+        affordable = min(MAX_BUNDLE, 1 + lateness // (10 * windows.slide))
+    return min(affordable, windows.size // windows.slide)
+
+
 def _windows_stage(
     job: LiveJob, tallies: DataFrame, windows: Windows, lateness: int | None, publish: Handler
 ) -> Stage:
     # With an entity's panes in one task, their overlapping windows merge before the shuffle.
     tallies = fan_out(job.watermarked("windows", tallies, "ts", lateness), "entity")
-    return Stage("windows", window_counts(tallies, windows), publish, every=windows.slide)
+    bundle = int(job.pinned("bundle", _bundle_size(windows, lateness)))
+    return Stage("windows", window_counts(tallies, windows, bundle), publish, every=windows.slide)
 
 
 def trending(
@@ -113,7 +125,7 @@ def on_time_counts(
     tweets = parse_feed(feed).where(IS_OK).select("ts", "entities")
     # The watermark is set on tweets, so that those without entities move it too.
     tallies = occurrences(job.watermarked("windows", tweets, "ts", 0)).withColumn("cnt", F.lit(1))
-    counts = window_counts(tallies, windows)
+    counts = window_counts(fan_out(tallies), windows)
     # Spark judges lateness by the watermark of the batch before, so that stateful operators can be
     # chained. There is only one here.
     strict = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
@@ -144,6 +156,5 @@ def early_counts(
         output.publish(lines, batch.tag)
 
     spans = take_in(job, feed, by_arrival, timers.SPAN_ARRIVALS)
-    ticked = timers.with_clock_ticks(timers.in_remembered_blocks(spans, windows, memory))
-    fired = timers.early_counts(job.watermarked("timers", ticked, "tick", 0), windows, delay)
-    return job.then(Stage("timers", fired, publish))
+    fired = timers.early_counts(job, spans, windows, delay, memory)
+    return job.then(Stage(timers.STAGE, fired, publish))

@@ -16,10 +16,26 @@ BURST_MINIMUM = 3
 BURST_FACTOR = 3
 
 
-def window_counts(tallies: DataFrame, windows: Windows) -> DataFrame:
-    """`(window_end, entity, cnt)`. A late row still counts in those of its windows that are open."""
-    counts = tallies.groupBy(windows.grouping("ts"), "entity").agg(F.sum("cnt").alias("cnt"))
-    return counts.selectExpr("window.end AS window_end", "entity", "cnt")
+def window_counts(tallies: DataFrame, windows: Windows, bundle: int = 1) -> DataFrame:
+    """`(window_end, entity, cnt)`. A late row still counts in its windows that are open.
+
+    A `bundle` of consecutive windows shares one state row and closes with the last of them. That
+    holds the others back, but divides the number of state rows by almost the bundle's size.
+    """
+    lead = (bundle - 1) * windows.slide
+    offsets = [place * windows.slide - lead for place in range(bundle)]
+    sums = ", ".join(f"sum(if(at >= {end - windows.size} AND at < {end}, cnt, 0))" for end in offsets)
+    return (
+        tallies.withColumn("window", Windows(windows.size + lead, windows.slide + lead).grouping("ts"))
+        .selectExpr("*", "unix_seconds(ts) - unix_seconds(window.end) AS at")
+        .groupBy("window", "entity")
+        .agg(F.expr(f"array({sums}) AS counts"))
+        .selectExpr("unix_seconds(window.end) AS end", "entity", "posexplode(counts) AS (place, cnt)")
+        .where("cnt > 0")
+        .selectExpr(
+            f"timestamp_seconds(end - {lead} + place * {windows.slide}) AS window_end", "entity", "cnt"
+        )
+    )
 
 
 def totals(tallies: DataFrame) -> DataFrame:

@@ -73,10 +73,14 @@ class LiveJob:
         self._steps: list[tuple[Stage, ...]] = []
         self._watermarked: set[str] = set()
         self._reported: dict[str, int] = {}
-        identity = self._state / "id"
-        if not identity.names():
-            (identity / new_tag()).create()
-        self._id = identity.names()[0]
+        self._id = self.pinned("id", new_tag())
+
+    def pinned(self, name: str, value: object) -> str:
+        """A value that must not change across restarts: the one given when the job first ran."""
+        folder = self._state / f"pinned/{name}"
+        if not folder.names():
+            (folder / str(value)).create()
+        return folder.names()[0]
 
     def log(self, name: str) -> BatchLog:
         """A log in the state folder, such as `quarantine` or `reports`."""

@@ -1,34 +1,41 @@
 """Counts that are published a fixed delay after new data arrives.
 
 Arrival times are the clock, so a replay publishes what the live run did. The input must come in
-arrival order from batch to batch; a straggler is counted as if it had only just arrived.
+arrival order from batch to batch; a straggler counts toward whatever is still pending.
+
+Spark calls a state function once per key, at a cost of milliseconds, and most entities are rare.
+So the keys are *shards* of entities, each a small part of a state partition.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tagtide.frames import task_count
 from tagtide.functions.times import MICROS
 from tagtide.functions.windows import Windows
-from tagtide.operators.spans import cut_into_blocks
+from tagtide.operators.spans import cut_into_blocks, unroll
 from tagtide.operators.tweets import occurrences, with_total_marker
+from tagtide.streaming.job import LiveJob
 
 # The state functions travel with the query, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARRIVALS = "entity string, arrival bigint, cnt bigint, batch_clock bigint"
 SPAN_ARRIVALS = f"{ARRIVALS}, first_slot bigint, last_slot bigint"
+STAGE = "timers"
 
-# An entity has one state per this many windows, which bounds the size of a state.
+SHARDS_PER_PARTITION = 8
+# Windows are remembered, and forgotten, in blocks of this many.
 BLOCK_SLOTS = 1024
-_CELLS_PER_CHUNK = 1_000_000
 
 
 def arrivals(tweets: DataFrame, *keys: Column) -> DataFrame:
@@ -42,143 +49,169 @@ def arrivals(tweets: DataFrame, *keys: Column) -> DataFrame:
     )
 
 
-def with_clock_ticks(rows: DataFrame) -> DataFrame:
-    """Follow every row of `arrivals` with a copy whose `tick` is to carry the watermark.
+def _clocked_shards(job: LiveJob, rows: DataFrame) -> DataFrame:
+    """Add each row's `shard`, and a watermark that follows the batch clock.
 
-    The rows themselves have a null tick, so that Spark never drops them as late.
+    The watermark is carried by copies of the rows, so that Spark never drops a row as late.
     """
-    return rows.selectExpr("*", "explode(array(NULL, timestamp_micros(batch_clock))) AS tick")
+    shards = job.pinned("shards", SHARDS_PER_PARTITION * task_count(job.spark))
+    ticked = rows.selectExpr(
+        "*",
+        f"pmod(xxhash64(entity), {shards}) AS shard",
+        "explode(array(NULL, timestamp_micros(batch_clock))) AS tick",
+    )
+    return job.watermarked(STAGE, ticked, "tick", 0).where("tick IS NULL")
+
+
+def _in_arrival_order(
+    frames: Iterable[pd.DataFrame], state: GroupState, *columns: str
+) -> tuple[Iterator[tuple], int]:
+    """A shard's new rows, and the time up to which all rows are known to have arrived."""
+    rows = pd.concat(frames).sort_values("arrival")
+    clock = rows["batch_clock"].to_numpy("int64").max(initial=state.getCurrentWatermarkMs() * 1000)
+    return zip(*[rows[name].tolist() for name in columns]), int(clock)
+
+
+def total_updates(job: LiveJob, rows: DataFrame, delay: int) -> DataFrame:
+    """`(entity, fired_at, cnt)`: an all-time total, `delay` seconds after its oldest news."""
+
+    def advance(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        totals, due = state.getOption or ({}, {})
+        news, clock = _in_arrival_order(frames, state, "entity", "arrival", "cnt")
+        fired = []
+        for entity, arrival, count in news:
+            if entity in due and due[entity] <= arrival:
+                fired.append((entity, due.pop(entity), totals[entity]))
+            due.setdefault(entity, arrival + delay * MICROS)
+            totals[entity] = totals.get(entity, 0) + count
+        for entity in [entity for entity, time in due.items() if time <= clock]:
+            fired.append((entity, due.pop(entity), totals[entity]))
+
+        state.update((totals, due))
+        if due:
+            state.setTimeoutTimestamp(min(due.values()) // 1000)
+        yield pd.DataFrame(fired, columns=["entity", "due", "cnt"])
+
+    updates = (
+        _clocked_shards(job, rows)
+        .groupBy("shard")
+        .applyInPandasWithState(
+            advance,
+            outputStructType="entity string, due bigint, cnt bigint",
+            stateStructType="totals map<string, bigint>, due map<string, bigint>",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
+    )
+    return updates.selectExpr("entity", "timestamp_micros(due) AS fired_at", "cnt")
 
 
-def _run_timers(rows: DataFrame, keys: list[str], timer: "_TotalTimer | _WindowTimers") -> DataFrame:
-    groups = rows.where("tick IS NULL").groupBy(*keys)
-    return groups.applyInPandasWithState(
-        timer.advance, timer.OUTPUT, timer.STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+@dataclass
+class _Timer:
+    """The windows that one arrival was the first to reach, with their counts as steps by slot."""
 
+    due: int
+    first: int
+    last: int
+    steps: dict[int, int]
 
-def _columns(frames: Iterable[pd.DataFrame], *names: str) -> list[np.ndarray]:
-    parts = [[frame[name].to_numpy(np.int64) for name in names] for frame in frames]
-    return [np.concatenate(column) for column in zip(*parts)]
-
-
-@dataclass(frozen=True)
-class _TotalTimer:
-    """An entity's total and, while an update is pending, the time at which it is due."""
-
-    delay: int
-
-    STATE = "total bigint, due bigint"
-    OUTPUT = "entity string, fired array<bigint>, cnt array<bigint>"
-
-    def advance(
-        self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        total, due = state.getOption or (0, None)
-        times, counts, clocks = _columns(frames, "arrival", "cnt", "batch_clock")
-        clock = clocks.max(initial=state.getCurrentWatermarkMs() * 1000)
-        order = np.argsort(times)
-        times, totals = times[order], np.cumsum(np.concatenate([[total], counts[order]]))
-
-        fired, published, covered = [], [], 0
-        while due is not None or covered < len(times):
-            if due is None:
-                due = int(times[covered]) + self.delay
-            if due > clock:
-                break
-            covered = np.searchsorted(times, due)
-            fired.append(due)
-            published.append(totals[covered])
-            due = None
-
-        state.update((int(totals[-1]), due))
-        if due is not None:
-            state.setTimeoutTimestamp(due // 1000)
-        if fired:
-            yield pd.DataFrame({"entity": [key[0]], "fired": [fired], "cnt": [published]})
-
-
-def total_updates(ticked: DataFrame, delay: int) -> DataFrame:
-    """`(entity, fired_at, cnt)`: an all-time total `delay` seconds after its oldest news."""
-    updates = _run_timers(ticked, ["entity"], _TotalTimer(delay * MICROS))
-    return updates.selectExpr("entity", "inline(arrays_zip(fired, cnt))").selectExpr(
-        "entity", "timestamp_micros(fired) AS fired_at", "cnt"
-    )
+    def count(self, first: int, last: int, amount: int) -> None:
+        first, last = max(first, self.first), min(last, self.last)
+        if first <= last:
+            self.steps[first] = self.steps.get(first, 0) + amount
+            self.steps[last + 1] = self.steps.get(last + 1, 0) - amount
 
+    def runs(self) -> Iterator[tuple[int, int, int, int]]:
+        slots = sorted(self.steps)
+        counts = accumulate(self.steps[slot] for slot in slots)
+        return ((first, end - 1, cnt, self.due) for first, end, cnt in zip(slots, slots[1:], counts))
 
-@dataclass(frozen=True)
-class _WindowTimers:
-    """For an entity's block of windows: when each is due, and its count until it has fired."""
-
-    delay: int
-    widest_span: int
-
-    STATE = "windows binary, forget_at bigint"
-    OUTPUT = "entity string, slot array<bigint>, cnt array<bigint>, fired array<bigint>"
-    NEVER = np.iinfo(np.int64).max
-
-    def _cells(self, first: np.ndarray, last: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each row's index with each window of its span, in chunks of bounded size."""
-        step = max(1, _CELLS_PER_CHUNK // self.widest_span)
-        for start in range(0, len(first), step):
-            lengths = last[start : start + step] - first[start : start + step]
-            rows, offsets = np.nonzero(np.arange(self.widest_span) <= lengths[:, None])
-            yield start + rows, first[start + rows] + offsets
-
-    def advance(
-        self, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        entity, base = key[0], int(key[1]) * BLOCK_SLOTS
-        saved, forget_at = state.getOption or (b"", 0)
-        first, last, times, counts, clocks, horizons = _columns(
-            frames, "first_slot", "last_slot", "arrival", "cnt", "batch_clock", "forget_at"
-        )
-        clock = clocks.max(initial=state.getCurrentWatermarkMs() * 1000)
-        forget_at = int(horizons.max(initial=forget_at))
-
-        due, pending = np.full(BLOCK_SLOTS, self.NEVER), np.zeros(BLOCK_SLOTS, np.int64)
-        for rows, windows in self._cells(first - base, last - base):
-            np.minimum.at(due, windows, times[rows] + self.delay)
-        known, known_due, known_counts = np.frombuffer(saved, np.int64).reshape(3, -1)
-        due[known], pending[known] = known_due, known_counts
-        for rows, windows in self._cells(first - base, last - base):
-            np.add.at(pending, windows, counts[rows] * (times[rows] < due[windows]))
-        pending[known[known_counts == 0]] = 0
-
-        firing = np.flatnonzero((pending > 0) & (due <= clock))
-        output = {"slot": [base + firing], "cnt": [pending[firing]], "fired": [due[firing]]}
-        pending[firing] = 0
-        wake_at = int(due[pending > 0].min()) if pending.any() else forget_at
-        if wake_at <= clock:
-            state.remove()
-        else:
-            used = np.flatnonzero(due != self.NEVER)
-            state.update((np.stack([used, due[used], pending[used]]).tobytes(), forget_at))
-            if wake_at != self.NEVER:
-                state.setTimeoutTimestamp(wake_at // 1000)
-        if len(firing):
-            yield pd.DataFrame({"entity": [entity], **output})
 
+class _Block:
+    """A shard's block of windows: per entity, a bit for each window reached, and its timers."""
 
-def in_remembered_blocks(spans: DataFrame, windows: Windows, memory: int | None) -> DataFrame:
-    """Cut `arrivals` with spans into blocks, each with the time to `forget_at`.
+    STATE = (
+        "reached map<string, string>, timers map<string,"
+        " array<struct<due: bigint, first: bigint, last: bigint, steps: map<bigint, bigint>>>>"
+    )
 
-    A block is remembered until `memory` seconds after its end, or forever. What comes after that
+    def __init__(self, number: int, reached: dict[str, str], timers: dict[str, list]) -> None:
+        self.start = number * BLOCK_SLOTS
+        self.reached = defaultdict(int, {entity: int(bits, 16) for entity, bits in reached.items()})
+        self.timers = defaultdict(list)
+        for entity, saved in timers.items():
+            self.timers[entity] = [_Timer(*timer) for timer in saved]
+
+    def saved(self) -> tuple[dict, dict]:
+        reached = {entity: f"{bits:x}" for entity, bits in self.reached.items()}
+        timers = {
+            entity: [(timer.due, timer.first, timer.last, timer.steps) for timer in pending]
+            for entity, pending in self.timers.items()
+            if pending
+        }
+        return reached, timers
+
+    def count(self, entity: str, first: int, last: int, amount: int, due: int) -> None:
+        span = ((1 << (last - first + 1)) - 1) << (first - self.start)
+        # All spans are equally long, give or take one, so the new windows are consecutive.
+        if new := span & ~self.reached[entity]:
+            self.reached[entity] |= new
+            end = self.start + new.bit_length()
+            self.timers[entity].append(_Timer(due, end - new.bit_count(), end - 1, {}))
+        for timer in self.timers[entity]:
+            timer.count(first, last, amount)
+
+    def fire(self, entity: str, now: int) -> list[tuple]:
+        pending = self.timers[entity]
+        self.timers[entity] = [timer for timer in pending if timer.due > now]
+        return [(entity, *run) for timer in pending if timer.due <= now for run in timer.runs()]
+
+
+def early_counts(
+    job: LiveJob, spans: DataFrame, windows: Windows, delay: int, memory: int | None
+) -> DataFrame:
+    """`(window_end, entity, cnt, fired_at)`, once, `delay` seconds after the first arrival.
+
+    A block is remembered until `memory` seconds after its end, or else forever. What comes later
     is ignored, as nothing would tell whether its windows have fired.
     """
-    block_end = f"(block + 1) * {BLOCK_SLOTS * windows.slide}"
-    forget_at = f"{_WindowTimers.NEVER}" if memory is None else f"({block_end} + {memory}) * {MICROS}"
-    blocks = cut_into_blocks(spans, BLOCK_SLOTS).selectExpr("*", f"{forget_at} AS forget_at")
-    return blocks.where("arrival < forget_at")
-
-
-def early_counts(ticked: DataFrame, windows: Windows, delay: int) -> DataFrame:
-    """`(window_end, entity, cnt, fired_at)`, once, `delay` seconds after the first arrival."""
-    timers = _WindowTimers(delay * MICROS, min(BLOCK_SLOTS, windows.size // windows.slide + 1))
-    fired = _run_timers(ticked, ["entity", "block"], timers)
-    return fired.selectExpr("entity", "inline(arrays_zip(slot, cnt, fired))").select(
-        windows.end("slot").alias("window_end"),
-        "entity",
-        "cnt",
-        F.timestamp_micros("fired").alias("fired_at"),
+    block_seconds = BLOCK_SLOTS * windows.slide
+
+    def advance(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        number = int(key[1])
+        block = _Block(number, *(state.getOption or ({}, {})))
+        forget_at = None if memory is None else ((number + 1) * block_seconds + memory) * MICROS
+        columns = ("entity", "arrival", "first_slot", "last_slot", "cnt")
+        news, clock = _in_arrival_order(frames, state, *columns)
+        fired = []
+        for entity, arrival, first, last, count in news:
+            if forget_at is None or max(arrival, state.getCurrentWatermarkMs() * 1000) < forget_at:
+                fired += block.fire(entity, arrival)
+                block.count(entity, first, last, count, arrival + delay * MICROS)
+        for entity in list(block.timers):
+            fired += block.fire(entity, clock)
+
+        dues = (timer.due for pending in block.timers.values() for timer in pending)
+        wake_at = min(dues, default=forget_at)
+        if wake_at is not None and wake_at <= state.getCurrentWatermarkMs() * 1000:
+            state.remove()
+        else:
+            state.update(block.saved())
+            if wake_at is not None:
+                state.setTimeoutTimestamp(wake_at // 1000)
+        yield pd.DataFrame(fired, columns=["entity", "first_slot", "last_slot", "cnt", "due"])
+
+    runs = (
+        _clocked_shards(job, cut_into_blocks(spans, BLOCK_SLOTS))
+        .groupBy("shard", "block")
+        .applyInPandasWithState(
+            advance,
+            outputStructType=(
+                "entity string, first_slot bigint, last_slot bigint, cnt bigint, due bigint"
+            ),
+            stateStructType=_Block.STATE,
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+        )
     )
+    return unroll(runs, windows).selectExpr("* EXCEPT (due)", "timestamp_micros(due) AS fired_at")
