@@ -12,7 +12,10 @@ def _replace(text: Column, replacements: dict[str, str]) -> Column:
 
 def decode_base64_text(data: Column) -> Column:
     """Decode base64 in either alphabet to UTF-8 text. Padding and white space are optional."""
-    raw = F.try_to_binary(_replace(data, {"-": "+", "_": "/"}), F.lit("base64"))
+    standard = _replace(data, {"-": "+", "_": "/"})
+    # Spark skips white space only before the padding; the slower second try handles the rest.
+    attempts = (standard, F.regexp_replace(standard, r"\s", ""))
+    raw = F.coalesce(*[F.try_to_binary(text, F.lit("base64")) for text in attempts])
     return F.try_validate_utf8(raw.cast("string"))
 
 

@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint, spread
+from tagtide.frames import checkpoint, checkpoint_and_measure, spread
 from tagtide.functions.lines import count_line
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.operators import series, sketches, text
@@ -43,10 +43,10 @@ def count_entities(documents: DataFrame, column: str, path: str) -> DataFrame:
 
 def count_words(lines: DataFrame, path: str) -> tuple[DataFrame, int]:
     """Write `word: count` lines. Returns the counts and the number of blank input lines."""
-    seen = Observation()
-    counts = checkpoint(text.word_counts(spread(lines).observe(seen, text.blank_lines())))
+    blank = F.expr("coalesce(sum(if(word IS NULL, cnt, 0)), 0)")
+    counts, blank_lines = checkpoint_and_measure(text.word_counts(spread(lines)), blank)
+    counts = counts.where("word IS NOT NULL")
     write_lines(counts.selectExpr("concat(word, ': ', cnt) AS line"), path)
-    blank_lines = seen.get["blank_lines"]
     logger.info("The input has %d blank lines", blank_lines)
     return counts, blank_lines
 

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from tagtide.functions.lines import json_line
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.times import TEN_MINUTES
-from tagtide.operators.tweets import without_listed, without_total_marker
+from tagtide.operators.tweets import IS_ENTITY, without_listed
 from tagtide.sources.topics import Topic
 from tagtide.streaming import aggregates
 from tagtide.streaming.intake import TALLIES, take_in, take_in_once, tally
-from tagtide.streaming.job import Batch, LiveJob, Stage
+from tagtide.streaming.job import Handler, LiveJob, Stage
 
 ALERT = "bucket_start timestamp, entity string, cnt bigint, baseline_cnt bigint"
 EPISODE = "entity string, first_seen timestamp, last_seen timestamp, cnt bigint"
@@ -22,33 +22,32 @@ PICKUP = "tweet_id bigint, ts timestamp, retweets bigint, first_delay_ms bigint"
 _EPISODE_PANE = 10
 
 
+def _json_publisher(output: Topic) -> Handler:
+    return lambda findings, batch: output.publish(findings.select(json_line()), batch.tag)
+
+
 def burst_alerts(
     feed: DataFrame, output: Topic, state_dir: str, stop: TermList = UNSET, lateness: int | None = 0
 ) -> LiveJob:
     """Publish an `ALERT` when an entity's ten minutes stand far above its hour before."""
     job = LiveJob(feed.sparkSession, state_dir)
-
-    def publish(bursts: DataFrame, batch: Batch) -> None:
-        alerts = without_listed(without_total_marker(bursts), stop)
-        output.publish(alerts.select(json_line()), batch.tag)
-
     tallies = take_in(job, feed, lambda tweets: tally(tweets, TEN_MINUTES), TALLIES)
-    bursts = aggregates.bursts(job.watermarked("bursts", tallies, "ts", lateness))
-    return job.then(Stage("bursts", bursts, publish))
+    unlisted = job.watermarked("bursts", without_listed(tallies, stop), "ts", lateness, IS_ENTITY)
+    return job.then(Stage("bursts", aggregates.bursts(unlisted), _json_publisher(output)))
 
 
 def entity_episodes(
-    feed: DataFrame, output: Topic, state_dir: str, quiet: int = TEN_MINUTES, lateness: int | None = 0
+    feed: DataFrame,
+    output: Topic,
+    state_dir: str,
+    quiet: int = TEN_MINUTES,
+    lateness: int | None = 0,
 ) -> LiveJob:
     """Publish an `EPISODE` once an entity has been `quiet` for that many seconds."""
     job = LiveJob(feed.sparkSession, state_dir)
-
-    def publish(ended: DataFrame, batch: Batch) -> None:
-        output.publish(without_total_marker(ended).select(json_line()), batch.tag)
-
     tallies = take_in(job, feed, lambda tweets: tally(tweets, min(quiet, _EPISODE_PANE)), TALLIES)
-    ends = job.watermarked("episodes", aggregates.pane_ends(tallies), "ts", lateness)
-    return job.then(Stage("episodes", aggregates.episodes(ends, quiet), publish))
+    ends = job.watermarked("episodes", aggregates.pane_ends(tallies), "ts", lateness, IS_ENTITY)
+    return job.then(Stage("episodes", aggregates.episodes(ends, quiet), _json_publisher(output)))
 
 
 def retweet_pickups(
@@ -60,11 +59,8 @@ def retweet_pickups(
 ) -> LiveJob:
     """Publish a `PICKUP` for each tweet that is retweeted `within` its first seconds."""
     job = LiveJob(feed.sparkSession, state_dir)
-
-    def publish(pickups: DataFrame, batch: Batch) -> None:
-        output.publish(pickups.select(json_line()), batch.tag)
-
     seen = take_in_once(job, feed, aggregates.sightings, aggregates.SIGHTINGS)
-    originals = job.watermarked("pickups", seen.where("NOT as_retweet"), "ts", lateness)
-    retweets = job.watermarked("pickups", seen.where("as_retweet"), "ts", lateness)
-    return job.then(Stage("pickups", aggregates.pickups(originals, retweets, within), publish))
+    originals = job.watermarked("pickups", seen, "ts", lateness, keep="NOT as_retweet")
+    retweets = job.watermarked("pickups", seen, "ts", lateness, keep="as_retweet")
+    pickups = aggregates.pickups(originals, retweets, within)
+    return job.then(Stage("pickups", pickups, _json_publisher(output)))

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.frames import sum_by
+from tagtide.frames import spread, sum_by
 from tagtide.functions.lines import count_line
 from tagtide.functions.times import HOUR, MINUTE
 from tagtide.operators.archive import not_yet_stored
 from tagtide.operators.counts import entity_counts
-from tagtide.operators.tweets import archived_tweets, occurrences, topic_tweets, with_total_marker
+from tagtide.operators.parsing import IS_OK
+from tagtide.operators.tweets import archived_tweets, occurrences, with_total_marker
 from tagtide.sources.stored import Layout, StoredTable
 from tagtide.sources.topics import Topic
 from tagtide.streaming import aggregates, timers
-from tagtide.streaming.intake import TALLIES, take_in, tally
+from tagtide.streaming.intake import TALLIES, parse_feed, take_in, tally
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
 COUNTED_LAYOUT = Layout("id bigint, entity string", order=("id",))
@@ -68,8 +69,8 @@ def resumed_totals(archive: DataFrame, feed: DataFrame, table_dir: str, state_di
         totals.append(counts.selectExpr("entity", f"{archived} AS archived", "cnt AS tweets"), tag)
 
     def handle(records: DataFrame, batch: Batch) -> None:
-        uses = not_yet_stored(_uses(topic_tweets(records)), counted.read(), ["id", "entity"])
-        count(uses, batch.tag, archived="0L")
+        uses = _uses(parse_feed(spread(records)).where(IS_OK))
+        count(not_yet_stored(uses, counted.read(), ["id", "entity"]), batch.tag, archived="0L")
         if (batch.number + 1) % _BATCHES_PER_FOLD == 0:
             totals.replace(read_totals(spark, table_dir), f"{batch.tag}-fold")
 

@@ -4,8 +4,6 @@ A `feed` is a stream of topic records or of envelopes. `lateness` is how many se
 waits after the feed's time has passed its end; with `None` it waits until the job is drained.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +15,19 @@ from tagtide.functions.windows import TRENDING_WINDOWS, Windows
 from tagtide.jobs.totals import totals_stage
 from tagtide.operators.leaderboards import board_lines, rank_counts
 from tagtide.operators.parsing import IS_OK
-from tagtide.operators.tweets import occurrences, without_total_marker
+from tagtide.operators.tweets import IS_ENTITY, occurrences
 from tagtide.sources.topics import Topic
 from tagtide.streaming import timers
 from tagtide.streaming.aggregates import window_counts
 from tagtide.streaming.intake import TALLIES, parse_feed, take_in, take_in_once, tally
-from tagtide.streaming.job import Batch, LiveJob, Stage
-
-Handler = Callable[[DataFrame, Batch], None]
+from tagtide.streaming.job import Batch, Handler, LiveJob, Stage
 
 MAX_BUNDLE = 20
 
 
 def _count_publisher(output: Topic) -> Handler:
     def publish(counts: DataFrame, batch: Batch) -> None:
-        output.publish(without_total_marker(counts).select(count_line("window_end")), batch.tag)
+        output.publish(counts.select(count_line("window_end")), batch.tag)
 
     return publish
 
@@ -49,7 +45,7 @@ def _windows_stage(
     job: LiveJob, tallies: DataFrame, windows: Windows, lateness: int | None, publish: Handler
 ) -> Stage:
     # With an entity's panes in one task, their overlapping windows merge before the shuffle.
-    tallies = fan_out(job.watermarked("windows", tallies, "ts", lateness), "entity")
+    tallies = fan_out(job.watermarked("windows", tallies, "ts", lateness, IS_ENTITY), "entity")
     bundle = int(job.pinned("bundle", _bundle_size(windows, lateness)))
     return Stage("windows", window_counts(tallies, windows, bundle), publish, every=windows.slide)
 
@@ -77,8 +73,7 @@ def trending(
     def publish_counts_and_boards(closed: DataFrame, batch: Batch) -> None:
         with cached(closed):
             publish_counts(closed, batch)
-            boards = board_lines(rank_counts(without_total_marker(closed), stop))
-            top_output.publish(boards, batch.tag)
+            top_output.publish(board_lines(rank_counts(closed, stop)), batch.tag)
 
     publish = publish_counts_and_boards if top_output else publish_counts
     stages = [_windows_stage(job, tallies, windows, lateness, publish)]
@@ -152,8 +147,7 @@ def early_counts(
 
     def publish(fired: DataFrame, batch: Batch) -> None:
         sent_at = F.col("fired_at").alias("sent_at")
-        lines = without_total_marker(fired).select(count_line("window_end"), sent_at)
-        output.publish(lines, batch.tag)
+        output.publish(fired.select(count_line("window_end"), sent_at), batch.tag)
 
     spans = take_in(job, feed, by_arrival, timers.SPAN_ARRIVALS)
     fired = timers.early_counts(job, spans, windows, delay, memory)

@@ -71,7 +71,7 @@ def page_rank(
                 vertices.selectExpr("vertex", "out_degree", "in_degree", "0D AS inflow")
                 .union(received)
                 .groupBy("vertex")
-                .sum()
+                .sum("out_degree", "in_degree", "inflow")
                 .toDF("vertex", "out_degree", "in_degree", "inflow")
             )
             vertices, flowing = checkpoint_and_measure(updated, F.sum("inflow"))

@@ -1,6 +1,6 @@
 """Words in lines of text."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.words import is_blank, words
@@ -18,19 +18,16 @@ def tokenize(lines: DataFrame, *carried: str) -> DataFrame:
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
-    """`(word, cnt)`."""
-    return tokenize(lines).groupBy("word").agg(F.count("*").alias("cnt"))
-
-
-def blank_lines() -> Column:
-    """The aggregate that counts blank lines."""
-    return F.count_if(is_blank(F.col("line"))).alias("blank_lines")
+    """`(word, cnt)`. Blank lines are counted in the same pass, as the null word."""
+    line = F.col("line")
+    found = F.when(is_blank(line), F.array(F.lit(None))).otherwise(words(line))
+    return lines.select(F.explode(found).alias("word")).groupBy("word").agg(F.expr("count(*) AS cnt"))
 
 
 def line_metrics(lines: DataFrame) -> DataFrame:
     """One row with the numbers of lines, blank lines and words."""
     return lines.agg(
         F.count("*").alias("line_count"),
-        blank_lines(),
+        F.count_if(is_blank(F.col("line"))).alias("blank_lines"),
         F.zeroifnull(F.sum(F.size(words("line")))).alias("word_count"),
     )

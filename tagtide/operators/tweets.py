@@ -15,6 +15,7 @@ from tagtide.operators.parsing import IS_OK, first_failure, with_json_object
 
 # The key under which tweets themselves are counted. No entity can equal it: it has no # or @.
 TOTAL_TWEETS = "total_tweets"
+IS_ENTITY = f"entity != '{TOTAL_TWEETS}'"
 
 
 def _entities_sql(prefix: str, names: str) -> str:
@@ -114,11 +115,6 @@ def with_total_marker(tweets: DataFrame) -> DataFrame:
     return tweets.withColumn("entities", F.expr(f"concat(entities, array('{TOTAL_TWEETS}'))"))
 
 
-def without_total_marker(rows: DataFrame) -> DataFrame:
-    """The rows of real entities."""
-    return rows.where(f"entity != '{TOTAL_TWEETS}'")
-
-
 def tracked(tweets: DataFrame, track: TermList) -> DataFrame:
     """The tweets with an entity on the track list."""
     return tweets.where(track.keeps_any(F.col("entities")))

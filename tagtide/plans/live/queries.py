@@ -7,8 +7,8 @@ says otherwise, no tweet counts as late.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.frames import scratch_folder, union_all, with_column_once
-from tagtide.functions.lines import count_line_fields, parse_board_entries, parse_line_time
+from tagtide.frames import scratch_folder, union_all
+from tagtide.functions.lines import board_line_entries, count_line_fields, parse_line_time
 from tagtide.jobs import chain, dashboard, signals, totals, trending
 from tagtide.operators import boards, lookups
 from tagtide.plans.event import SHOW, Event
@@ -40,8 +40,7 @@ def _timed_boards(lines: DataFrame) -> DataFrame:
 
 
 def _board_places(lines: DataFrame) -> DataFrame:
-    split = with_column_once(_timed_boards(lines), "fields", F.split("line", ","))
-    entries = split.select("window_end", F.posexplode(parse_board_entries(F.col("fields"))))
+    entries = _timed_boards(lines).select("window_end", F.posexplode(board_line_entries()))
     return entries.selectExpr("window_end", "col.entity", "col.cnt", "pos + 1 AS rank")
 
 

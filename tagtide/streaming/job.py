@@ -1,7 +1,6 @@
 """A live job: the streaming queries that share one state folder, and the ways to run them."""
 
 import logging
-import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -44,6 +43,9 @@ class Batch:
     tag: str
 
 
+Handler = Callable[[DataFrame, Batch], None]
+
+
 @dataclass(frozen=True)
 class Stage:
     """One streaming query. `handle` must write under the batch's tag, as it may be called again.
@@ -53,7 +55,7 @@ class Stage:
 
     name: str
     rows: DataFrame
-    handle: Callable[[DataFrame, Batch], None]
+    handle: Handler
     output_mode: str = "append"
     every: int = 10
     settings: Mapping[str, str] = field(default_factory=dict)
@@ -95,10 +97,13 @@ class LiveJob:
         self._steps.append(stages)
         return self
 
-    def watermarked(self, stage: str, rows: DataFrame, time: str, wait: int | None) -> DataFrame:
+    def watermarked(
+        self, stage: str, rows: DataFrame, time: str, wait: int | None, keep: str = "true"
+    ) -> DataFrame:
         """Give a stage's input a watermark that `drain` can move to the end of time.
 
-        It trails the latest time by `wait` seconds. With `None`, nothing is ever late.
+        It trails the latest time by `wait` seconds; with `None`, nothing is ever late. Rows that
+        fail the SQL condition `keep` only move the watermark and are then dropped.
         """
         self._watermarked.add(stage)
         ends = self.log(f"drain/{stage}").stream(self.spark, "id bigint")
@@ -107,14 +112,15 @@ class LiveJob:
             rows.union(ends.selectExpr(*values))
             .withWatermark(time, f"{_LONGEST_WAIT if wait is None else wait} seconds")
             .where(f"{time} IS DISTINCT FROM {_END_OF_TIME}")
+            # A filter that did not mention the time would be applied ahead of the watermark.
+            .where(f"({keep}) OR {time} > {_END_OF_TIME}")
         )
 
-    def follow(self, seconds: float | None = None) -> "LiveJob":
-        """Run all stages side by side until one fails or, if given, the time is up."""
-        deadline = None if seconds is None else time.monotonic() + seconds
+    def follow(self, until: Callable[[], bool] = lambda: False) -> "LiveJob":
+        """Run all stages side by side until one of them ends or the condition holds."""
         stages = [stage for step in self._steps for stage in step]
         with self._running(stages, lambda s: {"processingTime": f"{s.every} seconds"}) as queries:
-            while deadline is None or time.monotonic() < deadline:
+            while not until():
                 if any(query.awaitTermination(_POLL_SECONDS) for query in queries):
                     break
                 self._note_late_rows(queries)

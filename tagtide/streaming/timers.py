@@ -23,7 +23,7 @@ from tagtide.frames import task_count
 from tagtide.functions.times import MICROS
 from tagtide.functions.windows import Windows
 from tagtide.operators.spans import cut_into_blocks, unroll
-from tagtide.operators.tweets import occurrences, with_total_marker
+from tagtide.operators.tweets import IS_ENTITY, occurrences, with_total_marker
 from tagtide.streaming.job import LiveJob
 
 # The state functions travel with the query, so executors need not have this package installed.
@@ -49,7 +49,7 @@ def arrivals(tweets: DataFrame, *keys: Column) -> DataFrame:
     )
 
 
-def _clocked_shards(job: LiveJob, rows: DataFrame) -> DataFrame:
+def _clocked_shards(job: LiveJob, rows: DataFrame, keep: str = "true") -> DataFrame:
     """Add each row's `shard`, and a watermark that follows the batch clock.
 
     The watermark is carried by copies of the rows, so that Spark never drops a row as late.
@@ -60,7 +60,7 @@ def _clocked_shards(job: LiveJob, rows: DataFrame) -> DataFrame:
         f"pmod(xxhash64(entity), {shards}) AS shard",
         "explode(array(NULL, timestamp_micros(batch_clock))) AS tick",
     )
-    return job.watermarked(STAGE, ticked, "tick", 0).where("tick IS NULL")
+    return job.watermarked(STAGE, ticked, "tick", 0, f"tick IS NULL AND {keep}")
 
 
 def _in_arrival_order(
@@ -202,7 +202,7 @@ def early_counts(
         yield pd.DataFrame(fired, columns=["entity", "first_slot", "last_slot", "cnt", "due"])
 
     runs = (
-        _clocked_shards(job, cut_into_blocks(spans, BLOCK_SLOTS))
+        _clocked_shards(job, cut_into_blocks(spans, BLOCK_SLOTS), IS_ENTITY)
         .groupBy("shard", "block")
         .applyInPandasWithState(
             advance,
