@@ -29,7 +29,7 @@ _REQUESTS = path("--requests", "Parquet files of dashboard requests")
 _OUTPUT = path("--output", "a folder that does not exist yet")
 _DOCUMENTS = path("--output", "the folder of published documents")
 _QUARANTINE = path("--quarantine", "the folder that collects rejects")
-_RECOVERY = options.topic("--recovery-output", "where to publish the new count lines")
+_RECOVERY = options.line_output("--recovery-output", "where to publish the new count lines")
 _SINGLE_FILE = switch("--single-file", "write one file, through one task, instead of shards")
 
 

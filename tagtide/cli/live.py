@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtide import schemas
 from tagtide.cli import options
-from tagtide.cli.options import STOP_LIST, TRACK_LIST, WINDOWS, choice, path, seconds, topic
+from tagtide.cli.options import STOP_LIST, TRACK_LIST, WINDOWS, choice, line_output, path, seconds
 from tagtide.functions.times import HOUR, MINUTE, TEN_MINUTES
 from tagtide.jobs import archiving, chain, collectors, dashboard, loaders, signals, totals, trending
 from tagtide.sources.folders import stream_files
@@ -20,23 +20,27 @@ from tagtide.streaming.job import LiveJob
 COMMANDS: list[options.Command] = []
 
 _MODES = {"follow": LiveJob.follow, "catch-up": LiveJob.catch_up, "drain": LiveJob.drain}
-_READERS = {
-    "records": lambda spark, address: open_topic(address).stream(spark),
-    "envelopes": lambda spark, address: open_topic(address).stream_envelopes(spark),
-    "pulls": lambda spark, folder: stream_files(spark, folder, schemas.PULLS),
-    "pushes": lambda spark, folder: stream_files(spark, folder, schemas.PUSHES),
-    "loads": lambda spark, folder: stream_files(spark, folder, schemas.COUNT_LINES),
-    "text": stream_lines,
-}
+_LANDED_SCHEMAS = {"pulls": schemas.PULLS, "pushes": schemas.PUSHES, "loads": schemas.COUNT_LINES}
 
 
 def _input(*formats: str) -> options.Options:
-    where = path("--input", "a folder or, for records and envelopes, kafka://host:port/name")
-    return where | choice("--input-format", list(formats), "what the input holds")
+    return {
+        **path("--input", "a folder or, for records and envelopes, kafka://host:port/name"),
+        **choice("--input-format", list(formats), "what the input holds"),
+        "--batch-limit": {"type": int, "metavar": "N", "help": "files or Kafka messages per batch"},
+    }
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _READERS[args.input_format](spark, args.input)
+    match args.input_format:
+        case "records":
+            return open_topic(args.input, args.batch_limit).stream(spark)
+        case "envelopes":
+            return open_topic(args.input, args.batch_limit).stream_envelopes(spark)
+        case "text":
+            return stream_lines(spark, args.input, args.batch_limit)
+        case landed:
+            return stream_files(spark, args.input, _LANDED_SCHEMAS[landed], args.batch_limit)
 
 
 def _line_stream(spark: SparkSession, args: Namespace, channel: str) -> DataFrame:
@@ -50,7 +54,7 @@ def _seconds_or_unlimited(text: str) -> int | None:
 
 _FEED = _input("records", "envelopes")
 _LINES = _input("records", "loads", "text") | path("--series", "the series table")
-_OUTPUT = topic("--output", "where to publish")
+_OUTPUT = line_output("--output", "where to publish")
 _LATENESS = {
     "--lateness": {
         "type": _seconds_or_unlimited,
@@ -80,18 +84,18 @@ def relay(spark: SparkSession, args: Namespace) -> LiveJob:
     return collectors.relay_tweets(_stream(spark, args), args.output, args.state, args.track_list)
 
 
-@live_command(_input("records"), _OUTPUT, TRACK_LIST)
+@live_command(_input("records"), path("--output", "a folder or kafka://host:port/name"), TRACK_LIST)
 def publish_envelopes(spark: SparkSession, args: Namespace) -> LiveJob:
     """Publish the feed's tracked tweets in envelopes."""
-    feed = _stream(spark, args)
-    return collectors.publish_envelopes(feed, args.output, args.state, args.track_list)
+    feed, output = _stream(spark, args), open_topic(args.output)
+    return collectors.publish_envelopes(feed, output, args.state, args.track_list)
 
 
 @live_command(
     _input("envelopes", "records"),
-    topic("--output", "where to publish count lines"),
-    topic("--top-output", "where to publish board lines", required=False),
-    topic("--totals-output", "where to publish all-time totals", required=False),
+    line_output("--output", "where to publish count lines"),
+    line_output("--top-output", "where to publish board lines", required=False),
+    line_output("--totals-output", "where to publish all-time totals", required=False),
     seconds("--totals-every", MINUTE, "time between updates of the totals"),
     STOP_LIST,
     WINDOWS,
@@ -179,7 +183,9 @@ def episodes(spark: SparkSession, args: Namespace) -> LiveJob:
     return signals.entity_episodes(feed, args.output, args.state, args.quiet, args.lateness)
 
 
-@live_command(_FEED, _OUTPUT, seconds("--within", TEN_MINUTES, "time to be retweeted in"), _LATENESS)
+@live_command(
+    _FEED, _OUTPUT, seconds("--within", TEN_MINUTES, "time to be retweeted in"), _LATENESS
+)
 def pickups(spark: SparkSession, args: Namespace) -> LiveJob:
     """Publish the tweets that are retweeted soon after they appear."""
     feed = _stream(spark, args)

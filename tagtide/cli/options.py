@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.times import TimeRange, utc
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
-from tagtide.sources.topics import open_topic
+from tagtide.sources.topics import open_line_output
 
 Options = dict[str, dict[str, Any]]
 Run = Callable[[SparkSession, argparse.Namespace], Any]
@@ -36,7 +36,9 @@ def registering(commands: list[Command], *groups: Options) -> Callable[[Run], Ru
     """A decorator that adds its function, with these options, to a list of commands."""
 
     def register(run: Run) -> Run:
-        commands.append(Command(run, {flag: how for group in groups for flag, how in group.items()}))
+        commands.append(
+            Command(run, {flag: how for group in groups for flag, how in group.items()})
+        )
         return run
 
     return register
@@ -47,10 +49,11 @@ def path(flag: str, purpose: str) -> Options:
     return {flag: {"required": True, "metavar": "PATH", "help": purpose}}
 
 
-def topic(flag: str, purpose: str, required: bool = True) -> Options:
-    """The address of a topic."""
-    described = f"{purpose}: a folder, or kafka://host:port/name"
-    return {flag: {"required": required, "type": open_topic, "metavar": "TOPIC", "help": described}}
+def line_output(flag: str, purpose: str, required: bool = True) -> Options:
+    """Where lines are published."""
+    described = f"{purpose}: a topic's folder, kafka://host:port/name or text:folder"
+    how = {"required": required, "type": open_line_output, "metavar": "ADDRESS", "help": described}
+    return {flag: how}
 
 
 def moment(flag: str, purpose: str) -> Options:

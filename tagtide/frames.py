@@ -10,7 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
+_BYTES_PER_VALUE = 16
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,10 +47,17 @@ def checkpoint_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["value"]
 
 
-def broadcast_if_few(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a frame of fixed-width keys and broadcast it if it is small; else joins shuffle."""
-    stored, rows = checkpoint_and_measure(keys, F.count("*"))
-    return F.broadcast(stored) if rows <= max_rows else stored
+def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Checkpoint and weigh a frame of strings and fixed-width values; broadcast it if it is small.
+
+    Joins with a larger one shuffle, and adaptive execution splits their skewed partitions.
+    """
+    widths = [
+        f"zeroifnull(octet_length({name}))" for name, kind in frame.dtypes if kind == "string"
+    ]
+    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(frame.columns)}L", *widths])
+    stored, size = checkpoint_and_measure(frame, F.expr(f"zeroifnull(sum({row_bytes}))"))
+    return stored.hint("broadcast" if size <= max_bytes else "merge")
 
 
 @contextmanager

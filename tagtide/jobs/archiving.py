@@ -23,7 +23,9 @@ def _messages(deliveries: DataFrame, batch: Batch) -> DataFrame:
     if "data_b64" in deliveries.columns:
         messages = with_payload(deliveries.selectExpr("message_id AS entry_pos", "data_b64"))
     else:
-        messages = deliveries.selectExpr("record_id AS entry_pos", "string(NULL) data_b64", "payload")
+        messages = deliveries.selectExpr(
+            "record_id AS entry_pos", "string(NULL) data_b64", "payload"
+        )
     return messages.withColumn("delivery_id", F.lit(batch.number).cast("bigint"))
 
 

@@ -35,7 +35,9 @@ def feed_to_series(
     collectors.publish_envelopes(feed, envelopes, f"{state}/collect", track).catch_up()
     published = envelopes.stream_envelopes(spark)
     archiving.ingest(published, archive, f"{state}/archive").catch_up()
-    counter = trending.trending(published, lines, f"{state}/count", windows=windows, lateness=lateness)
+    counter = trending.trending(
+        published, lines, f"{state}/count", windows=windows, lateness=lateness
+    )
     if drain:
         counter.drain()
     else:

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.operators.deliveries import wrap_in_envelopes
 from tagtide.operators.tweets import topic_tweets, tracked
-from tagtide.sources.topics import Topic
+from tagtide.sources.topics import LineOutput, Topic
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
 
-def relay_tweets(feed: DataFrame, output: Topic, state_dir: str, track: TermList = UNSET) -> LiveJob:
+def relay_tweets(
+    feed: DataFrame, output: LineOutput, state_dir: str, track: TermList = UNSET
+) -> LiveJob:
     """Publish each tracked tweet unchanged, as an unkeyed message."""
 
     def publish(records: DataFrame, batch: Batch) -> None:

@@ -25,7 +25,7 @@ from tagtide.operators.tweets import (
 from tagtide.sources.folders import BatchLog, Folder, new_tag
 from tagtide.sources.stored import StoredTable
 from tagtide.sources.text import write_lines
-from tagtide.sources.topics import Topic
+from tagtide.sources.topics import LineOutput
 
 
 def recompute(
@@ -52,9 +52,12 @@ def recompute(
     parsed = parse_tweets(spread(created_between(archive, span)), "tweet_json").selectExpr(
         "id", "status", "ts", "entities", f"if({IS_OK}, NULL, tweet_json) AS content"
     )
-    with cached(parsed), cached(counts.count_runs(occurrences(parsed.where(IS_OK)), windows)) as runs:
+    runs = counts.count_runs(occurrences(parsed.where(IS_OK)), windows)
+    with cached(parsed), cached(runs):
         BatchLog(quarantine_dir).append(rejects(parsed, "id", "content"), new_tag())
-        write_lines(unroll(runs, windows).select(count_line("window_end")), counts_path, not sharded)
+        write_lines(
+            unroll(runs, windows).select(count_line("window_end")), counts_path, not sharded
+        )
         ranked = rank_runs(without_listed(runs, stop), "cnt", windows)
         write_lines(board_lines(ranked), top_path, not sharded)
 
@@ -63,7 +66,7 @@ def backfill(
     archive: DataFrame,
     span: TimeRange,
     cutoff: datetime,
-    recovery_output: Topic,
+    recovery_output: LineOutput,
     table: StoredTable,
     windows: Windows = TRENDING_WINDOWS,
     keep_partial: bool = False,
@@ -86,7 +89,7 @@ def backfill(
 
 def repair_late_counts(
     records: DataFrame,
-    recovery_output: Topic,
+    recovery_output: LineOutput,
     windows: Windows = TRENDING_WINDOWS,
     grace: int = MINUTE,
 ) -> DataFrame:

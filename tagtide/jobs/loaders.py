@@ -20,7 +20,9 @@ def _as_loads(rows: DataFrame, batch: Batch) -> DataFrame:
     if "load_id" in rows.columns:
         return rows
     line_id, line = ("record_id", "payload") if "payload" in rows.columns else ("NULL", "line")
-    return rows.selectExpr(f"{line_id} AS line_id", f"{batch.number}L AS load_id", f"{line} AS line")
+    return rows.selectExpr(
+        f"{line_id} AS line_id", f"{batch.number}L AS load_id", f"{line} AS line"
+    )
 
 
 def append_lines(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
@@ -45,7 +47,9 @@ def upsert_points(points: DataFrame, table: StoredTable, tag: str | None = None)
     table.rewrite_hours(loads.upsert_points(table.read_hours_of(points), points), tag)
 
 
-def upsert_lines(lines: DataFrame, table: StoredTable, log_dir: str, tag: str | None = None) -> None:
+def upsert_lines(
+    lines: DataFrame, table: StoredTable, log_dir: str, tag: str | None = None
+) -> None:
     """Upsert recovery count lines, as if their loads were applied in `load_id` order.
 
     Invalid lines go to `quarantine` and an `UPSERT_REPORT` per load to `reports` under `log_dir`.

@@ -10,7 +10,7 @@ from tagtide.functions.lines import json_line
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.times import TEN_MINUTES
 from tagtide.operators.tweets import IS_ENTITY, without_listed
-from tagtide.sources.topics import Topic
+from tagtide.sources.topics import LineOutput
 from tagtide.streaming import aggregates
 from tagtide.streaming.intake import TALLIES, take_in, take_in_once, tally
 from tagtide.streaming.job import Handler, LiveJob, Stage
@@ -22,12 +22,16 @@ PICKUP = "tweet_id bigint, ts timestamp, retweets bigint, first_delay_ms bigint"
 _EPISODE_PANE = 10
 
 
-def _json_publisher(output: Topic) -> Handler:
+def _json_publisher(output: LineOutput) -> Handler:
     return lambda findings, batch: output.publish(findings.select(json_line()), batch.tag)
 
 
 def burst_alerts(
-    feed: DataFrame, output: Topic, state_dir: str, stop: TermList = UNSET, lateness: int | None = 0
+    feed: DataFrame,
+    output: LineOutput,
+    state_dir: str,
+    stop: TermList = UNSET,
+    lateness: int | None = 0,
 ) -> LiveJob:
     """Publish an `ALERT` when an entity's ten minutes stand far above its hour before."""
     job = LiveJob(feed.sparkSession, state_dir)
@@ -38,7 +42,7 @@ def burst_alerts(
 
 def entity_episodes(
     feed: DataFrame,
-    output: Topic,
+    output: LineOutput,
     state_dir: str,
     quiet: int = TEN_MINUTES,
     lateness: int | None = 0,
@@ -52,7 +56,7 @@ def entity_episodes(
 
 def retweet_pickups(
     feed: DataFrame,
-    output: Topic,
+    output: LineOutput,
     state_dir: str,
     within: int = TEN_MINUTES,
     lateness: int | None = 0,

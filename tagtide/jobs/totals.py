@@ -11,7 +11,7 @@ from tagtide.operators.counts import entity_counts
 from tagtide.operators.parsing import IS_OK
 from tagtide.operators.tweets import archived_tweets, occurrences, with_total_marker
 from tagtide.sources.stored import Layout, StoredTable
-from tagtide.sources.topics import Topic
+from tagtide.sources.topics import LineOutput
 from tagtide.streaming import aggregates, timers
 from tagtide.streaming.intake import TALLIES, parse_feed, take_in, tally
 from tagtide.streaming.job import Batch, LiveJob, Stage
@@ -21,7 +21,7 @@ TOTALS_LAYOUT = Layout("entity string, archived bigint, tweets bigint", order=("
 _BATCHES_PER_FOLD = 100
 
 
-def totals_stage(tallies: DataFrame, output: Topic, every: int) -> Stage:
+def totals_stage(tallies: DataFrame, output: LineOutput, every: int) -> Stage:
     """The stage that publishes `time,entity,count` for each total that changed."""
 
     def publish(changed: DataFrame, batch: Batch) -> None:
@@ -30,14 +30,18 @@ def totals_stage(tallies: DataFrame, output: Topic, every: int) -> Stage:
     return Stage("totals", aggregates.totals(tallies), publish, "update", every)
 
 
-def running_totals(feed: DataFrame, output: Topic, state_dir: str, every: int = MINUTE) -> LiveJob:
+def running_totals(
+    feed: DataFrame, output: LineOutput, state_dir: str, every: int = MINUTE
+) -> LiveJob:
     """Publish the changed totals `every` so many seconds. Totals never expire."""
     job = LiveJob(feed.sparkSession, state_dir)
     tallies = take_in(job, feed, lambda tweets: tally(tweets, HOUR), TALLIES)
     return job.then(totals_stage(tallies, output, every))
 
 
-def delayed_totals(feed: DataFrame, output: Topic, state_dir: str, delay: int = MINUTE) -> LiveJob:
+def delayed_totals(
+    feed: DataFrame, output: LineOutput, state_dir: str, delay: int = MINUTE
+) -> LiveJob:
     """Publish each total `delay` seconds after new data for it arrives, on a timer of its own."""
     job = LiveJob(feed.sparkSession, state_dir)
 

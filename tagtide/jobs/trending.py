@@ -16,7 +16,7 @@ from tagtide.jobs.totals import totals_stage
 from tagtide.operators.leaderboards import board_lines, rank_counts
 from tagtide.operators.parsing import IS_OK
 from tagtide.operators.tweets import IS_ENTITY, occurrences
-from tagtide.sources.topics import Topic
+from tagtide.sources.topics import LineOutput
 from tagtide.streaming import timers
 from tagtide.streaming.aggregates import window_counts
 from tagtide.streaming.intake import TALLIES, parse_feed, take_in, take_in_once, tally
@@ -25,7 +25,7 @@ from tagtide.streaming.job import Batch, Handler, LiveJob, Stage
 MAX_BUNDLE = 20
 
 
-def _count_publisher(output: Topic) -> Handler:
+def _count_publisher(output: LineOutput) -> Handler:
     def publish(counts: DataFrame, batch: Batch) -> None:
         output.publish(counts.select(count_line("window_end")), batch.tag)
 
@@ -52,10 +52,10 @@ def _windows_stage(
 
 def trending(
     feed: DataFrame,
-    counts_output: Topic,
+    counts_output: LineOutput,
     state_dir: str,
-    top_output: Topic | None = None,
-    totals_output: Topic | None = None,
+    top_output: LineOutput | None = None,
+    totals_output: LineOutput | None = None,
     stop: TermList = UNSET,
     windows: Windows = TRENDING_WINDOWS,
     lateness: int | None = 0,
@@ -83,7 +83,7 @@ def trending(
 
 
 def arrival_counts(
-    feed: DataFrame, output: Topic, state_dir: str, size: int = 10, lateness: int | None = 0
+    feed: DataFrame, output: LineOutput, state_dir: str, size: int = 10, lateness: int | None = 0
 ) -> LiveJob:
     """Count in fixed windows of arrival time, which no sender's clock can distort."""
     job = LiveJob(feed.sparkSession, state_dir)
@@ -98,7 +98,7 @@ def arrival_counts(
 
 def distinct_tweet_counts(
     feed: DataFrame,
-    output: Topic,
+    output: LineOutput,
     state_dir: str,
     windows: Windows = TRENDING_WINDOWS,
     lateness: int | None = 0,
@@ -110,7 +110,7 @@ def distinct_tweet_counts(
 
 
 def on_time_counts(
-    feed: DataFrame, output: Topic, state_dir: str, windows: Windows = TRENDING_WINDOWS
+    feed: DataFrame, output: LineOutput, state_dir: str, windows: Windows = TRENDING_WINDOWS
 ) -> LiveJob:
     """Count in a single query that allows no lateness at all, and skip rejects.
 
@@ -130,7 +130,7 @@ def on_time_counts(
 
 def early_counts(
     feed: DataFrame,
-    output: Topic,
+    output: LineOutput,
     state_dir: str,
     windows: Windows = TRENDING_WINDOWS,
     delay: int = MINUTE,

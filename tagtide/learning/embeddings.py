@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint, checkpoint_and_measure, fan_out
+from tagtide.frames import broadcast_if_small, checkpoint_and_measure, fan_out
 from tagtide.functions.words import plain_words
 
 DIMENSIONS = 256
@@ -37,6 +37,21 @@ def _context_cells(tweets: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _unit_vectors(sums: DataFrame, overall: np.ndarray) -> DataFrame:
+    """Turn each entity's sparse sums into the direction in which its mean departs from all."""
+
+    @F.pandas_udf("array<float>")
+    def direction(dimensions: pd.Series, weights: pd.Series) -> pd.Series:
+        vectors = np.zeros((len(dimensions), len(overall)))
+        owners = np.repeat(np.arange(len(dimensions)), dimensions.map(len))
+        vectors[owners, np.concatenate(dimensions.values)] = np.concatenate(weights.values)
+        vectors -= overall
+        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        return pd.Series(list(vectors.astype(np.float32)))
+
+    return sums.select("entity", "tweets", direction("dimensions", "weights").alias("embedding"))
+
+
 def embed_entities(tweets: DataFrame) -> DataFrame:
     """`(entity, tweets, embedding)`, of unit length, for each entity of two or more tweets."""
     author = F.expr("array_compact(array(concat('by ', author)))")
@@ -46,39 +61,28 @@ def embed_entities(tweets: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("tweet"), contexts
     )
     numbered, size = checkpoint_and_measure(numbered, F.count("*"))
-    cells = checkpoint(_context_cells(numbered, size))
+    cells = broadcast_if_small(_context_cells(numbered, size))
     is_entity = "startswith(context, '#') OR startswith(context, '@')"
     sums = (
-        numbered.selectExpr("tweet", "explode(contexts) AS context")
+        fan_out(numbered, "tweet")
+        .selectExpr("tweet", "explode(contexts) AS context")
         .join(cells, "context")
-        .transform(fan_out, "tweet")
         .groupBy("tweet")
         .agg(
-            F.expr(f"collect_list(context) FILTER (WHERE {is_entity}) AS entities"),
-            F.expr("collect_list(struct(dimension, weight)) AS vector"),
-        )
-        .selectExpr("explode(entities) AS entity", "vector")
-        .selectExpr("entity", "inline(vector)")
-        .groupBy("entity", "dimension")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    overall = dict(
-        cells.groupBy("dimension").agg(F.expr(f"sum(tweets * weight) / {size}")).collect()
-    )
-    mean = ", ".join(f"{overall.get(dimension, 0.0)!r}D" for dimension in range(DIMENSIONS))
-    # An entity is in all of its own tweets, which says nothing about it.
-    centred = "coalesce(sums[at], 0) / tweets - if(at = dimension, weight, 0) - mean"
-    return (
-        fan_out(sums, "entity")
-        .groupBy("entity")
-        .agg(F.expr("map_from_entries(collect_list(struct(dimension, weight))) AS sums"))
-        .join(cells.withColumnRenamed("context", "entity"), "entity")
-        .selectExpr("entity", "tweets", f"transform(array({mean}), (mean, at) -> {centred}) AS raw")
-        .selectExpr("*", "sqrt(aggregate(raw, 0D, (sum, x) -> sum + x * x)) AS length")
-        .selectExpr(
-            "entity", "tweets", "transform(raw, x -> float(if(length > 0, x / length, 0))) embedding"
+            F.expr(f"collect_list(struct(context, tweets)) FILTER (WHERE {is_entity}) AS entities"),
+            F.expr("collect_list(struct(context, dimension, weight)) AS vector"),
         )
+        .selectExpr("inline(entities) AS (entity, tweets)", "vector")
+        .selectExpr("entity", "tweets", "inline(vector)")
+        .groupBy("entity", "tweets", "dimension")
+        # An entity is in all of its own tweets, which says nothing about it.
+        .agg(F.expr("sum(if(context = entity, 0, weight)) / tweets AS weight"))
+        .groupBy("entity", "tweets")
+        .agg(F.expr("collect_list(struct(dimension, weight)) AS cells"))
+        .selectExpr("entity", "tweets", "cells.dimension AS dimensions", "cells.weight AS weights")
     )
+    means = dict(cells.groupBy("dimension").agg(F.expr(f"sum(tweets * weight) / {size}")).collect())
+    return _unit_vectors(sums, np.array([means.get(at, 0.0) for at in range(DIMENSIONS)]))
 
 
 def with_related_entities(embeddings: DataFrame, k: int = 5) -> DataFrame:
@@ -100,11 +104,15 @@ def with_related_entities(embeddings: DataFrame, k: int = 5) -> DataFrame:
                 part = frame.iloc[start : start + _ROWS_PER_PRODUCT]
                 cosines = np.stack(part["embedding"]) @ known_vectors.T
                 nearest = np.argsort(-cosines)[:, : k + 1]
-                others = [at[known_names[at] != name][:k] for at, name in zip(nearest, part["entity"])]
+                others = [
+                    at[known_names[at] != name][:k] for at, name in zip(nearest, part["entity"])
+                ]
                 yield part.assign(
                     related=[known_names[at] for at in others],
                     similarities=[row[at] for row, at in zip(cosines, others)],
                 )
 
     added = "related array<string>, similarities array<float>"
-    return embeddings.mapInPandas(search, f"entity string, tweets bigint, embedding array<float>, {added}")
+    return embeddings.mapInPandas(
+        search, f"entity string, tweets bigint, embedding array<float>, {added}"
+    )

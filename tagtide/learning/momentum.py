@@ -53,7 +53,9 @@ def _examples(counts: DataFrame, features: dict[str, str], outcome: str) -> Data
     return numbered.selectExpr("*", *columns, f"double({outcome}) AS label")
 
 
-def _predict(examples: DataFrame, features: Iterable[str], family: str, cutoff: datetime) -> DataFrame:
+def _predict(
+    examples: DataFrame, features: Iterable[str], family: str, cutoff: datetime
+) -> DataFrame:
     """The examples from the cutoff on, with the `prediction` of a model of the earlier ones."""
     known = plus_seconds("bucket_start", 2 * TEN_MINUTES) <= cutoff
     outcome = F.when(known, F.col("label"))

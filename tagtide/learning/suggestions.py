@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint, checkpoint_and_measure, fan_out
+from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure, fan_out
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.words import plain_words
 from tagtide.operators.leaderboards import top_k
@@ -34,7 +34,7 @@ def labelled_texts(tweets: DataFrame, stop: TermList = UNSET) -> DataFrame:
 
 
 def learn_rules(training: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
-    """`(word, entity, weight)`: by how much a word makes a hashtag more likely than it is anyway."""
+    """`(word, entity, weight, with_label)`: by how much a word makes a hashtag more likely."""
     words = training.selectExpr("explode(words) AS word", "labels")
     by_word = words.groupBy("word").agg(F.count("*").alias("with_word"))
     excess = f"(together - with_word * (with_label / {size})) / (with_word + {_PRIOR_TWEETS})"
@@ -45,7 +45,7 @@ def learn_rules(training: DataFrame, popularity: DataFrame, size: int) -> DataFr
         .join(by_word, "word")
         .where(f"together >= with_word * {MIN_CONFIDENCE}")
         .join(popularity, "entity")
-        .selectExpr("word", "entity", f"floor({excess} * {_WEIGHT_UNIT}) AS weight")
+        .selectExpr("word", "entity", f"floor({excess} * {_WEIGHT_UNIT}) AS weight", "with_label")
         .where("weight > 0")
     )
 
@@ -62,19 +62,16 @@ def suggest_hashtags(
     training = texts.where(trains)
     labels = training.selectExpr("explode(labels) AS entity")
     popularity = checkpoint(labels.groupBy("entity").agg(F.count("*").alias("with_label")))
-    commonest = [row.entity for row in popularity.orderBy(F.desc("with_label"), "entity").take(k)]
-
-    upcoming = texts.where(F.col("ts") >= cutoff)
-    evidence = (
-        fan_out(upcoming.select("id", "words"), "id")
-        .selectExpr("id", "explode(words) AS word")
-        .join(learn_rules(training, popularity, max(size, 1)), "word")
-        .select("id", "entity", "weight")
-    )
-    fallback = upcoming.select("id", F.posexplode(F.lit(commonest).cast("array<string>")))
+    commonest = popularity.orderBy(F.desc("with_label"), "entity").limit(k)
+    # They are the rules of the empty word, which every tweet has, and weigh less than any other.
+    fallback = commonest.selectExpr("'' AS word", "entity", "0L AS weight", "with_label")
+    rules = broadcast_if_small(learn_rules(training, popularity, max(size, 1)).union(fallback))
     scores = (
-        evidence.union(fallback.selectExpr("id", "col", "-pos"))
+        fan_out(texts.where(F.col("ts") >= cutoff).select("id", "words"), "id")
+        .selectExpr("id", "explode(array_append(words, '')) AS word")
+        .join(rules, "word")
         .groupBy("id", "entity")
-        .agg(F.sum("weight").alias("score"))
+        .agg(F.sum("weight").alias("score"), F.max("with_label").alias("with_label"))
     )
-    return top_k(scores, "id", "score DESC, entity", k).select("id", "rank", "entity")
+    ranked = top_k(scores, "id", "score DESC, with_label DESC, entity", k)
+    return ranked.select("id", "rank", "entity")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import MAX_BROADCAST_ROWS, checkpoint_and_measure, sum_by
+from tagtide.frames import checkpoint_and_measure, sum_by
 from tagtide.functions.times import TimeRange
 from tagtide.operators.parsing import IS_OK, load_status
 from tagtide.operators.tweets import parse_tweets
@@ -11,6 +11,8 @@ from tagtide.operators.tweets import parse_tweets
 _VALUE_COLUMNS = ("created_at", "author_name", "is_reply", "is_retweet", "tweet_text", "tweet_json")
 ARCHIVE_COLUMNS = ("id", *_VALUE_COLUMNS)
 
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def created_between(archive: DataFrame, span: TimeRange) -> DataFrame:
     """The rows created strictly inside a range."""
@@ -52,7 +54,7 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataF
     measure = F.expr("struct(count(*) AS size, min(id) AS least, max(id) AS greatest)")
     rows, ids = checkpoint_and_measure(rows, measure)
     nearby = stored.select(*keys).where(F.col("id").between(ids.least, ids.greatest))
-    if ids.size <= MAX_BROADCAST_ROWS:
+    if ids.size <= MAX_BROADCAST_IDS:
         nearby = nearby.join(F.broadcast(rows.select("id")), "id", "left_semi")
     return rows.join(nearby.distinct(), keys, "left_anti")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_few, checkpoint, spread, sum_by
+from tagtide.frames import broadcast_if_small, checkpoint, spread, sum_by
 from tagtide.functions.terms import TermList
 from tagtide.functions.times import (
     HOUR,
@@ -130,7 +130,7 @@ def series_drift(
         "point.entity = run.entity AND point.hour_start = run.hour_start"
         " AND slot BETWEEN first_slot AND last_slot"
     )
-    verdicts = stored.alias("point").join(runs.alias("run"), covers, "left")
+    verdicts = stored.alias("point").join(runs.hint("merge").alias("run"), covers, "left")
     return sum_by(
         ["hour_start"],
         verdicts.selectExpr(
@@ -168,7 +168,9 @@ def series_outages(
 ) -> DataFrame:
     """The gaps of the series, each with the distinct `archived_tweets` a backfill would read."""
     gaps = checkpoint(series_gaps(series, windows))
-    tweets = archive.select("id", "created_at", period_number("created_at", TEN_MINUTES).alias("bin"))
+    tweets = archive.select(
+        "id", "created_at", period_number("created_at", TEN_MINUTES).alias("bin")
+    )
     first_bin, last_bin = tweets.selectExpr("ifnull(min(bin), 0)", "ifnull(max(bin), 0)").first()
     bins = (
         gaps.withColumn("read_from", plus_seconds("gap_start", -windows.size))
@@ -181,7 +183,7 @@ def series_outages(
         .selectExpr("* EXCEPT (low, high)", "explode(sequence(low, high)) AS bin")
     )
     repairable = (
-        tweets.join(broadcast_if_few(bins), "bin")
+        tweets.join(broadcast_if_small(bins), "bin")
         .where("created_at > read_from AND created_at < gap_end")
         .groupBy("gap_start")
         .agg(F.count_distinct("id").alias("archived_tweets"))

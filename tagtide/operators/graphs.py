@@ -113,7 +113,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        both_ways = checkpoint(edges).selectExpr("stack(2, high, low, low, high) AS (vertex, other)")
+        both_ways = checkpoint(edges).selectExpr(
+            "stack(2, high, low, low, high) AS (vertex, other)"
+        )
         lowest = both_ways.groupBy("vertex").agg(
             F.expr("least(vertex, min(other)) AS label"), F.count("*").alias("degree")
         )

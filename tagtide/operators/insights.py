@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_few, checkpoint, sum_by
+from tagtide.frames import broadcast_if_small, checkpoint, sum_by
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.times import HOUR, MINUTE, floor_time
 from tagtide.functions.words import keywords
@@ -80,7 +80,7 @@ def top_retweeted(tweets: DataFrame, archive: DataFrame, k: int = BOARD_SIZE) ->
     authors = (
         archive.where("author_name != ''")
         .selectExpr("id AS original_id", "author_name")
-        .join(broadcast_if_few(leaders.select("original_id")), "original_id", "left_semi")
+        .join(broadcast_if_small(leaders.select("original_id")), "original_id", "left_semi")
         .groupBy("original_id")
         .agg(F.min("author_name").alias("original_author"))
     )
@@ -120,4 +120,6 @@ def typical_words(tweets: DataFrame, stop: TermList = UNSET, k: int = 5) -> Data
         .selectExpr("entity", "word", "together", f"{excess} AS score")
         .where("score > 0")
     )
-    return top_k(scored, "entity", "score DESC, word", k).select("entity", "rank", "word", "together")
+    return top_k(scored, "entity", "score DESC, word", k).select(
+        "entity", "rank", "word", "together"
+    )

@@ -20,7 +20,7 @@ def join_in_lanes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
     one_lane = left.selectExpr("* EXCEPT (lanes)", "pmod(xxhash64(*), lanes) AS lane")
     all_lanes = right.selectExpr("* EXCEPT (lanes)", "explode(sequence(0L, lanes - 1)) AS lane")
     on = [*keys, "lane"]
-    return fan_out(one_lane, *on).join(fan_out(all_lanes, *on), on).drop("lane")
+    return fan_out(one_lane, *on).join(fan_out(all_lanes, *on).hint("merge"), on).drop("lane")
 
 
 def salted_join(

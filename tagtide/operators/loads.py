@@ -23,7 +23,10 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
         bad_time="time IS NULL",
         zeroed="amount IS NULL",
     )
-    typed = {"time": parse_line_time(F.get("fields", 0)), "amount": parse_integer(F.get("fields", 2))}
+    typed = {
+        "time": parse_line_time(F.get("fields", 0)),
+        "amount": parse_integer(F.get("fields", 2)),
+    }
     return (
         with_column_once(lines, "fields", F.split("line", ","))
         .withColumns(typed)

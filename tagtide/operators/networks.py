@@ -6,7 +6,7 @@ Occurrences with the same tweet `id` count as one tweet that holds all their ent
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint, checkpoint_and_measure
+from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure
 from tagtide.operators import graphs
 from tagtide.operators.joins import ROWS_PER_LANE, join_in_lanes
 from tagtide.operators.tweets import occurrences
@@ -29,8 +29,8 @@ def shared_uses(uses: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFram
     """
     widths = uses.groupBy("id").agg(F.count("*").alias("width"))
     widths, all_tweets = checkpoint_and_measure(widths, F.count("*"))
-    placed = uses.join(widths, "id")
-    entities = checkpoint(
+    placed = uses.join(widths.hint("merge"), "id")
+    entities = broadcast_if_small(
         placed.groupBy("entity")
         .agg(F.count("*").alias("uses"), F.expr("max(struct(width, id)) AS widest"))
         .where("uses >= 2")
@@ -56,7 +56,7 @@ def shared_uses(uses: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFram
         )
     )
     return (
-        pairs.join(uses.selectExpr("*", "1 AS left_out"), ["id", "entity"], "left")
+        pairs.join(uses.selectExpr("*", "1 AS left_out").hint("merge"), ["id", "entity"], "left")
         .selectExpr(
             "entity_a",
             "entity_b",

@@ -108,7 +108,9 @@ def downsample(series: DataFrame, seconds: int = 300) -> DataFrame:
     )
 
 
-def refresh(snapshot: DataFrame, series: DataFrame, purged: DataFrame, span: TimeRange) -> DataFrame:
+def refresh(
+    snapshot: DataFrame, series: DataFrame, purged: DataFrame, span: TimeRange
+) -> DataFrame:
     """Bring a cached copy of the series up to date, with each point's `origin`.
 
     `cached` points stay as they are, even if they were corrected since. They are `extended` by

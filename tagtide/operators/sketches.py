@@ -86,7 +86,7 @@ def delay_percentiles(tweets: DataFrame, percents: tuple[int, ...] = (50, 90, 99
 
 
 def distinct_per_window(occurrences: DataFrame, windows: Windows = TRENDING_WINDOWS) -> DataFrame:
-    """Each window's exact `cnt` and estimated distinct `entities`, merged from one sketch a pane."""
+    """Each window's exact `cnt` and estimated distinct `entities`, from a sketch per pane."""
     panes = occurrences.groupBy(*windows.span("ts")).agg(
         F.count("*").alias("cnt"), F.hll_sketch_agg("entity", HLL_BITS).alias("sketch")
     )

@@ -21,7 +21,9 @@ def word_counts(lines: DataFrame) -> DataFrame:
     """`(word, cnt)`. Blank lines are counted in the same pass, as the null word."""
     line = F.col("line")
     found = F.when(is_blank(line), F.array(F.lit(None))).otherwise(words(line))
-    return lines.select(F.explode(found).alias("word")).groupBy("word").agg(F.expr("count(*) AS cnt"))
+    return lines.select(F.explode(found).alias("word")).groupBy("word").agg(
+        F.expr("count(*) AS cnt")
+    )
 
 
 def line_metrics(lines: DataFrame) -> DataFrame:

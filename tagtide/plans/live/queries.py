@@ -98,10 +98,12 @@ def stream_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding counts with no allowed lateness, when the topic comes in hourly batches."""
-    replay = HourlyReplay(Event(spark, folder).table("tweet_topic"), scratch_folder(spark, "replay"))
+    replay = HourlyReplay(
+        Event(spark, folder).table("tweet_topic"), scratch_folder(spark, "replay")
+    )
     output = _new_topic(spark)
     job = trending.on_time_counts(replay.stream(), output, _new_state(spark))
-    job.step_through(replay.release_hours()).drain()
+    job.replay(replay.release_hours())
     return _window_counts(output.lines(spark))
 
 

@@ -20,7 +20,9 @@ def series_range(spark: SparkSession, folder: str) -> DataFrame:
 def series_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The answers to all requests for data, as one row per point."""
     event = Event(spark, folder)
-    wanted = lookups.requested_entities(lookups.validate_requests(event.table("dashboard_requests")))
+    wanted = lookups.requested_entities(
+        lookups.validate_requests(event.table("dashboard_requests"))
+    )
     return lookups.fetch_ranges(wanted, event.table("entity_series"))
 
 

@@ -60,7 +60,8 @@ def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that streaming all pulls into the archive adds to it."""
     event = Event(spark, folder)
     table = _new_archive(spark).replace(event.table("tweet_archive"))
-    archiving.ingest(event.stream("pull_responses"), table, scratch_folder(spark, "state")).catch_up()
+    pulls = event.stream("pull_responses")
+    archiving.ingest(pulls, table, scratch_folder(spark, "state")).catch_up()
     return table.read_appended()
 
 

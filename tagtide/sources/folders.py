@@ -56,28 +56,33 @@ def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Like `read_files`, as a stream that picks up new files as they appear."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def stream_files(
+    spark: SparkSession, path: str, schema: str, batch_limit: int | None = None
+) -> DataFrame:
+    """Like `read_files`, as a stream that takes new files, at most `batch_limit` at a time."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if batch_limit:
+        reader = reader.option("maxFilesPerTrigger", batch_limit)
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only Parquet folder that takes each tagged batch exactly once."""
+    """An append-only folder that takes each tagged batch exactly once."""
 
     path: str
 
-    def append(self, rows: DataFrame, tag: str) -> None:
+    def append(self, rows: DataFrame, tag: str, file_format: str = "parquet") -> None:
         """Add a batch, unless one with this tag is there from before a restart."""
         folder = Folder(rows.sparkSession, self.path)
         if (folder / tag).exists():
             # A stateful stream saves its state only if the replayed batch is computed.
             rows.write.format("noop").mode("append").save()
         else:
-            folder.stage(rows.write.parquet).move_to(folder / tag)
+            folder.stage(rows.write.format(file_format).save).move_to(folder / tag)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All batches so far."""
+        """All Parquet batches so far."""
         return read_files(spark, Folder(spark, self.path).create().path, schema)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:

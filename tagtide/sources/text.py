@@ -11,9 +11,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like `read_lines`, as a stream that picks up new files as they appear."""
-    return spark.readStream.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
+def stream_lines(spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
+    """Like `read_lines`, as a stream that takes new files, at most `batch_limit` at a time."""
+    reader = spark.readStream
+    if batch_limit:
+        reader = reader.option("maxFilesPerTrigger", batch_limit)
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:

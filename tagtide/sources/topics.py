@@ -13,23 +13,28 @@ from tagtide import schemas
 from tagtide.sources.folders import BatchLog, stream_files
 
 KAFKA_SCHEME = "kafka://"
+TEXT_SCHEME = "text:"
 _MAX_KAFKA_PARTITIONS = 1 << 16
 _TIME_HEADER = "timestamp_ms"
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A batch that is published twice is stored once."""
+    """A topic kept as Parquet files. A batch that is published twice is stored once.
+
+    A stream takes at most `batch_limit` files at a time.
+    """
 
     path: str
+    batch_limit: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records from the earliest on."""
-        return stream_files(spark, self.path, schemas.TOPIC)
+        return stream_files(spark, self.path, schemas.TOPIC, self.batch_limit)
 
     def stream_envelopes(self, spark: SparkSession) -> DataFrame:
         """The envelopes from the earliest on."""
-        return stream_files(spark, self.path, schemas.ENVELOPES)
+        return stream_files(spark, self.path, schemas.ENVELOPES, self.batch_limit)
 
     def publish(self, messages: DataFrame, tag: str) -> None:
         """Publish the column `line`, under the `record_id` and `sent_at` that a message has."""
@@ -62,18 +67,20 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector, which delivers at least once."""
+    """A Kafka topic. It needs Spark's Kafka connector, which delivers at least once.
+
+    A stream takes at most `batch_limit` messages at a time.
+    """
 
     brokers: str
     name: str
+    batch_limit: int | None = None
 
     def _subscribe(self, spark: SparkSession) -> DataFrame:
-        return (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.brokers)
-            .options(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
-            .load()
-        )
+        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.brokers)
+        if self.batch_limit:
+            reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
+        return reader.load(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
 
     def _send(self, messages: DataFrame) -> None:
         writer = messages.write.format("kafka").option("kafka.bootstrap.servers", self.brokers)
@@ -96,17 +103,36 @@ class KafkaTopic:
         self._send(envelopes_to_kafka(envelopes, tag))
 
 
+@dataclass(frozen=True)
+class TextFolder:
+    """An output that writes each batch of lines, exactly once, as plain text files."""
+
+    path: str
+
+    def publish(self, messages: DataFrame, tag: str) -> None:
+        """Write the column `line`."""
+        BatchLog(self.path).append(messages.select("line"), tag, "text")
+
+
 Topic = FolderTopic | KafkaTopic
+LineOutput = Topic | TextFolder
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, batch_limit: int | None = None) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or in the folder at any other address."""
     if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(address)
+        return FolderTopic(address, batch_limit)
     brokers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not brokers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/name, got {address}")
-    return KafkaTopic(brokers, name)
+    return KafkaTopic(brokers, name, batch_limit)
+
+
+def open_line_output(address: str) -> LineOutput:
+    """The text files at `text:folder`, or else the topic at the address."""
+    if address.startswith(TEXT_SCHEME):
+        return TextFolder(address.removeprefix(TEXT_SCHEME))
+    return open_topic(address)
 
 
 def _kafka_position() -> Column:

@@ -23,18 +23,19 @@ def window_counts(tallies: DataFrame, windows: Windows, bundle: int = 1) -> Data
     holds the others back, but divides the number of state rows by almost the bundle's size.
     """
     lead = (bundle - 1) * windows.slide
-    offsets = [place * windows.slide - lead for place in range(bundle)]
-    sums = ", ".join(f"sum(if(at >= {end - windows.size} AND at < {end}, cnt, 0))" for end in offsets)
+    bundles = Windows(windows.size + lead, windows.slide + lead)
+    # The windows' ends, like a row's time `at`, are seconds from the end of the bundle.
+    ends = range(-lead, 1, windows.slide)
+    sums = [f"sum(if(at >= {end - windows.size} AND at < {end}, cnt, 0))" for end in ends]
+    window_end = f"timestamp_seconds(unix_seconds(window.end) - {lead} + place * {windows.slide})"
     return (
-        tallies.withColumn("window", Windows(windows.size + lead, windows.slide + lead).grouping("ts"))
+        tallies.withColumn("window", bundles.grouping("ts"))
         .selectExpr("*", "unix_seconds(ts) - unix_seconds(window.end) AS at")
         .groupBy("window", "entity")
-        .agg(F.expr(f"array({sums}) AS counts"))
-        .selectExpr("unix_seconds(window.end) AS end", "entity", "posexplode(counts) AS (place, cnt)")
+        .agg(F.expr(f"array({', '.join(sums)}) AS counts"))
+        .selectExpr("window", "entity", "posexplode(counts) AS (place, cnt)")
         .where("cnt > 0")
-        .selectExpr(
-            f"timestamp_seconds(end - {lead} + place * {windows.slide}) AS window_end", "entity", "cnt"
-        )
+        .selectExpr(f"{window_end} AS window_end", "entity", "cnt")
     )
 
 

@@ -24,7 +24,7 @@ Summarise = Callable[[DataFrame], DataFrame]
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Parse topic records or envelopes to the same few columns. Only a reject keeps its `content`."""
+    """Parse topic records or envelopes to the same columns. Only a reject keeps its `content`."""
     if "data_b64" in feed.columns:
         names = {"message_id": "record_id", "published_at": "arrived_at", "data_b64": "content"}
         parsed = parse_envelopes(feed).withColumnsRenamed(names)
@@ -75,7 +75,9 @@ def take_in_once(job: LiveJob, feed: DataFrame, summarise: Summarise, schema: st
             "current_timestamp() AS batch_time",
         )
         .groupBy("id", "lone_record")
-        .agg(F.min("delivery").alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .agg(
+            F.min("delivery").alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new")
+        )
     )
 
     def handle(touched: DataFrame, batch: Batch) -> None:

@@ -134,18 +134,13 @@ class LiveJob:
 
     def drain(self) -> "LiveJob":
         """Process the input that is there and close everything that is open: the event is over."""
-        for number, step in enumerate(self._steps):
-            waiting = [stage for stage in step if stage.name in self._watermarked]
-            if waiting and number == 0:
-                # The job's own input may come in several batches, which must precede the end.
-                self._catch_up(step)
-            for stage in waiting:
-                self.log(f"drain/{stage.name}").append(self.spark.range(0, 1, 1, 1), "end")
-            self._catch_up(step)
-        return self
+        if any(stage.name in self._watermarked for stage in self._steps[0]):
+            # The job's own input may come in several batches, which must all precede the end.
+            self._catch_up(self._steps[0])
+        return self._close()
 
-    def step_through(self, deliveries: Iterable[object]) -> "LiveJob":
-        """Let every stage finish each delivery of input before the next one is made."""
+    def replay(self, deliveries: Iterable[object]) -> "LiveJob":
+        """Let every stage finish each delivery of input before the next is made; then drain."""
         stages = [stage for step in self._steps for stage in step]
         # What a delivery closes is emitted with the next one, which saves a batch each time.
         eager = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -154,6 +149,13 @@ class LiveJob:
                 for query in queries:
                     query.processAllAvailable()
                 self._note_late_rows(queries)
+        return self._close()
+
+    def _close(self) -> "LiveJob":
+        for step in self._steps:
+            for name in self._watermarked.intersection(stage.name for stage in step):
+                self.log(f"drain/{name}").append(self.spark.range(0, 1, 1, 1), "end")
+            self._catch_up(step)
         return self
 
     def _catch_up(self, step: Iterable[Stage]) -> None:

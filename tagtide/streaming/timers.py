@@ -75,7 +75,9 @@ def _in_arrival_order(
 def total_updates(job: LiveJob, rows: DataFrame, delay: int) -> DataFrame:
     """`(entity, fired_at, cnt)`: an all-time total, `delay` seconds after its oldest news."""
 
-    def advance(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def advance(
+        _: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         totals, due = state.getOption or ({}, {})
         news, clock = _in_arrival_order(frames, state, "entity", "arrival", "cnt")
         fired = []
@@ -124,7 +126,9 @@ class _Timer:
     def runs(self) -> Iterator[tuple[int, int, int, int]]:
         slots = sorted(self.steps)
         counts = accumulate(self.steps[slot] for slot in slots)
-        return ((first, end - 1, cnt, self.due) for first, end, cnt in zip(slots, slots[1:], counts))
+        return (
+            (first, end - 1, cnt, self.due) for first, end, cnt in zip(slots, slots[1:], counts)
+        )
 
 
 class _Block:
@@ -177,7 +181,9 @@ def early_counts(
     """
     block_seconds = BLOCK_SLOTS * windows.slide
 
-    def advance(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def advance(
+        key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         number = int(key[1])
         block = _Block(number, *(state.getOption or ({}, {})))
         forget_at = None if memory is None else ((number + 1) * block_seconds + memory) * MICROS

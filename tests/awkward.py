@@ -124,17 +124,24 @@ class _Maker(random.Random):
         line = self.time_field() + "".join(pairs) + self.choice(["", "", ",#odd", ","])
         plain = json.dumps({"message": {"data": base64.b64encode(line.encode()).decode()}})
         broken = [None, "", "=", plain[:-1], quote(plain)[:-2], '{"message": {}}', "[]", "%FF"]
-        body = self.choice([push_body(line), push_body(line), plain, plain + "==", self.choice(broken)])
+        body = self.choice(
+            [push_body(line), push_body(line), plain, plain + "==", self.choice(broken)]
+        )
         return number, at(self.choice(EDGES)), body
 
     def request(self, number: int) -> tuple:
         names = [self.maybe(self.stored_name()) for _ in range(self.choice([0, 1, 3, 10, 11]))]
-        bounds = [f"{at(self.choice(EDGES) + self.choice([0, 2])):%Y-%m-%dT%H:%M:%SZ}" for _ in "ab"]
+        bounds = [
+            f"{at(self.choice(EDGES) + self.choice([0, 2])):%Y-%m-%dT%H:%M:%SZ}" for _ in "ab"
+        ]
         odd_bounds = [(bounds[0], ""), (None, bounds[1]), (bounds[0], self.choice(BAD_TIMES))]
-        start, stop = self.choice([bounds, *[sorted(bounds)] * 4, (None, None), ("", ""), *odd_bounds])
+        start, stop = self.choice(
+            [bounds, *[sorted(bounds)] * 4, (None, None), ("", ""), *odd_bounds]
+        )
         search = self.maybe(self.choice([" ", ", ", "", "é"]).join(self.entities()))
         kind = self.choices(["data", "search", "Data", "purge"], [30, 15, 2, 1])[0]
-        return number, at(0), kind, self.maybe([*names[:-1], "#unknown"][: len(names)]), start, stop, search
+        listed = self.maybe([*names[:-1], "#unknown"] if names else [])
+        return number, at(0), kind, listed, start, stop, search
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:

@@ -10,7 +10,16 @@ from tagtide.plans.statements import statements
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
 from tagtide.sources.text import read_document, read_lines
 from tests.awkward import awkward_tables
-from tests.builders import archive_frame, column, line_time, rows, series_frame, tweet, write_dataset
+from tests.builders import (
+    Inbox,
+    archive_frame,
+    column,
+    line_time,
+    rows,
+    series_frame,
+    tweet,
+    write_dataset,
+)
 from tests.comparison import run_statement
 
 _FEED = "--input {data}/tweet_topic.parquet"
@@ -75,6 +84,16 @@ def test_command_writes_rows(spark, run, tmp_path, command):
     assert reader.load(str(tmp_path / "out"), recursiveFileLookup=True).count() > 0
 
 
+@pytest.mark.parametrize("job", ["arrival-counts", "on-time-counts"])
+def test_draining_waits_for_every_limited_batch_and_can_write_text(spark, run, tmp_path, job):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    for time in (1, 2, 3):
+        inbox.send((time, tweet(time, "#a")))
+    options = "--batch-limit 1 --window-size 10 --output text:{work}/out"
+    run(f"{job} --input {{work}}/inbox {_LIVE} {options}")
+    assert lines_in(spark, tmp_path / "out") == [f"{line_time(10)},#a,3"]
+
+
 def test_the_chain_fills_a_series_table(spark, run, tmp_path):
     run(f"feed-to-series {_FEED} --window-size 20 --drain --folder {{work}}")
     assert StoredTable(spark, str(tmp_path / "series"), SERIES_LAYOUT).read().count() > 0
@@ -97,7 +116,10 @@ def test_recomputing_leaves_out_both_bounds_and_quarantines_rejects(spark, run,
     with pytest.raises(SystemExit):
         run(command)
     run(command + " --top-output {work}/top")
-    assert lines_in(spark, tmp_path / "counts") == [f"{line_time(10)},#a,1", f"{line_time(10)},#stop,1"]
+    assert lines_in(spark, tmp_path / "counts") == [
+        f"{line_time(10)},#a,1",
+        f"{line_time(10)},#stop,1",
+    ]
     assert lines_in(spark, tmp_path / "top") == [f"{line_time(10)},#a,1"]
     assert len(list(tmp_path.glob("counts/part-*"))) == 1
     assert rows(spark.read.parquet(str(tmp_path / "rejects/*"))) == [(4, "{", "bad_json")]

@@ -1,5 +1,6 @@
 """Window counts and leaderboards against brute force, for several shapes of window."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
@@ -7,9 +8,9 @@ import pytest
 
 from tagtide.functions.terms import TermList
 from tagtide.functions.windows import Windows
-from tagtide.operators import counts, leaderboards
+from tagtide.operators import counts, leaderboards, tweets
 from tagtide.streaming.aggregates import window_counts
-from tests.builders import START, at, frame, occurrence_frame, rows
+from tests.builders import START, archive_frame, at, frame, occurrence_frame, rows, tweet
 
 SHAPES = [Windows(600, 10), Windows(25, 10), Windows(7, 7), Windows(3000, 1), Windows(100, 35)]
 
@@ -36,7 +37,11 @@ def uses():
     """Dense enough that the ranking floors remove most of the long tail."""
     make = random.Random(3)
     return [
-        (make.randrange(-3000, 3000) / 2, f"#e{int(make.paretovariate(0.5))}", f"u{make.randrange(30)}")
+        (
+            make.randrange(-3000, 3000) / 2,
+            f"#e{int(make.paretovariate(0.5))}",
+            f"u{make.randrange(30)}",
+        )
         for _ in range(2500)
     ]
 
@@ -78,6 +83,17 @@ def test_bundled_windows_equal_plain_ones(occurrences, windows, bundle):
     assert rows(bundled) == rows(counts.sliding_counts(occurrences, windows))
 
 
+def test_a_quoted_tweet_is_counted_in_the_windows_of_the_tweet_that_quotes_it(spark):
+    first = tweet(5.207, "@Host", "#Gala")
+    quoted = json.loads(tweet(5.207, "@Studio", "#Gala", "#writing", "#Stage", "#chat"))
+    later = [tweet(157.302, "#film", quoted_status=quoted), tweet(157.302, "#Gala")]
+    archive = archive_frame(spark, [(0, document) for document in (first, *later)])
+    sliding = rows(counts.sliding_counts(tweets.occurrences(tweets.archived_tweets(archive))))
+    assert (len(sliding), sum(count for *_, count in sliding)) == (435, 9 * 60)
+    gala = [count for _, entity, count in sliding if entity == "#gala"]
+    assert gala == [1] * 15 + [3] * 45 + [2] * 15
+
+
 def test_an_occurrence_on_an_edge_belongs_to_the_later_windows(spark):
     on_edge = occurrence_frame(spark, [(10, "#a")])
     assert rows(counts.sliding_counts(on_edge)) == [(end, "#a", 1) for end in range(20, 611, 10)]

@@ -21,8 +21,12 @@ def test_components_of_shuffled_chains_and_a_star(spark):
 
 
 def test_roots_of_a_deep_chain_and_a_wide_tree(spark):
-    parents = [(step, step - 1) for step in range(1, 700)] + [(leaf, 3) for leaf in range(1000, 1100)]
-    expected = [(step, 0, step) for step in range(1, 700)] + [(leaf, 0, 4) for leaf in range(1000, 1100)]
+    parents = [(step, step - 1) for step in range(1, 700)] + [
+        (leaf, 3) for leaf in range(1000, 1100)
+    ]
+    expected = [(step, 0, step) for step in range(1, 700)] + [
+        (leaf, 0, 4) for leaf in range(1000, 1100)
+    ]
     assert rows(graphs.find_roots(frame(spark, "vertex int, parent int", parents))) == expected
 
 

@@ -58,13 +58,16 @@ def test_forecasts_beat_repeating_the_count(spark, event):
     scored = forecasts.merge(a_bucket_earlier(counts), "left", KEY, suffixes=("", "_next"))
     scored = scored[scored.bucket_start < counts.bucket_start.max()]
     truth = np.log1p(scored.cnt_next.fillna(0))
-    error, naive_error = (((np.log1p(scored[name]) - truth) ** 2).mean() for name in ("forecast", "cnt"))
+    error, naive_error = (
+        ((np.log1p(scored[name]) - truth) ** 2).mean() for name in ("forecast", "cnt")
+    )
     assert error <= 0.7 * naive_error
 
 
 def test_breakouts_get_higher_probabilities(spark, event):
     counts = pandas(bucket_counts(without_listed(event.occurrences(), event.term_list("stop"))))
-    boards = counts.sort_values(["cnt", "entity"], ascending=[False, True]).groupby("bucket_start").head(10)
+    ranked = counts.sort_values(["cnt", "entity"], ascending=[False, True])
+    boards = ranked.groupby("bucket_start").head(10)
     predictions = pandas(queries.breakout_prediction(spark, event.folder))
     assert predictions.merge(boards, on=KEY).empty
     assert len(predictions) == (counts.drop(boards.index).bucket_start >= TRAINING_CUTOFF).sum()
@@ -87,7 +90,8 @@ def test_later_tweets_do_not_change_a_prediction(event, predict):
 def test_suggestions_beat_the_commonest_hashtags(spark, event):
     texts = pandas(suggestions.labelled_texts(event.archived_tweets(), event.term_list("stop")))
     training, held_out = texts[texts.ts < TRAINING_CUTOFF], texts[texts.ts >= TRAINING_CUTOFF]
-    suggested = pandas(queries.hashtag_suggestion(spark, event.folder)).groupby("id").entity.agg(set)
+    ranked = pandas(queries.hashtag_suggestion(spark, event.folder))
+    suggested = ranked.groupby("id").entity.agg(set)
     assert set(suggested.index) == set(held_out.id) and set(suggested.map(len)) == {5}
     popularity = training.labels.explode().value_counts()
     assert set().union(*suggested) <= set(popularity.index)
@@ -100,7 +104,9 @@ def test_suggestions_beat_the_commonest_hashtags(spark, event):
 def test_suggestions_ignore_the_hashtags_that_a_tweet_shows(spark):
     training = [tweet(0, "#sail", text="boat sail")] + [tweet(0, "#bake", text="flour bake")] * 2
     upcoming = [tweet(9, "#bake", text="Boat #bake @flour"), tweet(9, "#sail", text=None)]
-    tweets = archived_tweets(archive_frame(spark, [(0, document) for document in training + upcoming]))
+    tweets = archived_tweets(
+        archive_frame(spark, [(0, document) for document in training + upcoming])
+    )
     assert rows(suggestions.suggest_hashtags(tweets, at(5))) == [
         *[(4, 1, "#sail"), (4, 2, "#bake")],
         *[(5, 1, "#bake"), (5, 2, "#sail")],
@@ -132,7 +138,9 @@ def test_topics_keep_subjects_apart_and_chart_untagged_talk(themed_tweets):
 
 
 def test_entities_that_never_meet_are_related_through_their_words(themed_tweets):
-    related = pandas(embeddings.with_related_entities(embeddings.embed_entities(themed_tweets), k=2))
+    related = pandas(
+        embeddings.with_related_entities(embeddings.embed_entities(themed_tweets), k=2)
+    )
     assert len(related) == 9
     assert np.linalg.norm(np.stack(related.embedding), axis=1) == pytest.approx(1, abs=1e-5)
     found = {frozenset([row.entity, *row.related]) for row in related.itertuples()}

@@ -41,7 +41,7 @@ def test_a_late_tweet_counts_only_in_its_open_windows(spark, inbox, output, star
         yield inbox.send((20, tweet(20)))
         yield inbox.send((21, tweet(15, "#late")), (21, tweet(4, "#lost")))
 
-    job = start(trending.on_time_counts, windows=SHORT).step_through(deliveries()).drain()
+    job = start(trending.on_time_counts, windows=SHORT).replay(deliveries())
     assert published(spark, output) == [(10, "#a", 2), (20, "#a", 2), (30, "#late", 1)]
     assert job.late_rows == 3
 
@@ -108,10 +108,15 @@ def test_a_straggler_joins_two_episodes(spark, inbox, output, start):
     start(signals.entity_episodes, lateness=3600).catch_up()
     inbox.send((1900, tweet(600, "#a")))
     start(signals.entity_episodes, lateness=3600).drain()
-    assert findings(spark, output, signals.EPISODE) == [("#a", 0, 1200, 3), ("#a", 1800.001, 1800.001, 1)]
+    assert findings(spark, output, signals.EPISODE) == [
+        ("#a", 0, 1200, 3),
+        ("#a", 1800.001, 1800.001, 1),
+    ]
 
 
-def test_retweets_count_for_ten_minutes_even_before_their_original_arrives(spark, inbox, output, start):
+def test_retweets_count_for_ten_minutes_even_before_their_original_arrives(
+    spark, inbox, output, start
+):
     times = enumerate([-0.001, 0, 600, 600, 600.001], 2)
     inbox.send(*[(0, tweet(time, id=number, retweeted_status={"id": 1})) for number, time in times])
     start(signals.retweet_pickups, lateness=3600).catch_up()

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tagtide.frames import broadcast_if_few, spread
+from tagtide.frames import broadcast_if_small, spread
 from tagtide.plans.catalog import analyses
 from tagtide.session import temporary_settings
 
@@ -34,7 +34,9 @@ def test_json_is_parsed_once_and_rows_stay_in_the_jvm(spark, recorded, final_pla
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_counting_reads_one_column_and_unrolls_windows_after_the_last_shuffle(spark, recorded, final_plan):
+def test_counting_reads_one_column_and_unrolls_windows_after_the_last_shuffle(
+    spark, recorded, final_plan
+):
     plan = final_plan(ANALYSES["sliding_counts"](spark, recorded))
     assert "ReadSchema: struct<tweet_json:string>" in plan
     assert plan.index("explode(sequence(first_slot") < plan.index("Exchange")
@@ -50,9 +52,9 @@ def test_a_time_range_reaches_the_scan(spark, recorded, final_plan):
 
 
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
-def test_only_counted_small_frames_are_broadcast(spark, final_plan, size, is_broadcast):
+def test_only_measured_small_frames_are_broadcast(spark, final_plan, size, is_broadcast):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(broadcast_if_few(spark.range(size), max_rows=10), "id")
+        joined = spark.range(100).join(broadcast_if_small(spark.range(size), max_bytes=160), "id")
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 

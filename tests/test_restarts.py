@@ -80,7 +80,9 @@ def window_counts(records):
 
 
 def early_counts(records):
-    return records.select(*count_line_fields("window_end", "payload"), F.expr("arrived_at fired_at"))
+    return records.select(
+        *count_line_fields("window_end", "payload"), F.expr("arrived_at fired_at")
+    )
 
 
 def total_updates(records):
@@ -93,7 +95,7 @@ def last_totals(records):
 
 
 def json_rows(schema):
-    return lambda records: records.select(F.from_json("payload", schema).alias("row")).select("row.*")
+    return lambda records: records.select(F.inline(F.array(F.from_json("payload", schema))))
 
 
 def patient(job):
@@ -130,7 +132,9 @@ def test_burst_alerts(spark, dataset, tmp_path):
 def test_a_crash_between_counts_and_boards(spark, dataset, tmp_path):
     counts, top = CrashingTopic(str(tmp_path / "counts")), FolderTopic(str(tmp_path / "top"))
     outputs = {"counts_output": counts, "top_output": top, "stop": dataset.term_list("stop")}
-    run_with_restarts(spark, tmp_path, "tweet_envelopes", partial(patient(trending.trending), **outputs))
+    run_with_restarts(
+        spark, tmp_path, "tweet_envelopes", partial(patient(trending.trending), **outputs)
+    )
     assert_gives("stream_final_counts", counts.lines(spark), dataset)
     timed = top.lines(spark).selectExpr("timestamp(left(line, 24)) AS window_end", "line")
     assert_gives("stream_top_entities", timed, dataset)
@@ -162,7 +166,9 @@ def test_archive_loader(spark, dataset, tmp_path):
         dataset, tmp_path, "pull_responses", archiving.ingest, ARCHIVE_LAYOUT, "tweet_archive", (0,)
     )
     assert_gives("archive_ingest", table.read_appended(), dataset)
-    reports = job.log("reports").read(spark, archiving.REPORT).withColumnRenamed("delivery_id", "pull_id")
+    reports = job.log("reports").read(spark, archiving.REPORT).withColumnRenamed(
+        "delivery_id", "pull_id"
+    )
     with_messages = f"FROM ({STATEMENTS['archive_load_audit']}) WHERE messages > 0"
     assert_matches_statement(reports, with_messages, dataset.folder)
     assert job.quarantined().count() == reports.selectExpr("sum(messages - accepted)").first()[0]
@@ -170,7 +176,9 @@ def test_archive_loader(spark, dataset, tmp_path):
 
 def test_appending_loader(spark, dataset, tmp_path):
     append = on_channel("live", loaders.append_lines)
-    table, job = load_with_restarts(dataset, tmp_path, "count_lines", append, SERIES_LAYOUT, "entity_series")
+    table, job = load_with_restarts(
+        dataset, tmp_path, "count_lines", append, SERIES_LAYOUT, "entity_series"
+    )
     assert_gives("series_append", table.read(), dataset)
     reports = job.log("reports").read(spark, loaders.APPEND_REPORT)
     assert job.quarantined().count() == reports.selectExpr("sum(received - inserted)").first()[0]
@@ -178,16 +186,19 @@ def test_appending_loader(spark, dataset, tmp_path):
 
 def test_upserting_loader(dataset, tmp_path):
     upsert = on_channel("recovery", loaders.upsert_line_stream)
-    table, _ = load_with_restarts(dataset, tmp_path, "count_lines", upsert, SERIES_LAYOUT, "entity_series")
+    table, _ = load_with_restarts(
+        dataset, tmp_path, "count_lines", upsert, SERIES_LAYOUT, "entity_series"
+    )
     assert_gives("series_upsert", table.read(), dataset)
 
 
 def test_the_current_board_does_not_depend_on_the_order_of_pushes(dataset, tmp_path):
-    table, _ = load_with_restarts(
-        dataset, tmp_path, "top_pushes", dashboard.keep_current_board, dashboard.BOARD_LAYOUT, order=(0,)
-    )
+    job, layout = dashboard.keep_current_board, dashboard.BOARD_LAYOUT
+    table, _ = load_with_restarts(dataset, tmp_path, "top_pushes", job, layout, order=(0,))
     entries = boards.board_entries(table.read())
-    assert_gives("stream_latest_top", entries["push_id", "board_time", "rank", "entity", "cnt"], dataset)
+    assert_gives(
+        "stream_latest_top", entries["push_id", "board_time", "rank", "entity", "cnt"], dataset
+    )
 
 
 def test_resumed_totals_ignore_a_replay_of_the_whole_topic(spark, dataset, tmp_path):
@@ -201,10 +212,16 @@ def test_resumed_totals_ignore_a_replay_of_the_whole_topic(spark, dataset, tmp_p
 
 def test_the_whole_chain(spark, dataset, tmp_path):
     inbox, track = Inbox(spark, tmp_path / "inbox"), dataset.term_list("track")
-    for records, last in ((TABLES["tweet_topic"][:100], False), (TABLES["tweet_topic"][100:], True)):
+    for records, last in (
+        (TABLES["tweet_topic"][:100], False), (TABLES["tweet_topic"][100:], True)
+    ):
         inbox.add(*records)
-        series = feed_to_series(inbox.stream(), str(tmp_path / "chain"), track, lateness=None, drain=last)
+        series = feed_to_series(
+            inbox.stream(), str(tmp_path / "chain"), track, lateness=None, drain=last
+        )
     members = lookups.chart_members(dataset.table("entity_groups"))
-    assert_gives("feed_to_dashboard", lookups.fetch_chart_series(members, series.read(), SHOW), dataset)
+    assert_gives(
+        "feed_to_dashboard", lookups.fetch_chart_series(members, series.read(), SHOW), dataset
+    )
     archive = StoredTable(spark, str(tmp_path / "chain/archive"), ARCHIVE_LAYOUT).read()
     assert 0 < archive.count() == archive.select("id").distinct().count()

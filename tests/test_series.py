@@ -37,7 +37,9 @@ def test_zeros_end_before_the_open_tail(spark):
 
 def test_a_cached_series_is_extended_only_when_over_thirty_seconds_behind(spark):
     snapshot = series_frame(spark, [("#fresh", 70, 1), ("#stale", 69, 1), ("#purged", 70, 1)])
-    stored = series_frame(spark, [(name, 80, 2) for name in ("#fresh", "#stale", "#purged", "#new")])
+    stored = series_frame(
+        spark, [(name, 80, 2) for name in ("#fresh", "#stale", "#purged", "#new")]
+    )
     purged = frame(spark, "entity string", [("#purged",), (None,)])
     assert rows(series.refresh(snapshot, stored, purged, span(0, 100)).drop("frequency")) == [
         ("#fresh", 70, "cached"),
@@ -51,7 +53,12 @@ def test_a_cached_series_is_extended_only_when_over_thirty_seconds_behind(spark)
 def test_a_lookup_without_points_gives_exactly_one_empty_row(spark):
     points = series_frame(spark, [("#a", 10, 1), ("#a", 50, 2), ("#a", 4000, 3)])
     between, reversed_bounds, across = (at(20), at(30)), (at(4000), at(10)), (at(10), at(4000))
-    wanted = [(1, "#a", *between), (2, "#a", *reversed_bounds), (3, "#a", *across), (4, "#b", None, None)]
+    wanted = [
+        (1, "#a", *between),
+        (2, "#a", *reversed_bounds),
+        (3, "#a", *across),
+        (4, "#b", None, None),
+    ]
     assert rows(lookups.fetch_ranges(frame(spark, LOOKUPS, wanted), points)) == [
         (1, "#a", None, None),
         (2, "#a", None, None),
@@ -72,7 +79,9 @@ def test_documents_escape_names_and_keep_repeated_points_in_order(spark):
 
 
 def test_search_is_literal_unless_normalised(spark):
-    requests = frame(spark, "request_id int, kind string, search_text string", [(1, "search", "#Tag, @a_b x")])
+    requests = frame(
+        spark, "request_id int, kind string, search_text string", [(1, "search", "#Tag, @a_b x")]
+    )
     assert column(lookups.searched_entities(requests).select("entity")) == ["#Tag", "@a"]
     assert column(lookups.searched_entities(requests, True).select("entity")) == ["#tag", "@a_b"]
 
@@ -80,7 +89,9 @@ def test_search_is_literal_unless_normalised(spark):
 def test_a_salted_join_equals_a_plain_one(spark):
     left = spark.range(300).selectExpr("if(id < 200, 0, id % 7) AS key", "id % 150 AS a")
     right = spark.range(40).selectExpr("nullif(id % 9, 3) AS key", "id % 20 AS b")
-    assert rows(salted_join(left, right, ["key"], rows_per_lane=10)) == rows(left.join(right, "key"))
+    assert rows(salted_join(left, right, ["key"], rows_per_lane=10)) == rows(
+        left.join(right, "key")
+    )
 
 
 def test_a_running_maximum_carries_across_partitions(spark):

@@ -25,7 +25,8 @@ def occurrences(spark):
 
 @pytest.fixture(scope="module")
 def table(occurrences):
-    return occurrences.selectExpr("unix_seconds(ts) div 3600 hour", "entity", "author").toArrow().to_pandas()
+    hourly = occurrences.selectExpr("unix_seconds(ts) div 3600 AS hour", "entity", "author")
+    return hourly.toArrow().to_pandas()
 
 
 def by_hour(result):
@@ -57,7 +58,7 @@ def test_heavy_entities_are_found_and_light_ones_are_not(occurrences, table):
 
 def test_count_min_never_underestimates_and_has_a_fixed_size(occurrences, table):
     summary = sketches.count_min_table(occurrences).checkpoint()
-    asked = occurrences.select("entity").union(occurrences.selectExpr("concat(entity, 'X')")).distinct()
+    asked = occurrences.selectExpr("explode(array(entity, entity || 'X')) AS entity").distinct()
     estimates = sketches.estimate_counts(asked, summary).toArrow().to_pandas().set_index("entity")
     excess = estimates.estimate.sub(table.entity.value_counts(), fill_value=0)
     assert excess.min() >= 0 and (excess <= len(table) / 10_000).mean() >= 0.99
@@ -66,7 +67,8 @@ def test_count_min_never_underestimates_and_has_a_fixed_size(occurrences, table)
 
 def test_delay_percentiles_have_the_right_rank(spark):
     tweets = spark.range(200_000).selectExpr(
-        "timestamp_seconds(1000) AS arrived_at", "timestamp_millis(1000500 - id * 7919 % 200000) AS ts"
+        "timestamp_seconds(1000) AS arrived_at",
+        "timestamp_millis(1000500 - id * 7919 % 200000) AS ts",
     )
     for row in sketches.delay_percentiles(tweets).collect():
         assert row.tweets == 200_000
@@ -77,13 +79,16 @@ def test_distinct_entities_per_window(occurrences):
     windows = Windows(1800, 300)
     truth = counts.sliding_counts(occurrences, windows).groupBy("window_end")
     truth = truth.agg(F.sum("cnt").alias("true_cnt"), F.count("*").alias("true_entities"))
-    both = sketches.distinct_per_window(occurrences, windows).join(truth, "window_end", "full").toPandas()
+    estimates = sketches.distinct_per_window(occurrences, windows)
+    both = estimates.join(truth, "window_end", "full").toPandas()
     assert both.cnt.equals(both.true_cnt)
     assert_close(both.entities, both.true_entities)
 
 
 def test_audience_overlap(spark, occurrences, table):
-    names = frame(spark, "entity string", [(name,) for name in ("#1", "#2", "#2", "#50", "#none", None)])
+    names = frame(
+        spark, "entity string", [(name,) for name in ("#1", "#2", "#2", "#50", "#none", None)]
+    )
     overlaps = sketches.audience_overlap(occurrences, names).collect()
     assert sorted(row[:2] for row in overlaps) == [("#1", "#2"), ("#1", "#50"), ("#2", "#50")]
     for row in overlaps:

@@ -108,7 +108,9 @@ def test_lines_survive_the_form_of_the_kafka_connector(spark):
 
 
 def test_envelopes_survive_the_form_of_the_kafka_connector(spark):
-    sent = topics.envelopes_to_kafka(frame(spark, schemas.ENVELOPES, [(1, at(0), "QQ==", ("12",))]), "tag")
+    sent = topics.envelopes_to_kafka(
+        frame(spark, schemas.ENVELOPES, [(1, at(0), "QQ==", ("12",))]), "tag"
+    )
     received = topics.envelopes_from_kafka(as_delivered(sent))
     assert rows(received.select("data_b64", "attrs.timestamp_ms")) == [("QQ==", "12")]
 

@@ -17,7 +17,9 @@ def records(spark, *payloads):
 
 
 def entities(spark, *payloads):
-    return column(tweets.occurrences(tweets.topic_tweets(records(spark, *payloads))).select("entity"))
+    return column(
+        tweets.occurrences(tweets.topic_tweets(records(spark, *payloads))).select("entity")
+    )
 
 
 def applied(spark, function, *values):
@@ -44,7 +46,9 @@ def test_quoted_entities_count_at_the_outer_time(spark):
 
 def test_text_retweets_and_nested_quotes_give_nothing(spark):
     hidden = {"entities": entity_lists("#hidden")}
-    document = tweet(0, text="#text", retweeted_status=hidden, quoted_status={"quoted_status": hidden})
+    document = tweet(
+        0, text="#text", retweeted_status=hidden, quoted_status={"quoted_status": hidden}
+    )
     assert entities(spark, document) == []
 
 
@@ -106,7 +110,9 @@ def test_form_bodies_keep_plus_signs_and_stray_percent_signs(spark):
 
 
 def test_words_and_blank_lines(spark):
-    lines = frame(spark, "line string", [(" to  be ",), ("To be's\tnaïve",), ("",), (" \t\r",), ("7",)])
+    lines = frame(
+        spark, "line string", [(" to  be ",), ("To be's\tnaïve",), ("",), (" \t\r",), ("7",)]
+    )
     assert dict(rows(text.word_counts(lines))) == {
         **dict.fromkeys(["to", "be", "To", "be's", "na", "ve"], 1),
         None: 2,
