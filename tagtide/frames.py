@@ -10,10 +10,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder for checkpoints and scratch tables, under `spark.checkpoint.dir`.
 
@@ -23,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and context.master.split("[")[0] != "local":
+        if not folder and not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tagtide-"))
     return context.getCheckpointDir()
@@ -71,9 +75,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for a shuffle of fixed width: the session's setting, or else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured or spark.sparkContext.defaultParallelism)
+    """Partitions for a shuffle of fixed width: the session's setting, or else one per core.
+
+    A cluster may not have all its executors yet, so there Spark's default is the minimum.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if configured := spark.conf.get(setting, None):
+        return int(configured)
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(setting)))
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -52,14 +52,13 @@ def recompute(
     parsed = parse_tweets(spread(created_between(archive, span)), "tweet_json").selectExpr(
         "id", "status", "ts", "entities", f"if({IS_OK}, NULL, tweet_json) AS content"
     )
-    runs = counts.count_runs(occurrences(parsed.where(IS_OK)), windows)
-    with cached(parsed), cached(runs):
+    with cached(parsed):
+        runs = checkpoint(counts.count_runs(occurrences(parsed.where(IS_OK)), windows))
         BatchLog(quarantine_dir).append(rejects(parsed, "id", "content"), new_tag())
-        write_lines(
-            unroll(runs, windows).select(count_line("window_end")), counts_path, not sharded
-        )
-        ranked = rank_runs(without_listed(runs, stop), "cnt", windows)
-        write_lines(board_lines(ranked), top_path, not sharded)
+    count_lines = unroll(runs, windows).select(count_line("window_end"))
+    write_lines(count_lines, counts_path, single_file=not sharded)
+    ranked = rank_runs(without_listed(runs, stop), "cnt", windows)
+    write_lines(board_lines(ranked), top_path, single_file=not sharded)
 
 
 def backfill(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tagtide.frames import cached
+from tagtide.frames import cached, checkpoint
 from tagtide.operators import loads
 from tagtide.sources.folders import BatchLog, new_tag
 from tagtide.sources.stored import StoredTable
@@ -61,7 +61,8 @@ def upsert_lines(
         # The report comes first: once the table has changed, a replay would count other deletions.
         report = loads.load_report(parsed, ["load_id"], loads.replaced_per_load(parsed, stored))
         BatchLog(f"{log_dir}/reports").append(report, tag)
-        table.rewrite_hours(loads.upsert_points(stored, loads.latest_points(parsed)), tag)
+        points = checkpoint(loads.latest_points(parsed))
+        table.rewrite_hours(loads.upsert_points(stored, points), tag)
 
 
 def upsert_line_stream(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:

@@ -36,7 +36,7 @@ def labelled_texts(tweets: DataFrame, stop: TermList = UNSET) -> DataFrame:
 def learn_rules(training: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
     """`(word, entity, weight, with_label)`: by how much a word makes a hashtag more likely."""
     words = training.selectExpr("explode(words) AS word", "labels")
-    by_word = words.groupBy("word").agg(F.count("*").alias("with_word"))
+    by_word = broadcast_if_small(words.groupBy("word").agg(F.count("*").alias("with_word")))
     excess = f"(together - with_word * (with_label / {size})) / (with_word + {_PRIOR_TWEETS})"
     return (
         words.selectExpr("word", "explode(labels) AS entity")

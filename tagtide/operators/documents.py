@@ -5,9 +5,16 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import fan_out
+from tagtide.frames import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    checkpoint_and_measure,
+    fan_out,
+    union_all,
+)
 from tagtide.functions.terms import is_entity_name
 from tagtide.functions.times import HOUR, TimeRange, format_utc, period_number
+from tagtide.operators.joins import salted_join
 from tagtide.operators.lookups import in_range_sql, join_overlapping_hours, requested_entities
 from tagtide.operators.parsing import IS_OK
 
@@ -18,6 +25,8 @@ ERROR_MESSAGES = {
     "bad_time": "Time in format YYYY-mm-ddTHH:MM:SSZ",
 }
 
+_LOOKUPS_PER_LANE = 200
+
 
 def _pages(series: DataFrame) -> DataFrame:
     """Each entity's hour of points, sorted and rendered once, however many documents quote it."""
@@ -38,16 +47,31 @@ def _pages(series: DataFrame) -> DataFrame:
     )
 
 
-def series_documents(wanted: DataFrame, series: DataFrame, key: str) -> DataFrame:
+def _with_their_pages(wanted: DataFrame, series: DataFrame, key: str, max_bytes: int) -> DataFrame:
+    """Each lookup with the pages that reach into its range, and at least once."""
+    names = broadcast_if_small(wanted.select("entity").distinct())
+    pages = _pages(series.join(names, "entity", "left_semi"))
+    # A page holds its text twice, and as much again in times and counts.
+    weight = F.expr("coalesce(sum(3L * octet_length(page_text) + octet_length(entity)), 0)")
+    pages, size = checkpoint_and_measure(pages, weight)
+    if size <= max_bytes:
+        # Documents are then assembled where their lookups are, and their text is never shuffled.
+        return join_overlapping_hours(fan_out(wanted, key), F.broadcast(pages))
+    matched = salted_join(wanted, pages, ["entity"], _LOOKUPS_PER_LANE)
+    return union_all(matched.where(in_range_sql("first_ts", "last_ts")), wanted)
+
+
+def series_documents(
+    wanted: DataFrame, series: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """`(key, entity_count, point_count, body)` from lookups `(key, entity, start, stop)`.
 
     A key's entities must be distinct. A null entity stands for a document without names.
     """
-    pages = _pages(series.join(wanted.select("entity").distinct(), "entity", "left_semi"))
     whole_page = "start IS NULL OR (first_ts > start AND last_ts <= stop)"
     in_range = f"filter(points, point -> {in_range_sql('point.ts', 'point.ts')})"
     excerpts = (
-        join_overlapping_hours(fan_out(wanted, key), pages)
+        _with_their_pages(wanted, series, key, max_broadcast_bytes)
         .selectExpr("*", f"if({whole_page}, NULL, {in_range}) AS part")
         .selectExpr(
             key,

@@ -132,7 +132,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         centres = large_star.groupBy("high").agg(F.min("low").alias("centre"))
         edges = (
-            large_star.join(centres, "high")
+            # Spark splits a hub's join partition only if both sides come straight from a shuffle.
+            large_star.join(centres.hint("rebalance"), "high")
             .selectExpr("if(low = centre, high, low) AS high", "centre AS low")
             .distinct()
         )

@@ -114,8 +114,8 @@ def typical_words(tweets: DataFrame, stop: TermList = UNSET, k: int = 5) -> Data
         "cast(together AS decimal(18)) * all_tweets - cast(with_entity AS decimal(18)) * with_word"
     )
     scored = (
-        cells.join(by_word, "word")
-        .join(by_entity, "entity")
+        cells.join(by_entity, "entity")
+        .join(by_word, "word")
         .withColumn("all_tweets", everything)
         .selectExpr("entity", "word", "together", f"{excess} AS score")
         .where("score > 0")

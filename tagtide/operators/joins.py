@@ -1,31 +1,75 @@
 """Joins in which a key may have many rows on both sides.
 
 Adaptive execution splits a skewed join by the size of its input. Here it is the output that is
-large, so busy keys are split into *lanes* beforehand.
+large, so each side of a busy key is split into *lanes* beforehand, and a task joins one left lane
+with one right lane.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import fan_out
+from tagtide.frames import broadcast_if_small, fan_out, sum_by
 
 ROWS_PER_LANE = 1000
 
 
 def join_in_lanes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Inner join of two frames that agree on each key's number of `lanes`.
+    """Inner join of two frames that agree on each key's `left_lanes` and `right_lanes`.
 
-    A left row takes one lane of its key, by its hash, and a right row is sent to all of them.
+    A row takes one of its own side's lanes, by its hash, and is sent to meet all of the other's.
     """
-    one_lane = left.selectExpr("* EXCEPT (lanes)", "pmod(xxhash64(*), lanes) AS lane")
-    all_lanes = right.selectExpr("* EXCEPT (lanes)", "explode(sequence(0L, lanes - 1)) AS lane")
-    on = [*keys, "lane"]
-    return fan_out(one_lane, *on).join(fan_out(all_lanes, *on).hint("merge"), on).drop("lane")
+    on = [*keys, "left_lane", "right_lane"]
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        laned = rows.selectExpr(
+            "* EXCEPT (left_lanes, right_lanes)",
+            f"pmod(xxhash64(*), {own}_lanes) AS {own}_lane",
+            f"explode(sequence(0L, {other}_lanes - 1)) AS {other}_lane",
+        )
+        return fan_out(laned, *on)
+
+    joined = placed(left, "left", "right").hint("merge").join(placed(right, "right", "left"), on)
+    return joined.drop("left_lane", "right_lane")
+
+
+def _lanes(left: DataFrame, right: DataFrame, keys: list[str], rows_per_lane: int) -> DataFrame:
+    sizes = sum_by(
+        keys, left.selectExpr(*keys, "1 AS lefts"), right.selectExpr(*keys, "1 AS rights")
+    )
+    lanes = sizes.where("lefts > 0 AND rights > 0").selectExpr(
+        *keys,
+        f"ceil(lefts / {rows_per_lane}) AS left_lanes",
+        f"ceil(rights / {rows_per_lane}) AS right_lanes",
+    )
+    return broadcast_if_small(lanes)
 
 
 def salted_join(
     left: DataFrame, right: DataFrame, keys: list[str], rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
-    """Inner join that gives a key one lane per `rows_per_lane` of its left rows."""
-    lanes = left.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_lane}) AS lanes"))
+    """Inner join of mostly distinct rows, with one lane per `rows_per_lane` of a key's rows."""
+    lanes = _lanes(left, right, keys, rows_per_lane)
     return join_in_lanes(left.join(lanes, keys), right.join(lanes, keys), keys)
+
+
+def salted_join_with_copies(
+    left: DataFrame, right: DataFrame, keys: list[str], rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """Like `salted_join`, for a right side that may hold any number of copies of a row.
+
+    Copies would all hash to one lane, and a random salt would change when a task is retried. So
+    they travel in numbered packs of at most a lane's size and are unpacked after the join.
+    """
+    lanes = _lanes(left, right, keys, rows_per_lane)
+    matching = right.join(lanes, keys)
+    packs = (
+        matching.groupBy(*matching.columns)
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {rows_per_lane})) AS packed")
+        .withColumn("copies", F.expr(f"least(copies - packed, {rows_per_lane})"))
+    )
+    return (
+        join_in_lanes(left.join(lanes, keys), packs, keys)
+        .selectExpr("*", "explode(sequence(1L, copies)) AS copy")
+        .drop("packed", "copies", "copy")
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint_and_measure
+from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure
 from tagtide.functions.lines import board_line
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.times import plus_seconds
@@ -38,7 +38,8 @@ def rank_runs(runs: DataFrame, score: str, windows: Windows, k: int = BOARD_SIZE
     """The `k` best entities of each window, from runs with a positive integer `score`.
 
     If `k` entities hold some score all through a block of windows, no lower score is ranked
-    there. That exact floor removes the long tail before runs are unrolled into windows.
+    there. That exact floor removes the long tail before runs are unrolled into windows. The runs
+    are read twice, so they should be checkpointed.
     """
     pieces = cut_into_blocks(runs, _FLOOR_SLOTS)
     held = (
@@ -48,7 +49,8 @@ def rank_runs(runs: DataFrame, score: str, windows: Windows, k: int = BOARD_SIZE
         .where(f"slots = {_FLOOR_SLOTS}")
     )
     floors = top_k(held, "block", "floor DESC", k).where(f"rank = {k}").select("block", "floor")
-    contenders = pieces.join(floors, "block", "left").where(f"{score} >= coalesce(floor, 0)")
+    floored = pieces.join(broadcast_if_small(floors), "block", "left")
+    contenders = floored.where(f"{score} >= coalesce(floor, 0)")
     scores = unroll(contenders.drop("block", "floor"), windows)
     ranked = top_k(scores, "window_end", f"{score} DESC, entity", k)
     return ranked.selectExpr("window_end", "rank", "* EXCEPT (window_end, rank)")
@@ -61,7 +63,8 @@ def top_entities(
     k: int = BOARD_SIZE,
 ) -> DataFrame:
     """`(window_end, rank, entity, cnt)`: the most used entities that are not on the stop list."""
-    return rank_runs(count_runs(without_listed(occurrences, stop), windows), "cnt", windows, k)
+    runs = count_runs(without_listed(occurrences, stop), windows)
+    return rank_runs(checkpoint(runs), "cnt", windows, k)
 
 
 def top_by_authors(
@@ -71,7 +74,8 @@ def top_by_authors(
     k: int = BOARD_SIZE,
 ) -> DataFrame:
     """`(window_end, rank, entity, authors)`: the entities that most distinct authors used."""
-    return rank_runs(author_runs(without_listed(occurrences, stop), windows), "authors", windows, k)
+    runs = author_runs(without_listed(occurrences, stop), windows)
+    return rank_runs(checkpoint(runs), "authors", windows, k)
 
 
 def rising_entities(
@@ -82,7 +86,7 @@ def rising_entities(
 ) -> DataFrame:
     """`(window_end, rank, entity, cnt, previous_cnt)`: the entities that gained most."""
     runs = gain_runs(without_listed(occurrences, stop), windows)
-    return rank_runs(runs, "gain", windows, k).drop("gain")
+    return rank_runs(checkpoint(runs), "gain", windows, k).drop("gain")
 
 
 def board_lines(ranked: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from tagtide.frames import checkpoint, spread, union_all
 from tagtide.functions.terms import is_entity_name
 from tagtide.functions.times import HOUR, TimeRange, parse_iso_seconds, period_number
 from tagtide.functions.words import search_tokens
-from tagtide.operators.joins import salted_join
+from tagtide.operators.joins import salted_join_with_copies
 from tagtide.operators.parsing import IS_OK, first_failure
 
 MAX_REQUESTED_ENTITIES = 10
@@ -83,7 +83,8 @@ def fetch_ranges(wanted: DataFrame, series: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     probes = checkpoint(join_overlapping_hours(wanted, hours).drop("first_ts", "last_ts"))
-    found = salted_join(probes, points, ["entity", "hour"]).where(in_range_sql("ts", "ts"))
+    same_hour = salted_join_with_copies(probes, points, ["entity", "hour"])
+    found = same_hour.where(in_range_sql("ts", "ts"))
     # An overlapping hour without a point in range encloses the range, so it is the only probe of
     # its lookup, and the lookup is reported as empty exactly once.
     times = points.selectExpr("entity AS stored_entity", "hour AS stored_hour", "ts").distinct()
@@ -96,7 +97,7 @@ def fetch_series(wanted: DataFrame, series: DataFrame, span: TimeRange) -> DataF
     """The points in one range for each row's `entity`, or one null point if it has none."""
     wanted = checkpoint(wanted)
     points = series.where(span.holds("ts"))
-    return _with_empty_series(salted_join(wanted, points, ["entity"]), wanted, points)
+    return _with_empty_series(salted_join_with_copies(wanted, points, ["entity"]), wanted, points)
 
 
 def fetch_chart_series(members: DataFrame, series: DataFrame, span: TimeRange) -> DataFrame:

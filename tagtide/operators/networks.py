@@ -35,11 +35,12 @@ def shared_uses(uses: DataFrame, rows_per_lane: int = ROWS_PER_LANE) -> DataFram
         .agg(F.count("*").alias("uses"), F.expr("max(struct(width, id)) AS widest"))
         .where("uses >= 2")
     )
+    lanes = f"ceil(width / {rows_per_lane})"
     prefix = checkpoint(
         placed.where("width >= 2")
         .join(entities, "entity")
         .where("id != widest.id")
-        .selectExpr("id", "entity", f"ceil(width / {rows_per_lane}) AS lanes")
+        .selectExpr("id", "entity", f"{lanes} AS left_lanes", f"{lanes} AS right_lanes")
     )
     sides = [prefix.withColumnRenamed("entity", name) for name in ("entity_a", "entity_b")]
     pairs = (

@@ -7,7 +7,7 @@ sees at most one row per second of the range, however often a point was stored.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint, fan_out
+from tagtide.frames import broadcast_if_small, checkpoint, fan_out
 from tagtide.functions.times import MICROS, TEN_MINUTES, TimeRange, ceil_time, plus_seconds
 
 # Charts have a point every 10 s. Their last 180 s stay open for counts that are still on the way.
@@ -116,8 +116,9 @@ def refresh(
     `cached` points stay as they are, even if they were corrected since. They are `extended` by
     the newer stored points. Entities that are `purged` or not cached are `reloaded` in full.
     """
-    kept = snapshot.join(purged.select("entity").distinct(), "entity", "left_anti")
-    ends = kept.groupBy("entity").agg(F.max("ts").alias("cached_until"))
+    purged = broadcast_if_small(purged.select("entity").distinct())
+    kept = snapshot.join(purged, "entity", "left_anti")
+    ends = broadcast_if_small(kept.groupBy("entity").agg(F.max("ts").alias("cached_until")))
     behind = plus_seconds("cached_until", REFRESH_GUARD) < span.stop
     origin = F.when(F.col("cached_until").isNull() & span.holds("ts"), "reloaded").when(
         behind & F.expr("ts > cached_until"), "extended"

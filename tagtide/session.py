@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type gets the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot key's join partition even when the next step could have reused the partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows plan building down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -69,7 +69,7 @@ def _in_arrival_order(
     """A shard's new rows, and the time up to which all rows are known to have arrived."""
     rows = pd.concat(frames).sort_values("arrival")
     clock = rows["batch_clock"].to_numpy("int64").max(initial=state.getCurrentWatermarkMs() * 1000)
-    return zip(*[rows[name].tolist() for name in columns]), int(clock)
+    return zip(*[rows[name] for name in columns]), int(clock)
 
 
 def total_updates(job: LiveJob, rows: DataFrame, delay: int) -> DataFrame:

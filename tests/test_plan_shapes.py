@@ -9,25 +9,39 @@ from tagtide.plans.catalog import analyses
 from tagtide.session import temporary_settings
 
 ANALYSES = analyses()
-LAZY_ANALYSES = [
+TWEET_ANALYSES = [
     *["top_entities", "top_by_authors", "rising_entities", "sliding_counts", "running_totals"],
-    *["extract_entities", "feed_health", "entity_drivers", "group_share_of_voice"],
+    *["extract_entities", "feed_health", "entity_drivers", "group_share_of_voice", "entity_peaks"],
+    *["series_drift_audit", "trend_keywords", "entity_cooccurrence", "hashtag_suggestion"],
 ]
 
 
 @pytest.fixture
-def final_plan(capsys):
-    """Runs a frame and gives the plan that adaptive execution ended with."""
-
-    def explain(result):
+def final_plan(spark, capsys, monkeypatch):
+    """Runs a frame and gives the final plans of the checkpoints before it and of itself."""
+    plans = []
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def note(executed):
+        executed.explain()
+        plans.append(capsys.readouterr().out.split("== Initial Plan ==")[0])
+
+    def noted_checkpoint(frame):
+        stored = checkpoint(frame)
+        note(frame)
+        return stored
+
+    def run(result):
         result.toArrow()
-        result.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+        note(result)
+        return "\n".join(plans)
 
-    return explain
+    monkeypatch.setattr(frame_type, "checkpoint", noted_checkpoint)
+    return run
 
 
-@pytest.mark.parametrize("name", LAZY_ANALYSES)
+@pytest.mark.parametrize("name", TWEET_ANALYSES)
 def test_json_is_parsed_once_and_rows_stay_in_the_jvm(spark, recorded, final_plan, name):
     plan = final_plan(ANALYSES[name](spark, recorded))
     assert plan.count("from_json(") == 1

@@ -2,9 +2,12 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from tagtide.functions.times import TimeRange
 from tagtide.operators import documents, lookups, series
-from tagtide.operators.joins import salted_join
+from tagtide.operators.joins import salted_join, salted_join_with_copies
 from tagtide.operators.ordering import with_max_before
 from tests.builders import at, column, frame, rows, series_frame
 
@@ -68,11 +71,13 @@ def test_a_lookup_without_points_gives_exactly_one_empty_row(spark):
     ]
 
 
-def test_documents_escape_names_and_keep_repeated_points_in_order(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_documents_escape_names_and_keep_repeated_points_in_order(spark, broadcast_bytes):
     name = '#"\n]'
     points = series_frame(spark, [(name, 3600, 1), (name, 0, 10), (name, 0, 9), (name, 0, 9)])
     wanted = frame(spark, LOOKUPS, [(1, name, None, None), (1, "#none", None, None)])
-    [(_, names, size, body)] = rows(documents.series_documents(wanted, points, "number"))
+    built = documents.series_documents(wanted, points, "number", broadcast_bytes)
+    [(_, names, size, body)] = rows(built)
     listed = json.loads(body)["entities"]
     assert (names, size, listed["#none"]) == (2, 4, [])
     assert [point["count"] for point in listed[name]] == [9, 9, 10, 1]
@@ -86,12 +91,19 @@ def test_search_is_literal_unless_normalised(spark):
     assert column(lookups.searched_entities(requests, True).select("entity")) == ["#tag", "@a_b"]
 
 
-def test_a_salted_join_equals_a_plain_one(spark):
+@pytest.mark.parametrize("join", [salted_join, salted_join_with_copies])
+def test_a_salted_join_equals_a_plain_one(spark, join):
     left = spark.range(300).selectExpr("if(id < 200, 0, id % 7) AS key", "id % 150 AS a")
-    right = spark.range(40).selectExpr("nullif(id % 9, 3) AS key", "id % 20 AS b")
-    assert rows(salted_join(left, right, ["key"], rows_per_lane=10)) == rows(
-        left.join(right, "key")
-    )
+    right = spark.range(200).selectExpr("nullif(id % 8, 3) AS key", "least(id, 20) AS b")
+    assert rows(join(left, right, ["key"], rows_per_lane=10)) == rows(left.join(right, "key"))
+
+
+def test_the_copies_of_one_point_are_joined_in_all_tasks(spark):
+    # The key is computed, because the optimizer would fold a literal one out of the join.
+    copies = spark.range(60_000).selectExpr("id div 60000 AS id", "'same' AS value")
+    joined = salted_join_with_copies(spark.range(1), copies, ["id"])
+    sizes = column(joined.groupBy(F.spark_partition_id()).count().select("count"))
+    assert sum(sizes) == 60_000 and max(sizes) < 30_000
 
 
 def test_a_running_maximum_carries_across_partitions(spark):
