@@ -23,6 +23,7 @@ _LAYOUTS = {"series": SERIES_LAYOUT, "archive": ARCHIVE_LAYOUT}
 
 _ARCHIVE = path("--archive", "the archive: a stored table or Parquet files")
 _SERIES = path("--series", "the series: a stored table or Parquet files")
+_TABLE = path("--table", "the stored table") | options.choice("--kind", [*_LAYOUTS], "its content")
 _RECORDS = path("--input", "Parquet files of topic records")
 _PUSHES = path("--input", "Parquet files of pushes")
 _REQUESTS = path("--requests", "Parquet files of dashboard requests")
@@ -48,11 +49,14 @@ def archive_init(spark: SparkSession, args: Namespace) -> None:
     print("Created an empty archive" if created else "Kept the archive; --force would empty it")
 
 
-@command(
-    path("--input", "Parquet files"),
-    path("--table", "the stored table"),
-    options.choice("--kind", list(_LAYOUTS), "what the table holds"),
-)
+@command(_TABLE)
+def consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Merge a stored table's many small writes, and list the folders that it no longer needs."""
+    table = StoredTable(spark, args.table, _LAYOUTS[args.kind]).consolidate()
+    print(*table.superseded_paths(), sep="\n")
+
+
+@command(path("--input", "Parquet files"), _TABLE)
 def import_table(spark: SparkSession, args: Namespace) -> None:
     """Append plain Parquet files to a stored table."""
     layout = _LAYOUTS[args.kind]
@@ -118,6 +122,13 @@ def repair_late(spark: SparkSession, args: Namespace) -> None:
     history.repair_late_counts(records, args.recovery_output, windows_of(args), args.grace)
 
 
+@command(_SERIES, _ARCHIVE, _RECOVERY, WINDOWS)
+def repair_outages(spark: SparkSession, args: Namespace) -> None:
+    """Publish recovery lines for every stretch in which the series has no points."""
+    series, archive = _series(spark, args), _archive(spark, args)
+    history.repair_outages(series, archive, args.recovery_output, windows_of(args))
+
+
 @command(_RECORDS, _OUTPUT, _QUARANTINE, switch("--strict", "fail on any reject"))
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Parse topic records into a table of typed tweets and rejects."""

@@ -13,6 +13,7 @@ from tagtide.jobs.loaders import upsert_points
 from tagtide.operators import counts
 from tagtide.operators.archive import created_between
 from tagtide.operators.leaderboards import board_lines, rank_runs
+from tagtide.operators.outages import missing_points
 from tagtide.operators.parsing import IS_OK, rejects
 from tagtide.operators.spans import unroll
 from tagtide.operators.tweets import (
@@ -97,3 +98,15 @@ def repair_late_counts(
     corrections = unroll(checkpoint(runs), windows)
     recovery_output.publish(corrections.select(count_line("window_end")), new_tag())
     return corrections
+
+
+def repair_outages(
+    series: DataFrame,
+    archive: DataFrame,
+    recovery_output: LineOutput,
+    windows: Windows = TRENDING_WINDOWS,
+) -> DataFrame:
+    """Publish and return the points of every stretch in which the loader stored nothing."""
+    points = checkpoint(missing_points(series, archive, windows))
+    recovery_output.publish(points.select(count_line("ts", count="frequency")), new_tag())
+    return points

@@ -67,7 +67,7 @@ def trending(
     batch by itself is exact.
     """
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = take_in(job, feed, lambda tweets: tally(tweets, windows.pane), TALLIES)
+    tallies = take_in(job, feed, lambda tweets: tally(tweets, windows.pane), TALLIES, lateness)
     publish_counts = _count_publisher(counts_output)
 
     def publish_counts_and_boards(closed: DataFrame, batch: Batch) -> None:
@@ -91,7 +91,7 @@ def arrival_counts(
     def by_arrival(tweets: DataFrame) -> DataFrame:
         return tally(tweets.withColumn("ts", F.col("arrived_at")), size)
 
-    tallies = take_in(job, feed, by_arrival, TALLIES)
+    tallies = take_in(job, feed, by_arrival, TALLIES, lateness)
     publish = _count_publisher(output)
     return job.then(_windows_stage(job, tallies, Windows.fixed(size), lateness, publish))
 
@@ -105,7 +105,7 @@ def distinct_tweet_counts(
 ) -> LiveJob:
     """Count each tweet id once, however often and however much later it is delivered again."""
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = take_in_once(job, feed, lambda tweets: tally(tweets, windows.pane), TALLIES)
+    tallies = take_in_once(job, feed, lambda tweets: tally(tweets, windows.pane), TALLIES, lateness)
     return job.then(_windows_stage(job, tallies, windows, lateness, _count_publisher(output)))
 
 

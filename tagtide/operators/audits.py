@@ -1,21 +1,10 @@
-"""Checks on the feed, the archive and the stored series that tell operators what to repair."""
+"""Checks on the archive, the series and the cache that tell operators what to repair."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, checkpoint, spread, sum_by
-from tagtide.functions.terms import TermList
-from tagtide.functions.times import (
-    HOUR,
-    MICROS,
-    TEN_MINUTES,
-    ceil_time,
-    floor_div_sql,
-    floor_time,
-    millis_between,
-    period_number,
-    plus_seconds,
-)
+from tagtide.frames import broadcast_if_small, checkpoint, spread, sum_by, union_all
+from tagtide.functions.times import HOUR, MICROS, TEN_MINUTES, floor_time
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
 from tagtide.operators.archive import (
     delivery_report,
@@ -25,54 +14,8 @@ from tagtide.operators.archive import (
 )
 from tagtide.operators.counts import count_runs
 from tagtide.operators.deliveries import pulled_messages
-from tagtide.operators.ordering import with_max_before
-from tagtide.operators.parsing import IS_OK
 from tagtide.operators.spans import cut_into_blocks
 
-LATE_AFTER_MS = 60_000
-
-
-def feed_health(parsed: DataFrame) -> DataFrame:
-    """Records, rejects, repeats, late tweets and the largest delay per ten minutes of arrival.
-
-    All copies of an id but one in the id's earliest bucket are repeats, so no order is needed.
-    """
-    is_tweet = F.expr(IS_OK)
-    per_id = (
-        parsed.select(
-            floor_time("arrived_at", TEN_MINUTES).alias("bucket_start"),
-            F.when(is_tweet, F.col("tweet_id")).alias("id"),
-            F.when(is_tweet, millis_between("ts", "arrived_at")).alias("delay"),
-        )
-        .groupBy("id", "bucket_start")
-        .agg(
-            F.count("*").alias("records"),
-            F.expr("count_if(delay IS NULL) AS rejected"),
-            F.expr(f"count_if(delay > {LATE_AFTER_MS}) AS late"),
-            F.max("delay").alias("delay"),
-        )
-        .selectExpr("*", "bucket_start = min(bucket_start) OVER (PARTITION BY id) AS is_first")
-    )
-    return per_id.groupBy("bucket_start").agg(
-        F.sum("records").alias("records"),
-        F.sum("rejected").alias("rejected"),
-        F.expr("sum(if(id IS NULL, 0, records - int(is_first))) AS repeated"),
-        F.sum("late").alias("late"),
-        F.max("delay").alias("max_delay_ms"),
-    )
-
-
-def term_yield(tweets: DataFrame, track: TermList) -> DataFrame:
-    """Per tracked `term`: the `tweets` it brings in and the `sole_tweets` that only it matches."""
-    terms = track.as_array()
-    matches = (
-        tweets.select(F.array_intersect("entities", terms).alias("matched"))
-        .selectExpr("explode_outer(matched) AS term", "int(size(matched) = 1) AS sole_tweets")
-        .selectExpr("term", "1 AS tweets", "sole_tweets")
-    )
-    listed = tweets.sparkSession.tvf.explode(terms).toDF("term")
-    return sum_by(["term"], matches, listed).where("term != ''")
-
 
 def unarchived_tweets(tweets: DataFrame, archive: DataFrame) -> DataFrame:
     """Per ten minutes: the topic's archivable `tweets`, and those `missing` from the archive."""
@@ -145,47 +88,31 @@ def series_drift(
     )
 
 
-def series_gaps(series: DataFrame, windows: Windows = TRENDING_WINDOWS) -> DataFrame:
-    """Stretches longer than a slide in which no entity has a point, and their `missing_windows`."""
-    slots = series.groupBy(period_number("ts", windows.slide).alias("slot")).agg(
-        F.min("ts").alias("gap_end"), F.max("ts").alias("last_ts")
+def cache_staleness(snapshot: DataFrame, series: DataFrame) -> DataFrame:
+    """Per cached entity, the errors that a refresh would keep and only a purge removes.
+
+    Of its `cached` times, `stale` ones have another frequency now and `orphaned` ones are gone.
+    `skipped` times are stored but not cached, although they lie between cached ones.
+    """
+    spans = snapshot.groupBy("entity").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
-    return (
-        with_max_before(slots, ["slot"], "last_ts", "gap_start")
-        .where(F.col("gap_end") > plus_seconds("gap_start", windows.slide))
-        .withColumn("next_window", ceil_time("gap_end", windows.slide))
-        .selectExpr(
-            "gap_start",
-            "gap_end",
-            f"{windows.slot_sql('next_window')} - {windows.slot_sql('gap_start')} - 1"
-            " AS missing_windows",
-        )
+    stored = series.join(broadcast_if_small(spans), "entity").where(
+        "ts BETWEEN first_ts AND last_ts"
     )
-
-
-def series_outages(
-    series: DataFrame, archive: DataFrame, windows: Windows = TRENDING_WINDOWS
-) -> DataFrame:
-    """The gaps of the series, each with the distinct `archived_tweets` a backfill would read."""
-    gaps = checkpoint(series_gaps(series, windows))
-    tweets = archive.select(
-        "id", "created_at", period_number("created_at", TEN_MINUTES).alias("bin")
+    both = union_all(
+        snapshot.selectExpr("entity", "ts", "frequency AS shown"),
+        stored.selectExpr("entity", "ts", "frequency AS actual"),
     )
-    first_bin, last_bin = tweets.selectExpr("ifnull(min(bin), 0)", "ifnull(max(bin), 0)").first()
-    bins = (
-        gaps.withColumn("read_from", plus_seconds("gap_start", -windows.size))
-        .selectExpr(
-            "* EXCEPT (missing_windows)",
-            f"greatest({floor_div_sql('unix_seconds(read_from)', TEN_MINUTES)}, {first_bin}) low",
-            f"least({floor_div_sql('unix_seconds(gap_end)', TEN_MINUTES)}, {last_bin}) high",
+    return (
+        both.groupBy("entity", "ts")
+        .agg(F.max("shown").alias("shown"), F.max("actual").alias("actual"))
+        .groupBy("entity")
+        .agg(
+            F.count("shown").alias("cached"),
+            F.expr("count_if(shown != actual) AS stale"),
+            F.expr("count_if(actual IS NULL) AS orphaned"),
+            F.expr("count_if(shown IS NULL) AS skipped"),
         )
-        .where("low <= high")
-        .selectExpr("* EXCEPT (low, high)", "explode(sequence(low, high)) AS bin")
-    )
-    repairable = (
-        tweets.join(broadcast_if_small(bins), "bin")
-        .where("created_at > read_from AND created_at < gap_end")
-        .groupBy("gap_start")
-        .agg(F.count_distinct("id").alias("archived_tweets"))
+        .selectExpr("*", "stale + orphaned + skipped > 0 AS needs_purge")
     )
-    return gaps.join(repairable, "gap_start", "left").fillna({"archived_tweets": 0})

@@ -30,7 +30,7 @@ _LOOKUPS_PER_LANE = 200
 
 def _pages(series: DataFrame) -> DataFrame:
     """Each entity's hour of points, sorted and rendered once, however many documents quote it."""
-    point = """concat('{"time":"', time, '","count":', frequency, '},')"""
+    point = """concat(',{"time":"', time, '","count":', frequency, '}')"""
     return (
         series.groupBy("entity", "ts", "frequency")
         .agg(F.count("*").alias("copies"))
@@ -86,7 +86,7 @@ def series_documents(
         F.sum("size").alias("size"),
     )
     quoted_name = "trim(BOTH '[]' FROM to_json(array(entity)))"
-    member = f"concat({quoted_name}, ':[', trim(TRAILING ',' FROM text), ']')"
+    member = f"concat({quoted_name}, ':[', trim(LEADING ',' FROM text), ']')"
     members = f"sort_array(collect_list({member}) FILTER (WHERE entity IS NOT NULL))"
     return lists.groupBy(key).agg(
         F.expr("int(count(entity)) AS entity_count"),

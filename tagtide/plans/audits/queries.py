@@ -3,20 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.frames import spread
-from tagtide.operators import audits, loads
-from tagtide.operators.tweets import parse_tweets
+from tagtide.operators import audits, feed_audits, loads, outages
+from tagtide.operators.archive import flatten_messages
+from tagtide.operators.deliveries import parse_envelopes, pulled_messages
+from tagtide.operators.tweets import occurrences, parse_tweets
 from tagtide.plans.event import Event
 
 
 def feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """The topic's records, rejects, repeats and delays per ten minutes of arrival."""
-    return audits.feed_health(parse_tweets(spread(Event(spark, folder).table("tweet_topic"))))
+    return feed_audits.feed_health(parse_tweets(spread(Event(spark, folder).table("tweet_topic"))))
 
 
 def track_term_yield(spark: SparkSession, folder: str) -> DataFrame:
     """How many tweets each tracked term brings in, and how many would be lost without it."""
     event = Event(spark, folder)
-    return audits.term_yield(event.topic_tweets(), event.term_list("track"))
+    return feed_audits.term_yield(event.topic_tweets(), event.term_list("track"))
+
+
+def track_term_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """How many more tweets tracking each other entity would bring in, and how relevant it is."""
+    event = Event(spark, folder)
+    return feed_audits.term_candidates(event.topic_tweets(), event.term_list("track"))
+
+
+def lateness_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the sliding counts would miss for each of several waits for late tweets."""
+    return feed_audits.cost_of_waits(occurrences(Event(spark, folder).topic_tweets(), "arrived_at"))
+
+
+def reject_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each source of tweets or counts is accepted, and why the rest is not."""
+    event = Event(spark, folder)
+    return feed_audits.status_counts(
+        topic=parse_tweets(event.table("tweet_topic")),
+        envelope=parse_envelopes(event.table("tweet_envelopes")),
+        pull=flatten_messages(pulled_messages(event.table("pull_responses"))),
+        archive=parse_tweets(event.table("tweet_archive"), "tweet_json"),
+        count_line=loads.parse_count_lines(event.table("count_lines")),
+    )
 
 
 def archive_gap_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,4 +71,10 @@ def series_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
 def series_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches in which nothing was stored, and the archived input that could repair each."""
     event = Event(spark, folder)
-    return audits.series_outages(event.table("entity_series"), event.table("tweet_archive"))
+    return outages.series_outages(event.table("entity_series"), event.table("tweet_archive"))
+
+
+def cache_staleness(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's cached series against the stored ones, to find those that need a purge."""
+    event = Event(spark, folder)
+    return audits.cache_staleness(event.table("series_snapshot"), event.table("entity_series"))

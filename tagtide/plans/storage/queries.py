@@ -108,6 +108,13 @@ def late_tweet_repair(spark: SparkSession, folder: str) -> DataFrame:
     return history.repair_late_counts(Event(spark, folder).table("tweet_topic"), recovery)
 
 
+def outage_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that fill every outage of the series, recomputed from the archive."""
+    event, recovery = Event(spark, folder), FolderTopic(scratch_folder(spark, "recovery"))
+    series, tweets = event.table("entity_series"), event.table("tweet_archive")
+    return history.repair_outages(series, tweets, recovery)
+
+
 def export_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The series as count lines that the loaders can read back; also written as text."""
     points = Event(spark, folder).table("entity_series")

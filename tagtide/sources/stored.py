@@ -6,6 +6,7 @@ folder and readers take the folders that later writes have not superseded:
     0000000000-replace-5f2c/hour=2024-10-19T22/     the whole table
     0000000001-append-9a1e-7/hour=2024-10-19T23/    more rows
     0000000002-rewrite-c03b/hour=2024-10-19T22/     new content of the hours that it holds
+    0000000003-merge-77d0/hour=2024-10-19T22/       all of the above in fewer files
 
 A stopped write leaves the table as it was, and a replayed one is recognised by its tag. A table
 takes one writer at a time.
@@ -106,6 +107,10 @@ class StoredTable:
         """Make these rows the whole content of the hours in which they fall."""
         return self._write("rewrite", rows, tag)
 
+    def consolidate(self) -> "StoredTable":
+        """Write the current rows again as few, well-sized files, which speeds up reading."""
+        return self._write("merge", self.read(), None)
+
     def superseded_paths(self) -> list[str]:
         """Folders that only earlier readers still need, for a retention policy to remove."""
         current = {path for paths in self._current_paths().values() for path in paths}
@@ -129,7 +134,7 @@ class StoredTable:
             paths = self._hour_paths(write)
             for hour in sorted(paths.keys() - rewritten):
                 current.setdefault(hour, []).append(paths[hour])
-            if write.kind == "replace":
+            if write.kind in ("replace", "merge"):
                 break
             if write.kind == "rewrite":
                 rewritten.update(paths)
@@ -146,8 +151,8 @@ class StoredTable:
         if any(write.tag == tag for write in earlier):
             return self
         rows = rows.select(*self._schema.names, self.layout.hour().alias("hour"))
-        if kind == "rewrite":
-            # Without this, every task of the merge would write a small file into every hour.
+        if kind in ("rewrite", "merge"):
+            # Without this, every task would write a small file into every hour.
             rows = rows.hint("rebalance", "hour")
         writer = rows.sortWithinPartitions("hour", *self.layout.order).write.partitionBy("hour")
         staged = self._folder.stage(writer.parquet)

@@ -50,6 +50,7 @@ WRITING_COMMANDS = [
     f"keep-board --input {{data}}/top_pushes.parquet {_LIVE} --table",
     f"archive-compact {_ARCHIVE} --output",
     f"repair-late {_FEED} --recovery-output",
+    f"repair-outages {_SERIES} {_ARCHIVE} --recovery-output",
     f"validate {_FEED} --quarantine {{work}}/rejects --output",
     f"downsample {_SERIES} --output",
     "load-boards --input {data}/top_pushes.parquet --quarantine {work}/rejects --output",
@@ -102,6 +103,7 @@ def test_the_chain_fills_a_series_table(spark, run, tmp_path):
 def test_initialising_keeps_the_archive_unless_forced(spark, run, tmp_path):
     table = StoredTable(spark, str(tmp_path), ARCHIVE_LAYOUT)
     run("import-table --input {data}/tweet_archive.parquet --kind archive --table {work}")
+    run("consolidate --kind archive --table {work}")
     run("archive-init --archive {work}")
     assert table.read().count() == len(awkward_tables()["tweet_archive"])
     run("archive-init --archive {work} --force")

@@ -54,6 +54,15 @@ def test_a_tweet_without_entities_closes_windows(spark, inbox, output, start, tm
     assert column(top.lines(spark)) == [f"{line_time(10)},#b,2,#a,1"]
 
 
+def test_a_tweet_from_the_future_does_not_make_the_others_late(spark, inbox, output, start):
+    inbox.send((1, tweet(1_000_000, "#a")))
+    start(trending.trending, windows=SHORT).catch_up()
+    inbox.send((2, tweet(2, "#b")))
+    job = start(trending.trending, windows=SHORT).drain()
+    assert published(spark, output) == [(10, "#b", 1), (20, "#b", 1)]
+    assert column(job.quarantined().select("reason")) == ["from_the_future"]
+
+
 def test_a_following_job_publishes_while_it_runs(spark, inbox, output, start):
     inbox.send((1, tweet(1, "#a")), (5, tweet(5, "#b")))
     start(trending.trending, windows=Windows.fixed(1)).follow(

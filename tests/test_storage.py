@@ -48,6 +48,13 @@ def test_a_replayed_append_is_ignored(spark, table):
     assert rows(table.read_appended("load-7")) == [("#c", 0, 1)]
 
 
+def test_consolidating_keeps_the_rows_and_still_ignores_replays(spark, table):
+    extra = series_frame(spark, [("#c", 0, 1)])
+    table.append(extra, "load-7").consolidate().append(extra, "load-7")
+    assert rows(table.read()) == [*POINTS, ("#c", 0, 1)]
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_creating_keeps_an_existing_table_unless_forced(table):
     assert not table.create() and rows(table.read()) == POINTS
     assert table.create(force=True) and rows(table.read()) == []
