@@ -192,11 +192,15 @@ def pickups(spark: SparkSession, args: Namespace) -> LiveJob:
     return signals.retweet_pickups(feed, args.output, args.state, args.within, args.lateness)
 
 
-@live_command(_input("pulls", "envelopes", "records"), path("--archive", "the archive table"))
+@live_command(
+    _input("pulls", "envelopes", "records"),
+    path("--archive", "the archive table"),
+    options.switch("--same-hours-only", "look for a tweet's id only in the hour of its time"),
+)
 def archive_ingest(spark: SparkSession, args: Namespace) -> LiveJob:
     """Move delivered tweets into the archive, each once."""
     table = StoredTable(spark, args.archive, ARCHIVE_LAYOUT)
-    return archiving.ingest(_stream(spark, args), table, args.state)
+    return archiving.ingest(_stream(spark, args), table, args.state, args.same_hours_only)
 
 
 @live_command(_LINES)

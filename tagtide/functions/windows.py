@@ -17,8 +17,8 @@ class Windows:
     consecutive slots. The size need not be a multiple of the slide.
     """
 
-    size: int = 600
-    slide: int = 10
+    size: int
+    slide: int
 
     def __post_init__(self) -> None:
         if not 0 < self.slide <= self.size:
@@ -55,4 +55,5 @@ class Windows:
         return F.window(time, f"{self.size} seconds", f"{self.slide} seconds", f"{offset} seconds")
 
 
-TRENDING_WINDOWS = Windows()
+# Trends are measured over ten minutes, every ten seconds.
+TRENDING_WINDOWS = Windows(600, 10)

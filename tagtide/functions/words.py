@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.terms import is_entity_name
 
+# What counts as a word, as a blank line, and as text that is not prose.
 _WORD = r"[a-zA-Z']+"
+_ANY_SCRIPT_WORD = r"[\p{L}\p{M}']+"
 _BLANK = r"^[\x00-\x20]*\z"
 _ENTITY_OR_LINK = r"(?:#|@|http)\S*"
-_ANY_SCRIPT_WORD = r"[\p{L}\p{M}']+"
+# The characters that the dashboard's search box keeps together.
 _SEARCH_TOKEN = r"[a-zA-Z0-9#@]+"
 _SEARCH_TOKEN_WITH_UNDERSCORE = r"[a-zA-Z0-9#@_]+"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtide.frames import cached, checkpoint, spread
 from tagtide.operators import archive
 from tagtide.operators.deliveries import pulled_messages, with_payload
-from tagtide.operators.parsing import rejects
+from tagtide.operators.parsing import IS_OK, rejects
 from tagtide.sources.stored import StoredTable
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
@@ -29,12 +29,21 @@ def _messages(deliveries: DataFrame, batch: Batch) -> DataFrame:
     return messages.withColumn("delivery_id", F.lit(batch.number).cast("bigint"))
 
 
-def append_new_tweets(flattened: DataFrame, table: StoredTable, tag: str | None = None) -> None:
-    """Append the first accepted message of every id that the archive does not have yet."""
-    table.append(archive.not_yet_stored(archive.first_per_id(flattened), table.read(), ["id"]), tag)
+def append_new_tweets(
+    flattened: DataFrame, table: StoredTable, tag: str | None = None, same_hours_only: bool = False
+) -> None:
+    """Append the first accepted message of every id that the archive does not have yet.
+
+    A redelivered tweet has the time of its first copy. `same_hours_only` relies on that and looks
+    for ids only in the hours of the messages, so that the cost does not grow with the archive.
+    """
+    stored = table.read_hours_of(flattened.where(IS_OK)) if same_hours_only else table.read()
+    table.append(archive.not_yet_stored(archive.first_per_id(flattened), stored, ["id"]), tag)
 
 
-def ingest(deliveries: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
+def ingest(
+    deliveries: DataFrame, table: StoredTable, state_dir: str, same_hours_only: bool = False
+) -> LiveJob:
     """Move a stream of pulls, envelopes or topic records into the archive, each tweet once.
 
     Rejects go to the job's `quarantine` log, and a `REPORT` per delivery to its `reports` log.
@@ -45,7 +54,7 @@ def ingest(deliveries: DataFrame, table: StoredTable, state_dir: str) -> LiveJob
         flattened = archive.flatten_messages(_messages(spread(delivered), batch))
         undecoded = F.expr("if(tweet_json IS NULL, data_b64, NULL)")
         with cached(flattened.withColumn("data_b64", undecoded)) as messages:
-            append_new_tweets(messages, table, batch.tag)
+            append_new_tweets(messages, table, batch.tag, same_hours_only)
             refused = rejects(messages, "delivery_id", "coalesce(tweet_json, data_b64)")
             job.log("quarantine").append(refused, batch.tag)
             # Reading back what the batch added keeps the report right when the batch is replayed.

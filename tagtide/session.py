@@ -13,6 +13,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot key's join partition even when the next step could have reused the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Stored tables can have thousands of small folders, too small to list in a task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Iterative jobs compile the same stages again and again, and nobody reads their plans' text.
     "spark.sql.codegen.cache.maxEntries": "1000",

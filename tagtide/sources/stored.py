@@ -63,6 +63,7 @@ class StoredTable:
         self.layout = layout
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
+        self._listed: dict[_Write, dict[str, str]] = {}
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -124,8 +125,11 @@ class StoredTable:
         return [_Write(*parts) for parts in names]
 
     def _hour_paths(self, write: _Write) -> dict[str, str]:
-        folder = self._folder / write.name
-        return {name.removeprefix("hour="): f"{folder.path}/{name}" for name in folder.names()}
+        if write not in self._listed:
+            folder = self._folder / write.name
+            paths = {name.removeprefix("hour="): f"{folder.path}/{name}" for name in folder.names()}
+            self._listed[write] = paths
+        return self._listed[write]
 
     def _current_paths(self) -> dict[str, list[str]]:
         current: dict[str, list[str]] = {}

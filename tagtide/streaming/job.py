@@ -15,8 +15,11 @@ from tagtide.sources.folders import BatchLog, Folder, new_tag
 
 logger = logging.getLogger(__name__)
 
-# State is kept off the heap and checkpointed by its changes, unless the session says otherwise.
-STATE_DEFAULTS = {
+# Settings of every stage, unless the session has its own.
+STAGE_DEFAULTS = {
+    # Logs gain a folder per batch, and Spark would list each of them in a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # State is kept off the heap and checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -185,7 +188,7 @@ class LiveJob:
         def handle(rows: DataFrame, number: int) -> None:
             stage.handle(rows, Batch(number, f"{self._id}-{stage.name}-{number:010d}"))
 
-        defaults = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        defaults = {key: self.spark.conf.get(key, value) for key, value in STAGE_DEFAULTS.items()}
         defaults["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
         with temporary_settings(self.spark, {**defaults, **settings, **stage.settings}):
             return (

@@ -110,6 +110,16 @@ def test_initialising_keeps_the_archive_unless_forced(spark, run, tmp_path):
     assert table.read().count() == 0
 
 
+def test_redeliveries_are_found_in_their_own_hour(spark, run, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    for ids in ([1, 2], [2, 3]):
+        inbox.send(*[(9000, tweet(3000 * number, id=number)) for number in ids])
+        source = "--input {work}/inbox --input-format records"
+        run(f"archive-ingest {source} {_LIVE} --archive {{work}}/archive --same-hours-only")
+    archive = StoredTable(spark, str(tmp_path / "archive"), ARCHIVE_LAYOUT)
+    assert column(archive.read().select("id")) == [1, 2, 3]
+
+
 def test_recomputing_leaves_out_both_bounds_and_quarantines_rejects(spark, run, tmp_path):
     tweets = [(time, tweet(time, "#a", "#stop")) for time in (0, 5, 28800)] + [(6, "{"), (-1, "{")]
     archive_frame(spark, tweets).write.parquet(str(tmp_path / "archive"))
