@@ -217,9 +217,10 @@ def refresh_cache(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    {"name": {"choices": sorted(analyses()), "metavar": "NAME", "help": "one of %(choices)s"}},
+    {"name": {"choices": sorted(analyses()), "metavar": "NAME", "help": "one of those below"}},
     path("--dataset", "the folder of the recorded tables"),
     {"--output": {"metavar": "PATH", "help": "a new Parquet folder; without it, show some rows"}},
+    epilog="\n".join(f"{name}\n    {analysis.__doc__}" for name, analysis in analyses().items()),
 )
 def analyse(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made analyses of a recorded event."""

@@ -15,6 +15,7 @@ from tagtide.sources.folders import stream_files
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
 from tagtide.sources.text import stream_lines
 from tagtide.sources.topics import open_topic
+from tagtide.streaming.intake import limit_clock_lead
 from tagtide.streaming.job import LiveJob
 
 COMMANDS: list[options.Command] = []
@@ -31,7 +32,7 @@ def _input(*formats: str) -> options.Options:
     }
 
 
-def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+def _open_input(spark: SparkSession, args: Namespace) -> DataFrame:
     match args.input_format:
         case "records":
             return open_topic(args.input, args.batch_limit).stream(spark)
@@ -43,6 +44,11 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
             return stream_files(spark, args.input, _LANDED_SCHEMAS[landed], args.batch_limit)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    stream, lead = _open_input(spark, args), getattr(args, "max_clock_lead", None)
+    return stream if lead is None else limit_clock_lead(stream, lead)
+
+
 def _line_stream(spark: SparkSession, args: Namespace, channel: str) -> DataFrame:
     lines = _stream(spark, args)
     return lines.where(lines["channel"] == channel) if "channel" in lines.columns else lines
@@ -52,7 +58,14 @@ def _seconds_or_unlimited(text: str) -> int | None:
     return None if text == "unlimited" else int(text)
 
 
-_FEED = _input("records", "envelopes")
+_CLOCK_LEAD = {
+    "--max-clock-lead": {
+        "type": int,
+        "metavar": "SECONDS",
+        "help": "reject tweets that are dated later than this after their arrival",
+    }
+}
+_FEED = _input("records", "envelopes") | _CLOCK_LEAD
 _LINES = _input("records", "loads", "text") | path("--series", "the series table")
 _OUTPUT = line_output("--output", "where to publish")
 _LATENESS = {
@@ -93,6 +106,7 @@ def publish_envelopes(spark: SparkSession, args: Namespace) -> LiveJob:
 
 @live_command(
     _input("envelopes", "records"),
+    _CLOCK_LEAD,
     line_output("--output", "where to publish count lines"),
     line_output("--top-output", "where to publish board lines", required=False),
     line_output("--totals-output", "where to publish all-time totals", required=False),

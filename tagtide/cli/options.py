@@ -22,23 +22,32 @@ class Command:
 
     run: Run
     options: Options
+    epilog: str | None = None
 
     def add_to(self, subparsers: Any) -> None:
         """Make the command known to a parser."""
         name, purpose = self.run.__name__.replace("_", "-"), self.run.__doc__
-        parser = subparsers.add_parser(name, help=purpose, description=purpose, allow_abbrev=False)
+        parser = subparsers.add_parser(
+            name,
+            help=purpose,
+            description=purpose,
+            epilog=self.epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            allow_abbrev=False,
+        )
         for flag, settings in self.options.items():
             parser.add_argument(flag, **settings)
         parser.set_defaults(run=self.run)
 
 
-def registering(commands: list[Command], *groups: Options) -> Callable[[Run], Run]:
+def registering(
+    commands: list[Command], *groups: Options, epilog: str | None = None
+) -> Callable[[Run], Run]:
     """A decorator that adds its function, with these options, to a list of commands."""
 
     def register(run: Run) -> Run:
-        commands.append(
-            Command(run, {flag: how for group in groups for flag, how in group.items()})
-        )
+        merged = {flag: how for group in groups for flag, how in group.items()}
+        commands.append(Command(run, merged, epilog))
         return run
 
     return register

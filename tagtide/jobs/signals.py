@@ -35,7 +35,7 @@ def burst_alerts(
 ) -> LiveJob:
     """Publish an `ALERT` when an entity's ten minutes stand far above its hour before."""
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = take_in(job, feed, lambda tweets: tally(tweets, TEN_MINUTES), TALLIES, lateness)
+    tallies = take_in(job, feed, lambda tweets: tally(tweets, TEN_MINUTES), TALLIES)
     unlisted = job.watermarked("bursts", without_listed(tallies, stop), "ts", lateness, IS_ENTITY)
     return job.then(Stage("bursts", aggregates.bursts(unlisted), _json_publisher(output)))
 
@@ -50,7 +50,7 @@ def entity_episodes(
     """Publish an `EPISODE` once an entity has been `quiet` for that many seconds."""
     job = LiveJob(feed.sparkSession, state_dir)
     pane = min(quiet, _EPISODE_PANE)
-    tallies = take_in(job, feed, lambda tweets: tally(tweets, pane), TALLIES, lateness)
+    tallies = take_in(job, feed, lambda tweets: tally(tweets, pane), TALLIES)
     ends = job.watermarked("episodes", aggregates.pane_ends(tallies), "ts", lateness, IS_ENTITY)
     return job.then(Stage("episodes", aggregates.episodes(ends, quiet), _json_publisher(output)))
 
@@ -64,7 +64,7 @@ def retweet_pickups(
 ) -> LiveJob:
     """Publish a `PICKUP` for each tweet that is retweeted `within` its first seconds."""
     job = LiveJob(feed.sparkSession, state_dir)
-    seen = take_in_once(job, feed, aggregates.sightings, aggregates.SIGHTINGS, lateness)
+    seen = take_in_once(job, feed, aggregates.sightings, aggregates.SIGHTINGS)
     originals = job.watermarked("pickups", seen, "ts", lateness, keep="NOT as_retweet")
     retweets = job.watermarked("pickups", seen, "ts", lateness, keep="as_retweet")
     pickups = aggregates.pickups(originals, retweets, within)

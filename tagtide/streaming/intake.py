@@ -18,27 +18,28 @@ from tagtide.streaming.job import Batch, LiveJob, Stage
 
 TALLIES = "entity string, first_ts timestamp, ts timestamp, cnt bigint"
 
-# How many seconds a sender's clock may be ahead of the broker's.
-MAX_CLOCK_LEAD = 300
-
 _TWEET_COLUMNS = ("arrived_at", "record_id", "ts", "tweet_id", "original_id", "entities")
 
 Summarise = Callable[[DataFrame], DataFrame]
 
 
-def parse_feed(feed: DataFrame, lateness: int | None = None) -> DataFrame:
-    """Parse topic records or envelopes to the same columns. Only a reject keeps its `content`.
+def limit_clock_lead(feed: DataFrame, seconds: int) -> DataFrame:
+    """Have jobs reject the feed's tweets that are dated more than `seconds` after their arrival.
 
-    A job that limits `lateness` also rejects tweets `from_the_future`, since a single one would
-    move its watermark so far that all later tweets were dropped.
+    One tweet `from_the_future` would move a watermark so far that all later ones were dropped.
     """
+    return feed.withColumn("max_lead", F.lit(seconds))
+
+
+def parse_feed(feed: DataFrame) -> DataFrame:
+    """Parse topic records or envelopes to the same columns. Only a reject keeps its `content`."""
     if "data_b64" in feed.columns:
         names = {"message_id": "record_id", "published_at": "arrived_at", "data_b64": "content"}
         parsed = parse_envelopes(feed).withColumnsRenamed(names)
     else:
         parsed = parse_tweets(feed).withColumnRenamed("payload", "content")
-    if lateness is not None:
-        too_early = f"{IS_OK} AND unix_seconds(ts) > unix_seconds(arrived_at) + {MAX_CLOCK_LEAD}"
+    if "max_lead" in feed.columns:
+        too_early = f"{IS_OK} AND unix_seconds(ts) > unix_seconds(arrived_at) + max_lead"
         parsed = parsed.withColumn("status", F.expr(f"if({too_early}, 'from_the_future', status)"))
     return parsed.selectExpr(*_TWEET_COLUMNS, "status", f"if({IS_OK}, NULL, content) AS content")
 
@@ -56,14 +57,12 @@ def tally(tweets: DataFrame, pane: int) -> DataFrame:
     )
 
 
-def take_in(
-    job: LiveJob, feed: DataFrame, summarise: Summarise, schema: str, lateness: int | None = None
-) -> DataFrame:
+def take_in(job: LiveJob, feed: DataFrame, summarise: Summarise, schema: str) -> DataFrame:
     """Add a stage that quarantines rejects and sums up the rest; return the stream of its sums."""
     sums = job.log("intake")
 
     def handle(records: DataFrame, batch: Batch) -> None:
-        with cached(parse_feed(spread(records), lateness)) as parsed:
+        with cached(parse_feed(spread(records))) as parsed:
             sums.append(summarise(parsed.where(IS_OK)), batch.tag)
             job.log("quarantine").append(rejects(parsed, "record_id", "content"), batch.tag)
 
@@ -71,9 +70,7 @@ def take_in(
     return sums.stream(job.spark, schema)
 
 
-def take_in_once(
-    job: LiveJob, feed: DataFrame, summarise: Summarise, schema: str, lateness: int | None = None
-) -> DataFrame:
+def take_in_once(job: LiveJob, feed: DataFrame, summarise: Summarise, schema: str) -> DataFrame:
     """Like `take_in`, but of the tweets with one id only the first to arrive is ever summed up.
 
     `dropDuplicates` would keep any one copy within a batch, and copies can differ. An aggregate
@@ -81,7 +78,7 @@ def take_in_once(
     """
     sums = job.log("intake")
     deliveries = (
-        parse_feed(feed, lateness)
+        parse_feed(feed)
         .selectExpr(
             f"if({IS_OK}, tweet_id, NULL) AS id",
             f"if({IS_OK} AND tweet_id IS NOT NULL, NULL, record_id) AS lone_record",

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
+from tagtide.functions.windows import Windows
 from tagtide.sources.dataset import TABLE_SCHEMAS
 from tagtide.sources.folders import stream_files
 
@@ -33,6 +34,13 @@ def line_time(seconds: float) -> str:
     return at(seconds).isoformat(timespec="milliseconds").replace("+00:00", "Z")
 
 
+def window_ends(time: float, windows: Windows) -> range:
+    """The ends of the windows that hold a time, all in seconds after the show's start."""
+    origin = int(START.timestamp())
+    first = (origin + int(time // 1)) // windows.slide * windows.slide + windows.slide - origin
+    return range(first, int(time // 1) + windows.size + 1, windows.slide)
+
+
 def entity_lists(*entities: str) -> dict:
     return {
         "hashtags": [{"text": name[1:]} for name in entities if name[0] == "#"],

@@ -42,7 +42,7 @@ WRITING_COMMANDS = [
     f"running-totals {_FEED} {_LIVE} --output",
     f"delayed-totals {_FEED} {_LIVE} --output",
     f"resume-totals {_FEED} {_LIVE} {_ARCHIVE} --table",
-    f"bursts {_FEED} {_LIVE} --output",
+    f"bursts {_FEED} {_LIVE} --max-clock-lead 300 --output",
     f"episodes {_FEED} {_LIVE} --output",
     f"pickups {_FEED} {_LIVE} --within 9000 --output",
     f"archive-ingest {_FEED} --input-format records {_LIVE} --archive",

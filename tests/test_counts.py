@@ -10,17 +10,11 @@ from tagtide.functions.terms import TermList
 from tagtide.functions.windows import Windows
 from tagtide.operators import counts, leaderboards, tweets
 from tagtide.streaming.aggregates import window_counts
-from tests.builders import START, archive_frame, at, frame, occurrence_frame, rows, tweet
+from tests.builders import archive_frame, at, frame, occurrence_frame, rows, tweet, window_ends
 
 SHAPES = [Windows(600, 10), Windows(25, 10), Windows(7, 7), Windows(3000, 1), Windows(100, 35)]
 
 
-def window_ends(time, windows):
-    origin = int(START.timestamp())
-    first = (origin + int(time // 1)) // windows.slide * windows.slide + windows.slide - origin
-    return range(first, int(time // 1) + windows.size + 1, windows.slide)
-
-
 def first_ten(scores):
     by_window = defaultdict(list)
     for (end, entity), score in scores.items():

@@ -1,12 +1,16 @@
 """When the live jobs publish, and what they do with late tweets."""
 
+import random
+from collections import defaultdict
+
 import pytest
 
 from tagtide.functions.lines import count_line_fields
 from tagtide.functions.windows import Windows
 from tagtide.jobs import signals, totals, trending
 from tagtide.sources.topics import FolderTopic
-from tests.builders import Inbox, column, line_time, rows, tweet
+from tagtide.streaming.intake import limit_clock_lead
+from tests.builders import Inbox, column, line_time, rows, tweet, window_ends
 
 SHORT = Windows(20, 10)
 
@@ -55,10 +59,13 @@ def test_a_tweet_without_entities_closes_windows(spark, inbox, output, start, tm
 
 
 def test_a_tweet_from_the_future_does_not_make_the_others_late(spark, inbox, output, start):
+    def guarded(feed, *locations):
+        return trending.trending(limit_clock_lead(feed, 300), *locations, windows=SHORT)
+
     inbox.send((1, tweet(1_000_000, "#a")))
-    start(trending.trending, windows=SHORT).catch_up()
+    start(guarded).catch_up()
     inbox.send((2, tweet(2, "#b")))
-    job = start(trending.trending, windows=SHORT).drain()
+    job = start(guarded).drain()
     assert published(spark, output) == [(10, "#b", 1), (20, "#b", 1)]
     assert column(job.quarantined().select("reason")) == ["from_the_future"]
 
@@ -95,6 +102,24 @@ def test_an_early_count_fires_once_when_the_clock_passes_its_minute(spark, inbox
     assert published(spark, output) == [(10, "#a", 2)]
 
 
+def test_early_counts_in_uneven_windows_equal_brute_force(spark, inbox, output, start):
+    make, windows = random.Random(7), Windows(25, 10)
+    arrivals = [(second, make.randrange(11_000), make.choice("ab")) for second in range(40)]
+    arrivals += [(second, second - make.randrange(90), "a") for second in range(40, 400)]
+    for piece in (arrivals[:200], arrivals[200:]):
+        inbox.send(*[(second, tweet(time, f"#{name}")) for second, time, name in piece])
+        job = start(trending.early_counts, windows=windows, delay=20).catch_up()
+    job.drain()
+    seen = defaultdict(list)
+    for second, time, name in arrivals:
+        for end in window_ends(time, windows):
+            seen[end, f"#{name}"].append(second)
+    expected = [
+        (*key, sum(at < seconds[0] + 20 for at in seconds)) for key, seconds in seen.items()
+    ]
+    assert published(spark, output) == sorted(expected)
+
+
 def test_a_forgotten_window_does_not_fire_again(spark, inbox, output, start):
     for arrival in [(0, tweet(0, "#a")), (50_000, tweet(50_000)), (50_001, tweet(1, "#a"))]:
         inbox.send(arrival)
