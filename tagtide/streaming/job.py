@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -140,27 +141,29 @@ class LiveJob:
         if any(stage.name in self._watermarked for stage in self._steps[0]):
             # The job's own input may come in several batches, which must all precede the end.
             self._catch_up(self._steps[0])
-        return self._close()
+        for step in self._steps:
+            self._signal_end(step, "end")
+            self._catch_up(step)
+        return self
 
     def replay(self, deliveries: Iterable[object]) -> "LiveJob":
         """Let every stage finish each delivery of input before the next is made; then drain."""
         stages = [stage for step in self._steps for stage in step]
-        # What a delivery closes is emitted with the next one, which saves a batch each time.
+        # What a batch closes is emitted by the next one, which saves an empty batch each time.
+        # So the end takes two signals: one to close everything and one to emit it.
         eager = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        endings = (self._signal_end(stages, tag) for tag in ("end", "emit"))
         with self._running(stages, lambda _: {"processingTime": "0 seconds"}, eager) as queries:
-            for _ in deliveries:
+            for _ in chain(deliveries, endings):
                 for query in queries:
                     query.processAllAvailable()
                 self._note_late_rows(queries)
-        return self._close()
-
-    def _close(self) -> "LiveJob":
-        for step in self._steps:
-            for name in self._watermarked.intersection(stage.name for stage in step):
-                self.log(f"drain/{name}").append(self.spark.range(0, 1, 1, 1), "end")
-            self._catch_up(step)
         return self
 
+    def _signal_end(self, stages: Iterable[Stage], tag: str) -> None:
+        for name in self._watermarked.intersection(stage.name for stage in stages):
+            self.log(f"drain/{name}").append(self.spark.range(0, 1, 1, 1), tag)
+
     def _catch_up(self, step: Iterable[Stage]) -> None:
         with self._running(step, lambda _: {"availableNow": True}) as queries:
             for query in queries:
