@@ -1,10 +1,13 @@
 -- uses: valid_boards
-WITH served AS (
-    SELECT push.push_id, board_time, coalesce([entry.entity FOR entry IN entries], []) AS names
-    FROM top_pushes push LEFT JOIN valid_boards board
-      ON (board.received_at, board.push_id) <= (push.received_at, push.push_id)
-    QUALIFY row_number() OVER (PARTITION BY push.push_id
-                               ORDER BY board_time DESC, board.received_at, board.push_id) = 1
+WITH preferred AS (
+    SELECT *, row_number() OVER (ORDER BY board_time DESC, received_at, push_id) AS preference
+    FROM valid_boards
+), standing AS (
+    SELECT push_id, min(preference) OVER (ORDER BY received_at, push_id) AS preference
+    FROM top_pushes LEFT JOIN preferred USING (push_id, received_at)
+), served AS (
+    SELECT standing.push_id, board_time, coalesce([entry.entity FOR entry IN entries], []) AS names
+    FROM standing LEFT JOIN preferred USING (preference)
 )
 SELECT push_id, board_time, names[1] AS leader, len(names)::INT AS entity_count,
        if(len(names) = 0, '{"entities":[]}',
