@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
     not see it, and it would not outlive the loss of a machine.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not _is_local(spark):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or urlparse(configured).path not in current:
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tagtide-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tagtide-"))
     return context.getCheckpointDir()
 
 

@@ -126,6 +126,19 @@ def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in frames.scratch_folder(spark, "work")
 
 
+@pytest.mark.parametrize("earlier", [None, "file:/tmp/elsewhere/1"])
+def test_the_configured_folder_is_set_once_and_replaces_any_other(earlier):
+    folders = [earlier]
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=lambda path: folders.append(path.replace("///", "//namenode/") + "/2"),
+    )
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    for _ in range(2):
+        assert frames.shared_folder(session) == "hdfs://namenode/shared/2"
+    assert len(folders) == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
