@@ -83,6 +83,5 @@ def refresh_cache(
 ) -> DataFrame:
     """Refresh a `CACHE_LAYOUT` table and return its points in range. `force` reloads them all."""
     snapshot = cache.read(lambda _: not force)
-    return cache.replace(series.refresh(snapshot, points, purged, span)).read().where(
-        span.holds("ts")
-    )
+    cache.replace(series.refresh(snapshot, points, purged, span))
+    return cache.read().where(span.holds("ts"))

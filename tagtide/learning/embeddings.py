@@ -2,7 +2,7 @@
 
 This is random indexing (Sahlgren, 2005). Every context adds its inverse document frequency, with
 a hashed sign, to a hashed dimension of its tweet's vector. An entity's vector is the mean of its
-tweets' vectors less the mean of all, so no pairs of entities are ever formed.
+tweets' vectors less the mean of all, so its size is fixed however many contexts it has.
 """
 
 from collections.abc import Iterator
