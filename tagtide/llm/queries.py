@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.frames import scratch_folder, spread
-from tagtide.llm import licenses, mixing, packing, quality, search, urls
+from tagtide.llm import licenses, mixing, packing, quality, search, toxicity, urls
+from tagtide.llm.language_model import NgramModel
+from tagtide.llm.near_duplicates import MinHash, find_near_duplicates
 from tagtide.llm.token_files import TokenFiles, with_checksums
 from tagtide.llm.tokens import tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXICITY_FOLDS = 5
+LANGUAGE_MODEL_FOLDS = 10
 URL_RULES = (
     urls.UrlRule("block", "net", "/"),
     urls.UrlRule("allow", "example.net", "/en/"),
@@ -31,6 +35,12 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
+def standard_toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model of the corpus's toxicity labels, less the fifth that is held out."""
+    labels = read_table(spark, folder, "labels").where(~held_out(TOXICITY_FOLDS))
+    return toxicity.train_toxicity(read_table(spark, folder, "documents"), labels)
+
+
 def plan_standard_mix(docs: DataFrame) -> DataFrame:
     """The mix that weighs the sources 5, 2, 1 in turn and keeps the corpus's size."""
     return mixing.plan_mix(spread(docs), mixing.repeating_weights(docs, SOURCE_WEIGHTS))
@@ -51,6 +61,13 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *report, base_failed.alias("base_failed"), "kept")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, by a recurrent network trained on the labels."""
+    docs = spread(read_table(spark, folder, "documents"))
+    scored = toxicity.score_toxicity(docs, standard_toxicity_model(spark, folder))
+    return scored.select("doc_id", held_out(TOXICITY_FOLDS).alias("held_out"), "score", "predicted")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens, one row per piece."""
     return pack_with_checksums(read_table(spark, folder, "documents"))
@@ -76,11 +93,32 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates, which share 80% of their pairs of words."""
+    docs = spread(read_table(spark, folder, "documents"))
+    return find_near_duplicates(docs, MinHash(shingle_words=2))
+
+
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names, or whose notices it quotes."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a bigram model of nine tenths of the corpus."""
+    docs = spread(read_table(spark, folder, "documents"))
+    model = NgramModel(docs.where(~held_out(LANGUAGE_MODEL_FOLDS)))
+    return model.score(docs).select(
+        "doc_id",
+        held_out(LANGUAGE_MODEL_FOLDS).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token ids, and read back each document's place, length and CRC-32."""
     files = TokenFiles(spark, scratch_folder(spark, "token-files"))

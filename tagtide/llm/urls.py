@@ -21,8 +21,9 @@ TRAINING_URLS = 50_000
 _PRIOR_URLS = 20
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 
-# Words in host names that mark gambling, pill and adult sites.
+# Words in host names that mark advertising, gambling, pill and adult sites.
 SPAM_WORDS = (
+    "ads",
     "adult",
     "bets",
     "betting",
@@ -32,6 +33,7 @@ SPAM_WORDS = (
     "poker",
     "porn",
     "slots",
+    "spam",
     "viagra",
     "xxx",
 )
