@@ -5,6 +5,9 @@ of 0.4. The cube method (Deville and Tillé, "Efficient Balanced Sampling", 2004
 chances into decisions by random moves that change neither the source's expected words nor its
 expected documents. The flight runs in lanes of bounded size, however large a source is. Each lane
 leaves at most two documents undecided, and those fly on together, until a source's last two land.
+
+A document may be too long for its lane to make up for, so that its landing misses the target by
+much. The source's shorter documents then fly once more, with chances that make up for the miss.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, checkpoint, fan_out, union_all
+from tagtide.frames import broadcast_if_small, checkpoint, fan_out, sum_by, union_all
 from tagtide.llm.batches import share_package
 from tagtide.llm.columns import count_of, or_empty
 from tagtide.llm.tables import store, with_position
@@ -89,9 +92,11 @@ def _fly_lane(lane: pa.Table) -> pa.Table:
     return lane.set_column(lane.column_names.index("chance"), "chance", pa.array(chances))
 
 
-def _decide(units: DataFrame, lane_size: int) -> DataFrame:
-    """Fly each lane, merge what is left of a source into fewer lanes, and land in the last."""
+def _decide(units: DataFrame, expected: Column, lane_size: int) -> DataFrame:
+    """Add `copies`: fly each lane, merge what is left into fewer lanes, and land in the last."""
     share_package(units.sparkSession)
+    start = {"certain": F.floor(expected), "chance": expected % 1, "lanes": F.col("all_lanes")}
+    units = units.withColumns(start)
     decided, settled = [], F.col("chance").isin(0.0, 1.0)
     while True:
         laned = fan_out(units.withColumn("lane", F.pmod("draw", "lanes")), "source", "lane")
@@ -101,7 +106,7 @@ def _decide(units: DataFrame, lane_size: int) -> DataFrame:
         fewer = F.ceil(F.col("lanes") * _BALANCED_TOTALS / lane_size)
         units = flown.where(~settled).withColumn("lanes", fewer)
         if units.isEmpty():
-            return union_all(*decided)
+            return union_all(*decided).withColumn("copies", F.expr("int(certain + chance)"))
 
 
 def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -109,6 +114,22 @@ def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
     return rows.join(sources, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
 
 
+def _decide_closely(units: DataFrame, lane_size: int) -> DataFrame:
+    """Decide all documents, and the short ones again where a source misses by over a mean one."""
+    expected = F.zeroifnull(F.try_divide("target", "source_size"))
+    first = _decide(units, expected, lane_size)
+    miss = F.expr("abs(sum(size * copies) - max(target)) AS miss")
+    missed = first.groupBy("source").agg(miss, F.avg("size").alias("mean")).where("miss > mean")
+    if missed.isEmpty():
+        return first
+    judged, again = _join_sources(first, missed), F.expr("size < miss").eqNullSafe(True)
+    final = judged.where(~again)
+    sums = sum_by(["source"], final.selectExpr("source", "size AS fixed", "size * copies AS taken"))
+    needed = F.expr("try_divide(target - taken, source_size - fixed)")
+    adjusted = F.greatest(F.floor(expected), F.least(needed, F.ceil(expected)))
+    return union_all(final, _decide(_join_sources(judged.where(again), sums), adjusted, lane_size))
+
+
 def _target(sources: DataFrame, budget: float, max_repeats: int) -> Column:
     """Raise the words per unit of weight until the sources that are not full take the rest."""
     limit, level, full_before = F.col("source_size") * max_repeats, 0.0, None
@@ -153,26 +174,18 @@ def plan_mix(
     """
     if lane_size < 2 * _BALANCED_TOTALS:
         raise ValueError(f"A lane must hold at least {2 * _BALANCED_TOTALS} documents")
-    sized = docs.groupBy("doc_id", "source").agg(F.sum(count_of(or_empty("text"))).alias("size"))
-    sized = store(sized, "sizes")
+    key = ["doc_id", "source"]
+    sized = store(docs.groupBy(key).agg(F.sum(count_of(or_empty("text"))).alias("size")), "sizes")
     totals = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / lane_size).alias("lanes")
+        F.sum("size").alias("source_size"), F.ceil(F.count("*") / lane_size).alias("all_lanes")
     )
     # Decimal weights add up to the same value in any order.
     weight = F.greatest(F.col("weight").cast("decimal(28, 12)"), F.lit(0))
     given = weights.groupBy("source").agg(F.max("weight").alias("weight"))
     sources = checkpoint(_join_sources(totals, given).withColumn("weight", weight))
     targets = sources.withColumn("target", _target(sources, budget, max_repeats)).drop("weight")
-    expected = F.zeroifnull(F.try_divide("target", "source_size"))
-    units = _join_sources(sized, targets).withColumns(
-        {
-            "certain": F.floor(expected),
-            "chance": expected - F.floor(expected),
-            "draw": F.xxhash64("doc_id", "source", F.lit(seed)),
-        }
-    )
-    copies = (F.col("certain") + F.col("chance")).cast("int").alias("copies")
-    return _decide(units, lane_size).select(*sized.columns, "source_size", "target", copies)
+    units = _join_sources(sized, targets).withColumn("draw", F.xxhash64(*key, F.lit(seed)))
+    return _decide_closely(units, lane_size).select(*key, "size", "source_size", "target", "copies")
 
 
 def take_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
