@@ -50,7 +50,9 @@ class FileLayout:
             "parquet.block.size": str(self.row_group_bytes),
             "parquet.page.size": str(self.page_bytes),
             "parquet.page.row.count.limit": str(self.page_rows),
+            # Rows vary much in size, so the writer must look at its buffers more often than usual.
             "parquet.page.size.row.check.min": "1",
+            "parquet.page.size.row.check.max": "32",
         }
 
 
