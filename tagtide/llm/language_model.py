@@ -244,9 +244,8 @@ def _score_by_routing(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> D
     requests = chunks.applyInArrow(ask, "chunk long, shard long, keys binary")
     # A shard's own row has no chunk, so it comes ahead of the requests, which are streamed past it.
     queues = fan_out(shards.unionByName(requests, allowMissingColumns=True), "shard")
-    replies = map_batches(
-        queues.sortWithinPartitions("shard", "chunk"), answer, "chunk long, shard long, answers binary"
-    )
+    queues = queues.sortWithinPartitions("shard", "chunk")
+    replies = map_batches(queues, answer, "chunk long, shard long, answers binary")
     return chunks.cogroup(replies.groupBy("chunk")).applyInArrow(score, _SCORES)
 
 
@@ -278,5 +277,7 @@ class NgramModel:
         texts tie. A model of no texts gives 0. Other columns are ignored, and an empty table gives
         no rows.
         """
-        way = _score_by_broadcast if self.size_in_bytes <= max_broadcast_bytes else _score_by_routing
-        return way(docs.select(F.col("doc_id").cast("long"), "text"), self._shards, self._scorer)
+        texts = docs.select(F.col("doc_id").cast("long"), "text")
+        if self.size_in_bytes <= max_broadcast_bytes:
+            return _score_by_broadcast(texts, self._shards, self._scorer)
+        return _score_by_routing(texts, self._shards, self._scorer)

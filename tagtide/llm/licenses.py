@@ -162,14 +162,15 @@ def match_templates(
 
 
 def _places(words: Column, phrase: Notice) -> Column:
-    """`(start, label)` wherever a phrase stands. Texts that lack one of its words are skipped."""
+    """`(start, label)` wherever a phrase stands. Texts without its longest word are skipped."""
     wanted = F.lit(phrase.words)
     starts = F.filter(
         F.sequence(F.lit(0), F.size(words) - 1),
         lambda at: (words[at] == phrase.words[0])
         & (F.slice(words, at + 1, len(phrase.words)) == wanted),
     )
-    starts = F.when(F.array_contains(words, max(phrase.words, key=len)), starts).otherwise(F.array())
+    possible = F.array_contains(words, max(phrase.words, key=len))
+    starts = F.when(possible, starts).otherwise(F.array())
     return F.transform(
         starts, lambda at: F.struct(at.alias("start"), F.lit(phrase.label).alias("label"))
     )

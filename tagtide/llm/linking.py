@@ -43,7 +43,7 @@ def _contract(batches: Batches) -> Iterator[Columns]:
 
 
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """`(id, label)` for the ends of links `(a, b)`. Bounded shares are contracted to stars first."""
+    """`(id, label)` for the ends of links `(a, b)`. Each task first contracts its share."""
     links = store(links, "links")
     shares = links.repartition(parts(links.count(), links_per_task))
     stars = map_batches(shares, _contract, "a long, b long")

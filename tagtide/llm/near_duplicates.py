@@ -89,11 +89,12 @@ def _sketches(texts: DataFrame, settings: MinHash) -> DataFrame:
             sets = shingle_sets(batch["text"], settings.shingle_words)
             sizes = np.array([len(shingles) for shingles in sets])
             retained = np.concatenate([shingles[: settings.k] for shingles in sets]).view(np.int64)
+            bounds = bounds_of(sizes.clip(0, settings.k))
             yield {
                 "id": batch["id"],
                 "n_shingles": sizes,
                 "fingerprint": [xxh3_128_digest(shingles) for shingles in sets],
-                "retained": pa.ListArray.from_arrays(bounds_of(sizes.clip(0, settings.k)), retained),
+                "retained": pa.ListArray.from_arrays(bounds, retained),
             }
 
     schema = "id long, n_shingles long, fingerprint binary, retained array<long>"
