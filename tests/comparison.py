@@ -1,5 +1,6 @@
 """Comparing a Spark result with what a DuckDB statement gives over the same tables."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -10,11 +11,11 @@ from pyspark.sql import DataFrame
 from tagtide.sources.dataset import TABLE_SCHEMAS
 
 
-def run_statement(sql: str, folder: str) -> pa.Table:
+def run_statement(sql: str, folder: str, tables: Iterable[str] = TABLE_SCHEMAS) -> pa.Table:
     """Run a statement with the data set's tables as views."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             path = Path(folder, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
@@ -30,10 +31,12 @@ def _in_canonical_form(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(fields)).sort_by([(name, "ascending") for name, _ in exact_first])
 
 
-def assert_matches_statement(result: DataFrame, sql: str, folder: str) -> int:
+def assert_matches_statement(
+    result: DataFrame, sql: str, folder: str, tables: Iterable[str] = TABLE_SCHEMAS
+) -> int:
     """Require the same columns, types and bag of rows. Returns the number of rows."""
     actual = _in_canonical_form(result.toArrow())
-    expected = _in_canonical_form(run_statement(sql, folder))
+    expected = _in_canonical_form(run_statement(sql, folder, tables))
     assert actual.schema == expected.schema, f"{actual.schema}\n!=\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for name in actual.column_names:
