@@ -50,8 +50,8 @@ class LogFrequencyFilter:
             bits[places] = True
         return np.packbits(bits, bitorder="little").tobytes()
 
-    def counts(self, data: bytes, keys: np.ndarray) -> np.ndarray:
-        """The quantised count of each key. The fewer are left, the more levels a step probes."""
+    def levels(self, data: bytes, keys: np.ndarray) -> np.ndarray:
+        """The level of each key in a filter. The fewer are left, the more levels a step probes."""
         octets, levels = np.frombuffer(data, np.uint8), np.zeros(len(keys), np.int64)
         rising, reached = np.arange(len(keys)), 0
         while len(rising) and reached < len(self.values):
@@ -63,7 +63,7 @@ class LogFrequencyFilter:
                 later &= earlier
             levels[rising] += present.sum(axis=0, dtype=np.int64)
             rising, reached = rising[present[-1].view(bool)], ahead[-1]
-        return self.values.take(levels, mode="clip")
+        return levels.clip(max=len(self.values) - 1)
 
     def _places(self, keys: np.ndarray, levels: np.ndarray, size: int) -> Iterator[np.ndarray]:
         mixed = scramble(keys + (levels.astype(np.uint64) << 32))

@@ -1,13 +1,15 @@
 """Score texts with an n-gram language model whose counts are held in Bloom filters.
 
 Every n-gram of the training texts is counted. Tasks sum up their own n-grams by 64-bit key and
-send them, packed, to the shard that owns the key's range. Each shard builds a log-frequency filter
-sized for its keys, so the model grows with the corpus at about two bytes for each distinct n-gram.
+send them, packed, to the shard that owns the key's range. A shard keeps its single words exactly,
+so that an unknown word is never taken for a known one. For all longer n-grams it builds a
+log-frequency filter, which grows with the corpus at about two bytes for each distinct n-gram.
 
 The shards are weighed and, up to a limit, broadcast, so that scoring needs no shuffle. Beyond it,
 each chunk of texts sends its distinct keys to the shards instead, and gets the same scores.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, groupby, pairwise
@@ -16,21 +18,21 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.frames import fan_out
 from tagtide.llm.batches import (
+    SLICE_BYTES,
     Batches,
     Columns,
     Words,
-    from_blobs,
     map_batches,
     ranges,
     run_bounds,
     scramble,
     text_slices,
-    to_blobs,
 )
 from tagtide.llm.bloom import LogFrequencyFilter
 from tagtide.llm.tables import parts, store
@@ -40,6 +42,10 @@ _END = 0
 _ORDER_BITS = 3
 _ADDED_COUNT = 0.1
 _KEYS_PER_FLUSH = 2_000_000
+_ROW_BYTES = 16
+_SHARDS = (
+    "shard long, filter binary, words binary, counts binary, tokens long, distinct_tokens long"
+)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -57,8 +63,8 @@ class NgramSettings:
     text_bytes_per_shard: int = 8 << 20
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 1 << _ORDER_BITS:
-            raise ValueError(f"The order must be from 1 to {1 << _ORDER_BITS}")
+        if not 2 <= self.order <= 1 << _ORDER_BITS:
+            raise ValueError(f"The order must be from 2 to {1 << _ORDER_BITS}")
 
 
 STANDARD = NgramSettings()
@@ -83,11 +89,33 @@ def _is_word(keys: np.ndarray) -> np.ndarray:
     return keys & ((1 << _ORDER_BITS) - 1) == 0
 
 
-def _shard_bounds(ascending_keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards that own some of the keys, and where each one's keys are."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed byte place by byte place, so that small ones take little room."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.stack(places, axis=1).view(np.int64).ravel()
+
+
+def _packed_keys(ascending: np.ndarray) -> bytes:
+    return _packed(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def _unpacked_keys(data: bytes) -> np.ndarray:
+    return _unpacked(data).view(np.uint64).cumsum()
+
+
+def _by_shard(ascending_keys: np.ndarray, shards: int) -> dict[int, slice]:
+    """Where the keys of each shard that owns some of them are."""
     owners = (ascending_keys >> 32) * shards >> 32
-    bounds = run_bounds(owners)
-    return owners[bounds[:-1]].astype(np.int64), bounds
+    return {int(owners[start]): slice(start, stop) for start, stop in pairwise(run_bounds(owners))}
+
+
+def _shard_count(texts: DataFrame, bytes_per_shard: float) -> int:
+    text_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
+    return parts(text_bytes or 0, math.ceil(bytes_per_shard))
 
 
 def _partial_counts(texts: DataFrame, order: int, shards: int) -> DataFrame:
@@ -95,9 +123,12 @@ def _partial_counts(texts: DataFrame, order: int, shards: int) -> DataFrame:
 
     def flushed(held: list[np.ndarray]) -> Columns:
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        owners, bounds = _shard_bounds(keys, shards)
-        packed = to_blobs(counts.astype(np.uint32), bounds)
-        return {"shard": owners, "keys": to_blobs(keys, bounds), "counts": packed}
+        owned = _by_shard(keys, shards)
+        return {
+            "shard": list(owned),
+            "keys": [_packed_keys(keys[some]) for some in owned.values()],
+            "counts": [_packed(counts[some]) for some in owned.values()],
+        }
 
     def count(batches: Batches) -> Iterator[Columns]:
         held = []
@@ -116,34 +147,33 @@ def _summed(partials: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     keys, counts = (np.concatenate(columns) for columns in zip(*partials, strict=True))
     order = keys.argsort()
     starts = run_bounds(keys[order])[:-1]
-    return keys[order[starts]], np.add.reduceat(counts[order], starts, dtype=np.int64)
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
 
 def _build_shards(partials: DataFrame, bloom: LogFrequencyFilter) -> DataFrame:
-    """One row per shard: its filter, and its words with their exact counts for the baseline."""
+    """One row per shard: its words with their counts, and the filter of its longer n-grams."""
 
     def build(batches: Batches) -> Iterator[Columns]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for shard, blocks in groupby(rows, itemgetter("shard")):
             held, fresh = [], 0
             for block in blocks:
-                keys = np.frombuffer(block["keys"], np.uint64)
-                held.append((keys, np.frombuffer(block["counts"], np.uint32)))
-                if (fresh := fresh + len(keys)) >= _KEYS_PER_FLUSH:
+                held.append((_unpacked_keys(block["keys"]), _unpacked(block["counts"])))
+                if (fresh := fresh + len(held[-1][0])) >= _KEYS_PER_FLUSH:
                     held, fresh = [_summed(held)], 0
             keys, counts = _summed(held)
             words = _is_word(keys)
             yield {
                 "shard": [shard],
-                "filter": [bloom.build(keys, counts)],
-                "words": [keys[words].tobytes()],
-                "word_counts": [counts[words].tobytes()],
+                "filter": [bloom.build(keys[~words], counts[~words])],
+                "words": [_packed_keys(keys[words])],
+                "counts": [_packed(counts[words])],
                 "tokens": [counts[words].sum()],
+                "distinct_tokens": [words.sum()],
             }
 
     ordered = fan_out(partials, "shard").sortWithinPartitions("shard")
-    schema = "shard long, filter binary, words binary, word_counts binary, tokens long"
-    return store(map_batches(ordered, build, schema), "ngram-filters")
+    return store(map_batches(ordered, build, _SHARDS), "ngram-filters")
 
 
 @dataclass(frozen=True)
@@ -156,35 +186,33 @@ class _Scorer:
     distinct_tokens: int
 
     def probe(self, shard: dict | None, keys: np.ndarray) -> np.ndarray:
-        """For each key, its count in a shard's filter and, if it is a word, its exact count."""
-        answers = np.zeros((len(keys), 2))
+        """For each key, the count if it is a word's, and else the level in the shard's filter."""
+        answers, asked = np.zeros(len(keys), np.int64), _is_word(keys)
         if shard is not None:
-            answers[:, 0] = self.settings.bloom.counts(shard["filter"], keys)
-            words, asked = np.frombuffer(shard["words"], np.uint64), np.flatnonzero(_is_word(keys))
-            if len(words):
+            answers[~asked] = self.settings.bloom.levels(shard["filter"], keys[~asked])
+            if len(words := _unpacked_keys(shard["words"])):
                 at = words.searchsorted(keys[asked]).clip(max=len(words) - 1)
-                counts = np.frombuffer(shard["word_counts"], np.int64)
-                answers[asked, 1] = counts[at] * (words[at] == keys[asked])
+                answers[asked] = _unpacked(shard["counts"])[at] * (words[at] == keys[asked])
         return answers
 
-    def scores(self, doc_ids: pa.Array, ngrams: _Ngrams, answers: np.ndarray) -> Columns:
+    def scores(self, ngrams: _Ngrams, answers: np.ndarray) -> dict[str, np.ndarray]:
         """Each text's scores, given the answer for each of `ngrams.keys`."""
         starts, done, prior = ngrams.bounds[:-1], len(ngrams.positions), self.settings.prior
-        counts, exact = answers[:done].T
-        total = self.tokens + _ADDED_COUNT * (self.distinct_tokens + 1)
-        chances = np.minimum((counts + _ADDED_COUNT) / total, 1)
+        counts = answers[:done]
+        base = (counts + _ADDED_COUNT) / (self.tokens + _ADDED_COUNT * (self.distinct_tokens + 1))
+        known, chances = counts > 0, base.copy()
         for context in range(1, self.settings.order):
             at = np.flatnonzero(ngrams.positions >= context)
-            seen, longer = counts[at - 1], np.zeros_like(counts)
+            stored = self.settings.bloom.values[answers[done : done + len(at)]]
+            seen, longer = counts[at - 1], np.zeros(len(counts))
             # An n-gram is no more frequent than its parts, which corrects many false positives.
-            longer[at] = np.minimum(answers[done : done + len(at), 0], np.minimum(seen, counts[at]))
+            longer[at] = np.minimum(stored, np.minimum(seen, counts[at]))
             chances[at] = (longer[at] + prior * chances[at]) / (seen + prior)
             counts, done = longer, done + len(at)
         return {
-            "doc_id": doc_ids,
             "n_tokens": np.diff(ngrams.bounds),
-            "n_known": np.add.reduceat(exact > 0, starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10((exact + _ADDED_COUNT) / total), starts),
+            "n_known": np.add.reduceat(known, starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(base), starts),
             "score": np.add.reduceat(np.log10(chances), starts),
         }
 
@@ -198,27 +226,22 @@ def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
         for batch in text_slices(batches):
             ngrams = _Ngrams(batch["text"], scorer.settings.order)
             keys, places = np.unique(ngrams.keys, return_inverse=True)
-            owners, bounds = _shard_bounds(keys, scorer.shards)
-            answers = [
-                scorer.probe(shared.value.get(owner), keys[start:stop])
-                for owner, (start, stop) in zip(owners, pairwise(bounds), strict=True)
-            ]
-            yield scorer.scores(batch["doc_id"], ngrams, np.concatenate(answers).take(places, 0))
+            owned = _by_shard(keys, scorer.shards).items()
+            answers = [scorer.probe(shared.value.get(shard), keys[some]) for shard, some in owned]
+            scores = scorer.scores(ngrams, np.concatenate(answers)[places])
+            yield {"doc_id": batch["doc_id"], **scores}
 
     return map_batches(texts, score, _SCORES)
 
 
 def _score_by_routing(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
-    def number(batches: Batches) -> Iterator[Columns]:
-        for batch in text_slices(batches):
-            chunk = pa.repeat(batch["chunk"][0], len(batch))
-            yield {"doc_id": batch["doc_id"], "text": batch["text"], "chunk": chunk}
-
     def ask(chunk: pa.Table) -> pa.Table:
-        keys = np.unique(_Ngrams(chunk["text"].combine_chunks(), scorer.settings.order).keys)
-        owners, bounds = _shard_bounds(keys, scorer.shards)
-        asking = pa.repeat(chunk["chunk"][0], len(owners))
-        return pa.table({"chunk": asking, "shard": owners, "keys": to_blobs(keys, bounds)})
+        keys = np.sort(_Ngrams(chunk["text"].combine_chunks(), scorer.settings.order).keys)
+        keys = keys[run_bounds(keys)[:-1]]
+        owned = _by_shard(keys, scorer.shards)
+        asking = pa.repeat(chunk["chunk"][0], len(owned))
+        packed = [_packed_keys(keys[some]) for some in owned.values()]
+        return pa.table({"chunk": asking, "shard": list(owned), "keys": packed})
 
     def answer(batches: Batches) -> Iterator[Columns]:
         loaded = {}
@@ -228,25 +251,28 @@ def _score_by_routing(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> D
                 if row["keys"] is None:
                     loaded = {row["shard"]: row}
                 else:
-                    keys = np.frombuffer(row["keys"], np.uint64)
-                    answers.append(scorer.probe(loaded.get(row["shard"]), keys).tobytes())
+                    keys = _unpacked_keys(row["keys"])
+                    answers.append(_packed(scorer.probe(loaded.get(row["shard"]), keys)))
             asked = batch.filter(batch["keys"].is_valid())
             yield {"chunk": asked["chunk"], "shard": asked["shard"], "answers": answers}
 
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         ngrams = _Ngrams(chunk["text"].combine_chunks(), scorer.settings.order)
         _, places = np.unique(ngrams.keys, return_inverse=True)
-        answers, _ = from_blobs(replies.sort_by("shard")["answers"].combine_chunks(), np.float64)
-        return pa.table(scorer.scores(chunk["doc_id"], ngrams, answers.reshape(-1, 2)[places]))
+        answers = [_unpacked(reply) for reply in replies.sort_by("shard")["answers"].to_pylist()]
+        scores = scorer.scores(ngrams, np.concatenate(answers)[places])
+        return pa.table({"doc_id": chunk["doc_id"], **scores, "count": chunk["count"]})
 
-    numbered = texts.withColumn("chunk", F.monotonically_increasing_id())
-    chunks = store(map_batches(numbered, number, numbered.schema), "chunks").groupBy("chunk")
+    number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_shard_count(texts, SLICE_BYTES)))
+    numbered = fan_out(texts.withColumn("chunk", number), "chunk")
+    chunks = numbered.groupBy(numbered.columns).count().groupBy("chunk")
     requests = chunks.applyInArrow(ask, "chunk long, shard long, keys binary")
     # A shard's own row has no chunk, so it comes ahead of the requests, which are streamed past it.
     queues = fan_out(shards.unionByName(requests, allowMissingColumns=True), "shard")
     queues = queues.sortWithinPartitions("shard", "chunk")
     replies = map_batches(queues, answer, "chunk long, shard long, answers binary")
-    return chunks.cogroup(replies.groupBy("chunk")).applyInArrow(score, _SCORES)
+    scored = chunks.cogroup(replies.groupBy("chunk")).applyInArrow(score, f"{_SCORES}, count long")
+    return scored.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
 
 
 class NgramModel:
@@ -258,24 +284,21 @@ class NgramModel:
 
     def __init__(self, docs: DataFrame, settings: NgramSettings = STANDARD) -> None:
         texts = docs.select("text")
-        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shards = parts(text_bytes * max(settings.order - 1, 1), settings.text_bytes_per_shard)
+        shards = _shard_count(texts, settings.text_bytes_per_shard / (settings.order - 1))
         self._shards = _build_shards(_partial_counts(texts, settings.order, shards), settings.bloom)
-        sums = [F.col("tokens"), F.length("words"), F.length("filter")]
-        self.tokens, word_bytes, filter_bytes = self._shards.agg(
-            *(F.zeroifnull(F.sum(value)) for value in sums)
-        ).first()
-        self.size_in_bytes = filter_bytes + 2 * word_bytes
-        self._scorer = _Scorer(settings, shards, self.tokens, word_bytes // 8)
+        size = F.length("filter") + F.length("words") + F.length("counts")
+        totals = (F.zeroifnull(F.sum(value)) for value in ("tokens", "distinct_tokens", size))
+        self.tokens, distinct_tokens, self.size_in_bytes = self._shards.agg(*totals).first()
+        self._scorer = _Scorer(settings, shards, self.tokens, distinct_tokens)
 
     def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
         """`(doc_id, n_tokens, n_known, base_score, score)` for every row's whole text.
 
         `score` is the text's log10 probability under the smoothed n-grams. `base_score` is that
-        under exact word counts with 0.1 added to each, and `n_known` counts the tokens that were
-        seen in training. Every row is scored by itself, also if its id is null or repeats, so equal
-        texts tie. A model of no texts gives 0. Other columns are ignored, and an empty table gives
-        no rows.
+        under what they fall back on: the word counts, with 0.1 added to each. `n_known` counts the
+        tokens that were seen in training. Every row is scored by itself, also if its id is null or
+        repeats, so equal texts tie. A model of no texts gives 0. Other columns are ignored, and an
+        empty table gives no rows.
         """
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         if self.size_in_bytes <= max_broadcast_bytes:
