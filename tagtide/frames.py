@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
@@ -55,15 +56,30 @@ def checkpoint_and_measure(frame: DataFrame, measure: Column) -> tuple[DataFrame
     return stored, observation.get["value"]
 
 
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """SQL for roughly how much memory a value takes, with all that is nested in it."""
+    match kind:
+        case StringType() | BinaryType():
+            content = f"octet_length({value})"
+        case ArrayType():
+            each = _bytes_sql("item", kind.elementType)
+            content = f"aggregate({value}, 0L, (total, item) -> total + {each})"
+        case StructType():
+            content = " + ".join(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in kind)
+        case MapType():
+            entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _bytes_sql(f"map_entries({value})", ArrayType(entry))
+        case _:
+            return f"{_BYTES_PER_VALUE}L"
+    return f"{_BYTES_PER_VALUE}L + coalesce({content}, 0)"
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Checkpoint and weigh a frame of strings and fixed-width values; broadcast it if it is small.
+    """Checkpoint and weigh a frame, and broadcast it if it is small.
 
     Joins with a larger one shuffle, and adaptive execution splits their skewed partitions.
     """
-    widths = [
-        f"zeroifnull(octet_length({name}))" for name, kind in frame.dtypes if kind == "string"
-    ]
-    row_bytes = " + ".join([f"{_BYTES_PER_VALUE * len(frame.columns)}L", *widths])
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
     stored, size = checkpoint_and_measure(frame, F.expr(f"zeroifnull(sum({row_bytes}))"))
     return stored.hint("broadcast" if size <= max_bytes else "merge")
 
@@ -114,6 +130,12 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame, which unlike one from `createDataFrame` needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def union_all(*frames: DataFrame) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -8,7 +8,7 @@ with one right lane.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, fan_out, sum_by
+from tagtide.frames import broadcast_if_small, checkpoint, fan_out, sum_by
 
 ROWS_PER_LANE = 1000
 
@@ -52,6 +52,17 @@ def salted_join(
     return join_in_lanes(left.join(lanes, keys), right.join(lanes, keys), keys)
 
 
+def pair_in_blocks(
+    left: DataFrame, right: DataFrame, rows_per_lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """Every left row with every right row, for reports that have a row for each such pair.
+
+    A task meets one block of either side, so neither is broadcast or has a limit to its size.
+    """
+    left, right = (checkpoint(side.withColumn("whole", F.lit(0))) for side in (left, right))
+    return salted_join(left, right, ["whole"], rows_per_lane).drop("whole")
+
+
 def salted_join_with_copies(
     left: DataFrame, right: DataFrame, keys: list[str], rows_per_lane: int = ROWS_PER_LANE
 ) -> DataFrame:
