@@ -1,5 +1,7 @@
 """What all parsers share: strict JSON reading and the `status` column that marks rejects."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tagtide.frames import with_column_once
 
 IS_OK = "status = 'ok'"
 
+_SEAL = f"seal_{secrets.token_hex(12)}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,14 +20,17 @@ _STRICT_JSON = {
 def with_json_object(frame: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add the parsed struct, which is null unless the text is exactly one JSON object.
 
-    `from_json` alone returns part of a cut-off document and ignores text after its end. Parsing
-    the text as the only element of an array in an outer object exposes both in a single pass.
+    `from_json` alone returns part of a cut-off document and ignores text after its end. So the
+    text is parsed as the first of two elements of an array, which exposes both in a single pass.
+    The array and its second element have a random name, so a text cannot forge either.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    outer_schema = f"items array<{schema}>, closed boolean, corrupt string"
-    frame = with_column_once(frame, name, F.from_json(wrapped, outer_schema, _STRICT_JSON))
-    whole = f"{name}.corrupt IS NULL AND {name}.closed AND size({name}.items) = 1"
-    return frame.withColumn(name, F.expr(f"if({whole}, get({name}.items, 0), NULL)"))
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    sealed = schema.replace("struct<", f"struct<{_SEAL}: boolean, ", 1)
+    outer = F.from_json(wrapped, f"{_SEAL} array<{sealed}>, corrupt string", _STRICT_JSON)
+    items = f"{name}.{_SEAL}"
+    whole = f"{name}.corrupt IS NULL AND size({items}) = 2 AND get({items}, 1).{_SEAL}"
+    document = F.expr(f"if({whole}, get({items}, 0), NULL)")
+    return with_column_once(frame, name, outer).withColumn(name, document)
 
 
 def first_failure(**failures: str) -> Column:
