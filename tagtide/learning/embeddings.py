@@ -5,8 +5,6 @@ a hashed sign, to a hashed dimension of its tweet's vector. An entity's vector i
 tweets' vectors less the mean of all, so its size is fixed however many contexts it has.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -16,23 +14,20 @@ from tagtide.frames import broadcast_if_small, checkpoint_and_measure, fan_out
 from tagtide.functions.words import plain_words
 
 DIMENSIONS = 256
-
-# Only an entity with this share of all uses is worth suggesting, so there are 5,000 at most.
-MIN_SUGGESTED_SHARE = 1 / 5000
-_ROWS_PER_PRODUCT = 1000
+_IS_ENTITY = "startswith(context, '#') OR startswith(context, '@')"
 
 
 def _context_cells(tweets: DataFrame, size: int) -> DataFrame:
-    """`(context, dimension, weight)` for each context that links at least two tweets."""
+    """`(context, dimension, weight)` for all entities and for the contexts that tweets share."""
     return (
         tweets.selectExpr("explode(contexts) AS context")
         .groupBy("context")
         .agg(F.count("*").alias("tweets"))
-        .where("tweets >= 2")
+        .where(f"tweets >= 2 OR {_IS_ENTITY}")
         .selectExpr(
             "*",
             f"int(pmod(xxhash64(context), {DIMENSIONS})) AS dimension",
-            f"if(hash(context) < 0, -1, 1) * ln({size} / tweets) AS weight",
+            f"int(tweets >= 2) * if(hash(context) < 0, -1, 1) * ln({size} / tweets) AS weight",
         )
     )
 
@@ -53,7 +48,7 @@ def _unit_vectors(sums: DataFrame, overall: np.ndarray) -> DataFrame:
 
 
 def embed_entities(tweets: DataFrame) -> DataFrame:
-    """`(entity, tweets, embedding)`, of unit length, for each entity of two or more tweets."""
+    """`(entity, tweets, embedding)`, of unit length, for every entity."""
     author = F.expr("array_compact(array(concat('by ', author)))")
     contexts = F.array_distinct(F.concat(plain_words("text"), author, "entities")).alias("contexts")
     # The numbers are fixed by the checkpoint, so a retried task cannot change them.
@@ -62,14 +57,13 @@ def embed_entities(tweets: DataFrame) -> DataFrame:
     )
     numbered, size = checkpoint_and_measure(numbered, F.count("*"))
     cells = broadcast_if_small(_context_cells(numbered, size))
-    is_entity = "startswith(context, '#') OR startswith(context, '@')"
     sums = (
         fan_out(numbered, "tweet")
         .selectExpr("tweet", "explode(contexts) AS context")
         .join(cells, "context")
         .groupBy("tweet")
         .agg(
-            F.expr(f"collect_list(struct(context, tweets)) FILTER (WHERE {is_entity}) AS entities"),
+            F.expr(f"collect_list(struct(context, tweets)) FILTER (WHERE {_IS_ENTITY}) entities"),
             F.expr("collect_list(struct(context, dimension, weight)) AS vector"),
         )
         .selectExpr("inline(entities) AS (entity, tweets)", "vector")
@@ -83,36 +77,3 @@ def embed_entities(tweets: DataFrame) -> DataFrame:
     )
     means = dict(cells.groupBy("dimension").agg(F.expr(f"sum(tweets * weight) / {size}")).collect())
     return _unit_vectors(sums, np.array([means.get(at, 0.0) for at in range(DIMENSIONS)]))
-
-
-def with_related_entities(embeddings: DataFrame, k: int = 5) -> DataFrame:
-    """Add each entity's `k` most similar well-known entities, `related`, and their `similarities`.
-
-    The search is exact: each entity is compared with the whole bounded catalogue of suggestions.
-    """
-    embeddings, uses = checkpoint_and_measure(embeddings, F.zeroifnull(F.sum("tweets")))
-    known = embeddings.where(F.col("tweets") >= uses * MIN_SUGGESTED_SHARE)
-    rows = sorted(known.select("entity", "embedding").collect())
-    names = np.array([row.entity for row in rows], dtype=object)
-    vectors = np.array([row.embedding for row in rows], np.float32).reshape(-1, DIMENSIONS)
-    catalogue = embeddings.sparkSession.sparkContext.broadcast((names, vectors))
-
-    def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known_names, known_vectors = catalogue.value
-        for frame in frames:
-            for start in range(0, len(frame), _ROWS_PER_PRODUCT):
-                part = frame.iloc[start : start + _ROWS_PER_PRODUCT]
-                cosines = np.stack(part["embedding"]) @ known_vectors.T
-                nearest = np.argsort(-cosines)[:, : k + 1]
-                others = [
-                    at[known_names[at] != name][:k] for at, name in zip(nearest, part["entity"])
-                ]
-                yield part.assign(
-                    related=[known_names[at] for at in others],
-                    similarities=[row[at] for row, at in zip(cosines, others)],
-                )
-
-    added = "related array<string>, similarities array<float>"
-    return embeddings.mapInPandas(
-        search, f"entity string, tweets bigint, embedding array<float>, {added}"
-    )

@@ -9,13 +9,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure, fan_out
+from tagtide.frames import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_and_measure,
+    fan_out,
+)
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.words import plain_words
+from tagtide.operators.joins import salted_join
 from tagtide.operators.leaderboards import top_k
 
-# A rule must hold for 2% of a word's tweets, so even the commonest word has few rules.
-MIN_CONFIDENCE = 0.02
+# One in twenty unrelated pairs of word and hashtag reaches this likelihood ratio statistic.
+MIN_EVIDENCE = 2.71
 # Imagined tweets without the hashtag, which weaken the rules of words that were rarely seen.
 _PRIOR_TWEETS = 5
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
@@ -33,8 +40,23 @@ def labelled_texts(tweets: DataFrame, stop: TermList = UNSET) -> DataFrame:
     )
 
 
+def _evidence_sql(size: int) -> str:
+    """SQL for how unlikely a word and a hashtag are to be independent (Dunning, 1993)."""
+
+    def total(*counts: str) -> str:
+        return " + ".join(f"zeroifnull(({count}) * ln({count}))" for count in counts)
+
+    only_one = "with_word - together", "with_label - together"
+    cells = total("together", *only_one, f"{size} - with_word - with_label + together", str(size))
+    margins = total("with_word", f"{size} - with_word", "with_label", f"{size} - with_label")
+    return f"2 * ({cells} - ({margins}))"
+
+
 def learn_rules(training: DataFrame, popularity: DataFrame, size: int) -> DataFrame:
-    """`(word, entity, weight, with_label)`: by how much a word makes a hashtag more likely."""
+    """`(word, entity, weight, with_label)`: by how much a word makes a hashtag more likely.
+
+    Rules are kept by their evidence, so a rare hashtag keeps a strong tie to a common word.
+    """
     words = training.selectExpr("explode(words) AS word", "labels")
     by_word = broadcast_if_small(words.groupBy("word").agg(F.count("*").alias("with_word")))
     excess = f"(together - with_word * (with_label / {size})) / (with_word + {_PRIOR_TWEETS})"
@@ -43,13 +65,23 @@ def learn_rules(training: DataFrame, popularity: DataFrame, size: int) -> DataFr
         .groupBy("word", "entity")
         .agg(F.count("*").alias("together"))
         .join(by_word, "word")
-        .where(f"together >= with_word * {MIN_CONFIDENCE}")
         .join(popularity, "entity")
+        .where(f"{_evidence_sql(size)} >= {MIN_EVIDENCE}")
         .selectExpr("word", "entity", f"floor({excess} * {_WEIGHT_UNIT}) AS weight", "with_label")
         .where("weight > 0")
     )
 
 
+def _apply_rules(texts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each tweet with the rules of its words. Busy words are split if the rules are many."""
+    weight = F.expr("zeroifnull(sum(64L + octet_length(word) + octet_length(entity)))")
+    rules, size = checkpoint_and_measure(rules, weight)
+    words = ["id", "explode(array_append(words, '')) AS word"]
+    if size <= MAX_BROADCAST_BYTES:
+        return fan_out(texts, "id").selectExpr(*words).join(F.broadcast(rules), "word")
+    return salted_join(texts.selectExpr(*words), rules, ["word"])
+
+
 def suggest_hashtags(
     tweets: DataFrame, cutoff: datetime, stop: TermList = UNSET, k: int = 5
 ) -> DataFrame:
@@ -65,11 +97,9 @@ def suggest_hashtags(
     commonest = popularity.orderBy(F.desc("with_label"), "entity").limit(k)
     # They are the rules of the empty word, which every tweet has, and weigh less than any other.
     fallback = commonest.selectExpr("'' AS word", "entity", "0L AS weight", "with_label")
-    rules = broadcast_if_small(learn_rules(training, popularity, max(size, 1)).union(fallback))
+    rules = learn_rules(training, popularity, max(size, 1)).union(fallback)
     scores = (
-        fan_out(texts.where(F.col("ts") >= cutoff).select("id", "words"), "id")
-        .selectExpr("id", "explode(array_append(words, '')) AS word")
-        .join(rules, "word")
+        _apply_rules(texts.where(F.col("ts") >= cutoff).select("id", "words"), rules)
         .groupBy("id", "entity")
         .agg(F.sum("weight").alias("score"), F.max("with_label").alias("with_label"))
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtide.learning import embeddings, momentum, shapes, suggestions, topics
+from tagtide.learning import embeddings, momentum, neighbours, shapes, suggestions, topics
 from tagtide.operators.tweets import without_listed
 from tagtide.plans.event import TRAINING_CUTOFF, Event
 
@@ -39,4 +39,4 @@ def tweet_topics(spark: SparkSession, folder: str) -> DataFrame:
 def entity_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """A vector for each entity, and the related entities to suggest when it is searched for."""
     vectors = embeddings.embed_entities(Event(spark, folder).archived_tweets())
-    return embeddings.with_related_entities(vectors)
+    return neighbours.with_related_entities(vectors)

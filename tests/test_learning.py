@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tagtide.learning import embeddings, momentum, suggestions, topics
+from tagtide.learning import embeddings, momentum, neighbours, suggestions, topics
 from tagtide.operators.counts import bucket_counts
 from tagtide.operators.tweets import archived_tweets, without_listed
 from tagtide.plans.event import TRAINING_CUTOFF, Event
@@ -137,11 +137,49 @@ def test_topics_keep_subjects_apart_and_chart_untagged_talk(themed_tweets):
     assert timeline.share.sum() == pytest.approx(1)
 
 
+def test_recorded_topics_cover_the_night_and_take_turns_leading(event):
+    tweets = event.archived_tweets()
+    timeline = pandas(queries.tweet_topics(event.spark, event.folder))
+    by_topic = timeline.groupby("topic_id").tweets.sum()
+    assert 0.8 * tweets.count() <= by_topic.sum() <= tweets.count()
+    leading = timeline.groupby("bucket_start").tweets.max().sum()
+    assert leading >= 1.3 * by_topic.max()
+
+
+def test_a_rare_hashtag_keeps_its_tie_to_a_common_word(spark):
+    texts = [("#usual", "show")] * 300 + [("#other", "quiet")] * 700 + [("#rare", "show")] * 4
+    training = [tweet(0, tag, text=text) for tag, text in texts]
+    documents = [(0, document) for document in [*training, tweet(9, text="show")]]
+    ranked = suggestions.suggest_hashtags(archived_tweets(archive_frame(spark, documents)), at(5))
+    assert [entity for *_, entity in rows(ranked)] == ["#usual", "#rare", "#other"]
+
+
 def test_entities_that_never_meet_are_related_through_their_words(themed_tweets):
-    related = pandas(
-        embeddings.with_related_entities(embeddings.embed_entities(themed_tweets), k=2)
-    )
-    assert len(related) == 9
+    vectors = embeddings.embed_entities(themed_tweets)
+    related = pandas(neighbours.with_related_entities(vectors, k=2))
+    assert len(related) == 10 and set(related.related.map(len)) == {2}
     assert np.linalg.norm(np.stack(related.embedding), axis=1) == pytest.approx(1, abs=1e-5)
-    found = {frozenset([row.entity, *row.related]) for row in related.itertuples()}
+    themed = related[related.entity != "#bare"]
+    found = {frozenset([row.entity, *row.related]) for row in themed.itertuples()}
     assert found == {frozenset(tags) for tags, _ in SUBJECTS.values()}
+
+
+def test_every_recorded_entity_gets_most_of_its_true_neighbours(event):
+    vectors = embeddings.embed_entities(event.archived_tweets())
+    related = pandas(neighbours.with_related_entities(vectors, block_size=128))
+    assert sorted(related.entity) == sorted(set(pandas(event.occurrences()).entity))
+    matrix = np.stack(related.embedding)
+    cosines = matrix @ matrix.T - 2 * np.eye(len(matrix))
+    fifth_best = np.sort(cosines, axis=1)[:, [-5]]
+    assert (np.stack(related.similarities) >= fifth_best - 1e-5).mean() >= 0.9
+
+
+def test_thousands_of_equally_used_entities_all_get_full_lists(spark):
+    # A third of them are alike, and so fill one bucket beyond a block.
+    texts = [f"{'abcdefghij'[n % 10] * 4} {'klmnopq'[n % 7] * 4}" for n in range(3900)]
+    texts += ["same words"] * 2100
+    documents = [(0, tweet(0, f"#e{number}", text=text)) for number, text in enumerate(texts)]
+    vectors = embeddings.embed_entities(archived_tweets(archive_frame(spark, documents)))
+    related = pandas(neighbours.with_related_entities(vectors))
+    assert len(related) == 6000 and set(related.related.map(len)) == {5}
+    assert np.stack(related.similarities).min() > 0.999
