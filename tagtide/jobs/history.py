@@ -77,7 +77,7 @@ def backfill(
     are left out unless `keep_partial` is given.
     """
     tweets = archived_tweets(created_between(archive, span))
-    fresh = counts.from_cutoff(counts.sliding_counts(occurrences(tweets), windows), cutoff)
+    fresh = counts.from_cutoff(occurrences(tweets), cutoff, windows)
     if not keep_partial:
         window_end = fresh["window_end"]
         after_warm_up = window_end > span.start + timedelta(seconds=windows.size)

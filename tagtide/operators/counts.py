@@ -1,6 +1,6 @@
 """Exact counts of occurrences `(ts, entity)`: overall, per window and as running totals."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +40,15 @@ def sliding_counts(occurrences: DataFrame, windows: Windows = TRENDING_WINDOWS)
     return unroll(count_runs(occurrences, windows), windows)
 
 
-def from_cutoff(counts: DataFrame, cutoff: datetime) -> DataFrame:
-    """The counts of windows that end at or after the cutoff."""
-    return counts.where(F.col("window_end") >= cutoff)
+def from_cutoff(
+    occurrences: DataFrame, cutoff: datetime, windows: Windows = TRENDING_WINDOWS
+) -> DataFrame:
+    """The sliding counts of windows that end at or after the cutoff.
+
+    Occurrences that reach none of those windows are dropped ahead of the shuffle.
+    """
+    recent = occurrences.where(F.col("ts") >= cutoff - timedelta(seconds=windows.size))
+    return sliding_counts(recent, windows).where(F.col("window_end") >= cutoff)
 
 
 def author_runs(occurrences: DataFrame, windows: Windows = TRENDING_WINDOWS) -> DataFrame:
@@ -120,12 +126,21 @@ def entity_peaks(occurrences: DataFrame, windows: Windows = TRENDING_WINDOWS) ->
 
 
 def hourly_rollup(occurrences: DataFrame) -> DataFrame:
-    """Occurrences, distinct entities and distinct tweet `id`s by hour and kind, with subtotals."""
-    labelled = occurrences.withColumns(
-        {"hour_start": floor_time("ts", HOUR), "kind": entity_kind(F.col("entity"))}
-    )
-    return labelled.cube("hour_start", "kind").agg(
-        F.count("*").alias("cnt"),
-        F.count_distinct("entity").alias("entities"),
-        F.count_distinct("id").alias("tweets"),
+    """Occurrences, distinct entities and distinct tweet `id`s by hour and kind, with subtotals.
+
+    The occurrences are reduced to each hour's and kind's entities and ids before the subtotals
+    multiply the rows.
+    """
+    hour, kind = floor_time("ts", HOUR), entity_kind(F.col("entity"))
+    entity_or_id = F.expr("stack(2, entity, NULL, 1, NULL, id, 0) AS (entity, id, cnt)")
+    cnt, keys = F.sum("cnt").alias("cnt"), ["hour_start", "kind", "entity", "id"]
+    levels = [[*level, "entity", "id"] for level in (keys[:2], ["hour_start"], ["kind"], [])]
+    return (
+        occurrences.select(hour.alias("hour_start"), kind.alias("kind"), entity_or_id)
+        .groupBy(*keys)
+        .agg(cnt)
+        .groupingSets(levels, *keys)
+        .agg(cnt)
+        .groupBy("hour_start", "kind")
+        .agg(cnt, F.count("entity").alias("entities"), F.count("id").alias("tweets"))
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint_and_measure, fan_out
+from tagtide.frames import checkpoint, fan_out
 from tagtide.functions.times import HOUR, floor_time, millis_between
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
+from tagtide.operators.joins import pair_in_blocks
 from tagtide.operators.spans import unroll
 
 # 2^13 registers give distinct counts a standard error of 1.2%; 2^14 theta entries give 0.8%.
@@ -17,7 +18,7 @@ THETA_BITS = 14
 COUNT_MIN_WIDTH = 1 << 16
 COUNT_MIN_DEPTH = 4
 
-MAX_COMPARED_AUDIENCES = 1000
+_SKETCHES_PER_BLOCK = 100
 
 
 def hourly_author_sketches(occurrences: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def distinct_per_window(occurrences: DataFrame, windows: Windows = TRENDING_WIND
 
 
 def audience_overlap(occurrences: DataFrame, entities: DataFrame) -> DataFrame:
-    """For each two of a few chosen entities, the authors of `either` and those they share.
+    """For each two of the chosen entities, the authors of `either` and those they share.
 
     The occurrences are reduced to one theta sketch per entity, and only sketches are compared.
     """
@@ -112,15 +113,11 @@ def audience_overlap(occurrences: DataFrame, entities: DataFrame) -> DataFrame:
         .groupBy("entity")
         .agg(F.theta_sketch_agg("author", THETA_BITS).alias("sketch"))
     )
-    sketches, audiences = checkpoint_and_measure(sketches, F.count("*"))
-    if audiences > MAX_COMPARED_AUDIENCES:
-        raise ValueError(f"Cannot compare more than {MAX_COMPARED_AUDIENCES} audiences at once")
-    later = "ORDER BY entity ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
-    partners = sketches.selectExpr("entity", f"collect_list(entity) OVER ({later}) AS partners")
-    pairs = fan_out(partners.selectExpr("entity AS entity_a", "explode(partners) AS entity_b"))
+    sketches = checkpoint(sketches)
+    first, second = sketches.toDF("entity_a", "a"), sketches.toDF("entity_b", "b")
     return (
-        pairs.join(sketches.toDF("entity_a", "a"), "entity_a")
-        .join(sketches.toDF("entity_b", "b"), "entity_b")
+        pair_in_blocks(first, second, _SKETCHES_PER_BLOCK)
+        .where("entity_a < entity_b")
         .selectExpr(
             "entity_a",
             "entity_b",

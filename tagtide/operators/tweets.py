@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide import schemas
-from tagtide.frames import spread
+from tagtide.frames import broadcast_if_small, spread
 from tagtide.functions.terms import TermList, entity_kind
 from tagtide.functions.times import parse_epoch_millis
+from tagtide.operators.joins import pair_in_blocks
 from tagtide.operators.parsing import IS_OK, first_failure, with_json_object
 
 # The key under which tweets themselves are counted. No entity can equal it: it has no # or @.
@@ -125,13 +126,16 @@ def without_listed(rows: DataFrame, stop: TermList) -> DataFrame:
     return rows.where(stop.spares(F.col("entity")))
 
 
-def filter_by_lists(counts: DataFrame, lists: dict[str, TermList]) -> DataFrame:
-    """Show what each named list lets pass, as a `keep` list and as a `drop` list."""
-    entity = F.col("entity")
-    verdicts = [
-        F.when(passes, F.struct(F.lit(name), F.lit(mode)))
-        for name, terms in lists.items()
-        for mode, passes in (("keep", terms.keeps(entity)), ("drop", terms.spares(entity)))
-    ]
-    passed = F.array(*verdicts).cast("array<struct<list_name: string, filter_mode: string>>")
-    return counts.select(F.inline(passed), "*").where(F.col("list_name").isNotNull())
+def filter_by_lists(counts: DataFrame, lists: DataFrame) -> DataFrame:
+    """Show what each list `(list_name, terms)` lets pass, as a `keep` list and as a `drop` list.
+
+    Every entity passes every list in one of the two modes, and an unset list in both.
+    """
+    entity = "explode(array_distinct(split(lower(terms), ','))) AS entity"
+    listed = broadcast_if_small(lists.selectExpr("list_name", entity, "true AS listed"))
+    modes = "if(unset, array('keep', 'drop'), array(if(listed, 'keep', 'drop')))"
+    return (
+        pair_in_blocks(counts, lists.selectExpr("list_name", "terms IS NULL AS unset"))
+        .join(listed, ["list_name", "entity"], "left")
+        .selectExpr("list_name", f"explode({modes}) AS filter_mode", *counts.columns)
+    )

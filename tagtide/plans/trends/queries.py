@@ -26,7 +26,7 @@ def text_export(spark: SparkSession, folder: str) -> DataFrame:
 def filter_entities(spark: SparkSession, folder: str) -> DataFrame:
     """The entity counts that each configured list passes, used to keep and used to drop."""
     event = Event(spark, folder)
-    return filter_by_lists(counts.entity_counts(event.occurrences()), event.term_lists())
+    return filter_by_lists(counts.entity_counts(event.occurrences()), event.table("term_lists"))
 
 
 def sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def sliding_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """The sliding counts from the backfill's cutoff on."""
-    return counts.from_cutoff(sliding_counts(spark, folder), BACKFILL_CUTOFF)
+    return counts.from_cutoff(Event(spark, folder).occurrences(), BACKFILL_CUTOFF)
 
 
 def tumbling_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,8 +24,6 @@ TABLE_SCHEMAS = {
     "documents": schemas.DOCUMENTS,
 }
 
-MAX_TERM_LISTS = 1000
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -50,10 +48,3 @@ class Dataset:
         """One configured list. A list that is not configured is unset."""
         rows = self.table("term_lists").where(F.col("list_name") == name).take(1)
         return TermList(rows[0].terms) if rows else UNSET
-
-    def term_lists(self) -> dict[str, TermList]:
-        """All configured lists. They are job options, so a large table of them is an error."""
-        rows = self.table("term_lists").take(MAX_TERM_LISTS + 1)
-        if len(rows) > MAX_TERM_LISTS:
-            raise ValueError(f"More than {MAX_TERM_LISTS} term lists are configured")
-        return {row.list_name: TermList(row.terms) for row in rows}

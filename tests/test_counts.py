@@ -95,8 +95,8 @@ def test_an_occurrence_on_an_edge_belongs_to_the_later_windows(spark):
 
 
 def test_the_cutoff_itself_is_kept(spark):
-    sliding = counts.sliding_counts(occurrence_frame(spark, [(0, "#a")]))
-    assert rows(counts.from_cutoff(sliding, at(590))) == [(590, "#a", 1), (600, "#a", 1)]
+    uses = occurrence_frame(spark, [(-10.001, "#a"), (-10, "#a"), (0, "#a")])
+    assert rows(counts.from_cutoff(uses, at(590))) == [(590, "#a", 2), (600, "#a", 1)]
 
 
 def test_a_window_with_only_listed_entities_has_no_board(spark):

@@ -1,12 +1,16 @@
 """Estimates stay within their bounds, at sizes where the sketches are no longer exact."""
 
+from datetime import timedelta
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tagtide.functions.windows import Windows
 from tagtide.operators import counts, sketches
-from tests.builders import frame
+from tagtide.plans.event import Event
+from tagtide.plans.sketches import queries
+from tests.builders import frame, rows
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +98,57 @@ def test_audience_overlap(spark, occurrences, table):
     for row in overlaps:
         a, b = (set(table.author[table.entity == name].dropna()) for name in row[:2])
         assert row[2:] == pytest.approx((len(a | b), len(a & b)), abs=0.05 * len(a | b))
+
+
+def test_any_number_of_audiences_can_be_compared(spark):
+    uses = spark.range(1001).selectExpr("concat('#', id) AS entity", "string(id % 2) AS author")
+    overlaps = sketches.audience_overlap(uses, uses).groupBy("shared_authors").count()
+    assert rows(overlaps) == [(0, 500 * 501), (1, 500 * 500)]
+
+
+@pytest.fixture(scope="module")
+def recorded_uses(spark, recorded):
+    uses = Event(spark, recorded).occurrences().toArrow().to_pandas()
+    return uses.assign(hour_start=uses.ts.dt.floor("h"))
+
+
+def estimated(spark, recorded, query, *keys):
+    return query(spark, recorded).toArrow().to_pandas().set_index(list(keys))
+
+
+def test_recorded_reach_and_overlaps_are_near_the_exact_ones(spark, recorded, recorded_uses):
+    named = recorded_uses.dropna(subset="author")
+    reach = estimated(spark, recorded, queries.approx_entity_reach, "entity", "hour_start")
+    exact = named.groupby(["entity", "hour_start"]).author.nunique()
+    assert reach.authors.to_dict() == pytest.approx(exact.to_dict(), rel=0.05)
+    authors = named.groupby("entity").author.agg(set)
+    overlaps = estimated(spark, recorded, queries.approx_audience_overlap, "entity_a", "entity_b")
+    shared = [len(authors[a] & authors[b]) for a, b in overlaps.index]
+    assert list(overlaps.shared_authors) == shared
+
+
+def test_recorded_heavy_entities_and_window_sizes_are_near_the_exact_ones(
+    spark, recorded, recorded_uses
+):
+    event = Event(spark, recorded)
+    unlisted = recorded_uses[~recorded_uses.entity.isin(event.term_list("stop").terms)]
+    shares = unlisted.groupby("hour_start").entity.value_counts(normalize=True)
+    heavy = estimated(spark, recorded, queries.approx_top_entities, "hour_start", "entity")
+    assert set(shares[shares >= 0.01].index) <= set(heavy.index)
+    assert (shares[heavy.index] > 0.005).all()
+    sizes = queries.approx_window_entities(spark, recorded).select("window_end", "entities")
+    exact = counts.sliding_counts(event.occurrences()).groupBy("window_end").count()
+    assert dict(rows(sizes)) == pytest.approx(dict(rows(exact)), rel=0.05)
+
+
+def test_recorded_frequencies_and_delays_are_near_the_exact_ones(spark, recorded):
+    tweets = Event(spark, recorded).topic_tweets()["entities", "ts", "arrived_at"]
+    tweets = tweets.toArrow().to_pandas()
+    totals = estimated(spark, recorded, queries.approx_entity_frequency, "entity").estimate
+    exact = tweets.entities.explode().value_counts().reindex(totals.index, fill_value=0)
+    assert (totals - exact).between(0, 1).all()
+    delays = (tweets.arrived_at.dt.floor("ms") - tweets.ts) // timedelta(milliseconds=1)
+    found = estimated(spark, recorded, queries.approx_lateness_quantiles, "hour_start", "pct")
+    for (hour, percent), delay in found.delay_ms.items():
+        own = delays[tweets.arrived_at.dt.floor("h") == hour]
+        assert (own < delay).mean() - 0.01 <= percent / 100 <= (own <= delay).mean() + 0.01

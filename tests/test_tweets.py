@@ -4,10 +4,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tagtide import schemas
 from tagtide.functions.encodings import decode_base64_text, decode_form_body, encode_base64_text
 from tagtide.functions.terms import UNSET, TermList
+from tagtide.jobs.exports import validate_records
 from tagtide.operators import archive, text, tweets
 from tagtide.operators.counts import entity_counts
+from tagtide.sources.folders import BatchLog
 from tests.awkward import BROKEN_DOCUMENTS
 from tests.builders import column, entity_lists, frame, rows, tweet
 
@@ -57,6 +60,29 @@ def test_broken_documents_are_rejected(spark):
     assert set(statuses) == {"bad_json", "no_time"}
 
 
+def test_a_payload_cannot_close_the_array_that_it_is_parsed_in(spark):
+    # These payloads are corrupted on purpose.
+    endings = ['],"x":[', '],"closed":true} junk', ",{}", ",{}]} junk", f'],"items":[{tweet(0)}']
+    parsed = tweets.parse_tweets(records(spark, *(tweet(0, "#a") + ending for ending in endings)))
+    assert column(parsed.select("status")) == ["bad_json"] * len(endings)
+
+
+def test_validating_quarantines_each_reject_with_its_reason(spark, tmp_path):
+    numbered = frame(spark, "record_id bigint, payload string", enumerate([tweet(0), "{", "{}"]))
+    validate_records(numbered, str(tmp_path))
+    quarantined = BatchLog(str(tmp_path)).read(spark, schemas.QUARANTINE)
+    assert rows(quarantined) == [(1, "{", "bad_json"), (2, "{}", "no_time")]
+
+
+def test_any_number_of_lists_can_be_applied(spark):
+    lists = [(f"l{number}", f"#E{number},#x") for number in range(1500)] + [("unset", None)]
+    counts = frame(spark, "entity string, cnt bigint", [("#e7", 1), ("#y", 2)])
+    passed = tweets.filter_by_lists(counts, frame(spark, schemas.TERM_LISTS, lists))
+    kept = [("l7", "keep", "#e7", 1), ("unset", "keep", "#e7", 1), ("unset", "keep", "#y", 2)]
+    assert rows(passed.where("filter_mode = 'keep'")) == kept
+    assert passed.where("filter_mode = 'drop'").count() == 2 * 1501 - 1
+
+
 def test_strict_parsing_fails_on_a_reject_only(spark):
     assert tweets.parse_tweets(records(spark, tweet(0)), strict=True).count() == 1
     with pytest.raises(PySparkException, match="Rejected tweet: no_time"):
