@@ -2,20 +2,14 @@
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import (
-    MAX_BROADCAST_BYTES,
-    broadcast_if_small,
-    checkpoint_and_measure,
-    fan_out,
-    union_all,
-)
+from tagtide.frames import MAX_BROADCAST_BYTES, checkpoint_and_measure, fan_out, union_all
 from tagtide.functions.terms import is_entity_name
 from tagtide.functions.times import HOUR, TimeRange, format_utc, period_number
 from tagtide.operators.joins import salted_join
-from tagtide.operators.lookups import in_range_sql, join_overlapping_hours, requested_entities
+from tagtide.operators.lookups import in_range_sql, points_of, requested_entities
 from tagtide.operators.parsing import IS_OK
 
 # The messages that the dashboard shows for a refused request.
@@ -23,19 +17,24 @@ ERROR_MESSAGES = {
     "lone_bound": "Please provide both start and stop",
     "too_many": "Too many entities requested",
     "bad_time": "Time in format YYYY-mm-ddTHH:MM:SSZ",
+    "too_long": "Time range too long to fill",
 }
 
 _LOOKUPS_PER_LANE = 200
 
 
+def point_text() -> Column:
+    """A point `(ts, frequency)` as a comma and a JSON object, repeated `copies` times."""
+    parts = [F.lit(',{"time":"'), format_utc("ts"), F.lit('","count":'), "frequency", F.lit("}")]
+    return F.repeat(F.concat(*parts), F.col("copies").cast("int"))
+
+
 def _pages(series: DataFrame) -> DataFrame:
     """Each entity's hour of points, sorted and rendered once, however many documents quote it."""
-    point = """concat(',{"time":"', time, '","count":', frequency, '}')"""
     return (
         series.groupBy("entity", "ts", "frequency")
         .agg(F.count("*").alias("copies"))
-        .withColumn("time", format_utc("ts"))
-        .selectExpr("*", f"repeat({point}, int(copies)) AS text")
+        .withColumn("text", point_text())
         .groupBy("entity", period_number("ts", HOUR).alias("hour"))
         .agg(
             F.min("ts").alias("first_ts"),
@@ -47,18 +46,34 @@ def _pages(series: DataFrame) -> DataFrame:
     )
 
 
-def _with_their_pages(wanted: DataFrame, series: DataFrame, key: str, max_bytes: int) -> DataFrame:
-    """Each lookup with the pages that reach into its range, and at least once."""
-    names = broadcast_if_small(wanted.select("entity").distinct())
-    pages = _pages(series.join(names, "entity", "left_semi"))
+def with_their_pages(
+    wanted: DataFrame, series: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Each lookup with the hours of `points` that reach into its range, and at least once."""
+    pages, overlap = _pages(points_of(wanted, series)), in_range_sql("first_ts", "last_ts")
     # A page holds its text twice, and as much again in times and counts.
     weight = F.expr("coalesce(sum(3L * octet_length(page_text) + octet_length(entity)), 0)")
     pages, size = checkpoint_and_measure(pages, weight)
     if size <= max_bytes:
         # Documents are then assembled where their lookups are, and their text is never shuffled.
-        return join_overlapping_hours(fan_out(wanted, key), F.broadcast(pages))
+        stored = F.broadcast(pages.withColumnRenamed("entity", "stored_entity"))
+        same = F.expr(f"entity = stored_entity AND {overlap}")
+        return fan_out(wanted, key).join(stored, same, "left")
     matched = salted_join(wanted, pages, ["entity"], _LOOKUPS_PER_LANE)
-    return union_all(matched.where(in_range_sql("first_ts", "last_ts")), wanted)
+    return union_all(matched.where(overlap), wanted)
+
+
+def assemble_documents(lists: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Join each key's lists `(entity, text, size)` into its document, with any further totals."""
+    quoted_name = "trim(BOTH '[]' FROM to_json(array(entity)))"
+    member = f"concat({quoted_name}, ':[', trim(LEADING ',' FROM text), ']')"
+    members = f"sort_array(collect_list({member}) FILTER (WHERE entity IS NOT NULL))"
+    return lists.groupBy(key).agg(
+        F.expr("int(count(entity)) AS entity_count"),
+        F.expr("coalesce(sum(size), 0) AS point_count"),
+        *totals,
+        F.expr(f"""concat('{{"entities":{{', concat_ws(',', {members}), '}}}}') AS body"""),
+    )
 
 
 def series_documents(
@@ -71,7 +86,7 @@ def series_documents(
     whole_page = "start IS NULL OR (first_ts > start AND last_ts <= stop)"
     in_range = f"filter(points, point -> {in_range_sql('point.ts', 'point.ts')})"
     excerpts = (
-        _with_their_pages(wanted, series, key, max_broadcast_bytes)
+        with_their_pages(wanted, series, key, max_broadcast_bytes)
         .selectExpr("*", f"if({whole_page}, NULL, {in_range}) AS part")
         .selectExpr(
             key,
@@ -85,14 +100,18 @@ def series_documents(
         F.expr("concat_ws('', sort_array(collect_list(struct(hour, text))).text) AS text"),
         F.sum("size").alias("size"),
     )
-    quoted_name = "trim(BOTH '[]' FROM to_json(array(entity)))"
-    member = f"concat({quoted_name}, ':[', trim(LEADING ',' FROM text), ']')"
-    members = f"sort_array(collect_list({member}) FILTER (WHERE entity IS NOT NULL))"
-    return lists.groupBy(key).agg(
-        F.expr("int(count(entity)) AS entity_count"),
-        F.expr("coalesce(sum(size), 0) AS point_count"),
-        F.expr(f"""concat('{{"entities":{{', concat_ws(',', {members}), '}}}}') AS body"""),
+    return assemble_documents(lists, key)
+
+
+def refusals(validated: DataFrame) -> DataFrame:
+    """`(request_id, status, body)`: the error document of each request that is not `ok`."""
+    error = F.coalesce(
+        *[
+            F.when(F.col("status") == status, json.dumps({"error": message}, separators=(",", ":")))
+            for status, message in ERROR_MESSAGES.items()
+        ]
     )
+    return validated.where(f"NOT {IS_OK}").select("request_id", "status", error.alias("body"))
 
 
 def answer_requests(validated: DataFrame, series: DataFrame) -> DataFrame:
@@ -101,14 +120,7 @@ def answer_requests(validated: DataFrame, series: DataFrame) -> DataFrame:
     answers = series_documents(wanted, series, "request_id").selectExpr(
         "request_id", "'ok' AS status", "entity_count", "point_count", "body"
     )
-    error = F.coalesce(
-        *[
-            F.when(F.col("status") == status, json.dumps({"error": message}, separators=(",", ":")))
-            for status, message in ERROR_MESSAGES.items()
-        ]
-    )
-    refusals = validated.where(f"NOT {IS_OK}").select("request_id", "status", error.alias("body"))
-    return answers.unionByName(refusals, allowMissingColumns=True)
+    return union_all(answers, refusals(validated))
 
 
 def chart_documents(groups: DataFrame, series: DataFrame, span: TimeRange) -> DataFrame:

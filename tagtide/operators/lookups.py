@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint, spread, union_all
+from tagtide.frames import broadcast_if_small, checkpoint, spread, union_all
 from tagtide.functions.terms import is_entity_name
 from tagtide.functions.times import HOUR, TimeRange, parse_iso_seconds, period_number
 from tagtide.functions.words import search_tokens
-from tagtide.operators.joins import salted_join_with_copies
+from tagtide.operators.joins import salted_join, salted_join_with_copies
 from tagtide.operators.parsing import IS_OK, first_failure
 
 MAX_REQUESTED_ENTITIES = 10
+_NAMES_PER_FILTER = 200
 
 
 def validate_requests(requests: DataFrame, max_entities: int = MAX_REQUESTED_ENTITIES) -> DataFrame:
@@ -62,53 +63,56 @@ def in_range_sql(first: str, last: str) -> str:
     return f"(start IS NULL OR ({last} > start AND {first} <= stop))"
 
 
-def join_overlapping_hours(wanted: DataFrame, hours: DataFrame) -> DataFrame:
-    """Left join lookups with their entity's rows in `hours` that reach into their range.
+def points_of(wanted: DataFrame, series: DataFrame) -> DataFrame:
+    """The points of the entities that are wanted.
 
-    `hours` has one row per entity and hour with points, bounded by `first_ts` and `last_ts`.
+    A few names become a filter of the scan, which skips most of files that are sorted by entity.
+    Any number of them is a semi join.
     """
-    overlap = F.expr(f"entity = stored_entity AND {in_range_sql('first_ts', 'last_ts')}")
-    stored = hours.withColumnRenamed("entity", "stored_entity")
-    return wanted.join(stored, overlap, "left").drop("stored_entity")
+    names = wanted.select("entity").dropna().distinct()
+    few = [row.entity for row in names.take(_NAMES_PER_FILTER + 1)]
+    if len(few) <= _NAMES_PER_FILTER:
+        return series.where(F.col("entity").isin(few))
+    return series.join(broadcast_if_small(names), "entity", "left_semi")
 
 
 def fetch_ranges(wanted: DataFrame, series: DataFrame) -> DataFrame:
-    """The points of each lookup `(entity, start, stop)`, or one null point if it has none.
+    """The points of each distinct lookup `(entity, start, stop)`, or one null point if it has none.
 
-    Lookups are matched with points hour by hour, which spreads a popular entity over many tasks
-    and never compares a lookup with points far outside its range.
+    Lookups are matched with points hour by hour, in lanes, which spreads a popular entity over many
+    tasks and never compares a lookup with points far outside its range. The series is read once.
     """
-    points = series.withColumn("hour", period_number("ts", HOUR))
-    hours = points.groupBy("entity", "hour").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    wanted = checkpoint(wanted)
+    points = checkpoint(points_of(wanted, series).withColumn("hour", period_number("ts", HOUR)))
+    hours = points.groupBy("entity", "hour").agg(F.expr("sort_array(collect_set(ts)) AS times"))
+    in_range = in_range_sql("ts", "ts")
+    probes = checkpoint(
+        salted_join(wanted, hours, ["entity"])
+        .where(in_range_sql("times[0]", "element_at(times, -1)"))
+        .where(f"exists(times, ts -> {in_range})")
+        .select(*wanted.columns, "hour")
     )
-    probes = checkpoint(join_overlapping_hours(wanted, hours).drop("first_ts", "last_ts"))
-    same_hour = salted_join_with_copies(probes, points, ["entity", "hour"])
-    found = same_hour.where(in_range_sql("ts", "ts"))
-    # An overlapping hour without a point in range encloses the range, so it is the only probe of
-    # its lookup, and the lookup is reported as empty exactly once.
-    times = points.selectExpr("entity AS stored_entity", "hour AS stored_hour", "ts").distinct()
-    hit = f"entity = stored_entity AND hour = stored_hour AND {in_range_sql('ts', 'ts')}"
-    empty = probes.join(times, F.expr(hit), "left_anti")
+    found = salted_join_with_copies(probes, points, ["entity", "hour"]).where(in_range)
+    empty = wanted.exceptAll(probes.drop("hour"))
     return union_all(found, empty).select(*wanted.columns, "ts", "frequency").drop("start", "stop")
 
 
 def fetch_series(wanted: DataFrame, series: DataFrame, span: TimeRange) -> DataFrame:
     """The points in one range for each row's `entity`, or one null point if it has none."""
     wanted = checkpoint(wanted)
-    points = series.where(span.holds("ts"))
+    points = checkpoint(points_of(wanted, series.where(span.holds("ts"))))
     return _with_empty_series(salted_join_with_copies(wanted, points, ["entity"]), wanted, points)
 
 
 def fetch_chart_series(members: DataFrame, series: DataFrame, span: TimeRange) -> DataFrame:
     """Like `fetch_series`, for a chart's few members, whose join needs no lanes."""
-    points = series.where(span.holds("ts"))
+    points = checkpoint(points_of(members, series.where(span.holds("ts"))))
     return _with_empty_series(members.join(points, "entity"), members, points)
 
 
-def _with_empty_series(found: DataFrame, wanted: DataFrame, points: DataFrame) -> DataFrame:
+def _with_empty_series(found: DataFrame, wanted: DataFrame, matches: DataFrame) -> DataFrame:
     # An outer join could neither broadcast the lookups nor split a popular entity's points.
-    empty = wanted.join(points.select("entity").distinct(), "entity", "left_anti")
+    empty = wanted.join(matches.select("entity").distinct(), "entity", "left_anti")
     return union_all(found, empty).select(*wanted.columns, "ts", "frequency")
 
 

@@ -16,6 +16,13 @@ OPEN_TAIL = 180
 # A cached series is extended only if it is more than 30 s behind.
 REFRESH_GUARD = 30
 
+# The exact count at second `t` between `(t0, c0)` and `(t1, c1)`. Only huge counts need decimals.
+ON_LINE = (
+    "coalesce(try_add(try_multiply(c0, t1 - t), try_multiply(c1, t - t0)) div (t1 - t0),"
+    " (cast(c0 AS decimal(19)) * cast(t1 - t AS decimal(12))"
+    " + cast(c1 AS decimal(19)) * cast(t - t0 AS decimal(12))) div (t1 - t0))"
+)
+
 
 def distinct_points(series: DataFrame) -> DataFrame:
     """One point per entity and time, with the largest frequency."""
@@ -57,15 +64,10 @@ def interpolate(series: DataFrame, span: TimeRange, step: int = CHART_STEP) -> D
         f"coalesce(lag(second) {in_order} + {step}, {origin}) AS first_filled",
     )
     filled_times = f"if(first_filled < t1, sequence(first_filled, t1 - 1, {step}), array())"
-    on_line = "try_add(try_multiply(c0, t1 - t), try_multiply(c1, t - t0)) div (t1 - t0)"
-    on_line_if_huge = (
-        "(cast(c0 AS decimal(19)) * cast(t1 - t AS decimal(12))"
-        " + cast(c1 AS decimal(19)) * cast(t - t0 AS decimal(12))) div (t1 - t0)"
-    )
     return gaps.selectExpr("*", f"explode(concat({filled_times}, array(t1))) AS t").selectExpr(
         "entity",
         "timestamp_seconds(t) AS ts",
-        f"if(t = t1, c1, coalesce({on_line}, {on_line_if_huge})) AS frequency",
+        f"if(t = t1, c1, {ON_LINE}) AS frequency",
         "t != t1 AS filled",
     )
 

@@ -56,6 +56,29 @@ def test_counting_reads_one_column_and_unrolls_windows_after_the_last_shuffle(
     assert plan.index("explode(sequence(first_slot") < plan.index("Exchange")
 
 
+@pytest.mark.parametrize("name", ["series_lookup", "search_series", "group_series"])
+def test_lookups_read_the_series_once(spark, recorded, final_plan, name):
+    plan = final_plan(ANALYSES[name](spark, recorded))
+    assert plan.count("ReadSchema: struct<entity:string,ts:timestamp") == 1
+
+
+@pytest.mark.parametrize("name", ["group_series", "latest_top_series"])
+def test_the_names_of_a_chart_reach_the_scan(spark, recorded, final_plan, name):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(ANALYSES[name](spark, recorded))
+    assert re.search(r"PushedFilters: \[.*In\(entity", plan)
+
+
+def test_the_cutoff_is_applied_ahead_of_the_shuffles(spark, recorded, final_plan):
+    plan = final_plan(ANALYSES["window_cutoff"](spark, recorded))
+    assert re.search(r"Filter .* >= 2024-10-19", plan[plan.rindex("hashpartitioning") :])
+
+
+def test_the_rollup_multiplies_rows_only_after_reducing_them(spark, recorded, final_plan):
+    plan = final_plan(ANALYSES["entity_rollup"](spark, recorded))
+    assert plan.count("Expand") == 1 and plan.index("Expand") < plan.rindex("HashAggregate")
+
+
 def test_boards_are_cut_to_size_before_the_shuffle(spark, recorded, final_plan):
     assert "row_number(), 10, Partial" in final_plan(ANALYSES["top_entities"](spark, recorded))
 
@@ -72,5 +95,12 @@ def test_only_measured_small_frames_are_broadcast(spark, final_plan, size, is_br
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 
+def test_nested_values_count_toward_the_weight_of_a_frame(spark, final_plan):
+    nested = spark.range(1).selectExpr("id", "array(map(1, struct(repeat('x', 999)))) AS heavy")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(100).join(broadcast_if_small(nested, max_bytes=999), "id")
+        assert "BroadcastHashJoin" not in final_plan(joined)
+
+
 def test_a_scan_with_enough_splits_is_not_shuffled(spark, final_plan):
     assert "Exchange" not in final_plan(spread(spark.range(0, 100, 1, 64)))
