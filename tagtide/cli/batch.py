@@ -4,15 +4,27 @@ from argparse import Namespace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtide import schemas
 from tagtide.cli import options
-from tagtide.cli.options import RANGE, STOP_LIST, WINDOWS, path, range_of, switch, windows_of
+from tagtide.cli.options import (
+    RANGE,
+    STOP_LIST,
+    WINDOWS,
+    optional,
+    path,
+    range_of,
+    switch,
+    windows_of,
+)
 from tagtide.functions.times import MINUTE, TimeRange
+from tagtide.functions.words import search_tokens
 from tagtide.jobs import archiving, dashboard, exports, history
-from tagtide.operators.lookups import listed_entities
+from tagtide.operators.charts import Filling
+from tagtide.operators.lookups import chart_members, listed_entities
 from tagtide.plans.catalog import analyses
-from tagtide.sources.folders import read_files
+from tagtide.sources.folders import Folder, read_files
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
 from tagtide.sources.text import read_lines
 
@@ -32,6 +44,10 @@ _DOCUMENTS = path("--output", "the folder of published documents")
 _QUARANTINE = path("--quarantine", "the folder that collects rejects")
 _RECOVERY = options.line_output("--recovery-output", "where to publish the new count lines")
 _SINGLE_FILE = switch("--single-file", "write one file, through one task, instead of shards")
+_FILLING = {
+    **switch("--fill-gaps", "fill the gaps of a series along straight lines"),
+    **switch("--zero-tail", "add zeros after the last point of a series"),
+}
 
 
 def _series(spark: SparkSession, args: Namespace, span: TimeRange | None = None) -> DataFrame:
@@ -63,10 +79,13 @@ def import_table(spark: SparkSession, args: Namespace) -> None:
     StoredTable(spark, args.table, layout).append(read_files(spark, args.input, layout.schema))
 
 
-@command(_ARCHIVE, path("--output", "the stored table to fill, which may be the archive itself"))
+@command(_ARCHIVE, optional("--output", "a stored table to fill instead of the archive itself"))
 def archive_compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite the archive with one row per tweet."""
-    archiving.compact(_archive(spark, args), StoredTable(spark, args.output, ARCHIVE_LAYOUT))
+    target = args.output or args.archive
+    in_place = Folder(spark, target).uri() == Folder(spark, args.archive).uri()
+    source = None if in_place else _archive(spark, args)
+    archiving.compact(StoredTable(spark, target, ARCHIVE_LAYOUT), source)
 
 
 @command(
@@ -188,6 +207,12 @@ def publish_board(spark: SparkSession, args: Namespace) -> None:
     dashboard.export_board(read_files(spark, args.input, schemas.PUSHES), args.output)
 
 
+@command(path("--table", "the table that holds the board"), _DOCUMENTS)
+def serve_board(spark: SparkSession, args: Namespace) -> None:
+    """Publish the JSON document of the stored board."""
+    dashboard.serve_board(StoredTable(spark, args.table, dashboard.BOARD_LAYOUT), args.output)
+
+
 @command(path("--groups", "Parquet files of chart members"), _SERIES, RANGE, _DOCUMENTS)
 def publish_charts(spark: SparkSession, args: Namespace) -> None:
     """Publish the JSON document of every named chart."""
@@ -202,6 +227,43 @@ def answer_requests(spark: SparkSession, args: Namespace) -> None:
     dashboard.answer_requests(requests, _series(spark, args), args.output)
 
 
+@command(_REQUESTS, _SERIES, RANGE, _OUTPUT, _FILLING)
+def chart_requests(spark: SparkSession, args: Namespace) -> None:
+    """Answer all requests with charts, each in its own range or else in the given one."""
+    requests = read_files(spark, args.requests, schemas.REQUESTS)
+    points, filling = _series(spark, args), Filling(args.fill_gaps, args.zero_tail)
+    dashboard.export_filled_charts(requests, points, range_of(args), filling, args.output)
+
+
+def _charted_names(spark: SparkSession, args: Namespace) -> DataFrame:
+    chosen = [choice for choice in (args.names, args.search, args.group) if choice is not None]
+    if len(chosen) != 1 or (args.group is None) != (args.groups is None):
+        raise SystemExit("Give one of --names, --search, or --group with --groups")
+    if args.group is not None:
+        groups = read_files(spark, args.groups, schemas.GROUPS)
+        return chart_members(groups.where(F.col("group_name") == args.group))
+    names = search_tokens("typed") if args.names is None else F.split("typed", ",")
+    typed = spark.range(1).select(F.lit(chosen[0]).alias("typed"))
+    return typed.select(F.explode(names).alias("entity"))
+
+
+@command(
+    optional("--names", "chart these entities", "#A,@B"),
+    optional("--search", "chart the entities in this text", "TEXT"),
+    optional("--group", "chart this group's members", "NAME"),
+    optional("--groups", "Parquet files of chart members"),
+    _SERIES,
+    RANGE,
+    _OUTPUT,
+    _FILLING,
+)
+def chart(spark: SparkSession, args: Namespace) -> None:
+    """Write the JSON document of some names, a search or a group in any range."""
+    names, span = _charted_names(spark, args), range_of(args)
+    filling = Filling(args.fill_gaps, args.zero_tail)
+    dashboard.export_chart(names, _series(spark, args, span), span, filling, args.output)
+
+
 @command(
     path("--cache", "the cache table"),
     _SERIES,

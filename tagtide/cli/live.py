@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide import schemas
 from tagtide.cli import options
 from tagtide.cli.options import STOP_LIST, TRACK_LIST, WINDOWS, choice, line_output, path, seconds
-from tagtide.functions.times import HOUR, MINUTE, TEN_MINUTES
+from tagtide.functions.times import MINUTE, TEN_MINUTES
 from tagtide.jobs import archiving, chain, collectors, dashboard, loaders, signals, totals, trending
 from tagtide.sources.folders import stream_files
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
-from tagtide.sources.text import stream_lines
+from tagtide.sources.text import stream_lines, stream_records
 from tagtide.sources.topics import open_topic
 from tagtide.streaming.intake import limit_clock_lead
 from tagtide.streaming.job import LiveJob
@@ -27,7 +27,7 @@ _LANDED_SCHEMAS = {"pulls": schemas.PULLS, "pushes": schemas.PUSHES, "loads": sc
 def _input(*formats: str) -> options.Options:
     return {
         **path("--input", "a folder or, for records and envelopes, kafka://host:port/name"),
-        **choice("--input-format", list(formats), "what the input holds"),
+        **choice("--input-format", list(formats), "what the input holds; tweets: JSON lines"),
         "--batch-limit": {"type": int, "metavar": "N", "help": "files or Kafka messages per batch"},
     }
 
@@ -40,6 +40,8 @@ def _open_input(spark: SparkSession, args: Namespace) -> DataFrame:
             return open_topic(args.input, args.batch_limit).stream_envelopes(spark)
         case "text":
             return stream_lines(spark, args.input, args.batch_limit)
+        case "tweets":
+            return stream_records(spark, args.input, args.batch_limit)
         case landed:
             return stream_files(spark, args.input, _LANDED_SCHEMAS[landed], args.batch_limit)
 
@@ -65,7 +67,8 @@ _CLOCK_LEAD = {
         "help": "reject tweets that are dated later than this after their arrival",
     }
 }
-_FEED = _input("records", "envelopes") | _CLOCK_LEAD
+_FEED = _input("records", "envelopes", "tweets") | _CLOCK_LEAD
+_ENVELOPES = _input("envelopes", "records", "tweets") | _CLOCK_LEAD
 _LINES = _input("records", "loads", "text") | path("--series", "the series table")
 _OUTPUT = line_output("--output", "where to publish")
 _LATENESS = {
@@ -76,6 +79,21 @@ _LATENESS = {
         "help": "how long to wait for late tweets, or 'unlimited' (default: 0)",
     }
 }
+_MEMORY = {
+    "--memory": {
+        "type": int,
+        "metavar": "SECONDS",
+        "help": "forget older windows and quarantine their tweets (default: never)",
+    }
+}
+_BUNDLE = {
+    "--bundle": {
+        "type": int,
+        "metavar": "N",
+        "help": "save state by publishing N windows at a time, with the last of them",
+    }
+}
+_BOARD = path("--table", "the table that holds the board")
 _RUNNING = path("--state", "the job's own folder, from which it resumes") | choice(
     "--mode", list(_MODES), "run forever, stop when up to date, or also close all that is open"
 )
@@ -105,8 +123,7 @@ def publish_envelopes(spark: SparkSession, args: Namespace) -> LiveJob:
 
 
 @live_command(
-    _input("envelopes", "records"),
-    _CLOCK_LEAD,
+    _ENVELOPES,
     line_output("--output", "where to publish count lines"),
     line_output("--top-output", "where to publish board lines", required=False),
     line_output("--totals-output", "where to publish all-time totals", required=False),
@@ -114,6 +131,7 @@ def publish_envelopes(spark: SparkSession, args: Namespace) -> LiveJob:
     STOP_LIST,
     WINDOWS,
     _LATENESS,
+    _BUNDLE,
 )
 def trends(spark: SparkSession, args: Namespace) -> LiveJob:
     """Publish sliding counts and, if asked, each window's top ten and the all-time totals."""
@@ -127,6 +145,7 @@ def trends(spark: SparkSession, args: Namespace) -> LiveJob:
         windows=options.windows_of(args),
         lateness=args.lateness,
         totals_every=args.totals_every,
+        bundle=args.bundle,
     )
 
 
@@ -135,7 +154,7 @@ def trends(spark: SparkSession, args: Namespace) -> LiveJob:
     _OUTPUT,
     WINDOWS,
     seconds("--delay", MINUTE, "time from a count's first arrival to its publication"),
-    seconds("--memory", 24 * HOUR, "how long published windows are remembered"),
+    _MEMORY,
 )
 def early_counts(spark: SparkSession, args: Namespace) -> LiveJob:
     """Publish each sliding count once, soon after its first occurrence arrives."""
@@ -152,7 +171,7 @@ def arrival_counts(spark: SparkSession, args: Namespace) -> LiveJob:
 
 @live_command(_FEED, _OUTPUT, WINDOWS)
 def on_time_counts(spark: SparkSession, args: Namespace) -> LiveJob:
-    """Publish sliding counts that allow no lateness, and log how much is dropped."""
+    """Publish sliding counts that allow no lateness, and report how much is dropped."""
     windows = options.windows_of(args)
     return trending.on_time_counts(_stream(spark, args), args.output, args.state, windows)
 
@@ -206,15 +225,11 @@ def pickups(spark: SparkSession, args: Namespace) -> LiveJob:
     return signals.retweet_pickups(feed, args.output, args.state, args.within, args.lateness)
 
 
-@live_command(
-    _input("pulls", "envelopes", "records"),
-    path("--archive", "the archive table"),
-    options.switch("--same-hours-only", "look for a tweet's id only in the hour of its time"),
-)
+@live_command(_input("pulls", "envelopes", "records", "tweets"), path("--archive", "the archive"))
 def archive_ingest(spark: SparkSession, args: Namespace) -> LiveJob:
     """Move delivered tweets into the archive, each once."""
     table = StoredTable(spark, args.archive, ARCHIVE_LAYOUT)
-    return archiving.ingest(_stream(spark, args), table, args.state, args.same_hours_only)
+    return archiving.ingest(_stream(spark, args), table, args.state)
 
 
 @live_command(_LINES)
@@ -231,16 +246,47 @@ def series_upsert(spark: SparkSession, args: Namespace) -> LiveJob:
     return loaders.upsert_line_stream(_line_stream(spark, args, "recovery"), table, args.state)
 
 
-@live_command(_input("pushes"), path("--table", "the table that holds the board"))
+@live_command(_input("loads"), path("--series", "the series table"))
+def series_load(spark: SparkSession, args: Namespace) -> LiveJob:
+    """Append live loads and apply recovery loads side by side, as if in the order of their ids."""
+    table = StoredTable(spark, args.series, loaders.TRACED_LAYOUT)
+    return loaders.append_and_repair(_stream(spark, args), table, args.state)
+
+
+@live_command(_input("pushes", "records"), _BOARD, options.optional("--documents", "serve it here"))
 def keep_board(spark: SparkSession, args: Namespace) -> LiveJob:
-    """Keep the newest of the pushed boards."""
+    """Keep the newest of the boards that are pushed, or published on a topic."""
     table = StoredTable(spark, args.table, dashboard.BOARD_LAYOUT)
-    return dashboard.keep_current_board(_stream(spark, args), table, args.state)
+    return dashboard.keep_current_board(_stream(spark, args), table, args.state, args.documents)
+
+
+@live_command(
+    _ENVELOPES,
+    path("--top-output", "the topic of board lines: a folder or kafka://host:port/name"),
+    _BOARD,
+    path("--documents", "the folder of published documents"),
+    STOP_LIST,
+    WINDOWS,
+    _LATENESS,
+)
+def feed_to_board(spark: SparkSession, args: Namespace) -> LiveJob:
+    """Rank the feed, publish board lines, keep the newest board and serve its JSON document."""
+    return chain.feed_to_board(
+        _stream(spark, args),
+        open_topic(args.top_output),
+        StoredTable(spark, args.table, dashboard.BOARD_LAYOUT),
+        args.documents,
+        args.state,
+        args.stop_list,
+        options.windows_of(args),
+        args.lateness,
+    )
 
 
 @options.registering(
     COMMANDS,
-    _input("records"),
+    _input("records", "tweets"),
+    _CLOCK_LEAD,
     path("--folder", "where the chain keeps its topics, tables and state"),
     options.switch("--drain", "close all open windows, as the event is over"),
     TRACK_LIST,
@@ -249,6 +295,7 @@ def keep_board(spark: SparkSession, args: Namespace) -> LiveJob:
 )
 def feed_to_series(spark: SparkSession, args: Namespace) -> None:
     """Collect, archive, count and load what the feed holds so far."""
-    windows = options.windows_of(args)
-    feed = _stream(spark, args)
-    chain.feed_to_series(feed, args.folder, args.track_list, windows, args.lateness, args.drain)
+    feed, windows = _open_input(spark, args), options.windows_of(args)
+    chain.feed_to_series(
+        feed, args.folder, args.track_list, windows, args.lateness, args.drain, args.max_clock_lead
+    )

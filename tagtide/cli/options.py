@@ -58,6 +58,11 @@ def path(flag: str, purpose: str) -> Options:
     return {flag: {"required": True, "metavar": "PATH", "help": purpose}}
 
 
+def optional(flag: str, purpose: str, metavar: str = "PATH") -> Options:
+    """A text, by default a path, that may be left out."""
+    return {flag: {"metavar": metavar, "help": purpose}}
+
+
 def line_output(flag: str, purpose: str, required: bool = True) -> Options:
     """Where lines are published."""
     described = f"{purpose}: a topic's folder, kafka://host:port/name or text:folder"

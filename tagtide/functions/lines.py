@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tagtide.functions.times import format_utc, parse_iso_seconds
 
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
-_PUBLISHED_PAIR = r"(?s),([#@].*?),([0-9]+)(?=,[#@]|\z)"
 _FRACTION_AND_ZONE = len(".000Z")
 
 
@@ -65,9 +64,3 @@ def count_line_fields(time: str, line: str = "line") -> list[Column]:
         F.substring(line, F.length(head) + 2, name_length).alias("entity"),
         tail.cast("bigint").alias("cnt"),
     ]
-
-
-def board_line_entries(line: str = "line") -> Column:
-    """The `(entity, cnt)` of a board line that a job published, keeping commas in names."""
-    names, counts = (F.regexp_extract_all(line, F.lit(_PUBLISHED_PAIR), group) for group in (1, 2))
-    return F.arrays_zip(names, counts).cast("array<struct<entity: string, cnt: bigint>>")

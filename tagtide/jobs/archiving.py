@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import cached, checkpoint, spread
+from tagtide.frames import cached, spread
 from tagtide.operators import archive
 from tagtide.operators.deliveries import pulled_messages, with_payload
 from tagtide.operators.parsing import IS_OK, rejects
-from tagtide.sources.stored import StoredTable
+from tagtide.sources.stored import IdLayout, StoredTable
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
+ID_LAYOUT = IdLayout("id bigint", order=("id",))
 REPORT = "delivery_id bigint, messages bigint, accepted bigint, added bigint, status string"
 
 
@@ -30,31 +31,30 @@ def _messages(deliveries: DataFrame, batch: Batch) -> DataFrame:
 
 
 def append_new_tweets(
-    flattened: DataFrame, table: StoredTable, tag: str | None = None, same_hours_only: bool = False
+    flattened: DataFrame, table: StoredTable, tag: str | None = None, ids: StoredTable | None = None
 ) -> None:
     """Append the first accepted message of every id that the archive does not have yet.
 
-    A redelivered tweet has the time of its first copy. `same_hours_only` relies on that and looks
-    for ids only in the hours of the messages, so that the cost does not grow with the archive.
+    `ids` is an `ID_LAYOUT` table that is brought up to date with the archive, whoever wrote to it.
+    Only its ranges that the messages touch are read, so the cost does not grow with the archive.
     """
-    stored = table.read_hours_of(flattened.where(IS_OK)) if same_hours_only else table.read()
+    stored = ids.mirror(table).read_hours_of(flattened.where(IS_OK)) if ids else table.read()
     table.append(archive.not_yet_stored(archive.first_per_id(flattened), stored, ["id"]), tag)
 
 
-def ingest(
-    deliveries: DataFrame, table: StoredTable, state_dir: str, same_hours_only: bool = False
-) -> LiveJob:
+def ingest(deliveries: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
     """Move a stream of pulls, envelopes or topic records into the archive, each tweet once.
 
     Rejects go to the job's `quarantine` log, and a `REPORT` per delivery to its `reports` log.
     """
     job = LiveJob(deliveries.sparkSession, state_dir)
+    ids = StoredTable(job.spark, f"{state_dir}/ids", ID_LAYOUT)
 
     def load(delivered: DataFrame, batch: Batch) -> None:
         flattened = archive.flatten_messages(_messages(spread(delivered), batch))
         undecoded = F.expr("if(tweet_json IS NULL, data_b64, NULL)")
         with cached(flattened.withColumn("data_b64", undecoded)) as messages:
-            append_new_tweets(messages, table, batch.tag, same_hours_only)
+            append_new_tweets(messages, table, batch.tag, ids)
             refused = rejects(messages, "delivery_id", "coalesce(tweet_json, data_b64)")
             job.log("quarantine").append(refused, batch.tag)
             # Reading back what the batch added keeps the report right when the batch is replayed.
@@ -66,8 +66,13 @@ def ingest(
     return job.then(Stage("archive", deliveries, load))
 
 
-def compact(rows: DataFrame, table: StoredTable) -> DataFrame:
-    """Make one row per id the content of a table. Returns those rows with their `copies`."""
-    kept = checkpoint(archive.compact(rows))
-    table.replace(kept)
-    return kept
+def compact(table: StoredTable, source: DataFrame | None = None) -> None:
+    """Rewrite a table with one row per id, of `source` or else of its own rows.
+
+    Rows that are appended to the table meanwhile stay.
+    """
+
+    def kept(snapshot: StoredTable) -> DataFrame:
+        return table.in_ranges(archive.compact(snapshot.read() if source is None else source))
+
+    table.rewrite(kept)

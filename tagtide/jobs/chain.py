@@ -1,13 +1,15 @@
-"""All jobs in a row, from the raw feed to the table that charts are drawn from."""
+"""Several jobs in a row, from the feed to what the dashboard draws."""
 
 from pyspark.sql import DataFrame
 
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
-from tagtide.jobs import archiving, collectors, loaders, trending
+from tagtide.jobs import archiving, collectors, dashboard, loaders, trending
 from tagtide.sources.folders import Folder
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
-from tagtide.sources.topics import FolderTopic
+from tagtide.sources.topics import FolderTopic, Topic
+from tagtide.streaming.intake import limit_clock_lead
+from tagtide.streaming.job import LiveJob
 
 
 def feed_to_series(
@@ -17,6 +19,7 @@ def feed_to_series(
     windows: Windows = TRENDING_WINDOWS,
     lateness: int | None = 0,
     drain: bool = False,
+    max_clock_lead: int | None = None,
 ) -> StoredTable:
     """Collect, archive, count and load what the feed holds, and return the series table.
 
@@ -35,6 +38,8 @@ def feed_to_series(
     collectors.publish_envelopes(feed, envelopes, f"{state}/collect", track).catch_up()
     published = envelopes.stream_envelopes(spark)
     archiving.ingest(published, archive, f"{state}/archive").catch_up()
+    if max_clock_lead is not None:
+        published = limit_clock_lead(published, max_clock_lead)
     counter = trending.trending(
         published, lines, f"{state}/count", windows=windows, lateness=lateness
     )
@@ -44,3 +49,25 @@ def feed_to_series(
         counter.catch_up()
     loaders.append_lines(lines.stream(spark), series, f"{state}/load").catch_up()
     return series
+
+
+def feed_to_board(
+    feed: DataFrame,
+    lines: Topic,
+    table: StoredTable,
+    document_dir: str,
+    state_dir: str,
+    stop: TermList = UNSET,
+    windows: Windows = TRENDING_WINDOWS,
+    lateness: int | None = 0,
+) -> LiveJob:
+    """Rank each closed window, publish its board line, store the newest board and serve it.
+
+    The last stage reads the published lines back as a stream. The dashboard's document is made
+    from the `BOARD_LAYOUT` table alone, and lists nothing until the first window has closed.
+    """
+    if isinstance(lines, FolderTopic):
+        Folder(feed.sparkSession, lines.path).create()
+    dashboard.serve_board(table, document_dir)
+    job = trending.trending(feed, None, state_dir, lines, None, stop, windows, lateness)
+    return job.then(dashboard.board_stage(job, lines.stream(job.spark), table, document_dir))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tagtide import schemas
 from tagtide.frames import cached, checkpoint, spread
 from tagtide.functions.times import TimeRange
-from tagtide.operators import boards, documents, series
-from tagtide.operators.lookups import validate_requests
+from tagtide.operators import boards, charts, documents, series
+from tagtide.operators.charts import Filling
+from tagtide.operators.lookups import requested_entities, validate_requests
 from tagtide.operators.parsing import IS_OK, rejects
 from tagtide.sources.folders import BatchLog, new_tag
 from tagtide.sources.stored import Layout, StoredTable
-from tagtide.sources.text import publish_documents, write_lines
+from tagtide.sources.text import publish_documents, read_document, write_lines
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
 BOARD_LAYOUT = Layout(
@@ -20,25 +21,51 @@ BOARD_LAYOUT = Layout(
 )
 CACHE_LAYOUT = Layout(f"{schemas.SERIES}, origin string", order=("entity", "ts"))
 ANSWER = "request_id bigint, status string, entity_count int, point_count bigint, body string"
+CHART = (
+    "request_id bigint, entity_count int, point_count bigint, filled_count bigint,"
+    " count_sum bigint, body string"
+)
 
 BOARD_DOCUMENT_NAME = "top"
 _EMPTY_BOARD_DOCUMENT = '{"entities":[]}'
 
 
-def keep_current_board(pushes: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
-    """Keep the current board of a stream of pushes as the single row of a `BOARD_LAYOUT` table.
+def serve_board(table: StoredTable, path: str) -> None:
+    """Publish the document of the stored board, unless it is the one that is being served."""
+    stored = table.read().selectExpr("board_time", "entries.entity AS names")
+    documents = boards.with_board_document(stored).select("body").take(1)
+    body = documents[0].body if documents else _EMPTY_BOARD_DOCUMENT
+    if body != read_document(table.spark, path, BOARD_DOCUMENT_NAME):
+        document = [F.lit(BOARD_DOCUMENT_NAME).alias("name"), F.lit(body).alias("body")]
+        publish_documents(table.spark.range(0, 1, 1, 1).select(document), path)
 
-    The stored board competes with each batch, so it never goes back in time.
-    """
-    job = LiveJob(pushes.sparkSession, state_dir)
 
-    def handle(pushed: DataFrame, batch: Batch) -> None:
-        with cached(boards.parse_pushes(spread(pushed))) as parsed:
+def board_stage(
+    job: LiveJob, messages: DataFrame, table: StoredTable, document_dir: str | None
+) -> Stage:
+    """The stage that keeps, and may serve, the current board of pushes or of a topic's lines."""
+
+    def handle(received: DataFrame, batch: Batch) -> None:
+        parse = boards.parse_pushes if "body" in received.columns else boards.parse_board_records
+        with cached(parse(spread(received))) as parsed:
             job.log("quarantine").append(rejects(parsed, "push_id", "body"), batch.tag)
-            contenders = boards.valid_boards(parsed).unionByName(table.read())
-            table.replace(boards.current_board(contenders), batch.tag)
+            offers = boards.valid_boards(parsed)
+            table.rewrite(lambda old: boards.current_board(offers.union(old.read())), batch.tag)
+        if document_dir:
+            serve_board(table, document_dir)
+
+    return Stage("board", messages, handle)
 
-    return job.then(Stage("board", pushes, handle))
+
+def keep_current_board(
+    messages: DataFrame, table: StoredTable, state_dir: str, document_dir: str | None = None
+) -> LiveJob:
+    """Keep the current board of a stream as the single row of a `BOARD_LAYOUT` table.
+
+    The stored board competes with each batch, so it never goes back in time.
+    """
+    job = LiveJob(messages.sparkSession, state_dir)
+    return job.then(board_stage(job, messages, table, document_dir))
 
 
 def load_board_history(pushes: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -66,22 +93,49 @@ def export_charts(groups: DataFrame, points: DataFrame, span: TimeRange, path: s
     return charts
 
 
+def _write_answers(answers: DataFrame, path: str) -> None:
+    header = "rtrim('}', to_json(struct(* EXCEPT (body))))"
+    write_lines(answers.selectExpr(f"""concat({header}, ',"body":', body, '}}') AS line"""), path)
+
+
 def answer_requests(requests: DataFrame, points: DataFrame, path: str) -> None:
     """Write one JSON line per request for data: an `ANSWER` whose `body` is a nested object."""
-    answers = documents.answer_requests(validate_requests(requests), points)
-    header = "rtrim('}', to_json(struct(request_id, status, entity_count, point_count)))"
-    write_lines(answers.selectExpr(f"""concat({header}, ',"body":', body, '}}') AS line"""), path)
+    _write_answers(documents.answer_requests(validate_requests(requests), points), path)
+
+
+def export_filled_charts(
+    requests: DataFrame, points: DataFrame, span: TimeRange, filling: Filling, path: str
+) -> None:
+    """Write a `CHART` for each request to `answers`, or its error to `refused`, as JSON lines.
+
+    A request without bounds gets the range `span`.
+    """
+    validated = checkpoint(charts.bounded_requests(validate_requests(requests), span, filling))
+    _write_answers(documents.refusals(validated), f"{path}/refused")
+    wanted = requested_entities(validated.where(IS_OK))
+    answers = charts.filled_documents(wanted, points, "request_id", filling)
+    _write_answers(answers, f"{path}/answers")
+
+
+def export_chart(
+    names: DataFrame, points: DataFrame, span: TimeRange, filling: Filling, path: str
+) -> None:
+    """Write one `CHART` of the entities in `names`, in one range, to `answers`."""
+    lookup = {"request_id": F.lit(0), "start": F.lit(span.start), "stop": F.lit(span.stop)}
+    # The null name makes a document even if there is no other.
+    wanted = names.select("entity").union(names.sparkSession.sql("SELECT NULL")).distinct()
+    chart = charts.filled_documents(wanted.withColumns(lookup), points, "request_id", filling)
+    _write_answers(chart, f"{path}/answers")
 
 
-def read_answers(spark: SparkSession, path: str) -> DataFrame:
-    """The answers that `answer_requests` wrote, with each `body` as JSON text."""
-    return spark.read.schema(ANSWER).json(path, mode="FAILFAST")
+def read_answers(spark: SparkSession, path: str, schema: str = ANSWER) -> DataFrame:
+    """Answers that were written as JSON lines, with each `body` as JSON text."""
+    return spark.read.schema(schema).json(path, mode="FAILFAST")
 
 
 def refresh_cache(
     cache: StoredTable, points: DataFrame, purged: DataFrame, span: TimeRange, force: bool = False
 ) -> DataFrame:
     """Refresh a `CACHE_LAYOUT` table and return its points in range. `force` reloads them all."""
-    snapshot = cache.read(lambda _: not force)
-    cache.replace(series.refresh(snapshot, points, purged, span))
+    cache.rewrite(lambda old: series.refresh(old.read(lambda _: not force), points, purged, span))
     return cache.read().where(span.holds("ts"))

@@ -1,13 +1,20 @@
 """Jobs that load count lines `(line_id, load_id, line)` into the series table."""
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from tagtide import schemas
 from tagtide.frames import cached, checkpoint
 from tagtide.operators import loads
 from tagtide.sources.folders import BatchLog, new_tag
-from tagtide.sources.stored import StoredTable
+from tagtide.sources.stored import SERIES_LAYOUT, StoredTable
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
+# A series whose points say where they came from. Those without a load precede all loads.
+TRACED_LAYOUT = replace(SERIES_LAYOUT, schema=f"{schemas.SERIES}, origin string, load_id bigint")
+
 APPEND_REPORT = "load_id bigint, received bigint, inserted bigint, status string"
 UPSERT_REPORT = (
     "load_id bigint, received bigint, accepted bigint, deleted bigint, inserted bigint,"
@@ -43,8 +50,11 @@ def append_lines(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJo
 
 
 def upsert_points(points: DataFrame, table: StoredTable, tag: str | None = None) -> None:
-    """Replace the stored points that share a key with a new one, rewriting only their hours."""
-    table.rewrite_hours(loads.upsert_points(table.read_hours_of(points), points), tag)
+    """Replace the stored points that share a key with a new one, rewriting only their hours.
+
+    Points that are appended meanwhile stay, as if they had come just afterwards.
+    """
+    table.rewrite_hours(lambda old: loads.upsert_points(old.read_hours_of(points), points), tag)
 
 
 def upsert_lines(
@@ -61,8 +71,7 @@ def upsert_lines(
         # The report comes first: once the table has changed, a replay would count other deletions.
         report = loads.load_report(parsed, ["load_id"], loads.replaced_per_load(parsed, stored))
         BatchLog(f"{log_dir}/reports").append(report, tag)
-        points = checkpoint(loads.latest_points(parsed))
-        table.rewrite_hours(loads.upsert_points(stored, points), tag)
+        upsert_points(checkpoint(loads.latest_points(parsed)), table, tag)
 
 
 def upsert_line_stream(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
@@ -72,3 +81,49 @@ def upsert_line_stream(lines: DataFrame, table: StoredTable, state_dir: str) ->
         upsert_lines(_as_loads(rows, batch), table, state_dir, batch.tag)
 
     return LiveJob(lines.sparkSession, state_dir).then(Stage("upsert", lines, load))
+
+
+def _remove_replaced(table: StoredTable, points: DataFrame) -> None:
+    if loads.has_replaced(table.read_hours_of(points)):
+        table.rewrite_hours(lambda old: loads.without_replaced(old.read_hours_of(points)))
+
+
+def append_and_repair(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
+    """Load `live` and `recovery` lines into a `TRACED_LAYOUT` table, as two independent writers.
+
+    However their batches interleave, the table ends as if all loads had come in `load_id` order,
+    with recovery first on ties. For each writer looks at its hours again after it has written, and
+    removes the points that a repair should have replaced; one of the two always sees the other.
+
+    Invalid lines go to the job's `quarantine` log. Its `reports` log gets an `UPSERT_REPORT` per
+    load and `channel`, where `deleted` counts the rows that were there when the load came.
+    """
+    job = LiveJob(lines.sparkSession, state_dir)
+
+    def append(parsed: DataFrame, tag: str) -> DataFrame:
+        points = parsed.where(loads.IS_LOADABLE).withColumnRenamed("channel", "origin")
+        report(parsed, points.selectExpr("origin", "load_id", "0L deleted", "1L inserted"), tag)
+        table.append(points, tag)
+        return points
+
+    def repair(parsed: DataFrame, tag: str) -> DataFrame:
+        points = checkpoint(loads.repair_points(parsed))
+        report(parsed, loads.repair_effects(table.read_hours_of(points), points), tag)
+        table.rewrite_hours(
+            lambda old: loads.without_replaced(old.read_hours_of(points).unionByName(points)), tag
+        )
+        return points
+
+    def report(parsed: DataFrame, effects: DataFrame, tag: str) -> None:
+        effects = effects.withColumnRenamed("origin", "channel")
+        job.log("reports").append(loads.load_report(parsed, ["channel", "load_id"], effects), tag)
+        job.log("quarantine").append(loads.skipped_lines(parsed), tag)
+
+    def writer(channel: str, write: Callable[[DataFrame, str], DataFrame]) -> Stage:
+        def load(rows: DataFrame, batch: Batch) -> None:
+            with cached(loads.parse_count_lines(rows)) as parsed:
+                _remove_replaced(table, write(parsed, batch.tag))
+
+        return Stage(channel, lines.where(lines["channel"] == channel), load)
+
+    return job.then(writer("live", append), writer("recovery", repair))

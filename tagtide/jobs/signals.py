@@ -12,7 +12,7 @@ from tagtide.functions.times import TEN_MINUTES
 from tagtide.operators.tweets import IS_ENTITY, without_listed
 from tagtide.sources.topics import LineOutput
 from tagtide.streaming import aggregates
-from tagtide.streaming.intake import TALLIES, take_in, take_in_once, tally
+from tagtide.streaming.intake import Intake
 from tagtide.streaming.job import Handler, LiveJob, Stage
 
 ALERT = "bucket_start timestamp, entity string, cnt bigint, baseline_cnt bigint"
@@ -35,7 +35,7 @@ def burst_alerts(
 ) -> LiveJob:
     """Publish an `ALERT` when an entity's ten minutes stand far above its hour before."""
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = take_in(job, feed, lambda tweets: tally(tweets, TEN_MINUTES), TALLIES)
+    tallies = Intake(job, feed).tallies("bursts", TEN_MINUTES)
     unlisted = job.watermarked("bursts", without_listed(tallies, stop), "ts", lateness, IS_ENTITY)
     return job.then(Stage("bursts", aggregates.bursts(unlisted), _json_publisher(output)))
 
@@ -49,8 +49,7 @@ def entity_episodes(
 ) -> LiveJob:
     """Publish an `EPISODE` once an entity has been `quiet` for that many seconds."""
     job = LiveJob(feed.sparkSession, state_dir)
-    pane = min(quiet, _EPISODE_PANE)
-    tallies = take_in(job, feed, lambda tweets: tally(tweets, pane), TALLIES)
+    tallies = Intake(job, feed).tallies("episodes", min(quiet, _EPISODE_PANE))
     ends = job.watermarked("episodes", aggregates.pane_ends(tallies), "ts", lateness, IS_ENTITY)
     return job.then(Stage("episodes", aggregates.episodes(ends, quiet), _json_publisher(output)))
 
@@ -64,7 +63,9 @@ def retweet_pickups(
 ) -> LiveJob:
     """Publish a `PICKUP` for each tweet that is retweeted `within` its first seconds."""
     job = LiveJob(feed.sparkSession, state_dir)
-    seen = take_in_once(job, feed, aggregates.sightings, aggregates.SIGHTINGS)
+    seen = Intake(job, feed, each_id_once=True).feeds(
+        "pickups", lambda tweets, _: aggregates.sightings(tweets), aggregates.SIGHTINGS
+    )
     originals = job.watermarked("pickups", seen, "ts", lateness, keep="NOT as_retweet")
     retweets = job.watermarked("pickups", seen, "ts", lateness, keep="as_retweet")
     pickups = aggregates.pickups(originals, retweets, within)

@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide.frames import spread, sum_by
+from tagtide.frames import cached, spread, sum_by
 from tagtide.functions.lines import count_line
 from tagtide.functions.times import HOUR, MINUTE
 from tagtide.operators.archive import not_yet_stored
 from tagtide.operators.counts import entity_counts
 from tagtide.operators.parsing import IS_OK
 from tagtide.operators.tweets import archived_tweets, occurrences, with_total_marker
-from tagtide.sources.stored import Layout, StoredTable
+from tagtide.sources.stored import IdLayout, Layout, StoredTable
 from tagtide.sources.topics import LineOutput
 from tagtide.streaming import aggregates, timers
-from tagtide.streaming.intake import TALLIES, parse_feed, take_in, tally
+from tagtide.streaming.intake import Intake, parse_feed
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
-COUNTED_LAYOUT = Layout("id bigint, entity string", order=("id",))
+COUNTED_LAYOUT = IdLayout("id bigint, entity string", order=("id",))
 TOTALS_LAYOUT = Layout("entity string, archived bigint, tweets bigint", order=("entity",))
 _BATCHES_PER_FOLD = 100
 
 
-def totals_stage(tallies: DataFrame, output: LineOutput, every: int) -> Stage:
+def totals_stage(intake: Intake, output: LineOutput, every: int) -> Stage:
     """The stage that publishes `time,entity,count` for each total that changed."""
 
     def publish(changed: DataFrame, batch: Batch) -> None:
         output.publish(changed.select(count_line("as_of")), batch.tag)
 
-    return Stage("totals", aggregates.totals(tallies), publish, "update", every)
+    changed = aggregates.totals(intake.tallies("totals", HOUR))
+    return Stage("totals", changed, publish, "update", every)
 
 
 def running_totals(
@@ -35,8 +36,7 @@ def running_totals(
 ) -> LiveJob:
     """Publish the changed totals `every` so many seconds. Totals never expire."""
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = take_in(job, feed, lambda tweets: tally(tweets, HOUR), TALLIES)
-    return job.then(totals_stage(tallies, output, every))
+    return job.then(totals_stage(Intake(job, feed), output, every))
 
 
 def delayed_totals(
@@ -49,8 +49,7 @@ def delayed_totals(
         lines = updates.select(count_line("fired_at"), F.col("fired_at").alias("sent_at"))
         output.publish(lines, batch.tag)
 
-    arrivals = take_in(job, feed, timers.arrivals, timers.ARRIVALS)
-    return job.then(Stage(timers.STAGE, timers.total_updates(job, arrivals, delay), publish))
+    return job.then(timers.total_updates(job, feed, delay, publish))
 
 
 def _uses(tweets: DataFrame) -> DataFrame:
@@ -73,10 +72,11 @@ def resumed_totals(archive: DataFrame, feed: DataFrame, table_dir: str, state_di
         totals.append(counts.selectExpr("entity", f"{archived} AS archived", "cnt AS tweets"), tag)
 
     def handle(records: DataFrame, batch: Batch) -> None:
-        uses = _uses(parse_feed(spread(records)).where(IS_OK))
-        count(not_yet_stored(uses, counted.read(), ["id", "entity"]), batch.tag, archived="0L")
+        with cached(_uses(parse_feed(spread(records)).where(IS_OK))) as uses:
+            new = not_yet_stored(uses, counted.read_hours_of(uses), ["id", "entity"])
+        count(new, batch.tag, archived="0L")
         if (batch.number + 1) % _BATCHES_PER_FOLD == 0:
-            totals.replace(read_totals(spark, table_dir), f"{batch.tag}-fold")
+            totals.rewrite(lambda stored: sum_by(["entity"], stored.read()), f"{batch.tag}-fold")
 
     count(_uses(archived_tweets(archive)), "archive", archived="cnt")
     return LiveJob(spark, state_dir).then(Stage("totals", feed, handle, every=MINUTE))

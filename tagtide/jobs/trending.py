@@ -2,8 +2,12 @@
 
 A `feed` is a stream of topic records or of envelopes. `lateness` is how many seconds a window
 waits after the feed's time has passed its end; with `None` it waits until the job is drained.
+What each batch loses by being later than that is in the job's `reports` log.
 """
 
+from contextlib import nullcontext
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,45 +18,45 @@ from tagtide.functions.times import MINUTE
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
 from tagtide.jobs.totals import totals_stage
 from tagtide.operators.leaderboards import board_lines, rank_counts
-from tagtide.operators.parsing import IS_OK
-from tagtide.operators.tweets import IS_ENTITY, occurrences
+from tagtide.operators.tweets import IS_ENTITY
 from tagtide.sources.topics import LineOutput
 from tagtide.streaming import timers
 from tagtide.streaming.aggregates import window_counts
-from tagtide.streaming.intake import TALLIES, parse_feed, take_in, take_in_once, tally
-from tagtide.streaming.job import Batch, Handler, LiveJob, Stage
-
-MAX_BUNDLE = 20
+from tagtide.streaming.intake import Intake
+from tagtide.streaming.job import Batch, LiveJob, Stage
+from tagtide.streaming.lateness import OPEN_TALLIES, open_tallies
 
+RANKS = "window_end timestamp, rank int, entity string, cnt bigint"
+# How many windows share a state row if nobody is waiting for them.
+UNHURRIED_BUNDLE = 20
 
-def _count_publisher(output: LineOutput) -> Handler:
-    def publish(counts: DataFrame, batch: Batch) -> None:
-        output.publish(counts.select(count_line("window_end")), batch.tag)
 
-    return publish
+def _publish_counts(output: LineOutput, counts: DataFrame, batch: Batch) -> None:
+    output.publish(counts.select(count_line("window_end")), batch.tag)
 
 
-def _bundle_size(windows: Windows, lateness: int | None) -> int:
-    """Bundle windows as far as it adds at most a tenth to the time that they wait anyway."""
-    if lateness is None:
-        affordable = MAX_BUNDLE
-    else:
-        affordable = min(MAX_BUNDLE, 1 + lateness // (10 * windows.slide))
-    return min(affordable, windows.size // windows.slide)
+def _closed_windows(
+    job: LiveJob,
+    intake: Intake,
+    windows: Windows,
+    lateness: int | None,
+    bundle: int | None = None,
+    time: str = "ts",
+) -> DataFrame:
+    def summarise(tweets: DataFrame, batch: Batch) -> DataFrame:
+        return open_tallies(job, windows, lateness, tweets.withColumn("ts", F.col(time)), batch)
 
-
-def _windows_stage(
-    job: LiveJob, tallies: DataFrame, windows: Windows, lateness: int | None, publish: Handler
-) -> Stage:
+    tallies = intake.feeds("windows", summarise, OPEN_TALLIES)
     # With an entity's panes in one task, their overlapping windows merge before the shuffle.
     tallies = fan_out(job.watermarked("windows", tallies, "ts", lateness, IS_ENTITY), "entity")
-    bundle = int(job.pinned("bundle", _bundle_size(windows, lateness)))
-    return Stage("windows", window_counts(tallies, windows, bundle), publish, every=windows.slide)
+    bundle = bundle or (UNHURRIED_BUNDLE if lateness is None else 1)
+    bundle = int(job.pinned("bundle", min(bundle, windows.size // windows.slide)))
+    return window_counts(tallies, windows, bundle)
 
 
 def trending(
     feed: DataFrame,
-    counts_output: LineOutput,
+    counts_output: LineOutput | None,
     state_dir: str,
     top_output: LineOutput | None = None,
     totals_output: LineOutput | None = None,
@@ -60,25 +64,35 @@ def trending(
     windows: Windows = TRENDING_WINDOWS,
     lateness: int | None = 0,
     totals_every: int = MINUTE,
+    bundle: int | None = None,
 ) -> LiveJob:
-    """Publish each closed window's counts and, if asked, its board line and the changed totals.
+    """Publish, as far as asked, each closed window's counts and board line, and changed totals.
 
-    The stop list applies to the boards only. A window closes within one batch, so ranking each
-    batch by itself is exact.
+    The stop list applies to the boards only, whose typed `RANKS` are kept in the job's `ranks` log.
+    A window closes within one batch, so ranking each batch by itself is exact. A `bundle` of
+    windows shares its state and is published with the last of them; the counts stay the same.
     """
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = take_in(job, feed, lambda tweets: tally(tweets, windows.pane), TALLIES)
-    publish_counts = _count_publisher(counts_output)
-
-    def publish_counts_and_boards(closed: DataFrame, batch: Batch) -> None:
-        with cached(closed):
-            publish_counts(closed, batch)
-            top_output.publish(board_lines(rank_counts(closed, stop)), batch.tag)
-
-    publish = publish_counts_and_boards if top_output else publish_counts
-    stages = [_windows_stage(job, tallies, windows, lateness, publish)]
+    intake = Intake(job, feed)
+
+    def publish_boards(closed: DataFrame, batch: Batch) -> None:
+        job.log("ranks").append(rank_counts(closed, stop), batch.tag)
+        ranked = job.log("ranks").read_batch(job.spark, batch.tag, RANKS)
+        top_output.publish(board_lines(ranked), batch.tag)
+
+    def publish(closed: DataFrame, batch: Batch) -> None:
+        with cached(closed) if counts_output and top_output else nullcontext():
+            if counts_output:
+                _publish_counts(counts_output, closed, batch)
+            if top_output:
+                publish_boards(closed, batch)
+
+    stages = []
+    if counts_output or top_output:
+        closed = _closed_windows(job, intake, windows, lateness, bundle)
+        stages.append(Stage("windows", closed, publish, every=windows.slide))
     if totals_output:
-        stages.append(totals_stage(tallies, totals_output, totals_every))
+        stages.append(totals_stage(intake, totals_output, totals_every))
     return job.then(*stages)
 
 
@@ -87,13 +101,9 @@ def arrival_counts(
 ) -> LiveJob:
     """Count in fixed windows of arrival time, which no sender's clock can distort."""
     job = LiveJob(feed.sparkSession, state_dir)
-
-    def by_arrival(tweets: DataFrame) -> DataFrame:
-        return tally(tweets.withColumn("ts", F.col("arrived_at")), size)
-
-    tallies = take_in(job, feed, by_arrival, TALLIES)
-    publish = _count_publisher(output)
-    return job.then(_windows_stage(job, tallies, Windows.fixed(size), lateness, publish))
+    intake = Intake(job, feed)
+    closed = _closed_windows(job, intake, Windows.fixed(size), lateness, time="arrived_at")
+    return job.then(Stage("windows", closed, partial(_publish_counts, output), every=size))
 
 
 def distinct_tweet_counts(
@@ -105,27 +115,22 @@ def distinct_tweet_counts(
 ) -> LiveJob:
     """Count each tweet id once, however often and however much later it is delivered again."""
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = take_in_once(job, feed, lambda tweets: tally(tweets, windows.pane), TALLIES)
-    return job.then(_windows_stage(job, tallies, windows, lateness, _count_publisher(output)))
+    closed = _closed_windows(job, Intake(job, feed, each_id_once=True), windows, lateness)
+    return job.then(Stage("windows", closed, partial(_publish_counts, output), every=windows.slide))
 
 
 def on_time_counts(
-    feed: DataFrame, output: LineOutput, state_dir: str, windows: Windows = TRENDING_WINDOWS
+    feed: DataFrame,
+    output: LineOutput,
+    state_dir: str,
+    windows: Windows = TRENDING_WINDOWS,
+    bundle: int | None = None,
 ) -> LiveJob:
-    """Count in a single query that allows no lateness at all, and skip rejects.
+    """Count with no allowed lateness at all.
 
     A tweet misses exactly those of its windows that ended by the latest tweet of earlier batches.
     """
-    job = LiveJob(feed.sparkSession, state_dir)
-    tweets = parse_feed(feed).where(IS_OK).select("ts", "entities")
-    # The watermark is set on tweets, so that those without entities move it too.
-    tallies = occurrences(job.watermarked("windows", tweets, "ts", 0)).withColumn("cnt", F.lit(1))
-    counts = window_counts(fan_out(tallies), windows)
-    # Spark judges lateness by the watermark of the batch before, so that stateful operators can be
-    # chained. There is only one here.
-    strict = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    publish = _count_publisher(output)
-    return job.then(Stage("windows", counts, publish, every=windows.slide, settings=strict))
+    return trending(feed, output, state_dir, windows=windows, lateness=0, bundle=bundle)
 
 
 def early_counts(
@@ -138,17 +143,13 @@ def early_counts(
 ) -> LiveJob:
     """Publish each count once, `delay` seconds after its first occurrence arrived.
 
-    To never publish twice, the job remembers windows for `memory` seconds, or else forever.
+    To never publish twice, the job remembers windows forever. Given a `memory`, it forgets those
+    that are more seconds old, and quarantines their tweets as `too_old`.
     """
     job = LiveJob(feed.sparkSession, state_dir)
 
-    def by_arrival(tweets: DataFrame) -> DataFrame:
-        return timers.arrivals(tweets, *windows.span("ts"))
-
     def publish(fired: DataFrame, batch: Batch) -> None:
         sent_at = F.col("fired_at").alias("sent_at")
         output.publish(fired.select(count_line("window_end"), sent_at), batch.tag)
 
-    spans = take_in(job, feed, by_arrival, timers.SPAN_ARRIVALS)
-    fired = timers.early_counts(job, spans, windows, delay, memory)
-    return job.then(Stage(timers.STAGE, fired, publish))
+    return job.then(timers.early_counts(job, feed, windows, delay, memory, publish))

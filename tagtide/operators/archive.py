@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint_and_measure, sum_by
+from tagtide.frames import broadcast_if_small, checkpoint_and_measure, sum_by
 from tagtide.functions.times import TimeRange
 from tagtide.operators.parsing import IS_OK, load_status
 from tagtide.operators.tweets import parse_tweets
@@ -79,7 +79,7 @@ def delivery_report(flattened: DataFrame, added: DataFrame, *deliveries: DataFra
 
 
 def compact(archive: DataFrame) -> DataFrame:
-    """One row per id, with the number of `copies` it had.
+    """One row per id.
 
     The row with the fewest nulls is kept. Ties go to the least values, column by column, with
     nulls last, so the choice does not depend on the order of the input.
@@ -87,5 +87,11 @@ def compact(archive: DataFrame) -> DataFrame:
     null_count = " + ".join(f"int({name} IS NULL)" for name in _VALUE_COLUMNS)
     nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in _VALUE_COLUMNS)
     best = F.expr(f"min(struct({null_count}, {nulls_last})) AS best")
-    kept = archive.groupBy("id").agg(best, F.count("*").alias("copies"))
-    return kept.select("id", *[f"best.{name}" for name in _VALUE_COLUMNS], "copies")
+    kept = archive.groupBy("id").agg(best)
+    return kept.select("id", *[f"best.{name}" for name in _VALUE_COLUMNS])
+
+
+def with_copies(kept: DataFrame, archive: DataFrame) -> DataFrame:
+    """Add how many `copies` each id has in an archive, of which only the ids are read."""
+    repeated = archive.groupBy("id").agg(F.count("*").alias("copies")).where("copies > 1")
+    return kept.join(broadcast_if_small(repeated), "id", "left").fillna({"copies": 1})

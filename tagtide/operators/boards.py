@@ -22,7 +22,17 @@ def parse_pushes(pushes: DataFrame) -> DataFrame:
 
     The status is `undecodable`, `bad_time`, `bad_count` or `ok`.
     """
-    split = with_column_once(with_pushed_payload(pushes), "fields", F.split("payload", ","))
+    return _parse_payloads(with_pushed_payload(pushes))
+
+
+def parse_board_records(records: DataFrame) -> DataFrame:
+    """Like `parse_pushes`, for the board lines on a topic, each of which counts as a push."""
+    names = ["record_id AS push_id", "arrived_at AS received_at", "payload AS body", "payload"]
+    return _parse_payloads(records.selectExpr(*names))
+
+
+def _parse_payloads(messages: DataFrame) -> DataFrame:
+    split = with_column_once(messages, "fields", F.split("payload", ","))
     status = first_failure(
         undecodable="payload IS NULL",
         bad_time="board_time IS NULL",
@@ -77,3 +87,15 @@ def with_board_document(boards: DataFrame) -> DataFrame:
             "body": F.to_json(document, {"ignoreNullFields": "true"}),
         }
     )
+
+
+def published_documents(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """`(board_time, names, body, is_current)` for a topic's board lines, given the stored board."""
+    named = valid_boards(parse_board_records(records)).withColumn("names", F.col("entries.entity"))
+    current = stored.selectExpr("board_time", "true AS is_current")
+    return (
+        with_board_document(named)
+        .join(current, "board_time", "left")
+        .selectExpr("board_time", "array_join(names, ',') AS names", "body", "is_current")
+        .fillna({"is_current": False})
+    )

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import sum_by, with_column_once
+from tagtide.frames import sum_by, union_all, with_column_once
 from tagtide.functions.lines import parse_integer, parse_line_time
 from tagtide.operators.parsing import first_failure, load_status, rejects
 
 POINT_KEY = ["entity", "ts"]
 POINT_COLUMNS = ("entity", "ts", "frequency")
 IS_LOADABLE = "status IN ('ok', 'zeroed')"
+_IS_REPAIR = "(origin <=> 'recovery')"
+_PRECEDES_REPAIR = "(load_id IS NULL OR load_id < repair.load_id)"
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
@@ -73,6 +75,54 @@ def replaced_per_load(parsed: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def repair_points(parsed: DataFrame) -> DataFrame:
+    """Each recovery load's largest point per key, with its `origin` and `load_id`."""
+    largest = F.max("frequency").alias("frequency")
+    points = parsed.where(IS_LOADABLE).groupBy(*POINT_KEY, "load_id").agg(largest)
+    return points.withColumn("origin", F.lit("recovery"))
+
+
+def _last_repairs(traced: DataFrame) -> DataFrame:
+    last = F.expr("max(struct(load_id, frequency)) AS repair")
+    return traced.where(_IS_REPAIR).groupBy(*POINT_KEY).agg(last)
+
+
+def has_replaced(traced: DataFrame) -> bool:
+    """Whether points with an `origin` and a `load_id` include one that a later repair replaces."""
+    others = traced.where(f"NOT {_IS_REPAIR}")
+    return not others.join(_last_repairs(traced), POINT_KEY).where(_PRECEDES_REPAIR).isEmpty()
+
+
+def without_replaced(traced: DataFrame) -> DataFrame:
+    """Of points with an `origin` and a `load_id`: each key's last repair and what came after it."""
+    repairs = _last_repairs(traced)
+    later = (
+        traced.where(f"NOT {_IS_REPAIR}")
+        .join(repairs, POINT_KEY, "left")
+        .where(f"repair IS NULL OR NOT {_PRECEDES_REPAIR}")
+        .drop("repair")
+    )
+    return later.unionByName(repairs.selectExpr(*POINT_KEY, "repair.*", "'recovery' AS origin"))
+
+
+def repair_effects(traced: DataFrame, repairs: DataFrame) -> DataFrame:
+    """`(origin, load_id, deleted, inserted)` for each new repair, in any order of the loads.
+
+    A repair deletes the rows of its key since the repair before it, that one included.
+    """
+    rows = union_all(traced, repairs.withColumn("is_new", F.lit(True)))
+    order = "PARTITION BY entity, ts ORDER BY load_id, is_repair DESC, is_new"
+    return (
+        rows.groupBy(*POINT_KEY, "load_id", F.expr(f"{_IS_REPAIR} AS is_repair"), "is_new")
+        .count()
+        .selectExpr("*", f"sum(count) OVER ({order}) - count AS earlier")
+        .where("is_repair")
+        .selectExpr("*", f"earlier - lag(earlier, 1, 0) OVER ({order}) AS deleted")
+        .where("is_new")
+        .selectExpr("'recovery' AS origin", "load_id", "deleted", "1L AS inserted")
+    )
+
+
 def load_report(parsed: DataFrame, keys: list[str], *effects: DataFrame) -> DataFrame:
     """Per load: lines `received` and `accepted`, the sums in `effects`, and a `status`."""
     lines = parsed.selectExpr(*keys, "1 AS received", f"int({IS_LOADABLE}) AS accepted")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.frames import scratch_folder, union_all
-from tagtide.functions.lines import board_line_entries, count_line_fields, parse_line_time
+from tagtide.functions.lines import count_line_fields, parse_line_time
 from tagtide.jobs import chain, dashboard, signals, totals, trending
 from tagtide.operators import boards, lookups
 from tagtide.plans.event import SHOW, Event
@@ -39,11 +39,6 @@ def _timed_boards(lines: DataFrame) -> DataFrame:
     return lines.select(window_end.alias("window_end"), "line")
 
 
-def _board_places(lines: DataFrame) -> DataFrame:
-    entries = _timed_boards(lines).select("window_end", F.posexplode(board_line_entries()))
-    return entries.selectExpr("window_end", "col.entity", "col.cnt", "pos + 1 AS rank")
-
-
 def _json_rows(lines: DataFrame, schema: str) -> DataFrame:
     return lines.select(F.inline(F.array(F.from_json("line", schema))))
 
@@ -53,10 +48,11 @@ def live_trending(spark: SparkSession, folder: str) -> DataFrame:
     event = Event(spark, folder)
     counts, top, all_time = _new_topic(spark), _new_topic(spark), _new_topic(spark)
     feed, stop = event.stream("tweet_envelopes"), event.term_list("stop")
-    trending.trending(feed, counts, _new_state(spark), top, all_time, stop, lateness=None).drain()
+    job = trending.trending(feed, counts, _new_state(spark), top, all_time, stop, lateness=None)
+    ranks = job.drain().log("ranks").read(spark, trending.RANKS)
     windowed = union_all(
         _window_counts(counts.lines(spark)).selectExpr("'counts' AS branch", "*"),
-        _board_places(top.lines(spark)).selectExpr("'top' AS branch", "*"),
+        ranks.selectExpr("'top' AS branch", "*"),
     )
     return union_all(
         windowed.withColumnRenamed("window_end", "ts"),
@@ -101,8 +97,8 @@ def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:
     replay = HourlyReplay(
         Event(spark, folder).table("tweet_topic"), scratch_folder(spark, "replay")
     )
-    output = _new_topic(spark)
-    job = trending.on_time_counts(replay.stream(), output, _new_state(spark))
+    feed, output = replay.stream(), _new_topic(spark)
+    job = trending.on_time_counts(feed, output, _new_state(spark), bundle=trending.UNHURRIED_BUNDLE)
     job.replay(replay.release_hours())
     return _window_counts(output.lines(spark))
 
@@ -168,6 +164,16 @@ def stream_latest_top(spark: SparkSession, folder: str) -> DataFrame:
     return entries.select("push_id", "board_time", "rank", "entity", "cnt")
 
 
+def live_leaderboard_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """The document of each board that the live chain published, and which one it serves now."""
+    event, lines = Event(spark, folder), _new_topic(spark)
+    table = StoredTable(spark, scratch_folder(spark, "board"), dashboard.BOARD_LAYOUT)
+    feed, stop = event.stream("tweet_envelopes"), event.term_list("stop")
+    served = scratch_folder(spark, "documents")
+    chain.feed_to_board(feed, lines, table, served, _new_state(spark), stop, lateness=None).drain()
+    return boards.published_documents(lines.records(spark), table.read())
+
+
 def feed_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The named charts after collecting, archiving, counting and loading the whole feed."""
     event, work = Event(spark, folder), scratch_folder(spark, "chain")

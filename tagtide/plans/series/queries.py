@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.frames import checkpoint, scratch_folder, spread
 from tagtide.jobs import dashboard, exports
 from tagtide.operators import boards, lookups, series
+from tagtide.operators.charts import Filling
 from tagtide.operators.leaderboards import SHOWN_SIZE
 from tagtide.plans.event import SHOW, Event
 from tagtide.sources.stored import StoredTable
@@ -33,6 +34,14 @@ def series_json(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.read_answers(spark, path)
 
 
+def filled_chart_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's chart in its own range, with gaps and tail filled, as it was written."""
+    event, path = Event(spark, folder), scratch_folder(spark, "charts")
+    requests, points = event.table("dashboard_requests"), event.table("entity_series")
+    dashboard.export_filled_charts(requests, points, SHOW, Filling(gaps=True, tail=True), path)
+    return dashboard.read_answers(spark, f"{path}/answers", dashboard.CHART)
+
+
 def search_series(spark: SparkSession, folder: str) -> DataFrame:
     """The series of the hashtags and mentions typed into each search."""
     event = Event(spark, folder)

@@ -1,22 +1,11 @@
-WITH bounded AS (
-    SELECT request_id, coalesce(entities, []) AS entities,
-           nullif(start_text, '') AS start_text, try_cast(start_text AS TIMESTAMP) AS start,
-           nullif(stop_text, '') AS stop_text, try_cast(stop_text AS TIMESTAMP) AS stop
-    FROM dashboard_requests WHERE kind = 'data'
-), checked AS (
-    SELECT *,
-           CASE WHEN (start_text IS NULL) != (stop_text IS NULL) THEN 'lone_bound'
-                WHEN len(entities) > 10 THEN 'too_many'
-                WHEN strftime(start, '%Y-%m-%dT%H:%M:%SZ') IS DISTINCT FROM start_text
-                  OR strftime(stop, '%Y-%m-%dT%H:%M:%SZ') IS DISTINCT FROM stop_text THEN 'bad_time'
-                ELSE 'ok' END AS status
-    FROM bounded
-), names AS (
-    SELECT request_id, unnest(list_distinct(entities)) AS entity FROM checked WHERE status = 'ok'
+-- uses: checked_requests
+WITH names AS (
+    SELECT request_id, unnest(list_distinct(entities)) AS entity
+    FROM checked_requests WHERE status = 'ok'
 ), found AS (
     SELECT request_id, entity, ts, frequency
-    FROM checked JOIN names USING (request_id) JOIN entity_series USING (entity)
+    FROM checked_requests JOIN names USING (request_id) JOIN entity_series USING (entity)
     WHERE start IS NULL OR (ts > start AND ts <= stop)
 )
 SELECT request_id, status, entity, ts, frequency
-FROM checked LEFT JOIN names USING (request_id) LEFT JOIN found USING (request_id, entity)
+FROM checked_requests LEFT JOIN names USING (request_id) LEFT JOIN found USING (request_id, entity)

@@ -24,8 +24,8 @@ def _definitions(names: list[str]) -> dict[str, str]:
     return found
 
 
-def _complete(path: Path) -> str:
-    uses, body = _split(path)
+def with_shared(uses: list[str], body: str) -> str:
+    """A statement together with the definitions of the shared ones that it uses."""
     shared = ",\n".join(f"{name} AS (\n{sql})" for name, sql in _definitions(uses).items())
     return f"WITH {shared}\nSELECT * FROM (\n{body})" if shared else body
 
@@ -33,4 +33,4 @@ def _complete(path: Path) -> str:
 def statements() -> dict[str, str]:
     """A self-contained statement over the data set's tables for each analysis that has one."""
     paths = sorted(path for path in _PLANS.glob("*/*.sql") if path.parent != _SHARED)
-    return {path.stem: _complete(path) for path in paths}
+    return {path.stem: with_shared(*_split(path)) for path in paths}

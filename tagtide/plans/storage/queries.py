@@ -67,7 +67,9 @@ def archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that rewriting the archive with one row per tweet keeps, and their copies."""
-    return archiving.compact(Event(spark, folder).table("tweet_archive"), _new_archive(spark))
+    rows, table = Event(spark, folder).table("tweet_archive"), _new_archive(spark)
+    archiving.compact(table, rows)
+    return archive.with_copies(table.read(), rows)
 
 
 def load_count_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +96,17 @@ def series_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def series_live_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The series after the live loader and the repair have written to it at the same time."""
+    event = Event(spark, folder)
+    table = StoredTable(spark, scratch_folder(spark, "series"), loaders.TRACED_LAYOUT)
+    stored = event.table("entity_series")
+    table.replace(stored.selectExpr("*", "'stored' AS origin", "bigint(NULL) AS load_id"))
+    lines = event.stream("count_lines")
+    loaders.append_and_repair(lines, table, scratch_folder(spark, "state")).catch_up()
+    return table.read().drop("load_id")
+
+
 def backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The series after one hour of it has been recomputed from the archive."""
     event = Event(spark, folder)

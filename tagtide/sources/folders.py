@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaClass
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtide.frames import no_rows
+
 
 class Folder:
     """A path and the few file system calls that the jobs need."""
@@ -27,6 +29,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full form of the path, which is the same however the path was written."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at the path."""
         return self._files.exists(self._path)
@@ -47,15 +53,27 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def claim(self, target: "Folder") -> "Folder | None":
+        """Rename the folder to a path, or return where it now is if another writer was faster.
+
+        A rename onto an existing folder moves into it, where a staged folder stays hidden.
+        """
+        if not target.exists() and self._files.rename(self._path, target._path):
+            inside = target / self.path.rpartition("/")[2]
+            return inside if inside.exists() else None
+        if not target.exists():
+            raise OSError(f"Cannot rename {self.path} to {target.path}")
+        return self
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that is still free."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise OSError(f"Cannot rename {self.path} to {target.path}")
+        if self.claim(target) is not None:
+            raise FileExistsError(target.path)
 
-    def stage(self, write: Callable[[str], None]) -> "Folder":
+    def stage(self, write: Callable[[str], None], inside: str = "") -> "Folder":
         """Let `write` fill a new hidden subfolder, to be moved into place afterwards."""
-        staged = self / f"_staging/{uuid.uuid4().hex}"
-        write(staged.path)
+        staged = self / f"_staging/_{uuid.uuid4().hex}"
+        write((staged / inside).path)
         return staged
 
 
@@ -93,6 +111,11 @@ class BatchLog:
         """All Parquet batches so far."""
         return read_files(spark, Folder(spark, self.path).create().path, schema)
 
+    def read_batch(self, spark: SparkSession, tag: str, schema: str) -> DataFrame:
+        """The Parquet batch with this tag, or no rows if there is none."""
+        batch = Folder(spark, self.path) / tag
+        return read_files(spark, batch.path, schema) if batch.exists() else no_rows(spark, schema)
+
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
         """The batches as a stream, which may start before the first one is written."""
         return stream_files(spark, Folder(spark, self.path).create().path, schema)

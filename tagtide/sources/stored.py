@@ -1,18 +1,19 @@
-"""Parquet tables that jobs change while others read them.
+"""Parquet tables that several jobs change while others read them.
 
-Plain Parquet cannot replace several partitions in one step, so every write adds a numbered
-folder and readers take the folders that later writes have not superseded:
+Plain Parquet cannot replace several partitions in one step, so every write claims the next
+numbered folder, and readers take the folders that later writes have not superseded:
 
-    0000000000-replace-5f2c/hour=2024-10-19T22/     the whole table
-    0000000001-append-9a1e-7/hour=2024-10-19T23/    more rows
-    0000000002-rewrite-c03b/hour=2024-10-19T22/     new content of the hours that it holds
-    0000000003-merge-77d0/hour=2024-10-19T22/       all of the above in fewer files
+    0000000000/replace-0-5f2c/hour=2024-10-19T22/     the whole table
+    0000000001/append-1-9a1e/hour=2024-10-19T22/      more rows
+    0000000002/rewrite-1-c03b/hour=2024-10-19T22/     new content of the hours that it holds
 
-A stopped write leaves the table as it was, and a replayed one is recognised by its tag. A table
-takes one writer at a time.
+A write's name says how many writes it had seen, and it supersedes only those. So the append above
+survives the rewrite that was under way at the time. Of two rewrites that overlap, the later is
+computed again. A stopped write leaves the table as it was, and a replayed one is known by its tag.
 """
 
 from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
 from datetime import UTC
 from typing import NamedTuple
@@ -22,9 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
+from tagtide.frames import no_rows, task_count
 from tagtide.functions.times import TimeRange, format_utc
 from tagtide.sources.folders import Folder, new_tag
 
+# A tweet id starts with its time in milliseconds, above 22 other bits. So ids that differ only in
+# this many low bits come from the same 70 minutes.
+_ID_BITS_PER_HOUR = 44
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -41,18 +47,38 @@ class Layout:
         return F.coalesce(format_utc(self.time_column, "yyyy-MM-dd'T'HH"), F.lit("none"))
 
 
+class IdLayout(Layout):
+    """A layout that is split by ranges of the tweet `id`, each about an hour of tweets."""
+
+    def hour(self) -> Column:
+        """The name of a row's partition."""
+        return F.shiftright("id", _ID_BITS_PER_HOUR).cast("string")
+
+
 ARCHIVE_LAYOUT = Layout(schemas.ARCHIVE, "created_at", ("id",))
 SERIES_LAYOUT = Layout(schemas.SERIES, "ts", ("entity", "ts"))
 
 
 class _Write(NamedTuple):
-    number: str
     kind: str
+    seen: int
     tag: str
+    paths: dict[str, str]
+
+    @classmethod
+    def stored_in(cls, folder: Folder) -> "_Write":
+        (name,) = folder.names()
+        kind, seen, tag = name.split("-", 2)
+        hours = (folder / name).names()
+        paths = {hour.removeprefix("hour="): f"{folder.path}/{name}/{hour}" for hour in hours}
+        return cls(kind, int(seen), tag, paths)
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+    def overlaps(self, other: "_Write") -> bool:
+        kinds, hours = {self.kind, other.kind}, self.paths.keys() & other.paths.keys()
+        return "append" not in kinds and ("replace" in kinds or bool(hours))
+
+
+Change = Callable[["StoredTable"], DataFrame]
 
 
 class StoredTable:
@@ -63,7 +89,8 @@ class StoredTable:
         self.layout = layout
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
-        self._listed: dict[_Write, dict[str, str]] = {}
+        self._known: tuple[_Write, ...] = ()
+        self._frozen = False
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -78,8 +105,7 @@ class StoredTable:
 
     def read(self, hours: Callable[[str], bool] = lambda hour: True) -> DataFrame:
         """The current rows of the chosen hours."""
-        current = self._current_paths()
-        return self._read_paths([path for hour in current if hours(hour) for path in current[hour]])
+        return self._read_paths([path for hour, path in self._current() if hours(hour)])
 
     def read_around(self, span: TimeRange) -> DataFrame:
         """The current rows of the hours that overlap a range."""
@@ -94,77 +120,105 @@ class StoredTable:
     def read_appended(self, tag: str | None = None) -> DataFrame:
         """The rows that the append with this tag added, or that all appends added."""
         appends = [w for w in self._writes() if w.kind == "append" and tag in (None, w.tag)]
-        return self._read_paths([path for w in appends for path in self._hour_paths(w).values()])
+        return self._read_paths([path for write in appends for path in write.paths.values()])
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
         """Add rows."""
-        return self._write("append", rows, tag)
+        return self._write("append", lambda _: rows, tag)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
-        """Make these rows the whole table."""
-        return self._write("replace", rows, tag)
+        """Make rows that do not depend on the table its whole content."""
+        return self.rewrite(lambda _: rows, tag)
+
+    def rewrite(self, change: Change, tag: str | None = None) -> "StoredTable":
+        """Replace the table by the rows that `change` derives from a snapshot of it."""
+        return self._write("replace", change, tag)
 
-    def rewrite_hours(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
-        """Make these rows the whole content of the hours in which they fall."""
-        return self._write("rewrite", rows, tag)
+    def rewrite_hours(self, change: Change, tag: str | None = None) -> "StoredTable":
+        """Like `rewrite`, for only the hours in which the new rows fall."""
+        return self._write("rewrite", change, tag)
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows so that each file gets its own stretch of the layout's hours and order."""
+        order = [self.layout.hour(), *self.layout.order]
+        return rows.repartitionByRange(task_count(self.spark), *order)
 
     def consolidate(self) -> "StoredTable":
         """Write the current rows again as few, well-sized files, which speeds up reading."""
-        return self._write("merge", self.read(), None)
+        return self.rewrite(lambda snapshot: self.in_ranges(snapshot.read()))
+
+    def mirror(self, source: "StoredTable") -> "StoredTable":
+        """Keep this table's columns of another table's rows, reading only what is new there."""
+        source, copied = source._snapshot(), int(self._writes()[-1].tag) if self.exists() else 0
+        news, tag = source._writes()[copied:], str(len(source._writes()))
+        if any(write.kind != "append" for write in news):
+            return self.replace(source.read(), tag)
+        return self.append(source._read_paths([p for w in news for p in w.paths.values()]), tag)
 
     def superseded_paths(self) -> list[str]:
         """Folders that only earlier readers still need, for a retention policy to remove."""
-        current = {path for paths in self._current_paths().values() for path in paths}
-        written = (path for write in self._writes() for path in self._hour_paths(write).values())
-        return [path for path in written if path not in current]
-
-    def _writes(self) -> list[_Write]:
-        names = [name.split("-", 2) for name in self._folder.names()]
-        if not all(len(parts) == 3 and parts[0].isdigit() for parts in names):
+        snapshot = self._snapshot()
+        written = {path for write in snapshot._writes() for path in write.paths.values()}
+        return sorted(written - {path for _, path in snapshot._current()})
+
+    def _writes(self) -> tuple[_Write, ...]:
+        """All writes in order. Only those that are new since the last call are listed."""
+        writes = list(self._known)
+        if not writes and not all(name.isdigit() for name in self._folder.names()):
             raise ValueError(f"{self._folder.path} holds something other than a stored table")
-        return [_Write(*parts) for parts in names]
-
-    def _hour_paths(self, write: _Write) -> dict[str, str]:
-        if write not in self._listed:
-            folder = self._folder / write.name
-            paths = {name.removeprefix("hour="): f"{folder.path}/{name}" for name in folder.names()}
-            self._listed[write] = paths
-        return self._listed[write]
-
-    def _current_paths(self) -> dict[str, list[str]]:
-        current: dict[str, list[str]] = {}
-        rewritten: set[str] = set()
-        for write in reversed(self._writes()):
-            paths = self._hour_paths(write)
-            for hour in sorted(paths.keys() - rewritten):
-                current.setdefault(hour, []).append(paths[hour])
-            if write.kind in ("replace", "merge"):
-                break
-            if write.kind == "rewrite":
-                rewritten.update(paths)
+        while not self._frozen and (folder := self._numbered(len(writes))).exists():
+            writes.append(_Write.stored_in(folder))
+        self._known = known = tuple(writes)
+        return known
+
+    def _numbered(self, number: int) -> Folder:
+        return self._folder / f"{number:010d}"
+
+    def _snapshot(self) -> "StoredTable":
+        snapshot = copy(self)
+        snapshot._known, snapshot._frozen = self._writes(), True
+        return snapshot
+
+    def _current(self) -> list[tuple[str, str]]:
+        """`(hour, path)` of the folders that no later write supersedes."""
+        current, replaced, rewritten = [], 0, {}
+        for number, write in reversed(list(enumerate(self._writes()))):
+            for hour, path in write.paths.items():
+                if number >= max(replaced, rewritten.get(hour, 0)):
+                    current.append((hour, path))
+                if write.kind == "rewrite":
+                    rewritten.setdefault(hour, write.seen)
+            if write.kind == "replace":
+                replaced = max(replaced, write.seen)
         return current
 
     def _read_paths(self, paths: list[str]) -> DataFrame:
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema]
-            return self.spark.range(0).select(*nulls)
+            return no_rows(self.spark, self.layout.schema)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def _write(self, kind: str, rows: DataFrame, tag: str | None) -> "StoredTable":
-        earlier = self._writes()
-        if any(write.tag == tag for write in earlier):
-            return self
-        rows = rows.select(*self._schema.names, self.layout.hour().alias("hour"))
-        if kind in ("rewrite", "merge"):
-            # Without this, every task would write a small file into every hour.
-            rows = rows.hint("rebalance", "hour")
-        writer = rows.sortWithinPartitions("hour", *self.layout.order).write.partitionBy("hour")
-        staged = self._folder.stage(writer.parquet)
-        if self._writes() != earlier:
-            raise RuntimeError(f"Another job wrote to {self._folder.path}; run this one again")
-        number = int(earlier[-1].number) + 1 if earlier else 0
-        staged.move_to(self._folder / _Write(f"{number:010d}", kind, tag or new_tag()).name)
-        return self
+    def _write(self, kind: str, change: Change, tag: str | None) -> "StoredTable":
+        tag = tag or new_tag()
+        while True:
+            snapshot = self._snapshot()
+            if any(write.tag == tag for write in snapshot._writes()):
+                return self
+            rows = change(snapshot).select(*self._schema.names, self.layout.hour().alias("hour"))
+            if kind == "rewrite":
+                # Without this, every task would write a small file into every hour.
+                rows = rows.hint("rebalance", "hour")
+            writer = rows.sortWithinPartitions("hour", *self.layout.order).write.partitionBy("hour")
+            name = f"{kind}-{len(snapshot._writes())}-{tag}"
+            self._commit(self._folder.stage(writer.parquet, inside=name))
+
+    def _commit(self, staged: Folder) -> None:
+        """Claim the next number, unless a write that this one has not seen overlaps it."""
+        own = _Write.stored_in(staged)
+        while staged is not None:
+            writes = self._writes()
+            if any(own.overlaps(other) or own.tag == other.tag for other in writes[own.seen :]):
+                return
+            staged = staged.claim(self._numbered(len(writes)))
 
 
 def read_table(

@@ -19,6 +19,16 @@ def stream_lines(spark: SparkSession, path: str, batch_limit: int | None = None)
     return reader.text(path, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
 
+def stream_records(spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
+    """A folder's lines as a stream of topic records, which arrive when their batch starts."""
+    return stream_lines(spark, path, batch_limit).selectExpr(
+        "bigint(NULL) AS record_id",
+        "current_timestamp() AS arrived_at",
+        "string(NULL) AS record_key",
+        "line AS payload",
+    )
+
+
 def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> None:
     """Write lines, in no particular order, into a folder that must not exist yet.
 

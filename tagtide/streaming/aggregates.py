@@ -6,7 +6,7 @@ All but `totals` need a watermark on `ts` and emit each row once, when the water
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import HOUR, TEN_MINUTES, millis_between, plus_seconds
+from tagtide.functions.times import HOUR, TEN_MINUTES, millis_between, period_number, plus_seconds
 from tagtide.functions.windows import Windows
 
 SIGHTINGS = "id bigint, ts timestamp, as_retweet boolean, cnt bigint"
@@ -15,9 +15,11 @@ SIGHTINGS = "id bigint, ts timestamp, as_retweet boolean, cnt bigint"
 BURST_MINIMUM = 3
 BURST_FACTOR = 3
 
+RETWEET_LANES = 4
+
 
 def window_counts(tallies: DataFrame, windows: Windows, bundle: int = 1) -> DataFrame:
-    """`(window_end, entity, cnt)`. A late row still counts in its windows that are open.
+    """`(window_end, entity, cnt)`. A row counts in the windows that end after its `closed_until`.
 
     A `bundle` of consecutive windows shares one state row and closes with the last of them. That
     holds the others back, but divides the number of state rows by almost the bundle's size.
@@ -26,11 +28,12 @@ def window_counts(tallies: DataFrame, windows: Windows, bundle: int = 1) -> Data
     bundles = Windows(windows.size + lead, windows.slide + lead)
     # The windows' ends, like a row's time `at`, are seconds from the end of the bundle.
     ends = range(-lead, 1, windows.slide)
-    sums = [f"sum(if(at >= {end - windows.size} AND at < {end}, cnt, 0))" for end in ends]
+    sums = [f"sum(if(at >= {end - windows.size} AND past < {end}, cnt, 0))" for end in ends]
     window_end = f"timestamp_seconds(unix_seconds(window.end) - {lead} + place * {windows.slide})"
     return (
         tallies.withColumn("window", bundles.grouping("ts"))
         .selectExpr("*", "unix_seconds(ts) - unix_seconds(window.end) AS at")
+        .selectExpr("*", "greatest(at, closed_until - unix_seconds(window.end)) AS past")
         .groupBy("window", "entity")
         .agg(F.expr(f"array({', '.join(sums)}) AS counts"))
         .selectExpr("window", "entity", "posexplode(counts) AS (place, cnt)")
@@ -100,9 +103,16 @@ def pickups(originals: DataFrame, retweets: DataFrame, within: int = TEN_MINUTES
     """`(tweet_id, ts, retweets, first_delay_ms)` from two streams of `sightings`.
 
     Only the retweets in the first `within` seconds of an original count; either may come first.
+    The retweets of a viral id are spread by period and lane, and the original goes to each.
     """
+    period, lanes = period_number("ts", within), F.lit(list(range(RETWEET_LANES)))
+    lane = F.pmod(F.hash(F.unix_micros("ts")), F.lit(RETWEET_LANES))
+    retweets = retweets.withColumns({"period": period, "lane": lane})
+    originals = originals.withColumn("period", F.explode(F.array(period, period + 1)))
+    originals = originals.withColumn("lane", F.explode(lanes))
     soon_after = F.expr(
-        "retweet.id = original.id AND retweet.ts >= original.ts"
+        "retweet.id = original.id AND retweet.period = original.period"
+        " AND retweet.lane = original.lane AND retweet.ts >= original.ts"
         f" AND retweet.ts <= original.ts + INTERVAL {within} SECONDS"
     )
     return (

@@ -9,18 +9,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import cached, spread
+from tagtide.frames import cached, spread, union_all
 from tagtide.functions.times import floor_time
 from tagtide.operators.deliveries import parse_envelopes
 from tagtide.operators.parsing import IS_OK, rejects
 from tagtide.operators.tweets import occurrences, parse_tweets, with_total_marker
-from tagtide.streaming.job import Batch, LiveJob, Stage
+from tagtide.streaming.job import Batch, Handler, LiveJob, Stage
 
 TALLIES = "entity string, first_ts timestamp, ts timestamp, cnt bigint"
 
 _TWEET_COLUMNS = ("arrived_at", "record_id", "ts", "tweet_id", "original_id", "entities")
+_TWEETS = (
+    "arrived_at timestamp, record_id bigint, ts timestamp, tweet_id bigint, original_id bigint,"
+    " entities array<string>"
+)
 
-Summarise = Callable[[DataFrame], DataFrame]
+Summarise = Callable[[DataFrame, Batch], DataFrame]
 
 
 def limit_clock_lead(feed: DataFrame, seconds: int) -> DataFrame:
@@ -57,44 +61,60 @@ def tally(tweets: DataFrame, pane: int) -> DataFrame:
     )
 
 
-def take_in(job: LiveJob, feed: DataFrame, summarise: Summarise, schema: str) -> DataFrame:
-    """Add a stage that quarantines rejects and sums up the rest; return the stream of its sums."""
-    sums = job.log("intake")
+def _first_per_id(tweets: DataFrame) -> DataFrame:
+    """Each id's first tweet to arrive, and all tweets without an id."""
+    first = F.min(F.struct(*_TWEET_COLUMNS)).alias("first")
+    identified = tweets.where("tweet_id IS NOT NULL").groupBy("tweet_id").agg(first)
+    others = tweets.where("tweet_id IS NULL").select(*_TWEET_COLUMNS)
+    return identified.select("first.*").union(others)
 
-    def handle(records: DataFrame, batch: Batch) -> None:
-        with cached(parse_feed(spread(records))) as parsed:
-            sums.append(summarise(parsed.where(IS_OK)), batch.tag)
-            job.log("quarantine").append(rejects(parsed, "record_id", "content"), batch.tag)
 
-    job.then(Stage("intake", feed, handle))
-    return sums.stream(job.spark, schema)
+class Intake:
+    """Adds the stages to a job that quarantine the feed's rejects and sum up the rest.
 
-
-def take_in_once(job: LiveJob, feed: DataFrame, summarise: Summarise, schema: str) -> DataFrame:
-    """Like `take_in`, but of the tweets with one id only the first to arrive is ever summed up.
-
-    `dropDuplicates` would keep any one copy within a batch, and copies can differ. An aggregate
-    keeps the first, and merges a flood of copies before the shuffle. Ids are never forgotten.
+    With `each_id_once`, only the first of the tweets with one id to arrive is ever summed up.
     """
-    sums = job.log("intake")
-    deliveries = (
-        parse_feed(feed)
-        .selectExpr(
-            f"if({IS_OK}, tweet_id, NULL) AS id",
-            f"if({IS_OK} AND tweet_id IS NOT NULL, NULL, record_id) AS lone_record",
-            f"struct({', '.join(_TWEET_COLUMNS)}, status, content) AS delivery",
-            "current_timestamp() AS batch_time",
-        )
-        .groupBy("id", "lone_record")
-        .agg(
-            F.min("delivery").alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new")
-        )
-    )
-
-    def handle(touched: DataFrame, batch: Batch) -> None:
-        with cached(touched.where("is_new").select("first.*")) as parsed:
-            sums.append(summarise(parsed.where(IS_OK)), batch.tag)
-            job.log("quarantine").append(rejects(parsed, "record_id", "content"), batch.tag)
 
-    job.then(Stage("intake", deliveries, handle, output_mode="update"))
-    return sums.stream(job.spark, schema)
+    def __init__(self, job: LiveJob, feed: DataFrame, each_id_once: bool = False) -> None:
+        self._job = job
+        self._outlets: list[Handler] = []
+
+        def take(records: DataFrame, batch: Batch) -> None:
+            with cached(parse_feed(spread(records))) as parsed:
+                if each_id_once:
+                    job.handover("distinct").append(_first_per_id(parsed.where(IS_OK)), batch)
+                else:
+                    self._hand_on(parsed.where(IS_OK), batch)
+                job.log("quarantine").append(rejects(parsed, "record_id", "content"), batch.tag)
+
+        job.then(Stage("intake", feed, take))
+        if each_id_once:
+            job.then(self._distinct_stage())
+
+    def feeds(self, stage: str, summarise: Summarise, schema: str = TALLIES) -> DataFrame:
+        """The stream, for one later stage, of what `summarise` makes of each batch's tweets."""
+        handover = self._job.handover(stage)
+        self._outlets.append(lambda tweets, batch: handover.append(summarise(tweets, batch), batch))
+        return handover.stream(schema)
+
+    def tallies(self, stage: str, pane: int) -> DataFrame:
+        """The stream of each batch's `tally`."""
+        return self.feeds(stage, lambda tweets, _: tally(tweets, pane))
+
+    def _hand_on(self, tweets: DataFrame, batch: Batch) -> None:
+        for outlet in self._outlets:
+            outlet(tweets, batch)
+
+    def _distinct_stage(self) -> Stage:
+        """Only ids go through the state, where they stay forever. The tweets pass beside it."""
+        tweets = self._job.handover("distinct").stream(_TWEETS)
+        new_ids = tweets.selectExpr("tweet_id AS new_id").dropna().dropDuplicates()
+
+        def keep_new(rows: DataFrame, batch: Batch) -> None:
+            with cached(rows):
+                firsts = _first_per_id(rows.where("new_id IS NULL"))
+                new = firsts.join(rows.selectExpr("new_id AS tweet_id"), "tweet_id", "left_semi")
+                with cached(union_all(new, firsts.where("tweet_id IS NULL"))) as distinct:
+                    self._hand_on(distinct, batch)
+
+        return Stage("distinct", union_all(tweets, new_ids), keep_new)

@@ -1,10 +1,9 @@
 """A live job: the streaming queries that share one state folder, and the ways to run them."""
 
-import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping
+import json
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from itertools import chain
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +13,12 @@ from tagtide.frames import task_count
 from tagtide.session import temporary_settings
 from tagtide.sources.folders import BatchLog, Folder, new_tag
 
-logger = logging.getLogger(__name__)
-
 # Settings of every stage, unless the session has its own.
 STAGE_DEFAULTS = {
-    # Logs gain a folder per batch, and Spark would list each of them in a task of its own.
+    # Folder topics gain a folder per batch, and Spark would list each in a task of its own.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    # Files that a stage has read are moved at once, not by a thread that ends with the query.
+    "spark.sql.streaming.fileSource.cleaner.numThreads": "0",
     # State is kept off the heap and checkpointed by its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,6 +49,34 @@ class Batch:
 Handler = Callable[[DataFrame, Batch], None]
 
 
+@dataclass(frozen=True)
+class Handover:
+    """Batches on their way from one stage to the one that reads them.
+
+    A stream lists its whole folder for every batch. So what has been read moves from `waiting` to
+    `read`, and the listing stays short however long the job runs.
+    """
+
+    folder: Folder
+
+    def append(self, rows: DataFrame, batch: Batch) -> None:
+        """Add a batch exactly once, and put away the folders whose files have all been read."""
+        waiting = self.folder / "waiting"
+        for tag in waiting.names():
+            if tag == batch.tag or (waiting / tag).names():
+                break
+            (waiting / tag).move_to((self.folder / "read/emptied").create() / tag)
+        BatchLog(waiting.path).append(rows, batch.tag)
+
+    def stream(self, schema: str) -> DataFrame:
+        """The batches, whose files Spark moves once it has committed them."""
+        reader = self.folder.spark.readStream.schema(schema).options(
+            cleanSource="archive", sourceArchiveDir=f"{self.folder.path}/read"
+        )
+        # Spark lets a folder vanish while it is listed only if a pattern matched that folder.
+        return reader.parquet(f"{(self.folder / 'waiting').create().path}/[^_]*")
+
+
 @dataclass(frozen=True)
 class Stage:
     """One streaming query. `handle` must write under the batch's tag, as it may be called again.
@@ -62,23 +89,19 @@ class Stage:
     handle: Handler
     output_mode: str = "append"
     every: int = 10
-    settings: Mapping[str, str] = field(default_factory=dict)
 
 
 class LiveJob:
     """Stages in the order in which data flows through them.
 
-    A job that is built again on the same state folder resumes where it stopped. `late_rows`
-    counts the rows, after partial aggregation, that this run's stages dropped as late.
+    A job that is built again on the same state folder resumes where it stopped.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.spark = spark
-        self.late_rows = 0
         self._state = Folder(spark, state_dir)
         self._steps: list[tuple[Stage, ...]] = []
-        self._watermarked: set[str] = set()
-        self._reported: dict[str, int] = {}
+        self._awaiting_end: set[str] = set()
         self._id = self.pinned("id", new_tag())
 
     def pinned(self, name: str, value: object) -> str:
@@ -88,6 +111,17 @@ class LiveJob:
             (folder / str(value)).create()
         return folder.names()[0]
 
+    def greatest_before(self, name: str, batch: Batch, value: int | None) -> int | None:
+        """Note a value for each batch of a stage, and return the greatest of the earlier ones."""
+        before = json.loads(self.pinned(f"{name}/{batch.number - 1}", "null"))
+        known = [number for number in (before, value) if number is not None]
+        self.pinned(f"{name}/{batch.number}", json.dumps(max(known, default=None)))
+        return before
+
+    def handover(self, stage: str) -> Handover:
+        """Where an earlier stage leaves the batches for this one."""
+        return Handover(self._state / f"handover/{stage}")
+
     def log(self, name: str) -> BatchLog:
         """A log in the state folder, such as `quarantine` or `reports`."""
         return BatchLog(f"{self._state.path}/{name}")
@@ -101,6 +135,11 @@ class LiveJob:
         self._steps.append(stages)
         return self
 
+    def ending(self, stage: str) -> DataFrame:
+        """A stream that gets one row when `drain` reaches the stage."""
+        self._awaiting_end.add(stage)
+        return self.log(f"drain/{stage}").stream(self.spark, "id bigint")
+
     def watermarked(
         self, stage: str, rows: DataFrame, time: str, wait: int | None, keep: str = "true"
     ) -> DataFrame:
@@ -109,11 +148,9 @@ class LiveJob:
         It trails the latest time by `wait` seconds; with `None`, nothing is ever late. Rows that
         fail the SQL condition `keep` only move the watermark and are then dropped.
         """
-        self._watermarked.add(stage)
-        ends = self.log(f"drain/{stage}").stream(self.spark, "id bigint")
         values = [_END_OF_TIME if name == time else _blank(kind) for name, kind in rows.dtypes]
         return (
-            rows.union(ends.selectExpr(*values))
+            rows.union(self.ending(stage).selectExpr(*values))
             .withWatermark(time, f"{_LONGEST_WAIT if wait is None else wait} seconds")
             .where(f"{time} IS DISTINCT FROM {_END_OF_TIME}")
             # A filter that did not mention the time would be applied ahead of the watermark.
@@ -127,7 +164,6 @@ class LiveJob:
             while not until():
                 if any(query.awaitTermination(_POLL_SECONDS) for query in queries):
                     break
-                self._note_late_rows(queries)
         return self
 
     def catch_up(self) -> "LiveJob":
@@ -138,62 +174,51 @@ class LiveJob:
 
     def drain(self) -> "LiveJob":
         """Process the input that is there and close everything that is open: the event is over."""
-        if any(stage.name in self._watermarked for stage in self._steps[0]):
+        if any(stage.name in self._awaiting_end for stage in self._steps[0]):
             # The job's own input may come in several batches, which must all precede the end.
             self._catch_up(self._steps[0])
         for step in self._steps:
-            self._signal_end(step, "end")
+            self._signal_end(step)
             self._catch_up(step)
         return self
 
     def replay(self, deliveries: Iterable[object]) -> "LiveJob":
-        """Let every stage finish each delivery of input before the next is made; then drain."""
-        stages = [stage for step in self._steps for stage in step]
-        # What a batch closes is emitted by the next one, which saves an empty batch each time.
-        # So the end takes two signals: one to close everything and one to emit it.
-        eager = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        endings = (self._signal_end(stages, tag) for tag in ("end", "emit"))
-        with self._running(stages, lambda _: {"processingTime": "0 seconds"}, eager) as queries:
-            for _ in chain(deliveries, endings):
+        """Take in each delivery of input as a batch of its own before the next is made; drain."""
+        with self._running(self._steps[0], lambda _: {"processingTime": "0 seconds"}) as queries:
+            for _ in deliveries:
                 for query in queries:
                     query.processAllAvailable()
-                self._note_late_rows(queries)
-        return self
+        return self.drain()
 
-    def _signal_end(self, stages: Iterable[Stage], tag: str) -> None:
-        for name in self._watermarked.intersection(stage.name for stage in stages):
-            self.log(f"drain/{name}").append(self.spark.range(0, 1, 1, 1), tag)
+    def _signal_end(self, stages: Iterable[Stage]) -> None:
+        for name in self._awaiting_end.intersection(stage.name for stage in stages):
+            self.log(f"drain/{name}").append(self.spark.range(0, 1, 1, 1), "end")
 
     def _catch_up(self, step: Iterable[Stage]) -> None:
         with self._running(step, lambda _: {"availableNow": True}) as queries:
             for query in queries:
-                while not query.awaitTermination(_POLL_SECONDS):
-                    self._note_late_rows(queries)
+                query.awaitTermination()
 
     @contextmanager
     def _running(
-        self,
-        stages: Iterable[Stage],
-        trigger: Callable[[Stage], dict],
-        settings: Mapping[str, str] | None = None,
+        self, stages: Iterable[Stage], trigger: Callable[[Stage], dict]
     ) -> Iterator[list[StreamingQuery]]:
         queries: list[StreamingQuery] = []
         try:
             for stage in stages:
-                queries.append(self._start(stage, trigger(stage), settings or {}))
+                queries.append(self._start(stage, trigger(stage)))
             yield queries
-            self._note_late_rows(queries)
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, stage: Stage, trigger: dict, settings: Mapping[str, str]) -> StreamingQuery:
+    def _start(self, stage: Stage, trigger: dict) -> StreamingQuery:
         def handle(rows: DataFrame, number: int) -> None:
             stage.handle(rows, Batch(number, f"{self._id}-{stage.name}-{number:010d}"))
 
         defaults = {key: self.spark.conf.get(key, value) for key, value in STAGE_DEFAULTS.items()}
         defaults["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
-        with temporary_settings(self.spark, {**defaults, **settings, **stage.settings}):
+        with temporary_settings(self.spark, defaults):
             return (
                 stage.rows.writeStream.queryName(f"{stage.name}-{self._id}")
                 .outputMode(stage.output_mode)
@@ -202,13 +227,3 @@ class LiveJob:
                 .foreachBatch(handle)
                 .start()
             )
-
-    def _note_late_rows(self, queries: list[StreamingQuery]) -> None:
-        for progress in (update for query in queries for update in query.recentProgress):
-            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if dropped and progress.batchId > self._reported.get(progress.name, -1):
-                self._reported[progress.name] = progress.batchId
-                self.late_rows += dropped
-                logger.warning(
-                    "%s dropped %d late rows in batch %d", progress.name, dropped, progress.batchId
-                )

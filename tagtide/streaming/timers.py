@@ -1,223 +1,150 @@
 """Counts that are published a fixed delay after new data arrives.
 
-Arrival times are the clock, so a replay publishes what the live run did. The input must come in
-arrival order from batch to batch; a straggler counts toward whatever is still pending.
+Arrival times are the clock, so a replay publishes what the live run did. A straggler, which comes
+in a later batch than something that arrived after it, is taken to arrive when its batch began.
 
-Spark calls a state function once per key, at a cost of milliseconds, and most entities are rare.
-So the keys are *shards* of entities, each a small part of a state partition.
+What must be remembered for long is in Spark's state, as ordinary aggregates: each entity's total,
+and each window's first arrival. The arrivals pass beside those aggregates, so a batch sees both.
+The few timers that have not gone off yet are left for the next batch as a table.
 """
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from itertools import accumulate
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tagtide.frames import task_count
+from tagtide.frames import broadcast_if_small, cached, checkpoint_and_measure, union_all
 from tagtide.functions.times import MICROS
 from tagtide.functions.windows import Windows
-from tagtide.operators.spans import cut_into_blocks, unroll
+from tagtide.operators.deadlines import counts_from, repeating_deadlines
+from tagtide.operators.parsing import IS_OK, rejects
+from tagtide.operators.spans import cut_into_blocks
 from tagtide.operators.tweets import IS_ENTITY, occurrences, with_total_marker
-from tagtide.streaming.job import LiveJob
-
-# The state functions travel with the query, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-ARRIVALS = "entity string, arrival bigint, cnt bigint, batch_clock bigint"
-SPAN_ARRIVALS = f"{ARRIVALS}, first_slot bigint, last_slot bigint"
-STAGE = "timers"
-
-SHARDS_PER_PARTITION = 8
-# Windows are remembered, and forgotten, in blocks of this many.
-BLOCK_SLOTS = 1024
-
-
-def arrivals(tweets: DataFrame, *keys: Column) -> DataFrame:
-    """One batch's occurrences per entity, keys and `arrival` microsecond, and its `batch_clock`."""
-    clock = tweets.selectExpr("max(unix_micros(arrived_at))").scalar()
+from tagtide.streaming.intake import Intake
+from tagtide.streaming.job import Batch, Handler, LiveJob, Stage
+
+_STAGE = "timers"
+_ARRIVALS = "entity string, arrival bigint, cnt bigint"
+_TIMERS = "entity string, due bigint, cnt bigint"
+_NEVER = 2**63 - 1
+# This many consecutive windows of an entity share a row of state.
+_BLOCK_SLOTS = 20
+
+
+def _arrivals(job: LiveJob, tweets: DataFrame, batch: Batch, *keys: Column) -> DataFrame:
+    """One batch's occurrences per entity, keys and `arrival` microsecond."""
+    newest = tweets.selectExpr("max(unix_micros(arrived_at))").first()[0]
+    clock = F.lit(job.greatest_before("clock", batch, newest))
+    arrival = F.greatest(F.unix_micros("arrived_at"), clock)
     return (
         occurrences(with_total_marker(tweets), "arrived_at")
-        .groupBy("entity", F.unix_micros("arrived_at").alias("arrival"), *keys)
+        .groupBy("entity", arrival.alias("arrival"), *keys)
         .agg(F.count("*").alias("cnt"))
-        .withColumn("batch_clock", clock)
     )
 
 
-def _clocked_shards(job: LiveJob, rows: DataFrame, keep: str = "true") -> DataFrame:
-    """Add each row's `shard`, and a watermark that follows the batch clock.
-
-    The watermark is carried by copies of the rows, so that Spark never drops a row as late.
-    """
-    shards = job.pinned("shards", SHARDS_PER_PARTITION * task_count(job.spark))
-    ticked = rows.selectExpr(
-        "*",
-        f"pmod(xxhash64(entity), {shards}) AS shard",
-        "explode(array(NULL, timestamp_micros(batch_clock))) AS tick",
+def _timer_stage(
+    job: LiveJob,
+    rows: DataFrame,
+    advance: Callable[[DataFrame, DataFrame], DataFrame],
+    schema: str,
+    publish: Handler,
+) -> Stage:
+    """`advance` turns a batch and the pending timers into timers; those that are due go off."""
+    waiting = job.log("pending")
+
+    def handle(news: DataFrame, batch: Batch) -> None:
+        time = F.expr(f"coalesce(max(if(ended, {_NEVER}, arrival)), {-_NEVER})")
+        news, clock = checkpoint_and_measure(news, time)
+        pending = waiting.read_batch(news.sparkSession, str(batch.number - 1), schema)
+        with cached(advance(news, pending)) as timers:
+            waiting.append(timers.where(f"due > {clock}"), str(batch.number))
+            fired = timers.where(f"due <= {clock}")
+            publish(fired.withColumn("fired_at", F.timestamp_micros("due")), batch)
+
+    ending = job.ending(_STAGE).selectExpr("true AS ended")
+    return Stage(_STAGE, union_all(rows, ending), handle, output_mode="update")
+
+
+def total_updates(job: LiveJob, feed: DataFrame, delay: int, publish: Handler) -> Stage:
+    """Publishes `(entity, fired_at, cnt)`: a total, `delay` seconds after its oldest news."""
+    arrivals = Intake(job, feed).feeds(
+        _STAGE, lambda tweets, batch: _arrivals(job, tweets, batch), _ARRIVALS
     )
-    return job.watermarked(STAGE, ticked, "tick", 0, f"tick IS NULL AND {keep}")
-
-
-def _in_arrival_order(
-    frames: Iterable[pd.DataFrame], state: GroupState, *columns: str
-) -> tuple[Iterator[tuple], int]:
-    """A shard's new rows, and the time up to which all rows are known to have arrived."""
-    rows = pd.concat(frames).sort_values("arrival")
-    clock = rows["batch_clock"].to_numpy("int64").max(initial=state.getCurrentWatermarkMs() * 1000)
-    return zip(*[rows[name] for name in columns]), int(clock)
-
-
-def total_updates(job: LiveJob, rows: DataFrame, delay: int) -> DataFrame:
-    """`(entity, fired_at, cnt)`: an all-time total, `delay` seconds after its oldest news."""
-
-    def advance(
-        _: tuple, frames: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        totals, due = state.getOption or ({}, {})
-        news, clock = _in_arrival_order(frames, state, "entity", "arrival", "cnt")
-        fired = []
-        for entity, arrival, count in news:
-            if entity in due and due[entity] <= arrival:
-                fired.append((entity, due.pop(entity), totals[entity]))
-            due.setdefault(entity, arrival + delay * MICROS)
-            totals[entity] = totals.get(entity, 0) + count
-        for entity in [entity for entity, time in due.items() if time <= clock]:
-            fired.append((entity, due.pop(entity), totals[entity]))
-
-        state.update((totals, due))
-        if due:
-            state.setTimeoutTimestamp(min(due.values()) // 1000)
-        yield pd.DataFrame(fired, columns=["entity", "due", "cnt"])
-
-    updates = (
-        _clocked_shards(job, rows)
-        .groupBy("shard")
-        .applyInPandasWithState(
-            advance,
-            outputStructType="entity string, due bigint, cnt bigint",
-            stateStructType="totals map<string, bigint>, due map<string, bigint>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return updates.selectExpr("entity", "timestamp_micros(due) AS fired_at", "cnt")
-
+    totals = arrivals.groupBy("entity").agg(F.sum("cnt").alias("total"))
 
-@dataclass
-class _Timer:
-    """The windows that one arrival was the first to reach, with their counts as steps by slot."""
-
-    due: int
-    first: int
-    last: int
-    steps: dict[int, int]
-
-    def count(self, first: int, last: int, amount: int) -> None:
-        first, last = max(first, self.first), min(last, self.last)
-        if first <= last:
-            self.steps[first] = self.steps.get(first, 0) + amount
-            self.steps[last + 1] = self.steps.get(last + 1, 0) - amount
-
-    def runs(self) -> Iterator[tuple[int, int, int, int]]:
-        slots = sorted(self.steps)
-        counts = accumulate(self.steps[slot] for slot in slots)
+    def advance(news: DataFrame, pending: DataFrame) -> DataFrame:
+        arrived = news.where("arrival IS NOT NULL").select("entity", "arrival", "cnt")
+        changed = news.where("total IS NOT NULL").select("entity", "total")
+        latest = changed.union(pending.select("entity", "cnt")).groupBy("entity").max("total")
+        deadlines = repeating_deadlines(arrived, pending, delay * MICROS)
         return (
-            (first, end - 1, cnt, self.due) for first, end, cnt in zip(slots, slots[1:], counts)
+            counts_from(arrived, deadlines, delay * MICROS)
+            .join(latest.toDF("entity", "total"), "entity")
+            .selectExpr("entity", "due", "total - later AS cnt")
         )
 
+    return _timer_stage(job, union_all(arrivals, totals), advance, _TIMERS, publish)
 
-class _Block:
-    """A shard's block of windows: per entity, a bit for each window reached, and its timers."""
-
-    STATE = (
-        "reached map<string, string>, timers map<string,"
-        " array<struct<due: bigint, first: bigint, last: bigint, steps: map<bigint, bigint>>>>"
-    )
 
-    def __init__(self, number: int, reached: dict[str, str], timers: dict[str, list]) -> None:
-        self.start = number * BLOCK_SLOTS
-        self.reached = defaultdict(int, {entity: int(bits, 16) for entity, bits in reached.items()})
-        self.timers = defaultdict(list)
-        for entity, saved in timers.items():
-            self.timers[entity] = [_Timer(*timer) for timer in saved]
-
-    def saved(self) -> tuple[dict, dict]:
-        reached = {entity: f"{bits:x}" for entity, bits in self.reached.items()}
-        timers = {
-            entity: [(timer.due, timer.first, timer.last, timer.steps) for timer in pending]
-            for entity, pending in self.timers.items()
-            if pending
-        }
-        return reached, timers
-
-    def count(self, entity: str, first: int, last: int, amount: int, due: int) -> None:
-        span = ((1 << (last - first + 1)) - 1) << (first - self.start)
-        # All spans are equally long, give or take one, so the new windows are consecutive.
-        if new := span & ~self.reached[entity]:
-            self.reached[entity] |= new
-            end = self.start + new.bit_length()
-            self.timers[entity].append(_Timer(due, end - new.bit_count(), end - 1, {}))
-        for timer in self.timers[entity]:
-            timer.count(first, last, amount)
-
-    def fire(self, entity: str, now: int) -> list[tuple]:
-        pending = self.timers[entity]
-        self.timers[entity] = [timer for timer in pending if timer.due > now]
-        return [(entity, *run) for timer in pending if timer.due <= now for run in timer.runs()]
+def _remembered(job: LiveJob, tweets: DataFrame, batch: Batch, memory: int) -> DataFrame:
+    """Quarantine the tweets that lie over `memory` seconds behind those of earlier batches."""
+    newest = tweets.selectExpr("max(unix_seconds(ts))").first()[0]
+    latest = F.lit(job.greatest_before("latest", batch, newest))
+    forgotten = F.unix_seconds("ts") + memory < latest
+    judged = tweets.withColumn("status", F.when(forgotten, "too_old").otherwise("ok"))
+    content = "to_json(struct(tweet_id, unix_millis(ts) AS timestamp_ms, entities))"
+    job.log("quarantine").append(rejects(judged, "record_id", content), f"{batch.tag}-old")
+    return judged.where(IS_OK)
 
 
 def early_counts(
-    job: LiveJob, spans: DataFrame, windows: Windows, delay: int, memory: int | None
-) -> DataFrame:
-    """`(window_end, entity, cnt, fired_at)`, once, `delay` seconds after the first arrival.
-
-    A block is remembered until `memory` seconds after its end, or else forever. What comes later
-    is ignored, as nothing would tell whether its windows have fired.
+    job: LiveJob,
+    feed: DataFrame,
+    windows: Windows,
+    delay: int,
+    memory: int | None,
+    publish: Handler,
+) -> Stage:
+    """Publishes `(window_end, entity, cnt, fired_at)` `delay` seconds after the first arrival.
+
+    Windows are remembered forever, or for `memory` seconds of the tweets' time. Older tweets are
+    then quarantined, as nothing would tell whether their windows have been published.
     """
-    block_seconds = BLOCK_SLOTS * windows.slide
-
-    def advance(
-        key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
-    ) -> Iterator[pd.DataFrame]:
-        number = int(key[1])
-        block = _Block(number, *(state.getOption or ({}, {})))
-        forget_at = None if memory is None else ((number + 1) * block_seconds + memory) * MICROS
-        columns = ("entity", "arrival", "first_slot", "last_slot", "cnt")
-        news, clock = _in_arrival_order(frames, state, *columns)
-        fired = []
-        for entity, arrival, first, last, count in news:
-            if forget_at is None or max(arrival, state.getCurrentWatermarkMs() * 1000) < forget_at:
-                fired += block.fire(entity, arrival)
-                block.count(entity, first, last, count, arrival + delay * MICROS)
-        for entity in list(block.timers):
-            fired += block.fire(entity, clock)
-
-        dues = (timer.due for pending in block.timers.values() for timer in pending)
-        wake_at = min(dues, default=forget_at)
-        if wake_at is not None and wake_at <= state.getCurrentWatermarkMs() * 1000:
-            state.remove()
-        else:
-            state.update(block.saved())
-            if wake_at is not None:
-                state.setTimeoutTimestamp(wake_at // 1000)
-        yield pd.DataFrame(fired, columns=["entity", "first_slot", "last_slot", "cnt", "due"])
-
-    runs = (
-        _clocked_shards(job, cut_into_blocks(spans, BLOCK_SLOTS), IS_ENTITY)
-        .groupBy("shard", "block")
-        .applyInPandasWithState(
-            advance,
-            outputStructType=(
-                "entity string, first_slot bigint, last_slot bigint, cnt bigint, due bigint"
-            ),
-            stateStructType=_Block.STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+
+    def by_span(tweets: DataFrame, batch: Batch) -> DataFrame:
+        recent = tweets if memory is None else _remembered(job, tweets, batch, memory)
+        return _arrivals(job, recent, batch, *windows.span("ts"))
+
+    schema = f"{_ARRIVALS}, first_slot bigint, last_slot bigint"
+    spans = Intake(job, feed).feeds(_STAGE, by_span, schema)
+    pieces = cut_into_blocks(spans.where(IS_ENTITY), _BLOCK_SLOTS)
+    pieces = pieces.withColumn("block_time", windows.end(f"block * {_BLOCK_SLOTS}"))
+    if memory is not None:
+        margin = windows.size + _BLOCK_SLOTS * windows.slide
+        pieces = pieces.withWatermark("block_time", f"{memory + margin} seconds")
+
+    def per_window(aggregate: str, name: str) -> Column:
+        """An array with the aggregate for each window of a block, over the rows that reach it."""
+        reaches = f"block * {_BLOCK_SLOTS} + {{0}} BETWEEN first_slot AND last_slot"
+        each = f"{aggregate} FILTER (WHERE {reaches})"
+        return F.expr(f"array({', '.join(map(each.format, range(_BLOCK_SLOTS)))}) AS {name}")
+
+    def advance(news: DataFrame, pending: DataFrame) -> DataFrame:
+        arrived = news.where(f"arrival IS NOT NULL AND {IS_ENTITY}").select(*spans.columns)
+        deadlines = news.where("dues IS NOT NULL").select("entity", "block", "dues")
+        counted = (
+            cut_into_blocks(arrived, _BLOCK_SLOTS)
+            .join(broadcast_if_small(deadlines), ["entity", "block"])
+            .groupBy("entity", "block", "dues")
+            .agg(per_window("sum(if(arrival < dues[{0}], cnt, 0))", "counts"))
+            .selectExpr("*", "posexplode(counts) AS (place, cnt)")
+            .where("cnt > 0")
+            .selectExpr("entity", "dues[place] due", "cnt", f"block * {_BLOCK_SLOTS} + place slot")
         )
-    )
-    return unroll(runs, windows).selectExpr("* EXCEPT (due)", "timestamp_micros(due) AS fired_at")
+        timers = counted.union(pending).groupBy("entity", "slot", "due")
+        return timers.agg(F.sum("cnt").alias("cnt")).withColumn("window_end", windows.end("slot"))
+
+    dues = per_window(f"min(arrival + {delay * MICROS})", "dues")
+    firsts = pieces.groupBy("entity", "block", "block_time").agg(dues).drop("block_time")
+    return _timer_stage(job, union_all(spans, firsts), advance, f"{_TIMERS}, slot bigint", publish)

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tagtide import cli
+from tagtide import cli, schemas
+from tagtide.jobs.dashboard import CACHE_LAYOUT
 from tagtide.plans.statements import statements
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
 from tagtide.sources.text import read_document, read_lines
@@ -14,6 +15,7 @@ from tests.builders import (
     Inbox,
     archive_frame,
     column,
+    frame,
     line_time,
     rows,
     series_frame,
@@ -24,6 +26,7 @@ from tests.comparison import run_statement
 
 _FEED = "--input {data}/tweet_topic.parquet"
 _LIVE = "--state {work}/state --mode drain"
+_OTHER = "--state {work}/other --mode drain"
 _SERIES = "--series {data}/entity_series.parquet"
 _ARCHIVE = "--archive {data}/tweet_archive.parquet"
 _REQUESTS = "--requests {data}/dashboard_requests.parquet"
@@ -34,7 +37,7 @@ WRITING_COMMANDS = [
     f"relay {_FEED} {_LIVE} --track-list #hot --output",
     f"publish-envelopes {_FEED} {_LIVE} --output",
     f"trends --input {{data}}/tweet_envelopes.parquet {_LIVE} --output {{work}}/counts"
-    " --totals-output {work}/totals --stop-list #hot --lateness 600 --top-output",
+    " --totals-output {work}/totals --stop-list #hot --lateness 600 --bundle 5 --top-output",
     f"early-counts {_FEED} {_LIVE} --output",
     f"arrival-counts {_FEED} {_LIVE} --window-size 60 --output",
     f"on-time-counts {_FEED} {_LIVE} --window-size 20 --output",
@@ -47,6 +50,7 @@ WRITING_COMMANDS = [
     f"pickups {_FEED} {_LIVE} --within 9000 --output",
     f"archive-ingest {_FEED} --input-format records {_LIVE} --archive",
     f"series-append --input {{data}}/count_lines.parquet --input-format loads {_LIVE} --series",
+    f"series-load --input {{data}}/count_lines.parquet {_LIVE} --series",
     f"keep-board --input {{data}}/top_pushes.parquet {_LIVE} --table",
     f"archive-compact {_ARCHIVE} --output",
     f"repair-late {_FEED} --recovery-output",
@@ -96,7 +100,7 @@ def test_draining_waits_for_every_limited_batch_and_can_write_text(spark, run, t
 
 
 def test_the_chain_fills_a_series_table(spark, run, tmp_path):
-    run(f"feed-to-series {_FEED} --window-size 20 --drain --folder {{work}}")
+    run(f"feed-to-series {_FEED} --window-size 20 --max-clock-lead 60 --drain --folder {{work}}")
     assert StoredTable(spark, str(tmp_path / "series"), SERIES_LAYOUT).read().count() > 0
 
 
@@ -110,14 +114,74 @@ def test_initialising_keeps_the_archive_unless_forced(spark, run, tmp_path):
     assert table.read().count() == 0
 
 
-def test_redeliveries_are_found_in_their_own_hour(spark, run, tmp_path):
+def test_a_redelivery_is_found_whatever_its_time(spark, run, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox")
-    for ids in ([1, 2], [2, 3]):
-        inbox.send(*[(9000, tweet(3000 * number, id=number)) for number in ids])
+    for time, ids in ((0, [1, 2]), (9000, [2, 3])):
+        inbox.send(*[(time, tweet(time, id=number)) for number in ids])
         source = "--input {work}/inbox --input-format records"
-        run(f"archive-ingest {source} {_LIVE} --archive {{work}}/archive --same-hours-only")
+        run(f"archive-ingest {source} {_LIVE} --archive {{work}}/archive")
     archive = StoredTable(spark, str(tmp_path / "archive"), ARCHIVE_LAYOUT)
     assert column(archive.read().select("id")) == [1, 2, 3]
+    archive.append(archive.read())
+    run("archive-compact --archive {work}/archive")
+    assert column(archive.read().select("id")) == [1, 2, 3]
+
+
+def test_text_files_of_tweets_reach_the_served_board(spark, run, tmp_path):
+    (tmp_path / "in").mkdir()
+    command = "feed-to-board --input {work}/in --input-format tweets --state {work}/state"
+    command += " --top-output {work}/lines --table {work}/board --documents {work}/served"
+    expected = json.dumps({"entities": ["#b", "#a"], "time": line_time(10)}, separators=(",", ":"))
+    for name, lines, served in [
+        ("first", [tweet(1, "#a", "#b", "#b"), "not a tweet"], '{"entities":[]}'),
+        ("second", [tweet(12, "#c")], expected),
+    ]:
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+        run(command + " --window-size 10 --mode catch-up")
+        assert read_document(spark, str(tmp_path / "served"), "top") == served
+    run(f"keep-board --input {{work}}/lines --input-format records {_OTHER} --table {{work}}/copy")
+    run("serve-board --table {work}/copy --output {work}/again")
+    assert read_document(spark, str(tmp_path / "again"), "top") == expected
+
+
+@pytest.mark.parametrize(
+    ("options", "points"),
+    [
+        ("--names #a", [(30, 4), (60, 1)]),
+        ("--search the,#a! --fill-gaps", [(10, 0), (20, 2), (30, 4), (40, 3), (50, 2), (60, 1)]),
+        ("--group top --groups {work}/groups --zero-tail", [(30, 4), (60, 1), (70, 0), (80, 0)]),
+    ],
+)
+def test_a_chart_has_its_own_range_and_is_filled_as_asked(spark, run, tmp_path, options, points):
+    stored = [("#a", 0, 9), ("#a", 30, 4), ("#a", 60, 1), ("#a", 280, 9), ("#b", 30, 9)]
+    series_frame(spark, stored).write.parquet(str(tmp_path / "series"))
+    frame(spark, schemas.GROUPS, [("top", 1, "#a")]).write.parquet(str(tmp_path / "groups"))
+    span = "--start 2024-10-19T22:00:00 --stop 2024-10-19T22:04:35"
+    run(f"chart {options} --series {{work}}/series {span} --output {{work}}/out")
+    (line,) = lines_in(spark, tmp_path / "out/answers")
+    drawn = [{"time": line_time(time), "count": count} for time, count in points]
+    assert json.loads(line)["body"] == {"entities": {"#a": drawn}}
+
+
+def test_refused_chart_requests_get_their_error_and_stop_no_other(spark, run, tmp_path):
+    bounds = [(None, None), ("soon", None), ("0001-01-01T00:00:00Z", "9999-01-01T00:00:00Z")]
+    requests = [(number, None, "data", ["#a"], *pair) for number, pair in enumerate(bounds)]
+    frame(spark, schemas.REQUESTS, requests).write.parquet(str(tmp_path / "requests"))
+    options = f"{_SERIES} {_RANGE} --zero-tail --output {{work}}/out"
+    run(f"chart-requests --requests {{work}}/requests {options}")
+    answers = [json.loads(line) for line in lines_in(spark, tmp_path / "out")]
+    assert [answer.get("status") for answer in answers] == [None, "lone_bound", "too_long"]
+    assert [list(answer["body"]) for answer in answers] == [["entities"], ["error"], ["error"]]
+
+
+@pytest.mark.parametrize(("force", "kept"), [("", (1, "cached")), ("--force", (2, "reloaded"))])
+def test_only_a_forced_refresh_corrects_a_cached_point(spark, run, tmp_path, force, kept):
+    cache = StoredTable(spark, str(tmp_path / "cache"), CACHE_LAYOUT)
+    cache.replace(series_frame(spark, [("#old", 10, 1)]).selectExpr("*", "'cached' AS origin"))
+    series_frame(spark, [("#old", 10, 2)]).write.parquet(str(tmp_path / "series"))
+    tables = "--series {work}/series --cache {work}/cache"
+    run(f"refresh-cache {tables} {_REQUESTS} {_RANGE} {force}")
+    assert rows(cache.read()) == [("#old", 10, *kept)]
 
 
 def test_recomputing_leaves_out_both_bounds_and_quarantines_rejects(spark, run, tmp_path):

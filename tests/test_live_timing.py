@@ -2,14 +2,18 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tagtide.functions.lines import count_line_fields
 from tagtide.functions.windows import Windows
 from tagtide.jobs import signals, totals, trending
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.intake import limit_clock_lead
+from tagtide.streaming.job import Handover
+from tagtide.streaming.lateness import LATE_REPORT
 from tests.builders import Inbox, column, line_time, rows, tweet, window_ends
 
 SHORT = Windows(20, 10)
@@ -47,7 +51,49 @@ def test_a_late_tweet_counts_only_in_its_open_windows(spark, inbox, output, star
 
     job = start(trending.on_time_counts, windows=SHORT).replay(deliveries())
     assert published(spark, output) == [(10, "#a", 2), (20, "#a", 2), (30, "#late", 1)]
-    assert job.late_rows == 3
+    assert rows(job.log("reports").read(spark, LATE_REPORT)) == [
+        (0, None, 2, 0, 0, 0),
+        (1, 2, 0, 0, 0, 0),
+        (2, 20, 2, 2, 1, 3),
+    ]
+
+
+@pytest.mark.parametrize("job", [trending.on_time_counts, partial(trending.trending, bundle=2)])
+def test_a_crash_changes_neither_the_late_report_nor_the_counts(
+    spark, inbox, output, start, monkeypatch, job
+):
+    def crash_afterwards(handover, sums, batch):
+        append(handover, sums, batch)
+        raise ConnectionError("simulated crash")
+
+    append = Handover.append
+    inbox.send((30, tweet(30, "#a")))
+    start(job, windows=SHORT).catch_up()
+    inbox.send(*[(31, tweet(1, "#lost"))] * 500, (31, tweet(25, "#a")), (99, tweet(99)))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Handover, "append", crash_afterwards)
+        start(job, windows=SHORT).catch_up()
+    reports = start(job, windows=SHORT).drain().log("reports").read(spark, LATE_REPORT)
+    assert rows(reports) == [(0, None, 1, 0, 0, 0), (1, 30, 501, 501, 500, 1001)]
+    assert published(spark, output) == [(40, "#a", 2), (50, "#a", 1)]
+
+
+def test_what_a_stage_lists_does_not_grow_with_earlier_batches(spark, inbox, output, start):
+    listed = []
+    for time in range(5):
+        inbox.send((time, tweet(time)))
+        job = start(totals.running_totals).catch_up()
+        listed.append(len((job.handover("totals").folder / "waiting").names()))
+    assert listed == [1, 2, 2, 2, 2]
+    assert [count for *_, count in published(spark, output)] == [1, 2, 3, 4, 5]
+
+
+def test_the_state_that_finds_redeliveries_holds_only_ids(spark, inbox, output, start, tmp_path):
+    inbox.send((0, tweet(0, "#a", id=7)), (1, tweet(0, "#b", id=7)), (2, tweet(0, "#c")), (3, "{"))
+    start(trending.distinct_tweet_counts, windows=Windows.fixed(10)).drain()
+    assert published(spark, output) == [(10, "#a", 1), (10, "#c", 1)]
+    state = spark.read.format("statestore").load(str(tmp_path / "state/checkpoints/distinct"))
+    assert [tuple(row) for row in state.select("key.*", "value.*").collect()] == [(7, None)]
 
 
 def test_a_tweet_without_entities_closes_windows(spark, inbox, output, start, tmp_path):
@@ -97,9 +143,9 @@ def test_an_early_count_fires_once_when_the_clock_passes_its_minute(spark, inbox
     inbox.send((61, tweet(61)))
     start(trending.early_counts, **options).catch_up()
     assert published(spark, output) == [(10, "#a", 2)]
-    inbox.send((61, tweet(2, "#a")))
+    inbox.send((61, tweet(2, "#a")), (62, tweet(-108_000, "#b")))
     start(trending.early_counts, **options).drain()
-    assert published(spark, output) == [(10, "#a", 2)]
+    assert published(spark, output) == [(-107_990, "#b", 1), (10, "#a", 2)]
 
 
 def test_early_counts_in_uneven_windows_equal_brute_force(spark, inbox, output, start):
@@ -120,11 +166,11 @@ def test_early_counts_in_uneven_windows_equal_brute_force(spark, inbox, output,
     assert published(spark, output) == sorted(expected)
 
 
-def test_a_forgotten_window_does_not_fire_again(spark, inbox, output, start):
+def test_a_tweet_of_a_forgotten_window_is_quarantined(spark, inbox, output, start):
     for arrival in [(0, tweet(0, "#a")), (50_000, tweet(50_000)), (50_001, tweet(1, "#a"))]:
         inbox.send(arrival)
         job = start(trending.early_counts, windows=Windows.fixed(10), memory=60).catch_up()
-    job.drain()
+    assert rows(job.drain().quarantined().drop("content")) == [(2, "too_old")]
     assert published(spark, output) == [(10, "#a", 1)]
 
 

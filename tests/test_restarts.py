@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tagtide.functions.lines import count_line_fields
 from tagtide.jobs import archiving, collectors, dashboard, loaders, signals, totals, trending
-from tagtide.jobs.chain import feed_to_series
+from tagtide.jobs.chain import feed_to_board, feed_to_series
 from tagtide.operators import boards, lookups
 from tagtide.plans.event import SHOW
 from tagtide.plans.statements import statements
 from tagtide.sources.dataset import TABLE_SCHEMAS, Dataset
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
+from tagtide.sources.text import read_document
 from tagtide.sources.topics import FolderTopic
 from tests.awkward import awkward_tables
 from tests.builders import Inbox, write_dataset
@@ -40,8 +41,8 @@ class CrashingTopic(FolderTopic):
 class CrashingTable(StoredTable):
     """Fails just after every write."""
 
-    def _write(self, kind, rows, tag):
-        super()._write(kind, rows, tag)
+    def _write(self, kind, change, tag):
+        super()._write(kind, change, tag)
         raise ConnectionError("simulated crash")
 
 
@@ -132,14 +133,28 @@ def test_burst_alerts(spark, dataset, tmp_path):
 def test_a_crash_between_counts_and_boards(spark, dataset, tmp_path):
     counts, top = CrashingTopic(str(tmp_path / "counts")), FolderTopic(str(tmp_path / "top"))
     outputs = {"counts_output": counts, "top_output": top, "stop": dataset.term_list("stop")}
-    run_with_restarts(
-        spark, tmp_path, "tweet_envelopes", partial(patient(trending.trending), **outputs)
-    )
+    all_time = FolderTopic(str(tmp_path / "totals"))
+    job = partial(patient(trending.trending), totals_output=all_time, **outputs)
+    run_with_restarts(spark, tmp_path, "tweet_envelopes", job)
+    totals_only = f"FROM ({STATEMENTS['live_trending']}) WHERE branch = 'totals'"
+    expected = f"SELECT entity, cnt, ts AS as_of {totals_only}"
+    assert_matches_statement(last_totals(all_time.records(spark)), expected, dataset.folder)
     assert_gives("stream_final_counts", counts.lines(spark), dataset)
     timed = top.lines(spark).selectExpr("timestamp(left(line, 24)) AS window_end", "line")
     assert_gives("stream_top_entities", timed, dataset)
 
 
+def test_the_board_chain(spark, dataset, tmp_path):
+    lines, served = CrashingTopic(str(tmp_path / "lines")), str(tmp_path / "served")
+    table = StoredTable(spark, str(tmp_path / "board"), dashboard.BOARD_LAYOUT)
+    places = {"lines": lines, "table": table, "document_dir": served}
+    job = partial(patient(feed_to_board), stop=dataset.term_list("stop"), **places)
+    run_with_restarts(spark, tmp_path, "tweet_envelopes", job)
+    documents = boards.published_documents(lines.records(spark), table.read())
+    assert_gives("live_leaderboard_serving", documents, dataset)
+    assert read_document(spark, served, "top") == documents.where("is_current").first().body
+
+
 def test_relay(spark, dataset, tmp_path):
     output = CrashingTopic(str(tmp_path / "output"))
     job = partial(collectors.relay_tweets, output=output, track=dataset.term_list("track"))
@@ -192,6 +207,15 @@ def test_upserting_loader(dataset, tmp_path):
     assert_gives("series_upsert", table.read(), dataset)
 
 
+def test_appending_and_repairing_loads_that_come_in_any_order(spark, dataset, tmp_path):
+    traced = ["*", "'stored' AS origin", "bigint(NULL) AS load_id"]
+    stored = dataset.table("entity_series").selectExpr(*traced)
+    job, layout = loaders.append_and_repair, loaders.TRACED_LAYOUT
+    StoredTable(spark, str(tmp_path / "table"), layout).replace(stored)
+    table, _ = load_with_restarts(dataset, tmp_path, "count_lines", job, layout, order=(0,))
+    assert_gives("series_live_repair", table.read().drop("load_id"), dataset)
+
+
 def test_the_current_board_does_not_depend_on_the_order_of_pushes(dataset, tmp_path):
     job, layout = dashboard.keep_current_board, dashboard.BOARD_LAYOUT
     table, _ = load_with_restarts(dataset, tmp_path, "top_pushes", job, layout, order=(0,))

@@ -1,6 +1,9 @@
 """Stored tables, logs, documents, topics and the shared folder."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -9,11 +12,13 @@ from pyspark.errors import PySparkException
 
 from tagtide import frames, schemas
 from tagtide.functions.times import TimeRange
+from tagtide.functions.windows import Windows
+from tagtide.jobs import archiving, history
 from tagtide.jobs.loaders import upsert_points
 from tagtide.sources import text, topics
 from tagtide.sources.folders import BatchLog
-from tagtide.sources.stored import SERIES_LAYOUT, StoredTable, read_table
-from tests.builders import at, column, frame, rows, series_frame
+from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
+from tests.builders import archive_frame, at, column, frame, rows, series_frame, tweet
 
 POINTS = [("#a", 10, 1), ("#a", 10, 2), ("#b", 10, 3), ("#b", 4000, 4)]
 
@@ -32,12 +37,83 @@ def test_an_upsert_replaces_all_rows_of_a_key_and_rewrites_only_its_hour(spark,
     assert {Path(path).name for path in table.superseded_paths()} == {"hour=2024-10-19T22"}
 
 
+class Interrupted(StoredTable):
+    """A table on which another writer acts once, between a write's read and its commit."""
+
+    def __init__(self, spark, path, layout, other_writer):
+        super().__init__(spark, str(path), layout)
+        self.interruptions = [lambda: other_writer(StoredTable(spark, str(path), layout))]
+
+    def _commit(self, staged):
+        while self.interruptions:
+            self.interruptions.pop()()
+        super()._commit(staged)
+
+
+def test_an_append_during_an_upsert_survives_it(spark, table, tmp_path):
+    live = series_frame(spark, [("#c", 10, 5)])
+    busy = Interrupted(spark, tmp_path, SERIES_LAYOUT, lambda other: other.append(live))
+    upsert_points(series_frame(spark, [("#a", 10, 9)]), busy)
+    assert rows(table.read()) == [("#a", 10, 9), *POINTS[2:], ("#c", 10, 5)]
+    upsert_points(series_frame(spark, [("#b", 10, 8)]), table)
+    assert rows(table.read()) == [("#a", 10, 9), ("#b", 10, 8), POINTS[3], ("#c", 10, 5)]
+
+
+def test_of_two_upserts_at_once_the_later_is_computed_again(spark, table, tmp_path):
+    rival = partial(upsert_points, series_frame(spark, [("#b", 10, 8)]))
+    busy = Interrupted(spark, tmp_path, SERIES_LAYOUT, rival)
+    upsert_points(series_frame(spark, [("#a", 10, 9)]), busy)
+    assert rows(table.read()) == [("#a", 10, 9), ("#b", 10, 8), POINTS[3]]
+
+
+def test_an_append_during_a_backfill_survives_it(spark, table, tmp_path, tmp_path_factory):
+    live = series_frame(spark, [("#c", 10, 5)])
+    busy = Interrupted(spark, tmp_path, SERIES_LAYOUT, lambda other: other.append(live))
+    archive, span = archive_frame(spark, [(5, tweet(5, "#a"))]), TimeRange(at(-60), at(60))
+    lines = topics.FolderTopic(str(tmp_path_factory.mktemp("lines")))
+    history.backfill(archive, span, at(0), lines, busy, Windows.fixed(10))
+    assert rows(table.read()) == [("#a", 10, 1), *POINTS[2:], ("#c", 10, 5)]
+
+
+def test_an_append_during_a_compaction_survives_it(spark, tmp_path):
+    tweets = archive_frame(spark, [(0, "{}"), (1, "{}")])
+    first, second = tweets.where("id = 1"), tweets.where("id = 2")
+    archive = StoredTable(spark, str(tmp_path), ARCHIVE_LAYOUT).append(first).append(first)
+    archiving.compact(Interrupted(spark, tmp_path, ARCHIVE_LAYOUT, lambda t: t.append(second)))
+    assert column(archive.read().select("id")) == [1, 2]
+
+
+def test_writers_that_race_each_get_a_number_of_their_own(spark, tmp_path):
+    together = Barrier(4)
+
+    def append(number):
+        table = Interrupted(spark, tmp_path, SERIES_LAYOUT, lambda _: together.wait(120))
+        table.append(series_frame(spark, [("#a", 0, number)]))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(append, range(4)))
+    stored = StoredTable(spark, str(tmp_path), SERIES_LAYOUT).read()
+    assert column(stored.select("frequency")) == [0, 1, 2, 3]
+
+
+def test_the_id_index_follows_the_archive_and_opens_only_the_ranges_asked_for(spark, tmp_path):
+    def tweets(*ids):
+        return frame(spark, schemas.ARCHIVE, [(number,) for number in ids])
+
+    archive = StoredTable(spark, str(tmp_path / "archive"), ARCHIVE_LAYOUT)
+    index = StoredTable(spark, str(tmp_path / "ids"), archiving.ID_LAYOUT)
+    index.mirror(archive).mirror(archive.append(tweets(1, 2**50, 2**60)))
+    index.mirror(archive.append(tweets(2))).mirror(archive)
+    assert column(index.read_hours_of(tweets(3, 2**60))) == [1, 2, 2**60]
+    assert column(index.mirror(archive.replace(tweets(7))).read()) == [7]
+
+
 def test_a_failed_write_changes_nothing_and_can_be_repeated(table):
     failing = table.read().selectExpr("entity", "ts", "10 div (frequency - 4) AS frequency")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.rewrite_hours(failing, "repair")
+        table.rewrite_hours(lambda _: failing, "repair")
     assert rows(table.read()) == POINTS
-    table.rewrite_hours(table.read().where("frequency > 1"), "repair")
+    table.rewrite_hours(lambda old: old.read().where("frequency > 1"), "repair")
     assert rows(table.read()) == POINTS[1:]
 
 
@@ -52,7 +128,7 @@ def test_consolidating_keeps_the_rows_and_still_ignores_replays(spark, table):
     extra = series_frame(spark, [("#c", 0, 1)])
     table.append(extra, "load-7").consolidate().append(extra, "load-7")
     assert rows(table.read()) == [*POINTS, ("#c", 0, 1)]
-    assert len(table.read().inputFiles()) == 2
+    assert len({Path(path).parents[1] for path in table.read().inputFiles()}) == 1
 
 
 def test_creating_keeps_an_existing_table_unless_forced(table):
