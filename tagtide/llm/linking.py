@@ -117,6 +117,23 @@ def _cells_across_blocks(split: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.join(store(largest, "largest"), "group").withColumn("cell", F.explode(cells))
 
 
+def _distinct_groups(members: DataFrame) -> DataFrame:
+    """`(group, anchor, blocks)` for the groups of several ids; one of those with the same ids."""
+    return (
+        members.groupBy("group")
+        .agg(
+            F.min("id").alias("anchor"),
+            F.max("id").alias("last"),
+            F.sum(F.xxhash64("id").cast("decimal(19)")).alias("roster"),
+            F.ceil(F.sum("load")).alias("blocks"),
+        )
+        .where("anchor < last")
+        .groupBy("anchor", "roster")
+        .agg(F.min("group").alias("group"), F.max("blocks").alias("blocks"))
+        .drop("roster")
+    )
+
+
 def link_within_groups(
     members: DataFrame, items: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]
 ) -> DataFrame:
@@ -126,12 +143,7 @@ def link_within_groups(
     columns that `matcher` compares, by `id`. Ids that are similar to no other are left out.
     """
     members = store(members, "members")
-    groups = members.groupBy("group").agg(
-        F.min("id").alias("anchor"),
-        F.max("id").alias("last"),
-        F.ceil(F.sum("load")).alias("blocks"),
-    )
-    groups = store(groups.where("anchor < last").drop("last"), "groups")
+    groups = store(_distinct_groups(members), "groups")
     anchor = F.col("id") == F.col("anchor")
     blocks = F.when(anchor, _all_blocks("blocks")).otherwise(F.array(_block("blocks")))
     within = members.join(groups, "group").withColumn("cell", F.explode(blocks))

@@ -136,12 +136,30 @@ def _inverted_lists(sketches: DataFrame, settings: MinHash) -> DataFrame:
     )
 
 
-def _by_estimate(values: np.ndarray, bounds: np.ndarray, settings: MinHash) -> Matcher:
-    """Passes rows whose union sketch is shared enough. A row is a run of ascending values."""
-    k, sizes = settings.k, np.diff(bounds).clip(0, settings.k)
+def _compact(values: np.ndarray, bounds: np.ndarray, k: int) -> np.ndarray:
+    """A row for each run of ascending values, with the upper halves of its first `k`."""
+    sizes = np.diff(bounds).clip(0, k)
     sketches = np.full((len(sizes), k), _BLANK, np.uint32)
     halves = values[ranges(bounds[:-1], sizes)] >> 32
     sketches[np.arange(k) < sizes[:, None]] = np.minimum(halves, _BLANK - 1)
+    return sketches
+
+
+def _compact_sketches(sketches: DataFrame, k: int) -> DataFrame:
+    """`(id, sketch)` in the form that is compared, which is what each inverted list is sent."""
+
+    def pack(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            values = batch["retained"].flatten().to_numpy().view(np.uint64)
+            rows = _compact(values, bounds_of(batch["retained"].value_lengths().to_numpy()), k)
+            yield {"id": batch["id"], "sketch": to_blobs(rows, k * np.arange(len(rows) + 1))}
+
+    return map_batches(sketches.select("id", "retained"), pack, "id long, sketch binary")
+
+
+def _by_estimate(sketches: np.ndarray, settings: MinHash) -> Matcher:
+    """Passes the rows for which enough of the `k` least values of the union are shared."""
+    k = settings.k
 
     def passing(row: int, others: np.ndarray) -> np.ndarray:
         merged = np.empty((len(others), 2 * k), np.uint32)
@@ -156,15 +174,15 @@ def _by_estimate(values: np.ndarray, bounds: np.ndarray, settings: MinHash) -> M
 
 
 def _sketch_matcher(batch: pa.RecordBatch, settings: MinHash) -> Matcher:
-    retained = batch["retained"]
-    values = retained.flatten().to_numpy().view(np.uint64)
-    return _by_estimate(values, bounds_of(retained.value_lengths().to_numpy()), settings)
+    values, _ = from_blobs(batch["sketch"], np.uint32)
+    return _by_estimate(values.reshape(-1, settings.k), settings)
 
 
 def _exact_matcher(batch: pa.RecordBatch, settings: MinHash) -> Matcher:
     shingles, bounds = from_blobs(batch["shingles"], np.uint64)
     sets, sizes = [shingles[start:stop] for start, stop in pairwise(bounds)], np.diff(bounds)
-    passing, threshold = _by_estimate(shingles, bounds, settings), Fraction(str(settings.threshold))
+    passing = _by_estimate(_compact(shingles, bounds, settings.k), settings)
+    threshold = Fraction(str(settings.threshold))
 
     def similar(row: int, others: np.ndarray) -> np.ndarray:
         if not len(others := passing(row, others)):
@@ -196,7 +214,7 @@ def find_near_duplicates(docs: DataFrame, settings: MinHash = STANDARD) -> DataF
     originals = store(originals.toDF("fingerprint", "id", "retained"), "originals")
     candidates = link_within_groups(
         _inverted_lists(originals, settings),
-        originals.select("id", "retained"),
+        _compact_sketches(originals, settings.k),
         partial(_sketch_matcher, settings=settings),
     )
     sets = _full_sets(texts.join(broadcast_if_small(candidates), "id").distinct(), settings)
