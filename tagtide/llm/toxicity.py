@@ -35,6 +35,7 @@ from tagtide.llm.tables import bounded_sample
 WINDOW, STRIDE = 32, 24
 DOCUMENTS_PER_CLASS = 3000
 BYTES_PER_CLASS = 6 << 20
+BYTES_PER_TEXT = 128 << 10
 UPDATES = 250
 
 _BUCKET_BITS, _WIDTH, _HIDDEN = 19, 4, 8
@@ -218,13 +219,15 @@ def train_toxicity(
     labels: DataFrame,
     documents_per_class: int = DOCUMENTS_PER_CLASS,
     bytes_per_class: int = BYTES_PER_CLASS,
+    bytes_per_text: int = BYTES_PER_TEXT,
     updates: int = UPDATES,
 ) -> ToxicityModel:
     """Fit a model to a sample of the documents that `labels` marks with `toxic` 0 or 1.
 
-    Each class gives at most `documents_per_class` whole texts and `bytes_per_class` of text, chosen
-    by hash, so the model is the same for any partitioning. Rows with a null id, text or label are
-    not learned from, and repeated texts count once. Without any labels, no text scores as toxic.
+    Each class gives at most `documents_per_class` whole texts of up to `bytes_per_text` each and
+    `bytes_per_class` together. They are chosen by hash, so the model is the same for any
+    partitioning. Rows with a null id, text or label are not learned from, and repeated texts count
+    once. Without any labels, no text scores as toxic.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int")).dropna().distinct()
     clean, toxic = (
@@ -238,7 +241,7 @@ def train_toxicity(
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .where(size <= bytes_per_class)
+        .where(size <= bytes_per_text)
         .select("text", "toxic", F.xxhash64("text", "toxic").alias("draw"))
         .distinct()
         .withColumn("fits", fits)
