@@ -8,18 +8,18 @@ which also shuffles the corpus, and each shard streams through a fixed number of
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tagtide.frames import fan_out
 from tagtide.llm.batches import Batches, Columns, map_batches, ranges, text_slices, to_blobs
-from tagtide.llm.tables import parts, store
+from tagtide.llm.tables import parts
 from tagtide.llm.tokens import encoder
 
 CAPACITY = 2048
 OPEN_BINS = 1024
-PIECES_PER_SHARD = 1 << 15
+DOCUMENTS_PER_SHARD = 10_000
 _SHARD_SHIFT = 36
 
 
@@ -92,23 +92,26 @@ def cut_into_pieces(
     return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD) -> int:
+    """How many shards to pack a corpus in. Each one ends with a few sequences that are not full."""
+    return parts(docs.count(), documents_per_shard)
+
+
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = CAPACITY,
-    open_bins: int = OPEN_BINS,
-    pieces_per_shard: int = PIECES_PER_SHARD,
+    pieces: DataFrame, shards: int, capacity: int = CAPACITY, open_bins: int = OPEN_BINS
 ) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`.
 
     The pieces of a sequence follow each other from offset 0 without gaps. Repeated rows each get a
-    place. Of equally tight sequences the one used last is taken. Pieces arrive in the order of
-    their hash, so the result is the same for any partitioning and after any retry. Other columns
-    are passed on, unless a result of the same name replaces them.
+    place, and arrive apart. Of equally tight sequences the one used last is taken. Pieces arrive in
+    the order of their hash, so the result is the same for any partitioning and after any retry.
+    Other columns are passed on, unless a result of the same name replaces them.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
-    shards = parts(pieces.count(), pieces_per_shard)
-    dealt = pieces.select(F.struct("*").alias("row"), F.xxhash64("*").alias("arrival"))
-    dealt = fan_out(dealt.withColumn("shard", F.pmod("arrival", F.lit(shards))), "shard")
+    pieces = pieces.drop("sequence_id", "offset")
+    dealt = pieces.select(F.struct("*").alias("row"), F.xxhash64("*").alias("hash"))
+    dealt = fan_out(dealt.withColumn("shard", F.pmod("hash", F.lit(shards))), "shard")
+    copy = F.row_number().over(Window.partitionBy("shard", "hash").orderBy("hash"))
+    dealt = dealt.withColumn("arrival", F.xxhash64("hash", copy))
 
     def pack(batches: Batches) -> Iterator[Columns]:
         current, bins = None, None

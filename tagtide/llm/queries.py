@@ -46,10 +46,9 @@ def plan_standard_mix(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(spread(docs), mixing.repeating_weights(docs, SOURCE_WEIGHTS))
 
 
-def pack_with_checksums(docs: DataFrame) -> DataFrame:
-    """Each piece's place in a sequence of 2048 tokens, with the CRC-32 of its ids for the ids."""
-    pieces = packing.cut_into_pieces(spread(docs), tokenizer_file(VOCABULARY), end_id=0)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def standard_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' token ids, each followed by id 0, in pieces of at most 2048."""
+    return packing.cut_into_pieces(spread(docs), tokenizer_file(VOCABULARY), end_id=0)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +68,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2048 tokens, one row per piece."""
-    return pack_with_checksums(read_table(spark, folder, "documents"))
+    """All documents packed into sequences of 2048 tokens, a row per piece with its ids' CRC-32."""
+    docs = read_table(spark, folder, "documents")
+    pieces = standard_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack_pieces(pieces, packing.shards_for(docs))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,7 +55,7 @@ def test_sequences_hold_every_token_once_and_only_long_documents_are_cut(spark):
     values = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     docs = with_clashes(documents(spark, values), "piece length ids")
     pieces = packing.cut_into_pieces(docs, tokenizer_file(VOCABULARY), capacity=64)
-    placed = packing.pack_pieces(pieces, capacity=64, open_bins=4, pieces_per_shard=300).cache()
+    placed = packing.pack_pieces(pieces, shards=3, capacity=64, open_bins=4).cache()
     expected = Counter(
         (doc_id, start // 64, start, tuple(ids[start : start + 64]))
         for (doc_id, _), ids in zip(values, token_ids([text for _, text in values], 0))
@@ -79,8 +79,8 @@ def test_packing_is_tight_passes_other_columns_on_and_ignores_partitioning(spark
     lengths = [min(2048, int(make.expovariate(1 / 700)) + 1) for _ in range(3000)]
     pieces = frame(spark, "doc_id bigint, length bigint", enumerate(lengths))
     pieces = with_clashes(pieces, "row shard arrival offset")
-    placed = rows(packing.pack_pieces(pieces))
-    assert placed == rows(packing.pack_pieces(pieces.repartition(5)))
+    placed = rows(packing.pack_pieces(pieces, 1))
+    assert placed == rows(packing.pack_pieces(pieces.repartition(5), 1))
     assert {row[2:5] for row in placed} == {("other",) * 3}
     filled = defaultdict(int)
     for _, length, *_, sequence, offset in sorted(placed, key=lambda row: row[-1]):
@@ -91,4 +91,4 @@ def test_packing_is_tight_passes_other_columns_on_and_ignores_partitioning(spark
 
 def test_an_empty_table_gives_no_sequences(spark):
     pieces = packing.cut_into_pieces(documents(spark, []), tokenizer_file(VOCABULARY))
-    assert rows(packing.assemble_sequences(packing.pack_pieces(pieces))) == []
+    assert rows(packing.assemble_sequences(packing.pack_pieces(pieces, 1))) == []
