@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide.frames import spread
 from tagtide.llm.mixing import take_mix
 from tagtide.llm.near_duplicates import drop_near_duplicates
+from tagtide.llm.packing import pack_pieces, shards_for
 from tagtide.llm.quality import drop_low_quality
 from tagtide.llm.queries import (
-    pack_with_checksums,
     plan_standard_mix,
     read_table,
+    standard_pieces,
     standard_toxicity_model,
 )
 from tagtide.llm.tables import store
@@ -41,8 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row, repeats included, its place in a sequence of 2048 tokens."""
-    return pack_with_checksums(docs)
+    """The token ids of every row, repeats included, in pieces that have a place in a sequence."""
+    return pack_pieces(standard_pieces(docs), shards_for(docs))
 
 
 STAGES = [
