@@ -73,7 +73,8 @@ def test_top_ten_by_authors_and_by_gain(occurrences, uses, windows):
 
 @pytest.mark.parametrize(("windows", "bundle"), [(SHAPES[0], 7), (SHAPES[1], 1), (SHAPES[4], 2)])
 def test_bundled_windows_equal_plain_ones(occurrences, windows, bundle):
-    bundled = window_counts(occurrences.selectExpr("*", "1 AS cnt"), windows, bundle)
+    tallies = occurrences.selectExpr("*", "1 AS cnt", "bigint(NULL) AS closed_until")
+    bundled = window_counts(tallies, windows, bundle)
     assert rows(bundled) == rows(counts.sliding_counts(occurrences, windows))
 
 
