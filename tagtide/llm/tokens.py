@@ -1,17 +1,20 @@
 """Turn whole texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tagtide.llm.batches import Words, as_bytes, from_blobs
+from tagtide.llm.batches import Words, as_bytes, bounds_of, from_blobs, to_blobs
 
 TOKEN = np.dtype("<u4")
-_CACHED_WORDS = 600_000
-_CALL_SIZE = 2048
+_WORD_IDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_CACHE_BYTES = 96 << 20
+_CALL_SIZE = 64
 _PROBE = " It's  a\tTest,\n\nof 12 3 cafés \u0301x .\r\n. \x0b's \x0c"
 
 
@@ -33,39 +36,41 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        whole, *words = self._encode([_PROBE.encode(), *_PROBE.encode().split()])
+        self._known = _WORD_IDS.empty_table()
+        whole, *words = as_bytes(self._encode(pa.array([_PROBE, *_PROBE.split()])))
         self.by_word = whole == b"".join(words)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the texts' bounds. Null is empty."""
         if self.by_word:
             words = Words.of(texts)
-            per_word = pa.array(self._encode_words(words.vocabulary), pa.large_binary())
-            ids, word_bounds = from_blobs(per_word.take(words.codes), TOKEN)
+            per_word = self._encode_words(words.vocabulary).take(words.codes)
+            ids, word_bounds = from_blobs(per_word, TOKEN)
             bounds = word_bounds[words.bounds]
         else:
-            per_text = self._encode(list(as_bytes(texts.fill_null(""))))
-            ids, bounds = from_blobs(pa.array(per_text, pa.large_binary()), TOKEN)
+            ids, bounds = from_blobs(self._encode(texts.fill_null("")), TOKEN)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_words(self, vocabulary: pa.Array) -> list[bytes]:
-        words = as_bytes(vocabulary)
-        encoded = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(encoded) if ids is None]
-        for at, ids in zip(new, self._encode(list(words[new])), strict=True):
-            encoded[at] = ids
-            if len(self._known) < _CACHED_WORDS and len(words[at]) <= 32:
-                self._known[words[at]] = ids
-        return encoded
+    def _encode_words(self, vocabulary: pa.Array) -> pa.Array:
+        codes = pc.index_in(self._known["word"], vocabulary)
+        known_codes = codes.drop_null().to_numpy()
+        new_codes = np.delete(np.arange(len(vocabulary)), known_codes)
+        new_words = vocabulary.take(new_codes)
+        found, new_ids = self._known["ids"].filter(codes.is_valid()), self._encode(new_words)
+        if len(new_words) and self._known.get_total_buffer_size() < _CACHE_BYTES:
+            learned = pa.table([new_words, new_ids], schema=_WORD_IDS)
+            self._known = pa.concat_tables([self._known, learned])
+        order = np.concatenate([known_codes, new_codes]).argsort()
+        return pa.concat_arrays([*found.chunks, new_ids]).take(order)
 
-    def _encode(self, texts: list[bytes]) -> list[bytes]:
-        encoded = []
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        ids, lengths = array("I"), []
         for start in range(0, len(texts), _CALL_SIZE):
-            some = [text.decode(errors="replace") for text in texts[start : start + _CALL_SIZE]]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded += [np.array(encoding.ids, TOKEN).tobytes() for encoding in encodings]
-        return encoded
+            some = [text.decode(errors="replace") for text in as_bytes(texts[start:][:_CALL_SIZE])]
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                lengths.append(len(encoding))
+        return to_blobs(np.array(ids, TOKEN), bounds_of(lengths))
 
 
 @lru_cache(maxsize=1)
