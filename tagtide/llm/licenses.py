@@ -22,12 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.frames import broadcast_if_small, with_column_once
-from tagtide.llm.columns import ascii_lower, or_empty, words_of
+from tagtide.llm.columns import ascii_lower, count_of, let, or_empty, words_of
 from tagtide.llm.tables import store
 
 THRESHOLD = 0.8
 # Digits, lower-case ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 # A block ends at a blank line or where a line ends a sentence, so a wrapped notice stays whole.
 BLOCK_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*\n)"
 
@@ -162,20 +162,32 @@ def match_templates(
 
 
 def _places(words: Column, phrase: Notice) -> Column:
-    """`(start, label)` wherever a phrase stands. Texts without its longest word are skipped."""
     wanted = F.lit(phrase.words)
     starts = F.filter(
         F.sequence(F.lit(0), F.size(words) - 1),
         lambda at: (words[at] == phrase.words[0])
         & (F.slice(words, at + 1, len(phrase.words)) == wanted),
     )
-    possible = F.array_contains(words, max(phrase.words, key=len))
-    starts = F.when(possible, starts).otherwise(F.array())
     return F.transform(
         starts, lambda at: F.struct(at.alias("start"), F.lit(phrase.label).alias("label"))
     )
 
 
+def _phrase_places(text: Column, phrases: Sequence[Notice]) -> Column:
+    """`(start, label)` wherever a phrase stands.
+
+    Only a text that holds the longest word of some phrase is split. Java's patterns ignore the case
+    of A to Z alone.
+    """
+    none = F.array().cast("array<struct<start: int, label: string>>")
+    longest = "|".join(sorted({max(phrase.words, key=len) for phrase in phrases}))
+    places = let(
+        words_of(ascii_lower(text), WORD),
+        lambda words: F.concat(none, *(_places(words, phrase) for phrase in phrases)),
+    )
+    return F.when(text.rlike(f"(?i){longest}"), places).otherwise(none)
+
+
 def _joined(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
@@ -199,17 +211,17 @@ def scan_licenses(
         .groupBy(F.col("doc_id").alias("match_id"), F.col("text_hash").alias("match_hash"))
         .agg(F.collect_set("label").alias("quoted"), F.max("containment").alias("score"))
     )
-    none = F.array().cast("array<struct<start: int, label: string>>")
-    places = F.concat(none, *(_places(F.col("words"), phrase) for phrase in phrases))
-    named = (
-        docs.select("doc_id", F.xxhash64("text"), words_of(ascii_lower(or_empty("text")), WORD))
-        .toDF("doc_id", "text_hash", "words")
-        .select("doc_id", "text_hash", F.size("words").alias("n_words"), places.alias("places"))
+    text = or_empty("text")
+    named = docs.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        count_of(text, f"(?i){WORD}").alias("n_words"),
+        _phrase_places(text, phrases).alias("places"),
     )
     same = F.expr("doc_id <=> match_id AND text_hash = match_hash")
     return named.join(broadcast_if_small(matches), same, "left").select(
         "doc_id",
-        F.col("n_words").cast("long"),
+        "n_words",
         F.size("places").cast("long").alias("n_base"),
         F.array_min("places.start").cast("long").alias("first_word"),
         F.array_max("places.start").cast("long").alias("last_word"),

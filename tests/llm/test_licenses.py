@@ -49,7 +49,7 @@ def test_phrases_give_places_and_templates_add_labels(spark):
 
 
 def test_odd_texts_have_words_but_no_labels(spark):
-    counts = [len(split(text, True, licenses.WORD)) for text in ODD_TEXTS]
+    counts = [len(split(text, True, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")) for text in ODD_TEXTS]
     scanned = licenses.scan_licenses(documents(spark, enumerate(ODD_TEXTS)))
     assert rows(scanned) == [(at, n, 0, None, None, "", "", 0) for at, n in enumerate(counts)]
 
