@@ -1,9 +1,11 @@
 """Live jobs that point out what is happening, each finding once, as a JSON message.
 
 `lateness` is how many seconds a finding waits for stragglers; with `None` it waits until the job
-is drained.
+is drained. No tweet is lost unnoticed by being later than that.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tagtide.functions.lines import json_line
@@ -12,8 +14,9 @@ from tagtide.functions.times import TEN_MINUTES
 from tagtide.operators.tweets import IS_ENTITY, without_listed
 from tagtide.sources.topics import LineOutput
 from tagtide.streaming import aggregates
-from tagtide.streaming.intake import Intake
-from tagtide.streaming.job import Handler, LiveJob, Stage
+from tagtide.streaming.intake import Intake, tally
+from tagtide.streaming.job import Batch, Handler, LiveJob, Stage
+from tagtide.streaming.lateness import OPEN_TALLIES, open_tallies, without_stale
 
 ALERT = "bucket_start timestamp, entity string, cnt bigint, baseline_cnt bigint"
 EPISODE = "entity string, first_seen timestamp, last_seen timestamp, cnt bigint"
@@ -33,9 +36,13 @@ def burst_alerts(
     stop: TermList = UNSET,
     lateness: int | None = 0,
 ) -> LiveJob:
-    """Publish an `ALERT` when an entity's ten minutes stand far above its hour before."""
+    """Publish an `ALERT` when an entity's ten minutes stand far above its hour before.
+
+    A late tweet still counts in the baselines of open buckets. What it misses is in `reports`.
+    """
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = Intake(job, feed).tallies("bursts", TEN_MINUTES)
+    summarise = partial(open_tallies, job, aggregates.BURST_WINDOWS, lateness)
+    tallies = Intake(job, feed).feeds("bursts", summarise, OPEN_TALLIES)
     unlisted = job.watermarked("bursts", without_listed(tallies, stop), "ts", lateness, IS_ENTITY)
     return job.then(Stage("bursts", aggregates.bursts(unlisted), _json_publisher(output)))
 
@@ -47,9 +54,17 @@ def entity_episodes(
     quiet: int = TEN_MINUTES,
     lateness: int | None = 0,
 ) -> LiveJob:
-    """Publish an `EPISODE` once an entity has been `quiet` for that many seconds."""
+    """Publish an `EPISODE` once an entity has been `quiet` for that many seconds.
+
+    A tweet whose own episode would already have been published is quarantined as `too_late`.
+    """
     job = LiveJob(feed.sparkSession, state_dir)
-    tallies = Intake(job, feed).tallies("episodes", min(quiet, _EPISODE_PANE))
+
+    def summarise(tweets: DataFrame, batch: Batch) -> DataFrame:
+        timely = without_stale(job, tweets, batch, None if lateness is None else lateness + quiet)
+        return tally(timely, min(quiet, _EPISODE_PANE))
+
+    tallies = Intake(job, feed).feeds("episodes", summarise)
     ends = job.watermarked("episodes", aggregates.pane_ends(tallies), "ts", lateness, IS_ENTITY)
     return job.then(Stage("episodes", aggregates.episodes(ends, quiet), _json_publisher(output)))
 
@@ -61,11 +76,16 @@ def retweet_pickups(
     within: int = TEN_MINUTES,
     lateness: int | None = 0,
 ) -> LiveJob:
-    """Publish a `PICKUP` for each tweet that is retweeted `within` its first seconds."""
+    """Publish a `PICKUP` for each tweet that is retweeted `within` its first seconds.
+
+    Originals and retweets that are later than the `lateness` are quarantined as `too_late`.
+    """
     job = LiveJob(feed.sparkSession, state_dir)
-    seen = Intake(job, feed, each_id_once=True).feeds(
-        "pickups", lambda tweets, _: aggregates.sightings(tweets), aggregates.SIGHTINGS
-    )
+
+    def summarise(tweets: DataFrame, batch: Batch) -> DataFrame:
+        return aggregates.sightings(without_stale(job, tweets, batch, lateness))
+
+    seen = Intake(job, feed, each_id_once=True).feeds("pickups", summarise, aggregates.SIGHTINGS)
     originals = job.watermarked("pickups", seen, "ts", lateness, keep="NOT as_retweet")
     retweets = job.watermarked("pickups", seen, "ts", lateness, keep="as_retweet")
     pickups = aggregates.pickups(originals, retweets, within)

@@ -14,6 +14,7 @@ SIGHTINGS = "id bigint, ts timestamp, as_retweet boolean, cnt bigint"
 # A burst is at least three uses in a bucket, and three times the mean of the hour before.
 BURST_MINIMUM = 3
 BURST_FACTOR = 3
+BURST_WINDOWS = Windows(HOUR + TEN_MINUTES, TEN_MINUTES)
 
 RETWEET_LANES = 4
 
@@ -47,15 +48,18 @@ def totals(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("entity").agg(F.sum("cnt").alias("cnt"), F.max("ts").alias("as_of"))
 
 
-def bursts(tallies: DataFrame, bucket: int = TEN_MINUTES, baseline: int = HOUR) -> DataFrame:
+def bursts(tallies: DataFrame, windows: Windows = BURST_WINDOWS) -> DataFrame:
     """`(bucket_start, entity, cnt, baseline_cnt)` where a bucket stands out from those before it.
 
-    One window spans a bucket and its baseline, so it closes when the bucket does.
+    A window's last slide is the bucket and the rest its baseline, so it closes when the bucket
+    does. A row counts in the windows that end after its `closed_until`.
     """
+    bucket, baseline = windows.slide, windows.size - windows.slide
     bucket_start = plus_seconds("window.end", -bucket)
     in_bucket = F.col("ts") >= bucket_start
     return (
-        tallies.withColumn("window", Windows(baseline + bucket, bucket).grouping("ts"))
+        tallies.withColumn("window", windows.grouping("ts"))
+        .where("closed_until IS NULL OR unix_seconds(window.end) > closed_until")
         .groupBy("window", "entity")
         .agg(
             F.sum(F.when(in_bucket, F.col("cnt")).otherwise(0)).alias("cnt"),

@@ -1,4 +1,4 @@
-"""Deciding, before any stateful stage, which windows an occurrence is too late for.
+"""Deciding, before any stateful stage, what a tweet has come too late for.
 
 Spark's own figure for late rows is taken after partial aggregation and kept only in memory. So the
 intake applies the watermark itself, and can say exactly what every batch has lost.
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.functions.windows import Windows
+from tagtide.operators.parsing import IS_OK, rejects
 from tagtide.streaming.intake import TALLIES, tally
 from tagtide.streaming.job import Batch, LiveJob
 
@@ -54,3 +55,21 @@ def open_tallies(
         )
         job.log("reports").append(report, batch.tag)
     return tally(tweets, windows.pane).withColumn("closed_until", F.lit(closed_until).cast("long"))
+
+
+def without_stale(
+    job: LiveJob, tweets: DataFrame, batch: Batch, age: int | None, reason: str = "too_late"
+) -> DataFrame:
+    """Quarantine the tweets that lie `age` seconds or more behind the latest of earlier batches.
+
+    A watermark that trails by `age` then finds nothing to drop. With `None`, all tweets stay.
+    """
+    if age is None:
+        return tweets
+    newest = tweets.selectExpr("max(unix_millis(ts))").first()[0]
+    latest = F.lit(job.greatest_before("latest_ms", batch, newest))
+    stale = F.unix_millis("ts") + 1000 * age <= latest
+    judged = tweets.withColumn("status", F.when(stale, reason).otherwise("ok"))
+    content = "to_json(struct(tweet_id, original_id, unix_millis(ts) AS timestamp_ms, entities))"
+    job.log("quarantine").append(rejects(judged, "record_id", content), f"{batch.tag}-old")
+    return judged.where(IS_OK)

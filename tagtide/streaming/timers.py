@@ -17,11 +17,11 @@ from tagtide.frames import broadcast_if_small, cached, checkpoint_and_measure, u
 from tagtide.functions.times import MICROS
 from tagtide.functions.windows import Windows
 from tagtide.operators.deadlines import counts_from, repeating_deadlines
-from tagtide.operators.parsing import IS_OK, rejects
 from tagtide.operators.spans import cut_into_blocks
 from tagtide.operators.tweets import IS_ENTITY, occurrences, with_total_marker
 from tagtide.streaming.intake import Intake
 from tagtide.streaming.job import Batch, Handler, LiveJob, Stage
+from tagtide.streaming.lateness import without_stale
 
 _STAGE = "timers"
 _ARRIVALS = "entity string, arrival bigint, cnt bigint"
@@ -87,17 +87,6 @@ def total_updates(job: LiveJob, feed: DataFrame, delay: int, publish: Handler) -
     return _timer_stage(job, union_all(arrivals, totals), advance, _TIMERS, publish)
 
 
-def _remembered(job: LiveJob, tweets: DataFrame, batch: Batch, memory: int) -> DataFrame:
-    """Quarantine the tweets that lie over `memory` seconds behind those of earlier batches."""
-    newest = tweets.selectExpr("max(unix_seconds(ts))").first()[0]
-    latest = F.lit(job.greatest_before("latest", batch, newest))
-    forgotten = F.unix_seconds("ts") + memory < latest
-    judged = tweets.withColumn("status", F.when(forgotten, "too_old").otherwise("ok"))
-    content = "to_json(struct(tweet_id, unix_millis(ts) AS timestamp_ms, entities))"
-    job.log("quarantine").append(rejects(judged, "record_id", content), f"{batch.tag}-old")
-    return judged.where(IS_OK)
-
-
 def early_counts(
     job: LiveJob,
     feed: DataFrame,
@@ -113,7 +102,7 @@ def early_counts(
     """
 
     def by_span(tweets: DataFrame, batch: Batch) -> DataFrame:
-        recent = tweets if memory is None else _remembered(job, tweets, batch, memory)
+        recent = without_stale(job, tweets, batch, memory, "too_old")
         return _arrivals(job, recent, batch, *windows.span("ts"))
 
     schema = f"{_ARRIVALS}, first_slot bigint, last_slot bigint"

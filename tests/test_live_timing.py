@@ -203,3 +203,36 @@ def test_retweets_count_for_ten_minutes_even_before_their_original_arrives(
     inbox.send((1, tweet(0, id=1)), (2, tweet(300, id=1)), (3, tweet(9000, id=9)))
     start(signals.retweet_pickups, lateness=3600).catch_up()
     assert findings(spark, output, signals.PICKUP) == [(1, 0, 3, 0)]
+
+
+def test_a_closed_bucket_reports_its_late_tweets_and_later_baselines_count_them(
+    spark, inbox, output, start
+):
+    inbox.send(*[(600, tweet(600, "#a"))] * 3)
+    start(signals.burst_alerts).catch_up()
+    inbox.send(*[(601, tweet(599, "#a"))] * 4, (601, tweet(-3601, "#a")))
+    reports = start(signals.burst_alerts).drain().log("reports").read(spark, LATE_REPORT)
+    assert rows(reports) == [(0, None, 3, 0, 0, 0), (1, 600, 5, 5, 1, 11)]
+    assert findings(spark, output, signals.ALERT) == [(600, "#a", 3, 4)]
+
+
+def test_a_tweet_is_either_in_an_episode_or_in_quarantine(spark, inbox, output, start):
+    inbox.send((0, tweet(0, "#a")), (2000, tweet(2000.5)))
+    start(signals.entity_episodes, lateness=100).catch_up()
+    inbox.send((2001, tweet(1300.5, "#lost")), (2001, tweet(1300.501, "#kept")))
+    job = start(signals.entity_episodes, lateness=100).drain()
+    assert rows(job.quarantined().drop("content")) == [(2, "too_late")]
+    assert findings(spark, output, signals.EPISODE) == [
+        ("#a", 0, 0, 1),
+        ("#kept", 1300.501, 1300.501, 1),
+    ]
+
+
+def test_a_retweet_is_either_picked_up_or_in_quarantine(spark, inbox, output, start):
+    inbox.send((0, tweet(0, id=1)), (100, tweet(100.5, id=2)))
+    start(signals.retweet_pickups, lateness=60).catch_up()
+    times = enumerate([40.5, 40.501], 3)
+    inbox.send(*[(101, tweet(time, id=key, retweeted_status={"id": 1})) for key, time in times])
+    job = start(signals.retweet_pickups, lateness=60).drain()
+    assert rows(job.quarantined().drop("content")) == [(2, "too_late")]
+    assert findings(spark, output, signals.PICKUP) == [(1, 0, 1, 40_501)]
