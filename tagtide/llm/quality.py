@@ -1,12 +1,13 @@
 """Reject junk documents with a short-circuit cascade of rules.
 
 Each rule is timed on a sample, and the rules are ordered by how many of the sample's remaining
-documents they reject per second. The cascade is one `CASE WHEN`, so a document pays only for the
-rules up to the first that rejects it. Everything is a built-in expression, and the documents are
-not shuffled.
+documents they reject per second. The cascade is a chain of `CASE WHEN`, so a document pays only for
+the rules up to the first that rejects it, and once for a measure that several of them share.
+Everything is a built-in expression, and the documents are not shuffled.
 """
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -93,6 +94,13 @@ class Rule:
     name: str
     rejects: Callable[[Measures], Column]
 
+    @property
+    def needs(self) -> list[str]:
+        """The names of the measures that the condition looks up."""
+        looked_up = defaultdict(lambda: F.lit(0))
+        self.rejects(looked_up)
+        return list(looked_up)
+
 
 TOO_SHORT = Rule("too_short", lambda m: m["n_words"] < 10)
 REPETITIVE = Rule("repetitive", lambda m: 100 * m["n_repeat_words"] > 20 * m["n_words"])
@@ -168,12 +176,22 @@ def plan_cascade(
     return order_rules(rules, seconds, {tuple(flags): n for flags, n in outcomes})
 
 
-def first_rejection(steps: Sequence[Step], measures: Measures) -> Column:
-    """The name of the first rule that rejects, or null. Later rules are not evaluated."""
-    cascade = F.when(F.lit(False), F.lit(None).cast("string"))
-    for step in steps:
-        cascade = cascade.when(step.rule.rejects(measures), step.rule.name)
-    return cascade
+def first_rejection(steps: Sequence[Step], measures: Measures, known: Sequence[str] = ()) -> Column:
+    """The name of the first rule that rejects, or null. Later rules are not evaluated.
+
+    A measure that several rules need is computed when the first is reached, unless it is `known`.
+    """
+    if not steps:
+        return F.lit(None).cast("string")
+    rule, later = steps[0].rule, steps[1:]
+    shared = {name for step in later for name in step.rule.needs}.difference(known)
+    if name := next((name for name in rule.needs if name in shared), None):
+        return let(
+            measures[name],
+            lambda value: first_rejection(steps, {**measures, name: value}, [*known, name]),
+        )
+    rest = first_rejection(later, measures, known)
+    return F.when(rule.rejects(measures), rule.name).otherwise(rest)
 
 
 def judge_quality(
@@ -192,7 +210,7 @@ def judge_quality(
     """
     measured, measures = _with_measures(docs, report)
     steps = plan_cascade(docs, rules, report, sample_size)
-    judged = measured.withColumn("rejected_by", first_rejection(steps, measures))
+    judged = measured.withColumn("rejected_by", first_rejection(steps, measures, report))
     return judged.withColumn("kept", F.col("rejected_by").isNull())
 
 

@@ -77,6 +77,16 @@ def test_rules_after_a_rejection_are_not_evaluated(spark):
     assert column(documents(spark, [(1, "short")]).repartition(1).select(verdict)) == ["too_short"]
 
 
+def test_a_shared_measure_is_computed_once_and_only_when_a_rule_that_needs_it_is_reached(spark):
+    measures = quality.measures_of("text") | {"costly": F.raise_error("evaluated").cast("long")}
+    few, many = Rule("few", lambda m: m["costly"] < 1), Rule("many", lambda m: m["costly"] > 9)
+    steps = [Step(rule, 1, 0) for rule in (quality.TOO_SHORT, few, many)]
+    docs = documents(spark, [(1, "short")]).repartition(1)
+    verdicts = docs.select(quality.first_rejection(steps, measures).alias("rule"))
+    assert plan_of(verdicts).count("raise_error") == 1
+    assert column(verdicts) == ["too_short"]
+
+
 def test_filtering_keeps_null_ids_repeated_rows_and_clashing_columns(spark):
     good = prose(0, 30)
     docs = documents(spark, [(1, good), (1, good), (None, good), (2, None), (3, "")])
