@@ -2,6 +2,9 @@
 
 Each stage reads all that the one before it kept. Its result is written as Parquet under
 `spark.checkpoint.dir`, so a lost executor never costs more than part of one stage.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. All but the
+last pass rows on unchanged, so other columns may be null or be named like an operator's results.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,27 +25,46 @@ from tagtide.llm.toxicity import drop_toxic
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that no quality rule rejects. Null and empty texts go."""
+    """Keep the documents that no quality rule rejects. Null and empty texts go.
+
+    A value exactly at a threshold passes. Rows with a null or repeated id are judged like others.
+    """
     return drop_low_quality(docs)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a network trained on the corpus's labels finds clean."""
+    """Keep the documents that a network trained on the corpus's labels finds clean.
+
+    A score of exactly 0.5 is toxic, and a null or empty text is clean. Only the text is scored, so
+    repeated rows stay or go together, whatever their ids. Without labels, all rows stay.
+    """
     return drop_toxic(docs, standard_toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Exactly 80% is enough, and the first is the least id. A repeated id keeps one row. Rows with a
+    null id, and null or wordless texts, are nobody's duplicates and stay.
+    """
     return drop_near_duplicates(spread(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents, which keep their ids, until each source has its share of words."""
+    """Drop or repeat documents, which keep their ids, until each source has its share of words.
+
+    Null is a source like any other, and a null or empty text has no words. Rows that agree in id
+    and source are taken together. Ties are decided by hash, so reruns agree.
+    """
     return take_mix(docs, plan_standard_mix(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, in pieces that have a place in a sequence."""
+    """The token ids of every row, repeats included, in pieces that have a place in a sequence.
+
+    A null or empty text is the end id alone, and only a text of over 2048 ids is cut. A null id is
+    packed like any other. Columns besides `doc_id` and `text` are ignored.
+    """
     return pack_pieces(standard_pieces(docs), shards_for(docs))
 
 
