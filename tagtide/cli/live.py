@@ -71,14 +71,13 @@ _FEED = _input("records", "envelopes", "tweets") | _CLOCK_LEAD
 _ENVELOPES = _input("envelopes", "records", "tweets") | _CLOCK_LEAD
 _LINES = _input("records", "loads", "text") | path("--series", "the series table")
 _OUTPUT = line_output("--output", "where to publish")
-_LATENESS = {
-    "--lateness": {
-        "type": _seconds_or_unlimited,
-        "default": 0,
-        "metavar": "SECONDS",
-        "help": "how long to wait for late tweets, or 'unlimited' (default: 0)",
-    }
+_WAIT = {
+    "type": _seconds_or_unlimited,
+    "metavar": "SECONDS",
+    "help": "how long to wait for late tweets, or 'unlimited' (default: %(default)s)",
 }
+_LATENESS = {"--lateness": _WAIT | {"default": 0}}
+_PICKUP_LATENESS = {"--lateness": _WAIT | {"default": signals.PICKUP_LATENESS}}
 _MEMORY = {
     "--memory": {
         "type": int,
@@ -217,7 +216,7 @@ def episodes(spark: SparkSession, args: Namespace) -> LiveJob:
 
 
 @live_command(
-    _FEED, _OUTPUT, seconds("--within", TEN_MINUTES, "time to be retweeted in"), _LATENESS
+    _FEED, _OUTPUT, seconds("--within", TEN_MINUTES, "time to be retweeted in"), _PICKUP_LATENESS
 )
 def pickups(spark: SparkSession, args: Namespace) -> LiveJob:
     """Publish the tweets that are retweeted soon after they appear."""

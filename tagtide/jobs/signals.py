@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tagtide.functions.lines import json_line
 from tagtide.functions.terms import UNSET, TermList
-from tagtide.functions.times import TEN_MINUTES
+from tagtide.functions.times import MINUTE, TEN_MINUTES
 from tagtide.operators.tweets import IS_ENTITY, without_listed
 from tagtide.sources.topics import LineOutput
 from tagtide.streaming import aggregates
@@ -22,6 +22,8 @@ ALERT = "bucket_start timestamp, entity string, cnt bigint, baseline_cnt bigint"
 EPISODE = "entity string, first_seen timestamp, last_seen timestamp, cnt bigint"
 PICKUP = "tweet_id bigint, ts timestamp, retweets bigint, first_delay_ms bigint"
 
+# Pickups have no window whose end leaves room, so without a wait any tweet out of order is late.
+PICKUP_LATENESS = MINUTE
 _EPISODE_PANE = 10
 
 
@@ -74,7 +76,7 @@ def retweet_pickups(
     output: LineOutput,
     state_dir: str,
     within: int = TEN_MINUTES,
-    lateness: int | None = 0,
+    lateness: int | None = PICKUP_LATENESS,
 ) -> LiveJob:
     """Publish a `PICKUP` for each tweet that is retweeted `within` its first seconds.
 
