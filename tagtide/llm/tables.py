@@ -4,17 +4,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtide.frames import checkpoint, scratch_folder, task_count
+from tagtide.session import temporary_settings
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write rows as Parquet in the shared folder and read them back.
 
     Like a checkpoint this outlives executors, but it is compressed, and later steps read only the
-    columns that they need.
+    columns that they need. Nothing reads the shuffles behind the table again, so Spark is asked to
+    free their disk at once instead of at some later garbage collection.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
-    rows.write.parquet(path)
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
