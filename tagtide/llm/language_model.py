@@ -1,19 +1,21 @@
 """Score texts with an n-gram language model whose counts are held in Bloom filters.
 
-Every n-gram of the training texts is counted. Tasks sum up their own n-grams by 64-bit key and
-send them, packed, to the shard that owns the key's range. A shard keeps its single words exactly,
+Every n-gram of the training texts is counted. Tasks sum up their own n-grams by hash and send a
+parcel to each shard that owns some of them. A shard keeps its single words by their 64-bit hash,
 so that an unknown word is never taken for a known one. For all longer n-grams it builds a
 log-frequency filter, which grows with the corpus at about two bytes for each distinct n-gram.
+Within its shard such an n-gram is known by 32 bits. A shard of the default size confuses fewer
+than one in a thousand that way, a tenth of the filter's own error, and that too only raises counts.
 
 The shards are weighed and, up to a limit, broadcast, so that scoring needs no shuffle. Beyond it,
 each chunk of texts sends its distinct keys to the shards instead, and gets the same scores.
+Parcels get smaller as shards get more, so they are cut and read in bulk, never one by one.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +30,27 @@ from tagtide.llm.batches import (
     Batches,
     Columns,
     Words,
+    from_blobs,
+    hashes_of,
     map_batches,
     ranges,
     run_bounds,
     scramble,
     text_slices,
+    text_spans,
+    to_blobs,
 )
 from tagtide.llm.bloom import LogFrequencyFilter
 from tagtide.llm.tables import parts, store
 
 MAX_BROADCAST_BYTES = 128 << 20
-_END = 0
-_ORDER_BITS = 3
+_END = np.uint64(0)
 _ADDED_COUNT = 0.1
 _KEYS_PER_FLUSH = 2_000_000
 _ROW_BYTES = 16
+_PARCELS = "shard long, words binary, grams binary"
 _SHARDS = (
-    "shard long, filter binary, words binary, counts binary, tokens long, distinct_tokens long"
+    "shard long, filter binary, vocabulary binary, counts binary, tokens long, distinct_tokens long"
 )
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -63,30 +69,83 @@ class NgramSettings:
     text_bytes_per_shard: int = 8 << 20
 
     def __post_init__(self) -> None:
-        if not 2 <= self.order <= 1 << _ORDER_BITS:
-            raise ValueError(f"The order must be from 2 to {1 << _ORDER_BITS}")
+        if self.order < 2:
+            raise ValueError("The order must be at least 2")
 
 
 STANDARD = NgramSettings()
 
 
+def _owners(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return (hashes >> 32) * shards >> 32
+
+
 class _Ngrams:
-    """The n-grams of some texts. A key's lowest bits hold the length of its context."""
-
-    def __init__(self, texts: pa.Array, order: int) -> None:
-        words = Words.of(pc.ascii_lower(texts))
-        tokens = np.insert(words.hashes(), words.bounds[1:], _END)
-        self.bounds = words.bounds + np.arange(len(words.bounds))
-        self.positions = ranges(0, words.lengths + 1)
-        hashes, keys = np.zeros_like(tokens), []
-        for context in range(order):
+    """The n-grams of some texts.
+
+    `words` has the distinct tokens' hashes in ascending order, and `codes` each token's place
+    there. `grams` has a key for each longer n-gram, shortest first: its shard above 32 hash bits.
+    """
+
+    def __init__(self, texts: pa.Array, order: int, shards: int) -> None:
+        split = Words.of(pc.ascii_lower(texts))
+        vocabulary = np.append(hashes_of(split.vocabulary), _END)
+        self.words, ranks = np.unique(vocabulary, return_inverse=True)
+        self.codes = ranks[np.insert(split.codes, split.bounds[1:], -1)]
+        self.bounds = split.bounds + np.arange(len(split.bounds))
+        self.positions = ranges(0, split.lengths + 1)
+        tokens = self.words[self.codes]
+        hashes, longer = scramble(tokens), []
+        for context in range(1, order):
             hashes = scramble(np.roll(hashes, 1) + tokens)
-            keys.append((hashes[self.positions >= context] << _ORDER_BITS) | context)
-        self.keys = np.concatenate(keys)
+            longer.append(hashes[self.positions >= context])
+        hashes = np.concatenate(longer)
+        self.grams = _owners(hashes, shards) << 32 | hashes.astype(np.uint32)
+
+
+class _Parcels:
+    """Distinct ascending keys of words and longer n-grams, cut by the shards that own them."""
+
+    def __init__(self, words: np.ndarray, grams: np.ndarray, shards: int) -> None:
+        owners = _owners(words, shards).view(np.int64), (grams >> 32).view(np.int64)
+        self.shards, self.words, self.grams = np.union1d(*owners), words, grams.astype(np.uint32)
+        self.word_bounds, self.gram_bounds = (
+            np.append(owner.searchsorted(self.shards), len(owner)) for owner in owners
+        )
+
+    def __iter__(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        words = np.split(self.words, self.word_bounds[1:-1])
+        grams = np.split(self.grams, self.gram_bounds[1:-1])
+        return zip(self.shards.tolist(), words, grams, strict=True)
+
+    def columns(self) -> Columns:
+        """One row for each shard."""
+        return {
+            "shard": self.shards,
+            "words": to_blobs(self.words, self.word_bounds),
+            "grams": to_blobs(self.grams, self.gram_bounds),
+        }
+
 
+class _Tally:
+    """Counts by key, which are summed up whenever enough new ones have come."""
 
-def _is_word(keys: np.ndarray) -> np.ndarray:
-    return keys & ((1 << _ORDER_BITS) - 1) == 0
+    def __init__(self) -> None:
+        self._held, self._fresh = [], 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self._held.append((keys, counts))
+        self._fresh += len(keys)
+        if self._fresh >= _KEYS_PER_FLUSH:
+            self._held, self._fresh = [self.sums()], 0
+
+    def sums(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys in ascending order, and their counts."""
+        keys, counts = zip(*self._held, strict=True)
+        keys, places = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.zeros(len(keys), np.int64)
+        np.add.at(sums, places, np.concatenate(counts, dtype=np.int64))
+        return keys, sums
 
 
 def _packed(numbers: np.ndarray) -> bytes:
@@ -99,18 +158,15 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.stack(places, axis=1).view(np.int64).ravel()
 
 
-def _packed_keys(ascending: np.ndarray) -> bytes:
-    return _packed(np.diff(ascending, prepend=np.uint64(0)))
-
-
-def _unpacked_keys(data: bytes) -> np.ndarray:
-    return _unpacked(data).view(np.uint64).cumsum()
-
-
-def _by_shard(ascending_keys: np.ndarray, shards: int) -> dict[int, slice]:
-    """Where the keys of each shard that owns some of them are."""
-    owners = (ascending_keys >> 32) * shards >> 32
-    return {int(owners[start]): slice(start, stop) for start, stop in pairwise(run_bounds(owners))}
+def _by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
+    """Each shard with its rows in batches of bounded size. The rows come sorted by shard."""
+    slices = (batch[span] for batch in batches for span in text_spans(batch["grams"]))
+    runs = (
+        rows[start:stop]
+        for rows in slices
+        for start, stop in pairwise(run_bounds(rows["shard"].to_numpy()))
+    )
+    return groupby(runs, lambda rows: rows["shard"][0].as_py())
 
 
 def _shard_count(texts: DataFrame, bytes_per_shard: float) -> int:
@@ -119,57 +175,55 @@ def _shard_count(texts: DataFrame, bytes_per_shard: float) -> int:
 
 
 def _partial_counts(texts: DataFrame, order: int, shards: int) -> DataFrame:
-    """`(shard, keys, counts)`, summed within a task, so a frequent n-gram is sent only once."""
+    """Parcels with their keys' counts, summed within a task, so a frequent n-gram is sent once."""
 
-    def flushed(held: list[np.ndarray]) -> Columns:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        owned = _by_shard(keys, shards)
+    def flushed(tally: _Tally, held: list[np.ndarray]) -> Columns:
+        words, word_counts = tally.sums()
+        grams, gram_counts = np.unique(np.concatenate(held), return_counts=True)
+        parcels = _Parcels(words, grams, shards)
         return {
-            "shard": list(owned),
-            "keys": [_packed_keys(keys[some]) for some in owned.values()],
-            "counts": [_packed(counts[some]) for some in owned.values()],
+            **parcels.columns(),
+            "word_counts": to_blobs(word_counts.astype(np.uint32), parcels.word_bounds),
+            "gram_counts": to_blobs(gram_counts.astype(np.uint32), parcels.gram_bounds),
         }
 
     def count(batches: Batches) -> Iterator[Columns]:
-        held = []
+        words, grams, size = _Tally(), [], 0
         for batch in text_slices(batches):
-            held.append(_Ngrams(batch["text"], order).keys)
-            if sum(map(len, held)) >= _KEYS_PER_FLUSH:
-                yield flushed(held)
-                held = []
-        if held:
-            yield flushed(held)
-
-    return map_batches(texts, count, "shard long, keys binary, counts binary")
-
+            ngrams = _Ngrams(batch["text"], order, shards)
+            words.add(ngrams.words, np.bincount(ngrams.codes, minlength=len(ngrams.words)))
+            grams.append(ngrams.grams)
+            if (size := size + len(ngrams.words) + len(ngrams.grams)) >= _KEYS_PER_FLUSH:
+                yield flushed(words, grams)
+                words, grams, size = _Tally(), [], 0
+        if size:
+            yield flushed(words, grams)
 
-def _summed(partials: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = (np.concatenate(columns) for columns in zip(*partials, strict=True))
-    order = keys.argsort()
-    starts = run_bounds(keys[order])[:-1]
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+    return map_batches(texts, count, f"{_PARCELS}, word_counts binary, gram_counts binary")
 
 
 def _build_shards(partials: DataFrame, bloom: LogFrequencyFilter) -> DataFrame:
     """One row per shard: its words with their counts, and the filter of its longer n-grams."""
 
+    def numbers(blobs: pa.Array, dtype: type = np.uint32) -> np.ndarray:
+        return from_blobs(blobs, dtype)[0]
+
     def build(batches: Batches) -> Iterator[Columns]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in batches)
-        for shard, blocks in groupby(rows, itemgetter("shard")):
-            held, fresh = [], 0
-            for block in blocks:
-                held.append((_unpacked_keys(block["keys"]), _unpacked(block["counts"])))
-                if (fresh := fresh + len(held[-1][0])) >= _KEYS_PER_FLUSH:
-                    held, fresh = [_summed(held)], 0
-            keys, counts = _summed(held)
-            words = _is_word(keys)
+        for shard, runs in _by_shard(batches):
+            words, grams = _Tally(), _Tally()
+            for rows in runs:
+                words.add(numbers(rows["words"], np.uint64), numbers(rows["word_counts"]))
+                grams.add(numbers(rows["grams"]), numbers(rows["gram_counts"]))
+            keys, counts = words.sums()
+            # Splitting leaves an empty word in a batch's vocabulary, which no token refers to.
+            keys, counts = keys[counts > 0], counts[counts > 0]
             yield {
                 "shard": [shard],
-                "filter": [bloom.build(keys[~words], counts[~words])],
-                "words": [_packed_keys(keys[words])],
-                "counts": [_packed(counts[words])],
-                "tokens": [counts[words].sum()],
-                "distinct_tokens": [words.sum()],
+                "filter": [bloom.build(*grams.sums())],
+                "vocabulary": [_packed(np.diff(keys, prepend=np.uint64(0)))],
+                "counts": [_packed(counts)],
+                "tokens": [counts.sum()],
+                "distinct_tokens": [len(keys)],
             }
 
     ordered = fan_out(partials, "shard").sortWithinPartitions("shard")
@@ -185,25 +239,33 @@ class _Scorer:
     tokens: int
     distinct_tokens: int
 
-    def probe(self, shard: dict | None, keys: np.ndarray) -> np.ndarray:
-        """For each key, the count if it is a word's, and else the level in the shard's filter."""
-        answers, asked = np.zeros(len(keys), np.int64), _is_word(keys)
+    def read(self, texts: pa.Array) -> tuple[_Ngrams, _Parcels, np.ndarray]:
+        """Some texts' n-grams, their distinct keys, and each longer n-gram's place among those."""
+        ngrams = _Ngrams(texts, self.settings.order, self.shards)
+        grams, places = np.unique(ngrams.grams, return_inverse=True)
+        return ngrams, _Parcels(ngrams.words, grams, self.shards), places
+
+    def probe(
+        self, shard: dict | None, words: np.ndarray, grams: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The words' counts in a shard, and the longer n-grams' levels in its filter."""
+        counts, levels = np.zeros(len(words), np.int64), np.zeros(len(grams), np.uint16)
         if shard is not None:
-            answers[~asked] = self.settings.bloom.levels(shard["filter"], keys[~asked])
-            if len(words := _unpacked_keys(shard["words"])):
-                at = words.searchsorted(keys[asked]).clip(max=len(words) - 1)
-                answers[asked] = _unpacked(shard["counts"])[at] * (words[at] == keys[asked])
-        return answers
-
-    def scores(self, ngrams: _Ngrams, answers: np.ndarray) -> dict[str, np.ndarray]:
-        """Each text's scores, given the answer for each of `ngrams.keys`."""
-        starts, done, prior = ngrams.bounds[:-1], len(ngrams.positions), self.settings.prior
-        counts = answers[:done]
+            levels[:] = self.settings.bloom.levels(shard["filter"], grams)
+            if len(known := _unpacked(shard["vocabulary"]).view(np.uint64).cumsum()):
+                at = known.searchsorted(words).clip(max=len(known) - 1)
+                counts = _unpacked(shard["counts"])[at] * (known[at] == words)
+        return counts, levels
+
+    def scores(self, ngrams: _Ngrams, word_counts: np.ndarray, levels: np.ndarray) -> Columns:
+        """Each text's scores, from the counts of `ngrams.words` and levels of `ngrams.grams`."""
+        starts, done, prior = ngrams.bounds[:-1], 0, self.settings.prior
+        counts = word_counts[ngrams.codes]
         base = (counts + _ADDED_COUNT) / (self.tokens + _ADDED_COUNT * (self.distinct_tokens + 1))
         known, chances = counts > 0, base.copy()
         for context in range(1, self.settings.order):
             at = np.flatnonzero(ngrams.positions >= context)
-            stored = self.settings.bloom.values[answers[done : done + len(at)]]
+            stored = self.settings.bloom.values[levels[done : done + len(at)]]
             seen, longer = counts[at - 1], np.zeros(len(counts))
             # An n-gram is no more frequent than its parts, which corrects many false positives.
             longer[at] = np.minimum(stored, np.minimum(seen, counts[at]))
@@ -224,53 +286,56 @@ def _score_by_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer) ->
 
     def score(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            ngrams = _Ngrams(batch["text"], scorer.settings.order)
-            keys, places = np.unique(ngrams.keys, return_inverse=True)
-            owned = _by_shard(keys, scorer.shards).items()
-            answers = [scorer.probe(shared.value.get(shard), keys[some]) for shard, some in owned]
-            scores = scorer.scores(ngrams, np.concatenate(answers)[places])
-            yield {"doc_id": batch["doc_id"], **scores}
+            ngrams, parcels, places = scorer.read(batch["text"])
+            answers = (scorer.probe(shared.value.get(shard), *keys) for shard, *keys in parcels)
+            counts, levels = map(np.concatenate, zip(*answers, strict=True))
+            yield {"doc_id": batch["doc_id"], **scorer.scores(ngrams, counts, levels[places])}
 
     return map_batches(texts, score, _SCORES)
 
 
 def _score_by_routing(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> DataFrame:
     def ask(chunk: pa.Table) -> pa.Table:
-        keys = np.sort(_Ngrams(chunk["text"].combine_chunks(), scorer.settings.order).keys)
-        keys = keys[run_bounds(keys)[:-1]]
-        owned = _by_shard(keys, scorer.shards)
-        asking = pa.repeat(chunk["chunk"][0], len(owned))
-        packed = [_packed_keys(keys[some]) for some in owned.values()]
-        return pa.table({"chunk": asking, "shard": list(owned), "keys": packed})
+        _, parcels, _ = scorer.read(chunk["text"].combine_chunks())
+        asking = pa.repeat(chunk["chunk"][0], len(parcels.shards))
+        return pa.table({"chunk": asking, **parcels.columns()})
+
+    def reply(shard: dict | None, requests: pa.RecordBatch) -> Columns:
+        words, word_bounds = from_blobs(requests["words"], np.uint64)
+        grams, gram_bounds = from_blobs(requests["grams"], np.uint32)
+        counts, levels = scorer.probe(shard, words, grams)
+        return {
+            "chunk": requests["chunk"],
+            "shard": requests["shard"],
+            "counts": to_blobs(counts, word_bounds),
+            "levels": to_blobs(levels, gram_bounds),
+        }
 
     def answer(batches: Batches) -> Iterator[Columns]:
-        loaded = {}
-        for batch in batches:
-            answers = []
-            for row in batch.to_pylist():
-                if row["keys"] is None:
-                    loaded = {row["shard"]: row}
-                else:
-                    keys = _unpacked_keys(row["keys"])
-                    answers.append(_packed(scorer.probe(loaded.get(row["shard"]), keys)))
-            asked = batch.filter(batch["keys"].is_valid())
-            yield {"chunk": asked["chunk"], "shard": asked["shard"], "answers": answers}
+        for _, runs in _by_shard(batches):
+            shard = None
+            for rows in runs:
+                if not rows["chunk"][0].is_valid:
+                    shard, rows = rows[:1].to_pylist()[0], rows[1:]
+                if len(rows):
+                    yield reply(shard, rows)
 
     def score(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        ngrams = _Ngrams(chunk["text"].combine_chunks(), scorer.settings.order)
-        _, places = np.unique(ngrams.keys, return_inverse=True)
-        answers = [_unpacked(reply) for reply in replies.sort_by("shard")["answers"].to_pylist()]
-        scores = scorer.scores(ngrams, np.concatenate(answers)[places])
+        ngrams, _, places = scorer.read(chunk["text"].combine_chunks())
+        replies = replies.sort_by("shard")
+        counts, _ = from_blobs(replies["counts"].combine_chunks(), np.int64)
+        levels, _ = from_blobs(replies["levels"].combine_chunks(), np.uint16)
+        scores = scorer.scores(ngrams, counts, levels[places])
         return pa.table({"doc_id": chunk["doc_id"], **scores, "count": chunk["count"]})
 
     number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_shard_count(texts, SLICE_BYTES)))
     numbered = fan_out(texts.withColumn("chunk", number), "chunk")
     chunks = numbered.groupBy(numbered.columns).count().groupBy("chunk")
-    requests = chunks.applyInArrow(ask, "chunk long, shard long, keys binary")
+    requests = chunks.applyInArrow(ask, f"chunk long, {_PARCELS}")
     # A shard's own row has no chunk, so it comes ahead of the requests, which are streamed past it.
     queues = fan_out(shards.unionByName(requests, allowMissingColumns=True), "shard")
     queues = queues.sortWithinPartitions("shard", "chunk")
-    replies = map_batches(queues, answer, "chunk long, shard long, answers binary")
+    replies = map_batches(queues, answer, "chunk long, shard long, counts binary, levels binary")
     scored = chunks.cogroup(replies.groupBy("chunk")).applyInArrow(score, f"{_SCORES}, count long")
     return scored.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
 
@@ -286,7 +351,7 @@ class NgramModel:
         texts = docs.select("text")
         shards = _shard_count(texts, settings.text_bytes_per_shard / (settings.order - 1))
         self._shards = _build_shards(_partial_counts(texts, settings.order, shards), settings.bloom)
-        size = F.length("filter") + F.length("words") + F.length("counts")
+        size = F.length("filter") + F.length("vocabulary") + F.length("counts")
         totals = (F.zeroifnull(F.sum(value)) for value in ("tokens", "distinct_tokens", size))
         self.tokens, distinct_tokens, self.size_in_bytes = self._shards.agg(*totals).first()
         self._scorer = _Scorer(settings, shards, self.tokens, distinct_tokens)

@@ -9,6 +9,7 @@ import pytest
 
 from tagtide.llm.bloom import LogFrequencyFilter
 from tagtide.llm.language_model import NgramModel, NgramSettings
+from tagtide.session import temporary_settings
 from tests.builders import rows
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, split, with_clashes
 
@@ -75,6 +76,34 @@ def test_scores_equal_brute_force_with_and_without_a_broadcast(spark, order):
     assert "Exchange" not in plan_of(model.score(docs))
 
 
+@pytest.mark.parametrize(
+    ("training", "texts"),
+    [
+        ([None, "", " "], ["a b", None]),
+        (["a b", " a "], [None, " "]),
+        ([chained(seed, 40) for seed in range(5)], [chained(9, 300), prose(1, 300), ""]),
+    ],
+    ids=["no_training_words", "no_scored_words", "more_shards_than_keys"],
+)
+def test_shards_may_lack_words_or_longer_ngrams(spark, training, texts):
+    settings = NgramSettings(prior=5, bloom=ROOMY, text_bytes_per_shard=3)
+    model = NgramModel(documents(spark, enumerate(training)), settings)
+    expected = [(at, *brute_force(training, text, settings)) for at, text in enumerate(texts)]
+    for limit in (0, model.size_in_bytes):
+        scored = model.score(documents(spark, enumerate(texts)), limit)
+        np.testing.assert_allclose(rows(scored), expected, rtol=1e-9)
+
+
+def test_a_shard_may_span_several_arrow_batches(spark):
+    texts = [chained(seed, 50) for seed in range(12)]
+    settings = NgramSettings(prior=5, bloom=ROOMY, text_bytes_per_shard=500)
+    docs = documents(spark, enumerate(texts)).repartition(3)
+    expected = [(at, *brute_force(texts, text, settings)) for at, text in enumerate(texts)]
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        scored = rows(NgramModel(docs, settings).score(docs, max_broadcast_bytes=0))
+    np.testing.assert_allclose(scored, expected, rtol=1e-9)
+
+
 def test_held_out_text_beats_the_baseline_and_its_own_reversal(spark):
     model = NgramModel(documents(spark, [(seed, chained(seed, 1000)) for seed in range(100)]))
     fluent = chained(500, 200)
