@@ -1,42 +1,34 @@
 """The most similar entities of every entity, among all of them.
 
-Each of several tables sorts the vectors into buckets by their side of some random hyperplanes
-(Charikar, "Similarity Estimation Techniques from Rounding Algorithms", 2002). There are enough
-hyperplanes for a bucket to fit a task, and one that is still too large is split into blocks that
-all meet. Within a bucket cosines are exact, and only the best of each entity leave the task.
+The entities are dealt into shares of bounded size, and every share meets every share in a task.
+The task works out the cosines for one block of entities at a time, and only the best of each entity
+leave it. The result is exact at every size, and the work grows with the square of the entities.
+
+Hashing into buckets would save little: a rare entity's nearest ones are not much closer to it than
+the rest, so they seldom fall into its bucket.
 """
 
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure, fan_out
+from tagtide.frames import checkpoint_and_measure, fan_out, task_count
 from tagtide.operators.leaderboards import top_k
 
-TABLES = 16
 BLOCK_SIZE = 1024
+_BLOCKS_PER_SHARE = 16
 
 
-def _buckets(embeddings: DataFrame, tables: int, planes: int) -> DataFrame:
-    """`(entity, embedding, table, bucket)` for each entity and table."""
-
-    @F.pandas_udf("array<bigint>")
-    def buckets(vectors: pd.Series) -> pd.Series:
-        matrix = np.stack(vectors)
-        normals = np.random.default_rng(0).normal(size=(matrix.shape[1], tables * planes))
-        sides = (matrix @ normals > 0).reshape(len(matrix), tables, planes)
-        return pd.Series(list(sides @ (1 << np.arange(planes))))
+def _share_count(blocks: int, tasks: int) -> int:
+    """Few shares, as a vector is copied for each, but enough to fit a task and to use all tasks."""
+    return max(1, math.ceil(blocks / _BLOCKS_PER_SHARE), min(blocks, math.ceil(math.sqrt(tasks))))
 
-    hashed = checkpoint(embeddings.select("entity", "embedding", buckets("embedding").alias("all")))
-    return hashed.selectExpr("entity", "embedding", "posexplode(`all`) AS (table, bucket)")
 
-
-def _best_in_buckets(placed: DataFrame, k: int, block_size: int) -> DataFrame:
-    """`(entity, other, similarity)`: each entity's `k` best in every block of its buckets."""
+def _best_in_shares(embeddings: DataFrame, k: int, shares: int, block_size: int) -> DataFrame:
+    """`(entity, other, similarity)`: each entity's `k` best in every share."""
 
     def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):
@@ -47,22 +39,24 @@ def _best_in_buckets(placed: DataFrame, k: int, block_size: int) -> DataFrame:
             side["embedding"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
             for side in (asking, offered)
         )
-        cosines = (left.astype(float) @ right.T).astype(np.float32)
-        rows, found = np.arange(len(asking)), []
-        # One more than is asked for, since an entity finds itself too.
-        for _ in range(min(k + 1, len(offered))):
-            best = cosines.argmax(axis=1)
-            hits = [asking["entity"], offered["entity"].take(best), cosines[rows, best]]
-            found.append(pa.table(hits, columns))
-            cosines[rows, best] = -np.inf
+        right, found = right.astype(float), []
+        for start in range(0, len(asking), block_size):
+            names = asking["entity"].slice(start, block_size)
+            cosines = (left[start : start + block_size] @ right.T).astype(np.float32)
+            rows = np.arange(len(names))
+            # One more than is asked for, since an entity finds itself too.
+            for _ in range(min(k + 1, len(offered))):
+                best = cosines.argmax(axis=1)
+                hits = [names, offered["entity"].take(best), cosines[rows, best]]
+                found.append(pa.table(hits, columns))
+                cosines[rows, best] = -np.inf
         return pa.concat_tables(found)
 
-    columns, cell = ["entity", "other", "similarity"], ["table", "bucket", "asker", "offer"]
-    blocks = F.ceil(F.count("*") / (2 * block_size)).alias("blocks")
-    split = placed.join(broadcast_if_small(placed.groupBy(cell[:2]).agg(blocks)), cell[:2])
-    own, each = "pmod(xxhash64(entity), blocks)", "explode(sequence(0L, blocks - 1))"
+    columns, cell = ["entity", "other", "similarity"], ["asker", "offer"]
+    own, each = f"pmod(xxhash64(entity), {shares})", f"explode(sequence(0L, {shares - 1}L))"
+    vectors = embeddings.select("entity", "embedding")
     asking, offered = (
-        fan_out(split.selectExpr("*", f"{asker} AS asker", f"{offer} AS offer"), *cell)
+        fan_out(vectors.selectExpr("*", f"{asker} AS asker", f"{offer} AS offer"), *cell)
         for asker, offer in ((own, each), (each, own))
     )
     pairs = asking.groupBy(cell).cogroup(offered.toDF(*offered.columns).groupBy(cell))
@@ -70,21 +64,15 @@ def _best_in_buckets(placed: DataFrame, k: int, block_size: int) -> DataFrame:
 
 
 def with_related_entities(
-    embeddings: DataFrame, k: int = 5, tables: int = TABLES, block_size: int = BLOCK_SIZE
+    embeddings: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Add the `k` most similar entities that were found, `related`, and their `similarities`.
+    """Add the `k` most similar of all other entities, `related`, and their `similarities`.
 
-    Ties go to the lesser name. More `tables` find more of the true neighbours, and more entities
-    need more tables for the same share. Entities that fit one block are all compared.
+    Ties go to the lesser name. `block_size` bounds a task's memory and does not change the result.
     """
     embeddings, size = checkpoint_and_measure(embeddings, F.count("*"))
-    planes = math.ceil(math.log2(max(size / block_size, 1)))
-    found = (
-        _best_in_buckets(_buckets(embeddings, tables if planes else 1, planes), k, block_size)
-        .where("entity != other")
-        .groupBy("entity", "other")
-        .agg(F.max("similarity").alias("similarity"))
-    )
+    shares = _share_count(math.ceil(size / block_size), task_count(embeddings.sparkSession))
+    found = _best_in_shares(embeddings, k, shares, block_size).where("entity != other")
     lists = (
         top_k(found, "entity", "similarity DESC, other", k)
         .groupBy("entity")

@@ -13,7 +13,7 @@ from tagtide.operators.counts import bucket_counts
 from tagtide.operators.tweets import archived_tweets, without_listed
 from tagtide.plans.event import TRAINING_CUTOFF, Event
 from tagtide.plans.models import queries
-from tests.builders import archive_frame, at, rows, tweet
+from tests.builders import archive_frame, at, frame, rows, tweet
 
 BUCKET = timedelta(minutes=10)
 KEY = ["entity", "bucket_start"]
@@ -174,6 +174,21 @@ def test_every_recorded_entity_gets_most_of_its_true_neighbours(event):
     assert (np.stack(related.similarities) >= fifth_best - 1e-5).mean() >= 0.9
 
 
+@pytest.mark.parametrize("size", [0, 1, 4, 2100])
+def test_related_entities_equal_brute_force_however_many_blocks_they_fill(spark, size):
+    # Made-up unit vectors of signs, whose cosines are low, free of rounding and often tied.
+    matrix = np.random.default_rng(1).choice([-1, 1], (size, 64)) / 8
+    names = np.array([f"#e{number:04d}" for number in range(size)])
+    values = list(zip(names.tolist(), matrix.tolist()))[::-1]
+    vectors = frame(spark, "entity string, embedding array<float>", values)
+    found = neighbours.with_related_entities(vectors, block_size=32).sort("entity").collect()
+    cosines = matrix @ matrix.T - 3 * np.eye(size)
+    best = np.argsort(-cosines, kind="stable")[:, : min(5, size - 1)]
+    assert [row.entity for row in found] == names.tolist()
+    assert [row.related for row in found] == names[best].tolist()
+    assert [row.similarities for row in found] == np.take_along_axis(cosines, best, 1).tolist()
+
+
 def test_thousands_of_equally_used_entities_all_get_full_lists(spark):
     # A third of them are alike, and so fill one bucket beyond a block.
     texts = [f"{'abcdefghij'[n % 10] * 4} {'klmnopq'[n % 7] * 4}" for n in range(3900)]
