@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import fan_out
+from tagtide.frames import fan_out, task_count
 from tagtide.llm.batches import Batches, Columns, map_batches, whole_groups
 from tagtide.llm.tables import parts, store
 from tagtide.operators.graphs import connected_components
@@ -45,8 +45,8 @@ def _contract(batches: Batches) -> Iterator[Columns]:
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """`(id, label)` for the ends of links `(a, b)`. Each task first contracts its share."""
     links = store(links, "links")
-    shares = links.repartition(parts(links.count(), links_per_task))
-    stars = map_batches(shares, _contract, "a long, b long")
+    shares = max(task_count(links.sparkSession), parts(links.count(), links_per_task))
+    stars = map_batches(links.repartition(shares), _contract, "a long, b long")
     return connected_components(stars).toDF("id", "label")
 
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from tagtide.frames import task_count
 from tagtide.llm import linking
 from tagtide.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 from tests.builders import frame, rows
@@ -92,6 +93,20 @@ def test_components_do_not_depend_on_how_links_are_shared_among_tasks(spark):
     assert rows(found) == sorted(expected.items())
 
 
+def test_even_a_small_graph_is_contracted_by_all_tasks_and_merged_across_them(spark, monkeypatch):
+    merge, vertices_per_task = linking.connected_components, []
+
+    def watched(stars):
+        vertices_per_task.extend(stars.rdd.glom().map(len).collect())
+        return merge(stars)
+
+    monkeypatch.setattr(linking, "connected_components", watched)
+    chain = spark.range(300).selectExpr("id AS a", "id + 1 AS b")
+    assert rows(linking.components(chain)) == [(vertex, 0) for vertex in range(301)]
+    assert len(vertices_per_task) >= task_count(spark) > 1
+    assert all(0 < count < 301 for count in vertices_per_task)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     first, second = prose(1, 100), prose(2, 100)
     values = [(1, first), (1, first), (2, edited(first, 1, 0)), (None, first), (3, second)]
