@@ -1,6 +1,6 @@
 """Each operator applied, with its production settings, to the whole tables of a corpus folder.
 
-The folder holds `documents`, `labels`, `pages` and `embeddings`, each as `<name>.parquet`.
+The folder holds `documents`, `labels`, `pages`, `embeddings` and `benchmark` as `<name>.parquet`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from tagtide.frames import scratch_folder, spread
 from tagtide.llm import licenses, mixing, packing, quality, search, toxicity, urls
+from tagtide.llm.byte_pairs import decode_ids, encode_texts
+from tagtide.llm.infilling import fill_in_middle, restored
 from tagtide.llm.language_model import NgramModel
+from tagtide.llm.lexical import rank_documents
 from tagtide.llm.near_duplicates import MinHash, find_near_duplicates
 from tagtide.llm.token_files import TokenFiles, with_checksums
 from tagtide.llm.tokens import tokenizer_file
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
 TOXICITY_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
@@ -125,3 +129,31 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     files = TokenFiles(spark, scratch_folder(spark, "token-files"))
     files.write(read_table(spark, folder, "documents"), tokenizer_file(VOCABULARY), end_id=1)
     return with_checksums(files.read())
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that BM25 ranks highest for each item of the benchmark."""
+    items = read_table(spark, folder, "benchmark").selectExpr("item_id AS query_id", "text")
+    ranked = rank_documents(spread(read_table(spark, folder, "documents")), items)
+    return ranked.withColumnRenamed("query_id", "item_id")
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document cut for filling in the middle, with digests of the output and its undoing."""
+    arranged = fill_in_middle(spread(read_table(spark, folder, "documents")))
+    digests = {
+        "output_sha256": F.sha2("output", 256),
+        "restored_sha256": F.sha2(restored(F.col("output"), F.col("form")), 256),
+    }
+    return arranged.withColumns(digests).drop("output")
+
+
+def byte_pair_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level BPE ids, with digests of them and of their decoding."""
+    docs, ranks = spread(read_table(spark, folder, "documents")), tokenizer_file(BYTE_RANKS)
+    return decode_ids(encode_texts(docs, ranks), ranks).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -82,3 +82,60 @@ WITH RECURSIVE texts AS (
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents
+    UNION ALL
+    SELECT NULL, item_id, text FROM benchmark
+), counts AS (
+    SELECT doc_id, item_id, term, count(*) AS tf
+    FROM (SELECT doc_id, item_id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT doc_id, term, tf, (sum(tf) OVER (PARTITION BY doc_id))::BIGINT AS size,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM counts WHERE doc_id IS NOT NULL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS docs, sum(tf)::BIGINT AS terms FROM postings
+), scores AS (
+    SELECT item_id, p.doc_id,
+           sum(floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * p.tf // (1000 * p.tf + 20 * (50 + 50 * size * docs // terms)))
+           )::BIGINT AS score
+    FROM postings p JOIN counts USING (term), corpus WHERE item_id IS NOT NULL GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+INFILLING_DIGESTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           list_transform([1, 9, 17, 25],
+               lambda start: ('0x' || substr(sha256('7:' || doc_id), start, 8))::BIGINT) AS h,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high
+    FROM documents
+), cut AS (
+    SELECT doc_id, body, n,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(lines[1:low], ''), '') AS head,
+           coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1:n], ''), '') AS tail
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""

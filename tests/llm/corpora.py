@@ -3,13 +3,15 @@
 import random
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tagtide.llm.queries import VOCABULARY
+from tagtide.llm.byte_pairs import SPLIT_PATTERN, read_ranks
+from tagtide.llm.queries import BYTE_RANKS, VOCABULARY
 from tagtide.llm.tokens import tokenizer_file
 from tests.builders import frame
 
@@ -52,5 +54,10 @@ def token_ids(texts: list[str | None], end_id: int, name: str = VOCABULARY) -> l
     return [tokenizer.encode(text or "", add_special_tokens=False).ids + [end_id] for text in texts]
 
 
+def byte_pair_encoder(name: str = BYTE_RANKS) -> Callable[[str], list[int]]:
+    vocabulary = {"mergeable_ranks": read_ranks(tokenizer_file(name)), "special_tokens": {}}
+    return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, **vocabulary).encode_ordinary
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

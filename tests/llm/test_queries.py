@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from hashlib import sha256
 from itertools import accumulate
 
 import pandas as pd
@@ -10,7 +11,7 @@ import pytest
 from tagtide.llm import queries, statements
 from tests.builders import rows
 from tests.comparison import assert_matches_statement
-from tests.llm.corpora import split, token_ids
+from tests.llm.corpora import byte_pair_encoder, split, token_ids
 
 
 def pandas(result):
@@ -27,16 +28,18 @@ def docs(recorded):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement", "table"),
+    ("query", "statement", "tables"),
     [
         (queries.quality_verdicts, statements.QUALITY_VERDICTS, "documents"),
         (queries.nearest_vectors, statements.NEAREST_VECTORS, "embeddings"),
         (queries.near_duplicate_groups, statements.NEAR_DUPLICATE_GROUPS, "documents"),
+        (queries.benchmark_matches, statements.BENCHMARK_MATCHES, "documents benchmark"),
+        (queries.infilling_digests, statements.INFILLING_DIGESTS, "documents"),
     ],
-    ids=["quality", "search", "near duplicates"],
+    ids=["quality", "search", "near duplicates", "lexical search", "infilling"],
 )
-def test_result_equals_its_statement(spark, recorded, query, statement, table):
-    assert assert_matches_statement(query(spark, recorded), statement, recorded, [table]) > 0
+def test_result_equals_its_statement(spark, recorded, query, statement, tables):
+    assert assert_matches_statement(query(spark, recorded), statement, recorded, tables.split()) > 0
 
 
 def test_toxicity_is_recognised_in_the_held_out_fifth(spark, recorded):
@@ -90,3 +93,12 @@ def test_the_token_index_equals_the_tokenizer(spark, recorded, docs):
     lengths = list(map(len, ids))
     expected = zip(docs.doc_id, accumulate(lengths, initial=0), lengths, map(checksum, ids))
     assert rows(queries.token_index(spark, recorded)) == list(expected)
+
+
+def test_byte_pair_digests_equal_those_of_the_library(spark, recorded, docs):
+    expected = [
+        (doc_id, len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest())
+        for doc_id, text, ids in zip(docs.doc_id, docs.text, map(byte_pair_encoder(), docs.text))
+        for packed in [struct.pack(f"<{len(ids)}I", *ids)]
+    ]
+    assert rows(queries.byte_pair_digests(spark, recorded)) == expected
