@@ -1,6 +1,7 @@
 """Subcommands of the batch jobs."""
 
 from argparse import Namespace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,13 +21,16 @@ from tagtide.cli.options import (
 )
 from tagtide.functions.times import MINUTE, TimeRange
 from tagtide.functions.words import search_tokens
-from tagtide.jobs import archiving, dashboard, exports, history
+from tagtide.jobs import archiving, dashboard, exports, fragments, history, indexing, serving
 from tagtide.operators.charts import Filling
 from tagtide.operators.lookups import chart_members, listed_entities
 from tagtide.plans.catalog import analyses
 from tagtide.sources.folders import Folder, read_files
+from tagtide.sources.offsets import OffsetTopic
+from tagtide.sources.series_index import SeriesIndex
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
 from tagtide.sources.text import read_lines
+from tagtide.streaming.pace import pace_report, read_pace
 
 COMMANDS: list[options.Command] = []
 command = partial(options.registering, COMMANDS)
@@ -44,6 +48,14 @@ _DOCUMENTS = path("--output", "the folder of published documents")
 _QUARANTINE = path("--quarantine", "the folder that collects rejects")
 _RECOVERY = options.line_output("--recovery-output", "where to publish the new count lines")
 _SINGLE_FILE = switch("--single-file", "write one file, through one task, instead of shards")
+_NAMES = {
+    **optional("--names", "chart these entities", "#A,@B"),
+    **optional("--search", "chart the entities in this text", "TEXT"),
+    **optional("--group", "chart this group's members", "NAME"),
+    **optional("--groups", "Parquet files of chart members"),
+}
+_FRAGMENTS = path("--fragments", "the store of hourly fragments")
+_INDEX = path("--index", "the series index")
 _FILLING = {
     **switch("--fill-gaps", "fill the gaps of a series along straight lines"),
     **switch("--zero-tail", "add zeros after the last point of a series"),
@@ -58,10 +70,15 @@ def _archive(spark: SparkSession, args: Namespace, span: TimeRange | None = None
     return read_table(spark, args.archive, ARCHIVE_LAYOUT, span)
 
 
-@command(path("--archive", "the archive table"), switch("--force", "empty an existing table"))
+@command(
+    path("--archive", "the archive table"),
+    {"--name": {"default": "tweet_archive", "help": "its name in SQL (default: %(default)s)"}},
+    switch("--force", "empty an existing table"),
+)
 def archive_init(spark: SparkSession, args: Namespace) -> None:
-    """Create the archive table, unless it exists."""
-    created = StoredTable(spark, args.archive, ARCHIVE_LAYOUT).create(args.force)
+    """Create the archive table, unless it exists, and declare it in Spark's catalog."""
+    table = StoredTable(spark, args.archive, ARCHIVE_LAYOUT)
+    created = archiving.initialise(table, args.name, args.force)
     print("Created an empty archive" if created else "Kept the archive; --force would empty it")
 
 
@@ -247,16 +264,7 @@ def _charted_names(spark: SparkSession, args: Namespace) -> DataFrame:
     return typed.select(F.explode(names).alias("entity"))
 
 
-@command(
-    optional("--names", "chart these entities", "#A,@B"),
-    optional("--search", "chart the entities in this text", "TEXT"),
-    optional("--group", "chart this group's members", "NAME"),
-    optional("--groups", "Parquet files of chart members"),
-    _SERIES,
-    RANGE,
-    _OUTPUT,
-    _FILLING,
-)
+@command(_NAMES, _SERIES, RANGE, _OUTPUT, _FILLING)
 def chart(spark: SparkSession, args: Namespace) -> None:
     """Write the JSON document of some names, a search or a group in any range."""
     names, span = _charted_names(spark, args), range_of(args)
@@ -265,17 +273,70 @@ def chart(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    path("--cache", "the cache table"),
     _SERIES,
-    _REQUESTS,
-    RANGE,
-    switch("--force", "reload every series in full"),
+    _FRAGMENTS,
+    {"--only": {"nargs": 2, "metavar": ("START", "STOP"), "help": "look at just these hours"}},
+)
+def publish_fragments(spark: SparkSession, args: Namespace) -> None:
+    """Publish the hourly JSON fragments of the series that are new or have changed."""
+    store = StoredTable(spark, args.fragments, fragments.FRAGMENT_LAYOUT)
+    span = args.only and TimeRange.parse(*args.only).widened_to(timedelta(hours=1))
+    published = fragments.publish_fragments(_series(spark, args, span), store, span)
+    published.groupBy("status").count().show()
+
+
+@command(_NAMES, _FRAGMENTS, RANGE, _OUTPUT, _FILLING)
+def chart_fragments(spark: SparkSession, args: Namespace) -> None:
+    """Write a chart of any length, even years, as ordered fragments from the published ones."""
+    store = StoredTable(spark, args.fragments, fragments.FRAGMENT_LAYOUT)
+    names, filling = _charted_names(spark, args), Filling(args.fill_gaps, args.zero_tail)
+    fragments.export_chart_fragments(names, store, range_of(args), filling, args.output)
+
+
+@command(
+    _SERIES,
+    _INDEX,
+    options.choice("--mode", ["build", "append", "upsert"], "start anew, add or replace points"),
+    options.BUCKETS,
+)
+def index_series(spark: SparkSession, args: Namespace) -> None:
+    """Store points in an index by entity and time, or update one without building it again."""
+    getattr(SeriesIndex(spark, args.index, args.buckets), args.mode)(_series(spark, args))
+
+
+@command(
+    _INDEX,
+    path("--input", "Parquet files of lookups: an entity, and a time or else a start and a stop"),
+    optional("--as-of", "the column with each lookup's time", "COLUMN"),
+    _OUTPUT,
 )
+def look_up(spark: SparkSession, args: Namespace) -> None:
+    """Answer a table of names and times, or time ranges, from the series index."""
+    index, wanted = SeriesIndex(spark, args.index), spark.read.parquet(args.input)
+    if args.as_of:
+        indexing.counts_as_of(index, wanted, args.as_of).write.parquet(args.output)
+    else:
+        indexing.points_in_ranges(index, wanted.distinct()).write.parquet(args.output)
+
+
+@command(options.CACHE, _SERIES, _REQUESTS, RANGE, switch("--force", "reload every series in full"))
 def refresh_cache(spark: SparkSession, args: Namespace) -> None:
     """Apply purge requests to the dashboard's cache and bring it up to date."""
-    cache = StoredTable(spark, args.cache, dashboard.CACHE_LAYOUT)
+    cache = serving.open_cache(spark, args.cache, args.buckets)
     purged = listed_entities(read_files(spark, args.requests, schemas.REQUESTS), "purge")
-    dashboard.refresh_cache(cache, _series(spark, args), purged, range_of(args), args.force)
+    serving.refresh_cache(cache, _series(spark, args), purged, range_of(args), args.force)
+
+
+@command(_RECORDS, path("--topic", "the folder of a topic with offsets"))
+def publish_records(spark: SparkSession, args: Namespace) -> None:
+    """Publish records under their own offsets, for consumer groups; any sent before are skipped."""
+    OffsetTopic(args.topic).publish_records(read_files(spark, args.input, schemas.TOPIC))
+
+
+@command(path("--state", "the job's own folder"), options.seconds("--slide", 10, "pace to keep"))
+def pace(spark: SparkSession, args: Namespace) -> None:
+    """Show whether each stage of a live job, running or not, keeps pace."""
+    pace_report(read_pace(Folder(spark, args.state) / "pace"), args.slide).show()
 
 
 @command(

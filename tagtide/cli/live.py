@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import datetime
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,35 +10,68 @@ from pyspark.sql import DataFrame, SparkSession
 from tagtide import schemas
 from tagtide.cli import options
 from tagtide.cli.options import STOP_LIST, TRACK_LIST, WINDOWS, choice, line_output, path, seconds
-from tagtide.functions.times import MINUTE, TEN_MINUTES
-from tagtide.jobs import archiving, chain, collectors, dashboard, loaders, signals, totals, trending
+from tagtide.functions.times import MINUTE, TEN_MINUTES, utc
+from tagtide.jobs import (
+    archiving,
+    chain,
+    collectors,
+    dashboard,
+    loaders,
+    serving,
+    signals,
+    timed,
+    totals,
+    trending,
+)
+from tagtide.operators.lookups import points_of
 from tagtide.sources.folders import stream_files
+from tagtide.sources.offsets import OffsetTopic
+from tagtide.sources.series_index import SeriesIndex
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
 from tagtide.sources.text import stream_lines, stream_records
-from tagtide.sources.topics import open_topic
+from tagtide.sources.topics import OFFSETS_SCHEME, open_topic
+from tagtide.streaming.consumers import ConsumerGroup
 from tagtide.streaming.intake import limit_clock_lead
 from tagtide.streaming.job import LiveJob
 
 COMMANDS: list[options.Command] = []
 
-_MODES = {"follow": LiveJob.follow, "catch-up": LiveJob.catch_up, "drain": LiveJob.drain}
-_LANDED_SCHEMAS = {"pulls": schemas.PULLS, "pushes": schemas.PUSHES, "loads": schemas.COUNT_LINES}
+_MODES = ["follow", "catch-up", "drain"]
+_LANDED_SCHEMAS = {
+    "pulls": schemas.PULLS,
+    "pushes": schemas.PUSHES,
+    "loads": schemas.COUNT_LINES,
+    "requests": schemas.REQUESTS,
+}
+
+
+def _position(text: str) -> int | datetime | None:
+    if text == "earliest":
+        return None
+    return int(text) if text.removeprefix("-").isdigit() else utc(text)
 
 
 def _input(*formats: str) -> options.Options:
     return {
-        **path("--input", "a folder or, for records and envelopes, kafka://host:port/name"),
+        **path("--input", "a folder, kafka://host:port/name or, for records, offsets:folder"),
         **choice("--input-format", list(formats), "what the input holds; tweets: JSON lines"),
-        "--batch-limit": {"type": int, "metavar": "N", "help": "files or Kafka messages per batch"},
+        "--batch-limit": {"type": int, "metavar": "N", "help": "most files, segments or messages"},
+        "--begin": {
+            "type": _position,
+            "metavar": "WHERE",
+            "help": "where a new job begins in a topic: earliest (default), an offset or a time",
+        },
     }
 
 
 def _open_input(spark: SparkSession, args: Namespace) -> DataFrame:
     match args.input_format:
+        case _ if "consumed" in args:
+            return args.consumed
         case "records":
-            return open_topic(args.input, args.batch_limit).stream(spark)
+            return open_topic(args.input, args.batch_limit, args.begin).stream(spark)
         case "envelopes":
-            return open_topic(args.input, args.batch_limit).stream_envelopes(spark)
+            return open_topic(args.input, args.batch_limit, args.begin).stream_envelopes(spark)
         case "text":
             return stream_lines(spark, args.input, args.batch_limit)
         case "tweets":
@@ -94,20 +128,41 @@ _BUNDLE = {
 }
 _BOARD = path("--table", "the table that holds the board")
 _RUNNING = path("--state", "the job's own folder, from which it resumes") | choice(
-    "--mode", list(_MODES), "run forever, stop when up to date, or also close all that is open"
+    "--mode", _MODES, "run forever, stop when up to date, or also close all that is open"
 )
 
 
+def _runnable(spark: SparkSession, args: Namespace, build: options.Run) -> LiveJob | ConsumerGroup:
+    """The job itself, or the consumer group that runs it on a topic with offsets."""
+    if not args.input.startswith(OFFSETS_SCHEME):
+        return build(spark, args).keep_pace()
+
+    def on(records: DataFrame) -> LiveJob:
+        return build(spark, Namespace(**vars(args), consumed=records)).keep_pace()
+
+    topic = OffsetTopic(args.input.removeprefix(OFFSETS_SCHEME))
+    return ConsumerGroup(spark, topic, args.state, on, args.begin, args.batch_limit)
+
+
 def live_command(*groups: options.Options) -> Callable[[options.Run], options.Run]:
     """Register a function that builds a live job as a command that also runs it."""
 
     def register(build: options.Run) -> options.Run:
-        run = wraps(build)(lambda spark, args: _MODES[args.mode](build(spark, args)))
+        @wraps(build)
+        def run(spark: SparkSession, args: Namespace) -> None:
+            getattr(_runnable(spark, args, build), args.mode.replace("-", "_"))()
+
         return options.registering(COMMANDS, *groups, _RUNNING)(run)
 
     return register
 
 
+@live_command(_input("records", "tweets"), _OUTPUT)
+def consume(spark: SparkSession, args: Namespace) -> LiveJob:
+    """Copy a topic's records as a consumer group, whose position is kept in its state folder."""
+    return collectors.copy_records(_stream(spark, args), args.output, args.state)
+
+
 @live_command(_input("records"), _OUTPUT, TRACK_LIST)
 def relay(spark: SparkSession, args: Namespace) -> LiveJob:
     """Publish the feed's tracked tweets unchanged."""
@@ -161,6 +216,21 @@ def early_counts(spark: SparkSession, args: Namespace) -> LiveJob:
     return trending.early_counts(feed, args.output, args.state, windows, args.delay, args.memory)
 
 
+@live_command(
+    _FEED,
+    line_output("--output", "where to publish early counts"),
+    line_output("--totals-output", "where to publish all-time totals"),
+    WINDOWS,
+    seconds("--delay", MINUTE, "time from new data to its publication"),
+    _MEMORY,
+)
+def timed_publishing(spark: SparkSession, args: Namespace) -> LiveJob:
+    """Publish early counts and totals by one clock that runs on when the feed is quiet."""
+    outputs, windows = (args.output, args.totals_output), options.windows_of(args)
+    feed = _stream(spark, args)
+    return timed.timed_publishing(feed, *outputs, args.state, windows, args.delay, args.memory)
+
+
 @live_command(_FEED, _OUTPUT, seconds("--window-size", 10, "length of a window"), _LATENESS)
 def arrival_counts(spark: SparkSession, args: Namespace) -> LiveJob:
     """Publish counts in fixed windows of arrival time."""
@@ -252,6 +322,27 @@ def series_load(spark: SparkSession, args: Namespace) -> LiveJob:
     return loaders.append_and_repair(_stream(spark, args), table, args.state)
 
 
+@live_command(
+    _input("requests"),
+    path("--series", "the series: a stored table or Parquet files"),
+    options.switch("--indexed", "the series is an index that index-series has built"),
+    options.CACHE,
+    options.RANGE,
+    line_output("--output", "where to publish answers and errors"),
+)
+def serve_requests(spark: SparkSession, args: Namespace) -> LiveJob:
+    """Answer requests through the cache, by default in the given range, and honour purges."""
+
+    def points(wanted: DataFrame) -> DataFrame:
+        if args.indexed:
+            return SeriesIndex(spark, args.series).points_of(wanted)
+        return points_of(wanted, read_table(spark, args.series, SERIES_LAYOUT))
+
+    cache, span = serving.open_cache(spark, args.cache, args.buckets), options.range_of(args)
+    requests = _stream(spark, args)
+    return serving.serve_requests(requests, points, cache, span, args.output, args.state)
+
+
 @live_command(_input("pushes", "records"), _BOARD, options.optional("--documents", "serve it here"))
 def keep_board(spark: SparkSession, args: Namespace) -> LiveJob:
     """Keep the newest of the boards that are pushed, or published on a topic."""

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.times import TimeRange, utc
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
+from tagtide.sources import buckets
 from tagtide.sources.topics import open_line_output
 
 Options = dict[str, dict[str, Any]]
@@ -65,7 +66,7 @@ def optional(flag: str, purpose: str, metavar: str = "PATH") -> Options:
 
 def line_output(flag: str, purpose: str, required: bool = True) -> Options:
     """Where lines are published."""
-    described = f"{purpose}: a topic's folder, kafka://host:port/name or text:folder"
+    described = f"{purpose}: a folder, kafka://host:port/name, offsets:folder or text:folder"
     how = {"required": required, "type": open_line_output, "metavar": "ADDRESS", "help": described}
     return {flag: how}
 
@@ -103,6 +104,15 @@ WINDOWS = {
     **seconds("--window-slide", TRENDING_WINDOWS.slide, "time between the ends of windows"),
 }
 RANGE = {**moment("--start", "start of the range"), **moment("--stop", "end of the range")}
+BUCKETS = {
+    "--buckets": {
+        "type": int,
+        "default": buckets.BUCKETS,
+        "metavar": "N",
+        "help": "into how many buckets a new table is split (default: %(default)s)",
+    }
+}
+CACHE = path("--cache", "the cache table") | BUCKETS
 STOP_LIST = terms("--stop-list", "entities that are kept off boards and alerts")
 TRACK_LIST = terms("--track-list", "keep only tweets with one of these entities")
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_VALUE = 16
+_COPIES_PER_ARRAY = 4096
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -130,6 +131,14 @@ def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def with_each_copy(counted: DataFrame) -> DataFrame:
+    """Repeat each row as often as its `copies` says, numbered from 1 as `copy` in place of that."""
+    packs = f"explode(sequence(1L, copies, {_COPIES_PER_ARRAY})) AS first_copy"
+    numbers = f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_ARRAY - 1}, copies)))"
+    packed = counted.selectExpr("*", packs)
+    return packed.selectExpr("* EXCEPT (copies, first_copy)", f"{numbers} AS copy")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame, which unlike one from `createDataFrame` needs no Python worker."""
     fields = StructType.fromDDL(schema)

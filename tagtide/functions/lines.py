@@ -29,6 +29,12 @@ def json_line() -> Column:
     return F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("line")
 
 
+def json_line_with_body() -> Column:
+    """Like `json_line`, for a row whose `body` is JSON text. That is nested as it is."""
+    header = "rtrim('}', to_json(struct(* EXCEPT (body)), map('timeZone', 'UTC')))"
+    return F.expr(f"""concat({header}, ',"body":', body, '}}') AS line""")
+
+
 def parse_line_time(field: Column) -> Column:
     """A line's time, cut to seconds: its last five characters are ignored. Null if unreal."""
     seconds = F.left(field, F.length(field) - _FRACTION_AND_ZONE)

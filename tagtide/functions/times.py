@@ -4,7 +4,7 @@ A `time` argument is the name of a timestamp column.
 """
 
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ TEN_MINUTES = 600
 HOUR = 3600
 MICROS = 1_000_000
 
-# How times are written in lines and documents, as in 2024-10-19T22:10:00.000Z.
-ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 _ISO_SECONDS = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 _EPOCH_MILLIS = r"^[0-9]{1,13}\z"
 
@@ -44,6 +42,12 @@ class TimeRange:
         """Build a range from two ISO times."""
         return cls(utc(start), utc(stop))
 
+    def widened_to(self, period: timedelta) -> "TimeRange":
+        """The least range around this one whose bounds are multiples of a period."""
+        epoch = datetime.fromtimestamp(0, UTC)
+        before, after = (self.start - epoch) % period, (epoch - self.stop) % period
+        return TimeRange(self.start - before, self.stop + after)
+
     def holds(self, column: str) -> Column:
         """Whether `start < column <= stop`."""
         return (F.col(column) > self.start) & (F.col(column) <= self.stop)
@@ -58,6 +62,11 @@ def floor_div_sql(value: str, divisor: int) -> str:
     return f"((({value}) - pmod({value}, {divisor})) div {divisor})"
 
 
+def hour_ending_sql(second: str) -> str:
+    """SQL for the number of a second's hour, if hours include their end and are named after it."""
+    return floor_div_sql(f"{second} + {HOUR - 1}", HOUR)
+
+
 def period_number(time: str, seconds: int) -> Column:
     """Which period of that length holds the time, counting from the epoch."""
     return F.expr(floor_div_sql(f"unix_seconds({time})", seconds))
@@ -85,10 +94,24 @@ def millis_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_millis(later) - F.unix_millis(earlier)
 
 
-def format_utc(time: str, pattern: str = ISO_MILLIS) -> Column:
+def format_utc_sql(time: str) -> str:
+    """SQL that writes a time as lines and documents have it, like 2024-10-19T22:10:00.000Z.
+
+    `date_format` goes through the session's zone, where it loses the hour that summer time skips.
+    """
+    clock = f"timestampadd(SECOND, unix_seconds({time}), timestamp_ntz'1970-01-01')"
+    millis = f"lpad(string(pmod(unix_millis({time}), 1000)), 3, '0')"
+    return f"concat(replace(string({clock}), ' ', 'T'), '.', {millis}, 'Z')"
+
+
+def format_utc(time: str) -> Column:
     """Write a time in UTC."""
-    clock = f"timestampadd(MICROSECOND, unix_micros({time}), timestamp_ntz'1970-01-01')"
-    return F.date_format(F.expr(clock), pattern)
+    return F.expr(format_utc_sql(time))
+
+
+def hour_name(time: str) -> Column:
+    """A time's hour in UTC, like 2024-10-19T22."""
+    return F.substring_index(format_utc(time), ":", 1)
 
 
 def parse_iso_seconds(text: Column) -> Column:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tagtide.frames import cached, spread
 from tagtide.operators import archive
 from tagtide.operators.deliveries import pulled_messages, with_payload
-from tagtide.operators.parsing import IS_OK, rejects
-from tagtide.sources.stored import IdLayout, StoredTable
+from tagtide.operators.parsing import rejects
+from tagtide.sources.stored import StoredTable
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
-ID_LAYOUT = IdLayout("id bigint", order=("id",))
 REPORT = "delivery_id bigint, messages bigint, accepted bigint, added bigint, status string"
 
 
@@ -30,16 +29,28 @@ def _messages(deliveries: DataFrame, batch: Batch) -> DataFrame:
     return messages.withColumn("delivery_id", F.lit(batch.number).cast("bigint"))
 
 
-def append_new_tweets(
-    flattened: DataFrame, table: StoredTable, tag: str | None = None, ids: StoredTable | None = None
-) -> None:
-    """Append the first accepted message of every id that the archive does not have yet.
+def initialise(table: StoredTable, name: str, force: bool = False) -> bool:
+    """Create the archive and say so, unless it exists; either way, declare it in the catalog.
 
-    `ids` is an `ID_LAYOUT` table that is brought up to date with the archive, whoever wrote to it.
-    Only its ranges that the messages touch are read, so the cost does not grow with the archive.
+    SQL then finds it under `name`. With `force`, an existing archive starts again without rows.
     """
-    stored = ids.mirror(table).read_hours_of(flattened.where(IS_OK)) if ids else table.read()
-    table.append(archive.not_yet_stored(archive.first_per_id(flattened), stored, ["id"]), tag)
+    created = table.create(force)
+    table.register(name)
+    return created
+
+
+def _new_tweets(flattened: DataFrame, table: StoredTable) -> DataFrame:
+    """The first accepted message of every id that the archive does not have yet.
+
+    Only the id ranges that the messages touch are opened, so the cost does not grow with the
+    archive.
+    """
+    return archive.not_yet_stored(archive.first_per_id(flattened), table.read_ids, ["id"])
+
+
+def append_new_tweets(flattened: DataFrame, table: StoredTable) -> None:
+    """Append the tweets of flattened messages, with the id as insert key."""
+    table.append(_new_tweets(flattened, table))
 
 
 def ingest(deliveries: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
@@ -48,20 +59,18 @@ def ingest(deliveries: DataFrame, table: StoredTable, state_dir: str) -> LiveJob
     Rejects go to the job's `quarantine` log, and a `REPORT` per delivery to its `reports` log.
     """
     job = LiveJob(deliveries.sparkSession, state_dir)
-    ids = StoredTable(job.spark, f"{state_dir}/ids", ID_LAYOUT)
+    store = job.committer("store", table.append_stream)
 
     def load(delivered: DataFrame, batch: Batch) -> None:
         flattened = archive.flatten_messages(_messages(spread(delivered), batch))
         undecoded = F.expr("if(tweet_json IS NULL, data_b64, NULL)")
         with cached(flattened.withColumn("data_b64", undecoded)) as messages:
-            append_new_tweets(messages, table, batch.tag, ids)
+            new = _new_tweets(messages, table)
             refused = rejects(messages, "delivery_id", "coalesce(tweet_json, data_b64)")
             job.log("quarantine").append(refused, batch.tag)
-            # Reading back what the batch added keeps the report right when the batch is replayed.
-            added = archive.first_deliveries(messages).join(
-                table.read_appended(batch.tag), "id", "left_semi"
-            )
-            job.log("reports").append(archive.delivery_report(messages, added), batch.tag)
+            # The report comes first: once the tweets are stored, a replay would find none new.
+            job.log("reports").append(archive.delivery_report(messages, new), batch.tag)
+        store(new.select(*archive.ARCHIVE_COLUMNS), batch)
 
     return job.then(Stage("archive", deliveries, load))
 
@@ -71,8 +80,4 @@ def compact(table: StoredTable, source: DataFrame | None = None) -> None:
 
     Rows that are appended to the table meanwhile stay.
     """
-
-    def kept(snapshot: StoredTable) -> DataFrame:
-        return table.in_ranges(archive.compact(snapshot.read() if source is None else source))
-
-    table.rewrite(kept)
+    table.rewrite(lambda own: table.in_ranges(archive.compact(own if source is None else source)))

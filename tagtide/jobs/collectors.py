@@ -31,3 +31,13 @@ def publish_envelopes(
         output.publish_envelopes(wrap_in_envelopes(tweets), batch.tag)
 
     return LiveJob(feed.sparkSession, state_dir).then(Stage("wrap", feed, publish))
+
+
+def copy_records(records: DataFrame, output: LineOutput, state_dir: str) -> LiveJob:
+    """Pass on every record, even a null or broken one, with its offset and arrival but no key."""
+
+    def publish(received: DataFrame, batch: Batch) -> None:
+        messages = received.selectExpr("record_id", "arrived_at AS sent_at", "payload AS line")
+        output.publish(messages, batch.tag)
+
+    return LiveJob(records.sparkSession, state_dir).then(Stage("copy", records, publish))

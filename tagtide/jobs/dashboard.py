@@ -1,12 +1,12 @@
-"""Jobs that prepare what the dashboard shows: the current board, charts, answers and its cache."""
+"""Jobs that prepare what the dashboard shows: the current board, charts and answers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtide import schemas
 from tagtide.frames import cached, checkpoint, spread
+from tagtide.functions.lines import json_line_with_body
 from tagtide.functions.times import TimeRange
-from tagtide.operators import boards, charts, documents, series
+from tagtide.operators import boards, charts, documents
 from tagtide.operators.charts import Filling
 from tagtide.operators.lookups import requested_entities, validate_requests
 from tagtide.operators.parsing import IS_OK, rejects
@@ -19,7 +19,6 @@ BOARD_LAYOUT = Layout(
     "push_id bigint, received_at timestamp, board_time timestamp,"
     " entries array<struct<entity: string, cnt: bigint>>"
 )
-CACHE_LAYOUT = Layout(f"{schemas.SERIES}, origin string", order=("entity", "ts"))
 ANSWER = "request_id bigint, status string, entity_count int, point_count bigint, body string"
 CHART = (
     "request_id bigint, entity_count int, point_count bigint, filled_count bigint,"
@@ -50,7 +49,7 @@ def board_stage(
         with cached(parse(spread(received))) as parsed:
             job.log("quarantine").append(rejects(parsed, "push_id", "body"), batch.tag)
             offers = boards.valid_boards(parsed)
-            table.rewrite(lambda old: boards.current_board(offers.union(old.read())), batch.tag)
+            table.rewrite(lambda old: boards.current_board(offers.union(old)))
         if document_dir:
             serve_board(table, document_dir)
 
@@ -94,8 +93,7 @@ def export_charts(groups: DataFrame, points: DataFrame, span: TimeRange, path: s
 
 
 def _write_answers(answers: DataFrame, path: str) -> None:
-    header = "rtrim('}', to_json(struct(* EXCEPT (body))))"
-    write_lines(answers.selectExpr(f"""concat({header}, ',"body":', body, '}}') AS line"""), path)
+    write_lines(answers.select(json_line_with_body()), path)
 
 
 def answer_requests(requests: DataFrame, points: DataFrame, path: str) -> None:
@@ -103,39 +101,36 @@ def answer_requests(requests: DataFrame, points: DataFrame, path: str) -> None:
     _write_answers(documents.answer_requests(validate_requests(requests), points), path)
 
 
+def _write_charts(wanted: DataFrame, points: DataFrame, filling: Filling, path: str) -> None:
+    fragments = charts.chart_fragments(wanted, points, "request_id", filling)
+    fragments.write.parquet(f"{path}/fragments")
+    stored = wanted.sparkSession.read.schema(fragments.schema).parquet(f"{path}/fragments")
+    _write_answers(charts.whole_documents(wanted, stored, "request_id"), f"{path}/answers")
+
+
 def export_filled_charts(
     requests: DataFrame, points: DataFrame, span: TimeRange, filling: Filling, path: str
 ) -> None:
     """Write a `CHART` for each request to `answers`, or its error to `refused`, as JSON lines.
 
-    A request without bounds gets the range `span`.
+    A request without bounds gets the range `span`. The table `fragments` has all the charts hour by
+    hour, for readers that cannot take a long one in a single piece.
     """
-    validated = checkpoint(charts.bounded_requests(validate_requests(requests), span, filling))
+    validated = checkpoint(charts.bounded_requests(validate_requests(requests), span))
     _write_answers(documents.refusals(validated), f"{path}/refused")
-    wanted = requested_entities(validated.where(IS_OK))
-    answers = charts.filled_documents(wanted, points, "request_id", filling)
-    _write_answers(answers, f"{path}/answers")
+    _write_charts(requested_entities(validated.where(IS_OK)), points, filling, path)
 
 
 def export_chart(
     names: DataFrame, points: DataFrame, span: TimeRange, filling: Filling, path: str
 ) -> None:
-    """Write one `CHART` of the entities in `names`, in one range, to `answers`."""
+    """Write one `CHART` of the entities in `names`, in one range, to `answers` and `fragments`."""
     lookup = {"request_id": F.lit(0), "start": F.lit(span.start), "stop": F.lit(span.stop)}
     # The null name makes a document even if there is no other.
     wanted = names.select("entity").union(names.sparkSession.sql("SELECT NULL")).distinct()
-    chart = charts.filled_documents(wanted.withColumns(lookup), points, "request_id", filling)
-    _write_answers(chart, f"{path}/answers")
+    _write_charts(checkpoint(wanted.withColumns(lookup)), points, filling, path)
 
 
 def read_answers(spark: SparkSession, path: str, schema: str = ANSWER) -> DataFrame:
     """Answers that were written as JSON lines, with each `body` as JSON text."""
     return spark.read.schema(schema).json(path, mode="FAILFAST")
-
-
-def refresh_cache(
-    cache: StoredTable, points: DataFrame, purged: DataFrame, span: TimeRange, force: bool = False
-) -> DataFrame:
-    """Refresh a `CACHE_LAYOUT` table and return its points in range. `force` reloads them all."""
-    cache.rewrite(lambda old: series.refresh(old.read(lambda _: not force), points, purged, span))
-    return cache.read().where(span.holds("ts"))

@@ -9,7 +9,6 @@ from tagtide.functions.lines import count_line
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.times import MINUTE, TimeRange
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
-from tagtide.jobs.loaders import upsert_points
 from tagtide.operators import counts
 from tagtide.operators.archive import created_between
 from tagtide.operators.leaderboards import board_lines, rank_runs
@@ -84,7 +83,7 @@ def backfill(
         fresh = fresh.where(after_warm_up & (window_end <= span.stop))
     with cached(fresh.selectExpr("entity", "window_end AS ts", "cnt AS frequency")) as points:
         recovery_output.publish(points.select(count_line("ts", count="frequency")), new_tag())
-        upsert_points(points, table)
+        table.upsert(points)
 
 
 def repair_late_counts(

@@ -1,6 +1,5 @@
 """Jobs that load count lines `(line_id, load_id, line)` into the series table."""
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,7 +9,7 @@ from tagtide.frames import cached, checkpoint
 from tagtide.operators import loads
 from tagtide.sources.folders import BatchLog, new_tag
 from tagtide.sources.stored import SERIES_LAYOUT, StoredTable
-from tagtide.streaming.job import Batch, LiveJob, Stage
+from tagtide.streaming.job import Batch, LiveJob, SinkStage, Stage
 
 # A series whose points say where they came from. Those without a load precede all loads.
 TRACED_LAYOUT = replace(SERIES_LAYOUT, schema=f"{schemas.SERIES}, origin string, load_id bigint")
@@ -22,108 +21,98 @@ UPSERT_REPORT = (
 )
 
 
-def _as_loads(rows: DataFrame, batch: Batch) -> DataFrame:
-    """Recorded loads as they are; of a topic's records or of text, each batch is one load."""
+def _as_loads(rows: DataFrame, load_id: int = 0) -> DataFrame:
+    """Recorded loads as they are; a topic's records, or text, as the one load with this id."""
     if "load_id" in rows.columns:
         return rows
     line_id, line = ("record_id", "payload") if "payload" in rows.columns else ("NULL", "line")
-    return rows.selectExpr(
-        f"{line_id} AS line_id", f"{batch.number}L AS load_id", f"{line} AS line"
-    )
+    return rows.selectExpr(f"{line_id} AS line_id", f"{load_id}L AS load_id", f"{line} AS line")
+
+
+def _loadable(lines: DataFrame) -> DataFrame:
+    return loads.parse_count_lines(_as_loads(lines)).where(loads.IS_LOADABLE)
 
 
 def append_lines(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
     """Append a stream of live count lines. Nothing is merged, so repeated lines stay repeated.
 
-    Invalid lines go to the job's `quarantine` log, and an `APPEND_REPORT` per load to `reports`.
+    The points go straight into Spark's file sink. A second query sends invalid lines to the job's
+    `quarantine` log and an `APPEND_REPORT` per load to `reports`; of a topic, each batch is a load.
     """
     job = LiveJob(lines.sparkSession, state_dir)
 
-    def load(rows: DataFrame, batch: Batch) -> None:
-        with cached(loads.parse_count_lines(_as_loads(rows, batch))) as parsed:
-            table.append(parsed.where(loads.IS_LOADABLE), batch.tag)
+    def audit(rows: DataFrame, batch: Batch) -> None:
+        with cached(loads.parse_count_lines(_as_loads(rows, batch.number))) as parsed:
             job.log("quarantine").append(loads.skipped_lines(parsed), batch.tag)
             report = loads.load_report(parsed, ["load_id"])
             job.log("reports").append(report.withColumnRenamed("accepted", "inserted"), batch.tag)
 
-    return job.then(Stage("append", lines, load))
-
-
-def upsert_points(points: DataFrame, table: StoredTable, tag: str | None = None) -> None:
-    """Replace the stored points that share a key with a new one, rewriting only their hours.
+    append = SinkStage("append", _loadable(lines), table.append_stream)
+    return job.then(append, Stage("audit", lines, audit))
 
-    Points that are appended meanwhile stay, as if they had come just afterwards.
-    """
-    table.rewrite_hours(lambda old: loads.upsert_points(old.read_hours_of(points), points), tag)
-
-
-def upsert_lines(
-    lines: DataFrame, table: StoredTable, log_dir: str, tag: str | None = None
-) -> None:
-    """Upsert recovery count lines, as if their loads were applied in `load_id` order.
 
-    Invalid lines go to `quarantine` and an `UPSERT_REPORT` per load to `reports` under `log_dir`.
-    """
-    tag = tag or new_tag()
+def _audited_repairs(lines: DataFrame, table: StoredTable, log_dir: str, tag: str) -> DataFrame:
+    """The points to upsert. They are reported first, as a replay would count other deletions."""
     with cached(loads.parse_count_lines(lines)) as parsed:
         BatchLog(f"{log_dir}/quarantine").append(loads.skipped_lines(parsed), tag)
         stored = table.read_hours_of(parsed.where(loads.IS_LOADABLE))
-        # The report comes first: once the table has changed, a replay would count other deletions.
         report = loads.load_report(parsed, ["load_id"], loads.replaced_per_load(parsed, stored))
         BatchLog(f"{log_dir}/reports").append(report, tag)
-        upsert_points(checkpoint(loads.latest_points(parsed)), table, tag)
+        return checkpoint(loads.latest_points(parsed))
 
 
-def upsert_line_stream(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
-    """Run `upsert_lines` on every batch of a stream."""
+def upsert_lines(lines: DataFrame, table: StoredTable, log_dir: str) -> None:
+    """Upsert recovery count lines, as if their loads were applied in `load_id` order.
 
-    def load(rows: DataFrame, batch: Batch) -> None:
-        upsert_lines(_as_loads(rows, batch), table, state_dir, batch.tag)
+    Only the new points are written. Points that are appended meanwhile stay beside them. Invalid
+    lines go to `quarantine` and an `UPSERT_REPORT` per load to `reports` under `log_dir`.
+    """
+    table.upsert(_audited_repairs(lines, table, log_dir, new_tag()))
 
-    return LiveJob(lines.sparkSession, state_dir).then(Stage("upsert", lines, load))
 
+def upsert_line_stream(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
+    """Like `upsert_lines`, for every batch of a stream."""
+    job = LiveJob(lines.sparkSession, state_dir)
+    store = job.committer("store", table.upsert_stream)
+
+    def load(rows: DataFrame, batch: Batch) -> None:
+        store(_audited_repairs(_as_loads(rows, batch.number), table, state_dir, batch.tag), batch)
 
-def _remove_replaced(table: StoredTable, points: DataFrame) -> None:
-    if loads.has_replaced(table.read_hours_of(points)):
-        table.rewrite_hours(lambda old: loads.without_replaced(old.read_hours_of(points)))
+    return job.then(Stage("upsert", lines, load))
 
 
 def append_and_repair(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
     """Load `live` and `recovery` lines into a `TRACED_LAYOUT` table, as two independent writers.
 
-    However their batches interleave, the table ends as if all loads had come in `load_id` order,
-    with recovery first on ties. For each writer looks at its hours again after it has written, and
-    removes the points that a repair should have replaced; one of the two always sees the other.
+    Each has its own file sink, and every point keeps its `load_id`. So however their batches
+    interleave, the table reads as if all loads had come in that order, with recovery first on ties.
 
     Invalid lines go to the job's `quarantine` log. Its `reports` log gets an `UPSERT_REPORT` per
     load and `channel`, where `deleted` counts the rows that were there when the load came.
     """
     job = LiveJob(lines.sparkSession, state_dir)
-
-    def append(parsed: DataFrame, tag: str) -> DataFrame:
-        points = parsed.where(loads.IS_LOADABLE).withColumnRenamed("channel", "origin")
-        report(parsed, points.selectExpr("origin", "load_id", "0L deleted", "1L inserted"), tag)
-        table.append(points, tag)
-        return points
-
-    def repair(parsed: DataFrame, tag: str) -> DataFrame:
-        points = checkpoint(loads.repair_points(parsed))
-        report(parsed, loads.repair_effects(table.read_hours_of(points), points), tag)
-        table.rewrite_hours(
-            lambda old: loads.without_replaced(old.read_hours_of(points).unionByName(points)), tag
-        )
-        return points
+    store_repairs = job.committer("repairs", table.upsert_stream)
 
     def report(parsed: DataFrame, effects: DataFrame, tag: str) -> None:
-        effects = effects.withColumnRenamed("origin", "channel")
         job.log("reports").append(loads.load_report(parsed, ["channel", "load_id"], effects), tag)
         job.log("quarantine").append(loads.skipped_lines(parsed), tag)
 
-    def writer(channel: str, write: Callable[[DataFrame, str], DataFrame]) -> Stage:
-        def load(rows: DataFrame, batch: Batch) -> None:
-            with cached(loads.parse_count_lines(rows)) as parsed:
-                _remove_replaced(table, write(parsed, batch.tag))
-
-        return Stage(channel, lines.where(lines["channel"] == channel), load)
-
-    return job.then(writer("live", append), writer("recovery", repair))
+    def audit(rows: DataFrame, batch: Batch) -> None:
+        with cached(loads.parse_count_lines(rows)) as parsed:
+            effects = ["channel", "load_id", "0L AS deleted", "1L AS inserted"]
+            report(parsed, parsed.where(loads.IS_LOADABLE).selectExpr(*effects), batch.tag)
+
+    def repair(rows: DataFrame, batch: Batch) -> None:
+        with cached(loads.parse_count_lines(rows)) as parsed:
+            points = checkpoint(loads.repair_points(parsed))
+            effects = loads.repair_effects(table.read_hours_of(points), points)
+            report(parsed, effects.withColumnRenamed("origin", "channel"), batch.tag)
+        store_repairs(points, batch)
+
+    live, recovery = (lines.where(lines["channel"] == name) for name in ("live", "recovery"))
+    appended = _loadable(live).withColumnRenamed("channel", "origin")
+    return job.then(
+        SinkStage("append", appended, table.append_stream),
+        Stage("live", live, audit),
+        Stage("recovery", recovery, repair),
+    )

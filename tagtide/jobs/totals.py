@@ -1,22 +1,21 @@
 """Live jobs that keep all-time totals of every entity and, as `total_tweets`, of all tweets."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagtide.frames import cached, spread, sum_by
+from tagtide.frames import spread, sum_by
 from tagtide.functions.lines import count_line
 from tagtide.functions.times import HOUR, MINUTE
 from tagtide.operators.archive import not_yet_stored
 from tagtide.operators.counts import entity_counts
 from tagtide.operators.parsing import IS_OK
 from tagtide.operators.tweets import archived_tweets, occurrences, with_total_marker
-from tagtide.sources.stored import IdLayout, Layout, StoredTable
+from tagtide.sources.stored import Layout, StoredTable
 from tagtide.sources.topics import LineOutput
 from tagtide.streaming import aggregates, timers
 from tagtide.streaming.intake import Intake, parse_feed
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
-COUNTED_LAYOUT = IdLayout("id bigint, entity string", order=("id",))
+COUNTED_LAYOUT = Layout("id bigint, entity string", order=("id",), by_id=True)
 TOTALS_LAYOUT = Layout("entity string, archived bigint, tweets bigint", order=("entity",))
 _BATCHES_PER_FOLD = 100
 
@@ -44,12 +43,9 @@ def delayed_totals(
 ) -> LiveJob:
     """Publish each total `delay` seconds after new data for it arrives, on a timer of its own."""
     job = LiveJob(feed.sparkSession, state_dir)
-
-    def publish(updates: DataFrame, batch: Batch) -> None:
-        lines = updates.select(count_line("fired_at"), F.col("fired_at").alias("sent_at"))
-        output.publish(lines, batch.tag)
-
-    return job.then(timers.total_updates(job, feed, delay, publish))
+    arrivals = timers.timed_arrivals(job, feed, delay)
+    updates = timers.total_updates(arrivals, delay, output)
+    return job.then(timers.timer_stage(job, arrivals, [updates]))
 
 
 def _uses(tweets: DataFrame) -> DataFrame:
@@ -63,23 +59,27 @@ def resumed_totals(archive: DataFrame, feed: DataFrame, table_dir: str, state_di
     The job records every id and entity it has counted, so the overlap of archive and feed,
     redeliveries and replays add nothing. A batch appends only its increments to the table.
     """
-    spark = feed.sparkSession
-    counted = StoredTable(spark, f"{state_dir}/counted", COUNTED_LAYOUT)
-    totals = StoredTable(spark, table_dir, TOTALS_LAYOUT)
+    job = LiveJob(feed.sparkSession, state_dir)
+    counted = StoredTable(job.spark, f"{state_dir}/counted", COUNTED_LAYOUT)
+    totals = StoredTable(job.spark, table_dir, TOTALS_LAYOUT)
+    store_uses = job.committer("uses", counted.append_stream)
+    store_increments = job.committer("increments", totals.append_stream)
 
-    def count(uses: DataFrame, tag: str, archived: str) -> None:
-        counts = entity_counts(counted.append(uses, tag).read_appended(tag))
-        totals.append(counts.selectExpr("entity", f"{archived} AS archived", "cnt AS tweets"), tag)
+    def increments(uses: DataFrame, archived: str) -> DataFrame:
+        return entity_counts(uses).selectExpr("entity", f"{archived} AS archived", "cnt AS tweets")
 
     def handle(records: DataFrame, batch: Batch) -> None:
-        with cached(_uses(parse_feed(spread(records)).where(IS_OK))) as uses:
-            new = not_yet_stored(uses, counted.read_hours_of(uses), ["id", "entity"])
-        count(new, batch.tag, archived="0L")
+        uses = _uses(parse_feed(spread(records)).where(IS_OK))
+        new = not_yet_stored(uses, counted.read_ids, ["id", "entity"])
+        # The increments come first: once the uses are stored, a replay would find none new.
+        store_increments(increments(new, "0L"), batch)
+        store_uses(new, batch)
         if (batch.number + 1) % _BATCHES_PER_FOLD == 0:
-            totals.rewrite(lambda stored: sum_by(["entity"], stored.read()), f"{batch.tag}-fold")
+            totals.rewrite(lambda stored: sum_by(["entity"], stored))
 
-    count(_uses(archived_tweets(archive)), "archive", archived="cnt")
-    return LiveJob(spark, state_dir).then(Stage("totals", feed, handle, every=MINUTE))
+    counted.append(_uses(archived_tweets(archive)), "archive")
+    totals.append(increments(counted.read("writer = 'archive'"), "cnt"), "archive")
+    return job.then(Stage("totals", feed, handle, every=MINUTE))
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:

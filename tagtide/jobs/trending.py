@@ -144,12 +144,10 @@ def early_counts(
     """Publish each count once, `delay` seconds after its first occurrence arrived.
 
     To never publish twice, the job remembers windows forever. Given a `memory`, it forgets those
-    that are more seconds old, and quarantines their tweets as `too_old`.
+    that are more seconds old, and quarantines their tweets as `too_old`. While it follows the feed,
+    a count comes out on time even if no further tweet does.
     """
     job = LiveJob(feed.sparkSession, state_dir)
-
-    def publish(fired: DataFrame, batch: Batch) -> None:
-        sent_at = F.col("fired_at").alias("sent_at")
-        output.publish(fired.select(count_line("window_end"), sent_at), batch.tag)
-
-    return job.then(timers.early_counts(job, feed, windows, delay, memory, publish))
+    arrivals = timers.timed_arrivals(job, feed, delay, windows, memory)
+    counts = timers.early_counts(arrivals, windows, delay, memory, output)
+    return job.then(timers.timer_stage(job, arrivals, [counts]))

@@ -1,9 +1,12 @@
 """Turning delivered messages into archive rows, and keeping the archive free of repeats."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, checkpoint_and_measure, sum_by
+from tagtide.frames import broadcast_if_small, checkpoint, sum_by
+from tagtide.functions.ids import IdSpan, id_spans
 from tagtide.functions.times import TimeRange
 from tagtide.operators.parsing import IS_OK, load_status
 from tagtide.operators.tweets import parse_tweets
@@ -45,18 +48,21 @@ def first_per_id(flattened: DataFrame) -> DataFrame:
     return flattened.where(IS_OK).groupBy("id").agg(F.expr(first)).select("id", "first.*")
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+def not_yet_stored(
+    rows: DataFrame, stored: Callable[[list[IdSpan]], DataFrame], keys: list[str]
+) -> DataFrame:
     """The rows whose keys, which include `id`, are not in a table that may be far larger.
 
-    Ids grow with time, so the batch's id range lets the scan skip most row groups. While the
-    batch is small its ids are broadcast, and the stored table is not shuffled at all.
+    `stored` is asked only for the spans of ids that the rows have, so an old id among new ones does
+    not have all that lies between them read. While the rows are few their ids are broadcast, and
+    the table is not shuffled at all.
     """
-    measure = F.expr("struct(count(*) AS size, min(id) AS least, max(id) AS greatest)")
-    rows, ids = checkpoint_and_measure(rows, measure)
-    nearby = stored.select(*keys).where(F.col("id").between(ids.least, ids.greatest))
-    if ids.size <= MAX_BROADCAST_IDS:
+    rows = checkpoint(rows)
+    spans = id_spans(rows)
+    nearby = stored(spans).select(*keys)
+    if sum(span.rows for span in spans) <= MAX_BROADCAST_IDS:
         nearby = nearby.join(F.broadcast(rows.select("id")), "id", "left_semi")
-    return rows.join(nearby.distinct(), keys, "left_anti")
+    return rows.join(broadcast_if_small(nearby.distinct()), keys, "left_anti")
 
 
 def first_deliveries(flattened: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.frames import broadcast_if_small, checkpoint, spread, sum_by, union_all
+from tagtide.functions.ids import in_spans
 from tagtide.functions.times import HOUR, MICROS, TEN_MINUTES, floor_time
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
 from tagtide.operators.archive import (
@@ -40,7 +41,8 @@ def audit_pulls(pulls: DataFrame, archive: DataFrame) -> DataFrame:
     pulls = pulls.where("size(received) > 0")
     flattened = flatten_messages(pulled_messages(spread(pulls)))
     messages = checkpoint(flattened.select("delivery_id", "status", "id"))
-    added = not_yet_stored(first_deliveries(messages), archive, ["id"])
+    firsts = first_deliveries(messages)
+    added = not_yet_stored(firsts, lambda spans: archive.where(in_spans("id", spans)), ["id"])
     report = delivery_report(messages, added, pulls.selectExpr("pull_id AS delivery_id"))
     return report.withColumnRenamed("delivery_id", "pull_id")
 

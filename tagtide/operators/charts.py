@@ -1,18 +1,26 @@
-"""Series documents that are ready to draw: each in its own range, with gaps and tail filled."""
+"""Charts that are ready to draw: each in its own range, of any length, with gaps and tail filled.
+
+A chart is built as *fragments*, one for each of its entities and hours. No task or array ever holds
+more points than a fragment does. A gap between two points of one hour is filled within that hour's
+fragment. Any longer one is a *bridge*: it is known from the two points at its ends alone, and each
+hour that it crosses draws its own part of the line. Both are *segments*: so many `copies` of the
+point `(t0, c0)`, and the steps from `first` to `last` on the line from there to `(t1, c1)`.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.functions.times import HOUR, TimeRange, floor_time
-from tagtide.operators.documents import assemble_documents, point_text, with_their_pages
+from tagtide.frames import broadcast_if_small, fan_out, union_all, with_column_once
+from tagtide.functions.times import HOUR, TimeRange, floor_time, hour_ending_sql
+from tagtide.operators.documents import POINT_SUM, assemble_documents, point_text, with_their_pages
 from tagtide.operators.lookups import in_range_sql
-from tagtide.operators.parsing import IS_OK
 from tagtide.operators.series import CHART_STEP, ON_LINE, OPEN_TAIL
 
-# A document is one string, and ten filled series of this length make one of about 120 MB.
-LONGEST_FILLED_RANGE = 31 * 24 * HOUR
+# Spark cannot hold a value of 2 GiB, which about fourteen filled years of one entity would take.
+LARGEST_VALUE = 2_000_000_000
+_HOURS_PER_STRETCH = 360
 
 
 @dataclass(frozen=True)
@@ -23,65 +31,121 @@ class Filling:
     tail: bool = False
 
 
-def bounded_requests(validated: DataFrame, span: TimeRange, filling: Filling) -> DataFrame:
-    """Give requests without bounds a range, and refuse those that are `too_long` to fill."""
+def bounded_requests(validated: DataFrame, span: TimeRange) -> DataFrame:
+    """Give the requests without bounds a range."""
     bounds = {name: F.coalesce(name, F.lit(getattr(span, name))) for name in ("start", "stop")}
-    too_long = f"{IS_OK} AND unix_seconds(stop) - unix_seconds(start) > {LONGEST_FILLED_RANGE}"
-    status = F.expr(f"if({filling.gaps or filling.tail} AND {too_long}, 'too_long', status)")
-    return validated.withColumns(bounds).withColumn("status", status)
+    return validated.withColumns(bounds)
 
 
-def _segments(wanted: DataFrame, series: DataFrame, key: str) -> DataFrame:
-    """Per lookup, each point `(t1, c1)` with the one before it, and then one row for the tail."""
+def _knots(lookups: DataFrame, series: DataFrame, key: str) -> DataFrame:
+    """Each lookup's hours that have points in range, as `knots`: `copies` of count `c` at `t`."""
     in_range = f"filter(points, point -> {in_range_sql('point.ts', 'point.ts')})"
     knot = "struct(unix_seconds(point.ts) AS t, point.frequency AS c, point.copies)"
-    knots = f"sort_array(flatten(collect_list(transform({in_range}, point -> {knot})))) AS knots"
-    pairs = "arrays_zip(array_prepend(knots, NULL), knots)"
+    knots = F.expr(f"sort_array(transform({in_range}, point -> {knot}))")
+    pages = with_column_once(with_their_pages(lookups, series, key), "knots", knots)
+    return pages.where("size(knots) > 0").select(*lookups.columns, "hour", "knots")
+
+
+def _long_gaps(lookups: DataFrame, knots: DataFrame, key: str, filling: Filling) -> DataFrame:
+    """What is filled before, between and after each lookup's hours of knots, as segments."""
+    edges = ["knots[0].t AS t1", "knots[0].c AS c1", "element_at(knots, -1) AS closing"]
+    before = f"lag(closing) OVER (PARTITION BY {key}, entity ORDER BY hour NULLS LAST) AS before"
+    end = f"CASE WHEN t1 IS NULL AND {filling.tail} THEN tail_end WHEN {filling.gaps} THEN t1 END"
     return (
-        with_their_pages(wanted, series, key)
-        .groupBy(key, "entity", "start", "stop")
-        .agg(F.expr(knots))
+        # The lookup's own row comes after its hours, and stands for the tail.
+        union_all(knots.selectExpr("* EXCEPT (knots)", *edges), lookups)
         .withColumn("origin", F.unix_seconds(floor_time("start", CHART_STEP)) + CHART_STEP)
         .withColumn("tail_end", F.unix_seconds(floor_time("stop", CHART_STEP)) - OPEN_TAIL)
-        .selectExpr(key, "entity", "origin", "tail_end", f"inline({pairs}) AS (before, point)")
+        .selectExpr(key, "entity", "t1", "c1", "origin", before, f"{end} - 1 AS last")
         .selectExpr(
-            "*",
+            "* EXCEPT (before, origin)",
             "coalesce(before.t, origin) AS t0",
             "coalesce(before.c, 0) AS c0",
-            "point.t AS t1",
-            "point.c AS c1",
-            f"coalesce(before.t + {CHART_STEP}, origin) AS first_filled",
+            f"coalesce(before.t + {CHART_STEP}, origin) AS first",
         )
+        .where("first <= last")
+    )
+
+
+def _bridges(gaps: DataFrame, key: str) -> DataFrame:
+    """`(key, entity, hour, bridge)`: each hour's part of the long gaps."""
+    first_hour, last_hour = hour_ending_sql("first"), hour_ending_sql("last")
+    hours = f"sequence(stretch, least(stretch + {_HOURS_PER_STRETCH - 1}, {last_hour}))"
+    opening = f"((hour - 1) * {HOUR} + 1)"
+    first = f"greatest(first, {opening} + pmod(first - {opening}, {CHART_STEP})) AS first"
+    bridge = f"struct(t0, c0, t1, c1, {first}, least(last, hour * {HOUR}) AS last, 0L AS copies)"
+    return (
+        gaps.selectExpr("*", f"explode(sequence({first_hour}, {last_hour}, {_HOURS_PER_STRETCH}))")
+        .withColumnRenamed("col", "stretch")
+        .selectExpr("*", f"explode({hours}) AS hour")
+        .selectExpr(key, "entity", "hour", f"{bridge} AS bridge")
     )
 
 
-def filled_documents(wanted: DataFrame, series: DataFrame, key: str, filling: Filling) -> DataFrame:
-    """`(key, entity_count, point_count, filled_count, count_sum, body)` for bounded lookups.
+def chart_fragments(wanted: DataFrame, series: DataFrame, key: str, filling: Filling) -> DataFrame:
+    """`(key, entity, hour_end, point_count, filled_count, count_sum, body)` for bounded lookups.
 
-    Points are cut to seconds, and repeats stay. Filled gaps rise from zero at the range's first
-    step. The tail ends shortly before the range does. `count_sum` is null if it exceeds 64 bits.
+    An hour includes its end, and its `body` is a JSON list of points. Points are cut to seconds,
+    and repeats stay. Filled gaps rise from zero at the range's first step. The tail ends shortly
+    before the range does. An hour without any point has no fragment.
     """
-    end = f"CASE WHEN t1 IS NULL AND {filling.tail} THEN tail_end WHEN {filling.gaps} THEN t1 END"
-    fills = f"entity IS NOT NULL AND first_filled < {end}"
-    added = f"if({fills}, sequence(first_filled, {end} - 1, {CHART_STEP}), array())"
+    lookups = wanted.where("entity IS NOT NULL").select(key, "entity", "start", "stop")
+    knots = _knots(lookups, series, key)
+    t1, c1 = (f"get(knots, place + 1).{field}" for field in "tc")
+    steps = f"knot.t + {CHART_STEP} AS first, if({filling.gaps}, {t1} - 1, NULL) AS last"
+    inner = f"struct(knot.t AS t0, knot.c AS c0, {t1} AS t1, {c1} AS c1, {steps}, knot.copies)"
+    segments = f"coalesce(transform(knots, (knot, place) -> {inner}), array(bridge))"
+    fills = f"if(first <= last, sequence(first, last, {CHART_STEP}), array())"
+    count = f"CASE WHEN stored THEN c0 WHEN t1 IS NULL THEN 0 ELSE {ON_LINE} END"
+    bridges = _bridges(_long_gaps(lookups, knots, key, filling), key)
     points = (
-        _segments(wanted, series, key)
-        .selectExpr("*", f"explode(concat({added}, array(t1))) AS t")
-        .selectExpr(
-            key,
-            "entity",
-            "timestamp_seconds(t) AS ts",
-            f"CASE WHEN t = t1 THEN c1 WHEN t1 IS NULL THEN 0 ELSE {ON_LINE} END AS frequency",
-            "int(t IS DISTINCT FROM t1) AS filled",
-            "if(t = t1, point.copies, filled) AS copies",
-        )
+        fan_out(union_all(knots.drop("start", "stop"), bridges), key, "entity", "hour")
+        .selectExpr(key, "entity", "hour", f"inline({segments})")
+        .selectExpr("*", f"explode(concat(if(copies > 0, array(t0), array()), {fills})) AS t")
+        .selectExpr("*", "copies > 0 AND t = t0 AS stored", "timestamp_seconds(t) AS ts")
+        .withColumns({"frequency": F.expr(count), "copies": F.expr("if(stored, copies, 1)")})
         .withColumn("text", point_text())
     )
-    lists = points.groupBy(key, "entity").agg(
-        F.expr("concat_ws('', sort_array(collect_list(struct(ts, frequency, text))).text) text"),
-        F.sum("copies").alias("size"),
-        F.sum("filled").alias("filled"),
-        F.expr("sum(cast(frequency AS decimal(19)) * cast(copies AS decimal(12))) AS total"),
+    texts = "concat_ws('', sort_array(collect_list(struct(t, frequency, text))).text)"
+    return (
+        points.groupBy(key, "entity", "hour")
+        .agg(
+            F.expr("sum(copies) AS point_count"),
+            F.expr("count_if(NOT stored) AS filled_count"),
+            F.expr(f"{POINT_SUM} AS count_sum"),
+            F.expr(f"concat('[', trim(LEADING ',' FROM {texts}), ']') AS body"),
+        )
+        .withColumn("hour", F.timestamp_seconds(F.col("hour") * HOUR))
+        .withColumnRenamed("hour", "hour_end")
+    )
+
+
+def whole_documents(
+    wanted: DataFrame, fragments: DataFrame, key: str, largest_value: int = LARGEST_VALUE
+) -> DataFrame:
+    """`(key, entity_count, point_count, filled_count, count_sum, body)` from stored fragments.
+
+    Every key gets its row. `count_sum` is null if it exceeds 64 bits, and `body` if it is too large
+    to be one value; that chart is then complete only as its fragments.
+    """
+    sizes = fragments.groupBy(key).agg(F.expr("sum(octet_length(body)) AS excess"))
+    oversized = broadcast_if_small(sizes.where(F.col("excess") > largest_value))
+    text = F.expr("if(excess IS NULL, trim(BOTH '[]' FROM body), NULL)")
+    texts = fragments.join(oversized, key, "left").withColumn("text", text).drop("body")
+    lists = (
+        fan_out(union_all(texts, wanted.select(key, "entity")), key)
+        .groupBy(key, "entity")
+        .agg(
+            F.expr("coalesce(listagg(text, ',') WITHIN GROUP (ORDER BY hour_end), '') AS text"),
+            F.sum("point_count").alias("size"),
+            *(F.sum(name).alias(name) for name in ("filled_count", "count_sum", "excess")),
+        )
+    )
+    documents = assemble_documents(
+        lists,
+        key,
+        F.expr("coalesce(sum(filled_count), 0) AS filled_count"),
+        F.expr("try_cast(coalesce(sum(count_sum), 0) AS bigint) AS count_sum"),
+        F.expr("max(excess) IS NULL AS fits"),
     )
-    count_sum = F.sum("total").try_cast("bigint").alias("count_sum")
-    return assemble_documents(lists, key, F.sum("filled").alias("filled_count"), count_sum)
+    return documents.withColumn("body", F.when(F.col("fits"), F.col("body"))).drop("fits")

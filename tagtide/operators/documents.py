@@ -1,13 +1,14 @@
 """The dashboard's series documents: `{"entities": {name: [{"time": ..., "count": ...}]}}`."""
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.frames import MAX_BROADCAST_BYTES, checkpoint_and_measure, fan_out, union_all
 from tagtide.functions.terms import is_entity_name
-from tagtide.functions.times import HOUR, TimeRange, format_utc, period_number
+from tagtide.functions.times import TimeRange, format_utc_sql, hour_ending_sql
 from tagtide.operators.joins import salted_join
 from tagtide.operators.lookups import in_range_sql, points_of, requested_entities
 from tagtide.operators.parsing import IS_OK
@@ -17,29 +18,38 @@ ERROR_MESSAGES = {
     "lone_bound": "Please provide both start and stop",
     "too_many": "Too many entities requested",
     "bad_time": "Time in format YYYY-mm-ddTHH:MM:SSZ",
-    "too_long": "Time range too long to fill",
 }
 
+# The exact sum of points `(frequency, copies)`, which may exceed 64 bits.
+_WORTH = "cast({0}frequency AS decimal(19)) * cast({0}copies AS decimal(12))"
+POINT_SUM = f"sum({_WORTH.format('')})"
+
 _LOOKUPS_PER_LANE = 200
 
 
+def point_sql(time: str, count: str, copies: str) -> str:
+    """SQL for a point as a comma and a JSON object, so many times over."""
+    text = f"""concat(',{{"time":"', {format_utc_sql(time)}, '","count":', {count}, '}}')"""
+    return f"repeat({text}, int({copies}))"
+
+
 def point_text() -> Column:
-    """A point `(ts, frequency)` as a comma and a JSON object, repeated `copies` times."""
-    parts = [F.lit(',{"time":"'), format_utc("ts"), F.lit('","count":'), "frequency", F.lit("}")]
-    return F.repeat(F.concat(*parts), F.col("copies").cast("int"))
+    """The text of a row `(ts, frequency, copies)`."""
+    return F.expr(point_sql("ts", "frequency", "copies"))
 
 
-def _pages(series: DataFrame) -> DataFrame:
-    """Each entity's hour of points, sorted and rendered once, however many documents quote it."""
+def _pages(series: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each series' hour of points, sorted and rendered once, however many documents quote it."""
     return (
-        series.groupBy("entity", "ts", "frequency")
+        series.groupBy(*on, "ts", "frequency")
         .agg(F.count("*").alias("copies"))
         .withColumn("text", point_text())
-        .groupBy("entity", period_number("ts", HOUR).alias("hour"))
+        .groupBy(*on, F.expr(hour_ending_sql("unix_seconds(ts)")).alias("hour"))
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.sum("copies").alias("page_size"),
+            F.expr(f"{POINT_SUM} AS page_sum"),
             F.expr("sort_array(collect_list(struct(ts, frequency, copies, text))) AS points"),
         )
         .selectExpr("*", "concat_ws('', points.text) AS page_text")
@@ -47,19 +57,26 @@ def _pages(series: DataFrame) -> DataFrame:
 
 
 def with_their_pages(
-    wanted: DataFrame, series: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES
+    wanted: DataFrame,
+    series: DataFrame,
+    key: str,
+    max_bytes: int = MAX_BROADCAST_BYTES,
+    on: Sequence[str] = ("entity",),
 ) -> DataFrame:
-    """Each lookup with the hours of `points` that reach into its range, and at least once."""
-    pages, overlap = _pages(points_of(wanted, series)), in_range_sql("first_ts", "last_ts")
+    """Each lookup with the hours of `points` that reach into its range, and at least once.
+
+    The columns `on` say which series a lookup means.
+    """
+    pages, overlap = _pages(points_of(wanted, series), on), in_range_sql("first_ts", "last_ts")
     # A page holds its text twice, and as much again in times and counts.
     weight = F.expr("coalesce(sum(3L * octet_length(page_text) + octet_length(entity)), 0)")
     pages, size = checkpoint_and_measure(pages, weight)
     if size <= max_bytes:
         # Documents are then assembled where their lookups are, and their text is never shuffled.
-        stored = F.broadcast(pages.withColumnRenamed("entity", "stored_entity"))
-        same = F.expr(f"entity = stored_entity AND {overlap}")
-        return fan_out(wanted, key).join(stored, same, "left")
-    matched = salted_join(wanted, pages, ["entity"], _LOOKUPS_PER_LANE)
+        stored = F.broadcast(pages.withColumnsRenamed({name: f"stored_{name}" for name in on}))
+        same = " AND ".join([*(f"{name} = stored_{name}" for name in on), overlap])
+        return fan_out(wanted, key).join(stored, F.expr(same), "left")
+    matched = salted_join(wanted, pages, list(on), _LOOKUPS_PER_LANE)
     return union_all(matched.where(overlap), wanted)
 
 
@@ -76,17 +93,19 @@ def assemble_documents(lists: DataFrame, key: str, *totals: Column) -> DataFrame
     )
 
 
-def series_documents(
-    wanted: DataFrame, series: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+def series_lists(
+    wanted: DataFrame,
+    series: DataFrame,
+    key: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    on: Sequence[str] = ("entity",),
 ) -> DataFrame:
-    """`(key, entity_count, point_count, body)` from lookups `(key, entity, start, stop)`.
-
-    A key's entities must be distinct. A null entity stands for a document without names.
-    """
+    """`(key, entity, text, size, total)`: each lookup's points as text, their number and sum."""
     whole_page = "start IS NULL OR (first_ts > start AND last_ts <= stop)"
     in_range = f"filter(points, point -> {in_range_sql('point.ts', 'point.ts')})"
+    part_sum = f"aggregate(part, cast(0 AS decimal(38)), (a, b) -> a + {_WORTH.format('b.')})"
     excerpts = (
-        with_their_pages(wanted, series, key, max_broadcast_bytes)
+        with_their_pages(wanted, series, key, max_broadcast_bytes, on)
         .selectExpr("*", f"if({whole_page}, NULL, {in_range}) AS part")
         .selectExpr(
             key,
@@ -94,13 +113,24 @@ def series_documents(
             "hour",
             "if(part IS NULL, page_text, concat_ws('', part.text)) AS text",
             "if(part IS NULL, page_size, aggregate(part.copies, 0L, (a, b) -> a + b)) AS size",
+            f"if(part IS NULL, page_sum, {part_sum}) AS total",
         )
     )
-    lists = excerpts.groupBy(key, "entity").agg(
+    return excerpts.groupBy(key, "entity").agg(
         F.expr("concat_ws('', sort_array(collect_list(struct(hour, text))).text) AS text"),
         F.sum("size").alias("size"),
+        F.sum("total").alias("total"),
     )
-    return assemble_documents(lists, key)
+
+
+def series_documents(
+    wanted: DataFrame, series: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """`(key, entity_count, point_count, body)` from lookups `(key, entity, start, stop)`.
+
+    A key's entities must be distinct. A null entity stands for a document without names.
+    """
+    return assemble_documents(series_lists(wanted, series, key, max_broadcast_bytes), key)
 
 
 def refusals(validated: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ POINT_KEY = ["entity", "ts"]
 POINT_COLUMNS = ("entity", "ts", "frequency")
 IS_LOADABLE = "status IN ('ok', 'zeroed')"
 _IS_REPAIR = "(origin <=> 'recovery')"
-_PRECEDES_REPAIR = "(load_id IS NULL OR load_id < repair.load_id)"
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
@@ -53,11 +52,6 @@ def latest_points(parsed: DataFrame) -> DataFrame:
     return parsed.where(IS_LOADABLE).groupBy(*POINT_KEY).agg(winner)
 
 
-def upsert_points(series: DataFrame, points: DataFrame) -> DataFrame:
-    """Replace all stored points that share a key with a new one. New keys must be unique."""
-    return series.join(points, POINT_KEY, "left_anti").unionByName(points.select(*POINT_COLUMNS))
-
-
 def replaced_per_load(parsed: DataFrame, series: DataFrame) -> DataFrame:
     """`(load_id, deleted, inserted)`, were the loads upserted one by one in `load_id` order.
 
@@ -82,29 +76,6 @@ def repair_points(parsed: DataFrame) -> DataFrame:
     return points.withColumn("origin", F.lit("recovery"))
 
 
-def _last_repairs(traced: DataFrame) -> DataFrame:
-    last = F.expr("max(struct(load_id, frequency)) AS repair")
-    return traced.where(_IS_REPAIR).groupBy(*POINT_KEY).agg(last)
-
-
-def has_replaced(traced: DataFrame) -> bool:
-    """Whether points with an `origin` and a `load_id` include one that a later repair replaces."""
-    others = traced.where(f"NOT {_IS_REPAIR}")
-    return not others.join(_last_repairs(traced), POINT_KEY).where(_PRECEDES_REPAIR).isEmpty()
-
-
-def without_replaced(traced: DataFrame) -> DataFrame:
-    """Of points with an `origin` and a `load_id`: each key's last repair and what came after it."""
-    repairs = _last_repairs(traced)
-    later = (
-        traced.where(f"NOT {_IS_REPAIR}")
-        .join(repairs, POINT_KEY, "left")
-        .where(f"repair IS NULL OR NOT {_PRECEDES_REPAIR}")
-        .drop("repair")
-    )
-    return later.unionByName(repairs.selectExpr(*POINT_KEY, "repair.*", "'recovery' AS origin"))
-
-
 def repair_effects(traced: DataFrame, repairs: DataFrame) -> DataFrame:
     """`(origin, load_id, deleted, inserted)` for each new repair, in any order of the loads.
 

@@ -1,5 +1,7 @@
 """Answering all of the dashboard's requests at once, as joins with the stored series."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ MAX_REQUESTED_ENTITIES = 10
 _NAMES_PER_FILTER = 200
 
 
-def validate_requests(requests: DataFrame, max_entities: int = MAX_REQUESTED_ENTITIES) -> DataFrame:
-    """`(request_id, status, names, start, stop)` for each request for data.
+def validate_requests(
+    requests: DataFrame, max_entities: int = MAX_REQUESTED_ENTITIES, carried: Sequence[str] = ()
+) -> DataFrame:
+    """`(request_id, status, names, start, stop)` and the carried columns of each request for data.
 
     The status is `lone_bound`, `too_many`, `bad_time` or `ok`. Only an `ok` request has names,
     and null bounds mean all time.
@@ -33,7 +37,7 @@ def validate_requests(requests: DataFrame, max_entities: int = MAX_REQUESTED_ENT
     }
     names = f"if({IS_OK}, array_distinct(array_compact(entities)), NULL) AS names"
     checked = requests.where("kind = 'data'").withColumns(bounds).withColumn("status", status)
-    return checked.selectExpr("request_id", "status", names, "start", "stop")
+    return checked.selectExpr("request_id", "status", names, "start", "stop", *carried)
 
 
 def requested_entities(validated: DataFrame) -> DataFrame:
@@ -41,6 +45,12 @@ def requested_entities(validated: DataFrame) -> DataFrame:
     return validated.selectExpr("* EXCEPT (names)", "explode_outer(names) AS entity")
 
 
+def named_entities(requests: DataFrame, kind: str) -> DataFrame:
+    """`(request_id, requested_at, entity)` for each distinct name in the requests of one kind."""
+    name = F.explode(F.array_distinct(F.array_compact("entities"))).alias("entity")
+    return requests.where(F.col("kind") == kind).select("request_id", "requested_at", name)
+
+
 def listed_entities(requests: DataFrame, kind: str) -> DataFrame:
     """The distinct names in all requests of one kind, valid or not."""
     names = requests.where(F.col("kind") == kind).selectExpr("explode(entities) AS entity")

@@ -1,9 +1,10 @@
-"""Running values over a whole table, without sorting it in one task."""
+"""Running values over a whole table or a whole entity, without sorting either in one task."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.frames import checkpoint, task_count
+from tagtide.functions.times import MICROS, TEN_MINUTES, floor_div_sql
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -25,3 +26,17 @@ def with_max_before(rows: DataFrame, order: list[str], value: str, name: str) ->
     return sliced.join(carried, "slice").selectExpr(
         *rows.columns, f"greatest(carried, {within}) AS {name}"
     )
+
+
+def with_entity_max_so_far(rows: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Add the greatest `value` among the entity's rows that do not come later in an order.
+
+    The order starts with a time in microseconds, and a task gets ten minutes of an entity.
+    """
+    period = F.expr(floor_div_sql(order[0], TEN_MINUTES * MICROS))
+    sliced = rows.withColumn("slice", period).repartition("entity", "slice")
+    earlier = f"max(greatest) OVER (PARTITION BY entity ORDER BY slice {_EARLIER_ROWS}) AS carried"
+    greatest = sliced.groupBy("entity", "slice").agg(F.max(value).alias("greatest"))
+    within = f"max({value}) OVER (PARTITION BY entity, slice ORDER BY {', '.join(order)})"
+    joined = sliced.join(greatest.selectExpr("entity", "slice", earlier), ["entity", "slice"])
+    return joined.selectExpr(*rows.columns, f"greatest(carried, {within}) AS {name}")

@@ -9,6 +9,8 @@ from tagtide.sources.dataset import Dataset
 SHOW = TimeRange.parse("2024-10-19T22:00:00", "2024-10-20T06:00:00")
 BACKFILL_RANGE = TimeRange.parse("2024-10-19T22:30:00", "2024-10-19T23:30:00")
 BACKFILL_CUTOFF = utc("2024-10-19T22:45:00")
+CONSUMER_PAUSE = utc("2024-10-20T02:00:00")
+REPLAY_START = utc("2024-10-20T04:00:00")
 TRAINING_CUTOFF = utc("2024-10-20T03:00:00")
 
 

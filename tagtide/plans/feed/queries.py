@@ -1,12 +1,18 @@
 """Parsing, unwrapping and filtering what the feed delivers."""
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtide.frames import scratch_folder
+from tagtide.frames import scratch_folder, union_all
 from tagtide.jobs import collectors, exports
 from tagtide.operators import deliveries, tweets
-from tagtide.plans.event import Event
+from tagtide.plans.event import CONSUMER_PAUSE, REPLAY_START, Event
+from tagtide.sources.offsets import OffsetTopic
 from tagtide.sources.topics import FolderTopic, open_topic
+from tagtide.streaming.consumers import ConsumerGroup
 from tagtide.streaming.job import LiveJob, Stage
 
 
@@ -24,6 +30,25 @@ def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     return _read_to_the_end(topic.stream(spark).drop("record_key"))
 
 
+def topic_consumer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """What two groups read from a growing topic: one resumes, and the other starts from a time."""
+    records, work = Event(spark, folder).table("tweet_topic"), scratch_folder(spark, "consumers")
+    topic = OffsetTopic(f"{work}/topic")
+
+    def consume(group: str, run: int, start: datetime | None = None) -> DataFrame:
+        received, state_dir = FolderTopic(f"{work}/{group}/run-{run}"), f"{work}/{group}/state"
+        copy = partial(collectors.copy_records, output=received, state_dir=state_dir)
+        ConsumerGroup(spark, topic, state_dir, copy, start).catch_up()
+        labels = F.lit(group).alias("consumer_group"), "record_id", F.lit(run).alias("run")
+        return received.records(spark).select(*labels, "arrived_at", "payload")
+
+    (pause,) = records.where(F.col("arrived_at") >= CONSUMER_PAUSE).agg(F.min("record_id")).first()
+    topic.publish_records(records if pause is None else records.where(F.col("record_id") < pause))
+    first_run = consume("live", 1)
+    topic.publish_records(records.where(F.col("record_id") >= pause))
+    return union_all(first_run, consume("replay", 1, REPLAY_START), consume("live", 2))
+
+
 def envelope_source(spark: SparkSession, folder: str) -> DataFrame:
     """Each streamed envelope's time and payload, and how far the document's own time differs."""
     opened = deliveries.parse_envelopes(Event(spark, folder).stream("tweet_envelopes"))

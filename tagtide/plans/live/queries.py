@@ -4,17 +4,21 @@ Each function returns what its job published, read back from the job's outputs.
 says otherwise, no tweet counts as late.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.frames import scratch_folder, union_all
 from tagtide.functions.lines import count_line_fields, parse_line_time
-from tagtide.jobs import chain, dashboard, signals, totals, trending
-from tagtide.operators import boards, lookups
+from tagtide.functions.windows import TRENDING_WINDOWS
+from tagtide.jobs import chain, dashboard, serving, signals, timed, totals, trending
+from tagtide.operators import boards, caching, lookups, ticks
 from tagtide.plans.event import SHOW, Event
 from tagtide.sources.replay import HourlyReplay
 from tagtide.sources.stored import StoredTable
 from tagtide.sources.topics import FolderTopic
+from tagtide.streaming.pace import pace_report
 
 
 def _new_topic(spark: SparkSession) -> FolderTopic:
@@ -62,6 +66,15 @@ def live_trending(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def live_trending_pace(spark: SparkSession, folder: str) -> DataFrame:
+    """The full live job's time, lag and state in each stage, when the whole feed is its backlog."""
+    event = Event(spark, folder)
+    counts, top, all_time = _new_topic(spark), _new_topic(spark), _new_topic(spark)
+    feed, stop = event.stream("tweet_envelopes"), event.term_list("stop")
+    job = trending.trending(feed, counts, _new_state(spark), top, all_time, stop).keep_pace()
+    return pace_report(job.catch_up().pace().where("input_rows > 0"), TRENDING_WINDOWS.slide)
+
+
 def stream_final_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The count lines of the smallest live job, each published once when its window closes."""
     feed, counts = Event(spark, folder).stream("tweet_envelopes"), _new_topic(spark)
@@ -85,6 +98,13 @@ def stream_early_pane(spark: SparkSession, folder: str) -> DataFrame:
     return output.records(spark).select(*count_line_fields("window_end", "payload"), fired_at)
 
 
+def quiet_feed_publishing(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, firings and waiting timers in each tick of the clock of early counts and totals."""
+    feed = Event(spark, folder).stream("tweet_topic")
+    job = timed.timed_publishing(feed, _new_topic(spark), _new_topic(spark), _new_state(spark))
+    return job.drain().log("reports").read(spark, ticks.TICK_REPORT)
+
+
 def stream_arrival_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts in fixed ten-second windows of arrival time."""
     feed, output = Event(spark, folder).stream("tweet_topic"), _new_topic(spark)
@@ -174,6 +194,15 @@ def live_leaderboard_serving(spark: SparkSession, folder: str) -> DataFrame:
     return boards.published_documents(lines.records(spark), table.read())
 
 
+def dashboard_cache_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """What the cache, empty at first, fetched and showed for each name of the streamed requests."""
+    event, cache = Event(spark, folder), serving.open_cache(spark, scratch_folder(spark, "cache"))
+    requests, answers = event.stream("dashboard_requests"), _new_topic(spark)
+    points = partial(lookups.points_of, series=event.table("entity_series"))
+    job = serving.serve_requests(requests, points, cache, SHOW, answers, _new_state(spark))
+    return job.catch_up().log("actions").read(spark, caching.ACTION)
+
+
 def feed_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The named charts after collecting, archiving, counting and loading the whole feed."""
     event, work = Event(spark, folder), scratch_folder(spark, "chain")

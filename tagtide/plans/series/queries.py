@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.frames import checkpoint, scratch_folder, spread
-from tagtide.jobs import dashboard, exports
+from tagtide.jobs import dashboard, exports, fragments, indexing, loaders, serving
 from tagtide.operators import boards, lookups, series
 from tagtide.operators.charts import Filling
 from tagtide.operators.leaderboards import SHOWN_SIZE
 from tagtide.plans.event import SHOW, Event
-from tagtide.sources.stored import StoredTable
+from tagtide.sources.series_index import SeriesIndex
+from tagtide.sources.stored import SERIES_LAYOUT, StoredTable
 
 DEFAULT_CHART = "top"
 
@@ -27,6 +28,26 @@ def series_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return lookups.fetch_ranges(wanted, event.table("entity_series"))
 
 
+def _new_index(event: Event) -> SeriesIndex:
+    index = SeriesIndex(event.spark, scratch_folder(event.spark, "index"))
+    return index.build(event.table("entity_series"))
+
+
+def series_index_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """From the indexed series, the count of each requested name when it was asked for."""
+    event = Event(spark, folder)
+    wanted = lookups.named_entities(event.table("dashboard_requests"), "data")
+    return indexing.counts_as_of(_new_index(event), wanted, "requested_at").drop("requested_at")
+
+
+def series_index_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """From the indexed series, the points of each validly requested name in the request's range."""
+    event = Event(spark, folder)
+    validated = lookups.validate_requests(event.table("dashboard_requests"))
+    wanted = lookups.requested_entities(validated).where("entity IS NOT NULL").drop("status")
+    return indexing.points_in_ranges(_new_index(event), wanted)
+
+
 def series_json(spark: SparkSession, folder: str) -> DataFrame:
     """The answers to all requests for data, as the JSON documents that were written."""
     event, path = Event(spark, folder), scratch_folder(spark, "answers")
@@ -42,6 +63,18 @@ def filled_chart_export(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.read_answers(spark, f"{path}/answers", dashboard.CHART)
 
 
+def chart_fragment_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored hourly fragments after a repair, and which of them had to be published again."""
+    event, work = Event(spark, folder), scratch_folder(spark, "fragments")
+    points = StoredTable(spark, f"{work}/series", SERIES_LAYOUT)
+    points.replace(event.table("entity_series"))
+    store = StoredTable(spark, f"{work}/store", fragments.FRAGMENT_LAYOUT)
+    fragments.publish_fragments(points.read(), store)
+    recovery = event.table("count_lines").where("channel = 'recovery'")
+    loaders.upsert_lines(recovery, points, f"{work}/logs")
+    return fragments.publish_fragments(points.read(), store)
+
+
 def search_series(spark: SparkSession, folder: str) -> DataFrame:
     """The series of the hashtags and mentions typed into each search."""
     event = Event(spark, folder)
@@ -72,10 +105,10 @@ def group_json_export(spark: SparkSession, folder: str) -> DataFrame:
 def series_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the dashboard's cache, after purging and refreshing it."""
     event = Event(spark, folder)
-    cache = StoredTable(spark, scratch_folder(spark, "cache"), dashboard.CACHE_LAYOUT)
-    cache.replace(event.table("series_snapshot").selectExpr("*", "'cached' AS origin"))
+    cache = serving.open_cache(spark, scratch_folder(spark, "cache"))
+    cache.replace(event.table("series_snapshot"))
     purged = lookups.listed_entities(event.table("dashboard_requests"), "purge")
-    return dashboard.refresh_cache(cache, event.table("entity_series"), purged, SHOW)
+    return serving.refresh_cache(cache, event.table("entity_series"), purged, SHOW)
 
 
 def series_interpolate(spark: SparkSession, folder: str) -> DataFrame:

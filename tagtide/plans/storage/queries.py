@@ -37,12 +37,12 @@ def archive_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_init(spark: SparkSession, folder: str) -> DataFrame:
-    """A new archive table with the recorded rows, which creating it once more leaves as it is."""
-    table = _new_archive(spark)
-    table.create()
+    """A new archive in the catalog, with the recorded rows; creating it once more keeps them."""
+    table, name = _new_archive(spark), f"archive_{new_tag()}"
+    archiving.initialise(table, name)
     table.append(Event(spark, folder).table("tweet_archive"))
-    table.create()
-    return table.read()
+    archiving.initialise(table, name)
+    return spark.table(name)
 
 
 def archive_append(spark: SparkSession, folder: str) -> DataFrame:

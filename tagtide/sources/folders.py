@@ -6,9 +6,10 @@ place, which needs the atomic rename that streaming checkpoints need too.
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.frames import no_rows
@@ -46,12 +47,35 @@ class Folder:
         """The visible entries in name order; none if the folder does not exist."""
         if not self.exists():
             return []
+        names = self._endings(self._files.listStatus(self._path), 1)
+        return [name for name in names if not name.startswith(("_", "."))]
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below the folder that fit a glob pattern, in name order."""
+        entries = self._files.globStatus((self / pattern)._path)
+        return [] if entries is None else self._endings(entries, pattern.count("/") + 1)
+
+    def _endings(self, entries: JavaObject, depth: int) -> list[str]:
         # One string for the whole listing, as every call into the JVM is slow.
-        entries = self._files.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
-        names = (path.rpartition("/")[2] for path in listing.split("\n") if path)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n") if path)
+
+    def pinned(self, value: object) -> str:
+        """A short value that the folder keeps for good: the one that it was first given."""
+        if not self.names():
+            (self / str(value)).create()
+        return self.names()[0]
+
+    def write_text(self, text: str) -> None:
+        """Write a small, new file at the path."""
+        with closing(self._files.create(self._path, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self) -> str:
+        """The small file at the path."""
+        with closing(self._files.open(self._path)) as file:
+            return bytes(file.readAllBytes()).decode()
 
     def claim(self, target: "Folder") -> "Folder | None":
         """Rename the folder to a path, or return where it now is if another writer was faster.

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from tagtide import schemas
-from tagtide.functions.times import format_utc
+from tagtide.functions.times import hour_name
 from tagtide.sources.folders import Folder, stream_files
 
 
@@ -14,7 +14,7 @@ class HourlyReplay:
 
     def __init__(self, records: DataFrame, path: str) -> None:
         self._inbox = Folder(records.sparkSession, path).create()
-        by_hour = records.withColumn("hour", format_utc("arrived_at", "yyyy-MM-dd'T'HH"))
+        by_hour = records.withColumn("hour", hour_name("arrived_at"))
         self._waiting = self._inbox.stage(by_hour.write.partitionBy("hour").parquet)
 
     def stream(self) -> DataFrame:

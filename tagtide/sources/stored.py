@@ -1,84 +1,84 @@
-"""Parquet tables that several jobs change while others read them.
+"""Parquet tables that several jobs add to while others read them.
 
-Plain Parquet cannot replace several partitions in one step, so every write claims the next
-numbered folder, and readers take the folders that later writes have not superseded:
+Every writer has a folder of its own and only ever adds files, so writers cannot conflict:
 
-    0000000000/replace-0-5f2c/hour=2024-10-19T22/     the whole table
-    0000000001/append-1-9a1e/hour=2024-10-19T22/      more rows
-    0000000002/rewrite-1-c03b/hour=2024-10-19T22/     new content of the hours that it holds
+    rows/streams/<job>/written_at=…/hour=…/          Spark's file sink, committed by Spark's own log
+    rows/batches/writer=<run>/written_at=…/hour=…/   one run of a batch job, renamed into place
+    repairs/…                                        likewise, rows that replace those of their key
+    editions/<number>/hour=…/                        the whole table, written anew
 
-A write's name says how many writes it had seen, and it supersedes only those. So the append above
-survives the rewrite that was under way at the time. Of two rewrites that overlap, the later is
-computed again. A stopped write leaves the table as it was, and a replayed one is known by its tag.
+A read is the union of the newest edition and of what it has not absorbed, with the repairs applied
+by a join. It asks for one listing per kind of folder, however many batches the live jobs have run.
 """
 
+import json
 from collections.abc import Callable
-from copy import copy
 from dataclasses import dataclass
 from datetime import UTC
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tagtide import schemas
-from tagtide.frames import no_rows, task_count
-from tagtide.functions.times import TimeRange, format_utc
+from tagtide.frames import no_rows, task_count, union_all
+from tagtide.functions.ids import BITS_PER_RANGE, IdSpan, by_kind, in_spans
+from tagtide.functions.times import TimeRange, hour_name
+from tagtide.operators.repairs import apply_repairs
+from tagtide.sources.catalog import external_table
 from tagtide.sources.folders import Folder, new_tag
 
-# A tweet id starts with its time in milliseconds, above 22 other bits. So ids that differ only in
-# this many low bits come from the same 70 minutes.
-_ID_BITS_PER_HOUR = 44
+# Parquet tries filters of ten sizes side by side, and keeps the least that fits the row group.
+_ID_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.candidates.number#id": "10",
+}
+_BOOKKEEPING = {"writer": "string", "written_at": "long", "hour": "string", "id_range": "long"}
+_ABSORBED = "_absorbed.json"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the time that splits it into hours and the order within its files."""
+    """A table's columns, the time that splits it into hours and the order within its files.
+
+    A repair replaces the rows that share its `key`. A table that is looked up `by_id` is also split
+    by ranges of the tweet `id`, on which its files have Bloom filters.
+    """
 
     schema: str
     time_column: str | None = None
     order: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
+    by_id: bool = False
 
-    def hour(self) -> Column:
-        """The name of a row's partition."""
-        if self.time_column is None:
-            return F.lit("none")
-        return F.coalesce(format_utc(self.time_column, "yyyy-MM-dd'T'HH"), F.lit("none"))
-
-
-class IdLayout(Layout):
-    """A layout that is split by ranges of the tweet `id`, each about an hour of tweets."""
-
-    def hour(self) -> Column:
-        """The name of a row's partition."""
-        return F.shiftright("id", _ID_BITS_PER_HOUR).cast("string")
+    def partitions(self) -> dict[str, Column]:
+        """The columns that name a row's folders."""
+        found = {}
+        if self.time_column:
+            found["hour"] = F.coalesce(hour_name(self.time_column), F.lit("none"))
+        if self.by_id:
+            found["id_range"] = F.shiftright("id", BITS_PER_RANGE)
+        return found
 
+    def options(self) -> dict[str, str]:
+        """How the Parquet files are written."""
+        return _ID_BLOOM_FILTER if self.by_id else {}
 
-ARCHIVE_LAYOUT = Layout(schemas.ARCHIVE, "created_at", ("id",))
-SERIES_LAYOUT = Layout(schemas.SERIES, "ts", ("entity", "ts"))
 
+ARCHIVE_LAYOUT = Layout(schemas.ARCHIVE, "created_at", ("id",), by_id=True)
+SERIES_LAYOUT = Layout(schemas.SERIES, "ts", ("entity", "ts"), key=("entity", "ts"))
 
-class _Write(NamedTuple):
-    kind: str
-    seen: int
-    tag: str
-    paths: dict[str, str]
 
-    @classmethod
-    def stored_in(cls, folder: Folder) -> "_Write":
-        (name,) = folder.names()
-        kind, seen, tag = name.split("-", 2)
-        hours = (folder / name).names()
-        paths = {hour.removeprefix("hour="): f"{folder.path}/{name}/{hour}" for hour in hours}
-        return cls(kind, int(seen), tag, paths)
+class _Part(NamedTuple):
+    """A folder that Spark reads as one, and SQL for the partitions of it that still count."""
 
-    def overlaps(self, other: "_Write") -> bool:
-        kinds, hours = {self.kind, other.kind}, self.paths.keys() & other.paths.keys()
-        return "append" not in kinds and ("replace" in kinds or bool(hours))
-
-
-Change = Callable[["StoredTable"], DataFrame]
+    path: str
+    condition: str = "true"
+    partitions: tuple[str, ...] = ()
+    writer: str | None = None
 
 
 class StoredTable:
@@ -89,136 +89,176 @@ class StoredTable:
         self.layout = layout
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
-        self._known: tuple[_Write, ...] = ()
-        self._frozen = False
+        self._columns = self._schema.fieldNames()
+        for name in ("writer", "written_at", *layout.partitions()):
+            self._schema.add(name, _BOOKKEEPING[name])
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return bool(self._writes())
+        names = set(self._folder.names())
+        if names - {"rows", "repairs", "editions"}:
+            raise ValueError(f"{self._folder.path} holds something other than a stored table")
+        return bool(names)
 
     def create(self, force: bool = False) -> bool:
         """Start an empty table and say so. An existing one is kept unless `force` is given."""
         if self.exists() and not force:
             return False
-        self.replace(self._read_paths([]))
+        self.replace(no_rows(self.spark, self.layout.schema))
         return True
 
-    def read(self, hours: Callable[[str], bool] = lambda hour: True) -> DataFrame:
-        """The current rows of the chosen hours."""
-        return self._read_paths([path for hour, path in self._current() if hours(hour)])
+    def register(self, name: str) -> None:
+        """Declare the folders as external tables in the catalog, and `name` as the view of them.
+
+        Like any table of files, it is brought up to date by declaring it again.
+        """
+        _, _, parts = self._parts()
+        if self.layout.key or not parts["rows"]:
+            raise ValueError("Only an existing table without repairs can be declared as a view")
+        selects = []
+        for part in parts["rows"]:
+            partitions = [*part.partitions, *self.layout.partitions()]
+            table = external_table(self.spark, part.path, self._schema.toDDL(), partitions)
+            selects.append(f"SELECT {', '.join(self._columns)} FROM {table} WHERE {part.condition}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
+
+    def read(self, partitions: Column | str = "true") -> DataFrame:
+        """The current rows of the partitions that meet a condition."""
+        _, _, parts = self._parts()
+        rows, repairs = (self._scan(parts[role]).where(partitions) for role in ("rows", "repairs"))
+        return self._current(rows, repairs if parts["repairs"] else None)
 
     def read_around(self, span: TimeRange) -> DataFrame:
         """The current rows of the hours that overlap a range."""
-        first, last = (f"{bound.astimezone(UTC):%Y-%m-%dT%H}" for bound in (span.start, span.stop))
-        return self.read(lambda hour: first <= hour <= last)
+        first, last = (bound.astimezone(UTC).isoformat()[:13] for bound in (span.start, span.stop))
+        return self.read(F.col("hour").between(first, last))
 
     def read_hours_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the hours in which the given rows fall."""
-        touched = {row[0] for row in rows.select(self.layout.hour()).distinct().collect()}
-        return self.read(lambda hour: hour in touched)
+        touched = rows.select(self.layout.partitions()["hour"]).distinct().collect()
+        return self.read(F.col("hour").isin([hour for (hour,) in touched]))
 
-    def read_appended(self, tag: str | None = None) -> DataFrame:
-        """The rows that the append with this tag added, or that all appends added."""
-        appends = [w for w in self._writes() if w.kind == "append" and tag in (None, w.tag)]
-        return self._read_paths([path for write in appends for path in write.paths.values()])
+    def read_ids(self, spans: list[IdSpan]) -> DataFrame:
+        """The current rows with an id in one of the spans, from only the row groups that may."""
+        nearby = self.read(in_spans("id_range", spans, BITS_PER_RANGE))
+        return union_all(*(nearby.where(in_spans("id", alike)) for alike in by_kind(spans)))
+
+    def read_appended(self) -> DataFrame:
+        """The rows that have been appended since the table was last written anew."""
+        _, absorbed, _ = self._parts()
+        return self._scan(self._additions("rows", absorbed)).select(self._columns)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
-        """Add rows."""
-        return self._write("append", lambda _: rows, tag)
+        """Add rows, all or none. A write whose `tag` is known is a replay, and is skipped."""
+        return self._add("rows", rows, tag)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
-        """Make rows that do not depend on the table its whole content."""
-        return self.rewrite(lambda _: rows, tag)
+    def upsert(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
+        """Like `append`, for rows that each replace all earlier ones with the same key."""
+        return self._add("repairs", rows, tag)
+
+    def append_stream(self, rows: DataFrame, job: str) -> DataStreamWriter:
+        """The file sink that appends a stream. `job` must be unique to the stream's checkpoint."""
+        return self._sink("rows", rows, job)
 
-    def rewrite(self, change: Change, tag: str | None = None) -> "StoredTable":
-        """Replace the table by the rows that `change` derives from a snapshot of it."""
-        return self._write("replace", change, tag)
+    def upsert_stream(self, rows: DataFrame, job: str) -> DataStreamWriter:
+        """Like `append_stream`, for rows that replace those with the same key."""
+        return self._sink("repairs", rows, job)
 
-    def rewrite_hours(self, change: Change, tag: str | None = None) -> "StoredTable":
-        """Like `rewrite`, for only the hours in which the new rows fall."""
-        return self._write("rewrite", change, tag)
+    def replace(self, rows: DataFrame) -> "StoredTable":
+        """Make rows that do not depend on the table its whole content."""
+        return self.rewrite(lambda _: rows)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> "StoredTable":
+        """Write a new edition from the current rows. What is added meanwhile stays beside it.
+
+        Of two rewrites at once, the later fails and changes nothing.
+        """
+        number, absorbed, parts = self._parts()
+        rows, repairs = self._scan(parts["rows"]), self._scan(parts["repairs"])
+        if any(part.partitions for part in parts["rows"] + parts["repairs"]):
+            added = union_all(rows, repairs).where("writer IS NOT NULL")
+            absorbed |= dict(added.groupBy("writer").max("written_at").collect())
+        edition = change(self._current(rows, repairs if parts["repairs"] else None))
+        staged = self._folder.stage(self._writer(edition, self.layout.partitions()).parquet)
+        (staged / _ABSORBED).write_text(json.dumps(absorbed))
+        staged.move_to((self._folder / "editions").create() / f"{number + 1:010d}")
+        return self
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:
-        """Arrange rows so that each file gets its own stretch of the layout's hours and order."""
-        order = [self.layout.hour(), *self.layout.order]
+        """Arrange rows so that each file gets its own stretch of the layout's folders and order."""
+        order = [*self.layout.partitions().values(), *self.layout.order]
         return rows.repartitionByRange(task_count(self.spark), *order)
 
     def consolidate(self) -> "StoredTable":
-        """Write the current rows again as few, well-sized files, which speeds up reading."""
-        return self.rewrite(lambda snapshot: self.in_ranges(snapshot.read()))
-
-    def mirror(self, source: "StoredTable") -> "StoredTable":
-        """Keep this table's columns of another table's rows, reading only what is new there."""
-        source, copied = source._snapshot(), int(self._writes()[-1].tag) if self.exists() else 0
-        news, tag = source._writes()[copied:], str(len(source._writes()))
-        if any(write.kind != "append" for write in news):
-            return self.replace(source.read(), tag)
-        return self.append(source._read_paths([p for w in news for p in w.paths.values()]), tag)
+        """Write the current rows again as few, well-sized files that need no repairs applied."""
+        return self.rewrite(self.in_ranges)
 
     def superseded_paths(self) -> list[str]:
         """Folders that only earlier readers still need, for a retention policy to remove."""
-        snapshot = self._snapshot()
-        written = {path for write in snapshot._writes() for path in write.paths.values()}
-        return sorted(written - {path for _, path in snapshot._current()})
-
-    def _writes(self) -> tuple[_Write, ...]:
-        """All writes in order. Only those that are new since the last call are listed."""
-        writes = list(self._known)
-        if not writes and not all(name.isdigit() for name in self._folder.names()):
-            raise ValueError(f"{self._folder.path} holds something other than a stored table")
-        while not self._frozen and (folder := self._numbered(len(writes))).exists():
-            writes.append(_Write.stored_in(folder))
-        self._known = known = tuple(writes)
-        return known
-
-    def _numbered(self, number: int) -> Folder:
-        return self._folder / f"{number:010d}"
-
-    def _snapshot(self) -> "StoredTable":
-        snapshot = copy(self)
-        snapshot._known, snapshot._frozen = self._writes(), True
-        return snapshot
-
-    def _current(self) -> list[tuple[str, str]]:
-        """`(hour, path)` of the folders that no later write supersedes."""
-        current, replaced, rewritten = [], 0, {}
-        for number, write in reversed(list(enumerate(self._writes()))):
-            for hour, path in write.paths.items():
-                if number >= max(replaced, rewritten.get(hour, 0)):
-                    current.append((hour, path))
-                if write.kind == "rewrite":
-                    rewritten.setdefault(hour, write.seen)
-            if write.kind == "replace":
-                replaced = max(replaced, write.seen)
-        return current
-
-    def _read_paths(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.layout.schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)
-
-    def _write(self, kind: str, change: Change, tag: str | None) -> "StoredTable":
-        tag = tag or new_tag()
-        while True:
-            snapshot = self._snapshot()
-            if any(write.tag == tag for write in snapshot._writes()):
-                return self
-            rows = change(snapshot).select(*self._schema.names, self.layout.hour().alias("hour"))
-            if kind == "rewrite":
-                # Without this, every task would write a small file into every hour.
-                rows = rows.hint("rebalance", "hour")
-            writer = rows.sortWithinPartitions("hour", *self.layout.order).write.partitionBy("hour")
-            name = f"{kind}-{len(snapshot._writes())}-{tag}"
-            self._commit(self._folder.stage(writer.parquet, inside=name))
-
-    def _commit(self, staged: Folder) -> None:
-        """Claim the next number, unless a write that this one has not seen overlaps it."""
-        own = _Write.stored_in(staged)
-        while staged is not None:
-            writes = self._writes()
-            if any(own.overlaps(other) or own.tag == other.tag for other in writes[own.seen :]):
-                return
-            staged = staged.claim(self._numbered(len(writes)))
+        _, absorbed, _ = self._parts()
+        found = self._folder.matches("editions/*")[:-1]
+        for path in self._folder.matches("{rows,repairs}/*/*/written_at=*"):
+            writer, written_at = (name.split("=")[-1] for name in path.split("/")[-2:])
+            if int(written_at) <= absorbed.get(writer, 0):
+                found.append(path)
+        return [f"{self._folder.path}/{path}" for path in found]
+
+    def _parts(self) -> tuple[int, dict[str, int], dict[str, list[_Part]]]:
+        """The newest edition's number, how far it has absorbed each writer, and what to read."""
+        newest = (self._folder / "editions").names()[-1:] if self.exists() else []
+        editions = [self._folder / f"editions/{name}" for name in newest]
+        absorbed = json.loads((editions[0] / _ABSORBED).read_text()) if newest else {}
+        parts = {role: self._additions(role, absorbed) for role in ("rows", "repairs")}
+        parts["rows"] += [_Part(edition.path) for edition in editions]
+        return int(newest[0]) if newest else 0, absorbed, parts
+
+    def _additions(self, role: str, absorbed: dict[str, int]) -> list[_Part]:
+        streams, batches = (self._folder / f"{role}/{kind}" for kind in ("streams", "batches"))
+        parts = []
+        for job in streams.names():
+            is_new = f"written_at > {absorbed.get(job, 0)}"
+            parts.append(_Part(f"{streams.path}/{job}", is_new, ("written_at",), job))
+        if runs := {name.removeprefix("writer=") for name in batches.names()} - absorbed.keys():
+            listed = ", ".join(map(repr, sorted(runs)))
+            parts.append(_Part(batches.path, f"writer IN ({listed})", ("writer", "written_at")))
+        return parts
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        frames = []
+        for part in parts:
+            rows = self.spark.read.schema(self._schema).parquet(part.path).where(part.condition)
+            frames.append(rows.withColumn("writer", F.lit(part.writer)) if part.writer else rows)
+        return union_all(*frames) if frames else no_rows(self.spark, self._schema.toDDL())
+
+    def _current(self, rows: DataFrame, repairs: DataFrame | None) -> DataFrame:
+        if repairs is not None:
+            sides = (side.select(*self._columns, "written_at") for side in (rows, repairs))
+            rows = apply_repairs(*sides, list(self.layout.key))
+        return rows.select(self._columns)
+
+    def _dated_partitions(self) -> dict[str, Column]:
+        # In a stream this is the time of the batch, which a replay of it has too.
+        return {"written_at": F.unix_micros(F.current_timestamp()), **self.layout.partitions()}
+
+    def _writer(self, rows: DataFrame, partitions: dict[str, Column]) -> DataFrameWriter:
+        rows = rows.select(self._columns).withColumns(partitions)
+        if order := [*partitions, *self.layout.order]:
+            rows = rows.sortWithinPartitions(order)
+        return rows.write.partitionBy(*partitions).options(**self.layout.options())
+
+    def _add(self, role: str, rows: DataFrame, tag: str | None) -> "StoredTable":
+        batches, name = self._folder / f"{role}/batches", f"writer={tag or new_tag()}"
+        if not (self.exists() and (batches / name).exists()):
+            staged = self._folder.stage(self._writer(rows, self._dated_partitions()).parquet)
+            staged.move_to(batches.create() / name)
+        return self
+
+    def _sink(self, role: str, rows: DataFrame, job: str) -> DataStreamWriter:
+        self.exists()
+        partitions = self._dated_partitions()
+        writer = rows.select(self._columns).withColumns(partitions).writeStream.format("parquet")
+        path = f"{self._folder.path}/{role}/streams/{job}"
+        return writer.partitionBy(*partitions).options(path=path, **self.layout.options())
 
 
 def read_table(

@@ -4,18 +4,25 @@ Plain topics are read with the columns of `schemas.TOPIC` and topics of envelope
 `schemas.ENVELOPES`, so the output of one job can be the input of the next.
 """
 
+import json
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide import schemas
+from tagtide.frames import with_each_copy
+from tagtide.functions.times import HOUR
 from tagtide.sources.folders import BatchLog, stream_files
+from tagtide.sources.offsets import OffsetTopic
 
 KAFKA_SCHEME = "kafka://"
+OFFSETS_SCHEME = "offsets:"
 TEXT_SCHEME = "text:"
 _MAX_KAFKA_PARTITIONS = 1 << 16
 _TIME_HEADER = "timestamp_ms"
+_ID_HEADER = "message_id"
 
 
 @dataclass(frozen=True)
@@ -67,35 +74,53 @@ class FolderTopic:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's Kafka connector, which delivers at least once.
+    """A Kafka topic. It needs Spark's Kafka connector, which sends at least once.
 
-    A stream takes at most `batch_limit` messages at a time.
+    So every message gets an id that it has again if its batch is replayed, and a stream drops the
+    ids that it has read in the last `replay_window` seconds. It takes at most `batch_limit`
+    messages at a time. Without a checkpoint it begins at the earliest message, or at the `start`: a
+    time, or an offset if the topic has a single partition.
     """
 
     brokers: str
     name: str
     batch_limit: int | None = None
+    start: int | datetime | None = None
+    replay_window: int = HOUR
 
-    def _subscribe(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.brokers)
+    def source_options(self) -> dict[str, str]:
+        """The connector's options for reading the topic."""
+        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.name}
         if self.batch_limit:
-            reader = reader.option("maxOffsetsPerTrigger", self.batch_limit)
-        return reader.load(subscribe=self.name, startingOffsets="earliest", includeHeaders="true")
+            options["maxOffsetsPerTrigger"] = str(self.batch_limit)
+        match self.start:
+            case datetime():
+                options["startingTimestamp"] = str(round(self.start.timestamp() * 1000))
+                options["startingOffsetsByTimestampStrategy"] = "latest"
+            case int():
+                options["startingOffsets"] = json.dumps({self.name: {"0": self.start}})
+            case None:
+                options["startingOffsets"] = "earliest"
+        return options | {"includeHeaders": "true"}
+
+    def _subscribe(self, spark: SparkSession) -> DataFrame:
+        messages = spark.readStream.load(format="kafka", **self.source_options())
+        return without_replays(messages, self.replay_window)
 
     def _send(self, messages: DataFrame) -> None:
         writer = messages.write.format("kafka").option("kafka.bootstrap.servers", self.brokers)
         writer.option("topic", self.name).mode("append").save()
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The records from the earliest on."""
+        """The records from the start on."""
         return records_from_kafka(self._subscribe(spark))
 
     def stream_envelopes(self, spark: SparkSession) -> DataFrame:
-        """The envelopes from the earliest on."""
+        """The envelopes from the start on."""
         return envelopes_from_kafka(self._subscribe(spark))
 
     def publish(self, messages: DataFrame, tag: str) -> None:
-        """Publish the column `line`. The tag goes into a header, so readers can spot replays."""
+        """Publish the column `line`."""
         self._send(lines_to_kafka(messages, tag))
 
     def publish_envelopes(self, envelopes: DataFrame, tag: str) -> None:
@@ -115,21 +140,27 @@ class TextFolder:
 
 
 Topic = FolderTopic | KafkaTopic
-LineOutput = Topic | TextFolder
+LineOutput = Topic | OffsetTopic | TextFolder
 
 
-def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+def open_topic(
+    address: str, batch_limit: int | None = None, start: int | datetime | None = None
+) -> Topic:
     """The topic at `kafka://host:port[,host:port]/name`, or in the folder at any other address."""
     if not address.startswith(KAFKA_SCHEME):
+        if start is not None:
+            raise ValueError(f"{address} has no offsets to start from")
         return FolderTopic(address, batch_limit)
     brokers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
     if not brokers or not name:
         raise ValueError(f"Expected {KAFKA_SCHEME}host:port/name, got {address}")
-    return KafkaTopic(brokers, name, batch_limit)
+    return KafkaTopic(brokers, name, batch_limit, start)
 
 
 def open_line_output(address: str) -> LineOutput:
-    """The text files at `text:folder`, or else the topic at the address."""
+    """The text files at `text:folder`, the topic at `offsets:folder`, or else `open_topic`'s."""
+    if address.startswith(OFFSETS_SCHEME):
+        return OffsetTopic(address.removeprefix(OFFSETS_SCHEME))
     if address.startswith(TEXT_SCHEME):
         return TextFolder(address.removeprefix(TEXT_SCHEME))
     return open_topic(address)
@@ -143,6 +174,23 @@ def _header(key: str, value: Column) -> Column:
     return F.struct(F.lit(key).alias("key"), value.cast("binary").alias("value"))
 
 
+def _header_value(key: str) -> Column:
+    return F.get(F.filter("headers", lambda header: header["key"] == key), 0)["value"]
+
+
+def without_replays(messages: DataFrame, window: int = HOUR) -> DataFrame:
+    """A stream of the connector's rows without those whose id it has read in the last seconds.
+
+    A message without an id, from some other sender, always stays. The window runs on the reader's
+    clock, so however old or disordered the messages are, none is ever dropped for being late.
+    """
+    position = F.concat_ws(":", "partition", "offset").cast("binary")
+    identity = {"identity": F.coalesce(_header_value(_ID_HEADER), position)}
+    timed = messages.withColumns(identity | {"read_at": F.current_timestamp()})
+    distinct = timed.withWatermark("read_at", f"{window} seconds")
+    return distinct.dropDuplicatesWithinWatermark(["identity"]).select(messages.columns)
+
+
 def records_from_kafka(messages: DataFrame) -> DataFrame:
     """Turn the connector's rows into topic records. Invalid UTF-8 gives a null payload."""
     return messages.select(
@@ -155,27 +203,35 @@ def records_from_kafka(messages: DataFrame) -> DataFrame:
 
 def envelopes_from_kafka(messages: DataFrame) -> DataFrame:
     """Turn the connector's rows into envelopes."""
-    time_header = F.get(F.filter("headers", lambda header: header["key"] == _TIME_HEADER), 0)
     return messages.select(
         _kafka_position().alias("message_id"),
         F.col("timestamp").alias("published_at"),
         F.try_validate_utf8(F.col("value").cast("string")).alias("data_b64"),
-        F.struct(time_header["value"].cast("string").alias("timestamp_ms")).alias("attrs"),
+        F.struct(_header_value(_TIME_HEADER).cast("string").alias("timestamp_ms")).alias("attrs"),
     )
 
 
+def _identified(contents: DataFrame, tag: str) -> DataFrame:
+    """Add an `id_header` made of the batch's tag, the content and the number of the copy.
+
+    It does not depend on the order or partitioning of the rows, and true repeats get different
+    ones.
+    """
+    copies = contents.groupBy(contents.columns).agg(F.count("*").alias("copies"))
+    digest = F.sha2(F.to_json(F.struct(F.lit(tag), "*")), 256).substr(1, 32)
+    return with_each_copy(copies).withColumn("id_header", _header(_ID_HEADER, digest))
+
+
 def lines_to_kafka(messages: DataFrame, tag: str) -> DataFrame:
     """Turn lines into the connector's rows."""
-    return messages.select(
-        F.col("line").cast("binary").alias("value"),
-        F.array(_header("batch", F.lit(tag))).alias("headers"),
+    return _identified(messages.select("line"), tag).select(
+        F.col("line").cast("binary").alias("value"), F.array("id_header").alias("headers")
     )
 
 
 def envelopes_to_kafka(envelopes: DataFrame, tag: str) -> DataFrame:
     """Turn envelopes into the connector's rows."""
-    time_header = _header(_TIME_HEADER, F.col("attrs.timestamp_ms"))
-    return envelopes.select(
+    return _identified(envelopes.select("data_b64", "attrs.timestamp_ms"), tag).select(
         F.col("data_b64").cast("binary").alias("value"),
-        F.array(_header("batch", F.lit(tag)), time_header).alias("headers"),
+        F.array("id_header", _header(_TIME_HEADER, F.col("timestamp_ms"))).alias("headers"),
     )

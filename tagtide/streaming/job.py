@@ -1,17 +1,19 @@
 """A live job: the streaming queries that share one state folder, and the ways to run them."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide import schemas
 from tagtide.frames import task_count
 from tagtide.session import temporary_settings
 from tagtide.sources.folders import BatchLog, Folder, new_tag
+from tagtide.streaming.pace import PaceListener, observing_arrivals, read_pace
 
 # Settings of every stage, unless the session has its own.
 STAGE_DEFAULTS = {
@@ -47,6 +49,8 @@ class Batch:
 
 
 Handler = Callable[[DataFrame, Batch], None]
+# Given a stream and a name that is unique to its checkpoint, sets up one of Spark's own sinks.
+Sink = Callable[[DataFrame, str], DataStreamWriter]
 
 
 @dataclass(frozen=True)
@@ -90,6 +94,27 @@ class Stage:
     output_mode: str = "append"
     every: int = 10
 
+    def writer(self, rows: DataFrame, unique_name: str) -> DataStreamWriter:
+        """What becomes of the stage's rows."""
+
+        def handle(batch_rows: DataFrame, number: int) -> None:
+            self.handle(batch_rows, Batch(number, f"{unique_name}-{number:010d}"))
+
+        return rows.writeStream.outputMode(self.output_mode).foreachBatch(handle)
+
+
+@dataclass(frozen=True)
+class SinkStage:
+    """A streaming query that ends in a sink of Spark's, which takes each batch exactly once."""
+
+    name: str
+    rows: DataFrame
+    writer: Sink
+    every: int = 10
+
+
+AnyStage = Stage | SinkStage
+
 
 class LiveJob:
     """Stages in the order in which data flows through them.
@@ -100,28 +125,47 @@ class LiveJob:
     def __init__(self, spark: SparkSession, state_dir: str) -> None:
         self.spark = spark
         self._state = Folder(spark, state_dir)
-        self._steps: list[tuple[Stage, ...]] = []
+        self._steps: list[tuple[AnyStage, ...]] = []
+        self._only_following: list[Stage] = []
         self._awaiting_end: set[str] = set()
+        self._keeps_pace = False
         self._id = self.pinned("id", new_tag())
 
     def pinned(self, name: str, value: object) -> str:
         """A value that must not change across restarts: the one given when the job first ran."""
-        folder = self._state / f"pinned/{name}"
-        if not folder.names():
-            (folder / str(value)).create()
-        return folder.names()[0]
+        return (self._state / f"pinned/{name}").pinned(value)
+
+    def carried(self, name: str, batch: Batch, step: Callable[[Any], Any]) -> tuple[Any, Any]:
+        """Pass a short JSON value from batch to batch, and return it before and after `step`.
+
+        It starts as `None`. A batch that is replayed gets what it got the first time.
+        """
+        before = json.loads(self.pinned(f"{name}/{batch.number - 1}", "null"))
+        return before, json.loads(self.pinned(f"{name}/{batch.number}", json.dumps(step(before))))
 
     def greatest_before(self, name: str, batch: Batch, value: int | None) -> int | None:
         """Note a value for each batch of a stage, and return the greatest of the earlier ones."""
-        before = json.loads(self.pinned(f"{name}/{batch.number - 1}", "null"))
-        known = [number for number in (before, value) if number is not None]
-        self.pinned(f"{name}/{batch.number}", json.dumps(max(known, default=None)))
+        before, _ = self.carried(name, batch, lambda old: max({old, value} - {None}, default=None))
         return before
 
     def handover(self, stage: str) -> Handover:
         """Where an earlier stage leaves the batches for this one."""
         return Handover(self._state / f"handover/{stage}")
 
+    def committer(self, stage: str, sink: Sink) -> Handler:
+        """A handler that passes a batch through a sink, and returns when that has committed it.
+
+        It is for a stage that works out each batch from what the batches before have stored.
+        """
+        handover = self.handover(stage)
+
+        def commit(rows: DataFrame, batch: Batch) -> None:
+            handover.append(rows, batch)
+            waiting = handover.stream(rows.schema.toNullable().toDDL())
+            self._catch_up([SinkStage(stage, waiting, sink)])
+
+        return commit
+
     def log(self, name: str) -> BatchLog:
         """A log in the state folder, such as `quarantine` or `reports`."""
         return BatchLog(f"{self._state.path}/{name}")
@@ -130,11 +174,25 @@ class LiveJob:
         """The input that the job has rejected."""
         return self.log("quarantine").read(self.spark, schemas.QUARANTINE)
 
-    def then(self, *stages: Stage) -> "LiveJob":
+    def then(self, *stages: AnyStage) -> "LiveJob":
         """Add stages that may read what earlier ones write, but not each other's output."""
         self._steps.append(stages)
         return self
 
+    def while_following(self, stage: Stage) -> "LiveJob":
+        """Add a stage that runs on the real clock, and so has no part in the other modes."""
+        self._only_following.append(stage)
+        return self
+
+    def keep_pace(self) -> "LiveJob":
+        """Store each batch's lag, duration and state size from now on."""
+        self._keeps_pace = True
+        return self
+
+    def pace(self) -> DataFrame:
+        """The figures that have been stored, a row for each stage and batch."""
+        return read_pace(self._state / "pace")
+
     def ending(self, stage: str) -> DataFrame:
         """A stream that gets one row when `drain` reaches the stage."""
         self._awaiting_end.add(stage)
@@ -159,7 +217,7 @@ class LiveJob:
 
     def follow(self, until: Callable[[], bool] = lambda: False) -> "LiveJob":
         """Run all stages side by side until one of them ends or the condition holds."""
-        stages = [stage for step in self._steps for stage in step]
+        stages = [stage for step in [*self._steps, self._only_following] for stage in step]
         with self._running(stages, lambda s: {"processingTime": f"{s.every} seconds"}) as queries:
             while not until():
                 if any(query.awaitTermination(_POLL_SECONDS) for query in queries):
@@ -190,40 +248,44 @@ class LiveJob:
                     query.processAllAvailable()
         return self.drain()
 
-    def _signal_end(self, stages: Iterable[Stage]) -> None:
+    def _signal_end(self, stages: Iterable[AnyStage]) -> None:
         for name in self._awaiting_end.intersection(stage.name for stage in stages):
             self.log(f"drain/{name}").append(self.spark.range(0, 1, 1, 1), "end")
 
-    def _catch_up(self, step: Iterable[Stage]) -> None:
+    def _catch_up(self, step: Sequence[AnyStage]) -> None:
         with self._running(step, lambda _: {"availableNow": True}) as queries:
             for query in queries:
                 query.awaitTermination()
 
     @contextmanager
     def _running(
-        self, stages: Iterable[Stage], trigger: Callable[[Stage], dict]
+        self, stages: Sequence[AnyStage], trigger: Callable[[AnyStage], dict]
     ) -> Iterator[list[StreamingQuery]]:
-        queries: list[StreamingQuery] = []
-        try:
+        with ExitStack() as afterwards:
+            if self._keeps_pace:
+                named = {self._query_name(stage): (stage.name, stage.every) for stage in stages}
+                listener = PaceListener(self._state / "pace", named)
+                self.spark.streams.addListener(listener)
+                afterwards.callback(self.spark.streams.removeListener, listener)
+                afterwards.callback(listener.wait_for_the_end)
+            queries: list[StreamingQuery] = []
             for stage in stages:
                 queries.append(self._start(stage, trigger(stage)))
+                afterwards.callback(queries[-1].stop)
             yield queries
-        finally:
-            for query in queries:
-                query.stop()
 
-    def _start(self, stage: Stage, trigger: dict) -> StreamingQuery:
-        def handle(rows: DataFrame, number: int) -> None:
-            stage.handle(rows, Batch(number, f"{self._id}-{stage.name}-{number:010d}"))
+    def _query_name(self, stage: AnyStage) -> str:
+        return f"{stage.name}-{self._id}"
 
+    def _start(self, stage: AnyStage, trigger: dict) -> StreamingQuery:
         defaults = {key: self.spark.conf.get(key, value) for key, value in STAGE_DEFAULTS.items()}
         defaults["spark.sql.shuffle.partitions"] = str(task_count(self.spark))
+        rows = observing_arrivals(stage.rows) if self._keeps_pace else stage.rows
         with temporary_settings(self.spark, defaults):
             return (
-                stage.rows.writeStream.queryName(f"{stage.name}-{self._id}")
-                .outputMode(stage.output_mode)
+                stage.writer(rows, f"{self._id}-{stage.name}")
+                .queryName(self._query_name(stage))
                 .option("checkpointLocation", f"{self._state.path}/checkpoints/{stage.name}")
                 .trigger(**trigger)
-                .foreachBatch(handle)
                 .start()
             )

@@ -1,77 +1,121 @@
-"""Counts that are published a fixed delay after new data arrives.
-
-Arrival times are the clock, so a replay publishes what the live run did. A straggler, which comes
-in a later batch than something that arrived after it, is taken to arrive when its batch began.
+"""Counts that are published a fixed delay after new data arrives, by the feed's `clock`.
 
 What must be remembered for long is in Spark's state, as ordinary aggregates: each entity's total,
 and each window's first arrival. The arrivals pass beside those aggregates, so a batch sees both.
 The few timers that have not gone off yet are left for the next batch as a table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, cached, checkpoint_and_measure, union_all
+from tagtide.frames import broadcast_if_small, cached, checkpoint_and_measure, sum_by, union_all
+from tagtide.functions.lines import count_line
 from tagtide.functions.times import MICROS
 from tagtide.functions.windows import Windows
 from tagtide.operators.deadlines import counts_from, repeating_deadlines
+from tagtide.operators.parsing import IS_OK
 from tagtide.operators.spans import cut_into_blocks
+from tagtide.operators.ticks import RECORDS_PER_TICK, records_per_tick
 from tagtide.operators.tweets import IS_ENTITY, occurrences, with_total_marker
-from tagtide.streaming.intake import Intake
-from tagtide.streaming.job import Batch, Handler, LiveJob, Stage
+from tagtide.sources.topics import LineOutput
+from tagtide.streaming.clock import clocked_intake
+from tagtide.streaming.job import Batch, LiveJob, Stage
 from tagtide.streaming.lateness import without_stale
 
 _STAGE = "timers"
-_ARRIVALS = "entity string, arrival bigint, cnt bigint"
+_ARRIVALS = "entity string, arrival bigint, cnt bigint, first_slot bigint, last_slot bigint"
 _TIMERS = "entity string, due bigint, cnt bigint"
-_NEVER = 2**63 - 1
+_NEVER = 2**62
 # This many consecutive windows of an entity share a row of state.
 _BLOCK_SLOTS = 20
+_LONGEST_PAUSE = 10
+
+# Is told of a batch's rows, each kind's timers, fired or not, and the clock before and after it.
+Observer = Callable[[DataFrame, dict[str, DataFrame], int, int, Batch], None]
+
+
+@dataclass(frozen=True)
+class Timers:
+    """One kind of timers.
+
+    `state` is the stream of changes to its aggregate. `advance` turns a batch and the pending
+    timers into all timers, with the columns of `schema`. One that goes off is sent to the `output`,
+    at its due time, as a count line with this `line_time`.
+    """
 
+    name: str
+    state: DataFrame
+    advance: Callable[[DataFrame, DataFrame], DataFrame]
+    schema: str
+    line_time: Column
+    output: LineOutput
 
-def _arrivals(job: LiveJob, tweets: DataFrame, batch: Batch, *keys: Column) -> DataFrame:
-    """One batch's occurrences per entity, keys and `arrival` microsecond."""
-    newest = tweets.selectExpr("max(unix_micros(arrived_at))").first()[0]
-    clock = F.lit(job.greatest_before("clock", batch, newest))
-    arrival = F.greatest(F.unix_micros("arrived_at"), clock)
-    return (
-        occurrences(with_total_marker(tweets), "arrived_at")
-        .groupBy("entity", arrival.alias("arrival"), *keys)
-        .agg(F.count("*").alias("cnt"))
-    )
+    def publish(self, fired: DataFrame, batch: Batch) -> None:
+        """Publish the timers that have gone off."""
+        timed = fired.withColumns({"time": self.line_time, "sent_at": F.timestamp_micros("due")})
+        self.output.publish(timed.select(count_line("time"), "sent_at"), batch.tag)
 
 
-def _timer_stage(
+def timed_arrivals(
     job: LiveJob,
-    rows: DataFrame,
-    advance: Callable[[DataFrame, DataFrame], DataFrame],
-    schema: str,
-    publish: Handler,
+    feed: DataFrame,
+    delay: int,
+    windows: Windows | None = None,
+    memory: int | None = None,
+    tick: int | None = None,
+) -> DataFrame:
+    """The stream of each batch's occurrences per entity, arrival and, if asked, span of windows.
+
+    Tweets that are over `memory` seconds old are quarantined. Given a `tick`, the stream also says
+    how many records came in each.
+    """
+
+    def summarise(records: DataFrame, batch: Batch) -> DataFrame:
+        tweets = without_stale(job, records.where(IS_OK), batch, memory, "too_old")
+        keys = ["entity", "arrival", *(windows.span("ts") if windows else [])]
+        uses = occurrences(with_total_marker(tweets), "arrival")
+        arrivals = uses.groupBy(*keys).agg(F.count("*").alias("cnt"))
+        return union_all(arrivals, records_per_tick(records, tick)) if tick else arrivals
+
+    every = max(1, min(delay // 2, _LONGEST_PAUSE))
+    return clocked_intake(job, feed, _STAGE, summarise, f"{_ARRIVALS}, {RECORDS_PER_TICK}", every)
+
+
+def timer_stage(
+    job: LiveJob, arrivals: DataFrame, kinds: Sequence[Timers], observer: Observer | None = None
 ) -> Stage:
-    """`advance` turns a batch and the pending timers into timers; those that are due go off."""
-    waiting = job.log("pending")
+    """The stage in which timers of one or more kinds go off, all by the same clock."""
 
     def handle(news: DataFrame, batch: Batch) -> None:
-        time = F.expr(f"coalesce(max(if(ended, {_NEVER}, arrival)), {-_NEVER})")
-        news, clock = checkpoint_and_measure(news, time)
-        pending = waiting.read_batch(news.sparkSession, str(batch.number - 1), schema)
-        with cached(advance(news, pending)) as timers:
-            waiting.append(timers.where(f"due > {clock}"), str(batch.number))
-            fired = timers.where(f"due <= {clock}")
-            publish(fired.withColumn("fired_at", F.timestamp_micros("due")), batch)
+        time = f"coalesce(max(if(ended, {_NEVER}, clock)), {-_NEVER})"
+        measure = F.expr(f"struct({time}, count(arrival))")
+        news, (clock, arrived) = checkpoint_and_measure(news, measure)
+        before, running = job.greatest_before("fired_until", batch, clock) or -_NEVER, {}
+        with ExitStack() as kept:
+            for kind in kinds:
+                waiting = job.log(f"pending/{kind.name}")
+                timers = waiting.read_batch(news.sparkSession, str(batch.number - 1), kind.schema)
+                if arrived:
+                    timers = kept.enter_context(cached(kind.advance(news, timers)))
+                waiting.append(timers.where(f"due > {clock}"), str(batch.number))
+                running[kind.name], fired = timers, timers.where(f"due <= {clock}")
+                if arrived or not fired.isEmpty():
+                    kind.publish(fired, batch)
+            if observer:
+                observer(news, running, before, clock, batch)
 
     ending = job.ending(_STAGE).selectExpr("true AS ended")
-    return Stage(_STAGE, union_all(rows, ending), handle, output_mode="update")
+    rows = union_all(arrivals, *(kind.state for kind in kinds), ending)
+    return Stage(_STAGE, rows, handle, output_mode="update", every=1)
 
 
-def total_updates(job: LiveJob, feed: DataFrame, delay: int, publish: Handler) -> Stage:
-    """Publishes `(entity, fired_at, cnt)`: a total, `delay` seconds after its oldest news."""
-    arrivals = Intake(job, feed).feeds(
-        _STAGE, lambda tweets, batch: _arrivals(job, tweets, batch), _ARRIVALS
-    )
-    totals = arrivals.groupBy("entity").agg(F.sum("cnt").alias("total"))
+def total_updates(arrivals: DataFrame, delay: int, output: LineOutput) -> Timers:
+    """Timers that publish an all-time total `delay` seconds after its oldest news."""
+    totals = arrivals.where("arrival IS NOT NULL").groupBy("entity").agg(F.expr("sum(cnt) total"))
 
     def advance(news: DataFrame, pending: DataFrame) -> DataFrame:
         arrived = news.where("arrival IS NOT NULL").select("entity", "arrival", "cnt")
@@ -84,29 +128,16 @@ def total_updates(job: LiveJob, feed: DataFrame, delay: int, publish: Handler) -
             .selectExpr("entity", "due", "total - later AS cnt")
         )
 
-    return _timer_stage(job, union_all(arrivals, totals), advance, _TIMERS, publish)
+    return Timers("totals", totals, advance, _TIMERS, F.timestamp_micros("due"), output)
 
 
 def early_counts(
-    job: LiveJob,
-    feed: DataFrame,
-    windows: Windows,
-    delay: int,
-    memory: int | None,
-    publish: Handler,
-) -> Stage:
-    """Publishes `(window_end, entity, cnt, fired_at)` `delay` seconds after the first arrival.
+    spans: DataFrame, windows: Windows, delay: int, memory: int | None, output: LineOutput
+) -> Timers:
+    """Timers that publish a window's count, once, `delay` seconds after its first arrival.
 
-    Windows are remembered forever, or for `memory` seconds of the tweets' time. Older tweets are
-    then quarantined, as nothing would tell whether their windows have been published.
+    Windows are remembered forever, or for the `memory` that `timed_arrivals` was given too.
     """
-
-    def by_span(tweets: DataFrame, batch: Batch) -> DataFrame:
-        recent = without_stale(job, tweets, batch, memory, "too_old")
-        return _arrivals(job, recent, batch, *windows.span("ts"))
-
-    schema = f"{_ARRIVALS}, first_slot bigint, last_slot bigint"
-    spans = Intake(job, feed).feeds(_STAGE, by_span, schema)
     pieces = cut_into_blocks(spans.where(IS_ENTITY), _BLOCK_SLOTS)
     pieces = pieces.withColumn("block_time", windows.end(f"block * {_BLOCK_SLOTS}"))
     if memory is not None:
@@ -131,9 +162,8 @@ def early_counts(
             .where("cnt > 0")
             .selectExpr("entity", "dues[place] due", "cnt", f"block * {_BLOCK_SLOTS} + place slot")
         )
-        timers = counted.union(pending).groupBy("entity", "slot", "due")
-        return timers.agg(F.sum("cnt").alias("cnt")).withColumn("window_end", windows.end("slot"))
+        return sum_by(["entity", "due", "slot"], counted, pending)
 
     dues = per_window(f"min(arrival + {delay * MICROS})", "dues")
     firsts = pieces.groupBy("entity", "block", "block_time").agg(dues).drop("block_time")
-    return _timer_stage(job, union_all(spans, firsts), advance, f"{_TIMERS}, slot bigint", publish)
+    return Timers("counts", firsts, advance, f"{_TIMERS}, slot bigint", windows.end("slot"), output)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tagtide import cli, schemas
-from tagtide.jobs.dashboard import CACHE_LAYOUT
+from tagtide.jobs.serving import open_cache
 from tagtide.plans.statements import statements
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
 from tagtide.sources.text import read_document, read_lines
@@ -14,6 +14,7 @@ from tests.awkward import awkward_tables
 from tests.builders import (
     Inbox,
     archive_frame,
+    at,
     column,
     frame,
     line_time,
@@ -28,6 +29,7 @@ _FEED = "--input {data}/tweet_topic.parquet"
 _LIVE = "--state {work}/state --mode drain"
 _OTHER = "--state {work}/other --mode drain"
 _SERIES = "--series {data}/entity_series.parquet"
+_INDEX = "--index {work}/index"
 _ARCHIVE = "--archive {data}/tweet_archive.parquet"
 _REQUESTS = "--requests {data}/dashboard_requests.parquet"
 _RANGE = "--start 2024-10-19T22:00:00 --stop 2024-10-20T06:00:00"
@@ -39,6 +41,9 @@ WRITING_COMMANDS = [
     f"trends --input {{data}}/tweet_envelopes.parquet {_LIVE} --output {{work}}/counts"
     " --totals-output {work}/totals --stop-list #hot --lateness 600 --bundle 5 --top-output",
     f"early-counts {_FEED} {_LIVE} --output",
+    f"timed-publishing {_FEED} {_LIVE} --delay 30 --output {{work}}/counts --totals-output",
+    f"serve-requests --input {{data}}/dashboard_requests.parquet {_SERIES} {_RANGE} {_LIVE}"
+    " --cache {work}/cache --buckets 3 --output",
     f"arrival-counts {_FEED} {_LIVE} --window-size 60 --output",
     f"on-time-counts {_FEED} {_LIVE} --window-size 20 --output",
     f"distinct-counts {_FEED} {_LIVE} --lateness unlimited --output",
@@ -164,24 +169,63 @@ def test_a_chart_has_its_own_range_and_is_filled_as_asked(spark, run, tmp_path,
 
 
 def test_refused_chart_requests_get_their_error_and_stop_no_other(spark, run, tmp_path):
-    bounds = [(None, None), ("soon", None), ("0001-01-01T00:00:00Z", "9999-01-01T00:00:00Z")]
+    bounds = [(None, None), ("soon", None), ("2024-02-30T00:00:00Z", "2024-10-20T00:00:00Z")]
     requests = [(number, None, "data", ["#a"], *pair) for number, pair in enumerate(bounds)]
     frame(spark, schemas.REQUESTS, requests).write.parquet(str(tmp_path / "requests"))
     options = f"{_SERIES} {_RANGE} --zero-tail --output {{work}}/out"
     run(f"chart-requests --requests {{work}}/requests {options}")
-    answers = [json.loads(line) for line in lines_in(spark, tmp_path / "out")]
-    assert [answer.get("status") for answer in answers] == [None, "lone_bound", "too_long"]
+    answers = [json.loads(line) for line in lines_in(spark, tmp_path / "out/{answers,refused}")]
+    assert [answer.get("status") for answer in answers] == [None, "lone_bound", "bad_time"]
     assert [list(answer["body"]) for answer in answers] == [["entities"], ["error"], ["error"]]
 
 
 @pytest.mark.parametrize(("force", "kept"), [("", (1, "cached")), ("--force", (2, "reloaded"))])
 def test_only_a_forced_refresh_corrects_a_cached_point(spark, run, tmp_path, force, kept):
-    cache = StoredTable(spark, str(tmp_path / "cache"), CACHE_LAYOUT)
+    cache = open_cache(spark, str(tmp_path / "cache"))
     cache.replace(series_frame(spark, [("#old", 10, 1)]).selectExpr("*", "'cached' AS origin"))
     series_frame(spark, [("#old", 10, 2)]).write.parquet(str(tmp_path / "series"))
     tables = "--series {work}/series --cache {work}/cache"
     run(f"refresh-cache {tables} {_REQUESTS} {_RANGE} {force}")
-    assert rows(cache.read()) == [("#old", 10, *kept)]
+    assert rows(cache.read()["entity", "ts", "frequency", "origin"]) == [("#old", 10, *kept)]
+
+
+def test_a_chart_is_drawn_from_published_fragments(spark, run, tmp_path):
+    series_frame(spark, [("#a", 3590, 0), ("#a", 3620, 3)]).write.parquet(str(tmp_path / "series"))
+    publish = "publish-fragments --series {work}/series --fragments {work}/store"
+    run(f"{publish} --only 2024-10-19T22:10:00 2024-10-19T22:20:00")
+    run(publish)
+    span = "--start 2024-10-19T22:59:40 --stop 2030-01-01T00:00:00"
+    places = "--fragments {work}/store --output {work}/out"
+    run(f"chart-fragments --names #a {places} {span} --fill-gaps")
+    bodies = [json.loads(line)["body"] for line in lines_in(spark, tmp_path / "out")]
+    assert [[point["count"] for point in body] for body in bodies] == [[0, 1], [2, 3]]
+
+
+def test_lookups_and_requests_are_answered_from_an_index(spark, run, tmp_path):
+    for mode, count in (("build", 1), ("upsert", 2)):
+        series_frame(spark, [("#a", 10, count)]).write.parquet(str(tmp_path / mode))
+        run(f"index-series --series {{work}}/{mode} {_INDEX} --buckets 2 --mode {mode}")
+    schema = "entity string, start timestamp, stop timestamp"
+    frame(spark, schema, [("#a", at(0), at(20))]).write.parquet(str(tmp_path / "lookups"))
+    for name, option in (("ranges", ""), ("moments", "--as-of stop")):
+        run(f"look-up {_INDEX} --input {{work}}/lookups {option} --output {{work}}/{name}")
+        assert rows(spark.read.parquet(str(tmp_path / name))["ts", "frequency"]) == [(10, 2)]
+    Inbox(spark, tmp_path / "requests", schemas.REQUESTS).add((1, at(20), "data", ["#a"]))
+    tables = "--series {work}/index --indexed --cache {work}/cache --output text:{work}/answers"
+    run(f"serve-requests --input {{work}}/requests {tables} {_RANGE} {_LIVE}")
+    (answer,) = map(json.loads, lines_in(spark, tmp_path / "answers"))
+    assert answer["body"] == {"entities": {"#a": [{"time": line_time(10), "count": 2}]}}
+
+
+def test_a_group_consumes_published_records_and_its_pace_is_shown(spark, run, tmp_path, capsys):
+    Inbox(spark, tmp_path / "records").send((0, "early"), (10, "late"), (5, "later"))
+    run("publish-records --input {work}/records --topic {work}/topic")
+    source = "--input offsets:{work}/topic --begin 2024-10-19T22:00:10"
+    run(f"consume {source} {_LIVE} --output offsets:{{work}}/copy")
+    run(f"consume --input offsets:{{work}}/copy {_OTHER} --output text:{{work}}/out")
+    assert lines_in(spark, tmp_path / "out") == ["late", "later"]
+    run("pace --state {work}/state")
+    assert "copy|" in capsys.readouterr().out
 
 
 def test_recomputing_leaves_out_both_bounds_and_quarantines_rejects(spark, run, tmp_path):

@@ -1,6 +1,5 @@
 """Live jobs publish the same whether or not they are fed in pieces, stopped and made to crash."""
 
-from dataclasses import dataclass, field
 from functools import partial
 
 import pytest
@@ -10,42 +9,25 @@ from pyspark.sql import functions as F
 from tagtide.functions.lines import count_line_fields
 from tagtide.jobs import archiving, collectors, dashboard, loaders, signals, totals, trending
 from tagtide.jobs.chain import feed_to_board, feed_to_series
+from tagtide.jobs.timed import timed_publishing
 from tagtide.operators import boards, lookups
+from tagtide.operators.ticks import TICK_REPORT
 from tagtide.plans.event import SHOW
 from tagtide.plans.statements import statements
 from tagtide.sources.dataset import TABLE_SCHEMAS, Dataset
 from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
 from tagtide.sources.text import read_document
 from tagtide.sources.topics import FolderTopic
+from tagtide.streaming.job import Handover
 from tests.awkward import awkward_tables
 from tests.builders import Inbox, write_dataset
 from tests.comparison import assert_matches_statement, run_statement
+from tests.crashes import CrashingTopic, crashing_after
 
 TABLES = awkward_tables(seed=2)
 STATEMENTS = statements()
 
 
-@dataclass(frozen=True)
-class CrashingTopic(FolderTopic):
-    """Fails once, just after a batch is published and before the job can record that."""
-
-    crashed: list = field(default_factory=list)
-
-    def publish(self, messages, tag):
-        super().publish(messages, tag)
-        if not self.crashed:
-            self.crashed.append(tag)
-            raise ConnectionError("simulated crash")
-
-
-class CrashingTable(StoredTable):
-    """Fails just after every write."""
-
-    def _write(self, kind, change, tag):
-        super()._write(kind, change, tag)
-        raise ConnectionError("simulated crash")
-
-
 @pytest.fixture(scope="module")
 def dataset(spark, tmp_path_factory):
     return Dataset(spark, write_dataset(tmp_path_factory.mktemp("awkward"), TABLES))
@@ -60,12 +42,12 @@ def in_pieces(inbox, table, order):
         yield
 
 
-def run_with_restarts(spark, folder, table, build, build_crashing=None, order=(1, 0)):
+def run_with_restarts(spark, folder, table, build):
     inbox = Inbox(spark, folder / "inbox", TABLE_SCHEMAS[table])
-    pieces, state = in_pieces(inbox, table, order), str(folder / "state")
+    pieces, state = in_pieces(inbox, table, (1, 0)), str(folder / "state")
     next(pieces)
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        (build_crashing or build)(inbox.stream(), state_dir=state).catch_up()
+        build(inbox.stream(), state_dir=state).catch_up()
     next(pieces)
     build(inbox.stream(), state_dir=state).catch_up()
     next(pieces)
@@ -123,6 +105,15 @@ def test_feed_job(spark, dataset, tmp_path, name):
     assert finished.quarantined().count() == len(statuses) - statuses.count("ok")
 
 
+def test_timers_of_both_kinds_and_their_report(spark, dataset, tmp_path):
+    counts, all_time = FolderTopic(f"{tmp_path}/counts"), CrashingTopic(f"{tmp_path}/totals")
+    job = partial(timed_publishing, counts_output=counts, totals_output=all_time)
+    finished = run_with_restarts(spark, tmp_path, "tweet_topic", job)
+    assert_gives("quiet_feed_publishing", finished.log("reports").read(spark, TICK_REPORT), dataset)
+    assert_gives("stream_early_pane", early_counts(counts.records(spark)), dataset)
+    assert_gives("stream_totals_updates", total_updates(all_time.records(spark)), dataset)
+
+
 def test_burst_alerts(spark, dataset, tmp_path):
     output = CrashingTopic(str(tmp_path / "output"))
     job = partial(patient(signals.burst_alerts), output=output, stop=dataset.term_list("stop"))
@@ -164,12 +155,20 @@ def test_relay(spark, dataset, tmp_path):
 
 
 def load_with_restarts(dataset, folder, source, job, layout, seed=None, order=(1, 0)):
-    table = StoredTable(dataset.spark, str(folder / "table"), layout)
+    """Load a third at a time. After the first two, every query loses the record of its last batch,
+    as if it had crashed just after writing it."""
+    table, state = StoredTable(dataset.spark, str(folder / "table"), layout), folder / "state"
     if seed:
         table.replace(dataset.table(seed))
-    crashing = CrashingTable(dataset.spark, str(folder / "table"), layout)
-    builds = partial(job, table=table), partial(job, table=crashing)
-    return table, run_with_restarts(dataset.spark, folder, source, *builds, order=order)
+    inbox = Inbox(dataset.spark, folder / "inbox", TABLE_SCHEMAS[source])
+    for piece, _ in enumerate(in_pieces(inbox, source, order)):
+        lost = list(state.glob(f"checkpoints/*/commits/{piece - 1}"))
+        assert lost or not piece
+        for commit in lost:
+            commit.unlink()
+            commit.with_name(f".{commit.name}.crc").unlink()
+        finished = job(inbox.stream(), table=table, state_dir=str(state)).drain()
+    return table, finished
 
 
 def on_channel(channel, job):
@@ -230,7 +229,10 @@ def test_resumed_totals_ignore_a_replay_of_the_whole_topic(spark, dataset, tmp_p
     for records in (TABLES["tweet_topic"][:100], TABLES["tweet_topic"]):
         inbox.add(*records)
         archive = dataset.table("tweet_archive")
-        totals.resumed_totals(archive, inbox.stream(), table, str(tmp_path / "state")).catch_up()
+        job = totals.resumed_totals(archive, inbox.stream(), table, str(tmp_path / "state"))
+        with crashing_after(Handover, "append"), pytest.raises(StreamingQueryException):
+            job.catch_up()
+        job.catch_up()
     assert_gives("stream_totals_resume", totals.read_totals(spark, table), dataset)
 
 

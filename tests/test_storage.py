@@ -1,7 +1,7 @@
-"""Stored tables, logs, documents, topics and the shared folder."""
+"""Stored tables, logs, documents and the shared folder."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from dataclasses import astuple
 from pathlib import Path
 from threading import Barrier
 from types import SimpleNamespace
@@ -11,14 +11,26 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tagtide import frames, schemas
+from tagtide.functions.ids import IdSpan, id_spans, in_spans
 from tagtide.functions.times import TimeRange
 from tagtide.functions.windows import Windows
-from tagtide.jobs import archiving, history
-from tagtide.jobs.loaders import upsert_points
+from tagtide.jobs import archiving, history, loaders
+from tagtide.operators.archive import not_yet_stored
 from tagtide.sources import text, topics
-from tagtide.sources.folders import BatchLog
-from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
-from tests.builders import archive_frame, at, column, frame, rows, series_frame, tweet
+from tagtide.sources.folders import BatchLog, Folder
+from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, Layout, StoredTable, read_table
+from tests.builders import (
+    Inbox,
+    archive_frame,
+    at,
+    column,
+    frame,
+    line_time,
+    rows,
+    series_frame,
+    tweet,
+)
+from tests.inspection import data_files, scanned
 
 POINTS = [("#a", 10, 1), ("#a", 10, 2), ("#b", 10, 3), ("#b", 4000, 4)]
 
@@ -28,100 +40,191 @@ def table(spark, tmp_path):
     return StoredTable(spark, str(tmp_path), SERIES_LAYOUT).replace(series_frame(spark, POINTS))
 
 
-def test_an_upsert_replaces_all_rows_of_a_key_and_rewrites_only_its_hour(spark, table):
-    before = table.read()
+@pytest.fixture
+def load(spark, table, tmp_path_factory):
+    """Appends points to the table as one more batch of a live loader."""
+    work = tmp_path_factory.mktemp("loader")
+    inbox = Inbox(spark, work / "inbox")
+
+    def run(*points):
+        inbox.send(*[(0, f"{line_time(time)},{name},{count}") for name, time, count in points])
+        loaders.append_lines(inbox.stream(), table, str(work / "state")).catch_up()
+
+    return run
+
+
+def test_an_upsert_replaces_all_rows_of_a_key_and_writes_only_its_own(spark, table, tmp_path):
+    before, files = table.read(), data_files(tmp_path)
     for _ in range(2):
-        upsert_points(series_frame(spark, [("#a", 10, 9)]), table)
+        table.upsert(series_frame(spark, [("#a", 10, 9)]))
         assert rows(table.read()) == [("#a", 10, 9), *POINTS[2:]]
     assert rows(before) == POINTS
-    assert {Path(path).name for path in table.superseded_paths()} == {"hour=2024-10-19T22"}
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - files)).count() == 2
 
 
-class Interrupted(StoredTable):
-    """A table on which another writer acts once, between a write's read and its commit."""
+@pytest.fixture
+def interrupt(monkeypatch):
+    """Lets other writers act, each once, between a write's read and its commit."""
+    stage, others = Folder.stage, []
 
-    def __init__(self, spark, path, layout, other_writer):
-        super().__init__(spark, str(path), layout)
-        self.interruptions = [lambda: other_writer(StoredTable(spark, str(path), layout))]
+    def staged_and_interrupted(folder, *args, **options):
+        staged = stage(folder, *args, **options)
+        if others and (folder / "editions").exists():
+            others.pop()()
+        return staged
 
-    def _commit(self, staged):
-        while self.interruptions:
-            self.interruptions.pop()()
-        super()._commit(staged)
+    monkeypatch.setattr(Folder, "stage", staged_and_interrupted)
+    return others.append
 
 
-def test_an_append_during_an_upsert_survives_it(spark, table, tmp_path):
-    live = series_frame(spark, [("#c", 10, 5)])
-    busy = Interrupted(spark, tmp_path, SERIES_LAYOUT, lambda other: other.append(live))
-    upsert_points(series_frame(spark, [("#a", 10, 9)]), busy)
-    assert rows(table.read()) == [("#a", 10, 9), *POINTS[2:], ("#c", 10, 5)]
-    upsert_points(series_frame(spark, [("#b", 10, 8)]), table)
-    assert rows(table.read()) == [("#a", 10, 9), ("#b", 10, 8), POINTS[3], ("#c", 10, 5)]
+def test_an_append_during_an_upsert_survives_it(spark, table, load, interrupt):
+    interrupt(lambda: load(("#c", 10, 5), ("#a", 10, 6)))
+    table.upsert(series_frame(spark, [("#a", 10, 9)]))
+    assert rows(table.read()) == [("#a", 10, 6), ("#a", 10, 9), *POINTS[2:], ("#c", 10, 5)]
+    table.upsert(series_frame(spark, [("#b", 10, 8), ("#a", 10, 7)]))
+    assert rows(table.read()) == [("#a", 10, 7), ("#b", 10, 8), POINTS[3], ("#c", 10, 5)]
 
 
-def test_of_two_upserts_at_once_the_later_is_computed_again(spark, table, tmp_path):
-    rival = partial(upsert_points, series_frame(spark, [("#b", 10, 8)]))
-    busy = Interrupted(spark, tmp_path, SERIES_LAYOUT, rival)
-    upsert_points(series_frame(spark, [("#a", 10, 9)]), busy)
+def test_two_upserts_at_once_both_take_effect(spark, table, interrupt):
+    interrupt(lambda: table.upsert(series_frame(spark, [("#b", 10, 8)])))
+    table.upsert(series_frame(spark, [("#a", 10, 9)]))
     assert rows(table.read()) == [("#a", 10, 9), ("#b", 10, 8), POINTS[3]]
 
 
-def test_an_append_during_a_backfill_survives_it(spark, table, tmp_path, tmp_path_factory):
-    live = series_frame(spark, [("#c", 10, 5)])
-    busy = Interrupted(spark, tmp_path, SERIES_LAYOUT, lambda other: other.append(live))
+def test_an_append_during_a_backfill_survives_it(spark, table, interrupt, tmp_path_factory):
+    interrupt(lambda: table.append(series_frame(spark, [("#c", 10, 5)])))
     archive, span = archive_frame(spark, [(5, tweet(5, "#a"))]), TimeRange(at(-60), at(60))
     lines = topics.FolderTopic(str(tmp_path_factory.mktemp("lines")))
-    history.backfill(archive, span, at(0), lines, busy, Windows.fixed(10))
+    history.backfill(archive, span, at(0), lines, table, Windows.fixed(10))
     assert rows(table.read()) == [("#a", 10, 1), *POINTS[2:], ("#c", 10, 5)]
 
 
-def test_an_append_during_a_compaction_survives_it(spark, tmp_path):
+def test_an_append_during_a_compaction_survives_it(spark, tmp_path, interrupt):
     tweets = archive_frame(spark, [(0, "{}"), (1, "{}")])
     first, second = tweets.where("id = 1"), tweets.where("id = 2")
-    archive = StoredTable(spark, str(tmp_path), ARCHIVE_LAYOUT).append(first).append(first)
-    archiving.compact(Interrupted(spark, tmp_path, ARCHIVE_LAYOUT, lambda t: t.append(second)))
+    archive = StoredTable(spark, str(tmp_path), ARCHIVE_LAYOUT).replace(first).append(first)
+    interrupt(lambda: archive.append(second))
+    archiving.compact(archive)
     assert column(archive.read().select("id")) == [1, 2]
 
 
-def test_writers_that_race_each_get_a_number_of_their_own(spark, tmp_path):
-    together = Barrier(4)
+def test_a_live_loader_and_a_repair_carry_on_through_a_consolidation(spark, table, load, interrupt):
+    def meanwhile():
+        load(("#c", 20, 2))
+        table.upsert(series_frame(spark, [("#b", 10, 8)]))
 
-    def append(number):
-        table = Interrupted(spark, tmp_path, SERIES_LAYOUT, lambda _: together.wait(120))
-        table.append(series_frame(spark, [("#a", 0, number)]))
+    load(("#c", 10, 1))
+    table.upsert(series_frame(spark, [("#a", 10, 9)]))
+    interrupt(meanwhile)
+    table.consolidate()
+    load(("#c", 30, 3))
+    assert len(table.superseded_paths()) == 3
+    for path in table.superseded_paths():
+        for file in data_files(Path(path)):
+            file.write_text("not needed")
+    repaired = [("#a", 10, 9), ("#b", 10, 8), POINTS[3]]
+    assert rows(table.read()) == [*repaired, ("#c", 10, 1), ("#c", 20, 2), ("#c", 30, 3)]
 
-    with ThreadPoolExecutor(4) as pool:
-        list(pool.map(append, range(4)))
-    stored = StoredTable(spark, str(tmp_path), SERIES_LAYOUT).read()
-    assert column(stored.select("frequency")) == [0, 1, 2, 3]
 
+def test_writers_that_race_all_succeed(spark, table, interrupt):
+    together = Barrier(4)
+    for _ in range(4):
+        interrupt(lambda: together.wait(120))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(table.append, [series_frame(spark, [("#c", 0, n)]) for n in range(4)]))
+    assert column(table.read().where("entity = '#c'").select("frequency")) == [0, 1, 2, 3]
+
+
+def test_a_read_asks_no_more_of_the_file_system_after_many_batches(
+    spark, table, load, tmp_path, monkeypatch
+):
+    def read_and_count_folders():
+        opened, open_folder = [], Folder.__init__
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "__init__", lambda *args: opened.append(open_folder(*args)))
+            return StoredTable(spark, str(tmp_path), SERIES_LAYOUT).read().count(), len(opened)
+
+    load(("#c", 0, 0))
+    size, folders = read_and_count_folders()
+    for number in range(1, 11):
+        load(("#c", 0, number))
+    assert read_and_count_folders() == (size + 10, folders)
+    assert [path.name for path in tmp_path.glob("rows/streams/*/_spark_metadata/*.compact")] == [
+        "9.compact"
+    ]
+
+
+def test_a_file_that_the_sink_has_not_committed_is_not_read(table, load, tmp_path):
+    load(("#c", 0, 1))
+    (committed,) = data_files(tmp_path / "rows/streams")
+    committed.with_name("part-left-by-a-lost-task.parquet").write_bytes(committed.read_bytes())
+    assert rows(table.read()) == [*POINTS, ("#c", 0, 1)]
 
-def test_the_id_index_follows_the_archive_and_opens_only_the_ranges_asked_for(spark, tmp_path):
-    def tweets(*ids):
-        return frame(spark, schemas.ARCHIVE, [(number,) for number in ids])
 
+def test_the_archive_is_known_to_sql_with_the_rows_of_all_its_writers(spark, tmp_path):
     archive = StoredTable(spark, str(tmp_path / "archive"), ARCHIVE_LAYOUT)
-    index = StoredTable(spark, str(tmp_path / "ids"), archiving.ID_LAYOUT)
-    index.mirror(archive).mirror(archive.append(tweets(1, 2**50, 2**60)))
-    index.mirror(archive.append(tweets(2))).mirror(archive)
-    assert column(index.read_hours_of(tweets(3, 2**60))) == [1, 2, 2**60]
-    assert column(index.mirror(archive.replace(tweets(7))).read()) == [7]
-
-
-def test_a_failed_write_changes_nothing_and_can_be_repeated(table):
+    assert archiving.initialise(archive, "tweets") and spark.table("tweets").isEmpty()
+    archive.append(archive_frame(spark, [(0, "{}")])).consolidate()
+    archive.append(archive_frame(spark, [(0, "{}"), (4000, "{}")]).where("id = 2"))
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.send((0, tweet(0, id=2)), (0, tweet(0, id=3)))
+    archiving.ingest(inbox.stream(), archive, str(tmp_path / "state")).catch_up()
+    assert not archiving.initialise(archive, "tweets")
+    assert column(spark.sql("SELECT id FROM tweets")) == [1, 2, 3]
+    assert archiving.initialise(archive, "tweets", force=True) and spark.table("tweets").isEmpty()
+
+
+class SmallRowGroups(Layout):
+    def options(self):
+        return super().options() | {"parquet.block.size": "20000"}
+
+
+def test_old_ids_among_new_ones_read_only_the_row_groups_that_hold_them(spark, tmp_path):
+    second = 1000 << 22
+    archive = StoredTable(spark, str(tmp_path), SmallRowGroups(*astuple(ARCHIVE_LAYOUT)))
+    stored = frame(spark, schemas.ARCHIVE, [(n * second,) for n in range(40_000)])
+    archive.append(stored.coalesce(1))
+    fresh = [n * second for n in range(40_000, 40_100)]
+
+    def look_up(*old):
+        batch = frame(spark, "id bigint", [(key,) for key in [*old, *fresh]])
+        new = column(not_yet_stored(batch, archive.read_ids, ["id"]))
+        return new, scanned(archive.read_ids(id_spans(batch)).select("id"), "numOutputRows")
+
+    # The first id lies within a row group's least and greatest, so only its Bloom filter can tell.
+    assert look_up(7 * second + 1) == ([7 * second + 1, *fresh], 0)
+    new, read = look_up(7 * second)
+    assert new == fresh and 0 < read < 4000
+
+
+def test_spans_of_ids_leave_out_the_widest_gaps_and_lose_no_id(spark):
+    ids = [-(2**63), 5, 9, 2**40, 2**50, 2**50 + 2**39, 2**63 - 1, None]
+    assert id_spans(frame(spark, "id bigint", zip(ids)), max_spans=4) == [
+        IdSpan(-(2**63), -(2**63), 1),
+        IdSpan(5, 2**40, 3),
+        IdSpan(2**50, 2**50 + 2**39, 2),
+        IdSpan(2**63 - 1, 2**63 - 1, 1),
+    ]
+    scattered = spark.range(20_000).selectExpr("xxhash64(id) AS id")
+    spans = id_spans(scattered)
+    assert len(spans) <= 128 and scattered.where(in_spans("id", spans)).count() == 20_000
+
+
+@pytest.mark.parametrize("write", ["append", "upsert", "replace"])
+def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, write):
     failing = table.read().selectExpr("entity", "ts", "10 div (frequency - 4) AS frequency")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.rewrite_hours(lambda _: failing, "repair")
+        getattr(table, write)(failing)
     assert rows(table.read()) == POINTS
-    table.rewrite_hours(lambda old: old.read().where("frequency > 1"), "repair")
-    assert rows(table.read()) == POINTS[1:]
+    getattr(table, write)(series_frame(spark, [("#c", 0, 1)]))
+    assert rows(table.read()) == [*([] if write == "replace" else POINTS), ("#c", 0, 1)]
 
 
 def test_a_replayed_append_is_ignored(spark, table):
     for _ in range(2):
         table.append(series_frame(spark, [("#c", 0, 1)]), "load-7")
     assert rows(table.read()) == [*POINTS, ("#c", 0, 1)]
-    assert rows(table.read_appended("load-7")) == [("#c", 0, 1)]
+    assert rows(table.read_appended()) == [("#c", 0, 1)]
 
 
 def test_consolidating_keeps_the_rows_and_still_ignores_replays(spark, table):
@@ -138,7 +241,7 @@ def test_creating_keeps_an_existing_table_unless_forced(table):
 
 def test_a_range_opens_only_the_files_of_its_hours(spark, table, tmp_path):
     nearby = read_table(spark, str(tmp_path), SERIES_LAYOUT, TimeRange(at(3700), at(3800)))
-    assert {Path(path).parent.name for path in nearby.inputFiles()} == {"hour=2024-10-19T23"}
+    assert scanned(nearby, "numFiles") == 1 and rows(nearby) == POINTS[3:]
 
 
 def test_plain_parquet_can_be_read_but_is_not_written_to(spark, tmp_path):
@@ -172,32 +275,6 @@ def test_new_documents_replace_all_earlier_ones(spark, tmp_path):
     assert found == ["né", "new", None]
 
 
-def test_addresses_choose_the_kind_of_topic():
-    assert topics.open_topic("kafka://a:1,b:2/tweets") == topics.KafkaTopic("a:1,b:2", "tweets")
-    assert topics.open_topic("hdfs:///tweets") == topics.FolderTopic("hdfs:///tweets")
-    with pytest.raises(ValueError):
-        topics.open_topic("kafka://a:1")
-
-
-def as_delivered(messages):
-    """The rows that the Kafka connector would read back for these messages."""
-    position = ["1 AS partition", "2L AS offset", "timestamp'2024-10-19 22:00:05Z' AS timestamp"]
-    return messages.selectExpr("*", "binary(NULL) AS key", *position)
-
-
-def test_lines_survive_the_form_of_the_kafka_connector(spark):
-    sent = topics.lines_to_kafka(frame(spark, "line string", [("é,😀",)]), "tag")
-    assert rows(topics.records_from_kafka(as_delivered(sent))) == [(131073, 5, None, "é,😀")]
-
-
-def test_envelopes_survive_the_form_of_the_kafka_connector(spark):
-    sent = topics.envelopes_to_kafka(
-        frame(spark, schemas.ENVELOPES, [(1, at(0), "QQ==", ("12",))]), "tag"
-    )
-    received = topics.envelopes_from_kafka(as_delivered(sent))
-    assert rows(received.select("data_b64", "attrs.timestamp_ms")) == [("QQ==", "12")]
-
-
 def test_scratch_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in frames.scratch_folder(spark, "work")
 
