@@ -90,7 +90,7 @@ class Sentinels(NamedTuple):
 
 @dataclass(frozen=True)
 class Infilling:
-    """Where texts may be cut, the percentage that is, and how many of those lead with the suffix."""
+    """Where texts may be cut, the percentage that is, and that of those which lead with the end."""
 
     unit: str = "line"
     rate: int = 100

@@ -50,9 +50,8 @@ _HITS = "query_id long, doc_id long, score long"
 # Impacts stay below a million, and a sketch holds them rounded up to one of 255 steps.
 _IMPACT_STEP = math.ceil(10**6 / 255)
 # Terms are runs of digits, ASCII letters and anything beyond ASCII. Only A to Z are lower-cased.
-_TERM_BYTES = np.frombuffer(
-    bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower(), np.uint8
-)
+_KEPT_BYTES = bytes(code if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
+_TERM_BYTES = np.frombuffer(_KEPT_BYTES.lower(), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -124,7 +123,9 @@ class QueryBlock:
 class Page:
     """Some documents' impacts, both exactly and folded into sketches, ready for one block."""
 
-    def __init__(self, texts: pa.Array, block: QueryBlock, ranking: Bm25, sketch: MaxSketch) -> None:
+    def __init__(
+        self, texts: pa.Array, block: QueryBlock, ranking: Bm25, sketch: MaxSketch
+    ) -> None:
         words, self._block = terms_of(texts), block
         self._keys, counts = _postings(words)
         rows, codes = self._keys >> 32, self._keys.astype(np.int32)

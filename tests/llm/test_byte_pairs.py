@@ -23,9 +23,9 @@ SIGNS = [*"aeSt7'.!é中́ \u0085\x1c\x00😀  \t\n\r", "'ll", "'s", "<|endofte
 
 def by_scanning(piece, ranks):
     parts = [piece[at : at + 1] for at in range(len(piece))]
-    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-        _, at = min(pairs)
-        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    while pairs := [(at, a + b) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        at, merged = min(pairs, key=lambda pair: ranks[pair[1]])
+        parts[at : at + 2] = [merged]
     return [ranks[part] for part in parts]
 
 
@@ -57,7 +57,8 @@ def test_ids_equal_those_of_the_library(name):
     for texts in (common, common[:300] + brand_new, [None], [""]):
         ids, bounds = codec.encode(pa.array(texts, pa.string()))
         assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [encode(t or "") for t in texts]
-        assert codec.decode(to_blobs(ids, bounds)).to_pylist() == [(t or "").encode() for t in texts]
+        decoded = codec.decode(to_blobs(ids, bounds))
+        assert decoded.to_pylist() == [(text or "").encode() for text in texts]
 
 
 def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it():

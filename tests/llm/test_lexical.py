@@ -36,15 +36,11 @@ def all_scores(texts, queries, k1=20, b=50):
 
 
 def brute_force(docs, queries, k, **settings):
-    ids, texts = zip(*docs)
-    return [
-        (number, rank, doc_id, -negated)
-        for number, scores in enumerate(all_scores(texts, queries, **settings))
-        for rank, (negated, doc_id) in enumerate(
-            sorted((-score, key) for key, score in zip(ids, scores) if score and key is not None)[:k],
-            1,
-        )
-    ]
+    (ids, texts), lists = zip(*docs), []
+    for number, scores in enumerate(all_scores(texts, queries, **settings)):
+        found = sorted((-own, key) for key, own in zip(ids, scores) if own and key is not None)
+        lists += [(number, at + 1, key, -negated) for at, (negated, key) in enumerate(found[:k])]
+    return lists
 
 
 @pytest.mark.parametrize(
@@ -57,7 +53,8 @@ def test_lists_equal_brute_force(spark, ranking, sketch, block_bytes):
     docs = list(enumerate([*texts, *(prose(number, number % 70) for number in range(200))], -50))
     queries = [*ODD_TEXTS, prose("copy", 5), prose("long", 3000), "BA,ba;Ba_zzz", "unheard"]
     queries += [prose(f"query {number}", 6) for number in range(40)]
-    corpus, asked = documents(spark, docs[::-1]).repartition(3), questions(spark, enumerate(queries))
+    corpus = documents(spark, docs[::-1]).repartition(3)
+    asked = questions(spark, enumerate(queries))
     found = rank_documents(corpus, asked, 7, ranking, sketch, block_bytes)
     assert rows(found) == brute_force(docs, queries, 7, k1=ranking.k1_tenths, b=ranking.b_percent)
 
@@ -65,7 +62,8 @@ def test_lists_equal_brute_force(spark, ranking, sketch, block_bytes):
 def test_a_task_carries_its_thresholds_and_ties_from_page_to_page(spark):
     docs = [(-number, prose(number % 1500, 4)) for number in range(5000)]
     queries = [prose(number, 4) for number in range(5)]
-    found = rank_documents(documents(spark, docs).coalesce(1), questions(spark, enumerate(queries)), 2)
+    corpus = documents(spark, docs).coalesce(1)
+    found = rank_documents(corpus, questions(spark, enumerate(queries)), 2)
     assert rows(found) == brute_force(docs, queries, 2)
 
 
