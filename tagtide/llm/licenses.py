@@ -1,13 +1,14 @@
 """Find license notices with an exact set-similarity join between text blocks and templates.
 
-A block matches a template if it holds enough of the template's distinct words, in any order. The
-words are ranked by how many blocks of the whole corpus hold them, rarest first, and three filters
+The tokens of the join are shingles, pairs of consecutive words, so a template's words count only
+in their order. A block matches a template if it holds enough of the template's distinct shingles.
+These are ranked by how many blocks of the whole corpus hold them, rarest first, and three filters
 that lose no match come before the exact count (Xiao et al., "Efficient Similarity Joins for Near
 Duplicate Detection", 2008):
 
-- prefix: a matching block shares one of the template's first `size - needed + 1` words;
-- length: it holds at least `needed` words of the templates' vocabulary;
-- position: from the first word that they share, both still have `needed` words.
+- prefix: a matching block shares one of the template's first `size - needed + 1` shingles;
+- length: it holds at least `needed` shingles of the templates' vocabulary;
+- position: from the first shingle that they share, both still have `needed` shingles.
 
 Everything is a built-in expression. Texts are never shuffled; only matches are.
 """
@@ -16,6 +17,7 @@ import math
 import re
 from collections.abc import Sequence
 from fractions import Fraction
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +45,11 @@ class Notice(NamedTuple):
         """The wording's words, split like those of a text."""
         return re.findall(WORD, self.wording.encode().lower().decode())
 
+    @property
+    def shingles(self) -> list[str]:
+        """The wording's distinct pairs of consecutive words."""
+        return sorted(set(map(" ".join, pairwise(self.words))))
+
 
 # Names of licenses, which count where their words stand in a row.
 PHRASES = (
@@ -54,9 +61,10 @@ PHRASES = (
 
 # Sentences from the standard notices of public licenses, and their usual short forms.
 TEMPLATES = (
+    Notice("agpl", "GNU Affero General Public License"),
     Notice("all-rights-reserved", "All rights reserved."),
-    Notice("apache", "under the Apache License"),
-    Notice("apache", "Apache License, Version 2.0, http://www.apache.org/licenses/LICENSE-2.0"),
+    Notice("apache", "Apache License"),
+    Notice("apache", "http://www.apache.org/licenses/LICENSE-2.0"),
     Notice(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
@@ -65,26 +73,29 @@ TEMPLATES = (
     Notice("cc-by", "Creative Commons Attribution"),
     Notice("cc-by-nc", "CC BY-NC"),
     Notice("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    Notice("cc-by-nc-nd", "CC BY-NC-ND"),
+    Notice("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives"),
+    Notice("cc-by-nc-sa", "CC BY-NC-SA"),
+    Notice("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+    Notice("cc-by-nd", "CC BY-ND"),
+    Notice("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     Notice("cc-by-sa", "CC BY-SA"),
     Notice("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     Notice("cc0", "CC0 1.0 Universal Public Domain Dedication"),
-    Notice(
-        "gpl",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation",
-    ),
     Notice("gpl", "GNU General Public License"),
     Notice(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
     ),
+    Notice("lgpl", "GNU Lesser General Public License"),
+    Notice("lgpl", "GNU Library General Public License"),
     Notice(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files",
     ),
-    Notice("mit", "under the MIT License"),
+    Notice("mit", "MIT License"),
     Notice("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     Notice("unlicense", "This is free and unencumbered software released into the public domain."),
 )
@@ -95,37 +106,45 @@ def _overlap_needed(size: int, threshold: float) -> int:
 
 
 def _blocks(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """`(doc_id, text_hash, block, words)`: the distinct words of the vocabulary in each block."""
+    """`(doc_id, text_hash, block, shingles)`: those of the vocabulary that each block holds."""
     passages = F.posexplode(F.split(ascii_lower(or_empty("text")), BLOCK_END))
     blocks = docs.select("doc_id", F.xxhash64("text"), passages)
     blocks = blocks.toDF("doc_id", "text_hash", "block", "passage")
-    known = F.filter(words_of(F.col("passage"), WORD), lambda word: word.isin(vocabulary))
-    blocks = with_column_once(blocks, "words", F.array_distinct(known)).drop("passage")
-    return store(blocks.where(F.size("words") > 0), "blocks")
+    openers = sorted({shingle.partition(" ")[0] for shingle in vocabulary})
+
+    def shingles(words: Column) -> Column:
+        def at(word: Column, place: Column) -> Column:
+            return F.when(word.isin(openers), F.concat(word, F.lit(" "), F.get(words, place + 1)))
+
+        return F.filter(F.transform(words, at), lambda shingle: shingle.isin(vocabulary))
+
+    known = F.array_distinct(let(words_of(F.col("passage"), WORD), shingles))
+    blocks = with_column_once(blocks, "shingles", known).drop("passage")
+    return store(blocks.where(F.size("shingles") > 0), "blocks")
 
 
 def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The vocabulary by the number of blocks that hold a word: one collected row per word."""
-    counts = dict(blocks.select(F.explode("words")).groupBy("col").count().collect())
-    return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
+    """The vocabulary by the number of blocks that hold a shingle: one collected row for each."""
+    counts = dict(blocks.select(F.explode("shingles")).groupBy("col").count().collect())
+    return sorted(vocabulary, key=lambda shingle: (counts.get(shingle, 0), shingle))
 
 
 def _prefix_index(
     blocks: DataFrame, templates: Sequence[Notice], order: Column, threshold: float
 ) -> DataFrame:
-    """One row per template and word of its prefix, with the word's place in the template."""
+    """One row per template and shingle of its prefix, with the shingle's place in the template."""
     rows = [
         F.struct(
             F.lit(number).alias("template"),
             F.lit(template.label).alias("label"),
-            F.array_intersect(order, F.lit(template.words)).alias("wanted"),
-            F.lit(_overlap_needed(len(set(template.words)), threshold)).alias("needed"),
+            F.array_intersect(order, F.lit(template.shingles)).alias("wanted"),
+            F.lit(_overlap_needed(len(template.shingles), threshold)).alias("needed"),
         )
         for number, template in enumerate(templates)
     ]
     prefix = F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)
     listed = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-    return listed.select("*", F.posexplode(prefix).alias("template_at", "word"))
+    return listed.select("*", F.posexplode(prefix).alias("template_at", "shingle"))
 
 
 def match_templates(
@@ -133,28 +152,28 @@ def match_templates(
 ) -> DataFrame:
     """`(doc_id, text_hash, block, template, label, containment)` for every block that matches.
 
-    `containment` is the share of the template's distinct words that the block holds, and a match
+    `containment` is the share of the template's distinct shingles that the block holds, and a match
     reaches the threshold. Blocks and templates are numbered from 0. `text_hash` tells apart
     different texts with one `doc_id`. A repeated row repeats its matches.
     """
-    if not (0 < threshold <= 1 and templates and all(template.words for template in templates)):
-        raise ValueError("Give a threshold above 0 and up to 1, and templates that have words")
-    vocabulary = sorted({word for template in templates for word in template.words})
+    if not (0 < threshold <= 1 and templates and all(notice.shingles for notice in templates)):
+        raise ValueError("Give a threshold above 0 and up to 1, and templates of two words or more")
+    vocabulary = sorted({shingle for template in templates for shingle in template.shingles})
     blocks = _blocks(docs, vocabulary)
-    order = F.split(F.lit(" ".join(_rarest_first(blocks, vocabulary))), " ")
+    order = F.split(F.lit(",".join(_rarest_first(blocks, vocabulary))), ",")
     index = broadcast_if_small(_prefix_index(blocks, templates, order, threshold))
-    indexed = [row.word for row in index.select("word").distinct().collect()]
+    indexed = [row.shingle for row in index.select("shingle").distinct().collect()]
     probes = (
-        blocks.where(F.exists("words", lambda word: word.isin(indexed)))
-        .withColumn("words", F.array_intersect(order, "words"))
-        .select("*", F.posexplode("words").alias("block_at", "word"))
+        blocks.where(F.exists("shingles", lambda shingle: shingle.isin(indexed)))
+        .withColumn("shingles", F.array_intersect(order, "shingles"))
+        .select("*", F.posexplode("shingles").alias("block_at", "shingle"))
     )
-    long_enough = F.size("words") >= F.col("needed")
-    enough_left = F.size("words") - F.col("block_at") >= F.col("needed")
-    first_shared = ~F.arrays_overlap(F.slice("wanted", 1, "template_at"), "words")
-    overlap = F.size(F.array_intersect("wanted", "words"))
+    long_enough = F.size("shingles") >= F.col("needed")
+    enough_left = F.size("shingles") - F.col("block_at") >= F.col("needed")
+    first_shared = ~F.arrays_overlap(F.slice("wanted", 1, "template_at"), "shingles")
+    overlap = F.size(F.array_intersect("wanted", "shingles"))
     return (
-        probes.join(index, "word")
+        probes.join(index, "shingle")
         .where(long_enough & enough_left & first_shared & (overlap >= F.col("needed")))
         .withColumn("containment", overlap / F.size("wanted"))
         .select("doc_id", "text_hash", "block", "template", "label", "containment")

@@ -3,6 +3,7 @@
 import random
 import re
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 
@@ -14,20 +15,23 @@ from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, split, with_
 
 @pytest.mark.parametrize("threshold", ["0.3", "0.7", "1"])
 def test_the_filters_lose_no_match(spark, threshold):
-    make, words = random.Random(0), [f"w{number}" for number in range(25)]
+    make, words = random.Random(0), [f"w{number}" for number in range(5)]
 
     def some(count):
-        return " ".join(make.choices(words, range(25, 0, -1), k=count))
+        return " ".join(make.choices(words, range(5, 0, -1), k=count))
 
-    templates = [Notice(f"t{number}", some(number + 1)) for number in range(14)]
+    def pairs(text):
+        return set(pairwise(text.split()))
+
+    templates = [Notice(f"t{number}", some(number + 2)) for number in range(14)]
     texts = [[some(make.randrange(1, 30)) for _ in range(3)] for _ in range(60)]
     docs = documents(spark, enumerate("\n\n".join(blocks) for blocks in texts))
     expected = [
         (doc_id, at, number, float(share))
         for doc_id, blocks in enumerate(texts)
         for at, block in enumerate(blocks)
-        for number, wanted in enumerate(set(template.words) for template in templates)
-        if (share := Fraction(len(wanted & set(block.split())), len(wanted))) >= Fraction(threshold)
+        for number, wanted in enumerate(pairs(template.wording) for template in templates)
+        if (share := Fraction(len(wanted & pairs(block)), len(wanted))) >= Fraction(threshold)
     ]
     matches = licenses.match_templates(docs, templates, float(threshold))
     assert rows(matches.select("doc_id", "block", "template", "containment")) == expected
@@ -36,18 +40,54 @@ def test_the_filters_lose_no_match(spark, threshold):
 def test_phrases_give_places_and_templates_add_labels(spark):
     wrapped = "# This is free and unencumbered\n# code released into the\n# public domain."
     texts = {
-        "The MIT\nLicense; cc-by CC_BY": (7, 3, 1, 5, "cc-by,mit", "cc-by,mit", 0),
+        "The MIT\nLicense; cc-by CC_BY": (7, 3, 1, 5, "cc-by,mit", "cc-by,mit", 1),
         "Licensed under CC BY-NC 4.0.": (7, 1, 2, 2, "cc-by", "cc-by,cc-by-nc", 1),
-        wrapped: (11, 0, None, None, "", "unlicense", 10 / 11),
+        wrapped: (11, 0, None, None, "", "unlicense", 8 / 10),
         "All rights.\nReserved": (3, 0, None, None, "", "", 0),
         "summit license, mit licenseé, apache\u00a0license cc": (6, 0, None, None, "", "", 0),
-        prose(0, 50_000) + " apache license": (50_002, 1, 50_000, 50_000, "apache", "apache", 0),
+        prose(0, 50_000) + " apache license": (50_002, 1, 50_000, 50_000, "apache", "apache", 1),
     }
     scanned = licenses.scan_licenses(documents(spark, enumerate(texts)))
     assert [row[1:] for row in rows(scanned)] == list(texts.values())
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(scanned))
 
 
+def test_the_words_of_a_notice_count_only_in_their_order(spark):
+    labels = {
+        "The MIT student parked under a bridge without a driving license": "",
+        "We reserved a table for all of us and talked about human rights": "",
+        "Sent by Bob, cc Ann, from Raleigh, NC": "",
+        "modify it under the terms of the GNU Lesser General Public License as published": "lgpl",
+        "// See the GNU Affero General\n// Public License for details": "agpl",
+        "Shared as CC BY-NC-ND 4.0": "cc-by,cc-by-nc,cc-by-nc-nd",
+        "Permission is hereby granted, free of charge, to any one obtaining a copy of this"
+        " software and associated documentation files": "mit",
+    }
+    scanned = licenses.scan_licenses(documents(spark, enumerate(labels)))
+    assert rows(scanned["doc_id", "labels"]) == list(enumerate(labels.values()))
+
+
+def test_phrase_columns_equal_a_scan_of_all_places(spark):
+    make = random.Random(1)
+    pieces = ["GNU general", "public", "License", "apache", "cc", "By", "mit", "é", "7"]
+    gaps = [" ", " ", "-", "\n", "_", ""]
+    texts = ["".join(make.choice(pieces) + make.choice(gaps) for _ in range(n)) for n in range(300)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        words = split(text, True, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+        found = [
+            (at, label)
+            for at in range(len(words))
+            for label, wording in licenses.PHRASES
+            if words[at : at + len(wording.split())] == wording.split()
+        ]
+        ends = (found[0][0], found[-1][0]) if found else (None, None)
+        labels = ",".join(sorted({label for _, label in found}))
+        expected.append((doc_id, len(words), len(found), *ends, labels))
+    scanned = licenses.scan_licenses(documents(spark, enumerate(texts)))
+    assert rows(scanned.drop("labels", "score")) == expected
+
+
 def test_odd_texts_have_words_but_no_labels(spark):
     counts = [len(split(text, True, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")) for text in ODD_TEXTS]
     scanned = licenses.scan_licenses(documents(spark, enumerate(ODD_TEXTS)))
