@@ -15,6 +15,8 @@ from tagtide.llm.lexical import rank_documents
 from tagtide.llm.near_duplicates import MinHash, find_near_duplicates
 from tagtide.llm.token_files import TokenFiles, with_checksums
 from tagtide.llm.tokens import tokenizer_file
+from tagtide.llm.url_examples import starter_labels
+from tagtide.sources.folders import Folder
 
 VOCABULARY = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
@@ -79,9 +81,14 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block each page: by the longest rule, or else by how much it looks like spam."""
+    """Allow or block each page: by the longest rule, or else by trees that learned from labels.
+
+    The labels are the corpus's table `url_labels`, `(url, blocked)`, or else the starter set.
+    """
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    model = urls.train_url_model(urls.label_by_host_words(pages))
+    is_labelled = Folder(spark, f"{folder}/url_labels.parquet").exists()
+    labelled = read_table(spark, folder, "url_labels") if is_labelled else starter_labels(spark)
+    model = urls.train_url_model(labelled)
     return urls.judge_urls(pages, model, URL_RULES).drop("url")
 
 

@@ -1,11 +1,12 @@
 """Filter URLs by explicit rules, and by gradient-boosted trees where no rule fits.
 
-The trees see only how a URL is spelled and how its suffix has fared among the labelled URLs. The
-features are built-in expressions and the model runs in the JVM.
+The trees see only how a URL is spelled, and how its suffix and the letter sequences of its host
+have fared among the labelled URLs. The features are built-in expressions, and the model runs in
+the JVM.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -14,29 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.frames import broadcast_if_small, checkpoint
-from tagtide.llm.columns import ascii_lower, count_of, let, or_empty, words_of
+from tagtide.llm.columns import ascii_lower, count_of, let, or_empty
 from tagtide.llm.tables import bounded_sample
 
 TRAINING_URLS = 50_000
+MAX_MARKERS = 512
 _PRIOR_URLS = 20
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-
-# Words in host names that mark advertising, gambling, pill and adult sites.
-SPAM_WORDS = (
-    "ads",
-    "adult",
-    "bets",
-    "betting",
-    "casino",
-    "escort",
-    "pills",
-    "poker",
-    "porn",
-    "slots",
-    "spam",
-    "viagra",
-    "xxx",
-)
+# A marker is four letters that are in the names of at least eight hosts, 95% of them blocked.
+_MARKER_LETTERS, _MARKER_HOSTS, _MARKER_PURITY = 4, 8, 0.95
 
 
 def host_of(url: Column) -> Column:
@@ -125,38 +112,55 @@ def _parsed(rows: DataFrame, *others: Column | str) -> DataFrame:
     return parts.withColumn("suffix", F.substring_index("host", ".", -1))
 
 
-def _with_features(parsed: DataFrame, suffixes: DataFrame, base_rate: float) -> DataFrame:
-    seen, blocked = F.zeroifnull("suffix_urls"), F.zeroifnull("suffix_blocked")
-    values = [
-        *lexical_features(F.col("url"), F.col("host"), F.col("path")).values(),
-        F.log1p(seen),
-        (blocked + _PRIOR_URLS * base_rate) / (seen + _PRIOR_URLS),
-    ]
-    features = array_to_vector(F.array(*(value.cast("double") for value in values)))
-    return parsed.join(suffixes, "suffix", "left").withColumn("features", features)
+def _letter_sequences(host: Column) -> Column:
+    """The distinct short runs of a host without its suffix, where a dot ends each word."""
+    name = F.concat(F.lit("."), F.regexp_replace(host, r"\.[^.]*\z", ""), F.lit("."))
+    words = F.regexp_replace(name, "[^a-z]+", ".")
+    return F.array_distinct(F.regexp_extract_all(words, F.lit(f"(?=(.{{{_MARKER_LETTERS}}}))"), 1))
+
+
+def _markers(examples: DataFrame) -> tuple[str, ...]:
+    """The commonest letter sequences that are next to unknown outside blocked hosts."""
+    hosts = examples.groupBy("host").agg(F.min("label").alias("label"))
+    sequences = hosts.select("label", F.explode(_letter_sequences(F.col("host"))).alias("letters"))
+    counted = sequences.groupBy("letters").agg(F.expr("count(*) hosts"), F.expr("avg(label) rate"))
+    telling = counted.where(f"hosts >= {_MARKER_HOSTS} AND rate >= {_MARKER_PURITY}")
+    commonest = telling.orderBy(F.desc("hosts"), "letters").take(MAX_MARKERS)
+    return tuple(row.letters for row in commonest)
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees and the suffix statistics they use. Without trees, all get the base rate."""
+    """Boosted trees and the statistics they use. Without trees, all URLs get the base rate."""
 
-    trees: GBTClassificationModel | None
     suffixes: DataFrame
     base_rate: float
-
-
-def label_by_host_words(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """`(url, blocked)` for a crawl that nobody has labelled: whether its host has a listed word."""
-    listed = F.arrays_overlap(words_of(host_of(F.col("url")), "[a-z]+"), F.lit(list(words)))
-    return pages.select("url", listed.alias("blocked"))
+    markers: tuple[str, ...] = ()
+    trees: GBTClassificationModel | None = None
+
+    def features(self) -> dict[str, Column]:
+        """What the trees see of a parsed URL that has been joined with its suffix's counts."""
+        seen, blocked = F.zeroifnull("suffix_urls"), F.zeroifnull("suffix_blocked")
+        marked = F.filter(_letter_sequences(F.col("host")), lambda run: run.isin(*self.markers))
+        return lexical_features(F.col("url"), F.col("host"), F.col("path")) | {
+            "suffix_urls": F.log1p(seen),
+            "suffix_rate": (blocked + _PRIOR_URLS * self.base_rate) / (seen + _PRIOR_URLS),
+            "host_markers": F.size(marked),
+        }
+
+    def with_features(self, rows: DataFrame, *others: Column | str) -> DataFrame:
+        """The other columns, the parts of each `url` and the vector of its `features`."""
+        values = (value.cast("double") for value in self.features().values())
+        parsed = _parsed(rows, *others).join(self.suffixes, "suffix", "left")
+        return parsed.withColumn("features", array_to_vector(F.array(*values)))
 
 
 def train_url_model(
-    labelled: DataFrame, max_urls: int = TRAINING_URLS, trees: int = 20, depth: int = 4
+    labelled: DataFrame, max_urls: int = TRAINING_URLS, trees: int = 20, depth: int = 5
 ) -> UrlModel:
     """Fit trees to at most `max_urls` of the rows `(url, blocked)`, chosen by their hash.
 
-    Suffix statistics cover all labelled URLs. Rows with a null are ignored and repeated rows count
+    The statistics cover all labelled URLs. Rows with a null are ignored and repeated rows count
     once. With a single class the model always gives that class, and without any rows it allows.
     """
     examples = labelled.select("url", F.col("blocked").cast("boolean").cast("int").alias("label"))
@@ -168,13 +172,13 @@ def train_url_model(
     )
     base_rate = suffixes.agg(F.sum("suffix_blocked") / F.sum("suffix_urls")).first()[0] or 0.0
     if base_rate in (0, 1):
-        return UrlModel(None, suffixes, base_rate)
-    sample = _with_features(bounded_sample(examples, max_urls, "url", "label"), suffixes, base_rate)
+        return UrlModel(suffixes, base_rate)
+    model = UrlModel(suffixes, base_rate, _markers(examples))
+    sample = model.with_features(bounded_sample(examples, max_urls, "url", "label"), "label")
     # The trees' split points depend on the order of the rows, so the bounded sample gets just one.
     ordered = sample.repartition(1).sortWithinPartitions("url", "label")
     learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
-    fitted = learner.fit(checkpoint(ordered.select("features", "label")))
-    return UrlModel(fitted, suffixes, base_rate)
+    return replace(model, trees=learner.fit(checkpoint(ordered.select("features", "label"))))
 
 
 def judge_urls(
@@ -189,9 +193,9 @@ def judge_urls(
     unless a result of the same name replaces them.
     """
     others = pages.drop("host", "path", "rule", "verdict", "block_score")
-    rows, score = _parsed(others, F.struct("*").alias("page")), F.lit(model.base_rate)
+    rows, score = model.with_features(others, F.struct("*").alias("page")), F.lit(model.base_rate)
     if model.trees is not None:
-        rows = model.trees.transform(_with_features(rows, model.suffixes, model.base_rate))
+        rows = model.trees.transform(rows)
         score = vector_to_array(F.col("probability"))[1]
     rule = _longest_rule(F.col("host"), F.col("path"), rules)
     scored = rows.select("page", "host", "path", rule.alias("rule"), score.alias("block_score"))

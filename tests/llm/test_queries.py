@@ -63,7 +63,9 @@ def test_pieces_have_the_right_checksums_and_fill_their_sequences(spark, recorde
 
 def test_the_model_blocks_just_the_spam_hosts_that_no_rule_covers(spark, recorded):
     unruled = pandas(queries.url_verdicts(spark, recorded).where("rule IS NULL"))
-    assert list(unruled.verdict == "block") == list(unruled.host.str.contains("-"))
+    is_spam = unruled.host.str.contains(r"\b(?:ads|adult|bets|casino|pills|spam)\b")
+    blocked = (unruled.verdict == "block").groupby(is_spam).mean()
+    assert blocked[True] == 1 and blocked[False] <= 0.02
 
 
 def test_every_source_comes_near_its_target(spark, recorded, docs):

@@ -1,11 +1,15 @@
 """URL parts, rules and the learned filter. All addresses are made up."""
 
-import random
+import math
+import re
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from tagtide.llm import urls
-from tagtide.llm.queries import URL_RULES
+from tagtide.llm.queries import URL_RULES, url_verdicts
+from tagtide.llm.url_examples import FLAWS, example_rows, starter_labels
 from tests.builders import column, frame, rows
 from tests.llm.corpora import prose, with_clashes
 
@@ -13,20 +17,15 @@ LABELLED = "url string, blocked boolean"
 PAGES = "page_id bigint, url string"
 
 
-def labelled_url(number):
-    """Spam has a random host, many parameters or a bad suffix; other URLs have none of these."""
-    make, flaw = random.Random(number), number % 6
-    name = f"{make.getrandbits(48):x}" if flaw == 0 else prose(number, 2).replace(" ", "")
-    query = "&".join(f"p{at}=1" for at in range(5 if flaw == 1 else make.randrange(3)))
-    suffix = "tset" if flaw == 2 else make.choice(["test", "example"])
-    return f"https://{name}.{suffix}/{make.randrange(999)}?{query}", flaw <= 2
+def host_of(example):
+    return example["url"].split("/")[2]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    odd = [(None, True), ("https://a.test/", None), labelled_url(0)]
-    training = frame(spark, LABELLED, [*map(labelled_url, range(900)), *odd])
-    return urls.train_url_model(with_clashes(training, "label features"), max_urls=600, trees=5)
+    odd = frame(spark, LABELLED, [(None, True), ("https://a.test/", None)])
+    training = starter_labels(spark).drop("flaw")
+    return urls.train_url_model(with_clashes(training.union(odd).union(training), "label features"))
 
 
 @pytest.fixture(scope="module")
@@ -62,9 +61,75 @@ def test_entropy_is_in_bits_per_character(spark):
     assert column(texts.select(urls.entropy(texts["text"]))) == pytest.approx([0, 0, 1, 1.5])
 
 
-def test_held_out_urls_are_judged_rightly(spark, model):
-    judged = urls.judge_urls(frame(spark, LABELLED, map(labelled_url, range(900, 1500))), model)
-    assert judged.where("blocked = (verdict = 'block')").count() >= 0.98 * 600
+def test_every_kind_of_flaw_is_found_on_held_out_hosts(spark, model):
+    known = set(map(host_of, example_rows(4000)))
+    unseen = [tuple(row.values()) for row in example_rows(3000, 1) if host_of(row) not in known]
+    judged = urls.judge_urls(frame(spark, f"{LABELLED}, flaw string", unseen), model)
+    outcomes = Counter(rows(judged.select("flaw", "verdict")))
+    for flaw in FLAWS:
+        assert outcomes[flaw, "block"] > 9 * outcomes[flaw, "allow"]
+    assert outcomes[None, "block"] <= 0.02 * sum(outcomes[flaw, "block"] for flaw in FLAWS)
+    assert model.trees.featureImportances.toArray().max() < 0.5
+
+
+def test_words_and_not_hyphens_tell_hosts_apart(spark, model):
+    hosts = ["city-library.example.org", "my-bakery.example.com"]
+    hosts += ["casino.example.com", "porn.example.com"]
+    pages = frame(spark, PAGES, enumerate(f"https://{host}/en/12" for host in hosts))
+    assert [row[5] for row in rows(urls.judge_urls(pages, model))] == ["allow"] * 2 + ["block"] * 2
+
+
+def plain_features(url, model, suffixes):
+    host, path, query = re.search(r"://([^/?#]*)([^?#]*)\??([^#]*)", url).groups()
+    name, _, suffix = host.rpartition(".")
+    words, (seen, blocked) = re.sub("[^a-z]+", ".", f".{name}."), suffixes.get(suffix, (0, 0))
+    _, dot, extension = path.rpartition("/")[2].rpartition(".")
+
+    def parts(text, between):
+        return sum(map(bool, text.split(between)))
+
+    def share(text, signs):
+        return sum(sign in signs for sign in text) / len(text)
+
+    def bits(text):
+        return -sum(n / len(text) * math.log2(n / len(text)) for n in Counter(text).values())
+
+    return [
+        *map(len, (url, host, path, query)),
+        *(parts(host, "."), parts(path, "/")),
+        *(share(url, "0123456789"), share(host, "0123456789"), share(host, "aeiou")),
+        *(host.count("-"), bits(url), bits(host), parts(query, "&"), url.count("%")),
+        *(len(suffix), len(dot and extension)),
+        *(math.log1p(seen), (blocked + 20 * model.base_rate) / (seen + 20)),
+        sum(marker in words for marker in model.markers),
+    ]
+
+
+def leaf_of(node, features):
+    while node.numDescendants():
+        split = node.split()
+        is_left = features[split.featureIndex()] <= split.threshold()
+        node = node.leftChild() if is_left else node.rightChild()
+    return node.prediction()
+
+
+def test_features_and_scores_equal_plain_python(spark, model):
+    addresses = [row["url"] for row in example_rows(16, 2)] + ["http://a.b-c.unknown/x.y/z#?&"]
+    pages = frame(spark, PAGES, enumerate(addresses))
+    suffixes = {suffix: counts for suffix, *counts in rows(model.suffixes)}
+    vectors = dict(model.with_features(pages, "page_id").select("page_id", "features").collect())
+    roots = [tree._java_obj.rootNode() for tree in model.trees.trees]
+    weighted = list(zip(roots, model.trees.treeWeights))
+    for number, url, *_, score in rows(urls.judge_urls(pages, model)):
+        features = plain_features(url, model, suffixes)
+        assert list(vectors[number]) == pytest.approx(features)
+        margin = sum(leaf_of(root, features) * weight for root, weight in weighted)
+        assert score == pytest.approx(1 / (1 + math.exp(-2 * margin)))
+
+
+def test_a_score_at_the_threshold_blocks(spark, untrained):
+    judged = urls.judge_urls(frame(spark, PAGES, [(1, "")]), replace(untrained, base_rate=0.5))
+    assert rows(judged.select("verdict", "block_score")) == [("block", 0.5)]
 
 
 def test_odd_long_and_repeated_rows_all_get_a_score_and_keep_their_columns(spark, model):
@@ -76,9 +141,9 @@ def test_odd_long_and_repeated_rows_all_get_a_score_and_keep_their_columns(spark
     assert rows(urls.judge_urls(frame(spark, PAGES, []), model)) == []
 
 
-def test_labels_of_one_class_give_that_class(spark):
-    pages = frame(spark, PAGES, [(1, "http://big-casino.test/"), (2, "http://roads.test/casino")])
-    labelled = urls.label_by_host_words(pages)
-    assert [blocked for _, blocked in rows(labelled)] == [True, False]
-    judged = urls.judge_urls(pages, urls.train_url_model(labelled.where("blocked")))
-    assert column(judged.select("verdict")) == ["block", "block"]
+def test_a_corpus_may_bring_its_own_labels_and_one_class_gives_that_class(spark, tmp_path):
+    pages = frame(spark, PAGES, [(1, "http://museum.test/"), (2, "http://roads.test/map")])
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    labels = frame(spark, LABELLED, [("http://a.test/", True)])
+    labels.write.parquet(str(tmp_path / "url_labels.parquet"))
+    assert column(url_verdicts(spark, str(tmp_path)).select("verdict")) == ["block", "block"]
