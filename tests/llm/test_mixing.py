@@ -47,6 +47,24 @@ def test_what_a_small_source_cannot_give_is_shared_by_the_others(spark):
     ]
 
 
+def test_targets_equal_resharing_round_by_round(spark):
+    make, sizes = random.Random(4), Counter()
+    docs = [(key, f"s{int(make.expovariate(0.4)):02d}", make.randrange(200)) for key in range(900)]
+    docs.append((900, "s00", 30_000))
+    for _, source, size in docs:
+        sizes[source] += size
+    weights = {source: (5, 2, 1)[at % 3] for at, source in enumerate(sorted(sizes))}
+    targets, rounds = {}, 0
+    while weights:
+        share = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        full = {key: 3 * sizes[key] for key in weights if share * weights[key] > 3 * sizes[key]}
+        targets |= full or {key: share * weight for key, weight in weights.items()}
+        weights, rounds = {key: weights[key] for key in weights.keys() - targets}, rounds + 1
+    corpus = frame(spark, DOCUMENTS, [(key, source, "w " * size) for key, source, size in docs])
+    plan = mixing.plan_mix(corpus, mixing.repeating_weights(corpus, (5, 2, 1)))
+    assert rounds > 2 and dict(rows(plan["source", "target"])) == pytest.approx(targets)
+
+
 def test_a_source_of_many_lanes_is_balanced_in_any_partitioning(spark):
     make = random.Random(0)
     sources = make.choices(["hot", "cold", None], [6, 3, 1], k=1500)

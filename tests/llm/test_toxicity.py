@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tagtide.llm import toxicity
+from tagtide.llm.batches import scramble
 from tagtide.llm.recurrent import BiGru
 from tests.builders import column, frame, rows
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, with_clashes
@@ -37,6 +39,52 @@ def model(training):
     return toxicity.train_toxicity(*training, updates=100)
 
 
+def plain_embedding(model, word):
+    letters = "".join(filter(str.isalnum, word.lower())).encode()
+    spaced = b" " + letters
+    grams = [spaced[at:][:size].ljust(size) for at in range(len(spaced)) for size in (3, 4, 5, 6)]
+    buckets = scramble(np.array([int.from_bytes(gram) for gram in grams], np.uint64)) >> 45
+    own = model.words[:, xxh3_64_intdigest(letters) >> 45]
+    return np.concatenate([own, sum(model.characters[:, bucket] for bucket in buckets)])
+
+
+def plain_readouts(network, direction, inputs):
+    feed, carry, bias, readout = (weight[direction] for weight in network)
+    state = np.zeros(carry.shape[1])
+    for vector in inputs:
+        fed, carried = np.split(feed @ vector + bias[:, 0], 3), np.split(carry @ state, 3)
+        update, reset = (1 / (1 + np.exp(-fed[gate] - carried[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(fed[2] + reset * carried[2])
+        yield readout @ state
+
+
+def plain_score(model, text):
+    vectors, pooled = [plain_embedding(model, word) for word in text.split()], []
+    for start in range(0, max(len(vectors) - 8, 1), 24):
+        words = vectors[start : start + 32]
+        window = words + [np.zeros(8)] * (32 - len(words))
+        forth = list(plain_readouts(model.network, 0, window))
+        back = list(plain_readouts(model.network, 1, window[::-1]))
+        pooled += [forth[at] + back[-1 - at] for at in range(len(words))]
+    attention, logits = np.array(pooled).T
+    return 1 / (1 + np.exp(-np.average(logits + model.offset, weights=np.exp(attention))))
+
+
+def test_scores_equal_plain_loops_over_all_windows(model):
+    texts = [*map(labelled_text, range(400, 408)), *(prose(0, n) for n in (1, 32, 33, 56, 57))]
+    texts.append(prose(1, 200) + " ZVEXba! -- é")
+    expected = [plain_score(model, text) for text in texts]
+    np.testing.assert_allclose(model.score(pa.array(texts)), expected, rtol=1e-3)
+
+
+def test_a_score_of_exactly_one_half_is_toxic(spark, model):
+    silent = model.network._replace(readout=0 * model.network.readout)
+    undecided = toxicity.ToxicityModel(model.words, model.characters, silent, np.zeros(1))
+    docs = documents(spark, [(1, "any words")])
+    assert rows(toxicity.score_toxicity(docs, undecided)["score", "predicted"]) == [(0.5, 1)]
+    assert rows(toxicity.drop_toxic(docs, undecided)) == []
+
+
 def test_the_gradient_equals_finite_differences():
     make = np.random.default_rng(0)
     network = BiGru(*(make.normal(size=w.shape) for w in BiGru.random(3, 2, 2, make)))
