@@ -1,34 +1,87 @@
-"""The most similar entities of every entity, among all of them.
+"""The most similar entities of every entity, through an inverted file of measured recall.
 
-The entities are dealt into shares of bounded size, and every share meets every share in a task.
-The task works out the cosines for one block of entities at a time, and only the best of each entity
-leave it. The result is exact at every size, and the work grows with the square of the entities.
+Spherical k-means on a bounded sample cuts the space into about `8 * sqrt(n)` cells. Every entity is
+offered in its three nearest cells, and asks in as many of its nearest as the recall takes. That
+number is not guessed: some hundred entities are first searched against all others, and their true
+neighbours show how far an entity has to ask. So the work grows like `n ** 1.5` for as long as the
+sample has room for more cells. With a recall of 1 there is a single cell, and the result is exact.
 
-Hashing into buckets would save little: a rare entity's nearest ones are not much closer to it than
-the rest, so they seldom fall into its bucket.
+A crowded cell is dealt into shares of bounded size that meet in separate tasks. A task works out
+the cosines for one block of entities at a time, and only the best of each entity leave it.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint_and_measure, fan_out, task_count
+from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure, fan_out, sum_by
 from tagtide.operators.leaderboards import top_k
 
+RECALL = 0.9
 BLOCK_SIZE = 1024
+SAMPLE_SIZE = 32_768
 _BLOCKS_PER_SHARE = 16
+_CELLS_PER_ROOT, _SAMPLED_PER_CELL, _ROUNDS = 8, 4, 6
+_OFFERS, _FEWEST_PROBES = 3, 8
+_TEST_ENTITIES = 512
+# The test entities may miss only this share of what the recall allows, as they are just a sample.
+_MISS_MARGIN = 0.6
 
 
-def _share_count(blocks: int, tasks: int) -> int:
-    """Few shares, as a vector is copied for each, but enough to fit a task and to use all tasks."""
-    return max(1, math.ceil(blocks / _BLOCKS_PER_SHARE), min(blocks, math.ceil(math.sqrt(tasks))))
+def _sample(vectors: DataFrame, size: int, count: int, salt: str) -> DataFrame:
+    """At most `size` of so many rows, chosen by the hash of their entity."""
+    draw = F.xxhash64("entity", F.lit(salt))
+    return vectors.where(draw / 2.0**64 + 0.5 <= 2 * size / count).orderBy(draw).limit(size)
 
 
-def _best_in_shares(embeddings: DataFrame, k: int, shares: int, block_size: int) -> DataFrame:
-    """`(entity, other, similarity)`: each entity's `k` best in every share."""
+def _centres(sample: DataFrame, count: int) -> np.ndarray:
+    column = sample.select("embedding").toArrow()["embedding"].combine_chunks()
+    points = column.flatten().to_numpy().reshape(len(column), -1)
+    cells = min(_CELLS_PER_ROOT * math.isqrt(count), math.ceil(len(points) / _SAMPLED_PER_CELL))
+    centres = points[:cells]
+    for _ in range(_ROUNDS):
+        sums = np.zeros_like(centres)
+        for block in np.split(points, range(BLOCK_SIZE, len(points), BLOCK_SIZE)):
+            np.add.at(sums, (block @ centres.T).argmax(axis=1), block)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = np.divide(sums, lengths, out=centres.copy(), where=lengths > 0)
+    return centres
+
+
+def _nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> Column:
+    """The numbers of so many cells, from the nearest to a row's embedding on."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+
+    @F.arrow_udf("array<int>")
+    def nearest(embeddings: pa.Array) -> pa.Array:
+        points, found = embeddings.flatten().to_numpy().reshape(len(embeddings), -1), []
+        for start in range(0, len(points), 256):
+            distances = -points[start : start + 256] @ shared.value.T
+            found.extend(np.argsort(distances)[:, :count].astype(np.int32))
+        return pa.array(found)
+
+    return nearest("embedding")
+
+
+def _in_shares(asking: DataFrame, offered: DataFrame, share_size: int) -> Iterator[DataFrame]:
+    """Either side's rows in one of its own shares of their cell, for each share of the other's."""
+    sides = (asking, "asker", "offer"), (offered, "offer", "asker")
+    sizes = sum_by(["cell"], *(rows.selectExpr("cell", f"1 AS {own}") for rows, own, _ in sides))
+    counts = (f"ceil({own} / {share_size}) AS {own}s" for _, own, _ in sides)
+    shares = broadcast_if_small(sizes.where("asker > 0 AND offer > 0").selectExpr("cell", *counts))
+    for rows, own, other in sides:
+        one = f"pmod(xxhash64(entity), {own}s) AS {own}"
+        each = f"explode(sequence(0L, {other}s - 1)) AS {other}"
+        placed = rows.join(shares, "cell").selectExpr("entity", "embedding", "cell", one, each)
+        yield fan_out(placed.toDF(*placed.columns), "cell", "asker", "offer")
+
+
+def _nearest(asking: DataFrame, offered: DataFrame, k: int, block_size: int) -> DataFrame:
+    """`(entity, other, similarity, rank)`: each asking entity's best among those in its cells."""
 
     def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asking) or not len(offered):
@@ -41,44 +94,83 @@ def _best_in_shares(embeddings: DataFrame, k: int, shares: int, block_size: int)
         )
         right, found = right.astype(float), []
         for start in range(0, len(asking), block_size):
-            names = asking["entity"].slice(start, block_size)
             cosines = (left[start : start + block_size] @ right.T).astype(np.float32)
-            rows = np.arange(len(names))
+            rows = np.arange(len(cosines))
             # One more than is asked for, since an entity finds itself too.
             for _ in range(min(k + 1, len(offered))):
                 best = cosines.argmax(axis=1)
-                hits = [names, offered["entity"].take(best), cosines[rows, best]]
-                found.append(pa.table(hits, columns))
+                found.append((start + rows, best, cosines[rows, best]))
                 cosines[rows, best] = -np.inf
-        return pa.concat_tables(found)
+        askers, offers, similarities = map(np.concatenate, zip(*found, strict=True))
+        names = asking["entity"].take(askers), offered["entity"].take(offers)
+        return pa.table([*names, similarities], columns)
 
-    columns, cell = ["entity", "other", "similarity"], ["asker", "offer"]
-    own, each = f"pmod(xxhash64(entity), {shares})", f"explode(sequence(0L, {shares - 1}L))"
-    vectors = embeddings.select("entity", "embedding")
-    asking, offered = (
-        fan_out(vectors.selectExpr("*", f"{asker} AS asker", f"{offer} AS offer"), *cell)
-        for asker, offer in ((own, each), (each, own))
-    )
-    pairs = asking.groupBy(cell).cogroup(offered.toDF(*offered.columns).groupBy(cell))
-    return pairs.applyInArrow(compare, "entity string, other string, similarity float")
+    columns = ["entity", "other", "similarity"]
+    sides = _in_shares(asking, offered, block_size * _BLOCKS_PER_SHARE)
+    left, right = (side.groupBy("cell", "asker", "offer") for side in sides)
+    schema = "entity string, other string, similarity float"
+    hits = left.cogroup(right).applyInArrow(compare, schema).where("entity != other")
+    pairs = hits.repartition("entity").groupBy("entity", "other").max("similarity").toDF(*columns)
+    return top_k(pairs, "entity", "similarity DESC, other", k)
+
+
+def _exactly(asking: DataFrame, offered: DataFrame, k: int, block_size: int) -> DataFrame:
+    in_one_cell = (side.withColumn("cell", F.lit(0)) for side in (asking, offered))
+    return _nearest(*in_one_cell, k, block_size)
+
+
+def _probes_for(recall: float, tests: DataFrame, truth: DataFrame, centres: np.ndarray) -> int:
+    """In how many cells the test entities must ask to meet enough of their true neighbours."""
+    orders = tests.select("entity", _nearest_cells(tests, centres, len(centres)).alias("order"))
+    needed = F.array_min(F.transform("cells", lambda cell: F.array_position("order", cell)))
+    enough = F.percentile(needed, 1 - _MISS_MARGIN * (1 - recall))
+    return max(_FEWEST_PROBES, math.ceil(truth.join(orders, "entity").agg(enough).first()[0] or 0))
+
+
+def _through_cells(
+    vectors: DataFrame, offered: DataFrame, k: int, recall: float, block_size: int, sample_size: int
+) -> DataFrame:
+    count = vectors.count()
+    centres = _centres(_sample(vectors, sample_size, count, "centres"), count)
+    offered = checkpoint(offered.withColumn("cells", _nearest_cells(offered, centres, _OFFERS)))
+    tests = checkpoint(_sample(vectors, _TEST_ENTITIES, count, "tests"))
+    truth = _exactly(tests, offered, k, block_size)
+    truth = truth.join(offered.selectExpr("entity AS other", "cells"), "other")
+    probes = _nearest_cells(vectors, centres, _probes_for(recall, tests, truth, centres))
+    asking = checkpoint(vectors.withColumn("cells", probes))
+    in_cells = (side.withColumn("cell", F.explode("cells")) for side in (asking, offered))
+    found = _nearest(*in_cells, k, block_size)
+    is_last = F.col("rank") == min(k, count - 1)
+    found, complete = checkpoint_and_measure(found, F.count_if(is_last))
+    if complete == count:
+        return found
+    short = vectors.join(found.where(is_last), "entity", "left_anti")
+    return found.join(short, "entity", "left_anti").union(_exactly(short, offered, k, block_size))
 
 
 def with_related_entities(
-    embeddings: DataFrame, k: int = 5, block_size: int = BLOCK_SIZE
+    embeddings: DataFrame,
+    k: int = 5,
+    recall: float = RECALL,
+    block_size: int = BLOCK_SIZE,
+    sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
-    """Add the `k` most similar of all other entities, `related`, and their `similarities`.
+    """Add `k` other entities, `related`, and their exact `similarities`, the greatest first.
 
-    Ties go to the lesser name. `block_size` bounds a task's memory and does not change the result.
+    At least the share `recall` of them are among the true `k` most similar. An entity whose cells
+    hold too few is searched against all. Ties go to the lesser name. `block_size` bounds a task's
+    memory, and `sample_size` the vectors that the cells are fitted to.
     """
-    embeddings, size = checkpoint_and_measure(embeddings, F.count("*"))
-    shares = _share_count(math.ceil(size / block_size), task_count(embeddings.sparkSession))
-    found = _best_in_shares(embeddings, k, shares, block_size).where("entity != other")
-    lists = (
-        top_k(found, "entity", "similarity DESC, other", k)
-        .groupBy("entity")
-        .agg(F.expr("sort_array(collect_list(struct(rank, other, similarity))) AS best"))
-    )
-    return embeddings.join(lists, "entity", "left").selectExpr(
+    embeddings, count = checkpoint_and_measure(fan_out(embeddings, "entity"), F.count("*"))
+    vectors = embeddings.select("entity", "embedding")
+    # Of entities with the very same vector, only the first few can be anybody's best.
+    offered = top_k(vectors, "xxhash64(embedding)", "entity", k + 1).drop("rank")
+    if recall < 1 and count:
+        found = _through_cells(vectors, offered, k, recall, block_size, sample_size)
+    else:
+        found = _exactly(vectors, offered, k, block_size)
+    best = F.expr("sort_array(collect_list(struct(rank, other, similarity))) AS best")
+    return embeddings.join(found.groupBy("entity").agg(best), "entity", "left").selectExpr(
         *embeddings.columns,
         "coalesce(best.other, array()) AS related",
         "coalesce(best.similarity, array()) AS similarities",

@@ -181,7 +181,7 @@ def test_related_entities_equal_brute_force_however_many_blocks_they_fill(spark,
     names = np.array([f"#e{number:04d}" for number in range(size)])
     values = list(zip(names.tolist(), matrix.tolist()))[::-1]
     vectors = frame(spark, "entity string, embedding array<float>", values)
-    found = neighbours.with_related_entities(vectors, block_size=32).sort("entity").collect()
+    found = sorted(neighbours.with_related_entities(vectors, recall=1, block_size=32).collect())
     cosines = matrix @ matrix.T - 3 * np.eye(size)
     best = np.argsort(-cosines, kind="stable")[:, : min(5, size - 1)]
     assert [row.entity for row in found] == names.tolist()
@@ -189,6 +189,29 @@ def test_related_entities_equal_brute_force_however_many_blocks_they_fill(spark,
     assert [row.similarities for row in found] == np.take_along_axis(cosines, best, 1).tolist()
 
 
+def test_the_index_keeps_its_recall_at_every_size_with_less_than_quadratic_work(spark, monkeypatch):
+    search, work = neighbours._nearest, []
+
+    def counted(asking, offered, *settings):
+        work[-1] += asking.select("cell").join(offered.select("cell"), "cell").count()
+        return search(asking, offered, *settings)
+
+    monkeypatch.setattr(neighbours, "_nearest", counted)
+    for size in (1500, 6000, 24_000):
+        # Made-up vectors in circles of twenty, of which the cells' sample may see only a few.
+        make = np.random.default_rng(size)
+        matrix = make.normal(make.normal(size=(size // 20, 48)).repeat(20, axis=0))
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        values = [(str(number), vector) for number, vector in enumerate(matrix.tolist())]
+        work.append(0)
+        vectors = frame(spark, "entity string, embedding array<float>", values)
+        related = neighbours.with_related_entities(vectors, sample_size=8000)
+        asked = related.where("int(entity) % 50 = 0").select("entity", "related").collect()
+        truths = (np.argsort(matrix @ matrix[int(row.entity)])[-6:-1].astype(str) for row in asked)
+        assert np.mean([np.isin(true, row.related) for true, row in zip(truths, asked)]) >= 0.9
+    assert work[2] < 16**1.6 * work[0] and work[2] < 24_000**2 / 10
+
+
 def test_thousands_of_equally_used_entities_all_get_full_lists(spark):
     # A third of them are alike, and so fill one bucket beyond a block.
     texts = [f"{'abcdefghij'[n % 10] * 4} {'klmnopq'[n % 7] * 4}" for n in range(3900)]
