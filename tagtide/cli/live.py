@@ -72,6 +72,8 @@ def _open_input(spark: SparkSession, args: Namespace) -> DataFrame:
             return open_topic(args.input, args.batch_limit, args.begin).stream(spark)
         case "envelopes":
             return open_topic(args.input, args.batch_limit, args.begin).stream_envelopes(spark)
+        case _ if args.begin is not None:
+            raise SystemExit("Only a topic has offsets to --begin from")
         case "text":
             return stream_lines(spark, args.input, args.batch_limit)
         case "tweets":

@@ -40,11 +40,7 @@ def initialise(table: StoredTable, name: str, force: bool = False) -> bool:
 
 
 def _new_tweets(flattened: DataFrame, table: StoredTable) -> DataFrame:
-    """The first accepted message of every id that the archive does not have yet.
-
-    Only the id ranges that the messages touch are opened, so the cost does not grow with the
-    archive.
-    """
+    """The first accepted message of every id that the archive does not have yet."""
     return archive.not_yet_stored(archive.first_per_id(flattened), table.read_ids, ["id"])
 
 

@@ -15,6 +15,7 @@ import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -78,7 +79,7 @@ class _Part(NamedTuple):
     path: str
     condition: str = "true"
     partitions: tuple[str, ...] = ()
-    writer: str | None = None
+    job: str | None = None
 
 
 class StoredTable:
@@ -90,6 +91,8 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(layout.schema)
         self._columns = self._schema.fieldNames()
+        # Editions and batches never change, so a live job has their files listed only once.
+        self._open_fixed = lru_cache(maxsize=4)(self._open)
         for name in ("writer", "written_at", *layout.partitions()):
             self._schema.add(name, _BOOKKEEPING[name])
 
@@ -223,11 +226,12 @@ class StoredTable:
             parts.append(_Part(batches.path, f"writer IN ({listed})", ("writer", "written_at")))
         return parts
 
+    def _open(self, part: _Part) -> DataFrame:
+        rows = self.spark.read.schema(self._schema).parquet(part.path).where(part.condition)
+        return rows.withColumn("writer", F.lit(part.job)) if part.job else rows
+
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        frames = []
-        for part in parts:
-            rows = self.spark.read.schema(self._schema).parquet(part.path).where(part.condition)
-            frames.append(rows.withColumn("writer", F.lit(part.writer)) if part.writer else rows)
+        frames = [self._open(part) if part.job else self._open_fixed(part) for part in parts]
         return union_all(*frames) if frames else no_rows(self.spark, self._schema.toDDL())
 
     def _current(self, rows: DataFrame, repairs: DataFrame | None) -> DataFrame:

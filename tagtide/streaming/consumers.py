@@ -13,6 +13,7 @@ from tagtide.streaming.job import LiveJob
 
 SEGMENTS_PER_BATCH = 1000
 _POLL_SECONDS = 1
+_POLLS_UNTIL_QUIET = 5
 
 
 class ConsumerGroup:
@@ -57,12 +58,19 @@ class ConsumerGroup:
         return self
 
     def follow(self, until: Callable[[], bool] = lambda: False) -> "ConsumerGroup":
-        """Process records as they are published, until the condition holds."""
+        """Process records as they are published, until the condition holds.
+
+        While the topic is quiet the job is left running without input, so that its timers go off.
+        """
+        empty_polls = 0
         while not until():
-            if self._segments.has(self._next_segment):
+            empty_polls = 0 if self._has_news() else empty_polls + 1
+            if not empty_polls:
                 self.catch_up()
-            else:
+            elif empty_polls < _POLLS_UNTIL_QUIET:
                 time.sleep(_POLL_SECONDS)
+            else:
+                self._job(range(0)).follow(lambda: self._has_news() or until())
         return self
 
     def drain(self) -> "ConsumerGroup":
@@ -70,5 +78,8 @@ class ConsumerGroup:
         self.catch_up()._job(range(0)).drain()
         return self
 
+    def _has_news(self) -> bool:
+        return self._segments.has(self._next_segment)
+
     def _job(self, numbers: range) -> LiveJob:
         return self._build(self._segments.stream(numbers).where(F.col("record_id") >= self._start))

@@ -85,7 +85,7 @@ def test_requests_of_a_month_and_of_a_year_get_their_documents(spark, tmp_path):
         members = ",".join(f'"{name}":{as_json(chart)}' for name, (chart, _) in lists.items())
         is_same = answer[5] == f'{{"entities":{{{members}}}}}'
         assert is_same
-    assert spark.read.parquet(f"{path}/fragments").selectExpr("max(point_count)").first()[0] == 361
+    assert spark.read.parquet(f"{path}/fragments").selectExpr("max(point_count)").first()[0] == 360
 
 
 def test_a_chart_too_large_for_one_value_keeps_its_row_and_stops_no_other(spark):

@@ -2,13 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from time import monotonic
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tagtide import schemas
 from tagtide.functions.windows import Windows
-from tagtide.jobs import collectors, loaders, trending
+from tagtide.jobs import collectors, loaders, totals, trending
 from tagtide.sources import topics
 from tagtide.sources.folders import BatchLog, Folder
 from tagtide.sources.offsets import OffsetTopic, Segments
@@ -171,3 +172,13 @@ def test_any_live_job_can_follow_and_drain_as_a_group(spark, tmp_path):
     assert column(output.lines(spark)) == [f"{line_time(10)},#a,1"]
     group.drain()
     assert column(output.lines(spark)) == [f"{line_time(end)},#a,1" for end in (10, 20)]
+
+
+def test_timers_go_off_while_a_followed_topic_is_quiet(spark, tmp_path):
+    topic, output = OffsetTopic(f"{tmp_path}/topic"), topics.FolderTopic(f"{tmp_path}/totals")
+    topic.publish_records(frame(spark, schemas.TOPIC, [(7, at(0), None, tweet(0))]))
+    state, deadline = str(tmp_path / "state"), monotonic() + 120
+    job = partial(totals.delayed_totals, output=output, state_dir=state, delay=2)
+    group = ConsumerGroup(spark, topic, state, job)
+    group.follow(until=lambda: not output.lines(spark).isEmpty() or monotonic() > deadline)
+    assert column(output.lines(spark)) == [f"{line_time(2)},total_tweets,1"]
