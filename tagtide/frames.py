@@ -75,13 +75,18 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     return f"{_BYTES_PER_VALUE}L + coalesce({content}, 0)"
 
 
+def checkpoint_and_weigh(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a frame, and say roughly how many bytes of memory it would take."""
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return checkpoint_and_measure(frame, F.expr(f"zeroifnull(sum({row_bytes}))"))
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Checkpoint and weigh a frame, and broadcast it if it is small.
 
     Joins with a larger one shuffle, and adaptive execution splits their skewed partitions.
     """
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    stored, size = checkpoint_and_measure(frame, F.expr(f"zeroifnull(sum({row_bytes}))"))
+    stored, size = checkpoint_and_weigh(frame)
     return stored.hint("broadcast" if size <= max_bytes else "merge")
 
 

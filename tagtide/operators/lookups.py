@@ -5,11 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, checkpoint, spread, union_all
+from tagtide.frames import (
+    MAX_BROADCAST_BYTES,
+    broadcast_if_small,
+    checkpoint,
+    checkpoint_and_weigh,
+    fan_out,
+    spread,
+    union_all,
+)
 from tagtide.functions.terms import is_entity_name
 from tagtide.functions.times import HOUR, TimeRange, parse_iso_seconds, period_number
 from tagtide.functions.words import search_tokens
-from tagtide.operators.joins import salted_join, salted_join_with_copies
+from tagtide.operators.joins import ROWS_PER_LANE, salted_join, salted_join_with_copies
 from tagtide.operators.parsing import IS_OK, first_failure
 
 MAX_REQUESTED_ENTITIES = 10
@@ -86,24 +94,40 @@ def points_of(wanted: DataFrame, series: DataFrame) -> DataFrame:
     return series.join(broadcast_if_small(names), "entity", "left_semi")
 
 
-def fetch_ranges(wanted: DataFrame, series: DataFrame) -> DataFrame:
+def _packs(series: DataFrame) -> DataFrame:
+    """Each entity's hours of `points`. A point with very many copies is in several packs."""
+    point = f"struct(ts, frequency, least(copies - pack, {ROWS_PER_LANE}) AS copies)"
+    return (
+        series.groupBy("entity", "ts", "frequency")
+        .agg(F.count("*").alias("copies"))
+        .selectExpr("*", f"explode(sequence(0L, copies - 1, {ROWS_PER_LANE})) AS pack")
+        .groupBy("entity", period_number("ts", HOUR).alias("hour"), "pack")
+        .agg(*map(F.expr, ["min(ts) first_ts", "max(ts) last_ts", f"collect_list({point}) points"]))
+    )
+
+
+def fetch_ranges(
+    wanted: DataFrame, series: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """The points of each distinct lookup `(entity, start, stop)`, or one null point if it has none.
 
-    Lookups are matched with points hour by hour, in lanes, which spreads a popular entity over many
-    tasks and never compares a lookup with points far outside its range. The series is read once.
+    Lookups are matched with points hour by hour, which spreads a popular entity over many tasks and
+    never compares a lookup with points far outside its range. The series is read and weighed once.
     """
-    wanted = checkpoint(wanted)
-    points = checkpoint(points_of(wanted, series).withColumn("hour", period_number("ts", HOUR)))
-    hours = points.groupBy("entity", "hour").agg(F.expr("sort_array(collect_set(ts)) AS times"))
-    in_range = in_range_sql("ts", "ts")
-    probes = checkpoint(
-        salted_join(wanted, hours, ["entity"])
-        .where(in_range_sql("times[0]", "element_at(times, -1)"))
-        .where(f"exists(times, ts -> {in_range})")
-        .select(*wanted.columns, "hour")
+    packs, size = checkpoint_and_weigh(_packs(points_of(wanted, series)))
+    if size <= max_broadcast_bytes:
+        matched = wanted.join(F.broadcast(packs), "entity")
+    else:
+        matched = salted_join(wanted, packs, ["entity"])
+    holds_any = f"exists(points, point -> {in_range_sql('point.ts', 'point.ts')})"
+    matched = matched.where(f"{in_range_sql('first_ts', 'last_ts')} AND {holds_any}")
+    found = (
+        fan_out(matched, *wanted.columns, "hour", "pack")
+        .selectExpr(*wanted.columns, "inline(points)")
+        .where(in_range_sql("ts", "ts"))
+        .selectExpr("*", "explode(sequence(1L, copies))")
     )
-    found = salted_join_with_copies(probes, points, ["entity", "hour"]).where(in_range)
-    empty = wanted.exceptAll(probes.drop("hour"))
+    empty = wanted.subtract(matched.select(wanted.columns))
     return union_all(found, empty).select(*wanted.columns, "ts", "frequency").drop("start", "stop")
 
 

@@ -53,8 +53,9 @@ def test_a_cached_series_is_extended_only_when_over_thirty_seconds_behind(spark)
     ]
 
 
-def test_a_lookup_without_points_gives_exactly_one_empty_row(spark):
-    points = series_frame(spark, [("#a", 10, 1), ("#a", 50, 2), ("#a", 4000, 3)])
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_a_lookup_without_points_gives_exactly_one_empty_row(spark, broadcast_bytes):
+    points = series_frame(spark, [("#a", 10, 1), *[("#a", 50, 2)] * 2500, ("#a", 4000, 3)])
     between, reversed_bounds, across = (at(20), at(30)), (at(4000), at(10)), (at(10), at(4000))
     wanted = [
         (1, "#a", *between),
@@ -62,10 +63,10 @@ def test_a_lookup_without_points_gives_exactly_one_empty_row(spark):
         (3, "#a", *across),
         (4, "#b", None, None),
     ]
-    assert rows(lookups.fetch_ranges(frame(spark, LOOKUPS, wanted), points)) == [
+    assert rows(lookups.fetch_ranges(frame(spark, LOOKUPS, wanted), points, broadcast_bytes)) == [
         (1, "#a", None, None),
         (2, "#a", None, None),
-        (3, "#a", 50, 2),
+        *[(3, "#a", 50, 2)] * 2500,
         (3, "#a", 4000, 3),
         (4, "#b", None, None),
     ]
