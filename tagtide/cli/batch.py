@@ -26,9 +26,10 @@ from tagtide.operators.charts import Filling
 from tagtide.operators.lookups import chart_members, listed_entities
 from tagtide.plans.catalog import analyses
 from tagtide.sources.folders import Folder, read_files
+from tagtide.sources.layouts import ARCHIVE_LAYOUT, SERIES_LAYOUT
 from tagtide.sources.offsets import OffsetTopic
 from tagtide.sources.series_index import SeriesIndex
-from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
+from tagtide.sources.stored import StoredTable, read_table
 from tagtide.sources.text import read_lines
 from tagtide.streaming.pace import pace_report, read_pace
 
@@ -237,18 +238,20 @@ def publish_charts(spark: SparkSession, args: Namespace) -> None:
     dashboard.export_charts(groups, _series(spark, args, span), span, args.output)
 
 
-@command(_REQUESTS, _SERIES, _OUTPUT)
+@command(_REQUESTS, options.SERIES_OR_INDEX, _OUTPUT)
 def answer_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer all requests for series as JSON lines."""
     requests = read_files(spark, args.requests, schemas.REQUESTS)
-    dashboard.answer_requests(requests, _series(spark, args), args.output)
+    points = options.points_for(listed_entities(requests, "data"), args)
+    dashboard.answer_requests(requests, points, args.output)
 
 
-@command(_REQUESTS, _SERIES, RANGE, _OUTPUT, _FILLING)
+@command(_REQUESTS, options.SERIES_OR_INDEX, RANGE, _OUTPUT, _FILLING)
 def chart_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer all requests with charts, each in its own range or else in the given one."""
     requests = read_files(spark, args.requests, schemas.REQUESTS)
-    points, filling = _series(spark, args), Filling(args.fill_gaps, args.zero_tail)
+    points = options.points_for(listed_entities(requests, "data"), args)
+    filling = Filling(args.fill_gaps, args.zero_tail)
     dashboard.export_filled_charts(requests, points, range_of(args), filling, args.output)
 
 
@@ -264,12 +267,12 @@ def _charted_names(spark: SparkSession, args: Namespace) -> DataFrame:
     return typed.select(F.explode(names).alias("entity"))
 
 
-@command(_NAMES, _SERIES, RANGE, _OUTPUT, _FILLING)
+@command(_NAMES, options.SERIES_OR_INDEX, RANGE, _OUTPUT, _FILLING)
 def chart(spark: SparkSession, args: Namespace) -> None:
     """Write the JSON document of some names, a search or a group in any range."""
     names, span = _charted_names(spark, args), range_of(args)
     filling = Filling(args.fill_gaps, args.zero_tail)
-    dashboard.export_chart(names, _series(spark, args, span), span, filling, args.output)
+    dashboard.export_chart(names, options.points_for(names, args, span), span, filling, args.output)
 
 
 @command(

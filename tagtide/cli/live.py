@@ -3,7 +3,7 @@
 from argparse import Namespace
 from collections.abc import Callable
 from datetime import datetime
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,11 +23,10 @@ from tagtide.jobs import (
     totals,
     trending,
 )
-from tagtide.operators.lookups import points_of
 from tagtide.sources.folders import stream_files
+from tagtide.sources.layouts import ARCHIVE_LAYOUT, SERIES_LAYOUT
 from tagtide.sources.offsets import OffsetTopic
-from tagtide.sources.series_index import SeriesIndex
-from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable, read_table
+from tagtide.sources.stored import StoredTable, read_table
 from tagtide.sources.text import stream_lines, stream_records
 from tagtide.sources.topics import OFFSETS_SCHEME, open_topic
 from tagtide.streaming.consumers import ConsumerGroup
@@ -326,22 +325,15 @@ def series_load(spark: SparkSession, args: Namespace) -> LiveJob:
 
 @live_command(
     _input("requests"),
-    path("--series", "the series: a stored table or Parquet files"),
-    options.switch("--indexed", "the series is an index that index-series has built"),
+    options.SERIES_OR_INDEX,
     options.CACHE,
     options.RANGE,
     line_output("--output", "where to publish answers and errors"),
 )
 def serve_requests(spark: SparkSession, args: Namespace) -> LiveJob:
     """Answer requests through the cache, by default in the given range, and honour purges."""
-
-    def points(wanted: DataFrame) -> DataFrame:
-        if args.indexed:
-            return SeriesIndex(spark, args.series).points_of(wanted)
-        return points_of(wanted, read_table(spark, args.series, SERIES_LAYOUT))
-
     cache, span = serving.open_cache(spark, args.cache, args.buckets), options.range_of(args)
-    requests = _stream(spark, args)
+    requests, points = _stream(spark, args), partial(options.points_for, args=args)
     return serving.serve_requests(requests, points, cache, span, args.output, args.state)
 
 

@@ -5,12 +5,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.times import TimeRange, utc
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
 from tagtide.sources import buckets
+from tagtide.sources.layouts import SERIES_LAYOUT
+from tagtide.sources.series_index import SeriesIndex
+from tagtide.sources.stored import read_table
 from tagtide.sources.topics import open_line_output
 
 Options = dict[str, dict[str, Any]]
@@ -112,6 +115,10 @@ BUCKETS = {
         "help": "into how many buckets a new table is split (default: %(default)s)",
     }
 }
+SERIES_OR_INDEX = {
+    **path("--series", "the series: a stored table, Parquet files or an index"),
+    **switch("--indexed", "the series is an index that index-series has built"),
+}
 CACHE = path("--cache", "the cache table") | BUCKETS
 STOP_LIST = terms("--stop-list", "entities that are kept off boards and alerts")
 TRACK_LIST = terms("--track-list", "keep only tweets with one of these entities")
@@ -125,3 +132,12 @@ def windows_of(args: argparse.Namespace) -> Windows:
 def range_of(args: argparse.Namespace) -> TimeRange:
     """The range that the `RANGE` options describe."""
     return TimeRange(args.start, args.stop)
+
+
+def points_for(
+    wanted: DataFrame, args: argparse.Namespace, span: TimeRange | None = None
+) -> DataFrame:
+    """At least the wanted entities' points, from what the `SERIES_OR_INDEX` options describe."""
+    if args.indexed:
+        return SeriesIndex(wanted.sparkSession, args.series).points_of(wanted)
+    return read_table(wanted.sparkSession, args.series, SERIES_LAYOUT, span)

@@ -7,6 +7,7 @@ from tagtide.frames import cached, spread
 from tagtide.operators import archive
 from tagtide.operators.deliveries import pulled_messages, with_payload
 from tagtide.operators.parsing import rejects
+from tagtide.sources.catalog import declare_view
 from tagtide.sources.stored import StoredTable
 from tagtide.streaming.job import Batch, LiveJob, Stage
 
@@ -35,7 +36,7 @@ def initialise(table: StoredTable, name: str, force: bool = False) -> bool:
     SQL then finds it under `name`. With `force`, an existing archive starts again without rows.
     """
     created = table.create(force)
-    table.register(name)
+    declare_view(table, name)
     return created
 
 

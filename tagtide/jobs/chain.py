@@ -6,7 +6,8 @@ from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.windows import TRENDING_WINDOWS, Windows
 from tagtide.jobs import archiving, collectors, dashboard, loaders, trending
 from tagtide.sources.folders import Folder
-from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
+from tagtide.sources.layouts import ARCHIVE_LAYOUT, SERIES_LAYOUT
+from tagtide.sources.stored import StoredTable
 from tagtide.sources.topics import FolderTopic, Topic
 from tagtide.streaming.intake import limit_clock_lead
 from tagtide.streaming.job import LiveJob

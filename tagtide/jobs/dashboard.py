@@ -11,7 +11,8 @@ from tagtide.operators.charts import Filling
 from tagtide.operators.lookups import requested_entities, validate_requests
 from tagtide.operators.parsing import IS_OK, rejects
 from tagtide.sources.folders import BatchLog, new_tag
-from tagtide.sources.stored import Layout, StoredTable
+from tagtide.sources.layouts import Layout
+from tagtide.sources.stored import StoredTable
 from tagtide.sources.text import publish_documents, read_document, write_lines
 from tagtide.streaming.job import Batch, LiveJob, Stage
 

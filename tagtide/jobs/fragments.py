@@ -11,7 +11,8 @@ from tagtide.functions.times import TimeRange
 from tagtide.operators import charts, fragments
 from tagtide.operators.lookups import points_of
 from tagtide.sources.folders import new_tag
-from tagtide.sources.stored import Layout, StoredTable
+from tagtide.sources.layouts import Layout
+from tagtide.sources.stored import StoredTable
 from tagtide.sources.text import write_lines
 
 FRAGMENT_LAYOUT = Layout(
@@ -50,7 +51,7 @@ def publish_fragments(
     if new:
         store.append(store.in_ranges(differing.where(is_new)))
     if others:
-        store.upsert(store.in_ranges(differing.where(~is_new)))
+        store.upsert(differing.where(~is_new))
     status = F.expr(f"if(publication = '{publication}', status, 'kept') AS status")
     stored = published_fragments(store, span)
     return stored.select("entity", "hour_end", status, "point_count", "count_sum", "body")

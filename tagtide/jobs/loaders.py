@@ -8,7 +8,8 @@ from tagtide import schemas
 from tagtide.frames import cached, checkpoint
 from tagtide.operators import loads
 from tagtide.sources.folders import BatchLog, new_tag
-from tagtide.sources.stored import SERIES_LAYOUT, StoredTable
+from tagtide.sources.layouts import SERIES_LAYOUT
+from tagtide.sources.stored import StoredTable
 from tagtide.streaming.job import Batch, LiveJob, SinkStage, Stage
 
 # A series whose points say where they came from. Those without a load precede all loads.

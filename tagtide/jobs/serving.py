@@ -19,7 +19,7 @@ from tagtide.streaming.job import Batch, LiveJob, Stage
 # A row is either a point, whose `origin` a refresh may have noted, or an entity's guard.
 CACHE = f"{schemas.SERIES}, origin string, guarded_until timestamp"
 
-# Gives the stored series of the entities in a frame, such as `SeriesIndex.points_of` does.
+# Gives at least the stored points of the entities in a frame, as `SeriesIndex.points_of` does.
 PointSource = Callable[[DataFrame], DataFrame]
 
 

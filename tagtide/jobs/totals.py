@@ -9,7 +9,8 @@ from tagtide.operators.archive import not_yet_stored
 from tagtide.operators.counts import entity_counts
 from tagtide.operators.parsing import IS_OK
 from tagtide.operators.tweets import archived_tweets, occurrences, with_total_marker
-from tagtide.sources.stored import Layout, StoredTable
+from tagtide.sources.layouts import Layout
+from tagtide.sources.stored import StoredTable
 from tagtide.sources.topics import LineOutput
 from tagtide.streaming import aggregates, timers
 from tagtide.streaming.intake import Intake, parse_feed

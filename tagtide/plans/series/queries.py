@@ -8,8 +8,9 @@ from tagtide.operators import boards, lookups, series
 from tagtide.operators.charts import Filling
 from tagtide.operators.leaderboards import SHOWN_SIZE
 from tagtide.plans.event import SHOW, Event
+from tagtide.sources.layouts import SERIES_LAYOUT
 from tagtide.sources.series_index import SeriesIndex
-from tagtide.sources.stored import SERIES_LAYOUT, StoredTable
+from tagtide.sources.stored import StoredTable
 
 DEFAULT_CHART = "top"
 

@@ -12,7 +12,8 @@ from tagtide.operators import archive, loads
 from tagtide.operators.parsing import IS_OK
 from tagtide.plans.event import BACKFILL_CUTOFF, BACKFILL_RANGE, SHOW, Event
 from tagtide.sources.folders import new_tag
-from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
+from tagtide.sources.layouts import ARCHIVE_LAYOUT, SERIES_LAYOUT
+from tagtide.sources.stored import StoredTable
 from tagtide.sources.topics import FolderTopic
 
 

@@ -64,8 +64,7 @@ class BucketedTable:
             return self
         place = {"bucket": entity_bucket(self.buckets), "edition": F.lit(edition)}
         placed = rows.withColumns(place).where(F.col("bucket").isin(due))
-        arranged = placed.hint("rebalance", "bucket").sortWithinPartitions(*place, "entity")
-        writer = arranged.write.partitionBy(*place)
+        writer = placed.hint("rebalance", "bucket").write.partitionBy(*place)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
         for bucket in current.keys() & due:
             # Spark writes no partition for a bucket that has lost all its rows.

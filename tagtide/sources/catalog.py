@@ -4,9 +4,11 @@ from collections.abc import Sequence
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tagtide.session import temporary_settings
 from tagtide.sources.folders import Folder
+from tagtide.sources.stored import StoredTable
 
 # Statistics would cost a listing of every partition, and nothing here reads them.
 _WITHOUT_STATISTICS = {"spark.sql.hive.gatherFastStats": "false"}
@@ -33,3 +35,19 @@ def external_table(
             spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return name
+
+
+def declare_view(table: StoredTable, name: str) -> None:
+    """Declare a stored table's folders as external tables, and `name` as the view of them all.
+
+    Like any table of files, it is brought up to date by declaring it again.
+    """
+    repairs, parts = table.parts()
+    if repairs or not parts:
+        raise ValueError("Only an existing table without repairs can be declared as a view")
+    columns, selects = ", ".join(StructType.fromDDL(table.layout.schema).fieldNames()), []
+    for part in parts:
+        partitions = [*part.partitions, *table.layout.partitions()]
+        source = external_table(table.spark, part.path, table.file_schema.toDDL(), partitions)
+        selects.append(f"SELECT {columns} FROM {source} WHERE {part.condition}")
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")

@@ -12,68 +12,29 @@ by a join. It asks for one listing per kind of folder, however many batches the
 """
 
 import json
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import UTC
 from functools import lru_cache
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tagtide import schemas
 from tagtide.frames import no_rows, task_count, union_all
 from tagtide.functions.ids import BITS_PER_RANGE, IdSpan, by_kind, in_spans
-from tagtide.functions.times import TimeRange, hour_name
+from tagtide.functions.times import TimeRange
 from tagtide.operators.repairs import apply_repairs
-from tagtide.sources.catalog import external_table
 from tagtide.sources.folders import Folder, new_tag
+from tagtide.sources.layouts import Layout
 
-# Parquet tries filters of ten sizes side by side, and keeps the least that fits the row group.
-_ID_BLOOM_FILTER = {
-    "parquet.bloom.filter.enabled#id": "true",
-    "parquet.bloom.filter.adaptive.enabled": "true",
-    "parquet.bloom.filter.candidates.number#id": "10",
-}
 _BOOKKEEPING = {"writer": "string", "written_at": "long", "hour": "string", "id_range": "long"}
 _ABSORBED = "_absorbed.json"
 
 
-@dataclass(frozen=True)
-class Layout:
-    """A table's columns, the time that splits it into hours and the order within its files.
-
-    A repair replaces the rows that share its `key`. A table that is looked up `by_id` is also split
-    by ranges of the tweet `id`, on which its files have Bloom filters.
-    """
-
-    schema: str
-    time_column: str | None = None
-    order: tuple[str, ...] = ()
-    key: tuple[str, ...] = ()
-    by_id: bool = False
-
-    def partitions(self) -> dict[str, Column]:
-        """The columns that name a row's folders."""
-        found = {}
-        if self.time_column:
-            found["hour"] = F.coalesce(hour_name(self.time_column), F.lit("none"))
-        if self.by_id:
-            found["id_range"] = F.shiftright("id", BITS_PER_RANGE)
-        return found
-
-    def options(self) -> dict[str, str]:
-        """How the Parquet files are written."""
-        return _ID_BLOOM_FILTER if self.by_id else {}
-
-
-ARCHIVE_LAYOUT = Layout(schemas.ARCHIVE, "created_at", ("id",), by_id=True)
-SERIES_LAYOUT = Layout(schemas.SERIES, "ts", ("entity", "ts"), key=("entity", "ts"))
-
-
-class _Part(NamedTuple):
+class Part(NamedTuple):
     """A folder that Spark reads as one, and SQL for the partitions of it that still count."""
 
     path: str
@@ -82,6 +43,13 @@ class _Part(NamedTuple):
     job: str | None = None
 
 
+class _Edition(NamedTuple):
+    """An edition's number, and for each writer the last `written_at` that it has absorbed."""
+
+    number: int
+    absorbed: dict[str, int]
+
+
 class StoredTable:
     """A table in a folder. Frames that were read from it keep showing that moment's rows."""
 
@@ -89,12 +57,12 @@ class StoredTable:
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(layout.schema)
-        self._columns = self._schema.fieldNames()
+        self.file_schema = StructType.fromDDL(layout.schema)
+        self._columns = self.file_schema.fieldNames()
+        for name in ("writer", "written_at", *layout.partitions()):
+            self.file_schema.add(name, _BOOKKEEPING[name])
         # Editions and batches never change, so a live job has their files listed only once.
         self._open_fixed = lru_cache(maxsize=4)(self._open)
-        for name in ("writer", "written_at", *layout.partitions()):
-            self._schema.add(name, _BOOKKEEPING[name])
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -110,26 +78,10 @@ class StoredTable:
         self.replace(no_rows(self.spark, self.layout.schema))
         return True
 
-    def register(self, name: str) -> None:
-        """Declare the folders as external tables in the catalog, and `name` as the view of them.
-
-        Like any table of files, it is brought up to date by declaring it again.
-        """
-        _, _, parts = self._parts()
-        if self.layout.key or not parts["rows"]:
-            raise ValueError("Only an existing table without repairs can be declared as a view")
-        selects = []
-        for part in parts["rows"]:
-            partitions = [*part.partitions, *self.layout.partitions()]
-            table = external_table(self.spark, part.path, self._schema.toDDL(), partitions)
-            selects.append(f"SELECT {', '.join(self._columns)} FROM {table} WHERE {part.condition}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(selects)}")
-
     def read(self, partitions: Column | str = "true") -> DataFrame:
         """The current rows of the partitions that meet a condition."""
-        _, _, parts = self._parts()
-        rows, repairs = (self._scan(parts[role]).where(partitions) for role in ("rows", "repairs"))
-        return self._current(rows, repairs if parts["repairs"] else None)
+        repairs, rows = map(self._scan, self.parts())
+        return self._resolved(rows, repairs, partitions).select(self._columns)
 
     def read_around(self, span: TimeRange) -> DataFrame:
         """The current rows of the hours that overlap a range."""
@@ -148,16 +100,16 @@ class StoredTable:
 
     def read_appended(self) -> DataFrame:
         """The rows that have been appended since the table was last written anew."""
-        _, absorbed, _ = self._parts()
-        return self._scan(self._additions("rows", absorbed)).select(self._columns)
+        appended = self._scan(self._additions("rows", self._newest_edition().absorbed))
+        return self._resolved(appended, None).select(self._columns)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
         """Add rows, all or none. A write whose `tag` is known is a replay, and is skipped."""
-        return self._add("rows", rows, tag)
+        return self._add("rows", rows, tag or new_tag())
 
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
-        """Like `append`, for rows that each replace all earlier ones with the same key."""
-        return self._add("repairs", rows, tag)
+    def upsert(self, rows: DataFrame) -> "StoredTable":
+        """Add rows that each replace all earlier ones with the same key."""
+        return self._add("repairs", self.in_ranges(rows), new_tag())
 
     def append_stream(self, rows: DataFrame, job: str) -> DataStreamWriter:
         """The file sink that appends a stream. `job` must be unique to the stream's checkpoint."""
@@ -176,15 +128,19 @@ class StoredTable:
 
         Of two rewrites at once, the later fails and changes nothing.
         """
-        number, absorbed, parts = self._parts()
-        rows, repairs = self._scan(parts["rows"]), self._scan(parts["repairs"])
-        if any(part.partitions for part in parts["rows"] + parts["repairs"]):
-            added = union_all(rows, repairs).where("writer IS NOT NULL")
-            absorbed |= dict(added.groupBy("writer").max("written_at").collect())
-        edition = change(self._current(rows, repairs if parts["repairs"] else None))
-        staged = self._folder.stage(self._writer(edition, self.layout.partitions()).parquet)
+        edition = self._newest_edition()
+        repairs, rows = map(self._scan, parts := self.parts(edition))
+        absorbed = dict(edition.absorbed)
+        if any(part.partitions for role in parts for part in role):
+            added = union_all(*filter(None, (repairs, rows))).where("writer IS NOT NULL")
+            absorbed.update(added.groupBy("writer").max("written_at").collect())
+        # Rows that a repair may yet come for keep the time at which they were written.
+        kept = [*self._columns, "written_at"] if self.layout.key else self._columns
+        changed = change(self._resolved(rows, repairs).select(kept))
+        changed = changed.select([name for name in kept if name in changed.columns])
+        staged = self._folder.stage(self.layout.writer(changed).parquet)
         (staged / _ABSORBED).write_text(json.dumps(absorbed))
-        staged.move_to((self._folder / "editions").create() / f"{number + 1:010d}")
+        staged.move_to((self._folder / "editions").create() / f"{edition.number + 1:010d}")
         return self
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:
@@ -198,71 +154,63 @@ class StoredTable:
 
     def superseded_paths(self) -> list[str]:
         """Folders that only earlier readers still need, for a retention policy to remove."""
-        _, absorbed, _ = self._parts()
-        found = self._folder.matches("editions/*")[:-1]
+        absorbed, found = self._newest_edition().absorbed, self._folder.matches("editions/*")[:-1]
         for path in self._folder.matches("{rows,repairs}/*/*/written_at=*"):
             writer, written_at = (name.split("=")[-1] for name in path.split("/")[-2:])
             if int(written_at) <= absorbed.get(writer, 0):
                 found.append(path)
         return [f"{self._folder.path}/{path}" for path in found]
 
-    def _parts(self) -> tuple[int, dict[str, int], dict[str, list[_Part]]]:
-        """The newest edition's number, how far it has absorbed each writer, and what to read."""
-        newest = (self._folder / "editions").names()[-1:] if self.exists() else []
-        editions = [self._folder / f"editions/{name}" for name in newest]
-        absorbed = json.loads((editions[0] / _ABSORBED).read_text()) if newest else {}
-        parts = {role: self._additions(role, absorbed) for role in ("rows", "repairs")}
-        parts["rows"] += [_Part(edition.path) for edition in editions]
-        return int(newest[0]) if newest else 0, absorbed, parts
+    def parts(self, edition: _Edition | None = None) -> tuple[list[Part], list[Part]]:
+        """The folders of the current repairs, and those of the current rows."""
+        number, absorbed = edition or self._newest_edition()
+        base = [Part(f"{self._folder.path}/editions/{number:010d}")] if number else []
+        return self._additions("repairs", absorbed), base + self._additions("rows", absorbed)
+
+    def _newest_edition(self) -> _Edition:
+        if not self.exists() or not (names := (self._folder / "editions").names()):
+            return _Edition(0, {})
+        marks = self._folder / f"editions/{names[-1]}/{_ABSORBED}"
+        return _Edition(int(names[-1]), json.loads(marks.read_text()))
 
-    def _additions(self, role: str, absorbed: dict[str, int]) -> list[_Part]:
+    def _additions(self, role: str, absorbed: dict[str, int]) -> list[Part]:
         streams, batches = (self._folder / f"{role}/{kind}" for kind in ("streams", "batches"))
         parts = []
         for job in streams.names():
             is_new = f"written_at > {absorbed.get(job, 0)}"
-            parts.append(_Part(f"{streams.path}/{job}", is_new, ("written_at",), job))
+            parts.append(Part(f"{streams.path}/{job}", is_new, ("written_at",), job))
         if runs := {name.removeprefix("writer=") for name in batches.names()} - absorbed.keys():
             listed = ", ".join(map(repr, sorted(runs)))
-            parts.append(_Part(batches.path, f"writer IN ({listed})", ("writer", "written_at")))
+            parts.append(Part(batches.path, f"writer IN ({listed})", ("writer", "written_at")))
         return parts
 
-    def _open(self, part: _Part) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(part.path).where(part.condition)
+    def _open(self, part: Part) -> DataFrame:
+        rows = self.spark.read.schema(self.file_schema).parquet(part.path).where(part.condition)
         return rows.withColumn("writer", F.lit(part.job)) if part.job else rows
 
-    def _scan(self, parts: list[_Part]) -> DataFrame:
+    def _scan(self, parts: list[Part]) -> DataFrame | None:
         frames = [self._open(part) if part.job else self._open_fixed(part) for part in parts]
-        return union_all(*frames) if frames else no_rows(self.spark, self._schema.toDDL())
-
-    def _current(self, rows: DataFrame, repairs: DataFrame | None) -> DataFrame:
-        if repairs is not None:
-            sides = (side.select(*self._columns, "written_at") for side in (rows, repairs))
-            rows = apply_repairs(*sides, list(self.layout.key))
-        return rows.select(self._columns)
-
-    def _dated_partitions(self) -> dict[str, Column]:
-        # In a stream this is the time of the batch, which a replay of it has too.
-        return {"written_at": F.unix_micros(F.current_timestamp()), **self.layout.partitions()}
-
-    def _writer(self, rows: DataFrame, partitions: dict[str, Column]) -> DataFrameWriter:
-        rows = rows.select(self._columns).withColumns(partitions)
-        if order := [*partitions, *self.layout.order]:
-            rows = rows.sortWithinPartitions(order)
-        return rows.write.partitionBy(*partitions).options(**self.layout.options())
-
-    def _add(self, role: str, rows: DataFrame, tag: str | None) -> "StoredTable":
-        batches, name = self._folder / f"{role}/batches", f"writer={tag or new_tag()}"
+        return union_all(*frames) if frames else None
+
+    def _resolved(
+        self, rows: DataFrame | None, repairs: DataFrame | None, partitions: Column | str = "true"
+    ) -> DataFrame:
+        sides = filter(None, (rows or no_rows(self.spark, self.file_schema.toDDL()), repairs))
+        chosen = [side.where(partitions).select(*self._columns, "written_at") for side in sides]
+        return apply_repairs(*chosen, list(self.layout.key)) if repairs else chosen[0]
+
+    def _add(self, role: str, rows: DataFrame, tag: str) -> "StoredTable":
+        batches, name = self._folder / f"{role}/batches", f"writer={tag}"
         if not (self.exists() and (batches / name).exists()):
-            staged = self._folder.stage(self._writer(rows, self._dated_partitions()).parquet)
-            staged.move_to(batches.create() / name)
+            writer, now = self.layout.writer(rows.select(self._columns)), time.time_ns() // 1000
+            self._folder.stage(writer.parquet, f"written_at={now}").move_to(batches.create() / name)
         return self
 
     def _sink(self, role: str, rows: DataFrame, job: str) -> DataStreamWriter:
-        self.exists()
-        partitions = self._dated_partitions()
-        writer = rows.select(self._columns).withColumns(partitions).writeStream.format("parquet")
-        path = f"{self._folder.path}/{role}/streams/{job}"
-        return writer.partitionBy(*partitions).options(path=path, **self.layout.options())
+        if not self.exists():
+            (self._folder / "rows").create()
+        writer = self.layout.stream_writer(rows.select(self._columns))
+        return writer.option("path", f"{self._folder.path}/{role}/streams/{job}")
 
 
 def read_table(

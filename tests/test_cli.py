@@ -8,7 +8,8 @@ import pytest
 from tagtide import cli, schemas
 from tagtide.jobs.serving import open_cache
 from tagtide.plans.statements import statements
-from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
+from tagtide.sources.layouts import ARCHIVE_LAYOUT, SERIES_LAYOUT
+from tagtide.sources.stored import StoredTable
 from tagtide.sources.text import read_document, read_lines
 from tests.awkward import awkward_tables
 from tests.builders import (

@@ -10,7 +10,8 @@ from tagtide.jobs import loaders
 from tagtide.operators import audits, counts, feed_audits, leaderboards, outages, series
 from tagtide.plans.insights.queries import trend_keywords
 from tagtide.sources.folders import BatchLog
-from tagtide.sources.stored import SERIES_LAYOUT, StoredTable
+from tagtide.sources.layouts import SERIES_LAYOUT
+from tagtide.sources.stored import StoredTable
 from tests.builders import (
     Inbox,
     archive_frame,

@@ -15,7 +15,8 @@ from tagtide.operators.ticks import TICK_REPORT
 from tagtide.plans.event import SHOW
 from tagtide.plans.statements import statements
 from tagtide.sources.dataset import TABLE_SCHEMAS, Dataset
-from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, StoredTable
+from tagtide.sources.layouts import ARCHIVE_LAYOUT, SERIES_LAYOUT
+from tagtide.sources.stored import StoredTable
 from tagtide.sources.text import read_document
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.job import Handover

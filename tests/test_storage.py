@@ -18,7 +18,8 @@ from tagtide.jobs import archiving, history, loaders
 from tagtide.operators.archive import not_yet_stored
 from tagtide.sources import text, topics
 from tagtide.sources.folders import BatchLog, Folder
-from tagtide.sources.stored import ARCHIVE_LAYOUT, SERIES_LAYOUT, Layout, StoredTable, read_table
+from tagtide.sources.layouts import ARCHIVE_LAYOUT, SERIES_LAYOUT, Layout
+from tagtide.sources.stored import StoredTable, read_table
 from tests.builders import (
     Inbox,
     archive_frame,
@@ -85,6 +86,12 @@ def test_an_append_during_an_upsert_survives_it(spark, table, load, interrupt):
     assert rows(table.read()) == [("#a", 10, 7), ("#b", 10, 8), POINTS[3], ("#c", 10, 5)]
 
 
+def test_such_an_append_also_survives_if_it_is_consolidated_meanwhile(spark, table, interrupt):
+    interrupt(lambda: table.append(series_frame(spark, [("#a", 10, 6)])).consolidate())
+    table.upsert(series_frame(spark, [("#a", 10, 9)]))
+    assert rows(table.read()) == [("#a", 10, 6), ("#a", 10, 9), *POINTS[2:]]
+
+
 def test_two_upserts_at_once_both_take_effect(spark, table, interrupt):
     interrupt(lambda: table.upsert(series_frame(spark, [("#b", 10, 8)])))
     table.upsert(series_frame(spark, [("#a", 10, 9)]))

@@ -12,8 +12,9 @@ from tagtide.functions.windows import Windows
 from tagtide.jobs import collectors, loaders, totals, trending
 from tagtide.sources import topics
 from tagtide.sources.folders import BatchLog, Folder
+from tagtide.sources.layouts import SERIES_LAYOUT
 from tagtide.sources.offsets import OffsetTopic, Segments
-from tagtide.sources.stored import SERIES_LAYOUT, StoredTable
+from tagtide.sources.stored import StoredTable
 from tagtide.streaming.consumers import ConsumerGroup
 from tests.builders import at, column, frame, line_time, rows, tweet
 from tests.crashes import CrashingTopic
