@@ -10,11 +10,10 @@ from collections.abc import Iterator
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tagtide.frames import fan_out
 from tagtide.llm.batches import Batches, Columns, map_batches, ranges, text_slices, to_blobs
-from tagtide.llm.tables import parts
+from tagtide.llm.tables import parts, store
 from tagtide.llm.tokens import encoder
 
 CAPACITY = 2048
@@ -97,37 +96,49 @@ def shards_for(docs: DataFrame, documents_per_shard: int = DOCUMENTS_PER_SHARD)
     return parts(docs.count(), documents_per_shard)
 
 
-def pack_pieces(
-    pieces: DataFrame, shards: int, capacity: int = CAPACITY, open_bins: int = OPEN_BINS
-) -> DataFrame:
-    """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`.
-
-    The pieces of a sequence follow each other from offset 0 without gaps. Repeated rows each get a
-    place, and arrive apart. Of equally tight sequences the one used last is taken. Pieces arrive in
-    the order of their hash, so the result is the same for any partitioning and after any retry.
-    Other columns are passed on, unless a result of the same name replaces them.
-    """
-    pieces = pieces.drop("sequence_id", "offset")
-    dealt = pieces.select(F.struct("*").alias("row"), F.xxhash64("*").alias("hash"))
-    dealt = fan_out(dealt.withColumn("shard", F.pmod("hash", F.lit(shards))), "shard")
-    copy = F.row_number().over(Window.partitionBy("shard", "hash").orderBy("hash"))
+def _places(items: DataFrame, shards: int, capacity: int, open_bins: int) -> DataFrame:
+    """`(key, sequence_id, offset)` for the items `(key, hash, length)`."""
+    dealt = fan_out(items.withColumn("shard", F.pmod("hash", F.lit(shards))), "shard")
+    copy = F.row_number().over(Window.partitionBy("shard", "hash").orderBy("key"))
     dealt = dealt.withColumn("arrival", F.xxhash64("hash", copy))
 
     def pack(batches: Batches) -> Iterator[Columns]:
         current, bins = None, None
         for batch in batches:
             shard_of, places = batch["shard"].to_numpy(), []
-            lengths = batch["row"].field("length").to_numpy()
-            for shard, length in zip(shard_of.tolist(), lengths.tolist(), strict=True):
+            for shard, length in zip(shard_of.tolist(), batch["length"].to_pylist(), strict=True):
                 if shard != current:
                     current, bins = shard, OpenBins(capacity, open_bins)
                 places.append(bins.place(length))
             numbers, offsets = np.array(places).T
             sequences = (shard_of << _SHARD_SHIFT) + numbers
-            yield {"row": batch["row"], "sequence_id": sequences, "offset": offsets}
+            yield {"key": batch["key"], "sequence_id": sequences, "offset": offsets}
+
+    arriving = dealt.sortWithinPartitions("shard", "arrival").select("key", "shard", "length")
+    return map_batches(arriving, pack, "key long, sequence_id long, offset long")
+
 
-    schema = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
-    placed = map_batches(dealt.sortWithinPartitions("shard", "arrival"), pack, schema)
+def pack_pieces(
+    pieces: DataFrame, shards: int, capacity: int = CAPACITY, open_bins: int = OPEN_BINS
+) -> DataFrame:
+    """Add `sequence_id` and `offset` to rows with a `length` from 1 to `capacity`.
+
+    The pieces of a sequence follow each other from offset 0 without gaps. Repeated rows each get a
+    place, and arrive apart. Of equally tight sequences the one used last is taken. Pieces arrive in
+    the order of their hash, so the result is the same for any partitioning and after any retry.
+    Other columns are passed on, unless a result of the same name replaces them. They wait in a
+    stored table while only keys and lengths are packed.
+    """
+    keyed = pieces.drop("sequence_id", "offset").select(
+        F.monotonically_increasing_id().alias("key"),
+        F.xxhash64("*").alias("hash"),
+        "length",
+        F.struct("*").alias("row"),
+    )
+    keyed = store(keyed, "pieces")
+    places = store(_places(keyed.drop("row"), shards, capacity, open_bins), "places")
+    # A hash join streams the wide rows past the places, where a merge join would sort them.
+    placed = keyed.select("key", "row").join(places.hint("shuffle_hash"), "key")
     return placed.select("row.*", "sequence_id", "offset")
 
 

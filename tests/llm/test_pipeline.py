@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from tagtide.llm.tables import store
+from tagtide.llm.tokens import TOKEN
 from tests.builders import column, frame, rows
 from tests.llm.corpora import prose, token_ids, with_clashes
 
@@ -29,9 +31,13 @@ def write_corpus(spark, folder, texts):
 
 
 @pytest.fixture(scope="module")
-def results(spark, tmp_path_factory):
+def folder(spark, tmp_path_factory):
     texts = [*(CLEAN | JUNK | ABUSE | COPIES).items(), (5, CLEAN[5]), (None, prose("no id", 100))]
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts)
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), texts)
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder):
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for name, stage in corpus_pipeline.STAGES:
         tables.append(store(stage(spark, tables[-1], folder), name))
@@ -57,5 +63,36 @@ def test_the_mix_weighs_the_sources_and_all_of_it_is_packed(results):
     assert sum(column(packed.select("length"))) == tokens
 
 
+def test_every_mixed_row_can_be_rebuilt_from_its_packed_pieces(results):
+    *_, mixed, packed = results
+    found = Counter(rows(packed["doc_id", "piece", "ids"]))
+    for (doc_id, text), copies in Counter(rows(mixed["doc_id", "text"])).items():
+        pieces = [piece for piece in found if piece[0] == doc_id]
+        rebuilt = np.frombuffer(b"".join(ids for *_, ids in pieces), TOKEN)
+        assert [rebuilt.tolist()] == token_ids([text], 0)
+        assert {found[piece] for piece in pieces} == {copies}
+
+
+NUMBERED = [f"n{number}x" for number in range(104)]
+# For each stage, texts on and just past its threshold, and how many rows they come to.
+TIES = {
+    "quality_rules": ([prose(1, 10), prose(2, 9)], 1),
+    "toxicity": ([CLEAN[1], CLEAN[1]], 2),
+    "near_dedup": ([" ".join(words) for words in (NUMBERED, NUMBERED[:84], NUMBERED[21:])], 2),
+    "source_mixing": (["same size", "same size"], 2),
+    "best_fit_packing": (["a " * 2047, "a " * 2048], 3),
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_by_itself_takes_nulls_and_ties(spark, folder, name, stage):
+    (texts, size), blanks = TIES[name], [(-2, None), (-1, ""), (None, None)]
+    docs = frame(spark, DOCUMENTS, [*blanks, *enumerate(texts)])
+    ids = column(stage(spark, docs, folder).select("doc_id"))
+    of_blanks = [key for key in ids if key is None or key < 0]
+    assert of_blanks == ([] if name == "quality_rules" else [-2, -1, None])
+    assert len(ids) - len(of_blanks) == size
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))) == []
