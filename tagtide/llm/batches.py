@@ -19,10 +19,17 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def share_package(spark: SparkSession) -> None:
-    """Let Python workers also look for this package where the submitting process found it."""
+    """Let Python workers also look for this package where the submitting process found it.
+
+    Unless the session has its own limit, they also get batches of about a slice. Larger ones would
+    only wait in memory, on both sides, and count against the executor's overhead.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
@@ -39,14 +46,16 @@ def map_batches(
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in work(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_pydict(columns, fields)
+        # The worker outlives the task, and would keep the task's peak memory while it idles.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
-def text_spans(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column between rows into spans of about `SLICE_BYTES`, which bounds working memory."""
+def text_spans(texts: pa.Array, span_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a column between rows into spans of about so many bytes, which bounds working memory."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (slice(*span) for span in pairwise(run_bounds(bounds_of(sizes)[:-1] // SLICE_BYTES)))
+    return (slice(*span) for span in pairwise(run_bounds(bounds_of(sizes)[:-1] // span_bytes)))
 
 
 def text_slices(batches: Batches) -> Iterator[pa.RecordBatch]:

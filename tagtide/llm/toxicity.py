@@ -45,6 +45,8 @@ _RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.02, 0.02, 0.2
 _MEAN_STEP, _SQUARE_STEP = 0.1, 0.01
 _STANDARD_ERRORS, _EVIDENCE_SCALE = 2.5, 0.2
 _DECIMALS = 6
+# The character n-grams of a slice's words take some fifty times the slice's size.
+_SLICE_BYTES = 1 << 20
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -259,7 +261,7 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: Column | str =
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        scores = [shared.value.score(texts[span]) for span in text_spans(texts)]
+        scores = [shared.value.score(texts[span]) for span in text_spans(texts, _SLICE_BYTES)]
         return pa.array(np.concatenate(scores).round(_DECIMALS))
 
     return toxicity(text)
