@@ -1,12 +1,16 @@
 """Whole-table steps that several operators share."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtide.frames import checkpoint, scratch_folder, task_count
 from tagtide.session import temporary_settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_stored_in_chain: ContextVar[list[str]] = ContextVar("stored_in_chain")
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -20,9 +24,35 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     path = scratch_folder(spark, label)
     with temporary_settings(spark, _RELEASE_SHUFFLES):
         rows.write.parquet(path)
+    _stored_in_chain.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _free_all_but_last(spark: SparkSession) -> None:
+    """Remove the scratch tables that the running chain has written, except its newest."""
+    written = _stored_in_chain.get()
+    while len(written) > 1:
+        path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def chain(
+    rows: DataFrame, steps: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]
+) -> DataFrame:
+    """Apply named steps in turn, each to the stored result of the one before.
+
+    Once a result is stored, the tables that this call stored on the way to it are removed.
+    """
+    token = _stored_in_chain.set([])
+    try:
+        for name, step in steps:
+            rows = store(step(rows), name)
+            _free_all_but_last(rows.sparkSession)
+    finally:
+        _stored_in_chain.reset(token)
+    return rows
+
+
 def parts(total: int, per_part: int) -> int:
     """Into how many parts, one at least, a total must be split."""
     return max(1, -(-total // per_part))

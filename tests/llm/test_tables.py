@@ -1,8 +1,11 @@
 """Intermediate tables in the shared folder."""
 
 import time
+from pathlib import Path
+from urllib.parse import urlparse
 
-from tagtide.llm.tables import store
+from tagtide.frames import shared_folder
+from tagtide.llm.tables import chain, store
 from tests.builders import rows
 
 
@@ -22,3 +25,14 @@ def test_a_stored_table_frees_its_own_shuffles_and_no_others(spark):
     assert in_use and shuffle_files(spark) - earlier == in_use
     assert rows(stored) == [(number,) for number in range(100)]
     assert spark.conf.getAll == settings
+
+
+def test_a_chain_frees_the_tables_on_its_way_and_no_others(spark):
+    def doubled(numbers):
+        return store(numbers, "working").selectExpr("2 * id AS id")
+
+    given, shared = store(spark.range(3), "given"), Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    result = chain(given, [("first", doubled), ("second", doubled)])
+    assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["second"]
+    assert rows(result) == [(0,), (4,), (8,)] and given.count() == 3
