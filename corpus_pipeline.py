@@ -7,6 +7,8 @@ Every stage reads whole texts of any length and turns an empty table into an emp
 last pass rows on unchanged, so other columns may be null or be named like an operator's results.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtide.frames import spread
@@ -20,7 +22,7 @@ from tagtide.llm.queries import (
     standard_pieces,
     standard_toxicity_model,
 )
-from tagtide.llm.tables import store
+from tagtide.llm.tables import chain
 from tagtide.llm.toxicity import drop_toxic
 
 
@@ -78,8 +80,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a corpus folder and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to the `documents` of a corpus folder and return the packed pieces.
+
+    A stage's scratch tables are freed as soon as the next result is stored.
+    """
+    steps = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return chain(read_table(spark, sf_dir, "documents"), steps)
