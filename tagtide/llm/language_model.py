@@ -1,8 +1,8 @@
 """Score texts with an n-gram language model whose counts are held in Bloom filters.
 
 Every n-gram of the training texts is counted. Tasks sum up their own n-grams by hash and send a
-parcel to each shard that owns some of them. A shard keeps its single words by their 64-bit hash,
-so that an unknown word is never taken for a known one. For all longer n-grams it builds a
+parcel to each shard that owns some of them. A shard keeps its single words in a sorted table,
+by 56 bits, so an unknown word is not taken for a known one. For all longer n-grams it builds a
 log-frequency filter, which grows with the corpus at about two bytes for each distinct n-gram.
 Within its shard such an n-gram is known by 32 bits. A shard of the default size confuses fewer
 than one in a thousand that way, a tenth of the filter's own error, and that too only raises counts.
@@ -20,11 +20,10 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import fan_out
+from tagtide.frames import fan_out, task_count
 from tagtide.llm.batches import (
     SLICE_BYTES,
     Batches,
@@ -44,10 +43,12 @@ from tagtide.llm.bloom import LogFrequencyFilter
 from tagtide.llm.tables import parts, store
 
 MAX_BROADCAST_BYTES = 128 << 20
-_END = np.uint64(0)
+_END = np.uint64(1)
 _ADDED_COUNT = 0.1
 _KEYS_PER_FLUSH = 2_000_000
 _ROW_BYTES = 16
+_SHARDS_PER_TASK = 2
+_SMALL_COUNTS = 255
 _PARCELS = "shard long, words binary, grams binary"
 _SHARDS = (
     "shard long, filter binary, vocabulary binary, counts binary, tokens long, distinct_tokens long"
@@ -85,6 +86,7 @@ class _Ngrams:
 
     `words` has the distinct tokens' hashes in ascending order, and `codes` each token's place
     there. `grams` has a key for each longer n-gram, shortest first: its shard above 32 hash bits.
+    An end always comes before a text's first token, and so serves as its context.
     """
 
     def __init__(self, texts: pa.Array, order: int, shards: int) -> None:
@@ -98,7 +100,7 @@ class _Ngrams:
         hashes, longer = scramble(tokens), []
         for context in range(1, order):
             hashes = scramble(np.roll(hashes, 1) + tokens)
-            longer.append(hashes[self.positions >= context])
+            longer.append(hashes[self.positions + 1 >= context])
         hashes = np.concatenate(longer)
         self.grams = _owners(hashes, shards) << 32 | hashes.astype(np.uint32)
 
@@ -148,14 +150,23 @@ class _Tally:
         return keys, sums
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, compressed byte place by byte place, so that small ones take little room."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), level=1)
+def _word_table(words: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Ascending entries of 56 hash bits above a count's byte, and the counts that outgrow that."""
+    entries = words << 8 | counts.clip(max=_SMALL_COUNTS).view(np.uint64)
+    table = np.stack([entries, counts.view(np.uint64)])[:, entries.argsort()]
+    return table[0].tobytes(), table[:, table[1] >= _SMALL_COUNTS].tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    places = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.stack(places, axis=1).view(np.int64).ravel()
+def _word_counts(vocabulary: bytes, large_counts: bytes, words: np.ndarray) -> np.ndarray:
+    """Look words up where the table lies, so that the cost follows the words and not the table."""
+    entries, large = np.frombuffer(vocabulary, np.uint64), np.frombuffer(large_counts, np.uint64)
+    if not len(entries):
+        return np.zeros(len(words), np.int64)
+    found = entries.take(entries.searchsorted(words << 8), mode="clip")
+    counts = np.where(found >> 8 << 8 == words << 8, found & _SMALL_COUNTS, 0)
+    (keys, values), is_large = large.reshape(2, -1), counts == _SMALL_COUNTS
+    counts[is_large] = values[keys.searchsorted(found[is_large])]
+    return counts.view(np.int64)
 
 
 def _by_shard(batches: Batches) -> Iterator[tuple[int, Batches]]:
@@ -202,7 +213,13 @@ def _partial_counts(texts: DataFrame, order: int, shards: int) -> DataFrame:
     return map_batches(texts, count, f"{_PARCELS}, word_counts binary, gram_counts binary")
 
 
-def _build_shards(partials: DataFrame, bloom: LogFrequencyFilter) -> DataFrame:
+def _to_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """Shuffle by shard, to so many tasks that a task's input does not grow with the model."""
+    tasks = max(task_count(rows.sparkSession), parts(shards, _SHARDS_PER_TASK))
+    return rows.repartition(tasks, "shard")
+
+
+def _build_shards(partials: DataFrame, shards: int, bloom: LogFrequencyFilter) -> DataFrame:
     """One row per shard: its words with their counts, and the filter of its longer n-grams."""
 
     def numbers(blobs: pa.Array, dtype: type = np.uint32) -> np.ndarray:
@@ -217,16 +234,17 @@ def _build_shards(partials: DataFrame, bloom: LogFrequencyFilter) -> DataFrame:
             keys, counts = words.sums()
             # Splitting leaves an empty word in a batch's vocabulary, which no token refers to.
             keys, counts = keys[counts > 0], counts[counts > 0]
+            vocabulary, large_counts = _word_table(keys, counts)
             yield {
                 "shard": [shard],
                 "filter": [bloom.build(*grams.sums())],
-                "vocabulary": [_packed(np.diff(keys, prepend=np.uint64(0)))],
-                "counts": [_packed(counts)],
+                "vocabulary": [vocabulary],
+                "counts": [large_counts],
                 "tokens": [counts.sum()],
                 "distinct_tokens": [len(keys)],
             }
 
-    ordered = fan_out(partials, "shard").sortWithinPartitions("shard")
+    ordered = _to_shards(partials, shards).sortWithinPartitions("shard")
     return store(map_batches(ordered, build, _SHARDS), "ngram-filters")
 
 
@@ -252,9 +270,7 @@ class _Scorer:
         counts, levels = np.zeros(len(words), np.int64), np.zeros(len(grams), np.uint16)
         if shard is not None:
             levels[:] = self.settings.bloom.levels(shard["filter"], grams)
-            if len(known := _unpacked(shard["vocabulary"]).view(np.uint64).cumsum()):
-                at = known.searchsorted(words).clip(max=len(known) - 1)
-                counts = _unpacked(shard["counts"])[at] * (known[at] == words)
+            counts = _word_counts(shard["vocabulary"], shard["counts"], words)
         return counts, levels
 
     def scores(self, ngrams: _Ngrams, word_counts: np.ndarray, levels: np.ndarray) -> Columns:
@@ -264,7 +280,7 @@ class _Scorer:
         base = (counts + _ADDED_COUNT) / (self.tokens + _ADDED_COUNT * (self.distinct_tokens + 1))
         known, chances = counts > 0, base.copy()
         for context in range(1, self.settings.order):
-            at = np.flatnonzero(ngrams.positions >= context)
+            at = np.flatnonzero(ngrams.positions + 1 >= context)
             stored = self.settings.bloom.values[levels[done : done + len(at)]]
             seen, longer = counts[at - 1], np.zeros(len(counts))
             # An n-gram is no more frequent than its parts, which corrects many false positives.
@@ -333,7 +349,7 @@ def _score_by_routing(texts: DataFrame, shards: DataFrame, scorer: _Scorer) -> D
     chunks = numbered.groupBy(numbered.columns).count().groupBy("chunk")
     requests = chunks.applyInArrow(ask, f"chunk long, {_PARCELS}")
     # A shard's own row has no chunk, so it comes ahead of the requests, which are streamed past it.
-    queues = fan_out(shards.unionByName(requests, allowMissingColumns=True), "shard")
+    queues = _to_shards(shards.unionByName(requests, allowMissingColumns=True), scorer.shards)
     queues = queues.sortWithinPartitions("shard", "chunk")
     replies = map_batches(queues, answer, "chunk long, shard long, counts binary, levels binary")
     scored = chunks.cogroup(replies.groupBy("chunk")).applyInArrow(score, f"{_SCORES}, count long")
@@ -350,7 +366,8 @@ class NgramModel:
     def __init__(self, docs: DataFrame, settings: NgramSettings = STANDARD) -> None:
         texts = docs.select("text")
         shards = _shard_count(texts, settings.text_bytes_per_shard / (settings.order - 1))
-        self._shards = _build_shards(_partial_counts(texts, settings.order, shards), settings.bloom)
+        partials = _partial_counts(texts, settings.order, shards)
+        self._shards = _build_shards(partials, shards, settings.bloom)
         size = F.length("filter") + F.length("vocabulary") + F.length("counts")
         totals = (F.zeroifnull(F.sum(value)) for value in ("tokens", "distinct_tokens", size))
         self.tokens, distinct_tokens, self.size_in_bytes = self._shards.agg(*totals).first()

@@ -26,7 +26,7 @@ def chained(seed, size):
 
 def brute_force(training, text, settings):
     def tokens(of):
-        return (*split(of, lower=True), None)
+        return (None, *split(of, lower=True), None)
 
     def stored(gram):
         if len(gram) == 1:
@@ -38,18 +38,18 @@ def brute_force(training, text, settings):
         own[at : at + size]
         for own in map(tokens, training)
         for size in range(1, settings.order + 1)
-        for at in range(len(own) - size + 1)
+        for at in range(size == 1, len(own) - size + 1)
     )
     words = [count for gram, count in counts.items() if len(gram) == 1]
     total, own, score = sum(words) + 0.1 * (len(words) + 1), tokens(text), 0
-    for at, token in enumerate(own):
+    for at, token in enumerate(own[1:], 1):
         chance = (stored((token,)) + 0.1) / total
         for start in range(at - 1, max(at - settings.order, -1), -1):
             seen = stored(own[start:at]) + settings.prior
             chance = (stored(own[start : at + 1]) + settings.prior * chance) / seen
         score += math.log10(chance)
-    base = sum(math.log10((counts[(token,)] + 0.1) / total) for token in own)
-    return len(own), sum((token,) in counts for token in own), base, score
+    base = sum(math.log10((counts[(token,)] + 0.1) / total) for token in own[1:])
+    return len(own) - 1, sum((token,) in counts for token in own[1:]), base, score
 
 
 def test_the_filter_never_loses_a_count_and_rarely_raises_one():
@@ -66,7 +66,7 @@ def test_the_filter_never_loses_a_count_and_rarely_raises_one():
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_equal_brute_force_with_and_without_a_broadcast(spark, order):
     settings = NgramSettings(order, prior=5, bloom=ROOMY, text_bytes_per_shard=2000)
-    training = [*ODD_TEXTS[:6], *(chained(seed % 30, 60) for seed in range(40))]
+    training = [*ODD_TEXTS[:6], "w1 w2 w2 " * 255, *(chained(seed % 30, 60) for seed in range(40))]
     texts = [*ODD_TEXTS, chained(99, 80), chained(98, 20_000), prose(0, 50)]
     model = NgramModel(documents(spark, enumerate(training)).repartition(3), settings)
     docs = documents(spark, enumerate(texts))
@@ -112,6 +112,13 @@ def test_held_out_text_beats_the_baseline_and_its_own_reversal(spark):
     assert reversed_score < base < score / 2
 
 
+def test_texts_that_the_corpus_has_twice_score_above_all_others_of_their_length(spark):
+    texts = [prose(seed, 1000) for seed in range(60)]
+    docs = documents(spark, enumerate(texts + texts[:10]))
+    scores = [row[-1] for row in rows(NgramModel(docs).score(docs))]
+    assert min(scores[:10]) > max(scores[10:60])
+
+
 def test_null_ids_repeated_rows_and_clashing_columns_are_scored_alike(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "A B")])
     docs = with_clashes(docs, "score chunk shard keys")
