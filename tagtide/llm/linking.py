@@ -6,10 +6,16 @@ a spanning forest, so a group of near copies costs about one comparison for each
 A group that is too large for a task is split into blocks, which all get its least member and so
 usually join one component. Only the members outside a split group's largest component are then
 compared with every block. No link is lost, and no task holds more than about two blocks.
+
+If it is known that similar members share a list, only those that do are brought together and
+compared. A long chain, in which each member resembles just its neighbours, then costs linear work.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -27,26 +33,33 @@ Matcher = Callable[[int, np.ndarray], np.ndarray]
 LINKS_PER_TASK = 2_000_000
 
 
-def _contract(batches: Batches) -> Iterator[Columns]:
-    """Replace a partition's links by one from each vertex to the least that they connect it to."""
-    links = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not links:
-        return
-    vertices, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+def _stars(links: np.ndarray) -> Columns:
+    """Replace two rows of ends by a link from each vertex to the least that they connect it to."""
+    vertices, ends = np.unique(links, return_inverse=True)
     least = np.arange(len(vertices))
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(least, ends.max(axis=0), ends.min(axis=0))
         while (least[least] != least).any():
             least = least[least]
         ends = least[ends]
-    yield {"a": vertices, "b": vertices[least]}
+    rays = np.flatnonzero(least != np.arange(len(vertices)))
+    return {"a": vertices[rays], "b": vertices[least[rays]]}
+
+
+def _contract(batches: Batches) -> Iterator[Columns]:
+    if links := [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]:
+        yield _stars(np.concatenate(links, axis=1))
 
 
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """`(id, label)` for the ends of links `(a, b)`. Each task first contracts its share."""
+    """`(id, label)` for the ends of links `(a, b)`, of which only `b` may be a hub.
+
+    Each task first contracts the links of its share of the ends `a`. That leaves most vertices with
+    a single link, so the distributed merging needs few rounds.
+    """
     links = store(links, "links")
     shares = max(task_count(links.sparkSession), parts(links.count(), links_per_task))
-    stars = map_batches(links.repartition(shares), _contract, "a long, b long")
+    stars = map_batches(links.repartition(shares, "a"), _contract, "a long, b long")
     return connected_components(stars).toDF("id", "label")
 
 
@@ -64,6 +77,22 @@ def _spanning_forest(rows: np.ndarray, labels: np.ndarray, similar: Matcher) ->
             labels[merged] = labels[row]
 
 
+def _among_list_mates(similar: Matcher, lists: pa.Array, first: int, stop: int) -> Matcher:
+    """Within a stretch of rows, let `similar` see only those that share one of their `lists`."""
+    keys, members = lists[first:stop].to_pylist(), defaultdict(int)
+    for at, own in enumerate(keys):
+        for key in own:
+            members[key] |= 1 << at
+
+    def narrowed(row: int, others: np.ndarray) -> np.ndarray:
+        bits = reduce(or_, map(members.get, keys[row - first]), 0)
+        octets = np.frombuffer(bits.to_bytes(len(keys) // 8 + 1, "little"), np.uint8)
+        mates = others[np.unpackbits(octets, bitorder="little").view(bool)[others - first]]
+        return similar(row, mates) if len(mates) else mates
+
+    return narrowed
+
+
 def _search(
     cells: DataFrame, items: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]
 ) -> DataFrame:
@@ -71,13 +100,12 @@ def _search(
 
     def search(batches: Batches) -> Iterator[Columns]:
         for batch, bounds in whole_groups(batches, "group", "cell"):
-            similar, labels = matcher(batch), batch["label"].to_numpy().copy()
-            links = {
-                link
-                for span in pairwise(bounds)
-                for link in _spanning_forest(np.arange(*span), labels, similar)
-            }
-            yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
+            compare, labels, links = matcher(batch), batch["label"].to_numpy().copy(), set()
+            listed = "lists" in batch.column_names
+            for span in pairwise(bounds.tolist()):
+                similar = _among_list_mates(compare, batch["lists"], *span) if listed else compare
+                links.update(_spanning_forest(np.arange(*span), labels, similar))
+            yield _stars(np.array(list(links), np.int64).reshape(-1, 2).T)
 
     filled = cells.select("group", "cell", "id", "label").join(items, "id")
     ordered = fan_out(filled, "group", "cell").sortWithinPartitions("group", "cell", "id")
@@ -92,8 +120,8 @@ def _all_blocks(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _cells_across_blocks(split: DataFrame, labels: DataFrame) -> DataFrame:
-    """Cells in which each block of a split group meets each block of its outsiders."""
+def _with_outsiders(split: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of groups that have outsiders, with a `block` and, if outside, a second one."""
     labelled = split.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
     labelled = store(labelled, "split-groups")
     largest = (
@@ -106,15 +134,37 @@ def _cells_across_blocks(split: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .where("outsider_blocks > 0")
     )
+    outsider_block = F.when(F.col("label") != F.col("largest"), _block("outsider_blocks"))
+    placed = labelled.join(store(largest, "largest"), "group")
+    return placed.withColumns({"block": _block("blocks"), "outsider_block": outsider_block})
+
+
+def _cells_across_blocks(placed: DataFrame, lists: DataFrame | None) -> DataFrame:
+    """Cells in which a block of a split group meets a block of its outsiders.
+
+    With `lists`, a member goes only to the cells that also get one of its list mates.
+    """
+    if lists is None:
+        reach = {"met": _all_blocks("blocks"), "outsiders_met": _all_blocks("outsider_blocks")}
+        meeting = placed.withColumns(reach)
+    else:
+        listed = placed.join(lists, "id").withColumn("list", F.explode("lists")).drop("lists")
+        reach = listed.groupBy("group", "list").agg(
+            F.collect_set("block").alias("met"),
+            F.collect_set("outsider_block").alias("outsiders_met"),
+            (F.min("label") < F.max("label")).alias("is_mixed"),
+        )
+        meeting = listed.join(store(reach.where("is_mixed"), "reach"), ["group", "list"])
 
     def cell(block: Column, outsider_block: Column) -> Column:
         return block * F.col("outsider_blocks") + outsider_block
 
-    as_member = F.transform(_all_blocks("outsider_blocks"), lambda at: cell(_block("blocks"), at))
-    as_outsider = F.transform(_all_blocks("blocks"), lambda at: cell(at, _block("outsider_blocks")))
-    outside = F.col("label") != F.col("largest")
-    cells = F.when(outside, F.array_union(as_member, as_outsider)).otherwise(as_member)
-    return labelled.join(store(largest, "largest"), "group").withColumn("cell", F.explode(cells))
+    as_member = F.transform("outsiders_met", lambda at: cell(F.col("block"), at))
+    as_outsider = F.transform("met", lambda at: cell(at, F.col("outsider_block")))
+    outside = F.col("outsider_block").isNotNull()
+    numbers = F.when(outside, F.array_union(as_member, as_outsider)).otherwise(as_member)
+    cells = meeting.select("group", "id", "label", F.explode(numbers).alias("cell"))
+    return cells if lists is None else cells.distinct()
 
 
 def _distinct_groups(members: DataFrame) -> DataFrame:
@@ -134,22 +184,28 @@ def _distinct_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def link_within_groups(
-    members: DataFrame, items: DataFrame, matcher: Callable[[pa.RecordBatch], Matcher]
+def links_within_groups(
+    members: DataFrame,
+    items: DataFrame,
+    matcher: Callable[[pa.RecordBatch], Matcher],
+    lists: DataFrame | None = None,
 ) -> DataFrame:
-    """`(id, label)`: the least id that each id reaches over similar members of common groups.
+    """Links `(a, b)` that connect just the ids that similar members of common groups do.
 
-    `members` has the rows `(group, id, load)`, where a load of 1 fills a block. `items` has the
-    columns that `matcher` compares, by `id`. Ids that are similar to no other are left out.
+    `members` is a stored table `(group, id, load)`, where a load of 1 fills a block. `items` has
+    the columns that `matcher` compares, by `id`. Given a stored table `(id, lists)`, ids whose
+    arrays are disjoint are never compared.
     """
-    members = store(members, "members")
+    if lists is not None:
+        items = items.join(lists, "id")
     groups = store(_distinct_groups(members), "groups")
     anchor = F.col("id") == F.col("anchor")
     blocks = F.when(anchor, _all_blocks("blocks")).otherwise(F.array(_block("blocks")))
     within = members.join(groups, "group").withColumn("cell", F.explode(blocks))
-    labels = components(_search(within.withColumn("label", F.col("id")), items, matcher))
+    links = _search(within.withColumn("label", F.col("id")), items, matcher)
     split = groups.where("blocks > 1")
     if split.isEmpty():
-        return labels
-    across = _search(_cells_across_blocks(members.join(split, "group"), labels), items, matcher)
-    return components(across.union(labels))
+        return links
+    labels = components(links)
+    cells = _cells_across_blocks(_with_outsiders(members.join(split, "group"), labels), lists)
+    return _search(cells, items, matcher).union(labels)

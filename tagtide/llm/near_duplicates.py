@@ -7,7 +7,8 @@ A sketch is the `k` least values of one hash function over a document's word shi
    the filter share so many values that it is enough to list each under its rarest ones.
 3. The filter estimates the similarity from the `k` least values of two sketches' union. Its bar is
    so far below the threshold that a true link fails it with a chance of less than `miss_rate`.
-4. Documents that the filter connects get their full sets, once each, and exact Jaccard decides.
+4. Documents that the filter connects get their full sets, once each. Exact Jaccard decides on the
+   pairs that met in a list and pass the filter, unless other links already connect them.
 """
 
 import math
@@ -37,7 +38,7 @@ from tagtide.llm.batches import (
     text_slices,
     to_blobs,
 )
-from tagtide.llm.linking import Matcher, components, link_within_groups
+from tagtide.llm.linking import Matcher, components, links_within_groups
 from tagtide.llm.tables import store
 
 _BLOCK_SHINGLES = 1 << 20
@@ -212,16 +213,19 @@ def find_near_duplicates(docs: DataFrame, settings: MinHash = STANDARD) -> DataF
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     originals = linkable.groupBy("fingerprint").agg(F.min("id"), F.first("retained"))
     originals = store(originals.toDF("fingerprint", "id", "retained"), "originals")
-    candidates = link_within_groups(
-        _inverted_lists(originals, settings),
+    postings = store(_inverted_lists(originals, settings), "postings")
+    passed = links_within_groups(
+        postings,
         _compact_sketches(originals, settings.k),
         partial(_sketch_matcher, settings=settings),
     )
-    sets = _full_sets(texts.join(broadcast_if_small(candidates), "id").distinct(), settings)
-    confirmed = link_within_groups(
+    sets = _full_sets(texts.join(broadcast_if_small(components(passed)), "id").distinct(), settings)
+    lists = postings.join(sets, "id", "left_semi").groupBy("id")
+    confirmed = links_within_groups(
         sets.drop("shingles"),
         sets.select("id", "shingles"),
         partial(_exact_matcher, settings=settings),
+        store(lists.agg(F.collect_set(F.hash("group")).alias("lists")), "lists"),
     )
     copies = linkable.join(originals.selectExpr("fingerprint", "id AS label"), "fingerprint")
     links = copies.select("id", "label").where("id != label").union(confirmed).toDF("a", "b")

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from tagtide.frames import task_count
-from tagtide.llm import linking
+from tagtide.llm import linking, near_duplicates
 from tagtide.llm.near_duplicates import MinHash, drop_near_duplicates, find_near_duplicates
 from tests.builders import frame, rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, split, with_clashes
@@ -82,7 +82,38 @@ def test_links_between_the_blocks_of_a_split_group_are_found(spark):
     members = items.selectExpr("0L AS group", "id", "0.1D AS load")
     links = [(a, b) for a, b in combinations(range(200), 2) if abs(places[a] - places[b]) == 1]
     expected = least_reachable({end for link in links for end in link}, links)
-    assert rows(linking.link_within_groups(members, items, neighbours)) == sorted(expected.items())
+    found = linking.components(linking.links_within_groups(members, items, neighbours))
+    assert rows(found) == sorted(expected.items())
+
+
+def overlapping(count, step):
+    """Texts of 74 words from one run of distinct words, each `step` words after the last."""
+    starts = range(0, count * step, step)
+    return [" ".join(f"w{word}" for word in range(start, start + 74)) for start in starts]
+
+
+def test_a_chain_of_links_is_followed_through_all_blocks(spark):
+    texts = [text for at, text in enumerate(overlapping(300, 7)) if at % 40]
+    random.Random(0).shuffle(texts)
+    found = find_near_duplicates(documents(spark, enumerate(texts)), MinHash(block_documents=16))
+    assert rows(found) == brute_force(texts, 5)
+
+
+def test_verifying_a_chain_of_near_misses_takes_linear_work(spark, monkeypatch):
+    exact, compared = near_duplicates._exact_matcher, spark.sparkContext.accumulator(0)
+
+    def counting(batch, settings):
+        similar = exact(batch, settings)
+        return lambda row, others: compared.add(len(others)) or similar(row, others)
+
+    monkeypatch.setattr(near_duplicates, "_exact_matcher", counting)
+    work = []
+    for count in (400, 1600):
+        compared.value = 0
+        docs = documents(spark, enumerate(overlapping(count, 10)))
+        assert find_near_duplicates(docs, MinHash(block_documents=32)).where("NOT kept").isEmpty()
+        work.append(compared.value)
+    assert 400 <= work[0] and work[1] <= 4.5 * work[0]
 
 
 def test_components_do_not_depend_on_how_links_are_shared_among_tasks(spark):
