@@ -105,11 +105,13 @@ class StoredTable:
 
     def append(self, rows: DataFrame, tag: str | None = None) -> "StoredTable":
         """Add rows, all or none. A write whose `tag` is known is a replay, and is skipped."""
-        return self._add("rows", rows, tag or new_tag())
+        return self._add("rows", rows, tag)
 
     def upsert(self, rows: DataFrame) -> "StoredTable":
         """Add rows that each replace all earlier ones with the same key."""
-        return self._add("repairs", self.in_ranges(rows), new_tag())
+        # Without this, every task would write a small file into every folder.
+        folders = self.layout.partitions()
+        return self._add("repairs", rows.withColumns(folders).hint("rebalance", *folders), None)
 
     def append_stream(self, rows: DataFrame, job: str) -> DataStreamWriter:
         """The file sink that appends a stream. `job` must be unique to the stream's checkpoint."""
@@ -199,8 +201,8 @@ class StoredTable:
         chosen = [side.where(partitions).select(*self._columns, "written_at") for side in sides]
         return apply_repairs(*chosen, list(self.layout.key)) if repairs else chosen[0]
 
-    def _add(self, role: str, rows: DataFrame, tag: str) -> "StoredTable":
-        batches, name = self._folder / f"{role}/batches", f"writer={tag}"
+    def _add(self, role: str, rows: DataFrame, tag: str | None) -> "StoredTable":
+        batches, name = self._folder / f"{role}/batches", f"writer={tag or new_tag()}"
         if not (self.exists() and (batches / name).exists()):
             writer, now = self.layout.writer(rows.select(self._columns)), time.time_ns() // 1000
             self._folder.stage(writer.parquet, f"written_at={now}").move_to(batches.create() / name)
