@@ -49,3 +49,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                     spark.conf.unset(key)
                 else:
                     spark.conf.set(key, value)
+
+
+@contextmanager
+def without_job_tags(spark: SparkSession) -> Iterator[None]:
+    """Take this thread's job tags off inside a `with` block, and then put them back."""
+    context = spark.sparkContext
+    tags = context.getJobTags()
+    context.clearJobTags()
+    try:
+        yield
+    finally:
+        for tag in tags:
+            context.addJobTag(tag)

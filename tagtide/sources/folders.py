@@ -68,9 +68,12 @@ class Folder:
         return self.names()[0]
 
     def write_text(self, text: str) -> None:
-        """Write a small, new file at the path."""
-        with closing(self._files.create(self._path, False)) as file:
+        """Write a small, new file at the path. No reader sees it half written."""
+        hidden = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_{new_tag()}")
+        with closing(self._files.create(hidden._path, False)) as file:
             file.write(text.encode())
+        if self.exists() or not self._files.rename(hidden._path, self._path):
+            raise FileExistsError(self.path)
 
     def read_text(self) -> str:
         """The small file at the path."""

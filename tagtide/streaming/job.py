@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tagtide import schemas
 from tagtide.frames import task_count
-from tagtide.session import temporary_settings
+from tagtide.session import temporary_settings, without_job_tags
 from tagtide.sources.folders import BatchLog, Folder, new_tag
 from tagtide.streaming.pace import PaceListener, observing_arrivals, read_pace
 
@@ -162,7 +162,9 @@ class LiveJob:
         def commit(rows: DataFrame, batch: Batch) -> None:
             handover.append(rows, batch)
             waiting = handover.stream(rows.schema.toNullable().toDDL())
-            self._catch_up([SinkStage(stage, waiting, sink)])
+            # PySpark's listeners fail on a query that inherits the tags of a running batch.
+            with without_job_tags(self.spark):
+                self._catch_up([SinkStage(stage, waiting, sink)])
 
         return commit
 
@@ -261,17 +263,18 @@ class LiveJob:
     def _running(
         self, stages: Sequence[AnyStage], trigger: Callable[[AnyStage], dict]
     ) -> Iterator[list[StreamingQuery]]:
+        named = {self._query_name(stage): (stage.name, stage.every) for stage in stages}
+        listener = PaceListener(self._state / "pace", named) if self._keeps_pace else None
         with ExitStack() as afterwards:
-            if self._keeps_pace:
-                named = {self._query_name(stage): (stage.name, stage.every) for stage in stages}
-                listener = PaceListener(self._state / "pace", named)
+            if listener:
                 self.spark.streams.addListener(listener)
                 afterwards.callback(self.spark.streams.removeListener, listener)
-                afterwards.callback(listener.wait_for_the_end)
             queries: list[StreamingQuery] = []
             for stage in stages:
-                queries.append(self._start(stage, trigger(stage)))
-                afterwards.callback(queries[-1].stop)
+                queries.append(query := self._start(stage, trigger(stage)))
+                if listener:
+                    afterwards.callback(listener.complete, query)
+                afterwards.callback(query.stop)
             yield queries
 
     def _query_name(self, stage: AnyStage) -> str:

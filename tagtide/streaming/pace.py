@@ -5,11 +5,11 @@ Spark keeps these figures only in memory, for a query's last batches. A listener
 
 import json
 from datetime import datetime
-from threading import Event
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from pyspark.sql.streaming.listener import (
     QueryProgressEvent,
     QueryStartedEvent,
@@ -28,7 +28,6 @@ PACE = (
 
 _ARRIVAL_COLUMNS = ("arrived_at", "published_at", "pulled_at", "received_at", "requested_at")
 _OBSERVATION = "earliest_arrival"
-_LONGEST_WAIT_SECONDS = 30
 _BATCHES_PER_FOLDER = 1000
 
 
@@ -63,33 +62,32 @@ class PaceListener(StreamingQueryListener):
 
     def __init__(self, folder: Folder, stages: dict[str, tuple[str, int]]) -> None:
         """`stages` has each query's stage and pause in seconds, by the name of the query."""
-        self._folder, self._stages = folder, stages
-        self._ended: dict[object, Event] = {}
+        self._folder, self._stages, self._writing = folder, stages, Lock()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        """Expect the end of one of the queries."""
-        if event.name in self._stages:
-            self._ended[event.runId] = Event()
+        """A start has no figures."""
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         """Store a batch's figures."""
-        if event.progress.runId not in self._ended or "addBatch" not in event.progress.durationMs:
-            return
-        (stage, pause), number = self._stages[event.progress.name], event.progress.batchId
-        row = {"stage": stage, "pause_ms": 1000 * pause, **_figures(event.progress)}
-        file = self._folder / f"{stage}/{number // _BATCHES_PER_FOLDER}/{number}.json"
-        if not file.exists():
-            file.write_text(json.dumps(row))
+        self._store(event.progress)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        """Note that all of a query's batches have been told of."""
-        if event.runId in self._ended:
-            self._ended[event.runId].set()
-
-    def wait_for_the_end(self) -> None:
-        """Wait for the last events of queries that have been stopped."""
-        for ended in list(self._ended.values()):
-            ended.wait(_LONGEST_WAIT_SECONDS)
+        """Nor has an end."""
+
+    def complete(self, stopped: StreamingQuery) -> None:
+        """Store the last batches of a query, whose events may still be on their way."""
+        for progress in stopped.recentProgress:
+            self._store(progress)
+
+    def _store(self, progress: StreamingQueryProgress) -> None:
+        if progress.name not in self._stages or "addBatch" not in progress.durationMs:
+            return
+        (stage, pause), number = self._stages[progress.name], progress.batchId
+        row = {"stage": stage, "pause_ms": 1000 * pause, **_figures(progress)}
+        file = self._folder / f"{stage}/{number // _BATCHES_PER_FOLDER}/{number}.json"
+        with self._writing:
+            if not file.exists():
+                file.write_text(json.dumps(row))
 
 
 def read_pace(folder: Folder) -> DataFrame:

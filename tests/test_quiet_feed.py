@@ -8,8 +8,10 @@ import pytest
 
 from tagtide.functions.times import MICROS
 from tagtide.functions.windows import Windows
-from tagtide.jobs import timed, totals, trending
+from tagtide.jobs import archiving, timed, totals, trending
 from tagtide.operators.ticks import TICK_REPORT
+from tagtide.sources.layouts import ARCHIVE_LAYOUT
+from tagtide.sources.stored import StoredTable
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.clock import HELD_BACK, Reading
 from tagtide.streaming.job import LiveJob, Stage
@@ -97,6 +99,16 @@ def test_every_batch_leaves_its_lag_duration_and_state_size(spark, inbox, tmp_pa
     assert column(pace_report(batches, 120).select("keeps_pace")) == [True, True]
 
 
+def test_a_loader_and_its_sink_show_their_pace_while_they_run(spark, inbox, tmp_path):
+    inbox.send((0, tweet(0, id=1)))
+    table = StoredTable(spark, str(tmp_path / "archive"), ARCHIVE_LAYOUT)
+    job = archiving.ingest(inbox.stream(), table, str(tmp_path / "state")).keep_pace()
+    deadline = time.monotonic() + 120
+    job.follow(until=lambda: job.pace().count() == 2 or time.monotonic() > deadline)
+    assert time.monotonic() < deadline
+    assert column(job.pace().select("stage")) == ["archive", "store"]
+
+
 def test_a_stage_that_is_slower_than_the_slide_does_not_keep_pace(spark, inbox, tmp_path):
     inbox.send((0, None))
     slow = Stage("slow", inbox.stream().select("payload"), lambda *_: time.sleep(1.2), every=1)
