@@ -307,6 +307,12 @@ def index_series(spark: SparkSession, args: Namespace) -> None:
     getattr(SeriesIndex(spark, args.index, args.buckets), args.mode)(_series(spark, args))
 
 
+@command(_INDEX)
+def consolidate_index(spark: SparkSession, args: Namespace) -> None:
+    """Merge the updates of the series index, and list the folders that it no longer needs."""
+    print(*SeriesIndex(spark, args.index).consolidate().superseded_paths(), sep="\n")
+
+
 @command(
     _INDEX,
     path("--input", "Parquet files of lookups: an entity, and a time or else a start and a stop"),

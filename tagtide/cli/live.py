@@ -16,6 +16,8 @@ from tagtide.jobs import (
     chain,
     collectors,
     dashboard,
+    fragments,
+    indexing,
     loaders,
     serving,
     signals,
@@ -26,6 +28,7 @@ from tagtide.jobs import (
 from tagtide.sources.folders import stream_files
 from tagtide.sources.layouts import ARCHIVE_LAYOUT, SERIES_LAYOUT
 from tagtide.sources.offsets import OffsetTopic
+from tagtide.sources.series_index import SeriesIndex
 from tagtide.sources.stored import StoredTable, read_table
 from tagtide.sources.text import stream_lines, stream_records
 from tagtide.sources.topics import OFFSETS_SCHEME, open_topic
@@ -127,6 +130,14 @@ _BUNDLE = {
         "help": "save state by publishing N windows at a time, with the last of them",
     }
 }
+_CONSOLIDATION = {
+    "--consolidate-every": {
+        "type": int,
+        "default": indexing.BATCHES_PER_CONSOLIDATION,
+        "metavar": "N",
+        "help": "merge small files after every N batches, or with 0 never (default: %(default)s)",
+    }
+}
 _BOARD = path("--table", "the table that holds the board")
 _RUNNING = path("--state", "the job's own folder, from which it resumes") | choice(
     "--mode", _MODES, "run forever, stop when up to date, or also close all that is open"
@@ -323,6 +334,21 @@ def series_load(spark: SparkSession, args: Namespace) -> LiveJob:
     return loaders.append_and_repair(_stream(spark, args), table, args.state)
 
 
+@live_command(
+    _input("loads"),
+    path("--index", "the series index"),
+    options.BUCKETS,
+    options.optional("--fragments", "a store of hourly fragments to keep in step"),
+    _CONSOLIDATION,
+)
+def keep_index(spark: SparkSession, args: Namespace) -> LiveJob:
+    """Load live and recovery loads into the series index, and republish the changed fragments."""
+    index = SeriesIndex(spark, args.index, args.buckets)
+    store = args.fragments and StoredTable(spark, args.fragments, fragments.FRAGMENT_LAYOUT)
+    lines = _stream(spark, args)
+    return indexing.keep_index(lines, index, args.state, store, args.consolidate_every)
+
+
 @live_command(
     _input("requests"),
     options.SERIES_OR_INDEX,

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import checkpoint, checkpoint_and_measure
+from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure
 from tagtide.functions.lines import json_line_with_body
 from tagtide.functions.times import TimeRange
 from tagtide.operators import charts, fragments
@@ -29,6 +29,18 @@ def published_fragments(store: StoredTable, span: TimeRange | None = None) -> Da
     return store.read_around(hours).where(_IS_PUBLISHED).where(hours.holds("hour_end"))
 
 
+def _write(differing: DataFrame, store: StoredTable, publication: str) -> None:
+    is_new = F.col("status") == "new"
+    differing, (new, others) = checkpoint_and_measure(
+        differing.withColumn("publication", F.lit(publication)),
+        F.array(F.count_if(is_new), F.count_if(~is_new)),
+    )
+    if new:
+        store.append(store.in_ranges(differing.where(is_new)))
+    if others:
+        store.upsert(differing.where(~is_new))
+
+
 def publish_fragments(
     series: DataFrame, store: StoredTable, span: TimeRange | None = None
 ) -> DataFrame:
@@ -42,21 +54,31 @@ def publish_fragments(
     if span is not None:
         series = series.where(span.widened_to(timedelta(hours=1)).holds("ts"))
     current = fragments.hourly_fragments(series)
-    differing = fragments.differences(current, published_fragments(store, span))
-    is_new = F.col("status") == "new"
-    differing, (new, others) = checkpoint_and_measure(
-        differing.withColumn("publication", F.lit(publication)),
-        F.array(F.count_if(is_new), F.count_if(~is_new)),
-    )
-    if new:
-        store.append(store.in_ranges(differing.where(is_new)))
-    if others:
-        store.upsert(differing.where(~is_new))
+    _write(fragments.differences(current, published_fragments(store, span)), store, publication)
     status = F.expr(f"if(publication = '{publication}', status, 'kept') AS status")
     stored = published_fragments(store, span)
     return stored.select("entity", "hour_end", status, "point_count", "count_sum", "body")
 
 
+def republish_fragments(touched: DataFrame, counted: DataFrame, store: StoredTable) -> None:
+    """Bring just the fragments up to date in which the `touched` points `(entity, ts)` lie.
+
+    `counted` has at least those entities' current points, with their `copies`. Of the store only
+    the touched hours are read, and only what differs is written, so this too can be run again.
+    """
+    key = list(fragments.FRAGMENT_KEY)
+    hours = fragments.with_hour_end(touched).select(key)
+    due = broadcast_if_small(hours.distinct())
+    points = (
+        fragments.with_hour_end(counted)
+        .join(due, key, "left_semi")
+        .groupBy(*key, "ts", "frequency")
+        .agg(F.sum("copies").alias("copies"))
+    )
+    published = store.read_hours_of(hours).where(_IS_PUBLISHED).join(due, key, "left_semi")
+    _write(fragments.differences(fragments.gather_fragments(points), published), store, new_tag())
+
+
 def export_chart_fragments(
     names: DataFrame, store: StoredTable, span: TimeRange, filling: charts.Filling, path: str
 ) -> None:

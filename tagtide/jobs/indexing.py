@@ -1,11 +1,19 @@
-"""Lookups for a table of any number of names, answered from the series index alone."""
+"""Keeping the series index current, and answering any number of names from it alone."""
 
 from pyspark.sql import DataFrame
 
-from tagtide.frames import checkpoint
+from tagtide.frames import cached, checkpoint
+from tagtide.jobs.fragments import republish_fragments
+from tagtide.operators import loads
 from tagtide.operators.as_of import points_as_of
 from tagtide.operators.lookups import fetch_ranges
-from tagtide.sources.series_index import SeriesIndex
+from tagtide.sources.series_index import SeriesIndex, write_time
+from tagtide.sources.stored import StoredTable
+from tagtide.streaming.job import Batch, LiveJob, Stage
+
+INDEX_REPORT = "channel string, load_id bigint, received bigint, accepted bigint, status string"
+# An hour of batches while the job follows its input.
+BATCHES_PER_CONSOLIDATION = 360
 
 
 def counts_as_of(index: SeriesIndex, wanted: DataFrame, time: str) -> DataFrame:
@@ -17,3 +25,37 @@ def counts_as_of(index: SeriesIndex, wanted: DataFrame, time: str) -> DataFrame:
 def points_in_ranges(index: SeriesIndex, wanted: DataFrame) -> DataFrame:
     """The points of each distinct lookup `(entity, start, stop)`, or one null point without any."""
     return fetch_ranges(wanted, index.points_of(wanted))
+
+
+def keep_index(
+    lines: DataFrame,
+    index: SeriesIndex,
+    state_dir: str,
+    fragment_store: StoredTable | None = None,
+    consolidate_every: int = BATCHES_PER_CONSOLIDATION,
+) -> LiveJob:
+    """Load a stream of `live` and `recovery` count lines into an index, which may be new.
+
+    Batches take effect as they come, and the loads of one batch in the order of their ids, with
+    recovery first on ties. Given a store, each batch republishes the fragments that it has changed.
+    After every so many batches, or with 0 never, their small files are merged.
+
+    Invalid lines go to the job's `quarantine` log and an `INDEX_REPORT` per load to `reports`. A
+    batch that is replayed is written as of the same time again, so none of its points is doubled.
+    """
+    job = LiveJob(lines.sparkSession, state_dir)
+
+    def load(rows: DataFrame, batch: Batch) -> None:
+        with cached(loads.parse_loads(rows)) as parsed:
+            job.log("quarantine").append(loads.skipped_lines(parsed), batch.tag)
+            job.log("reports").append(loads.load_report(parsed, ["channel", "load_id"]), batch.tag)
+            changes = checkpoint(loads.net_changes(parsed))
+        _, written_at = job.carried("written_at", batch, write_time)
+        index.update(changes, written_at)
+        if fragment_store:
+            republish_fragments(changes, index.counted_points_of(changes), fragment_store)
+        if consolidate_every and (batch.number + 1) % consolidate_every == 0:
+            for table in filter(None, (index, fragment_store)):
+                table.consolidate()
+
+    return job.then(Stage("index", lines, load))

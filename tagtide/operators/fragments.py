@@ -17,11 +17,20 @@ FRAGMENT_KEY = ("entity", "hour_end")
 
 def hourly_fragments(series: DataFrame) -> DataFrame:
     """Each entity's hours, which include their end, with their ordered points but no text yet."""
+    counted = series.groupBy("entity", "ts", "frequency").agg(F.count("*").alias("copies"))
+    return gather_fragments(with_hour_end(counted))
+
+
+def with_hour_end(points: DataFrame) -> DataFrame:
+    """Add the `hour_end` of the fragment that each point belongs to."""
+    return points.withColumn("hour_end", ceil_time("ts", HOUR))
+
+
+def gather_fragments(counted: DataFrame) -> DataFrame:
+    """Like `hourly_fragments`, from distinct points with their `copies` and `hour_end`."""
     exact = "transform(points, p -> struct(unix_micros(p.ts), p.frequency, p.copies))"
     return (
-        series.groupBy("entity", "ts", "frequency")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("entity", ceil_time("ts", HOUR).alias("hour_end"))
+        counted.groupBy(*FRAGMENT_KEY)
         .agg(
             F.expr("sum(copies) AS point_count"),
             F.expr(f"try_cast({POINT_SUM} AS bigint) AS count_sum"),

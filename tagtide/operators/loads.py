@@ -41,6 +41,12 @@ def parse_count_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_loads(lines: DataFrame) -> DataFrame:
+    """Like `parse_count_lines`. A line that is not `live` or `recovery` has a `bad_channel`."""
+    status = F.expr("if(channel IN ('live', 'recovery'), status, 'bad_channel')")
+    return parse_count_lines(lines).withColumn("status", status)
+
+
 def skipped_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, and the `reason`."""
     return rejects(parsed, "line_id", "line", passes=IS_LOADABLE)
@@ -52,6 +58,27 @@ def latest_points(parsed: DataFrame) -> DataFrame:
     return parsed.where(IS_LOADABLE).groupBy(*POINT_KEY).agg(winner)
 
 
+def net_changes(parsed: DataFrame) -> DataFrame:
+    """`(entity, ts, frequency, copies, replaces)`: what is left of loads taken in `load_id` order.
+
+    That is each key's last repair, which `replaces` the stored points, and the live points that do
+    not precede it. Repeats are counted first, so the join meets a busy key once per load and value.
+    """
+    points = parsed.where(IS_LOADABLE)
+    last = F.expr("max(struct(load_id, frequency)) AS repair")
+    repairs = points.where("channel = 'recovery'").groupBy(*POINT_KEY).agg(last)
+    appended = (
+        points.where("channel = 'live'")
+        .groupBy(*POINT_COLUMNS, "load_id")
+        .count()
+        .join(repairs, POINT_KEY, "left")
+        .where("repair IS NULL OR load_id >= repair.load_id")
+        .groupBy(*POINT_COLUMNS)
+        .agg(F.sum("count").alias("copies"), F.lit(False).alias("replaces"))
+    )
+    return appended.union(repairs.selectExpr(*POINT_KEY, "repair.frequency", "1L", "true"))
+
+
 def replaced_per_load(parsed: DataFrame, series: DataFrame) -> DataFrame:
     """`(load_id, deleted, inserted)`, were the loads upserted one by one in `load_id` order.
 

@@ -12,10 +12,21 @@ from pyspark.sql import functions as F
 from tagtide.frames import scratch_folder, union_all
 from tagtide.functions.lines import count_line_fields, parse_line_time
 from tagtide.functions.windows import TRENDING_WINDOWS
-from tagtide.jobs import chain, dashboard, serving, signals, timed, totals, trending
+from tagtide.jobs import (
+    chain,
+    dashboard,
+    fragments,
+    indexing,
+    serving,
+    signals,
+    timed,
+    totals,
+    trending,
+)
 from tagtide.operators import boards, caching, lookups, ticks
 from tagtide.plans.event import SHOW, Event
 from tagtide.sources.replay import HourlyReplay
+from tagtide.sources.series_index import SeriesIndex
 from tagtide.sources.stored import StoredTable
 from tagtide.sources.topics import FolderTopic
 from tagtide.streaming.pace import pace_report
@@ -203,6 +214,31 @@ def dashboard_cache_serving(spark: SparkSession, folder: str) -> DataFrame:
     return job.catch_up().log("actions").read(spark, caching.ACTION)
 
 
+def _loaded_index(event: Event, fragment_store: StoredTable | None = None) -> SeriesIndex:
+    index = SeriesIndex(event.spark, scratch_folder(event.spark, "index"))
+    index.build(event.table("entity_series"))
+    lines, state = event.stream("count_lines"), _new_state(event.spark)
+    indexing.keep_index(lines, index, state, fragment_store).catch_up()
+    return index
+
+
+def live_index_asof(spark: SparkSession, folder: str) -> DataFrame:
+    """Each requested name's count at its request's time, once all loads have reached the index."""
+    event = Event(spark, folder)
+    wanted = lookups.named_entities(event.table("dashboard_requests"), "data")
+    return indexing.counts_as_of(_loaded_index(event), wanted, "requested_at").drop("requested_at")
+
+
+def live_fragment_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The published hourly fragments, after the live index has kept them in step with all loads."""
+    event = Event(spark, folder)
+    store = StoredTable(spark, scratch_folder(spark, "fragments"), fragments.FRAGMENT_LAYOUT)
+    fragments.publish_fragments(event.table("entity_series"), store)
+    _loaded_index(event, store)
+    published = fragments.published_fragments(store)
+    return published.select("entity", "hour_end", "point_count", "count_sum", "body")
+
+
 def feed_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """The named charts after collecting, archiving, counting and loading the whole feed."""
     event, work = Event(spark, folder), scratch_folder(spark, "chain")

@@ -1,5 +1,7 @@
 """The series as a catalog table that is bucketed by entity and sorted by entity and time."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,21 @@ from tagtide.sources.catalog import external_table
 from tagtide.sources.folders import Folder
 
 _SCHEMA = f"{schemas.SERIES}, copies bigint, written_at bigint, replaces boolean, bucket int"
+_COUNTED = ("entity", "ts", "frequency", "copies")
+_STORED = (*_COUNTED, "written_at", "replaces")
+_EDITION = "edition-"
+
+
+def write_time(after: int | None = None) -> int:
+    """The present in microseconds, but later than `after` even if the clock has been put back."""
+    return max(time.time_ns() // 1000, (after or 0) + 1)
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    """The rows that no later one replaces. Those of an update that was written twice count once."""
+    replaced = "max(if(replaces, written_at, 0)) OVER (PARTITION BY entity, ts) AS replaced_at"
+    kept = stored.selectExpr("*", replaced).where("written_at >= replaced_at")
+    return kept.select(*_STORED).distinct()
 
 
 class SeriesIndex:
@@ -21,8 +38,8 @@ class SeriesIndex:
     aggregates by entity then run on the buckets as they are stored, without a shuffle.
 
     A point that repeats is one row with its `copies`, which bounds what a popular entity takes of
-    its bucket. An update only adds files. One job at a time may write, and the number of buckets is
-    fixed by the first write.
+    its bucket. An update only adds files, and `consolidate` merges them into a new edition of the
+    table. One job at a time may write, and the number of buckets is fixed by the first write.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS) -> None:
@@ -32,7 +49,7 @@ class SeriesIndex:
 
     def exists(self) -> bool:
         """Whether the index has been written."""
-        return (self._folder / "_SUCCESS").exists()
+        return self._edition() is not None
 
     def build(self, series: DataFrame) -> "SeriesIndex":
         """Store a whole series in a new index."""
@@ -43,39 +60,70 @@ class SeriesIndex:
     def append(self, points: DataFrame) -> "SeriesIndex":
         """Add points. Repeats stay."""
         counted = points.groupBy("entity", "ts", "frequency").agg(F.count("*").alias("copies"))
-        return self._insert(counted, replaces=False)
+        return self.update(counted.selectExpr("*", "false AS replaces"), write_time())
 
     def upsert(self, points: DataFrame) -> "SeriesIndex":
         """Replace all points of each given entity and time by the largest that is given."""
-        largest = points.groupBy("entity", "ts").agg(F.max("frequency"), F.lit(1))
-        return self._insert(largest, replaces=True)
+        largest = points.groupBy("entity", "ts").agg(F.max("frequency").alias("frequency"))
+        changes = largest.selectExpr("*", "1L AS copies", "true AS replaces")
+        return self.update(changes, write_time())
+
+    def update(self, changes: DataFrame, written_at: int) -> "SeriesIndex":
+        """Add distinct rows `(entity, ts, frequency, copies, replaces)` as of a `write_time`.
+
+        A row that `replaces` hides the earlier updates' points of its entity and time. The same
+        changes at the same time count once, so an update that was cut off can be made again.
+        """
+        timed = changes.withColumn("written_at", F.lit(written_at))
+        return self._insert(timed, self._edition() or self._unused_edition())
+
+    def consolidate(self) -> "SeriesIndex":
+        """Write the current rows again, a file per bucket. Readers move on once all are there."""
+        return self._insert(_current(self.spark.table(self.table_name())), self._unused_edition())
+
+    def superseded_paths(self) -> list[str]:
+        """Folders that only earlier readers still need, for a retention policy to remove."""
+        current = self._edition() or ""
+        return [(self._folder / name).path for name in self._folder.names() if name < current]
 
     def counted_points_of(self, wanted: DataFrame) -> DataFrame:
         """`(entity, ts, frequency, copies)` of the wanted entities, still arranged in buckets."""
-        if not self.exists():
-            raise FileNotFoundError(f"There is no series index in {self._folder.path}")
+        table = self.spark.table(self.table_name())
         is_needed = F.col("bucket").isin(buckets_of(wanted, self._buckets()))
-        stored = points_of(wanted, self.spark.table(self.table_name()).where(is_needed))
-        replaced = "max(if(replaces, written_at, 0)) OVER (PARTITION BY entity, ts) AS replaced_at"
-        current = stored.selectExpr("*", replaced).where("written_at >= replaced_at")
-        return current.select("entity", "ts", "frequency", "copies")
+        return _current(points_of(wanted, table.where(is_needed))).select(*_COUNTED)
 
     def points_of(self, wanted: DataFrame) -> DataFrame:
         """The series of the wanted entities."""
         return with_each_copy(self.counted_points_of(wanted)).drop("copy")
 
     def table_name(self) -> str:
-        """The index's name in the catalog, where it is declared if it is not known yet."""
+        """The current edition's name in the catalog, where it is declared if it is unknown."""
+        if (edition := self._edition()) is None:
+            raise FileNotFoundError(f"There is no series index in {self._folder.path}")
+        return self._declare(edition)
+
+    def _declare(self, edition: str) -> str:
         clustering = f"CLUSTERED BY (entity) SORTED BY (entity, ts) INTO {self._buckets()} BUCKETS"
-        return external_table(self.spark, self._folder.path, _SCHEMA, ["bucket"], clustering)
+        path = (self._folder / edition).path
+        return external_table(self.spark, path, _SCHEMA, ["bucket"], clustering)
 
     def _buckets(self) -> int:
         return int((self._folder / "_buckets").pinned(self._first_buckets))
 
-    def _insert(self, counted: DataFrame, replaces: bool) -> "SeriesIndex":
-        if not all(name.startswith("bucket=") for name in self._folder.names()):
+    def _edition(self) -> str | None:
+        """The newest edition whose first write came to its end."""
+        marks = self._folder.matches(f"{_EDITION}*/_SUCCESS")
+        return marks[-1].partition("/")[0] if marks else None
+
+    def _unused_edition(self) -> str:
+        names = self._folder.names()
+        if not all(name.startswith(_EDITION) for name in names):
             raise ValueError(f"{self._folder.path} holds something other than a series index")
-        now, buckets = F.unix_micros(F.current_timestamp()), self._buckets()
-        rows = counted.select("*", now, F.lit(replaces), entity_bucket(buckets))
-        rows.repartition(buckets, "entity").write.insertInto(self.table_name())
+        last = int(names[-1].removeprefix(_EDITION)) if names else 0
+        return f"{_EDITION}{last + 1:010d}"
+
+    def _insert(self, rows: DataFrame, edition: str) -> "SeriesIndex":
+        buckets = self._buckets()
+        placed = rows.select(*_STORED, entity_bucket(buckets)).repartition(buckets, "entity")
+        placed.write.insertInto(self._declare(edition))
         return self

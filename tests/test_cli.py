@@ -218,6 +218,18 @@ def test_lookups_and_requests_are_answered_from_an_index(spark, run, tmp_path):
     assert answer["body"] == {"entities": {"#a": [{"time": line_time(10), "count": 2}]}}
 
 
+def test_loads_reach_a_new_index_and_its_fragments(spark, run, tmp_path, capsys):
+    line = (1, 1, "live", at(10), f"{line_time(10)},#a,7")
+    Inbox(spark, tmp_path / "loads", schemas.COUNT_LINES).add(line)
+    store = "--fragments {work}/fragments"
+    run(f"keep-index --input {{work}}/loads {_INDEX} --buckets 2 {store} {_LIVE}")
+    run(f"chart-fragments --names #a {store} {_RANGE} --output {{work}}/chart")
+    (fragment,) = map(json.loads, lines_in(spark, tmp_path / "chart"))
+    assert fragment["body"] == [{"time": line_time(10), "count": 7}]
+    run(f"consolidate-index {_INDEX}")
+    assert str(tmp_path / "index") in capsys.readouterr().out
+
+
 def test_a_group_consumes_published_records_and_its_pace_is_shown(spark, run, tmp_path, capsys):
     Inbox(spark, tmp_path / "records").send((0, "early"), (10, "late"), (5, "later"))
     run("publish-records --input {work}/records --topic {work}/topic")

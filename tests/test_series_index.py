@@ -10,7 +10,7 @@ from tagtide.jobs.indexing import counts_as_of, points_in_ranges
 from tagtide.operators.series import distinct_points
 from tagtide.session import temporary_settings
 from tagtide.sources.buckets import entity_bucket
-from tagtide.sources.series_index import SeriesIndex
+from tagtide.sources.series_index import SeriesIndex, write_time
 from tests.builders import at, frame, rows, series_frame
 from tests.inspection import data_files, scanned
 
@@ -85,3 +85,32 @@ def test_updates_only_add_files_and_other_sessions_find_them(spark, tmp_path):
     spark.sql(f"DROP TABLE {index.table_name()}")
     found = SeriesIndex(spark, path, buckets=99).points_of(names(spark, "#a", "#b", "#c"))
     assert rows(found) == [("#a", 10, 4), ("#a", 10, 7), *first[2:], ("#c", 0, 1)]
+
+
+def test_an_update_counts_once_however_much_of_it_was_written_before(spark, tmp_path):
+    index = SeriesIndex(spark, str(tmp_path), buckets=2).build(series_frame(spark, [("#a", 10, 1)]))
+    schema = "entity string, ts timestamp, frequency bigint, copies bigint, replaces boolean"
+    update = [("#a", at(10), 5, 1, True), ("#a", at(10), 5, 1, False), ("#b", at(0), 2, 2, False)]
+    changes, moment = frame(spark, schema, update), write_time()
+    index.update(changes.where("entity = '#b'"), moment).consolidate().update(changes, moment)
+    assert rows(index.points_of(changes)) == [*[("#a", 10, 5)] * 2, *[("#b", 0, 2)] * 2]
+
+
+def test_consolidating_leaves_a_file_per_bucket_and_ignores_a_stopped_attempt(spark, tmp_path):
+    index, wanted = SeriesIndex(spark, str(tmp_path), buckets=2), names(spark, "#a")
+    index.build(series_frame(spark, [("#a", 10, 1), ("#a", 20, 2)]))
+    (first,) = tmp_path.glob("edition-*")
+    (stopped := tmp_path / "edition-0000000002").mkdir()
+    index.upsert(series_frame(spark, [("#a", 10, 3)])).append(series_frame(spark, [("#a", 20, 2)]))
+    before = index.points_of(wanted)
+    assert scanned(before, "numFiles") == 3 and index.superseded_paths() == []
+
+    after = index.consolidate().points_of(wanted)
+    assert rows(after) == rows(before) == [("#a", 10, 3), ("#a", 20, 2), ("#a", 20, 2)]
+    assert scanned(after, "numFiles") == 1
+    assert index.superseded_paths() == [str(first), str(stopped)]
+
+
+def test_write_times_rise_even_if_the_clock_does_not():
+    future = write_time() + 10**12
+    assert write_time(future) == future + 1
