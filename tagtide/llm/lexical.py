@@ -7,13 +7,14 @@ least of a term's coordinates is never below its impact, and looking up a query'
 score from above. Documents are rescored exactly in descending order of their bounds, until the
 next bound is below the score that it takes to be among the best.
 
-Queries go in blocks of measured size. For each block the corpus is scanned twice, for the
-statistics and for the search. It is never shuffled: only each task's best documents are.
+Queries go in blocks of measured size, and the corpus is scanned once to search for each. One more
+scan finds the statistics for several blocks together. The corpus is never shuffled: only each
+task's best documents are.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -27,9 +28,11 @@ from tagtide.llm.batches import (
     Batches,
     Columns,
     Words,
+    bounds_of,
     from_blobs,
     hashes_of,
     map_batches,
+    run_bounds,
     scramble,
     text_slices,
     to_blobs,
@@ -38,6 +41,7 @@ from tagtide.llm.tables import store
 from tagtide.operators.leaderboards import top_k
 
 QUERY_BLOCK_BYTES = 1 << 20
+_BLOCKS_PER_STATISTICS = 16
 _BYTES_PER_HIT = 4
 _QUERY_BUCKETS = 1 << 16
 _DOCUMENTS_PER_PAGE = 2048
@@ -119,6 +123,18 @@ class QueryBlock:
     corpus_documents: int
     corpus_terms: int
 
+    def part(self, first: int, stop: int) -> "QueryBlock":
+        """Some consecutive queries, with no terms but their own."""
+        bounds = self.terms.bounds[first : stop + 1]
+        used, codes = np.unique(self.terms.codes[bounds[0] : bounds[-1]], return_inverse=True)
+        return replace(
+            self,
+            ids=self.ids[first:stop],
+            terms=Words(self.terms.vocabulary.take(used), codes, bounds - bounds[0]),
+            coordinates=self.coordinates[:, used],
+            weights=self.weights[used],
+        )
+
 
 class Page:
     """Some documents' impacts, both exactly and folded into sketches, ready for one block."""
@@ -215,9 +231,11 @@ def _statistics(docs: DataFrame, vocabulary: pa.Array) -> list[int]:
         yield {"place": np.flatnonzero(totals), "total": totals[totals > 0]}
 
     partial = map_batches(docs.select("text"), count, "place long, total long")
-    totals = dict(partial.groupBy("place").sum("total").collect())
+    places, sums = partial.groupBy("place").sum("total").toArrow().columns
     shared.destroy()
-    return [totals.get(place, 0) for place in range(len(vocabulary) + 2)]
+    found = np.zeros(len(vocabulary) + 2, np.int64)
+    found[places.to_numpy()] = sums.to_numpy()
+    return found.tolist()
 
 
 def prepare_block(
@@ -239,6 +257,17 @@ def prepare_block(
     )
 
 
+def _prepared_blocks(
+    queries: DataFrame, docs: DataFrame, k: int, ranking: Bm25, sketch: MaxSketch, block_bytes: int
+) -> Iterator[QueryBlock]:
+    """Blocks to search for. Statistics take far less memory than hits, so several share a scan."""
+    for rows in _blocks(queries, k, _BLOCKS_PER_STATISTICS * block_bytes):
+        together = prepare_block(rows, docs, ranking, sketch)
+        sizes = pc.binary_length(rows["text"]).to_numpy().astype(np.int64) + k * _BYTES_PER_HIT
+        for first, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // block_bytes)):
+            yield together.part(first, stop)
+
+
 def _best_of_each_task(
     docs: DataFrame, block: QueryBlock, k: int, ranking: Bm25, sketch: MaxSketch
 ) -> DataFrame:
@@ -290,8 +319,7 @@ def rank_documents(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     queries = queries.select(F.col("query_id").cast("long"), "text").dropna().distinct()
     hits = [no_rows(spark, _HITS)]
-    for rows in _blocks(queries, k, block_bytes):
-        block = prepare_block(rows, docs, ranking, sketch)
+    for block in _prepared_blocks(queries, docs, k, ranking, sketch, block_bytes):
         if block.weights.any():
             hits.append(_best_of_each_task(docs, block, k, ranking, sketch))
     # Every task has a list for every query, so the lists are first merged in lanes.

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,19 @@ def test_lists_equal_brute_force(spark, ranking, sketch, block_bytes):
     assert rows(found) == brute_force(docs, queries, 7, k1=ranking.k1_tenths, b=ranking.b_percent)
 
 
+def test_many_blocks_share_a_few_scans_for_their_statistics(spark):
+    docs = [(number, prose(number, 30)) for number in range(50)]
+    queries = [prose(f"query {number}", 5).ljust(40) for number in range(20)]
+    corpus, asked = documents(spark, docs).coalesce(1), questions(spark, enumerate(queries))
+    with (
+        patch.object(lexical, "prepare_block", wraps=lexical.prepare_block) as statistics,
+        patch.object(lexical, "store", wraps=lexical.store) as searches,
+    ):
+        found = rank_documents(corpus, asked, 2, block_bytes=48)
+    assert rows(found) == brute_force(docs, queries, 2)
+    assert (statistics.call_count, searches.call_count) == (2, 20)
+
+
 def test_a_task_carries_its_thresholds_and_ties_from_page_to_page(spark):
     docs = [(-number, prose(number % 1500, 4)) for number in range(5000)]
     queries = [prose(number, 4) for number in range(5)]
