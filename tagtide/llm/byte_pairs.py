@@ -2,13 +2,15 @@
 
 A pattern splits a text into pieces. A piece that is a token gets that id, and the bytes of any
 other are merged as `merging` describes. Within a slice of texts each distinct piece is merged once.
+
+*Special* tokens, such as the sentinels of `infilling`, are cut out first and never merged.
 """
 
 import unicodedata
 from array import array
 from base64 import b64decode
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
 from itertools import count
 from pathlib import Path
@@ -17,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -30,6 +32,7 @@ from tagtide.llm.batches import (
     bounds_of,
     from_blobs,
     map_batches,
+    ranges,
     share_package,
     text_slices,
     text_spans,
@@ -48,6 +51,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {b64decode(token): int(rank) for token, rank in lines}
 
 
+def _listed(by_id: Mapping[int, bytes]) -> pa.Array:
+    """The tokens at their ids, with null at those that are free and after the last."""
+    return pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+
+
 def _pieces(texts: list[str], split: Callable[[str], list[str]]) -> Words:
     numbers, codes, bounds = defaultdict(count().__next__), array("i"), [0]
     for text in texts:
@@ -57,41 +65,67 @@ def _pieces(texts: list[str], split: Callable[[str], list[str]]) -> Words:
 
 
 class BytePairCodec:
-    """Encodes and decodes without special tokens. Every single byte must have a rank.
+    """Encodes and decodes. Every single byte must have a rank.
 
-    The pattern must not capture groups or match the empty text.
+    The pattern must not capture groups or match the empty text. `special` gives ids that no other
+    token has to some strings; of two that start at the same place, the longer counts.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(
+        self,
+        ranks: Mapping[bytes, int],
+        pattern: str = SPLIT_PATTERN,
+        special: Mapping[str, int] | None = None,
+    ) -> None:
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
-        self._ranks, self._pattern = ranks, pattern
+        self._ranks, self._pattern, self._special = ranks, pattern, special or {}
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
         by_id = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 2)), pa.binary())
+        marks = {key: mark.encode() for mark, key in self._special.items() if mark and key >= 0}
+        if len(marks.keys() - by_id.keys()) < len(self._special):
+            raise ValueError("Every special token needs a string, and a free id of its own")
+        self._tokens, self._spellings = _listed(by_id), _listed(by_id | marks)
 
     @cached_property
     def _merges(self) -> Merges:
         return Merges(self._ranks)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and the texts' bounds among them. Null counts as empty."""
-        raw = as_bytes(texts.fill_null(""))
-        pieces = self._split([text.decode(errors="replace") for text in raw])
-        per_piece = self._encode_pieces(pieces.vocabulary.view(pa.binary()))
-        ids, bounds = from_blobs(per_piece.take(pieces.codes), TOKEN)
-        return ids, bounds[pieces.bounds]
+    def encode(self, texts: pa.Array, marked: Sequence[bool] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and the texts' bounds among them. Null counts as empty.
+
+        Special tokens count only in the texts that are `marked`; elsewhere they are ordinary text.
+        """
+        strings = [text.decode(errors="replace") for text in as_bytes(texts.fill_null(""))]
+        if not (self._special and any(marked)):
+            return self._encode_ordinary(strings)
+        longest_first = sorted(self._special, key=len, reverse=True)
+        split = regex.compile(f"({'|'.join(map(regex.escape, longest_first))})").split
+        cut = [split(text) if mark else [text] for text, mark in zip(strings, marked, strict=True)]
+        ids, bounds = self._encode_ordinary([stretch for parts in cut for stretch in parts[::2]])
+        special_ids = [self._special[mark] for parts in cut for mark in parts[1::2]]
+        # A special token stands before each of a text's stretches but the first.
+        counts = np.array([len(parts) // 2 for parts in cut])
+        firsts = bounds_of(counts + 1)
+        places = bounds[ranges(firsts[:-1] + 1, counts)]
+        return np.insert(ids, places, special_ids), bounds[firsts] + bounds_of(counts)
 
     def decode(self, blobs: pa.Array) -> pa.Array:
         """The bytes of each row of ids; null if the row is null, cut off or has an unknown id."""
         whole = pc.binary_length(blobs).fill_null(1).to_numpy() % TOKEN.itemsize == 0
         ids, bounds = from_blobs(pc.if_else(whole, blobs, b""), TOKEN)
-        tokens = self._tokens.take(ids.clip(max=len(self._tokens) - 1))
+        tokens = self._spellings.take(ids.clip(max=len(self._spellings) - 1))
         unknown = bounds_of(tokens.is_null().to_numpy(zero_copy_only=False))
         octets, token_bounds = from_blobs(tokens.fill_null(b""), np.uint8)
         known = np.diff(unknown[bounds]) == 0
         return pc.if_else(whole & known, to_blobs(octets, token_bounds[bounds]), None)
 
+    def _encode_ordinary(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        pieces = self._split(texts)
+        per_piece = self._encode_pieces(pieces.vocabulary.view(pa.binary()))
+        ids, bounds = from_blobs(per_piece.take(pieces.codes), TOKEN)
+        return ids, bounds[pieces.bounds]
+
     def _split(self, texts: list[str]) -> Words:
         pieces = _pieces(texts, regex.compile(self._pattern).findall)
         signs = set("".join(pieces.vocabulary.to_numpy(zero_copy_only=False)))
@@ -114,44 +148,58 @@ class BytePairCodec:
 
 
 @lru_cache(maxsize=1)
-def _codec(ranks_path: str, pattern: str) -> BytePairCodec:
-    return BytePairCodec(read_ranks(ranks_path), pattern)
+def _codec(ranks_path: str, pattern: str, *special: tuple[str, int]) -> BytePairCodec:
+    return BytePairCodec(read_ranks(ranks_path), pattern, dict(special))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_texts(
+    docs: DataFrame,
+    ranks_path: str,
+    pattern: str = SPLIT_PATTERN,
+    special: Mapping[str, int] | None = None,
+    marked: Column | bool = True,
+) -> DataFrame:
     """`(doc_id, n_tokens, ids)` for every row's whole text. Every executor must have the file.
 
     `ids` holds little-endian unsigned 32-bit integers. Of pairs that tie in rank, the leftmost is
     merged first. A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD.
     Texts and pieces may be of any length. Every row is encoded by itself, also if its id is null or
     repeats. Other columns are ignored, and an empty table gives no rows.
+
+    The strings of `special` become its ids in the rows where `marked` holds. Where that is false or
+    null they are ordinary text, so a document that merely quotes one cannot forge the token.
     """
+    tokens = tuple((special or {}).items())
 
     def encode(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
-            ids, bounds = _codec(ranks_path, pattern).encode(batch["text"])
+            codec = _codec(ranks_path, pattern, *tokens)
+            ids, bounds = codec.encode(batch["text"], batch["marked"].to_pylist())
             yield {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(bounds),
                 "ids": to_blobs(ids, bounds),
             }
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.lit(marked).alias("marked"))
     return map_batches(texts, encode, "doc_id long, n_tokens long, ids binary")
 
 
-def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
-    """Add `decoded`: the bytes of the column `ids`, as `encode_texts` writes it.
+def decode_ids(
+    rows: DataFrame, ranks_path: str, special: Mapping[str, int] | None = None
+) -> DataFrame:
+    """Add `decoded`: the bytes of the column `ids`, as `encode_texts` writes it with `special`.
 
     Ids that a model made need not spell UTF-8, so the result is binary. It is null if the ids are
     null, cut off or not all in the vocabulary, and empty if there are none. Every row is decoded by
     itself, at any length. Other columns may be null and are passed on, except one named `decoded`.
     """
     share_package(rows.sparkSession)
+    tokens = tuple((special or {}).items())
 
     @F.arrow_udf("binary")
     def decode(blobs: pa.Array) -> pa.Array:
-        codec = _codec(ranks_path, SPLIT_PATTERN)
+        codec = _codec(ranks_path, SPLIT_PATTERN, *tokens)
         return pa.concat_arrays([codec.decode(blobs[span]) for span in text_spans(blobs)])
 
     return rows.withColumn("decoded", decode("ids"))

@@ -6,11 +6,20 @@ from itertools import pairwise, permutations
 import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tagtide.llm.batches import to_blobs
-from tagtide.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts, read_ranks
+from tagtide.llm.byte_pairs import (
+    SPLIT_PATTERN,
+    BytePairCodec,
+    decode_ids,
+    encode_texts,
+    read_ranks,
+)
+from tagtide.llm.infilling import Infilling, Sentinels, fill_in_middle
 from tagtide.llm.merging import GONE, Merges
 from tagtide.llm.queries import BYTE_RANKS
 from tagtide.llm.tokens import TOKEN, tokenizer_file
@@ -68,6 +77,46 @@ def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it():
         BytePairCodec({b"a": 0})
 
 
+def test_special_tokens_equal_those_of_the_library_and_count_only_in_marked_texts():
+    make, ranks = random.Random(1), read_ranks(tokenizer_file(BYTE_RANKS))
+    special = {"<|endoftext|>": 50256, "!.!": 50300}
+    vocabulary = {"mergeable_ranks": ranks, "special_tokens": special}
+    library = tiktoken.Encoding("special", pat_str=SPLIT_PATTERN, **vocabulary)
+    texts = ["".join(make.choices([*SIGNS, *special, *special], k=at % 30)) for at in range(900)]
+    marked = [make.random() < 0.7 for _ in texts]
+    codec = BytePairCodec(ranks, special=special)
+    ids, bounds = codec.encode(pa.array(texts), marked)
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [
+        library.encode(text, allowed_special="all") if mark else library.encode_ordinary(text)
+        for text, mark in zip(texts, marked)
+    ]
+    assert codec.decode(to_blobs(ids, bounds)).to_pylist() == [text.encode() for text in texts]
+
+
+def test_the_longer_special_token_wins_and_a_marked_text_may_have_none():
+    codec = BytePairCodec(BYTES, special={"<a": 300, "<ab": 301})
+    assert codec.encode(pa.array(["<ab<a"]), [True])[0].tolist() == [301, 300]
+    ids, bounds = codec.encode(pa.array([None, "ab"]), [True, True])
+    assert (ids.tolist(), bounds.tolist()) == ([*b"ab"], [0, 0, 2])
+
+
+@pytest.mark.parametrize("special", [{"": 300}, {"<a>": 7}, {"<a>": -1}, {"<a>": 300, "<b>": 300}])
+def test_a_special_token_needs_a_string_and_a_free_id(special):
+    with pytest.raises(ValueError):
+        BytePairCodec(BYTES, special=special)
+
+
+def test_sentinels_become_single_ids_except_where_a_document_quotes_them(spark):
+    path, special = tokenizer_file(BYTE_RANKS), dict(zip(Sentinels(), range(50256, 50259)))
+    texts = [prose(0, 500), "é\n😀\n", "quoted <M> here", None]
+    arranged = fill_in_middle(documents(spark, enumerate(texts)), Infilling("character"))
+    arranged = with_clashes(arranged.withColumnRenamed("output", "text"), "marked")
+    encoded = encode_texts(arranged, path, special=special, marked=F.col("form") != "plain")
+    result = rows(decode_ids(encoded, path, special))
+    assert [sum(np.frombuffer(ids, TOKEN) >= 50256) for _, _, ids, _ in result] == [3, 3, 0, 0]
+    assert [(row[0], row[-1].decode()) for row in result] == rows(arranged["doc_id", "text"])
+
+
 def test_odd_long_and_repeated_rows_make_the_round_trip(spark):
     path, encode = tokenizer_file(BYTE_RANKS), byte_pair_encoder()
     texts = [*ODD_TEXTS, prose(0, 50_000), "a" * 100_001]
