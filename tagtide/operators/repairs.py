@@ -21,5 +21,6 @@ def apply_repairs(rows: DataFrame, repairs: DataFrame, key: list[str]) -> DataFr
         precedes.insert(0, "load_id < repair.load_id")
     latest = repairs.groupBy(key).agg(F.expr(f"{last} AS repair"))
     stays = f"repair IS NULL OR NOT coalesce({', '.join(precedes)})"
-    kept = rows.join(latest, key, "left").where(stays).drop("repair")
+    # Spark would size a broadcast by the files, where a sorted point takes less than a byte.
+    kept = rows.join(latest.hint("merge"), key, "left").where(stays).drop("repair")
     return kept.unionByName(latest.select(*key, "repair.*"))

@@ -7,6 +7,9 @@ import pytest
 from tagtide.frames import broadcast_if_small, spread
 from tagtide.plans.catalog import analyses
 from tagtide.session import temporary_settings
+from tagtide.sources.layouts import SERIES_LAYOUT
+from tagtide.sources.stored import StoredTable
+from tests.builders import rows, series_frame
 
 ANALYSES = analyses()
 TWEET_ANALYSES = [
@@ -88,6 +91,14 @@ def test_a_time_range_reaches_the_scan(spark, recorded, final_plan):
     assert re.search(r"PushedFilters: \[.*GreaterThan\(created_at", plan)
 
 
+def test_repairs_are_not_broadcast_however_small_their_files_are(spark, final_plan, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SERIES_LAYOUT)
+    table.replace(series_frame(spark, [("#a", 10, 1), ("#b", 10, 2)]))
+    table.upsert(series_frame(spark, [("#a", 10, 9)]))
+    assert "Broadcast" not in final_plan(table.read())
+    assert rows(table.read()) == [("#a", 10, 9), ("#b", 10, 2)]
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (11, False)])
 def test_only_measured_small_frames_are_broadcast(spark, final_plan, size, is_broadcast):
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
