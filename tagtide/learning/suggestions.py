@@ -2,6 +2,11 @@
 
 The model is a table of association rules from words to hashtags. It is learned by counting and
 applied by a join, so neither the vocabulary nor the set of hashtags has to fit on one machine.
+
+A word has more rules the more tweets there are, so a tweet does not meet them all. It reads its
+words' strongest rules until the unread ones together cannot lift a hashtag among its best (Fagin,
+Lotem and Naor, 2001). The few hashtags that may still win are then scored by all their rules, so
+the ranking is exactly that of the whole table.
 """
 
 from datetime import datetime
@@ -14,11 +19,11 @@ from tagtide.frames import (
     broadcast_if_small,
     checkpoint,
     checkpoint_and_measure,
-    fan_out,
+    checkpoint_and_weigh,
+    task_count,
 )
 from tagtide.functions.terms import UNSET, TermList
 from tagtide.functions.words import plain_words
-from tagtide.operators.joins import salted_join
 from tagtide.operators.leaderboards import top_k
 
 # One in twenty unrelated pairs of word and hashtag reaches this likelihood ratio statistic.
@@ -27,6 +32,10 @@ MIN_EVIDENCE = 2.71
 _PRIOR_TWEETS = 5
 # Weights are whole millionths, so that their sums do not depend on the order of adding.
 _WEIGHT_UNIT = 1_000_000
+# Most tweets read no more bands than these, which may be small enough to broadcast.
+_FIRST_BANDS = 7
+_RULES_PER_ROW = 16_384
+_RULES_PER_TASK = 500_000
 
 
 def labelled_texts(tweets: DataFrame, stop: TermList = UNSET) -> DataFrame:
@@ -56,10 +65,12 @@ def learn_rules(training: DataFrame, popularity: DataFrame, size: int) -> DataFr
     """`(word, entity, weight, with_label)`: by how much a word makes a hashtag more likely.
 
     Rules are kept by their evidence, so a rare hashtag keeps a strong tie to a common word.
+    Further columns of `popularity` are carried along.
     """
     words = training.selectExpr("explode(words) AS word", "labels")
     by_word = broadcast_if_small(words.groupBy("word").agg(F.count("*").alias("with_word")))
     excess = f"(together - with_word * (with_label / {size})) / (with_word + {_PRIOR_TWEETS})"
+    carried = popularity.drop("entity").columns
     return (
         words.selectExpr("word", "explode(labels) AS entity")
         .groupBy("word", "entity")
@@ -67,19 +78,129 @@ def learn_rules(training: DataFrame, popularity: DataFrame, size: int) -> DataFr
         .join(by_word, "word")
         .join(popularity, "entity")
         .where(f"{_evidence_sql(size)} >= {MIN_EVIDENCE}")
-        .selectExpr("word", "entity", f"floor({excess} * {_WEIGHT_UNIT}) AS weight", "with_label")
+        .selectExpr("word", "entity", f"floor({excess} * {_WEIGHT_UNIT}) AS weight", *carried)
         .where("weight > 0")
     )
 
 
-def _apply_rules(texts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each tweet with the rules of its words. Busy words are split if the rules are many."""
-    weight = F.expr("zeroifnull(sum(64L + octet_length(word) + octet_length(entity)))")
-    rules, size = checkpoint_and_measure(rules, weight)
-    words = ["id", "explode(array_append(words, '')) AS word"]
+def _in_bands(rules: DataFrame, k: int) -> DataFrame:
+    """`(word, band, labels, weights)`: a word's rules by weight, cut at places k, 2k, 4k, …"""
+    place = "row_number() OVER (PARTITION BY word ORDER BY weight DESC, label) AS place"
+    band = F.expr(f"int(zeroifnull(floor(log2(place div {k})) + 1)) AS band")
+    return (
+        rules.selectExpr("word", "label", "int(weight) AS weight")
+        .selectExpr("*", place)
+        .groupBy("word", band, F.expr(f"place div {_RULES_PER_ROW}"))
+        .agg(F.expr("collect_list(struct(label, weight)) AS rules"))
+        .selectExpr("word", "band", "rules.label AS labels", "rules.weight AS weights")
+    )
+
+
+def _by_tweet(rows: DataFrame, cost: int) -> DataFrame:
+    """Shuffle by `id` into so many tasks that each adds up its share of `cost` rules in memory."""
+    return rows.repartition(max(task_count(rows.sparkSession), cost // _RULES_PER_TASK), "id")
+
+
+def _read(tweets: DataFrame, per_word: list[str], bands: DataFrame, cost: int) -> DataFrame:
+    """The columns `per_word`, with the `label` and `weight` of each rule within their `depth`."""
+    bands, size = checkpoint_and_weigh(bands)
     if size <= MAX_BROADCAST_BYTES:
-        return fan_out(texts, "id").selectExpr(*words).join(F.broadcast(rules), "word")
-    return salted_join(texts.selectExpr(*words), rules, ["word"])
+        words = _by_tweet(tweets, cost).selectExpr(*per_word)
+        read = words.join(F.broadcast(bands), "word").where("band < depth")
+    else:
+        words = tweets.selectExpr(*per_word)
+        read = _by_tweet(words.join(bands.hint("merge"), "word").where("band < depth"), cost)
+    return read.selectExpr("*", "inline(arrays_zip(labels, weights)) AS (label, weight)")
+
+
+def _bars(texts: DataFrame, bands: DataFrame, k: int) -> DataFrame:
+    """`(id, bar)`: the score that `k` hashtags reach in the first two bands, if so many occur."""
+    per_word = ["id", "2 AS depth", "explode(words) AS word"]
+    cost = 2 * k * texts.selectExpr(*per_word).count()
+    read = _read(texts, per_word, bands.where("band < 2"), cost)
+    sums = read.groupBy("id", "label").agg(F.sum("weight").alias("bar"))
+    return top_k(sums, "id", "bar DESC", k).where(f"rank = {k}").select("id", "bar")
+
+
+def _readings(texts: DataFrame, bands: DataFrame, k: int) -> DataFrame:
+    """`(id, words, unreads, bar, depth, slack, cost)`: how many bands each tweet has to read.
+
+    At least `k` hashtags reach the `bar`. Beyond the first `depth` bands, which hold at most `cost`
+    rules, no rule of a word weighs more than its entry in `unreads`. Their sum is the `slack`.
+    """
+    peaks = (
+        bands.groupBy("word", "band")
+        .agg(F.expr("max(array_max(weights)) AS peak"))
+        .groupBy("word")
+        .agg(F.expr("sort_array(collect_list(peak), false) AS peaks"))
+    )
+
+    def at(band: str) -> str:
+        return f"transform(known.peaks, peaks -> coalesce(get(peaks, {band}), 0))"
+
+    def total(values: str) -> str:
+        return f"aggregate({values}, 0L, (total, value) -> total + value)"
+
+    # Two bands hold each word's best `k`, which must be read even if they weigh nothing.
+    depths = "sequence(2, greatest(2, array_max(transform(known.peaks, peaks -> size(peaks)))))"
+    # Strictly less than the bar, since a tie could win. With nothing unread, no bar is needed.
+    is_enough = f"{total(at('band'))} < greatest(bar, 1)"
+    sizes = f"transform(known.peaks, peaks -> shiftleft({k}L, least(depth, size(peaks)) - 1))"
+    return (
+        texts.selectExpr("id", "explode(array_append(words, '')) AS word")
+        .join(broadcast_if_small(peaks), "word")
+        .groupBy("id")
+        .agg(F.expr("collect_list(struct(word, peaks)) AS known"))
+        .join(_bars(texts, bands, k).hint("merge"), "id", "left")
+        .fillna({"bar": 0})
+        .selectExpr("*", f"array_min(filter({depths}, band -> {is_enough})) AS depth")
+        .selectExpr("*", f"{at('depth')} AS unreads", f"{total(sizes)} AS cost")
+        .selectExpr("* EXCEPT (known)", "known.word AS words", f"{total('unreads')} AS slack")
+    )
+
+
+def _contenders(readings: DataFrame, bands: DataFrame, k: int) -> DataFrame:
+    """`(id, labels)`: the hashtags that can be among a tweet's best, whatever it has not read."""
+    cost = sum(cost for _, cost in readings.groupBy("depth").sum("cost").collect())
+    word = "inline(arrays_zip(words, unreads)) AS (word, unread)"
+    kth = f"nth_value(low, {k}) OVER (PARTITION BY id ORDER BY low DESC ROWS UNBOUNDED PRECEDING)"
+    return (
+        _read(readings, ["id", "bar", "depth", "slack", word], bands, cost)
+        .groupBy("id", "label", "bar", "slack")
+        .agg(F.expr("sum(weight) AS low"), F.expr("sum(weight - unread) + slack AS high"))
+        .where("high >= bar")
+        .selectExpr("id", "label", "high", f"{kth} AS kth")
+        .where("high >= zeroifnull(kth)")
+        .groupBy("id")
+        .agg(F.collect_list("label").alias("labels"))
+    )
+
+
+def _apply_rules(texts: DataFrame, rules: DataFrame, k: int) -> DataFrame:
+    """`(id, label, score)`, summed over all of a tweet's words, for at least its `k` best."""
+    bands = checkpoint(_in_bands(rules, k))
+    readings = checkpoint(_readings(texts, bands, k))
+    is_short = F.col("depth") <= _FIRST_BANDS
+    short = _contenders(readings.where(is_short), bands.where(f"band < {_FIRST_BANDS}"), k)
+    contenders = short.union(_contenders(readings.where(~is_short), bands, k))
+    contenders, cost = checkpoint_and_measure(
+        contenders.join(readings.select("id", "words").hint("merge"), "id"),
+        F.expr("zeroifnull(sum(bigint(size(labels)) * size(words)))"),
+    )
+
+    def pairs(tweets: DataFrame) -> DataFrame:
+        words = tweets.selectExpr("id", "explode(words) AS word", "labels")
+        return words.selectExpr("id", "word", "explode(labels) AS label")
+
+    key = ["word", "label"]
+    rules = bands.selectExpr("word", "inline(arrays_zip(labels, weights)) AS (label, weight)")
+    needed = rules.join(pairs(contenders).select(key).distinct().hint("merge"), key, "left_semi")
+    return (
+        pairs(_by_tweet(contenders, cost))
+        .join(broadcast_if_small(needed), key)
+        .groupBy("id", "label")
+        .agg(F.sum("weight").alias("score"))
+    )
 
 
 def suggest_hashtags(
@@ -93,15 +214,14 @@ def suggest_hashtags(
     texts, size = checkpoint_and_measure(labelled_texts(tweets, stop), F.count_if(trains))
     training = texts.where(trains)
     labels = training.selectExpr("explode(labels) AS entity")
-    popularity = checkpoint(labels.groupBy("entity").agg(F.count("*").alias("with_label")))
+    counted = labels.groupBy("entity").agg(F.count("*").alias("with_label"))
+    # The numbers are fixed by the checkpoint, so a retried task cannot change them.
+    popularity = checkpoint(counted.withColumn("label", F.monotonically_increasing_id()))
     commonest = popularity.orderBy(F.desc("with_label"), "entity").limit(k)
     # They are the rules of the empty word, which every tweet has, and weigh less than any other.
-    fallback = commonest.selectExpr("'' AS word", "entity", "0L AS weight", "with_label")
-    rules = learn_rules(training, popularity, max(size, 1)).union(fallback)
-    scores = (
-        _apply_rules(texts.where(F.col("ts") >= cutoff).select("id", "words"), rules)
-        .groupBy("id", "entity")
-        .agg(F.sum("weight").alias("score"), F.max("with_label").alias("with_label"))
-    )
-    ranked = top_k(scores, "id", "score DESC, with_label DESC, entity", k)
+    fallback = commonest.selectExpr("'' AS word", "label", "0L AS weight")
+    popularity = broadcast_if_small(popularity)
+    rules = learn_rules(training, popularity, max(size, 1)).select(fallback.columns).union(fallback)
+    scores = _apply_rules(texts.where(F.col("ts") >= cutoff), rules, max(k, 1))
+    ranked = top_k(scores.join(popularity, "label"), "id", "score DESC, with_label DESC, entity", k)
     return ranked.select("id", "rank", "entity")
