@@ -5,16 +5,23 @@ a hashed sign, to a hashed dimension of its tweet's vector. An entity's vector i
 tweets' vectors less the mean of all, so its size is fixed however many contexts it has.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, checkpoint_and_measure, fan_out
+from tagtide.frames import broadcast_if_small, checkpoint_and_measure, task_count
 from tagtide.functions.words import plain_words
+from tagtide.learning.vectors import BACKGROUND
 
 DIMENSIONS = 256
+# So many tweets' sums fit in a task's memory.
+_TWEETS_PER_TASK = 50_000
 _IS_ENTITY = "startswith(context, '#') OR startswith(context, '@')"
+_SPARSE_SUMS = "entity string, tweets bigint, dimensions array<int>, weights array<double>"
 
 
 def _context_cells(tweets: DataFrame, size: int) -> DataFrame:
@@ -32,6 +39,20 @@ def _context_cells(tweets: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _sums_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each batch's sparse vectors by entity, so that a row holds all its dimensions."""
+    for batch in batches:
+        codes = batch["entity"].dictionary_encode().indices.to_numpy().astype(np.int64)
+        owners = np.repeat(codes, batch["dimensions"].value_lengths().to_numpy())
+        dimensions, weights = (batch[n].flatten().to_numpy() for n in ("dimensions", "weights"))
+        cells, places = np.unique(owners * DIMENSIONS + dimensions, return_inverse=True)
+        entities = batch.select(["entity", "tweets"]).take(np.unique(codes, return_index=True)[1])
+        offsets = np.searchsorted(cells, np.arange(len(entities) + 1) * DIMENSIONS).astype(np.int32)
+        sums = (cells % DIMENSIONS).astype(np.int32), np.bincount(places, weights)
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in sums)
+        yield pa.record_batch([*entities.columns, *lists], batch.column_names)
+
+
 def _unit_vectors(sums: DataFrame, overall: np.ndarray) -> DataFrame:
     """Turn each entity's sparse sums into the direction in which its mean departs from all."""
 
@@ -44,7 +65,9 @@ def _unit_vectors(sums: DataFrame, overall: np.ndarray) -> DataFrame:
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         return pd.Series(list(vectors.astype(np.float32)))
 
-    return sums.select("entity", "tweets", direction("dimensions", "weights").alias("embedding"))
+    # Negating would give -0.0 where the vectors have 0.0.
+    embedding, metadata = direction("dimensions", "weights"), {BACKGROUND: (0 - overall).tolist()}
+    return sums.select("entity", "tweets", embedding.alias("embedding", metadata=metadata))
 
 
 def embed_entities(tweets: DataFrame) -> DataFrame:
@@ -57,20 +80,29 @@ def embed_entities(tweets: DataFrame) -> DataFrame:
     )
     numbered, size = checkpoint_and_measure(numbered, F.count("*"))
     cells = broadcast_if_small(_context_cells(numbered, size))
-    sums = (
-        fan_out(numbered, "tweet")
-        .selectExpr("tweet", "explode(contexts) AS context")
+    names = (f"if({_IS_ENTITY}, {name}, NULL) AS {name}" for name in ("context", "tweets"))
+    weighted = (
+        numbered.selectExpr("tweet", "explode(contexts) AS context")
         .join(cells, "context")
+        .selectExpr("tweet", *names, "dimension", "weight")
+    )
+    tasks = max(task_count(tweets.sparkSession), size // _TWEETS_PER_TASK)
+    # An entity is in all of its own tweets, which says nothing about it.
+    weights = "transform(vector, cell -> if(cell.context = entity, 0, cell.weight)) AS weights"
+    sums = (
+        weighted.repartition(tasks, "tweet")
         .groupBy("tweet")
         .agg(
             F.expr(f"collect_list(struct(context, tweets)) FILTER (WHERE {_IS_ENTITY}) entities"),
             F.expr("collect_list(struct(context, dimension, weight)) AS vector"),
         )
         .selectExpr("inline(entities) AS (entity, tweets)", "vector")
-        .selectExpr("entity", "tweets", "inline(vector)")
+        .selectExpr("entity", "tweets", "vector.dimension AS dimensions", weights)
+        .mapInArrow(_sums_in_batches, _SPARSE_SUMS)
+        .repartition(tasks, "entity")
+        .selectExpr("*", "inline(arrays_zip(dimensions, weights)) AS (dimension, weight)")
         .groupBy("entity", "tweets", "dimension")
-        # An entity is in all of its own tweets, which says nothing about it.
-        .agg(F.expr("sum(if(context = entity, 0, weight)) / tweets AS weight"))
+        .agg(F.expr("sum(weight) / tweets AS weight"))
         .groupBy("entity", "tweets")
         .agg(F.expr("collect_list(struct(dimension, weight)) AS cells"))
         .selectExpr("entity", "tweets", "cells.dimension AS dimensions", "cells.weight AS weights")

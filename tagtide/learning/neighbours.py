@@ -8,6 +8,7 @@ sample has room for more cells. With a recall of 1 there is a single cell, and t
 
 A crowded cell is dealt into shares of bounded size that meet in separate tasks. A task works out
 the cosines for one block of entities at a time, and only the best of each entity leave it.
+A vector is sent to every cell in which it asks or is offered, so it is packed until the very end.
 """
 
 import math
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure, fan_out, sum_by
+from tagtide.learning.vectors import Packing
 from tagtide.operators.leaderboards import top_k
 
 RECALL = 0.9
@@ -38,9 +40,8 @@ def _sample(vectors: DataFrame, size: int, count: int, salt: str) -> DataFrame:
     return vectors.where(draw / 2.0**64 + 0.5 <= 2 * size / count).orderBy(draw).limit(size)
 
 
-def _centres(sample: DataFrame, count: int) -> np.ndarray:
-    column = sample.select("embedding").toArrow()["embedding"].combine_chunks()
-    points = column.flatten().to_numpy().reshape(len(column), -1)
+def _centres(sample: DataFrame, count: int, packing: Packing) -> np.ndarray:
+    points = packing.matrix(sample.select("embedding").toArrow()["embedding"])
     cells = min(_CELLS_PER_ROOT * math.isqrt(count), math.ceil(len(points) / _SAMPLED_PER_CELL))
     centres = points[:cells]
     for _ in range(_ROUNDS):
@@ -52,13 +53,13 @@ def _centres(sample: DataFrame, count: int) -> np.ndarray:
     return centres
 
 
-def _nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int) -> Column:
+def _nearest_cells(vectors: DataFrame, centres: np.ndarray, count: int, packing: Packing) -> Column:
     """The numbers of so many cells, from the nearest to a row's embedding on."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     @F.arrow_udf("array<int>")
     def nearest(embeddings: pa.Array) -> pa.Array:
-        points, found = embeddings.flatten().to_numpy().reshape(len(embeddings), -1), []
+        points, found = packing.matrix(embeddings), []
         for start in range(0, len(points), 256):
             distances = -points[start : start + 256] @ shared.value.T
             found.extend(np.argsort(distances)[:, :count].astype(np.int32))
@@ -80,7 +81,9 @@ def _in_shares(asking: DataFrame, offered: DataFrame, share_size: int) -> Iterat
         yield fan_out(placed.toDF(*placed.columns), "cell", "asker", "offer")
 
 
-def _nearest(asking: DataFrame, offered: DataFrame, k: int, block_size: int) -> DataFrame:
+def _nearest(
+    asking: DataFrame, offered: DataFrame, k: int, block_size: int, packing: Packing
+) -> DataFrame:
     """`(entity, other, similarity, rank)`: each asking entity's best among those in its cells."""
 
     def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -88,10 +91,7 @@ def _nearest(asking: DataFrame, offered: DataFrame, k: int, block_size: int) ->
             names = pa.array([], pa.string())
             return pa.table([names, names, pa.array([], pa.float32())], columns)
         offered = offered.sort_by("entity")
-        left, right = (
-            side["embedding"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
-            for side in (asking, offered)
-        )
+        left, right = (packing.matrix(side["embedding"]) for side in (asking, offered))
         right, found = right.astype(float), []
         for start in range(0, len(asking), block_size):
             cosines = (left[start : start + block_size] @ right.T).astype(np.float32)
@@ -114,38 +114,52 @@ def _nearest(asking: DataFrame, offered: DataFrame, k: int, block_size: int) ->
     return top_k(pairs, "entity", "similarity DESC, other", k)
 
 
-def _exactly(asking: DataFrame, offered: DataFrame, k: int, block_size: int) -> DataFrame:
+def _exactly(
+    asking: DataFrame, offered: DataFrame, k: int, block_size: int, packing: Packing
+) -> DataFrame:
     in_one_cell = (side.withColumn("cell", F.lit(0)) for side in (asking, offered))
-    return _nearest(*in_one_cell, k, block_size)
+    return _nearest(*in_one_cell, k, block_size, packing)
 
 
-def _probes_for(recall: float, tests: DataFrame, truth: DataFrame, centres: np.ndarray) -> int:
+def _probes_for(
+    recall: float, tests: DataFrame, truth: DataFrame, centres: np.ndarray, packing: Packing
+) -> int:
     """In how many cells the test entities must ask to meet enough of their true neighbours."""
-    orders = tests.select("entity", _nearest_cells(tests, centres, len(centres)).alias("order"))
+    order = _nearest_cells(tests, centres, len(centres), packing)
+    orders = tests.select("entity", order.alias("order"))
     needed = F.array_min(F.transform("cells", lambda cell: F.array_position("order", cell)))
     enough = F.percentile(needed, 1 - _MISS_MARGIN * (1 - recall))
     return max(_FEWEST_PROBES, math.ceil(truth.join(orders, "entity").agg(enough).first()[0] or 0))
 
 
 def _through_cells(
-    vectors: DataFrame, offered: DataFrame, k: int, recall: float, block_size: int, sample_size: int
+    vectors: DataFrame,
+    offered: DataFrame,
+    k: int,
+    recall: float,
+    block_size: int,
+    sample_size: int,
+    packing: Packing,
 ) -> DataFrame:
     count = vectors.count()
-    centres = _centres(_sample(vectors, sample_size, count, "centres"), count)
-    offered = checkpoint(offered.withColumn("cells", _nearest_cells(offered, centres, _OFFERS)))
+    centres = _centres(_sample(vectors, sample_size, count, "centres"), count, packing)
+    homes = _nearest_cells(offered, centres, _OFFERS, packing)
+    offered = checkpoint(offered.withColumn("cells", homes))
     tests = checkpoint(_sample(vectors, _TEST_ENTITIES, count, "tests"))
-    truth = _exactly(tests, offered, k, block_size)
+    truth = _exactly(tests, offered, k, block_size, packing)
     truth = truth.join(offered.selectExpr("entity AS other", "cells"), "other")
-    probes = _nearest_cells(vectors, centres, _probes_for(recall, tests, truth, centres))
+    reach = _probes_for(recall, tests, truth, centres, packing)
+    probes = _nearest_cells(vectors, centres, reach, packing)
     asking = checkpoint(vectors.withColumn("cells", probes))
     in_cells = (side.withColumn("cell", F.explode("cells")) for side in (asking, offered))
-    found = _nearest(*in_cells, k, block_size)
+    found = _nearest(*in_cells, k, block_size, packing)
     is_last = F.col("rank") == min(k, count - 1)
     found, complete = checkpoint_and_measure(found, F.count_if(is_last))
     if complete == count:
         return found
     short = vectors.join(found.where(is_last), "entity", "left_anti")
-    return found.join(short, "entity", "left_anti").union(_exactly(short, offered, k, block_size))
+    filled = _exactly(short, offered, k, block_size, packing)
+    return found.join(short, "entity", "left_anti").union(filled)
 
 
 def with_related_entities(
@@ -161,17 +175,20 @@ def with_related_entities(
     hold too few is searched against all. Ties go to the lesser name. `block_size` bounds a task's
     memory, and `sample_size` the vectors that the cells are fitted to.
     """
-    embeddings, count = checkpoint_and_measure(fan_out(embeddings, "entity"), F.count("*"))
-    vectors = embeddings.select("entity", "embedding")
+    packing = Packing.of(embeddings, "embedding")
+    packed = embeddings.withColumn("embedding", packing.packed("embedding"))
+    packed, count = checkpoint_and_measure(fan_out(packed, "entity"), F.count("*"))
+    vectors = packed.select("entity", "embedding")
     # Of entities with the very same vector, only the first few can be anybody's best.
     offered = top_k(vectors, "xxhash64(embedding)", "entity", k + 1).drop("rank")
     if recall < 1 and count:
-        found = _through_cells(vectors, offered, k, recall, block_size, sample_size)
+        found = _through_cells(vectors, offered, k, recall, block_size, sample_size, packing)
     else:
-        found = _exactly(vectors, offered, k, block_size)
+        found = _exactly(vectors, offered, k, block_size, packing)
     best = F.expr("sort_array(collect_list(struct(rank, other, similarity))) AS best")
-    return embeddings.join(found.groupBy("entity").agg(best), "entity", "left").selectExpr(
+    related = packed.join(found.groupBy("entity").agg(best), "entity", "left").selectExpr(
         *embeddings.columns,
         "coalesce(best.other, array()) AS related",
         "coalesce(best.similarity, array()) AS similarities",
     )
+    return related.withColumn("embedding", packing.unpacked("embedding"))
