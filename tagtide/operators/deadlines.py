quiet_feed_publishing: read the feed once and sum each timer once

Symptom: Timer jobs read every batch of the feed twice, shuffled all count timers just to add the few pending ones, worked the timers out again for the tick report, and reread the whole batch in each pass over a busy entity's deadlines.
Evidence: On 200,000 records, the profiler showed 2,536,550 rows read, 294 MB shuffled (127 MB of it 8,775,368 unrolled timers), 216 MB in the largest task, 0.50 GB of disk and 3,386 CPU seconds a GB; its event log had 65 stages and 49 scans.
Fix: Keep heartbeats with the parsed records, add pending counts per block before it is unrolled, take a tick's firings and waits from the same rows, and let later deadline passes read only the entities that are still behind.
Effect: at 1 GB of input CPU 1962 -> 1697 s, shuffle 3.97 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 2.29 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 7043 -> 4983 s, shuffle 21.78 -> 10.13 GB, spill 0.16 -> 0.12 GB, read 55.26 -> 13.80 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 1342 -> 1309 MB; with hot keys, at 1 GB of input CPU 2032 -> 1831 s, shuffle 3.97 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 2.29 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,7 +8,7 @@ never meet in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtide.frames import broadcast_if_small, checkpoint_and_measure, union_all
+from tagtide.frames import broadcast_if_small, checkpoint, checkpoint_and_measure, union_all
 from tagtide.functions.times import floor_div_sql
 from tagtide.operators.leaderboards import top_k
 
@@ -64,6 +64,10 @@ def repeating_deadlines(
     found = [latest]
     while behind:
         starts = broadcast_if_small(latest.where("place = 0 AND due <= last").drop("place"))
+        if len(found) == 2:
+            # Only the busiest entities outlast the first pass. The rest need not be read again.
+            ahead = arrivals.join(starts, "entity").where("arrival >= due")
+            arrivals = checkpoint(ahead.select("entity", "arrival"))
         walks = leading_arrivals(arrivals, starts, delay, per_period).selectExpr("*", _FOLLOW)
         added = "posexplode(array_remove(walk.dues, due)) AS (place, due)"
         timers = walks.selectExpr("entity", "last", added)

@@ -51,9 +51,14 @@ def tick_sums(
     alike = sum_by(["started", "tick"], *spans)
     first = f"greatest(started, {tick_of(before, length)})"
     last = f"least(tick, {tick_of(now, length)}) - 1"
-    waiting = alike.where(f"{first} <= {last}")
-    waiting = waiting.selectExpr(f"explode(sequence({first}, {last})) AS tick", "pending")
-    sums = sum_by(["tick"], union_all(known, alike.drop("started", "pending"), waiting))
+    waits = f"if({first} <= {last}, sequence({first}, {last}), array())"
+    # Firings and waits come from the same rows, so that the timers are read once.
+    shares = alike.selectExpr("*", f"explode(array_append({waits}, tick)) AS at").selectExpr(
+        "at AS tick",
+        *(f"if(at = tick, {name}_fired, 0) AS {name}_fired" for name in timers),
+        "if(at < tick, pending, 0) AS pending",
+    )
+    sums = sum_by(["tick"], union_all(known, shares))
     return sums.where("records + counts_fired + totals_fired + pending > 0")
 
 

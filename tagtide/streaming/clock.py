@@ -66,10 +66,11 @@ def clocked_intake(
     handover = job.handover(stage)
 
     def take(rows: DataFrame, batch: Batch) -> None:
-        with cached(parse_feed(spread(rows.where("beat IS NULL")))) as parsed:
-            times = union_all(parsed.select("arrived_at", "status"), rows.select("beat").dropna())
-            seen = times.selectExpr("max(unix_micros(arrived_at))", "max(beat)", "count(status)")
-            newest, beat, records = seen.first()
+        # Beats are kept with the records, as looking for them apart would read the feed again.
+        with cached(parse_feed(spread(rows), "beat")) as received:
+            parsed = received.where("beat IS NULL").drop("beat")
+            seen = ["max(unix_micros(arrived_at))", "max(beat)", "count_if(beat IS NULL)"]
+            newest, beat, records = received.selectExpr(*seen).first()
 
             def advance(reading: list | None) -> Reading:
                 return Reading(*reading or ()).after(newest, beat, time.time_ns() // 1000)

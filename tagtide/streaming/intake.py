@@ -35,8 +35,11 @@ def limit_clock_lead(feed: DataFrame, seconds: int) -> DataFrame:
     return feed.withColumn("max_lead", F.lit(seconds))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Parse topic records or envelopes to the same columns. Only a reject keeps its `content`."""
+def parse_feed(feed: DataFrame, *carried: str) -> DataFrame:
+    """Parse topic records or envelopes to the same columns, and keep the carried ones.
+
+    Only a reject keeps its `content`.
+    """
     if "data_b64" in feed.columns:
         names = {"message_id": "record_id", "published_at": "arrived_at", "data_b64": "content"}
         parsed = parse_envelopes(feed).withColumnsRenamed(names)
@@ -45,7 +48,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     if "max_lead" in feed.columns:
         too_early = f"{IS_OK} AND unix_seconds(ts) > unix_seconds(arrived_at) + max_lead"
         parsed = parsed.withColumn("status", F.expr(f"if({too_early}, 'from_the_future', status)"))
-    return parsed.selectExpr(*_TWEET_COLUMNS, "status", f"if({IS_OK}, NULL, content) AS content")
+    content = f"if({IS_OK}, NULL, content) AS content"
+    return parsed.selectExpr(*_TWEET_COLUMNS, "status", content, *carried)
 
 
 def tally(tweets: DataFrame, pane: int) -> DataFrame:

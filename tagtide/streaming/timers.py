@@ -144,25 +144,36 @@ def early_counts(
         margin = windows.size + _BLOCK_SLOTS * windows.slide
         pieces = pieces.withWatermark("block_time", f"{memory + margin} seconds")
 
+    reaches = f"block * {_BLOCK_SLOTS} + {{0}} BETWEEN first_slot AND last_slot"
+
     def per_window(aggregate: str, name: str) -> Column:
         """An array with the aggregate for each window of a block, over the rows that reach it."""
-        reaches = f"block * {_BLOCK_SLOTS} + {{0}} BETWEEN first_slot AND last_slot"
         each = f"{aggregate} FILTER (WHERE {reaches})"
         return F.expr(f"array({', '.join(map(each.format, range(_BLOCK_SLOTS)))}) AS {name}")
 
     def advance(news: DataFrame, pending: DataFrame) -> DataFrame:
         arrived = news.where(f"arrival IS NOT NULL AND {IS_ENTITY}").select(*spans.columns)
         deadlines = news.where("dues IS NOT NULL").select("entity", "block", "dues")
-        counted = (
-            cut_into_blocks(arrived, _BLOCK_SLOTS)
-            .join(broadcast_if_small(deadlines), ["entity", "block"])
-            .groupBy("entity", "block", "dues")
-            .agg(per_window("sum(if(arrival < dues[{0}], cnt, 0))", "counts"))
-            .selectExpr("*", "posexplode(counts) AS (place, cnt)")
+        # A pending count is added like an arrival in its one window, just before it is due. So the
+        # sums are complete per block, and the many timers that they unroll to need no shuffle.
+        waiting = pending.selectExpr(
+            "entity", "due", "due - 1 AS arrival", "cnt", "slot AS first_slot", "slot AS last_slot"
+        )
+        is_listed = f"due IS NULL OR due = dues[first_slot - block * {_BLOCK_SLOTS}]"
+        dated = (
+            cut_into_blocks(union_all(arrived, waiting), _BLOCK_SLOTS)
+            .join(broadcast_if_small(deadlines), ["entity", "block"], "left")
+            .withColumn("dues", F.expr(f"if({is_listed}, dues, array_repeat(due, {_BLOCK_SLOTS}))"))
+        )
+        in_time = f"if({reaches} AND arrival < dues[{{0}}], cnt, 0)"
+        counts = {f"cnt_{place}": F.expr(in_time.format(place)) for place in range(_BLOCK_SLOTS)}
+        keys = ["entity", "block", "dues"]
+        return (
+            sum_by(keys, dated.withColumns(counts).select(*keys, *counts))
+            .selectExpr(*keys, f"posexplode(array({', '.join(counts)})) AS (place, cnt)")
             .where("cnt > 0")
-            .selectExpr("entity", "dues[place] due", "cnt", f"block * {_BLOCK_SLOTS} + place slot")
+            .selectExpr("entity", "dues[place] due", f"block * {_BLOCK_SLOTS} + place slot", "cnt")
         )
-        return sum_by(["entity", "due", "slot"], counted, pending)
 
     dues = per_window(f"min(arrival + {delay * MICROS})", "dues")
     firsts = pieces.groupBy("entity", "block", "block_time").agg(dues).drop("block_time")

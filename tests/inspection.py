@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from tagtide.session import temporary_settings
@@ -20,3 +21,19 @@ def scanned(result: DataFrame, metric: str) -> int:
     nodes = (leaves.apply(number) for number in range(leaves.size()))
     scans = (node for node in nodes if "parquet" in node.nodeName())
     return sum(scan.metrics().apply(metric).value() for scan in scans)
+
+
+def plan_text(result: DataFrame) -> str:
+    """The physical plan of a frame that has not been run."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many have been read, however often."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(row: tuple) -> tuple:
+        counter.add(1)
+        return row
+
+    return rows.sparkSession.createDataFrame(rows.rdd.map(count), rows.schema), counter
