@@ -1,6 +1,6 @@
 """Jobs that prepare what the dashboard shows: the current board, charts and answers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tagtide.frames import cached, checkpoint, spread
@@ -104,9 +104,13 @@ def answer_requests(requests: DataFrame, points: DataFrame, path: str) -> None:
 
 def _write_charts(wanted: DataFrame, points: DataFrame, filling: Filling, path: str) -> None:
     fragments = charts.chart_fragments(wanted, points, "request_id", filling)
-    fragments.write.parquet(f"{path}/fragments")
+    written, largest = Observation(), F.expr("zeroifnull(max(octet_length(body))) AS bytes")
+    fragments.observe(written, largest).write.parquet(f"{path}/fragments")
     stored = wanted.sparkSession.read.schema(fragments.schema).parquet(f"{path}/fragments")
-    _write_answers(charts.whole_documents(wanted, stored, "request_id"), f"{path}/answers")
+    whole = charts.whole_documents(
+        wanted, stored, "request_id", largest_fragment=written.get["bytes"]
+    )
+    _write_answers(whole, f"{path}/answers")
 
 
 def export_filled_charts(

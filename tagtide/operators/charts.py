@@ -42,7 +42,8 @@ def _knots(lookups: DataFrame, series: DataFrame, key: str) -> DataFrame:
     in_range = f"filter(points, point -> {in_range_sql('point.ts', 'point.ts')})"
     knot = "struct(unix_seconds(point.ts) AS t, point.frequency AS c, point.copies)"
     knots = F.expr(f"sort_array(transform({in_range}, point -> {knot}))")
-    pages = with_column_once(with_their_pages(lookups, series, key), "knots", knots)
+    pages = with_their_pages(lookups, series, key, with_text=False)
+    pages = with_column_once(pages, "knots", knots)
     return pages.where("size(knots) > 0").select(*lookups.columns, "hour", "knots")
 
 
@@ -120,18 +121,35 @@ def chart_fragments(wanted: DataFrame, series: DataFrame, key: str, filling: Fil
     )
 
 
+def _surely_fit(wanted: DataFrame, key: str, largest_fragment: int, largest_value: int) -> bool:
+    """Whether every chart would be small enough even with the largest fragment in each hour."""
+    # A range may begin and end within an hour.
+    hours = f"greatest(unix_seconds(stop) - unix_seconds(start), 0) div {HOUR} + 2"
+    lengths = wanted.groupBy(key).agg(F.expr(f"sum({hours}) AS hours"))
+    return lengths.where(F.col("hours") > largest_value // max(largest_fragment, 1)).isEmpty()
+
+
 def whole_documents(
-    wanted: DataFrame, fragments: DataFrame, key: str, largest_value: int = LARGEST_VALUE
+    wanted: DataFrame,
+    fragments: DataFrame,
+    key: str,
+    largest_value: int = LARGEST_VALUE,
+    largest_fragment: int | None = None,
 ) -> DataFrame:
     """`(key, entity_count, point_count, filled_count, count_sum, body)` from stored fragments.
 
     Every key gets its row. `count_sum` is null if it exceeds 64 bits, and `body` if it is too large
-    to be one value; that chart is then complete only as its fragments.
+    to be one value; that chart is then complete only as its fragments. Given the bytes of the
+    `largest_fragment`, they are weighed in a pass of their own only if a chart might not fit.
     """
-    sizes = fragments.groupBy(key).agg(F.expr("sum(octet_length(body)) AS excess"))
-    oversized = broadcast_if_small(sizes.where(F.col("excess") > largest_value))
+    if largest_fragment is not None and _surely_fit(wanted, key, largest_fragment, largest_value):
+        weighed = fragments.withColumn("excess", F.lit(None).cast("bigint"))
+    else:
+        sizes = fragments.groupBy(key).agg(F.expr("sum(octet_length(body)) AS excess"))
+        oversized = broadcast_if_small(sizes.where(F.col("excess") > largest_value))
+        weighed = fragments.join(oversized, key, "left")
     text = F.expr("if(excess IS NULL, trim(BOTH '[]' FROM body), NULL)")
-    texts = fragments.join(oversized, key, "left").withColumn("text", text).drop("body")
+    texts = weighed.withColumn("text", text).drop("body")
     lists = (
         fan_out(union_all(texts, wanted.select(key, "entity")), key)
         .groupBy(key, "entity")

@@ -25,6 +25,7 @@ _WORTH = "cast({0}frequency AS decimal(19)) * cast({0}copies AS decimal(12))"
 POINT_SUM = f"sum({_WORTH.format('')})"
 
 _LOOKUPS_PER_LANE = 200
+_BYTES_PER_POINT = 64
 
 
 def point_sql(time: str, count: str, copies: str) -> str:
@@ -38,9 +39,10 @@ def point_text() -> Column:
     return F.expr(point_sql("ts", "frequency", "copies"))
 
 
-def _pages(series: DataFrame, on: Sequence[str]) -> DataFrame:
+def _pages(series: DataFrame, on: Sequence[str], with_text: bool) -> DataFrame:
     """Each series' hour of points, sorted and rendered once, however many documents quote it."""
-    return (
+    point = "ts, frequency, copies, text" if with_text else "ts, frequency, copies"
+    pages = (
         series.groupBy(*on, "ts", "frequency")
         .agg(F.count("*").alias("copies"))
         .withColumn("text", point_text())
@@ -50,10 +52,12 @@ def _pages(series: DataFrame, on: Sequence[str]) -> DataFrame:
             F.max("ts").alias("last_ts"),
             F.sum("copies").alias("page_size"),
             F.expr(f"{POINT_SUM} AS page_sum"),
-            F.expr("sort_array(collect_list(struct(ts, frequency, copies, text))) AS points"),
+            F.expr(f"sort_array(collect_list(struct({point}))) AS points"),
         )
-        .selectExpr("*", "concat_ws('', points.text) AS page_text")
     )
+    if with_text:
+        return pages.selectExpr("*", "concat_ws('', points.text) AS page_text")
+    return pages.drop("page_size", "page_sum")
 
 
 def with_their_pages(
@@ -62,14 +66,18 @@ def with_their_pages(
     key: str,
     max_bytes: int = MAX_BROADCAST_BYTES,
     on: Sequence[str] = ("entity",),
+    with_text: bool = True,
 ) -> DataFrame:
     """Each lookup with the hours of `points` that reach into its range, and at least once.
 
-    The columns `on` say which series a lookup means.
+    The columns `on` say which series a lookup means. A caller that renders the points itself needs
+    neither their text nor the pages' totals.
     """
-    pages, overlap = _pages(points_of(wanted, series), on), in_range_sql("first_ts", "last_ts")
+    pages = _pages(points_of(wanted, series), on, with_text)
+    overlap = in_range_sql("first_ts", "last_ts")
     # A page holds its text twice, and as much again in times and counts.
-    weight = F.expr("coalesce(sum(3L * octet_length(page_text) + octet_length(entity)), 0)")
+    held = "3L * octet_length(page_text)" if with_text else f"{_BYTES_PER_POINT}L * size(points)"
+    weight = F.expr(f"coalesce(sum({held} + octet_length(entity)), 0)")
     pages, size = checkpoint_and_measure(pages, weight)
     if size <= max_bytes:
         # Documents are then assembled where their lookups are, and their text is never shuffled.

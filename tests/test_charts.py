@@ -12,13 +12,13 @@ from tagtide import schemas
 from tagtide.functions.times import HOUR, TimeRange
 from tagtide.jobs import dashboard
 from tagtide.jobs.fragments import FRAGMENT_LAYOUT, export_chart_fragments, publish_fragments
-from tagtide.operators import charts
+from tagtide.operators import charts, documents
 from tagtide.operators.charts import Filling
 from tagtide.plans.event import SHOW
 from tagtide.sources.stored import StoredTable
 from tests.builders import at, frame, line_time, rows, series_frame
 from tests.crashes import crashing_after
-from tests.inspection import data_files
+from tests.inspection import counting_reads, data_files
 
 DAY = 24 * HOUR
 BOTH = Filling(gaps=True, tail=True)
@@ -97,6 +97,39 @@ def test_a_chart_too_large_for_one_value_keeps_its_row_and_stops_no_other(spark)
     ]
 
 
+@pytest.mark.parametrize(("largest_value", "passes"), [(10**6, 1), (30_000, 2)])
+def test_fragments_are_weighed_only_if_a_chart_might_not_fit(spark, largest_value, passes):
+    # A key that comes twice, a null key, a null name and a range that ends before it starts.
+    odd = [(2, "#a", 0, HOUR), (2, "#a", 0, HOUR), (None, "#a", 0, 200), (3, None, 0, 9)]
+    asked = [(1, "#a", HOUR - 5, 3 * HOUR + 5), *odd, (4, "#a", DAY, 0)]
+    wanted = frame(spark, LOOKUPS, [(*row[:2], *map(at, row[2:])) for row in asked])
+    series = series_frame(spark, [("#a", 30, 4), ("#a", 30, 4), ("#a", HOUR, 1)])
+    fragments = charts.chart_fragments(wanted, series, "number", BOTH).checkpoint()
+    largest, size = fragments.selectExpr("max(octet_length(body))", "count(*)").first()
+    counted, reads = counting_reads(fragments)
+    found = rows(charts.whole_documents(wanted, counted, "number", largest_value, largest))
+    assert reads.value == passes * size
+    assert found == rows(charts.whole_documents(wanted, fragments, "number", largest_value))
+    assert any(row[5] is None for row in found) == (passes == 2)
+
+
+def test_an_export_without_fragments_still_answers(spark, tmp_path):
+    asked = [(1, at(0), "data", None), (2, at(0), "data", [None])]
+    requests = frame(spark, schemas.REQUESTS, asked)
+    dashboard.export_filled_charts(requests, series_frame(spark, []), SHOW, BOTH, str(tmp_path))
+    answers = dashboard.read_answers(spark, f"{tmp_path}/answers", dashboard.CHART)
+    assert rows(answers) == [(number, 0, 0, 0, 0, '{"entities":{}}') for number in (1, 2)]
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_pages_without_text_have_the_same_points(spark, max_bytes):
+    wanted = frame(spark, LOOKUPS, [(1, "#a", at(0), at(DAY))])
+    series = series_frame(spark, [("#a", 30, 4), ("#a", 30, 4), ("#a", 10, 1)])
+    pages = documents.with_their_pages(wanted, series, "number", max_bytes, with_text=False)
+    assert "text" not in pages.schema.simpleString()
+    assert rows(pages.selectExpr("inline(points)")) == [(10, 1, 1), (30, 4, 2)]
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "store"), FRAGMENT_LAYOUT)
