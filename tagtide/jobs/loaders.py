feed_to_dashboard: stop parsing count lines again in the loader's filter

Symptom: The appending loader worked out each line's time and count twice on the way to its sink, and its audit cached every line and point although it needs only statuses and the skipped lines.
Evidence: On 200,000 records, the profiler showed 2,811 CPU seconds a GB, led by the loader's sink and audit stages with 21 s and 17 s for 4,444,701 lines; its event log showed an audit cache of 227 MB, read twice.
Fix: Filter on the finished status, so that the parse is not copied into the filter, and cache the text and id only of lines that are skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1309 -> 1242 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 5.12 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5164 -> 4272 s, shuffle 2.51 -> 2.51 GB, spill 1.18 -> 1.22 GB, read 45.20 -> 30.98 GB, longest task 95 -> 74 s, peak JVM execution memory of a task 1208 -> 1242 MB; with hot keys, at 1 GB of input CPU 1291 -> 1287 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 5.12 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tagtide import schemas
-from tagtide.frames import cached, checkpoint
+from tagtide.frames import cached, checkpoint, with_column_once
 from tagtide.operators import loads
 from tagtide.sources.folders import BatchLog, new_tag
 from tagtide.sources.layouts import SERIES_LAYOUT
@@ -31,7 +31,9 @@ def _as_loads(rows: DataFrame, load_id: int = 0) -> DataFrame:
 
 
 def _loadable(lines: DataFrame) -> DataFrame:
-    return loads.parse_count_lines(_as_loads(lines)).where(loads.IS_LOADABLE)
+    parsed = loads.parse_count_lines(_as_loads(lines))
+    # Filtering on the status as it is would parse every time and count a second time.
+    return with_column_once(parsed, "status", parsed["status"]).where(loads.IS_LOADABLE)
 
 
 def append_lines(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJob:
@@ -43,9 +45,10 @@ def append_lines(lines: DataFrame, table: StoredTable, state_dir: str) -> LiveJo
     job = LiveJob(lines.sparkSession, state_dir)
 
     def audit(rows: DataFrame, batch: Batch) -> None:
-        with cached(loads.parse_count_lines(_as_loads(rows, batch.number))) as parsed:
-            job.log("quarantine").append(loads.skipped_lines(parsed), batch.tag)
-            report = loads.load_report(parsed, ["load_id"])
+        parsed = loads.parse_count_lines(_as_loads(rows, batch.number))
+        with cached(loads.line_outcomes(parsed)) as outcomes:
+            job.log("quarantine").append(loads.skipped_lines(outcomes), batch.tag)
+            report = loads.load_report(outcomes, ["load_id"])
             job.log("reports").append(report.withColumnRenamed("accepted", "inserted"), batch.tag)
 
     append = SinkStage("append", _loadable(lines), table.append_stream)

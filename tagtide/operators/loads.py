@@ -47,6 +47,12 @@ def parse_loads(lines: DataFrame) -> DataFrame:
     return parse_count_lines(lines).withColumn("status", status)
 
 
+def line_outcomes(parsed: DataFrame) -> DataFrame:
+    """Each line's `load_id` and `status`. Only a skipped one keeps its `line_id` and `line`."""
+    skipped = [f"if({IS_LOADABLE}, NULL, {name}) AS {name}" for name in ("line_id", "line")]
+    return parsed.selectExpr("load_id", "status", *skipped)
+
+
 def skipped_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, and the `reason`."""
     return rejects(parsed, "line_id", "line", passes=IS_LOADABLE)
